@@ -1,29 +1,31 @@
-"""From the bytes of a line to its content and fields. The files know no quoting and no escapes."""
+"""From the bytes of a line to its text and fields, as SQL. The files know no quoting and no escapes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A line feed can only be a line's last byte, so trimming both characters removes it and all outer CRs.
-LINE_END = "\r\n"
-SEPARATOR = "\t"
+LINE_END = r"'\r\n'"
+TAB = r"'\t'"
 
 
-def line_content(line_bytes: str | Column) -> Column:
+def line_content(line_bytes: str) -> str:
     """The undecoded line without its line end. Latin-1 maps bytes to characters one to one."""
-    return F.encode(F.btrim(F.decode(line_bytes, "ISO-8859-1"), F.lit(LINE_END)), "ISO-8859-1")
+    any_bytes = f"encode(btrim(decode({line_bytes}, 'ISO-8859-1'), {LINE_END}), 'ISO-8859-1')"
+    return f"coalesce(binary({line_text(line_bytes)}), {any_bytes})"
+
+
+def line_text(line_bytes: str) -> str:
+    """The decoded line without its line end; null if it is not valid UTF-8."""
+    return f"btrim(try_validate_utf8(string({line_bytes})), {LINE_END})"
 
 
-def line_fields(line_bytes: str) -> Column:
-    """The untrimmed fields of a line; null if it is not valid UTF-8."""
-    return split_fields(F.btrim(F.try_validate_utf8(F.col(line_bytes).cast("string")), F.lit(LINE_END)))
+def split_fields(text: str) -> str:
+    return f"split({text}, {TAB}, -1)"
 
 
-def split_fields(text: str | Column) -> Column:
-    return F.split(text, SEPARATOR, -1)
+def count_fields(text: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, {TAB}, '')) + 1)"
 
 
-def join_fields(fields: str | Column) -> Column:
+def join_fields(fields: str) -> str:
     """The text of a record; a null field is written as an empty one."""
-    return F.array_join(fields, SEPARATOR, "")
+    return f"array_join({fields}, {TAB}, '')"

@@ -1,20 +1,15 @@
-"""Repairs for the known ways in which the export gives a record too many fields.
+"""Repairs for the known ways in which the export gives a record too many fields, as SQL.
 
-Each function maps an array of fields to the repaired array, or to the same array where its rule
-does not apply. Positions count from 0.
+Each repair maps an array of fields to the repaired array, or to the same array where its rule does
+not apply. Positions count from 0.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from ledgerlight.functions.paths import is_named
+from ledgerlight.functions.binding import let
 
 
 @dataclass(frozen=True)
@@ -25,9 +20,15 @@ class Fault:
     width: int
     signs: Mapping[int, str]
 
-    def shows_in(self, fields: Column) -> Column:
-        tests = (F.get(fields, position).rlike(rf"^(?:{pattern})\z") for position, pattern in self.signs.items())
-        return reduce(operator.and_, tests)
+    def is_too_wide(self, size: str) -> str:
+        return f"{size} > {self.width}"
+
+    def may_show(self, filename: str, size: str) -> str:
+        return f"{self.is_too_wide(size)} AND endswith({filename}, '/{self.file}')"
+
+    def shows(self, filename: str, fields: str) -> str:
+        signs = (rf"get({fields}, {place}) RLIKE r'^(?:{pattern})\z'" for place, pattern in self.signs.items())
+        return " AND ".join([self.may_show(filename, f"array_size({fields})"), *signs])
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,9 @@ class ExtraField(Fault):
     position: int
     rule: str
 
+    def is_too_wide(self, size: str) -> str:
+        return f"{size} = {self.width + 1}"
+
 
 DIGITS = "[0-9]+"
 YES_OR_NO = "Y|N"
@@ -52,46 +56,44 @@ TRAILING_BLANKS = (
 )
 
 
-def without_fields(fields: Column, position: int | Column, count: int | Column) -> Column:
-    return F.concat(F.slice(fields, 1, position), F.slice(fields, position + count + 1, F.size(fields)))
+def _without(fields: str, position: int | str, count: int | str) -> str:
+    return f"slice({fields}, 1, {position}) || slice({fields}, {position} + {count} + 1, size({fields}))"
 
 
-def _leading_blanks(fields: Column) -> Column:
+def _leading_blanks(fields: str) -> str:
     """How many empty fields precede the first filled one; -1 if none is filled."""
-    return (F.array_position(F.transform(fields, lambda field: field != ""), True) - 1).cast("int")
+    return f"int(array_position(transform({fields}, field -> field != ''), true) - 1)"
 
 
-def drop_extra_field(filename: Column, fields: Column) -> Column:
+def may_be_repaired(filename: str, size: str) -> str:
+    """Whether one of the rules for particular files looks at records of this size."""
+    return " OR ".join(fault.may_show(filename, size) for fault in (*EXTRA_FIELDS, *TRAILING_BLANKS))
+
+
+def drop_extra_field(filename: str, fields: str) -> str:
     """Remove the one surplus field of the registration records in ``EXTRA_FIELDS``."""
-    repaired = fields
-    for fault in EXTRA_FIELDS:
-        applies = (F.array_size(fields) == fault.width + 1) & is_named(filename, fault.file) & fault.shows_in(fields)
-        repaired = F.when(applies, without_fields(fields, fault.position, 1)).otherwise(repaired)
-    return repaired
+    cases = (f"WHEN {f.shows(filename, fields)} THEN {_without(fields, f.position, 1)}" for f in EXTRA_FIELDS)
+    return f"CASE {' '.join(cases)} ELSE {fields} END"
 
 
-def drop_trailing_blanks(filename: Column, fields: Column) -> Column:
+def drop_trailing_blanks(filename: str, fields: str) -> str:
     """Remove empty last fields from the records in ``TRAILING_BLANKS``, never going below the proper width."""
-    size = F.array_size(fields)
-    filled = size - _leading_blanks(F.reverse(fields))
-    repaired = fields
-    for fault in TRAILING_BLANKS:
-        applies = (size > fault.width) & is_named(filename, fault.file) & fault.shows_in(fields)
-        repaired = F.when(applies, F.slice(fields, 1, F.greatest(F.lit(fault.width), filled))).otherwise(repaired)
-    return repaired
+    filled = f"size({fields}) - {_leading_blanks(f'reverse({fields})')}"
+    cases = (
+        f"WHEN {fault.shows(filename, fields)} THEN slice({fields}, 1, greatest({fault.width}, {filled}))"
+        for fault in TRAILING_BLANKS
+    )
+    return f"CASE {' '.join(cases)} ELSE {fields} END"
 
 
-def surname_positions(names: Column) -> Column:
+def surname_positions(names: str) -> str:
     """The positions of the surname columns among lower-case header names."""
-    return F.array_compact(F.transform(names, lambda name, position: F.when(name.endswith(SURNAME_ENDING), position)))
+    return f"array_compact(transform({names}, (name, place) -> if(endswith(name, '{SURNAME_ENDING}'), place, null)))"
 
 
-def close_surname_gaps(fields: Column, width: Column, surnames: Column) -> Column:
+def close_surname_gaps(fields: str, width: str, surnames: str) -> str:
     """Remove the runs of empty fields that pushed surnames to the right, as far as the surplus allows."""
-
-    def close_gap(record: Column, position: Column) -> Column:
-        size = F.size(record)
-        gap = _leading_blanks(F.slice(record, position + 1, size))
-        return F.when(gap.between(1, size - width), without_fields(record, position, gap)).otherwise(record)
-
-    return F.when(F.array_size(fields) > width, F.aggregate(surnames, fields, close_gap)).otherwise(fields)
+    gap = _leading_blanks("slice(record, place + 1, size(record))")
+    closed = f"if(gap BETWEEN 1 AND size(record) - {width}, {_without('record', 'place', 'gap')}, record)"
+    each_surname = f"aggregate({surnames}, {fields}, (record, place) -> {let('gap', gap, closed)})"
+    return f"if(array_size({fields}) > {width}, {each_surname}, {fields})"

@@ -1,17 +1,17 @@
 """Checking a field against its column's type, and turning it into a value.
 
-The kind of column is data here, not code, so that one plan serves the files of all tables.
+These functions take and return SQL text. The catalogue has hundreds of columns, and Spark parses one
+string far faster than Python can assemble the same expression call by call.
 """
 
 from __future__ import annotations
 
 from enum import IntEnum
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 class Kind(IntEnum):
+    """The kind of a column as a number, so that one plan can serve the files of all tables."""
+
     TEXT = 0
     INTEGER = 1
     DATE = 2
@@ -21,65 +21,78 @@ class Kind(IntEnum):
 NEVER_CHECKED = 2**31 - 1
 MONEY_TYPE = "decimal(12,2)"
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+# The code points with the Unicode property White_Space.
+WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
 # The shapes of dates and numbers in the export. An integer may lack its digits; it then loads as null.
 MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER = r"^-?[0-9]*\z"
 DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)\z"
+# The everyday spellings of each kind, empty included. Whatever matches one of these passes its check.
+USUAL_SPELLINGS = {
+    Kind.INTEGER: r"-?[0-9]*+",
+    Kind.DATE: r"(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}[^\t]*+)?",
+    Kind.MONEY: r"(?:-?[0-9]{1,9}+(?:\.[0-9]{1,2}+)?)?",
+}
 
 
-def strip(field: Column) -> Column:
-    return F.btrim(field, F.lit(WHITE_SPACE))
+def strip(field: str) -> str:
+    characters = "".join(f"\\u{point:04x}" for point in WHITE_SPACE)
+    return f"btrim({field}, '{characters}')"
 
 
-def normalise_date(field: Column) -> Column:
+def normalise_date(field: str) -> str:
     """Rewrite a field that starts with month/day/year as YYYY-MM-DD, whether or not that day exists."""
-    month, day, year = (F.regexp_extract(field, MONTH_DAY_YEAR, group) for group in (1, 2, 3))
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(field.rlike(MONTH_DAY_YEAR), iso).otherwise(field)
+    month, day, year = (f"regexp_extract({field}, r'{MONTH_DAY_YEAR}', {group})" for group in (1, 2, 3))
+    iso = f"concat_ws('-', {year}, lpad({month}, 2, '0'), lpad({day}, 2, '0'))"
+    return f"if({field} RLIKE r'{MONTH_DAY_YEAR}', {iso}, {field})"
 
 
-def date_value(field: Column) -> Column:
+def date_value(field: str) -> str:
     """The calendar date of a field in either accepted shape; null if there is none, as in the year 0."""
-    reordered = F.regexp_replace(field, f"(?s){MONTH_DAY_YEAR}.*", "$3-$1-$2")
-    text = F.when(field.rlike(MONTH_DAY_YEAR), reordered).otherwise(F.regexp_extract(strip(field), ISO_DATE, 0))
-    return F.replace(text, F.lit("0000-"), F.lit("none")).try_cast("date")
+    reordered = f"regexp_replace({field}, r'(?s){MONTH_DAY_YEAR}.*', '$3-$1-$2')"
+    text = f"if({field} RLIKE r'{MONTH_DAY_YEAR}', {reordered}, regexp_extract({strip(field)}, r'{ISO_DATE}', 0))"
+    return f"try_cast(replace({text}, '0000-', 'none') AS date)"
 
 
-def integer_value(field: Column) -> Column:
-    return F.regexp_extract(strip(field), INTEGER, 0).try_cast("int")
+def integer_value(field: str) -> str:
+    return f"try_cast(regexp_extract({strip(field)}, r'{INTEGER}', 0) AS int)"
 
 
-def money_value(field: Column) -> Column:
+def money_value(field: str) -> str:
     """The amount to the nearest cent, halves away from zero; null if it is malformed or too large."""
-    return F.regexp_extract(strip(field), DECIMAL, 0).try_cast(MONEY_TYPE)
+    return f"try_cast(regexp_extract({strip(field)}, r'{DECIMAL}', 0) AS {MONEY_TYPE})"
+
+
+PARSERS = {Kind.INTEGER: integer_value, Kind.DATE: date_value, Kind.MONEY: money_value}
+
+
+def typed_value(field: str, kind: Kind) -> str:
+    """The value of a field; null if it is empty or has none. Text is kept exactly as it is."""
+    return f"if({field} = '', null, {field if kind is Kind.TEXT else PARSERS[kind](field)})"
+
+
+def value_text(field: str, kind: str) -> str:
+    """The typed value in its one standard spelling, such as ``12.50``. Values are equal if these texts are."""
+    parsed = " ".join(f"WHEN {kind} = {known.value} THEN string({parse(field)})" for known, parse in PARSERS.items())
+    return f"CASE WHEN {field} = '' THEN null WHEN {kind} = {Kind.TEXT.value} THEN {field} {parsed} END"
 
 
-def breaks_type(field: Column, kind: Column, free_length: Column) -> Column:
+def breaks_type(field: str, kind: str, free_length: str) -> str:
     """Whether a field gets its record rejected. Most fields are settled by their length alone."""
-    stripped = strip(field)
-    return (
-        F.when(F.octet_length(field) <= free_length, False)
-        .when(kind == Kind.INTEGER.value, ~stripped.rlike(INTEGER))
-        .when(kind == Kind.MONEY.value, money_value(field).isNull())
-        .when(kind == Kind.DATE.value, ~(field.rlike(MONTH_DAY_YEAR) | stripped.rlike(ISO_DATE)))
-        .otherwise(F.length(stripped) > free_length)
-    )
-
-
-def value_text(field: Column, kind: Column) -> Column:
-    """A field's typed value in its one standard spelling, such as ``12.50``; null if it has no value.
-
-    Two values are equal exactly if their texts are, and a plain cast gives the value. Text is kept as it is.
-    """
-    return (
-        F.when(field == "", None)
-        .when(kind == Kind.TEXT.value, field)
-        .when(kind == Kind.INTEGER.value, integer_value(field).cast("string"))
-        .when(kind == Kind.MONEY.value, money_value(field).cast("string"))
-        .when(kind == Kind.DATE.value, date_value(field).cast("string"))
-    )
+    return f"""CASE
+        WHEN octet_length({field}) <= {free_length} THEN false
+        WHEN {kind} = {Kind.INTEGER.value} THEN {strip(field)} NOT RLIKE r'{INTEGER}'
+        WHEN {kind} = {Kind.MONEY.value} THEN {money_value(field)} IS NULL
+        WHEN {kind} = {Kind.DATE.value} THEN NOT ({field} RLIKE r'{MONTH_DAY_YEAR}' OR {strip(field)} RLIKE r'{ISO_DATE}')
+        ELSE length({strip(field)}) > {free_length}
+    END"""
+
+
+def passing_pattern(kind: Kind, free_length: int) -> str:
+    """A regular expression for the usual fields of a column. It matches none that ``breaks_type`` objects to."""
+    if free_length == NEVER_CHECKED:
+        return r"[^\t]*+"
+    return USUAL_SPELLINGS.get(kind, rf"[^\t]{{0,{free_length}}}+")

@@ -39,15 +39,6 @@ def stack_tables(tables: Mapping[str, DataFrame], *columns: str | Column) -> Dat
     return union_all(rows.select(F.lit(name).alias("table_name"), *columns) for name, rows in tables.items())
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a costly expression that later steps filter on.
-
-    Spark pushes a filter below a projection by pasting in the expression at every mention, which
-    multiplies the work along a chain of steps. No filter is pushed below the generator of its column.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def repeat_rows(rows: DataFrame, times: Column, per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Each row ``times`` times. The copies of a very frequent row are made by many tasks."""
     lots = rows.withColumn("_times", times).where("_times > 0")
@@ -58,6 +49,11 @@ def repeat_rows(rows: DataFrame, times: Column, per_task: int = COPIES_PER_TASK)
     return copies.select(*rows.columns)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session is set up to shuffle into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
     """Deal an input of a few small files out to all cores before costly row work. Larger ones are left alone."""
     spark = rows.sparkSession

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every pass is pinned in the shared checkpoint folder, so plans stay short and a lost executor costs
-at most one pass. None of them limits the length of a chain.
+Their state is pinned in the shared checkpoint folder after every pass or every few, so plans stay
+short and a lost executor costs little. None of them limits the length of a chain.
 """
 
 from __future__ import annotations
@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.frames import union_all
-from ledgerlight.operators.joins import lookup_join
+from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.sources.scratch import Scratch, pin
 
+PASSES_PER_PIN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that the undirected ``(a, b)`` edges link to another.
@@ -26,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = scratch.pin_counted(_simple_edges(edges))
         moves = []
         while remaining or not moves:
-            rank = f"struct(xxhash64({len(moves)}, {{0}}) AS rank, {{0}} AS node)"
+            lower = f"if(xxhash64({len(moves)}, a) < xxhash64({len(moves)}, b), a, b)"
             move = (
-                edges.selectExpr("explode(array(a, b)) AS node", f"least({rank.format('a')}, {rank.format('b')}) AS low")
+                edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
                 .groupBy("node")
-                .agg(F.expr("min(low).node AS component"))
+                .agg(F.expr(f"min_by(lower, xxhash64({len(moves)}, lower)) AS component"))
             )
             moves.append(move)
             for end in "ab":
@@ -53,44 +54,53 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     The search is breadth-first from all sources at once. A source reaches itself in 0 hops.
     """
-    scratch = Scratch(links.sparkSession)
-    frontier, size = scratch.pin_counted(sources.selectExpr("source", "source AS node", "0 AS hops"))
-    levels = [frontier]
-    while size:
-        reached = lookup_join(links, frontier.selectExpr("source", "node AS src"), ["src"])
-        new = reached.selectExpr("source", "dst AS node").distinct().join(union_all(levels), ["source", "node"], "anti")
-        frontier, size = scratch.pin_counted(new.withColumn("hops", F.lit(len(levels))))
-        levels.append(frontier)
-    return union_all(levels)
+    stay = links.sparkSession.range(1).selectExpr("null", "null")
+    steps = sized(links.select("src", "dst").union(stay))
+    reached = sources.selectExpr("source", "source AS node", "0 AS hops", "true AS is_new")
+    with Scratch(links.sparkSession) as scratch:
+        growing = True
+        while growing:
+            for _ in range(PASSES_PER_PIN):
+                # Every node stays, by the step from null to null; those found in the last pass also move on.
+                moves = reached.selectExpr("*", "explode(if(is_new, array(null, node), array(null))) AS src")
+                reached = (
+                    lookup_join(moves, steps, ["src"], nulls_match=True)
+                    .groupBy("source", F.coalesce("dst", "node").alias("node"))
+                    .agg(F.expr("min(hops + int(dst IS NOT NULL)) AS hops"), F.expr("bool_and(dst IS NOT NULL) AS is_new"))
+                )
+            reached, growing = scratch.pin_measured(reached, F.count_if("is_new"))
+        return pin(reached.drop("is_new"))
 
 
 def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node`` of the ``(src, dst, weight)`` links.
 
-    Nodes without outgoing links spread their score over all nodes, so scores add up to 1.
+    Whatever a node does not pass along its links is shared equally by all nodes, so scores add up to 1.
+    That common share is held by one extra node, null, which passes on what all nodes together would pass
+    on of it. A pass is then a single join and sum, and nothing has to be collected between passes.
     """
     with Scratch(links.sparkSession) as scratch:
         ends = links.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, null AS weight)))")
         nodes, count = scratch.pin_counted(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
         if not count:
             return pin(nodes.selectExpr("node", "0d AS score"))
-        # A link of no weight from each node to itself keeps the nodes that nobody points to.
-        shares = scratch.pin(
-            union_all([
-                lookup_join(links, nodes.toDF("src", "outflow"), ["src"], "left").selectExpr(
-                    "src", "dst", f"{damping}d * double(weight) / double(outflow) AS share"
-                ),
-                nodes.selectExpr("node AS src", "node AS dst", "0d AS share"),
-            ])
+        along_links = lookup_join(links, nodes.toDF("src", "outflow"), ["src"], "left").selectExpr(
+            "src", "dst", f"{damping}d * double(weight) / double(outflow) AS share"
         )
-        scores = nodes.select("node", F.lit(1 / count).alias("score"))
-        for _ in range(passes):
-            sent = lookup_join(shares, scores.toDF("src", "score"), ["src"], "left")
-            inflows = sent.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(share * score) AS inflow"))
-            inflows, passed_on = scratch.pin_measured(inflows, F.sum("inflow"))
-            # Whatever did not travel along a link is shared out equally.
-            scores = inflows.select("node", (F.col("inflow") + (1 - passed_on) / count).alias("score"))
-        return pin(scores)
+        own = along_links.union(nodes.selectExpr("node", "null", f"if(outflow IS NULL, 1, 1 - {damping}d) / {count}"))
+        common = own.groupBy("dst").agg(F.sum("share").alias("share")).selectExpr("null", "dst", "share")
+        shares = sized(own.union(common))
+
+        held = links.sparkSession.range(1).select(F.lit(None).cast(shares.schema["src"].dataType).alias("src"))
+        held = held.withColumn("mass", F.lit(1 / count))
+        for done in range(1, passes + 1):
+            sent = lookup_join(held, shares, ["src"], nulls_match=True)
+            held = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(share * mass) AS mass"))
+            if done % PASSES_PER_PIN == 0 or done == passes:
+                held = scratch.pin(held)
+        common_share = held.where("src IS NULL").first().mass
+        scored = nodes.join(held.toDF("node", "mass"), "node", "left")
+        return pin(scored.select("node", (F.coalesce("mass", F.lit(0.0)) + common_share).alias("score")))
 
 
 def trace_roots(nodes: DataFrame, keys: list[str]) -> DataFrame:

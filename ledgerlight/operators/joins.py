@@ -35,17 +35,22 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def pin_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Pin ``rows`` and tell whether they are small enough to broadcast, by their measured size."""
+    spark = rows.sparkSession
+    row_bytes = " + ".join([f"{4 * WORD}L", *map(_field_bytes, rows.schema.fields)])
+    pinned, size = Scratch(spark).pin_measured(rows, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    return pinned, size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+
+
 def sized(lookup: DataFrame) -> DataFrame:
     """Pin a lookup, measure it, and mark it for broadcast if it is small, else for a shuffled join.
 
     Use it where Spark's estimate is far off, as after a join or a selective filter. Without a true
     size the large side is shuffled needlessly or, worse, is the one that gets broadcast.
     """
-    spark = lookup.sparkSession
-    row_bytes = " + ".join([f"{4 * WORD}L", *map(_field_bytes, lookup.schema.fields)])
-    pinned, size = Scratch(spark).pin_measured(lookup, F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    return pinned.hint("broadcast" if size <= limit else "merge")
+    pinned, is_small = pin_and_weigh(lookup)
+    return pinned.hint("broadcast" if is_small else "merge")
 
 
 def _field_bytes(field: StructField) -> str:

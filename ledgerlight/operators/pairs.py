@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.binding import once
+from ledgerlight.operators.frames import shuffle_tasks, spread
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import top_per_key
 from ledgerlight.sources.scratch import pin
@@ -32,9 +34,8 @@ def candidate_pairs(members: DataFrame, keys: Sequence[str], member: str, tile_m
     rows = tiled.selectExpr(*keys, "member AS one", "tile AS row", "explode(sequence(tile, tiles - 1)) AS column")
     columns = tiled.selectExpr(*keys, "member AS other", "explode(sequence(0, tile)) AS row", "tile AS column")
     # A fixed number of tasks: the input is small next to the output and must not be merged into a few.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.repartition(tasks, *cell)
+        rows.repartition(shuffle_tasks(members), *cell)
         .join(columns.hint("shuffle_hash"), cell)
         .where("row < column OR one < other")
         .selectExpr(*keys, "least(one, other) AS a", "greatest(one, other) AS b")
@@ -78,20 +79,29 @@ def jaccard_join(sets: DataFrame, threshold: float, bands: int = 24, band_size:
     Sets only meet if they agree on all MinHash values of one band. A pair of similarity ``s`` does
     so with probability ``1 - (1 - s ** band_size) ** bands``: by default 99.6% at 0.8 and 0.5% at 0.3.
     """
-    minima = (f"min(xxhash64(item, band, {place}))" for place in range(band_size))
+    # Sets travel as short handles. A clash of handles can only add candidates, and all are checked.
+    handled = sets.withColumn("handle", F.xxhash64("set_id"))
+    minima = (f"min(xxhash64(seed ^ {place}L))" for place in range(band_size))
     signatures = pin(
-        sets.selectExpr("set_id", "explode(transform(items, item -> xxhash64(item))) AS item")
+        handled.repartition(shuffle_tasks(sets), "handle")
+        .selectExpr("handle", "explode(items) AS item")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("set_id", "band")
+        .selectExpr("handle", "band", "xxhash64(item, band) AS seed")
+        .groupBy("handle", "band")
         .agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket"))
         .drop("band")
     )
-    pairs = candidate_pairs(with_group_size(signatures, ["bucket"]), ["bucket"], "set_id").select("a", "b").distinct()
+    pairs = candidate_pairs(with_group_size(signatures, ["bucket"]), ["bucket"], "handle").select("a", "b").distinct()
     for side in "ab":
-        pairs = lookup_join(pairs, sets.selectExpr(f"set_id AS {side}", f"items AS items_{side}"), [side], "left")
+        described = handled.selectExpr(f"handle AS {side}", f"set_id AS set_{side}", f"items AS items_{side}")
+        pairs = lookup_join(pairs, described, [side], "left")
     return (
-        pairs.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
-        .selectExpr("a", "b", "shared / (size(items_a) + size(items_b) - shared) AS similarity")
+        pairs.selectExpr("*", f"{once('size(array_intersect(items_a, items_b))')} AS shared")
+        .selectExpr(
+            "least(set_a, set_b) AS a",
+            "greatest(set_a, set_b) AS b",
+            "shared / (size(items_a) + size(items_b) - shared) AS similarity",
+        )
         .where(F.col("similarity") >= threshold)
     )
 
@@ -104,12 +114,12 @@ def typo_links(rows: DataFrame, scope: str, text: str, node: str) -> DataFrame:
     That gives the same components as comparing all pairs, with at most one edge per character, and a
     file can only be as large as the alphabet times the text's length.
     """
-    variants = rows.selectExpr(
+    variants = spread(rows, node).selectExpr(
         scope, f"`{node}` AS a", f"`{text}` AS text", f"explode(sequence(0, length(`{text}`))) AS cut"
     ).withColumn("variant", F.expr("left(text, cut - 1) || substring(text, cut + 1)"))
-    # The hash changes no group; it only gives the sort a short first key.
-    filed = variants.withColumn("hash", F.xxhash64(scope, "variant"))
-    file = Window.partitionBy("hash", scope, "variant").orderBy("cut", "a")
+    # Files are known by a 128-bit hash, which keeps the many variants narrow in the shuffle.
+    filed = variants.select("a", "cut", F.xxhash64(scope, "variant").alias("high"), F.xxhash64("variant", scope).alias("low"))
+    file = Window.partitionBy("high", "low").orderBy("cut", "a")
     shorter = F.first(F.expr("if(cut = 0, a, null)")).over(file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     neighbour = F.when(F.lag("cut").over(file) == F.col("cut"), F.lag("a").over(file))
     return filed.select("a", F.coalesce(shorter, neighbour).alias("b")).where("a != b")

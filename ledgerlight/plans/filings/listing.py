@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import period_label, time_covered
-from ledgerlight.operators.joins import lookup_join
+from ledgerlight.operators.joins import lookup_join, pin_and_weigh
 from ledgerlight.operators.ranking import first_per_key, nulls_last, row_numbers
 from ledgerlight.plans.identity.names import latest_names
-from ledgerlight.plans.money.amounts import filing_totals, read_sums
+from ledgerlight.plans.money.amounts import current_sums, filing_totals, money_cells
+from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.session import together
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ LISTING_PAGES = "listing_pages"
 
 @dataclass(frozen=True)
 class Listings:
-    """Makes listings from ``filings``.
+    """Makes listings from ``filings``, with ``money`` as made by ``money_cells``.
 
     The rows to show are chosen first, and everything else is reduced to one row per key before it is
     joined. Name history and repeated rows therefore never multiply rows or amounts.
@@ -40,23 +41,26 @@ class Listings:
     names: DataFrame
     periods: DataFrame
     forms: DataFrame
-    totals: DataFrame
+    money: DataFrame
 
     @classmethod
     def read(cls, tables: Tables) -> Listings:
-        described, sums = together(
+        described, money = together(
             tables.spark,
             lambda: tables.read("filer_filings", "filername", "filing_period", "form_type_names"),
-            lambda: read_sums(tables),
+            lambda: money_cells(tables.spark, money_tables(tables)),
         )
-        return cls(*described, filing_totals(sums))
+        return cls(*described, money)
 
     def between(self, first_day: date, last_day: date | None = None, form: str | None = None) -> DataFrame:
         """Each filer's first filing of one day or a range of days, of any form or of one listed ``form``."""
         rows = self.filings.where(F.col("filing_date").between(first_day, last_day or first_day))
         if form is not None:
             rows = self._of_listed_forms(rows.where(F.col("form_id") == form))
-        return self._describe(self._first_filing(rows, ["filer_id"]))
+        chosen, is_short = pin_and_weigh(self._first_filing(rows, ["filer_id"]))
+        # A short listing drops the money of all other filings right at the scan; a long one sums first.
+        money = self.money.join(F.broadcast(chosen), "filing_id", "semi") if is_short else self.money
+        return replace(self, money=money)._describe(chosen)
 
     def pages(self) -> DataFrame:
         """The listings of every single day and listed form."""
@@ -74,7 +78,8 @@ class Listings:
 
     @staticmethod
     def _first_filing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return first_per_key(rows, keys, nulls_last("filing_id", "filing_sequence", *TIE_BREAKERS))
+        order = ["filing_id", "filing_sequence", *TIE_BREAKERS]
+        return first_per_key(rows.select(*dict.fromkeys([*keys, *order])), keys, nulls_last(*order))
 
     def _of_listed_forms(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self.forms.selectExpr("form_type AS form_id"), ["form_id"], "semi")
@@ -84,9 +89,9 @@ class Listings:
             "filer_id": latest_names(self.names),
             "period_id": self.periods.select("period_id", period_label().alias("period")),
             "form_id": self.forms.selectExpr("form_type AS form_id", "form_name"),
-            "filing_id": self.totals,
+            "filing_id": filing_totals(current_sums(self.money)),
         }
-        rows = rows.withColumns({"filing_id": F.col("filing_id").cast("bigint"), "period_id": F.col("period_id").cast("bigint")})
+        rows = rows.withColumns({name: F.col(name).cast("bigint") for name in ("filing_id", "period_id")})
         for key, lookup in lookups.items():
             rows = lookup_join(rows, lookup, [key], "left")
         described = rows.withColumn("rpt_covers", time_covered()).select(*columns)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import folded
+from ledgerlight.operators.frames import spread
 from ledgerlight.operators.graph import connected_components
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.pairs import typo_links
 from ledgerlight.sources.scratch import pin
 from ledgerlight.sources.tables import Tables
 
-# What a receipt says about its contributor.
-PROFILE = ["ctrib_naml", "ctrib_namf", "ctrib_nams", "ctrib_city", "ctrib_zip4", "ctrib_emp", "ctrib_occ", "cmte_id"]
+RECEIPT = ["filing_id", "amend_id", "line_item", "ctrib_naml", "ctrib_namf", "ctrib_zip4"]
 # Answers to "employer" that name no employer, in plain spelling.
 NO_EMPLOYER = ("", "none", "n a", "na", "retired", "self", "self employed", "not employed", "unemployed", "homemaker")
 # In a shorter name, one different letter is as likely to be another name as a typo.
@@ -35,7 +35,8 @@ def spelling_groups(receipts: DataFrame) -> DataFrame:
             F.concat_ws(", ", folded("ctrib_naml"), folded("ctrib_namf")).alias("spelling"),
         )
         .agg(F.count("*").alias("row_count"))
-    ).withColumn("node", F.concat("zip5", "spelling"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     members = _components(spellings, typo_links(spellings, "zip5", "spelling", "node"))
     groups = members.groupBy("component").agg(
         F.expr("min(struct(-row_count, spelling)).spelling AS main_spelling"), F.count("*").alias("group_size")
@@ -43,42 +44,59 @@ def spelling_groups(receipts: DataFrame) -> DataFrame:
     return lookup_join(members, groups, ["component"], "left").drop("node", "component")
 
 
-def plain(text: str) -> Column:
-    """Lower-case words, without punctuation, separated by single spaces."""
-    return F.trim(F.regexp_replace(F.translate(folded(text), "'.", ""), r"[^\p{L}\p{N}]+", " "))
+def plain(text: str) -> str:
+    """SQL for a text as lower-case words, without punctuation, separated by single spaces."""
+    return rf"trim(regexp_replace(replace(lower(coalesce({text}, '')), '\'', ''), r'[^\p{{L}}\p{{N}}]+', ' '))"
 
 
-def profile_clues(receipts: DataFrame, names: DataFrame) -> DataFrame:
-    """Each distinct contributor profile with its plain ``name``, the ``clues`` that locate it, and a ``node``.
+def describe_contributors(receipts: DataFrame) -> DataFrame:
+    """Each receipt with its contributor's plain ``name``, ``given_id`` and ``clues``, hashed together as ``profile``.
 
-    Clues run from the strongest to the weakest: zip code, employer, and town with occupation. A profile
-    that gives a registered filer's id, or an organisation's name that only one filer ever had, is that filer.
+    Clues run from the strongest to the weakest: zip code, employer, and town with occupation. A suffix is
+    part of each, which keeps a junior apart from a parent of the same name.
     """
-    registered = names.select(F.trim("filer_id").alias("filer_id"), "naml", "namf").where("filer_id != ''")
+    clues = f"""array_compact(array(
+        'zip|' || zip5 || '|' || nams,
+        if(emp IN {NO_EMPLOYER}, null, 'employer|' || emp || '|' || nams),
+        if(city = '', null, 'town|' || city || '|' || occ || '|' || nams)
+    ))"""
+    return (
+        spread(receipts, *RECEIPT)
+        .selectExpr(
+            *RECEIPT,
+            "trim(cmte_id) AS given_id",
+            f"nullif({plain('ctrib_naml')}, '') || ',' || {plain('ctrib_namf')} AS name",
+            "regexp_substr(ctrib_zip4, '[0-9]{5}') AS zip5",
+            *(f"{plain(f'ctrib_{column}')} AS {column}" for column in ("nams", "emp", "city", "occ")),
+        )
+        .selectExpr(*RECEIPT, "given_id", "name", f"{clues} AS clues")
+        .withColumn("profile", F.xxhash64("name", F.lit("|"), "given_id", F.lit("|"), "clues"))
+    )
+
+
+def contributor_profiles(described: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per profile, with the ``node`` that stands for its name and strongest clue.
+
+    A profile that gives a registered filer's id, or an organisation's name that only one filer ever had,
+    is that filer, and gets the filer's node.
+    """
+    registered = names.selectExpr("trim(filer_id) AS filer_id", "naml", "namf").where("filer_id != ''")
     by_id = registered.selectExpr("filer_id AS given_id", "filer_id AS filer_by_id").distinct()
     by_name = (
         registered.where(folded("namf") == "")
-        .groupBy(F.concat(plain("naml"), F.lit(",")).alias("name"))
+        .groupBy(F.expr(f"{plain('naml')} || ',' AS name"))
         .agg(F.expr("if(min(filer_id) = max(filer_id), min(filer_id), null) AS filer_by_name"))
     )
-    profiles = receipts.groupBy(*PROFILE).agg(F.count("*").alias("receipts")).select(
-        "*",
-        F.trim("cmte_id").alias("given_id"),
-        F.concat(F.nullif(plain("ctrib_naml"), F.lit("")), F.lit(","), plain("ctrib_namf")).alias("name"),
-        F.regexp_substr("ctrib_zip4", F.lit("[0-9]{5}")).alias("zip5"),
-        *(plain(f"ctrib_{column}").alias(column) for column in ("nams", "emp", "city", "occ")),
+    profiles = described.groupBy("profile").agg(
+        *(F.any_value(column).alias(column) for column in ("name", "given_id", "clues")),
+        F.expr("max(concat_ws(', ', nullif(trim(ctrib_naml), ''), nullif(trim(ctrib_namf), ''))) AS shown"),
+        F.count("*").alias("receipts"),
     )
-    # A suffix is part of every clue, which keeps a junior apart from a parent of the same name.
-    clues = f"""array_compact(array(
-        'zip|' || zip5 || '|' || nams,
-        if(emp IN {NO_EMPLOYER}, null, 'employer|' || emp || '|' || nams),
-        if(city = '', null, 'town|' || city || '|' || occ || '|' || nams)
-    ))"""
     return (
         lookup_join(lookup_join(profiles, by_id, ["given_id"], "left"), by_name, ["name"], "left")
-        .selectExpr(*PROFILE, "receipts", "name", "coalesce(filer_by_id, filer_by_name) AS filer_id", f"{clues} AS clues")
-        .selectExpr("*", "coalesce('filer|' || filer_id, coalesce(get(clues, 0), 'name') || '|' || name) AS node")
-        .where("node IS NOT NULL")
+        .selectExpr("profile", "name", "clues", "shown", "receipts", "coalesce(filer_by_id, filer_by_name) AS filer_id")
+        .where("name IS NOT NULL OR filer_id IS NOT NULL")
+        .withColumn("node", F.expr("if(filer_id IS NULL, xxhash64(name, get(clues, 0)), xxhash64('filer', filer_id))"))
     )
 
 
@@ -86,8 +104,12 @@ def identity_links(profiles: DataFrame) -> DataFrame:
     """Link profiles that share a clue and a name. With a zip code or an employer in common, a typo is forgiven."""
     sighting = ["clue", "name"]
     seen = profiles.where("name IS NOT NULL").select(F.explode("clues").alias("clue"), "name", "node", "filer_id")
-    hubs = pin(seen.groupBy(*sighting).agg(F.min("node").alias("hub"), F.count("filer_id").alias("registered")))
-    same_name = lookup_join(seen, hubs, sighting, "left").selectExpr("node AS a", "hub AS b")
+    hubs = pin(
+        seen.groupBy(*sighting).agg(
+            F.min("node").alias("hub"), F.max("node").alias("other"), F.count("filer_id").alias("registered")
+        )
+    )
+    same_name = lookup_join(seen, hubs.where("hub != other"), sighting).selectExpr("node AS a", "hub AS b")
     # Committees are told apart by single characters, such as the year in their name.
     forgiving = hubs.where(
         f"registered = 0 AND length(name) >= {SHORTEST_FUZZY_NAME} AND name NOT RLIKE '[0-9]' AND clue NOT LIKE 'town|%'"
@@ -101,19 +123,17 @@ def resolve_identities(receipts: DataFrame, names: DataFrame) -> DataFrame:
     ``identity_name`` is the name in the identity's most used profile, ``identity_filer_id`` its
     registration, if it is a filer, and ``identity_receipts`` its rows in all amendments.
     """
-    profiles = pin(profile_clues(receipts, names))
+    described = pin(describe_contributors(receipts))
+    profiles = pin(contributor_profiles(described, names))
     members = _components(profiles, identity_links(profiles))
-    shown = "concat_ws(', ', nullif(trim(ctrib_naml), ''), nullif(trim(ctrib_namf), ''))"
     identities = members.groupBy("component").agg(
-        F.sha1(F.min("node")).alias("identity_id"),
-        F.expr(f"min(struct(name IS NULL, -receipts, {shown} AS shown)).shown AS identity_name"),
+        F.min("node").alias("identity_id"),
+        F.expr("min(struct(name IS NULL, -receipts, shown)).shown AS identity_name"),
         F.min("filer_id").alias("identity_filer_id"),
         F.sum("receipts").alias("identity_receipts"),
     )
-    resolved = lookup_join(members.select(*PROFILE, "component"), identities, ["component"], "left")
-    return lookup_join(receipts, resolved, PROFILE, "left", nulls_match=True).select(
-        "filing_id", "amend_id", "line_item", "ctrib_naml", "ctrib_namf", "ctrib_zip4", *identities.columns[1:]
-    )
+    resolved = lookup_join(members.select("profile", "component"), identities, ["component"], "left")
+    return lookup_join(described, resolved, ["profile"], "left").select(*RECEIPT, *identities.columns[1:])
 
 
 def contributor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:

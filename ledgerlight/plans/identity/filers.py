@@ -34,18 +34,15 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
 
     Each distinct name is compared once, however many filers bear it. Equal names are always found.
     """
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     plain = latest_names(names).selectExpr("filer_id", "trim(regexp_replace(lower(full_name), ' +', ' ')) AS name")
     filers = pin(plain.where(F.length("name") >= GRAM_LENGTH))
     grams = f"array_distinct(regexp_extract_all(name, '(?s)(?=(.{{{GRAM_LENGTH}}})).', 1))"
-    distinct = filers.select("name").distinct().repartition(tasks, "name")
-    near = jaccard_join(distinct.selectExpr("name AS set_id", f"{grams} AS items"), threshold)
+    near = jaccard_join(filers.select("name").distinct().selectExpr("name AS set_id", f"{grams} AS items"), threshold)
     for side in "ab":
         near = lookup_join(near, filers.toDF(f"filer_{side}", side), [side], "left")
     equal = candidate_pairs(with_group_size(filers, ["name"]), ["name"], "filer_id")
-    return near.selectExpr("least(filer_a, filer_b) AS filer_a", "greatest(filer_a, filer_b) AS filer_b", "similarity").union(
-        equal.selectExpr("a", "b", "1d")
-    )
+    unequal = near.selectExpr("least(filer_a, filer_b) AS filer_a", "greatest(filer_a, filer_b) AS filer_b", "similarity")
+    return unequal.union(equal.selectExpr("a", "b", "1d"))
 
 
 def filer_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerlight.plans.ingest.headers import (
     line_width_profile,
     tables_with_column,
 )
-from ledgerlight.plans.ingest.incremental import incremental_import, upsert_receipts
+from ledgerlight.plans.ingest.incremental import incremental_import
 from ledgerlight.plans.ingest.inventory import inventory_landed_files
 from ledgerlight.plans.ingest.loader import (
     import_filer_names,
@@ -26,6 +26,7 @@ from ledgerlight.plans.ingest.loader import (
     import_snapshot,
 )
 from ledgerlight.plans.ingest.lookups import prepare_lookup_tables
+from ledgerlight.plans.ingest.merging import upsert_receipts
 from ledgerlight.plans.ingest.quarantine import import_rejects, reject_field_alignment
 from ledgerlight.plans.ingest.widening import widen_and_reload
 

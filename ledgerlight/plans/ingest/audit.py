@@ -1,8 +1,8 @@
 """The import audit: one row per attempt to import a file.
 
 A run first enters its files with zero counts and the status ``started``. Once the records are
-checked it puts the true counts aside, and once the tables are published it copies them into the
-audit. A file whose table was never published keeps its zeros.
+checked it drafts the same rows with their true counts, and once the tables are published it swaps
+them in. A file whose table was never published keeps its zeros.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.frames import as_struct
 from ledgerlight.operators.ranking import serial_numbers
-from ledgerlight.sources.warehouse import Warehouse
+from ledgerlight.sources.warehouse import Draft, Warehouse
 
 AUDIT = "file_imports"
-RESULTS = "last_import_results"
 COUNTS = ("num_read", "error_count", "rows_loaded", "knit_count")
 SCHEMA = (
     "pk bigint, filename string, target string, run int, import_dt timestamp_ntz, status string, "
@@ -50,10 +50,9 @@ class Audit:
             "'started' AS status",
             *(f"0L AS {count}" for count in COUNTS),
         )
-        self._store.put(AUDIT, str(run), started, opened=run, closed=False)
+        self._store.put(AUDIT, str(run), started, opened=run, outcomes=None)
 
-    def count(self, run: int, files: DataFrame, staged: DataFrame, tables: Sequence[str]) -> None:
-        """Put aside the outcome of each file, to be entered once its table among ``tables`` is published."""
+    def draft_outcomes(self, run: int, files: DataFrame, staged: DataFrame) -> Draft:
         counts = staged.groupBy("filename").agg(
             F.count("*").alias("records"), F.count("loaded_into").alias("loaded"), F.count_if("knit").alias("knit")
         )
@@ -75,16 +74,22 @@ class Audit:
                 "knit AS knit_count",
             )
         )
-        self._store.publish(self._store.write(RESULTS, outcomes), run=run, tables=list(tables))
+        return self._store.write(AUDIT, outcomes, str(run))
+
+    def expect(self, outcomes: Draft, tables: Sequence[str]) -> None:
+        """Note that the drafted ``outcomes`` hold for each file as soon as its table, if in ``tables``, is published."""
+        self._store.annotate(AUDIT, SCHEMA, outcomes={"parts": outcomes.parts, "tables": list(tables)})
 
     def close(self) -> None:
         """Complete the last run's rows as far as it got. Needs only the warehouse, so it also works after a crash."""
-        run, results = self.last_run, self._store.version(RESULTS).notes
-        if results.get("run") != run or self._store.note(AUDIT, "closed"):
+        run, expected = self.last_run, self._store.note(AUDIT, "outcomes")
+        if not expected:
             return
-        unpublished = [table for table in results["tables"] if self._store.note(table, "run") != run]
-        rows = self._store.read(RESULTS)
+        draft = Draft(AUDIT, as_struct(SCHEMA), expected["parts"])
+        unpublished = [table for table in expected["tables"] if self._store.note(table, "run") != run]
         if unpublished:
             stopped = F.col("target").isin(unpublished)
-            rows = rows.where(~stopped).unionByName(self._store.read(AUDIT, [str(run)]).where(stopped))
-        self._store.put(AUDIT, str(run), rows, closed=True)
+            opened = self._store.read(AUDIT, [str(run)])
+            rows = self._store.read_draft(draft).where(~stopped).unionByName(opened.where(stopped))
+            draft = self._store.write(AUDIT, rows, str(run))
+        self._store.publish_parts(draft, outcomes=None)

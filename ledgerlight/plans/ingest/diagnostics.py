@@ -2,44 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.lines import join_fields
+from ledgerlight.functions.binding import once
+from ledgerlight.functions.lines import count_fields, join_fields
 from ledgerlight.functions.paths import is_data_file, is_named
-from ledgerlight.functions.repairs import EXTRA_FIELDS, TRAILING_BLANKS, drop_extra_field, drop_trailing_blanks
+from ledgerlight.functions.repairs import EXTRA_FIELDS, TRAILING_BLANKS, Fault, drop_extra_field, drop_trailing_blanks
 from ledgerlight.functions.values import Kind, date_value, normalise_date, strip, value_text
-from ledgerlight.operators.frames import with_column_once
-from ledgerlight.operators.joins import sized
-from ledgerlight.plans.ingest.headers import read_headers
-from ledgerlight.plans.ingest.knitting import knit_pieces, may_break
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, repair_records, split_lines
+from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_records
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, filled_cells, read_records, with_fields
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import open_landing
 
 
 def failing_fields(records: DataFrame) -> DataFrame:
     """One row per field of the checked ``records`` that breaks its type."""
-    return records.selectExpr("*", "explode(failing) AS position").select(
+    return records.selectExpr("*", "explode(failing) AS position").selectExpr(
         "target",
         "filename",
         "line_no",
-        F.expr("names[position] AS column_name"),
-        F.expr("declared_types[position] AS declared_type"),
-        strip(F.expr("fields[position]")).alias("field_value"),
+        "names[position] AS column_name",
+        "declared_types[position] AS declared_type",
+        f"{strip('fields[position]')} AS field_value",
     )
 
 
 def profile_columns(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Per column of the loaded ``records``: how often it is empty, how often typing loses it, and its variety."""
-    # Most fields are empty, so only filled ones are counted; position -1 counts the records themselves.
-    cells = (
-        records.where("reason IS NULL")
-        .selectExpr("target", "fields", "kinds", "posexplode(array_prepend(field_order, -1)) AS (place, i)")
-        .selectExpr("target", "place - 1 AS position", "get(fields, i) AS field", "get(kinds, i) AS kind")
-        .where("position = -1 OR field != ''")
-    )
-    values = cells.groupBy("target", "position", value_text(F.col("field"), F.col("kind")).alias("value")).count()
+    value = F.expr(value_text("field", "kind")).alias("value")
+    values = filled_cells(records).groupBy("target", "position", value).count()
     tables = (
         values.groupBy("target", "position")
         .agg(F.expr("struct(sum(count) filled, sum(if(value IS NULL, count, 0)) lost, count(value) variety) AS seen"))
@@ -56,67 +50,58 @@ def profile_columns(records: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _changed_by(spark: SparkSession, data_dir: str, faults: Sequence[Fault], repair: str) -> DataFrame:
+    """The landed lines that ``repair`` shortens, with their ``fields`` before and ``repaired`` after."""
+    lines = open_landing(spark, data_dir).lines(is_named("filename", *(fault.file for fault in faults)))
+    too_wide = " OR ".join(fault.may_show("filename", "size") for fault in faults)
+    suspects = with_fields(whole_records(lines).selectExpr("*", f"{once(count_fields('text'))} AS size").where(too_wide))
+    changed = suspects.selectExpr("*", f"{once(repair)} AS repaired").where("size(repaired) < size")
+    return changed.withColumn("record_text", F.expr(join_fields("repaired")))
+
+
 def knit_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the name records that are rejoined from two lines."""
-    records = knit_pieces(split_lines(open_landing(spark, data_dir).lines(may_break())))
-    return records.where("knit").select("filename", "line_no", join_fields("fields").alias("record_text"))
+    records = knit_records(open_landing(spark, data_dir).lines(may_break()))
+    return records.where("knit").selectExpr("filename", "line_no", "text AS record_text")
 
 
 def repair_extra_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the registration records that lose their one surplus field, and by which rule."""
-    lines = open_landing(spark, data_dir).lines(is_named("filename", *(fault.file for fault in EXTRA_FIELDS)))
     rule = F.coalesce(*(F.when(is_named("filename", fault.file), fault.rule) for fault in EXTRA_FIELDS))
-    return (
-        with_column_once(split_lines(lines), "repaired", drop_extra_field(F.col("filename"), F.col("fields")))
-        .where("size(repaired) < size(fields)")
-        .select("filename", "line_no", rule.alias("rule"), join_fields("repaired").alias("record_text"))
-    )
+    changed = _changed_by(spark, data_dir, EXTRA_FIELDS, drop_extra_field("filename", "fields"))
+    return changed.select("filename", "line_no", rule.alias("rule"), "record_text")
 
 
 def repair_trailing_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the receipt and cover-page records that lose empty fields at their end."""
-    lines = open_landing(spark, data_dir).lines(is_named("filename", *(fault.file for fault in TRAILING_BLANKS)))
     width = F.coalesce(*(F.when(is_named("filename", fault.file), fault.width) for fault in TRAILING_BLANKS))
-    return (
-        with_column_once(split_lines(lines), "repaired", drop_trailing_blanks(F.col("filename"), F.col("fields")))
-        .where("size(repaired) < size(fields)")
-        .select(
-            "filename",
-            "line_no",
-            F.expr("size(fields) - size(repaired) AS removed"),
-            (F.size("repaired") == width).alias("fits"),
-            join_fields("repaired").alias("record_text"),
-        )
-    )
+    changed = _changed_by(spark, data_dir, TRAILING_BLANKS, drop_trailing_blanks("filename", "fields"))
+    fits = F.size("repaired") == width
+    return changed.select("filename", "line_no", F.expr("size - size(repaired) AS removed"), fits.alias("fits"), "record_text")
 
 
 def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records that are realigned by removing empty fields before a surname."""
-    lines = open_landing(spark, data_dir).lines(is_data_file("filename"))
-    return (
-        repair_records(lines, sized(read_headers(lines).select("filename", "width", "surnames")))
-        .where("gaps_closed > 0")
-        .select(
-            "filename",
-            "line_no",
-            F.col("gaps_closed").alias("removed"),
-            F.expr("size(fields) = width AS fits"),
-            join_fields("fields").alias("record_text"),
-        )
+    records = Delivery.of(open_landing(spark, data_dir).lines(is_data_file("filename"))).repaired()
+    return records.where("gaps_closed > 0").selectExpr(
+        "filename", "line_no", "gaps_closed AS removed", "size(fields) = width AS fits", "text AS record_text"
     )
 
 
 def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every date field as it is rewritten, and the date it gives, if any."""
-    field = F.col("field")
+    records = read_records(spark, data_dir, read_catalog(spark, data_dir))
     return (
-        read_records(spark, data_dir, read_catalog(spark, data_dir))
-        .where("size(fields) = width")
+        with_fields(records.where("reason IS NULL OR reason = 'type'"))
         .selectExpr("filename", "line_no", "names", "fields", "posexplode(kinds) AS (position, kind)")
         .where(f"kind = {Kind.DATE.value} AND fields[position] != ''")
-        .selectExpr("filename", "line_no", "names[position] AS column_name", "fields[position] AS field")
-        .withColumns({"normalised": normalise_date(field), "date_value": date_value(field)})
-        .drop("field")
+        .selectExpr(
+            "filename",
+            "line_no",
+            "names[position] AS column_name",
+            f"{normalise_date('fields[position]')} AS normalised",
+            f"{date_value('fields[position]')} AS date_value",
+        )
     )
 
 

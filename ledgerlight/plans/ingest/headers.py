@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.lines import line_fields
+from ledgerlight.functions.lines import count_fields, line_text, split_fields
 from ledgerlight.functions.paths import is_data_file, is_selected, target_of
-from ledgerlight.functions.repairs import surname_positions
-from ledgerlight.operators.frames import literal_frame
+from ledgerlight.functions.repairs import may_be_repaired, surname_positions
 from ledgerlight.plans.ingest.lookups import LOOKUP_COLUMNS
 from ledgerlight.sources.catalog import Catalog, parse_catalog, read_catalog, read_catalog_lines
 from ledgerlight.sources.landing import open_landing
 
 KEY_COLUMNS = (*LOOKUP_COLUMNS, "memo_refno")
-HEADER_COLUMNS = ("filename", "target", "is_empty", "names", "width", "surnames")
+HEADER_COLUMNS = ("filename", "target", "is_empty", "names", "width", "surnames", "sound_line")
+# Java matches a pattern recursively, so one with more fields than this could exhaust the stack.
+WIDEST_PATTERN = 500
 
 VERDICT = """
     CASE
@@ -32,14 +33,25 @@ VERDICT = """
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file, with its ``target`` and lower-case header ``names``; these are null if undecodable."""
-    headers = lines.where("line_no = 1").select(
-        "filename",
-        target_of("filename").alias("target"),
-        F.expr("octet_length(line_bytes) = 0 AS is_empty"),
-        F.transform(line_fields("line_bytes"), lambda name: F.lower(name)).alias("names"),
+    """One row per file, with its ``target`` and lower-case header ``names``; these are null if undecodable.
+
+    ``sound_line`` is a regular expression for lines that need no repair; null if any line may need one.
+    """
+    right_width = r"r'^[^\t]*+' || repeat(r'\t[^\t]*+', width - 1) || r'\z'"
+    return (
+        lines.where("line_no = 1")
+        .select(
+            "filename",
+            target_of("filename").alias("target"),
+            F.expr("octet_length(line_bytes) = 0 AS is_empty"),
+            F.expr(f"transform({split_fields(line_text('line_bytes'))}, name -> lower(name)) AS names"),
+        )
+        .selectExpr("*", "array_size(names) AS width", f"{surname_positions('names')} AS surnames")
+        .selectExpr(
+            "*",
+            f"if(width > {WIDEST_PATTERN} OR {may_be_repaired('filename', 'width')}, null, {right_width}) AS sound_line",
+        )
     )
-    return headers.withColumns({"width": F.array_size("names"), "surnames": surname_positions(F.col("names"))})
 
 
 def match_catalog(headers: DataFrame, catalog: Catalog) -> DataFrame:
@@ -47,18 +59,11 @@ def match_catalog(headers: DataFrame, catalog: Catalog) -> DataFrame:
 
     ``declared_types``, ``kinds`` and ``free_lengths`` describe the file's columns in header order.
     ``field_order`` gives, for each column of the table, its position in the file, or -1.
+    ``sound_line`` is narrowed to lines that also pass all type checks.
     """
-    layouts = literal_frame(
-        headers.sparkSession,
-        [
-            (table, *zip(*((c.name, c.declared_type, c.kind.value, c.free_length) for c in columns)))
-            for table, columns in catalog.tables.items()
-        ],
-        "target string, table_names array<string>, declared_types array<string>, "
-        "kinds array<int>, free_lengths array<int>",
-    )
+    usual_fields = r"'^' || array_join(transform(column_order, i -> get(patterns, i)), r'\t') || r'\z'"
     return (
-        headers.join(layouts, "target", "left")
+        headers.join(catalog.table_frame(headers.sparkSession), "target", "left")
         .selectExpr(
             "*",
             "filter(names, name -> NOT array_contains(table_names, name)) AS unknown",
@@ -67,7 +72,8 @@ def match_catalog(headers: DataFrame, catalog: Catalog) -> DataFrame:
         )
         .withColumn("verdict", F.expr(VERDICT))
         .selectExpr(
-            *HEADER_COLUMNS,
+            *HEADER_COLUMNS[:-1],
+            f"if(sound_line IS NULL, null, {usual_fields}) AS sound_line",
             "verdict",
             "unknown",
             "missing",
@@ -129,7 +135,7 @@ def line_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = open_landing(spark, data_dir).lines(is_data_file("filename"))
     widths = (
         lines.where("line_no > 1")
-        .groupBy("filename", F.array_size(line_fields("line_bytes")).alias("field_count"))
+        .groupBy("filename", F.expr(count_fields(line_text("line_bytes"))).alias("field_count"))
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
     return widths.join(read_headers(lines), "filename", "left").selectExpr(

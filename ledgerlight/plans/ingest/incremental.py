@@ -1,156 +1,140 @@
-"""Keeping tables current from daily full exports without reloading them."""
+"""Keeping the typed tables current by applying only what each daily full export changes.
+
+The records of the last applied snapshot are kept as text. A new snapshot is compared with them without
+parsing either, and only the records that differ are typed and applied. A table that has been written
+since, by another job or by a run that was stopped, is compared row by row instead, so the tables
+always end up equal to a full import.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.lines import join_fields, split_fields
 from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
+from ledgerlight.functions.values import value_text
 from ledgerlight.operators.frames import literal_frame, repeat_rows, union_all
 from ledgerlight.operators.joins import lookup_join
-from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.loader import Loader
-from ledgerlight.plans.ingest.records import check_records, describe_files, row_text, stored_row_text, typed_rows
-from ledgerlight.session import in_parallel, together
+from ledgerlight.plans.ingest.records import Delivery, row_text, stored_row_text, typed_rows
+from ledgerlight.session import in_parallel
+from ledgerlight.sources.catalog import Catalog
 from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.warehouse import Version
 
 APPLIED = "applied_snapshots"
 APPLIED_SCHEMA = "snapshot string, target string, inserted bigint, deleted bigint, rows_after bigint"
-MERGED_RECEIPTS = "merged_receipts"
-KEYLESS_RECEIPTS = "keyless_receipts"
-LINE_KEY = ["filing_id", "amend_id", "line_item"]
-
-
-def stage_snapshots(loader: Loader, scratch: Scratch, snapshots: Sequence[str], target: str | None = None) -> DataFrame:
-    """The ``row_text`` of every record that the snapshots load, checked in one pass and filed by snapshot."""
-    wanted = is_data_file("filename") & in_snapshot("filename", *snapshots)
-    if target:
-        wanted &= target_of("filename") == target
-    lines = loader.landing.lines(wanted)
-    loaded = check_records(lines, describe_files(lines, loader.catalog)).where("reason IS NULL")
-    rows = loaded.select("filename", "line_no", "target", row_text().alias("row_text"))
-    return scratch.pin(rows.withColumn("snapshot", snapshot_of("filename")), partition_by=["snapshot"])
-
-
-def row_balance(loader: Loader, content: DataFrame) -> DataFrame:
-    """The distinct rows, of all tables, of which the warehouse holds ``old`` copies and ``content`` has ``new``."""
-
-    def stored(table: str) -> DataFrame:
-        text = stored_row_text(loader.catalog.tables[table])
-        return loader.store.read(table).select(F.lit(table).alias("target"), text.alias("row_text"))
+RECORDS = "snapshot_records"
 
-    held = in_parallel(loader.store.spark, stored, [table for table in loader.catalog.tables if table in loader.store])
-    return (
-        union_all([*held, content.selectExpr("target", "row_text", "true AS is_new")])
-        .groupBy("target", "row_text")
-        .agg(F.expr("count(*) - count(is_new) AS old"), F.expr("count(is_new) AS new"))
-        .where("old != new")
-    )
 
+def row_edits(old: DataFrame, new: DataFrame, catalog: Catalog) -> DataFrame:
+    """What turns the ``old`` rows into the ``new``, both given as ``target`` and ``row_text``.
 
-def apply_snapshot(loader: Loader, content: DataFrame, snapshot: str, targets: DataFrame) -> None:
-    """Make the tables equal to a snapshot's ``content``, and log the changes of ``targets``.
-
-    A table that only gains rows gets them as a new part, one that loses rows is rewritten, and an
-    unchanged one is not touched. The changes are found against the tables as they are, so after a
-    stop only the rest is applied.
+    Each row to insert is listed once per copy with ``change`` 1, and each row to delete once, with minus
+    the number of copies. Texts that differ only in how they spell their values cancel out.
     """
-    spark, store = loader.store.spark, loader.store
-    with Scratch(spark) as scratch:
-        balance = scratch.pin(row_balance(loader, content))
-        # A row that loses copies is dropped altogether, and its remaining copies are added back.
-        additions = repeat_rows(balance, F.expr("if(new > old, new - old, new)")).withColumn("dropped", F.lit(False))
-        drops = balance.where("new < old").withColumn("dropped", F.lit(True))
-        all_edits = additions.unionByName(drops).select("row_text", "dropped", "target").hint("rebalance", "target")
-        totals = balance.groupBy("target").agg(F.expr("sum(greatest(new - old, 0))"), F.expr("sum(greatest(old - new, 0))"))
-        edits, changes = together(spark, lambda: scratch.pin(all_edits, partition_by=["target"]), totals.collect)
+
+    def net(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("target", "row_text").agg(F.sum("change").alias("change")).where("change != 0")
+
+    signed = [rows.selectExpr("target", "row_text", f"{sign}L AS change") for rows, sign in ((old, -1), (new, 1))]
+    values = f"zip_with({split_fields('row_text')}, kinds, (field, kind) -> {value_text('field', 'kind')})"
+    respelt = lookup_join(net(union_all(signed)), catalog.table_frame(new.sparkSession), ["target"], "left")
+    changes = net(respelt.withColumn("row_text", F.expr(join_fields(values))))
+    return repeat_rows(changes, F.expr("greatest(change, 1)")).withColumn("change", F.expr("least(change, 1)"))
+
+
+class IncrementalLoader:
+    def __init__(self, loader: Loader):
+        self.loader = loader
+        self.store = loader.store
+        self.spark = loader.store.spark
+        self.columns = loader.catalog.tables
+
+    def catch_up(self) -> None:
+        """Apply, in order, the landed snapshots that are newer than the last one applied."""
+        applied = max(self.store.version(APPLIED).parts, default="")
+        pending = [snapshot for snapshot in self.loader.landing.snapshots() if snapshot > applied]
+        if pending:
+            self._keep_records(pending)
+        for previous, snapshot in zip([applied, *pending], pending):
+            with Scratch(self.spark) as scratch:
+                self._apply(previous, snapshot, scratch)
+            self._log(previous, snapshot)
+
+    def _keep_records(self, snapshots: Sequence[str]) -> None:
+        """Check all snapshots in one pass and store the text of their loadable records, a part each."""
+        lines = self.loader.landing.lines(is_data_file("filename") & in_snapshot("filename", *snapshots))
+        loaded = Delivery.of(lines, self.loader.catalog).checked().where("reason IS NULL")
+        rows = loaded.select(snapshot_of("filename").alias("snapshot"), "target", F.expr(row_text()).alias("row_text"))
+        draft = self.store.write_parts(RECORDS, rows, F.col("snapshot"), sort_by=["target"])
+        self.store.publish_parts(draft, dropping=snapshots)
+
+    def _stored_rows(self, table: str) -> DataFrame:
+        text = stored_row_text(self.columns[table])
+        return self.store.read(table).selectExpr("*", f"{text} AS row_text")
+
+    def _old_rows(self, previous: str, held: Mapping[str, Version]) -> DataFrame:
+        left_at = self.store.note(APPLIED, "versions", {})
+        untouched = [table for table, version in held.items() if left_at.get(table) == version.number]
+        others = (self._stored_rows(t).selectExpr(f"'{t}' AS target", "row_text") for t in held if t not in untouched)
+        return union_all([self.store.read(RECORDS, [previous]).where(F.col("target").isin(untouched)), *others])
+
+    def _apply(self, previous: str, snapshot: str, scratch: Scratch) -> None:
+        """A table that only gains rows gets a new part, one that loses rows is rewritten, any other is not touched."""
+        held = {table: version for table in self.columns if (version := self.store.version(table)).parts}
+        content = self.store.read(RECORDS, [snapshot]).drop("snapshot")
+        is_held = F.col("target").isin(list(held))
+        edits = content.where(~is_held).withColumn("change", F.lit(1).cast("bigint"))
+        if held:
+            differences = row_edits(self._old_rows(previous, held), content.where(is_held), self.loader.catalog)
+            edits = edits.unionByName(scratch.pin(differences.sortWithinPartitions("target")))
+        totals = edits.groupBy("target").agg(F.expr("count_if(change > 0)"), F.expr("-sum(least(change, 0))")).collect()
 
         # Noted first, so that the log of a resumed snapshot also counts what was applied before the stop.
-        if store.note(APPLIED, "begun") != snapshot:
-            store.annotate(APPLIED, APPLIED_SCHEMA, begun=snapshot, changes=changes)
+        if self.store.note(APPLIED, "begun") != snapshot:
+            self.store.annotate(APPLIED, APPLIED_SCHEMA, begun=snapshot, totals=totals)
 
-        def apply_table(change: tuple[str, int, int]) -> None:
-            table, _, deleted = change
-            columns, own = loader.catalog.tables[table], edits.where(F.col("target") == table)
-            added = typed_rows(own.where("NOT dropped"), columns)
+        def apply_table(total: tuple[str, int, int]) -> None:
+            table, _, deleted = total
+            own = edits.where(F.col("target") == table).drop("target")
             if deleted:
-                stored = store.read(table).withColumn("row_text", stored_row_text(columns))
-                kept = lookup_join(stored, own.where("dropped").select("row_text"), ["row_text"], "anti")
-                store.publish(store.write(table, kept.select(*added.columns).union(added)), snapshot=snapshot)
+                self.store.publish(self.store.write(table, self._edited(table, own)), snapshot=snapshot)
             else:
-                store.put(table, f"added-{store.version(table).number + 1}", added, snapshot=snapshot)
-
-        in_parallel(spark, apply_table, changes)
-
-    counted = literal_frame(spark, store.note(APPLIED, "changes"), "target string, inserted bigint, deleted bigint")
-    log = targets.join(counted, "target", "left").join(loader.row_counts(), "target", "left").fillna(0)
-    store.put(APPLIED, snapshot, log.select(F.lit(snapshot).alias("snapshot"), "*").withColumnRenamed("row_count", "rows_after"))
-
-
-def merge_receipts(stored: DataFrame, receipts: DataFrame, snapshot: str) -> DataFrame:
-    """The merged table after one more snapshot. Of a key's ``receipts``, the last by file and line wins."""
-    others = [column for column in receipts.columns if column not in (*LINE_KEY, "filename", "line_no")]
-    record = f"struct({', '.join(f'`{column}`' for column in others)})"
-    winners = first_per_key(receipts, LINE_KEY, [F.desc("filename"), F.desc("line_no")])
-    return (
-        winners.selectExpr(*LINE_KEY, f"{record} AS new")
-        .withColumn("seen_in", F.lit(snapshot))
-        .join(stored.selectExpr(*LINE_KEY, f"{record} AS old", "first_snapshot", "last_snapshot"), LINE_KEY, "full")
-        .withColumn("record", F.coalesce("new", "old"))
-        .selectExpr(
-            *LINE_KEY,
-            "record.*",
-            "coalesce(first_snapshot, seen_in) AS first_snapshot",
-            "coalesce(seen_in, last_snapshot) AS last_snapshot",
-            "seen_in IS NULL AS withdrawn",
+                part = f"added-{self.store.version(table).number + 1}"
+                self.store.put(table, part, typed_rows(own, self.columns[table]), snapshot=snapshot)
+
+        in_parallel(self.spark, apply_table, totals)
+
+    def _edited(self, table: str, edits: DataFrame) -> DataFrame:
+        """The table after ``edits``. A row that loses copies is dropped, and its remaining copies are added back."""
+        stored, deletes = self._stored_rows(table), edits.where("change < 0")
+        hit = lookup_join(stored.select("row_text"), deletes, ["row_text"]).groupBy("row_text", "change").count()
+        texts = union_all([edits.where("change > 0"), repeat_rows(hit, F.expr("count + change"))])
+        added = typed_rows(texts, self.columns[table])
+        return lookup_join(stored, deletes, ["row_text"], "anti").select(*added.columns).union(added)
+
+    def _log(self, previous: str, snapshot: str) -> None:
+        """Record the snapshot as applied, with a row for each target that has a file in it or in the one before."""
+        files = self.loader.landing.files().where(is_data_file("filename") & in_snapshot("filename", previous, snapshot))
+        totals = literal_frame(self.spark, self.store.note(APPLIED, "totals"), "target string, inserted long, deleted long")
+        log = (
+            files.select(target_of("filename").alias("target"))
+            .distinct()
+            .join(totals, "target", "left")
+            .join(self.loader.row_counts(), "target", "left")
+            .select(F.lit(snapshot).alias("snapshot"), *totals.columns, F.col("row_count").alias("rows_after"))
         )
-    )
+        versions = {table: self.store.version(table).number for table in self.columns}
+        self.store.put(APPLIED, snapshot, log.fillna(0), versions=versions)
+        self.store.drop_parts(RECORDS, [previous])
 
 
 def incremental_import(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Apply to the typed tables only what each new snapshot changes, and return the log of changes."""
     loader = Loader.open(spark, data_dir, warehouse)
-    landed = loader.landing.snapshots()
-    applied = max(loader.store.version(APPLIED).parts, default="")
-    pending = [snapshot for snapshot in landed if snapshot > applied]
-    if pending:
-        data_files = loader.landing.files().where(is_data_file("filename"))
-        with Scratch(spark) as scratch:
-            staged = stage_snapshots(loader, scratch, pending)
-            for previous, snapshot in zip([applied, *pending], pending):
-                files = data_files.where(in_snapshot("filename", previous, snapshot))
-                targets = files.select(target_of("filename").alias("target")).distinct()
-                apply_snapshot(loader, staged.where(F.col("snapshot") == snapshot), snapshot, targets)
+    IncrementalLoader(loader).catch_up()
     return loader.store.read_or_empty(APPLIED, APPLIED_SCHEMA)
-
-
-def upsert_receipts(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Merge each new snapshot's receipts into one table by line key, marking the lines that were withdrawn."""
-    loader = Loader.open(spark, data_dir, warehouse)
-    store, columns = loader.store, loader.catalog.tables["rcpt"]
-    schema = loader.catalog.schema("rcpt")
-    schema.add("first_snapshot", "string").add("last_snapshot", "string").add("withdrawn", "boolean")
-    has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LINE_KEY))
-
-    def merge(staged: DataFrame, snapshot: str) -> None:
-        receipts = typed_rows(staged.where(F.col("snapshot") == snapshot), columns, ["filename", "line_no"])
-        merged = merge_receipts(store.read_or_empty(MERGED_RECEIPTS, schema), receipts.where(has_key), snapshot)
-        draft, _ = together(
-            spark,
-            lambda: store.write(MERGED_RECEIPTS, merged),
-            lambda: store.put(KEYLESS_RECEIPTS, snapshot, receipts.where(~has_key)),
-        )
-        store.publish(draft, merged_up_to=snapshot)
-
-    merged_up_to = store.note(MERGED_RECEIPTS, "merged_up_to", "")
-    pending = [snapshot for snapshot in loader.landing.snapshots() if snapshot > merged_up_to]
-    if pending:
-        with Scratch(spark) as scratch:
-            staged = stage_snapshots(loader, scratch, pending, "rcpt")
-            for snapshot in pending:
-                merge(staged, snapshot)
-    return store.read_or_empty(MERGED_RECEIPTS, schema).select(
-        *LINE_KEY, "tran_id", "ctrib_naml", "rcpt_date", "amount", "first_snapshot", "last_snapshot", "withdrawn"
-    )

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.binding import once
+from ledgerlight.functions.lines import TAB, count_fields, line_text
 from ledgerlight.functions.paths import is_named
 from ledgerlight.operators.ranking import BLOCK_ROWS, over_neighbours, running_max
 
@@ -31,32 +33,42 @@ def may_break(filename: str = "filename") -> Column:
     return is_named(filename, *(kind.file for kind in BREAKS))
 
 
-def piece_of() -> Column:
-    """For a line as wide as a piece of a broken record: ``is_head`` and ``may_lead``. Else null."""
-    cases = " ".join(
-        f"WHEN array_size(fields) = {width} AND endswith(filename, '/{kind.file}') "
-        f"THEN named_struct('is_head', {is_head}, 'may_lead', {is_head or kind.reversible})"
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines after the header with their ``text``, and what ``piece`` of a broken record they may be."""
+    cases = (
+        f"""WHEN endswith(filename, '/{kind.file}') THEN CASE {count_fields('text')}
+            WHEN {kind.head} THEN struct(true AS is_head, true AS may_lead)
+            WHEN {kind.tail} THEN struct(false AS is_head, {kind.reversible} AS may_lead)
+        END"""
         for kind in BREAKS
-        for width, is_head in ((kind.head, True), (kind.tail, False))
     )
-    return F.expr(f"CASE {cases} END")
+    texts = lines.where("line_no > 1").selectExpr(
+        "filename", "line_no", "line_bytes", f"{once(line_text('line_bytes'))} AS text"
+    )
+    return texts.selectExpr("*", f"CASE {' '.join(cases)} END AS piece")
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be a piece of a broken record. ``text`` is null for invalid UTF-8."""
+    return _data_lines(lines).where("piece IS NULL").selectExpr("* EXCEPT (piece)", "false AS knit")
 
 
-def knit_pieces(split: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The records made of the pieces among ``split`` lines: pairs with ``knit`` true, lone pieces as they are.
+def knit_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The records made of all other lines: pairs of pieces, with ``knit`` true, and lone pieces as they are.
 
-    Pairs are taken from the top of a file. In a run of alternating heads and tails, the pieces at
-    even distances from the run's start therefore lead, and the others follow. Neighbours and run
+    A pair is the head and the tail without its first field. It has the earlier line's number and the
+    bytes of both. Pairs are taken from the top of a file, so in a run of alternating heads and tails
+    the pieces at even distances from the run's start lead, and the others follow. Neighbours and run
     starts are found in blocks of lines, so no task ever holds a whole file.
     """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            "before": F.lag(F.struct("line_no", "piece")).over(window),
-            "after": F.lead(F.struct("line_no", "piece", "fields", "line_bytes")).over(window),
+            "before": F.expr("lag(struct(line_no, piece))").over(window),
+            "after": F.expr("lead(struct(line_no, piece, text, line_bytes))").over(window),
         }
 
-    pieces = split.withColumn("piece", piece_of()).where("piece IS NOT NULL")
+    pieces = _data_lines(lines.where(may_break())).where("piece IS NOT NULL")
     linked = over_neighbours(pieces, ["filename"], "line_no", 1, neighbours, block_rows)
     follows = "before.line_no = line_no - 1 AND before.piece.may_lead AND before.piece.is_head != piece.is_head"
     leads = "after.line_no = line_no + 1 AND piece.may_lead AND after.piece.is_head != piece.is_head"
@@ -64,16 +76,16 @@ def knit_pieces(split: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     runs = running_max(linked, ["filename"], block, ["line_no"], F.expr(f"if({follows}, null, line_no)"), "run_start")
     return (
         runs.where("(line_no - run_start) % 2 = 0")
-        .withColumn("knit", F.expr(f"coalesce({leads}, false)"))
+        .selectExpr("*", f"coalesce({leads}, false) AS knit")
         .selectExpr(
             "filename",
             "line_no",
             "if(knit, line_bytes || after.line_bytes, line_bytes) AS line_bytes",
-            """CASE
-                WHEN NOT knit THEN fields
-                WHEN piece.is_head THEN fields || slice(after.fields, 2, size(after.fields))
-                ELSE after.fields || slice(fields, 2, size(fields))
-            END AS fields""",
+            f"""CASE
+                WHEN NOT knit THEN text
+                WHEN piece.is_head THEN text || substring(after.text, instr(after.text, {TAB}))
+                ELSE after.text || substring(text, instr(text, {TAB}))
+            END AS text""",
             "knit",
         )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,8 +16,8 @@ from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
 from ledgerlight.plans.ingest.lookups import prepare_lookups
-from ledgerlight.plans.ingest.quarantine import PLACE, REJECTS, rejection, rejects_of, store_rejects
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, check_records, describe_files, row_text, typed_rows
+from ledgerlight.plans.ingest.quarantine import PLACE, REJECTION, REJECTS, rejects_of, store_rejects
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, row_text, typed_rows
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import Landing, open_landing
@@ -33,50 +34,53 @@ class ImportStopped(Exception):
 
 def stage_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Write checked records once, filed by the table they are ``loaded_into``; that is null for rejects."""
-    loads = F.isnull("reason")
-    staged = records.select(
+    staged = records.selectExpr(
         *PLACE,
-        F.when(loads, row_text()).alias("row_text"),
-        rejection().alias("rejection"),
-        F.when(loads, F.col("target")).alias("loaded_into"),
+        f"if(reason IS NULL, {row_text()}, null) AS row_text",
+        REJECTION,
+        "if(reason IS NULL, target, null) AS loaded_into",
     )
     return scratch.pin(staged, partition_by=["loaded_into"])
 
 
-def import_files(
-    store: Warehouse, lines: DataFrame, files: DataFrame, run: int, publish: Callable[[str, DataFrame], None]
-) -> None:
-    """Audit the described ``files``, quarantine their rejects, and ``publish`` each table's staged records.
+def import_files(store: Warehouse, delivery: Delivery, run: int, publish: Callable[[str, DataFrame], None]) -> None:
+    """Audit the delivered files, quarantine their rejects, and ``publish`` each table's staged records.
 
     ``publish`` must note ``run`` on the table. A table that cannot be written does not keep the others
     from being published; its error is raised at the end.
     """
-    spark, audit = store.spark, Audit(store)
-    found = [row[0] for row in files.selectExpr("if(catalogued, target, null)").distinct().collect()]
-    if not found:
-        return
-    tables = sorted(filter(None, found))
+    spark, audit, files = store.spark, Audit(store), delivery.files
     failures: list[Exception] = []
 
-    with Scratch(spark) as scratch:
-        staged, _ = together(
-            spark, lambda: stage_records(check_records(lines, files), scratch), lambda: audit.open(run, files)
-        )
-        together(
+    def open_run() -> list[str] | None:
+        found = [row[0] for row in files.selectExpr("if(catalogued, target, null)").distinct().collect()]
+        if not found:
+            return None
+        audit.open(run, files)
+        return sorted(filter(None, found))
+
+    def keep_accounts() -> None:
+        # The outcomes may only count once the rejects are safe, or a resumed run would skip those.
+        outcomes, _ = together(
             spark,
+            lambda: audit.draft_outcomes(run, files, staged),
             lambda: store_rejects(store, files, rejects_of(staged.where("loaded_into IS NULL"))),
-            lambda: audit.count(run, files, staged, tables),
         )
+        audit.expect(outcomes, tables)
 
-        def publish_table(table: str) -> None:
-            try:
-                publish(table, staged.where(F.col("loaded_into") == table))
-            except (PySparkException, Py4JJavaError, OSError) as error:
-                error.add_note(f"While writing table '{table}'")
-                failures.append(error)
+    def publish_table(table: str) -> None:
+        try:
+            publish(table, staged.where(f"loaded_into = '{table}'"))
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            error.add_note(f"While writing table '{table}'")
+            failures.append(error)
 
+    with Scratch(spark) as scratch:
+        staged, tables = together(spark, lambda: stage_records(delivery.checked(), scratch), open_run)
+        if tables is None:
+            return
         try:
-            in_parallel(spark, publish_table, tables)
+            together(spark, keep_accounts, lambda: in_parallel(spark, publish_table, tables))
         finally:
             audit.close()
     if failures:
@@ -118,8 +122,7 @@ class Loader:
             wanted &= is_selected(target_of("filename"), include, skip)
         if only_file:
             wanted &= is_named("filename", only_file)
-        lines = self.landing.lines(wanted)
-        files = describe_files(lines, self.catalog)
+        delivery = Delivery.of(self.landing.lines(wanted), self.catalog)
         self.audit.close()
         run = self.audit.last_run + 1
 
@@ -128,9 +131,9 @@ class Loader:
             before_publish(table)
             self.store.publish(draft, snapshot=snapshot, run=run)
 
-        pending = self._unfinished(files, snapshot) if resume and run > 1 else files
-        import_files(self.store, lines, pending, run, replace_table)
-        return files
+        pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
+        import_files(self.store, replace(delivery, files=pending), run, replace_table)
+        return delivery.files
 
     def table(self, name: str) -> DataFrame:
         """A catalogued table; empty if it was never loaded."""

@@ -1,7 +1,8 @@
 """Copies of the loaded tables that are laid out for lookups by key.
 
-Parquet has no indexes. Instead, each copy is sorted so that file and page statistics locate the
-leading key, other ids get Bloom filters, and columns with few values are served by their dictionaries.
+Parquet has no indexes. Instead, each copy is filed in hash buckets of its first id, so a lookup by that
+id opens one bucket. Within a bucket, rows are sorted so that page statistics locate dates and line keys,
+other ids get Bloom filters, and columns with few values are served by their dictionaries.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.paths import is_selected
-from ledgerlight.operators.frames import literal_frame, union_all
+from ledgerlight.operators.frames import literal_frame, shuffle_tasks, union_all
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.tables import Tables
-from ledgerlight.sources.warehouse import Warehouse
+from ledgerlight.sources.warehouse import Warehouse, hash_bucket
 
 LOOKUP_COLUMNS = ("filing_id", "amend_id", "line_item", "filer_id", "rec_type", "form_type", "form_id", "filing_date")
 SORT_ORDER = ("filing_date", "filing_id", "filer_id", "amend_id", "line_item")
@@ -36,13 +37,26 @@ def store_for_lookups(store: Warehouse, table: str, rows: DataFrame) -> DataFram
     if store.note(name, "source") != source:
         order = [column for column in dict.fromkeys((*SORT_ORDER, *LOOKUP_COLUMNS)) if column in rows.columns]
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in order[1:] if column in ID_COLUMNS}
-        # Ranges may end inside a run of equal keys, because the rows' origin breaks the tie.
-        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-        laid_out = ranged.drop("_origin").sortWithinPartitions(*order)
-        store.publish(store.write(name, laid_out, options=options), source=source)
+        key, buckets = next(column for column in (*ID_COLUMNS, *order) if column in rows.columns), shuffle_tasks(rows)
+        gathered = rows.withColumn("_bucket", hash_bucket([key], buckets)).hint("rebalance", "_bucket").drop("_bucket")
+        draft = store.write_parts(name, gathered, hash_bucket([key], buckets), order, options)
+        store.publish(draft, source=source, key=key, buckets=buckets)
     return store.read(name)
 
 
+def look_up(store: Warehouse, table: str, **values: object) -> DataFrame:
+    """The rows of a prepared table whose columns have the given values."""
+    name = lookup_name(table)
+    version, parts = store.version(name), None
+    if (key := version.notes.get("key")) in values:
+        typed = F.lit(values[key]).cast(version.schema[key].dataType)
+        parts = store.spark.range(1).select(hash_bucket([typed], version.notes["buckets"])).first()
+    rows = store.read(name, parts and list(parts))
+    for column, value in values.items():
+        rows = rows.where(F.col(column) == value)
+    return rows
+
+
 def prepare_lookups(
     tables: Tables, store: Warehouse, include: Sequence[str] = (), skip: Sequence[str] = ()
 ) -> dict[str, DataFrame]:

@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.lines import join_fields
+from ledgerlight.functions.lines import count_fields
 from ledgerlight.functions.paths import is_data_file
 from ledgerlight.operators.joins import lookup_join
-from ledgerlight.plans.ingest.records import check_records, describe_files, read_records
+from ledgerlight.plans.ingest.records import Delivery, read_records
 from ledgerlight.sources.catalog import read_catalog
 from ledgerlight.sources.landing import open_landing
 from ledgerlight.sources.warehouse import Warehouse
 
 REJECTS = "rejects"
 PLACE = ("filename", "line_no", "knit")
-
-
-def rejection() -> Column:
-    """What the quarantine keeps about a checked record besides its place; null if the record loads."""
-    details = F.struct(
-        "target",
-        "reason",
-        F.array_size("fields").alias("field_count"),
-        F.array_size("failing").alias("failed_fields"),
-        join_fields("fields").alias("record_text"),
-        "line_bytes",
-    )
-    return F.when(F.isnotnull("reason"), details)
+# What the quarantine keeps about a checked record besides its place; null if the record loads.
+REJECTION = f"""if(reason IS NULL, null, struct(
+    target,
+    reason,
+    {count_fields("text")} AS field_count,
+    array_size(failing) AS failed_fields,
+    text AS record_text,
+    line_bytes
+)) AS rejection"""
 
 
 def rejects_of(records: DataFrame) -> DataFrame:
@@ -54,9 +50,9 @@ def store_rejects(store: Warehouse, files: DataFrame, rejects: DataFrame) -> Non
 def import_rejects(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Quarantine every landed record that cannot be loaded, with its place and the reason."""
     store = Warehouse(spark, warehouse)
-    lines = open_landing(spark, data_dir).lines(is_data_file("filename"))
-    files = describe_files(lines, read_catalog(spark, data_dir))
-    store_rejects(store, files, rejects_of(check_records(lines, files).withColumn("rejection", rejection())))
+    delivery = Delivery.of(open_landing(spark, data_dir).lines(is_data_file("filename")), read_catalog(spark, data_dir))
+    rejected = delivery.checked().where("reason IS NOT NULL").selectExpr(*PLACE, REJECTION)
+    store_rejects(store, delivery.files, rejects_of(rejected))
     return store.read(REJECTS).select("filename", "line_no", "reason", "field_count", "failed_fields", "record_text")
 
 

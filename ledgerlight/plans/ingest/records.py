@@ -1,86 +1,106 @@
 """From landed lines to checked records and typed rows.
 
-A line is split at its tabs, knit to its other half if it is broken, repaired if it has surplus
-fields, and checked against its header and the catalogue. One plan does this for the files of all
-tables, and only the pieces of broken records are shuffled.
+A line is knit to its other half if it is broken, repaired if it has surplus fields, and checked against
+its header and the catalogue. One plan does this for the files of all tables, and only the pieces of
+broken records are shuffled. Nearly all lines are sound: one regular expression recognises those, and
+only the others are split into fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.lines import join_fields, line_fields, split_fields
+from ledgerlight.functions.binding import let, once
+from ledgerlight.functions.lines import join_fields, split_fields
 from ledgerlight.functions.paths import in_snapshot, is_data_file, target_of
 from ledgerlight.functions.repairs import close_surname_gaps, drop_extra_field, drop_trailing_blanks
-from ledgerlight.functions.values import breaks_type, value_text
-from ledgerlight.operators.frames import spread, with_column_once
+from ledgerlight.functions.values import Kind, breaks_type, typed_value, value_text
+from ledgerlight.operators.frames import spread
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.plans.ingest.headers import match_catalog, read_headers
-from ledgerlight.plans.ingest.knitting import knit_pieces, may_break, piece_of
+from ledgerlight.plans.ingest.knitting import knit_records, whole_records
+from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, ColumnSpec
 from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.scratch import pin
 
 DEFAULT_SNAPSHOT = "data_20221126"
-SPREAD_LINES = 1024
+SPREAD_LINES = 512
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """The lines after the header, with their ``fields``; these are null for invalid UTF-8."""
-    body = lines.where("line_no > 1").select("filename", "line_no", "line_bytes")
-    return with_column_once(body, "fields", line_fields("line_bytes"))
+@dataclass(frozen=True)
+class Delivery:
+    """Whole data files, ready to be checked: one row of ``files`` per header, and their knit ``records``.
 
+    Only the records of the files in ``files`` count, so narrowing that frame narrows the delivery.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, catalog: Catalog | None = None) -> Delivery:
+        """Without a catalogue, records can be repaired but not checked."""
+
+        def describe_files() -> DataFrame:
+            headers = read_headers(lines)
+            return sized(match_catalog(headers, catalog) if catalog else headers)
+
+        knit, files, whole = together(
+            lines.sparkSession,
+            lambda: pin(knit_records(lines)),
+            describe_files,
+            lambda: whole_records(spread(lines, "filename", F.expr(f"line_no div {SPREAD_LINES}"))),
+        )
+        return cls(files, whole.unionByName(knit))
 
-def knit_records(lines: DataFrame) -> DataFrame:
-    """One row per record. A knit pair has the ``line_no`` of its earlier line and the bytes of both."""
-    dealt_out = spread(lines, "filename", F.expr(f"line_no div {SPREAD_LINES}"))
-    whole = split_lines(dealt_out).where(piece_of().isNull()).withColumn("knit", F.lit(False))
-    return whole.unionByName(knit_pieces(split_lines(lines.where(may_break()))))
+    def repaired(self) -> DataFrame:
+        return _repair(self.records, self.files)
 
+    def checked(self) -> DataFrame:
+        """The repaired and judged records of the importable files."""
+        return judge_records(_repair(self.records, self.files.where("importable")))
 
-def repair_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records of the files in ``headers``, after all repairs, each with its header's columns.
 
-    ``gaps_closed`` is the number of fields that the last repair, that of surnames, removed.
+def _repair(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Each record with its file's columns, and its ``text`` after all repairs.
+
+    ``fields`` is null for sound and undecodable records. ``gaps_closed`` is the number of fields that the
+    last repair, that of surnames, removed.
     """
-    filename, fields = F.col("filename"), F.col("fields")
-    trimmed = (
-        knit_records(lines)
-        .withColumn("fields", drop_extra_field(filename, fields))
-        .withColumn("fields", drop_trailing_blanks(filename, fields))
+    suspect = f"if(regexp_instr(text, sound_line) = 1, null, {split_fields('text')})"
+    return (
+        lookup_join(records, files, ["filename"])
+        .selectExpr("* EXCEPT (sound_line)", f"{once(suspect)} AS raw")
+        .selectExpr("* EXCEPT (raw)", f"{drop_extra_field('filename', 'raw')} AS narrowed")
+        .selectExpr("* EXCEPT (narrowed)", f"{drop_trailing_blanks('filename', 'narrowed')} AS trimmed")
+        .selectExpr("*", f"{once(close_surname_gaps('trimmed', 'width', 'surnames'))} AS fields")
+        .selectExpr(
+            "* EXCEPT (trimmed, text)",
+            f"coalesce({join_fields('fields')}, text) AS text",
+            "array_size(trimmed) - array_size(fields) AS gaps_closed",
+        )
     )
-    records = lookup_join(trimmed, headers, ["filename"]).withColumn("_size", F.array_size(fields))
-    closed = with_column_once(records, "fields", close_surname_gaps(fields, F.col("width"), F.col("surnames")))
-    return closed.withColumn("gaps_closed", F.expr("_size - array_size(fields)")).drop("_size")
 
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Add the ``reason`` to reject each record, null if it loads, and the positions of its ``failing`` fields."""
-    fields, kinds, free_lengths = F.col("fields"), F.col("kinds"), F.col("free_lengths")
-    positions = F.expr("if(array_size(fields) = width, sequence(0, width - 1), null)")
-    failing = F.filter(positions, lambda i: breaks_type(fields[i], kinds[i], free_lengths[i]))
-    return with_column_once(records, "failing", failing).selectExpr(
+    fails = breaks_type("fields[i]", "kinds[i]", "free_lengths[i]")
+    failing = f"if(array_size(fields) = width, filter(sequence(0, width - 1), i -> {fails}), null)"
+    return records.selectExpr("*", f"{once(failing)} AS failing").selectExpr(
         "*",
         """CASE
-            WHEN fields IS NULL THEN 'encoding'
-            WHEN failing IS NULL THEN 'width'
-            WHEN size(failing) > 0 THEN 'type'
+            WHEN text IS NULL THEN 'encoding'
+            WHEN array_size(fields) != width THEN 'width'
+            WHEN array_size(failing) > 0 THEN 'type'
         END AS reason""",
     )
 
 
-def describe_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """The judged headers of all files in ``lines``, ready to be joined to their records."""
-    return sized(match_catalog(read_headers(lines), catalog))
-
-
-def check_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The repaired and judged records of the importable ones among the described ``files``."""
-    return judge_records(repair_records(lines, files.where("importable")))
-
-
 def read_records(
     spark: SparkSession, data_dir: str, catalog: Catalog, snapshot: str | None = None, targets: Sequence[str] = ()
 ) -> DataFrame:
@@ -90,35 +110,53 @@ def read_records(
         wanted &= in_snapshot("filename", snapshot)
     if targets:
         wanted &= target_of("filename").isin(*targets)
-    lines = open_landing(spark, data_dir).lines(wanted)
-    return check_records(lines, describe_files(lines, catalog))
+    return Delivery.of(open_landing(spark, data_dir).lines(wanted), catalog).checked()
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Give all records their ``fields``, sound ones included."""
+    return records.withColumn("fields", F.expr(once(split_fields("text"))))
 
 
-def value_at(position: Column) -> Column:
-    """The value text of a checked record's field; null at position -1, that of a column the file lacks."""
-    return value_text(F.get("fields", position), F.get("kinds", position))
+def filled_cells(records: DataFrame) -> DataFrame:
+    """``target``, catalogue ``position``, ``field`` and ``kind`` of the filled fields of the records that load.
 
+    Most fields are empty. Instead of those, each record has one row at position -1, by which they can be counted.
+    """
+    return (
+        with_fields(records.where("reason IS NULL"))
+        .selectExpr("target", "fields", "kinds", "posexplode(array_prepend(field_order, -1)) AS (place, i)")
+        .selectExpr("target", "place - 1 AS position", "get(fields, i) AS field", "get(kinds, i) AS kind")
+        .where("position = -1 OR field != ''")
+    )
 
-def values_named(names: Column) -> Column:
-    """The value texts of a checked record's columns with the given ``names``."""
-    return F.transform(F.transform(names, lambda name: F.array_position("names", name).cast("int") - 1), value_at)
 
+def value_named(name: str) -> str:
+    """SQL for the value text of a column of a record ``with_fields``; null if its file lacks the column."""
+    return let("i", f"int(array_position(names, {name})) - 1", value_text("get(fields, i)", "get(kinds, i)"))
 
-def row_text() -> Column:
-    """A loadable record's values in catalogue order, as one text that is equal for equal rows."""
-    return join_fields(F.transform("field_order", value_at))
+
+def row_text() -> str:
+    """SQL for a loadable record's text with its fields in catalogue order, missing ones empty."""
+    reordered = let("given", split_fields("text"), "transform(field_order, i -> get(given, i))")
+    return f"if(verdict = 'ok', text, {join_fields(reordered)})"
 
 
 def typed_rows(rows: DataFrame, columns: Sequence[ColumnSpec], extra: Sequence[str] = ()) -> DataFrame:
     """Turn ``row_text`` into a table's typed columns, after the ``extra`` columns of ``rows``."""
-    values = (
-        f"cast(if(_values[{position}] = '', null, _values[{position}]) AS {column.data_type}) AS `{column.name}`"
-        for position, column in enumerate(columns)
-    )
-    return rows.select(*extra, split_fields("row_text").alias("_values")).selectExpr(*extra, *values)
+
+    def value(position: int, column: ColumnSpec) -> str:
+        field = f"get(_fields, {position})"
+        if column.kind is Kind.TEXT:
+            return typed_value(field, column.kind)
+        # The lambda also keeps a wide table's conversions from becoming one method too large for the JIT.
+        return f"cast({let('field', field, typed_value('field', column.kind))} AS {column.data_type})"
+
+    split = rows.selectExpr(*extra, f"{split_fields('row_text')} AS _fields")
+    return split.selectExpr(*extra, *(f"{value(i, column)} AS `{column.name}`" for i, column in enumerate(columns)))
 
 
-def stored_row_text(columns: Sequence[ColumnSpec]) -> Column:
-    """The inverse of ``typed_rows``. Timestamps are loaded as whole days."""
+def stored_row_text(columns: Sequence[ColumnSpec]) -> str:
+    """SQL for a stored row as a ``row_text`` in standard spelling. Timestamps are loaded as whole days."""
     values = (f"date(`{c.name}`)" if c.data_type == "timestamp_ntz" else f"`{c.name}`" for c in columns)
-    return join_fields(F.expr(f"array({', '.join(f'string({value})' for value in values)})"))
+    return join_fields(f"array({', '.join(f'string({value})' for value in values)})")

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.lines import split_fields
 from ledgerlight.functions.paths import in_snapshot
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.plans.ingest.diagnostics import failing_fields
 from ledgerlight.plans.ingest.headers import HEADER_COLUMNS, match_catalog
 from ledgerlight.plans.ingest.loader import Loader, stage_records
 from ledgerlight.plans.ingest.quarantine import PLACE, REJECTS, rejects_of, store_rejects
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, judge_records, typed_rows
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, judge_records, typed_rows, with_fields
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.catalog import CATALOG_TABLE
 from ledgerlight.sources.scratch import Scratch
@@ -26,7 +25,7 @@ WIDENED_SCHEMA = (
 
 def judge_again(rejects: DataFrame, files: DataFrame) -> DataFrame:
     """Check quarantined records, which are already repaired, against the described ``files``."""
-    records = rejects.select(*PLACE, "line_bytes", split_fields("record_text").alias("fields"))
+    records = with_fields(rejects.selectExpr(*PLACE, "line_bytes", "record_text AS text"))
     return judge_records(lookup_join(records, files, ["filename"]))
 
 

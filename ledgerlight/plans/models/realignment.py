@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.lines import join_fields
-from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key
-from ledgerlight.plans.ingest.records import judge_records, read_records
+from ledgerlight.plans.ingest.records import filled_cells, judge_records, read_records
 from ledgerlight.session import together
-from ledgerlight.sources.catalog import read_catalog
+from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.scratch import pin
 
 RECORD = ["filename", "line_no"]
@@ -41,10 +41,20 @@ def shape_of(field: Column) -> Column:
     )
 
 
-def learn_shapes(loaded: DataFrame) -> DataFrame:
-    """How often each ``shape`` occurs in each column of the ``loaded`` records."""
-    cells = loaded.selectExpr("target", "inline(arrays_zip(names, fields)) AS (column_name, field)")
-    return cells.groupBy(*COLUMN, shape_of(F.col("field")).alias("shape")).agg(F.count("*").alias("seen"))
+def learn_shapes(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """How often each ``shape`` is ``seen`` in each column of the checked ``records`` that load."""
+    # Values repeat a lot, so they are counted before their shapes are worked out.
+    values = filled_cells(records).groupBy("target", "position", "field").count()
+    counts = pin(
+        values.groupBy("target", "position", shape_of(F.col("field")).alias("shape")).agg(F.sum("count").alias("seen"))
+    )
+    columns = catalog.column_frame(records.sparkSession)
+    empties = (
+        columns.join(counts.where("position = -1").selectExpr("target", "seen AS records"), "target")
+        .join(counts.groupBy("target", "position").agg(F.sum("seen").alias("filled")), ["target", "position"], "left")
+        .selectExpr(*COLUMN, "'' AS shape", "records - coalesce(filled, 0) AS seen")
+    )
+    return counts.join(columns, ["target", "position"]).select(*empties.columns).union(empties.where("seen > 0"))
 
 
 def _readings(broken: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -112,7 +122,8 @@ def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     weighed = candidates.withColumn("odds", F.exp(F.col("likelihood") - F.max("likelihood").over(record)))
     weighed = weighed.withColumn("confidence", F.round(F.col("odds") / F.sum("odds").over(record), 6))
     best = first_per_key(weighed, RECORD, [F.desc("confidence"), "position"])
-    checked = judge_records(broken.drop("fields", "reason").join(best.withColumnRenamed("repaired", "fields"), RECORD))
+    repaired = best.selectExpr("*", "repaired AS fields", f"{join_fields('repaired')} AS text")
+    checked = judge_records(broken.drop("fields").join(repaired, RECORD))
     return checked.select(
         *RECORD,
         F.expr("""CASE
@@ -128,21 +139,22 @@ def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
         "unseen_fields",
         F.expr("reason IS NULL AS passes_checks"),
         F.expr(f"reason IS NULL AND unseen_fields = 0 AND confidence >= {CONFIDENT} AS recommended"),
-        join_fields("fields").alias("record_text"),
+        F.col("text").alias("record_text"),
     )
 
 
-def realign(records: DataFrame) -> DataFrame:
+def realign(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Learn from the checked ``records`` that load, and propose a repair for each one of the wrong width."""
     wrong_width = records.where("reason = 'width'")
     broken, shapes = together(
         records.sparkSession,
         lambda: pin(wrong_width.select(*RECORD, "target", "fields", "names", "width", "kinds", "free_lengths")),
-        lambda: sized(learn_shapes(records.where("reason IS NULL"))),
+        lambda: pin(learn_shapes(records, catalog)),
     )
     return propose_repairs(broken, shapes)
 
 
 def realign_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what each column looks like, and propose repairs for the wrong-width records of all snapshots."""
-    return realign(read_records(spark, data_dir, read_catalog(spark, data_dir)))
+    catalog = read_catalog(spark, data_dir)
+    return realign(read_records(spark, data_dir, catalog), catalog)

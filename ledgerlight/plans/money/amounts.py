@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import TOTAL_TYPE, is_plausible, money_text, total_or_zero
 from ledgerlight.functions.values import MONEY_TYPE
-from ledgerlight.operators.frames import literal_frame, union_all, with_column_once
+from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import top_per_key
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, values_named
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, value_named, with_fields
 from ledgerlight.plans.money.amendments import VERSION, mark_current
 from ledgerlight.plans.money.columns import MONEY_COLUMNS, SOURCES, money_tables
 from ledgerlight.sources.catalog import read_catalog
@@ -37,15 +37,19 @@ def record_money_cells(records: DataFrame) -> DataFrame:
     """The same as ``money_cells``, straight from the checked records of an import."""
     wanted = literal_frame(
         records.sparkSession,
-        [(table, SOURCES.index((table, columns[0])), [*VERSION, *columns]) for table, columns in MONEY_COLUMNS.items()],
-        "target string, first_source int, wanted array<string>",
+        [(table, SOURCES.index((table, columns[0])), columns) for table, columns in MONEY_COLUMNS.items()],
+        "target string, first_source int, money_columns array<string>",
     )
-    picked = with_column_once(records.where("reason IS NULL").join(wanted, "target"), "picked", values_named(F.col("wanted")))
-    return picked.selectExpr("*", "posexplode(slice(picked, 3, size(picked))) AS (place, amount)").selectExpr(
-        "bigint(picked[0]) AS filing_id",
-        "int(picked[1]) AS amend_id",
-        "first_source + place AS source",
-        f"cast(amount AS {MONEY_TYPE}) AS amount",
+    return (
+        with_fields(records.where("reason IS NULL").join(wanted, "target"))
+        .selectExpr(
+            f"""bigint({value_named("'filing_id'")}) AS filing_id""",
+            f"""int({value_named("'amend_id'")}) AS amend_id""",
+            "first_source",
+            f"transform(money_columns, name -> {value_named('name')}) AS amounts",
+        )
+        .selectExpr("*", "posexplode_outer(amounts) AS (place, amount)")
+        .selectExpr(*VERSION, "first_source + place AS source", f"cast(amount AS {MONEY_TYPE}) AS amount")
     )
 
 

@@ -25,7 +25,7 @@ def line_contents(lines: DataFrame) -> DataFrame:
     contents = lines.where(is_data_file("filename") & (F.col("line_no") > 1)).select(
         snapshot_of("filename").alias("snapshot"),
         target_of("filename").alias("target"),
-        line_content("line_bytes").alias("content"),
+        F.expr(line_content("line_bytes")).alias("content"),
     )
     return contents.withColumn("line_sha1", F.sha1("content"))
 
@@ -57,7 +57,7 @@ def growth_verdicts(lines: DataFrame, snapshots: Sequence[str]) -> DataFrame:
         path_in_snapshot("filename").alias("path"),
         "line_no",
         "filename",
-        F.when(F.octet_length("line_bytes") > 0, F.unhex(F.sha2(line_content("line_bytes"), 256))).alias("new"),
+        F.expr(f"if(line_bytes = X'', null, unhex(sha1({line_content('line_bytes')}))) AS new"),
     )
     place = ["snapshot", "path", "line_no"]
     later = digests.where(F.col("snapshot").isin(list(snapshots[1:])))

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.binding import once
 from ledgerlight.functions.labels import folded
-from ledgerlight.operators.frames import stack_tables, with_column_once
+from ledgerlight.operators.frames import stack_tables
 from ledgerlight.operators.joins import lookup_join
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, values_named
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, value_named, with_fields
 from ledgerlight.plans.money.amendments import VERSION, current_rows
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.sources.catalog import read_catalog
@@ -103,8 +104,8 @@ def import_then_check_memos(
     catalog = read_catalog(spark, data_dir)
     sources = catalog.tables_with("memo_refno")
     loaded = read_records(spark, data_dir, catalog, snapshot, [*sources, MEMO_TABLE]).where("reason IS NULL")
-    number = values_named(F.expr(f"array(if(target = '{MEMO_TABLE}', 'ref_no', 'memo_refno'))"))[0]
-    mentions = with_column_once(loaded, "ref_no", number).selectExpr("target AS table_name", "ref_no").dropna()
+    number = value_named(f"if(target = '{MEMO_TABLE}', 'ref_no', 'memo_refno')")
+    mentions = with_fields(loaded).selectExpr("target AS table_name", f"{once(number)} AS ref_no").dropna()
     return check_memo_numbers(Warehouse(spark, warehouse), mentions, sources)
 
 

@@ -12,7 +12,7 @@ from ledgerlight.plans.filings.listing import FIRST_DAY, LAST_DAY, Listings, in_
 from ledgerlight.plans.ingest.inventory import read_inventory, record_landed
 from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT
-from ledgerlight.plans.money.amounts import current_sums, filing_totals, money_cells
+from ledgerlight.plans.money.amounts import money_cells
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.plans.monitoring.imports import latest_imports
 from ledgerlight.plans.quality.memos import MEMO_TABLE, check_memo_numbers, mentions_of
@@ -44,8 +44,8 @@ def listing_report(loader: Loader, given: Tables, first_day: date, last_day: dat
         forms = given["form_type_names"]
     else:
         forms = literal_frame(spark, [], "form_type string, form_name string")
-    totals = filing_totals(current_sums(money_cells(spark, money_tables(Tables(spark, loader.store.root)))))
-    listings = Listings(loader.table("filer_filings"), loader.table("filername"), periods, forms, totals)
+    money = money_cells(spark, money_tables(Tables(spark, loader.store.root)))
+    listings = Listings(loader.table("filer_filings"), loader.table("filername"), periods, forms, money)
     return in_listing_order(listings.between(first_day, last_day))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.functions.values import NEVER_CHECKED, Kind
+from ledgerlight.functions.values import NEVER_CHECKED, Kind, passing_pattern
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.sources.files import FileSystem
 from ledgerlight.sources.tables import Tables
@@ -58,6 +58,10 @@ class ColumnSpec:
         """The length up to which a field passes the type check unseen."""
         return NEVER_CHECKED if self.declared_type.startswith(UNCHECKED_TYPES) else self.max_length or 0
 
+    @property
+    def pattern(self) -> str:
+        return passing_pattern(self.kind, self.free_length)
+
     def widened(self, length: int) -> ColumnSpec:
         return replace(self, declared_type=f"varchar({length})", max_length=length)
 
@@ -82,7 +86,18 @@ class Catalog:
     def tables_with(self, name: str) -> list[str]:
         return sorted(table for table, columns in self.tables.items() if any(c.name == name for c in columns))
 
+    def table_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per table, with an array for each property of its columns."""
+        rows = [
+            (table, *zip(*((c.name, c.declared_type, c.kind.value, c.free_length, c.pattern) for c in columns)))
+            for table, columns in self.tables.items()
+        ]
+        schema = """target string, table_names array<string>, declared_types array<string>,
+            kinds array<int>, free_lengths array<int>, patterns array<string>"""
+        return literal_frame(spark, rows, schema)
+
     def column_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per table and column."""
         rows = [(t, i, c.name, c.max_length) for t, columns in self.tables.items() for i, c in enumerate(columns)]
         return literal_frame(spark, rows, "target string, position int, column_name string, max_length int")
 
@@ -107,10 +122,11 @@ def text_lines(spark: SparkSession, text: str) -> DataFrame:
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
     """One row per catalogued column, without the surrogate ``pk``. An unknown type raises an error."""
-    # The catalogue is one short text, so a window over all of it is cheap.
+    # The catalogue is one short text, so one task reads it from top to bottom.
     table_name = F.expr("last(if(declared_type = '', column_name, null), true)").over(Window.orderBy("line_no"))
     columns = (
-        lines.selectExpr("line_no", "trim(line_text) AS text")
+        lines.coalesce(1)
+        .selectExpr("line_no", "trim(line_text) AS text")
         .where("text != ''")
         .selectExpr(
             "line_no",

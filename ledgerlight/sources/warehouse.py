@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.operators.frames import as_struct, literal_frame
+from ledgerlight.operators.frames import as_struct, literal_frame, shuffle_tasks
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.sources.files import FileSystem
 from ledgerlight.sources.scratch import Scratch
@@ -50,6 +50,10 @@ class Draft:
     parts: Mapping[str, str] = field(default_factory=dict)
 
 
+def hash_bucket(keys: Sequence[str | Column], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at ``root``. Without one, a new warehouse is made in scratch space."""
@@ -80,11 +84,15 @@ class Warehouse:
         version = self.version(table)
         if not version.number:
             raise LookupError(f"No table '{table}' in {self.root}")
-        chosen = [folder for part, folder in version.parts.items() if parts is None or part in parts]
-        if not chosen:
-            return literal_frame(self.spark, [], version.schema)
-        rows = self.spark.read.schema(version.schema).parquet(*(f"{self.root}/{table}/{name}" for name in chosen))
-        return rows if rows.columns == version.schema.names else rows.select(*version.schema.names)
+        chosen = {part: folder for part, folder in version.parts.items() if parts is None or part in parts}
+        return self.read_draft(Draft(table, version.schema, chosen))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        if not draft.parts:
+            return literal_frame(self.spark, [], draft.schema)
+        folders = (f"{self.root}/{draft.table}/{folder}" for folder in draft.parts.values())
+        rows = self.spark.read.schema(draft.schema).parquet(*folders)
+        return rows if rows.columns == draft.schema.names else rows.select(*draft.schema.names)
 
     def read_or_empty(self, table: str, schema: str | StructType, parts: Collection[str] | None = None) -> DataFrame:
         return self.read(table, parts) if table in self else literal_frame(self.spark, [], schema)
@@ -116,10 +124,22 @@ class Warehouse:
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{self.root}/{table}/{folder}")
         return Draft(table, rows.schema, {part: folder})
 
-    def write_parts(self, table: str, rows: DataFrame, part: Column) -> Draft:
-        """Write one part per value of ``part``. Large parts are spread over several tasks."""
-        labelled = rows.withColumn("_part", part).hint("rebalance", "_part")
-        (folder,) = self.write(table, labelled, partition_by=["_part"]).parts.values()
+    def write_parts(
+        self,
+        table: str,
+        rows: DataFrame,
+        part: Column,
+        sort_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> Draft:
+        """Write one part per value of ``part``.
+
+        The rows are gathered by part, large parts in several tasks. With ``sort_by`` they are not shuffled,
+        only sorted where they are.
+        """
+        labelled = rows.withColumn("_part", part)
+        labelled = labelled.sortWithinPartitions("_part", *sort_by) if sort_by else labelled.hint("rebalance", "_part")
+        (folder,) = self.write(table, labelled, partition_by=["_part"], options=options).parts.values()
         found = [name for name in self._fs.names(f"{self.root}/{table}/{folder}") if name.startswith("_part=")]
         return Draft(table, rows.schema, {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in found})
 
@@ -136,6 +156,9 @@ class Warehouse:
         parts = {**kept, **draft.parts}
         self._commit(draft.table, Version(current.number + 1, draft.schema, parts, {**current.notes, **notes}))
 
+    def drop_parts(self, table: str, parts: Collection[str]) -> None:
+        self.publish_parts(Draft(table, self.version(table).schema), dropping=parts)
+
     def annotate(self, table: str, schema: str | StructType, **notes: Any) -> None:
         """Add notes to a table without changing its rows. A missing table is made, empty, with ``schema``."""
         self.publish_parts(Draft(table, as_struct(schema)), **notes)
@@ -156,11 +179,11 @@ class Warehouse:
         was made, and only buckets with a change are rewritten. ``changes`` is read several times.
         """
         current = self.version(table)
-        buckets = current.notes.get("buckets") or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+        buckets = current.notes.get("buckets") or shuffle_tasks(changes)
+        bucket = hash_bucket(keys, buckets)
         rows = changes
         if current.parts:
-            touched = {row[0] for row in changes.select(bucket).distinct().collect()}
+            touched = {str(row[0]) for row in changes.select(bucket).distinct().collect()}
             others = lookup_join(self.read(table, touched), changes.select(*keys), keys, "anti", nulls_match=True)
             rows = others.unionByName(changes)
         self.publish_parts(self.write_parts(table, rows, bucket), buckets=buckets)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
 from ledgerlight.plans.ingest.loader import import_files
-from ledgerlight.plans.ingest.records import describe_files, typed_rows
+from ledgerlight.plans.ingest.records import Delivery, typed_rows
 from ledgerlight.plans.monitoring.snapshots import CONTENT_KEY, line_contents
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import open_landing
@@ -26,16 +28,16 @@ def append_files(store: Warehouse, catalog: Catalog, lines: DataFrame, run: int)
 
     Everything is stored under the run's number, so repeating a run swaps its rows instead of doubling them.
     """
-    lines = lines.where(is_data_file("filename"))
-    files = describe_files(lines, catalog)
+    delivery = Delivery.of(lines.where(is_data_file("filename")), catalog)
     if run > 1:
-        files = sized(files.join(Audit(store).completed().where(F.col("run") != run), "filename", "anti"))
+        imported = Audit(store).completed().where(F.col("run") != run)
+        delivery = replace(delivery, files=sized(delivery.files.join(imported, "filename", "anti")))
 
     def append_table(table: str, staged: DataFrame) -> None:
         marked = staged.withColumn("snapshot", snapshot_of("filename"))
         store.put(table, f"run-{run}", typed_rows(marked, catalog.tables[table], ["snapshot"]), run=run)
 
-    import_files(store, lines, files, run, append_table)
+    import_files(store, delivery, run, append_table)
 
 
 def append_new_lines(store: Warehouse, lines: DataFrame, part: str) -> None:
