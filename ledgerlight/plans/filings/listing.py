@@ -124,12 +124,16 @@ def filing_listing_range(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_day: date = FIRST_DAY,
-    last_day: date | None = LAST_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     form: str | None = None,
 ) -> DataFrame:
-    """List who filed in a range of days, with latest name, period, form name and current money totals."""
-    return in_listing_order(Listings.read(Tables(spark, data_dir)).between(first_day, last_day, form))
+    """List who filed in a range of days, with latest name, period, form name and current money totals.
+
+    Give two dates, or one for a single day. Without any, the year 2022 is listed.
+    """
+    days = (first_day or last_day or FIRST_DAY, last_day or first_day or LAST_DAY)
+    return in_listing_order(Listings.read(Tables(spark, data_dir)).between(*days, form))
 
 
 def filing_listing_day(

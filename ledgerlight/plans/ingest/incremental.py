@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.lines import join_fields, split_fields
-from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
+from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of
 from ledgerlight.functions.values import value_text
 from ledgerlight.operators.frames import literal_frame, repeat_rows, union_all
 from ledgerlight.operators.joins import lookup_join
@@ -119,11 +119,9 @@ class IncrementalLoader:
 
     def _log(self, previous: str, snapshot: str) -> None:
         """Record the snapshot as applied, with a row for each target that has a file in it or in the one before."""
-        files = self.loader.landing.files().where(is_data_file("filename") & in_snapshot("filename", previous, snapshot))
         totals = literal_frame(self.spark, self.store.note(APPLIED, "totals"), "target string, inserted long, deleted long")
         log = (
-            files.select(target_of("filename").alias("target"))
-            .distinct()
+            self.loader.landing.targets(previous, snapshot)
             .join(totals, "target", "left")
             .join(self.loader.row_counts(), "target", "left")
             .select(F.lit(snapshot).alias("snapshot"), *totals.columns, F.col("row_count").alias("rows_after"))

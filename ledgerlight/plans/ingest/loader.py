@@ -195,8 +195,12 @@ def import_selected_files(
     earlier_runs = loader.audit.last_run
     loader.load(snapshot, include, skip)
     attempts = loader.audit.attempts().groupBy("target").agg(F.max("run").alias("run"), F.count("*").alias("audit_rows"))
-    return attempts.join(loader.row_counts(), "target", "left").selectExpr(
-        "target", f"run > {earlier_runs} AS refreshed", "coalesce(row_count, 0) AS row_count", "audit_rows"
+    return (
+        loader.landing.targets(base_snapshot, snapshot)
+        .join(attempts, "target", "left")
+        .join(loader.row_counts(), "target", "left")
+        .fillna(0)
+        .selectExpr("target", f"run > {earlier_runs} AS refreshed", "row_count", "audit_rows")
     )
 
 

@@ -50,8 +50,8 @@ def look_up(store: Warehouse, table: str, **values: object) -> DataFrame:
     version, parts = store.version(name), None
     if (key := version.notes.get("key")) in values:
         typed = F.lit(values[key]).cast(version.schema[key].dataType)
-        parts = store.spark.range(1).select(hash_bucket([typed], version.notes["buckets"])).first()
-    rows = store.read(name, parts and list(parts))
+        parts = [str(store.spark.range(1).select(hash_bucket([typed], version.notes["buckets"])).first()[0])]
+    rows = store.read(name, parts)
     for column, value in values.items():
         rows = rows.where(F.col(column) == value)
     return rows

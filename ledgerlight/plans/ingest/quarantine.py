@@ -31,13 +31,14 @@ def rejects_of(records: DataFrame) -> DataFrame:
     return records.where("rejection.reason IS NOT NULL").select(*PLACE, "rejection.*")
 
 
-def store_rejects(store: Warehouse, files: DataFrame, rejects: DataFrame) -> None:
+def store_rejects(store: Warehouse, files: DataFrame, rejects: DataFrame, source: str = "import") -> None:
     """Put ``rejects`` in place of all earlier rejects of ``files``.
 
-    The table grows by one lot per call. Only lots that hold rejects of these files are rewritten.
+    The table grows by one ``lot`` per call, named after its ``source``. Only lots that hold rejects of
+    these files are rewritten.
     """
     version = store.version(REJECTS)
-    rows = rejects.withColumn("lot", F.lit(str(version.number + 1)))
+    rows = rejects.withColumn("lot", F.lit(f"{source}-{version.number + 1}"))
     outdated: set[str] = set()
     if version.parts:
         names = files.select("filename")

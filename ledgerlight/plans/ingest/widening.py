@@ -13,9 +13,11 @@ from ledgerlight.plans.ingest.loader import Loader, stage_records
 from ledgerlight.plans.ingest.quarantine import PLACE, REJECTS, rejects_of, store_rejects
 from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, judge_records, typed_rows, with_fields
 from ledgerlight.session import in_parallel, together
-from ledgerlight.sources.catalog import CATALOG_TABLE
+from ledgerlight.sources.catalog import CATALOG_TABLE, Catalog
 from ledgerlight.sources.scratch import Scratch
 
+COLUMN = ["target", "column_name"]
+LOT_SOURCE = "widening"
 WIDENED = "widened_columns"
 WIDENED_SCHEMA = (
     "target string, column_name string, declared_length int, needed_length int, "
@@ -29,53 +31,65 @@ def judge_again(rejects: DataFrame, files: DataFrame) -> DataFrame:
     return judge_records(lookup_join(records, files, ["filename"]))
 
 
+def overflows_of(rejects: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per text field of the quarantined records that is too long, with its trimmed ``length``."""
+    too_long = failing_fields(judge_again(rejects, files)).where("startswith(declared_type, 'varchar')")
+    return too_long.selectExpr(*COLUMN, "filename", "line_no", "length(field_value) AS length")
+
+
+def widening_report(loader: Loader, overflows: DataFrame, staged: DataFrame) -> DataFrame:
+    return (
+        overflows.join(staged.select("filename", "line_no", "loaded_into"), ["filename", "line_no"])
+        .groupBy(*COLUMN)
+        .agg(
+            F.max("length").alias("needed_length"),
+            F.count("*").alias("too_long"),
+            F.count("loaded_into").alias("rescued"),
+        )
+        .join(loader.catalog.column_frame(loader.store.spark), COLUMN)
+        .join(loader.row_counts(), "target", "left")
+        .selectExpr(
+            *COLUMN,
+            "max_length AS declared_length",
+            "needed_length",
+            "too_long",
+            "rescued",
+            "coalesce(row_count, 0) AS rows_after",
+        )
+    )
+
+
 def widen_and_rescue(loader: Loader, files: DataFrame, snapshot: str, scratch: Scratch) -> None:
     """Widen the columns that a loaded snapshot's rejects overflow, and move the records that then pass.
 
-    The quarantine is rewritten last and every step before it can be repeated, so a stop loses nothing.
+    Rescued records are stored under the name of the quarantine lot they come from, and that lot is
+    replaced last. After a stop everything is therefore done again, and after success nothing.
     """
     spark, store = loader.store.spark, loader.store
-    column = ["target", "column_name"]
-    rejects = store.read(REJECTS).where(in_snapshot("filename", snapshot))
-    overflows = scratch.pin(
-        failing_fields(judge_again(rejects, files))
-        .where("startswith(declared_type, 'varchar')")
-        .selectExpr(*column, "filename", "line_no", "length(field_value) AS length")
+    rejects = store.read(REJECTS).where(in_snapshot("filename", snapshot) & ~F.col("lot").startswith(LOT_SOURCE))
+    overflows, lots = together(
+        spark, lambda: scratch.pin(overflows_of(rejects, files)), rejects.groupBy("target").agg(F.max("lot")).collect
     )
-    needed = {(target, name): length for target, name, length in overflows.groupBy(*column).max("length").collect()}
+    needed = {(target, name): length for target, name, length in overflows.groupBy(*COLUMN).max("length").collect()}
     if not needed:
         return
 
-    catalog = loader.catalog.widened(needed)
+    earlier = Catalog.from_lines(store.read(CATALOG_TABLE)).lengths() if CATALOG_TABLE in store else {}
+    catalog = loader.catalog.widened(earlier).widened(needed)
     wider_files = sized(match_catalog(files.select(*HEADER_COLUMNS), catalog))
     staged, _ = together(
         spark,
         lambda: stage_records(judge_again(rejects, wider_files), scratch),
-        lambda: store.replace(CATALOG_TABLE, catalog.to_lines(spark)),
+        lambda: store.replace(CATALOG_TABLE, catalog.to_lines(spark).coalesce(1)),
     )
 
     def append_rescued(table: str) -> None:
-        store.put(table, "rescued", typed_rows(staged.where(F.col("loaded_into") == table), catalog.tables[table]))
+        rescued = typed_rows(staged.where(F.col("loaded_into") == table), catalog.tables[table])
+        store.put(table, f"rescued-from-{dict(lots)[table]}", rescued)
 
     in_parallel(spark, append_rescued, sorted({table for table, _ in needed}))
-
-    outcomes = overflows.join(staged.select("filename", "line_no", "loaded_into"), ["filename", "line_no"])
-    report = (
-        outcomes.groupBy(*column)
-        .agg(F.max("length").alias("needed_length"), F.count("*").alias("too_long"), F.count("loaded_into").alias("rescued"))
-        .join(loader.catalog.column_frame(spark), column)
-        .join(loader.row_counts(), "target", "left")
-        .selectExpr(
-            *column,
-            "max_length AS declared_length",
-            "needed_length",
-            "too_long",
-            "rescued",
-            "coalesce(row_count, 0) AS rows_after",
-        )
-    )
-    store.put(WIDENED, snapshot, report)
-    store_rejects(store, files, rejects_of(staged))
+    store.put(WIDENED, snapshot, widening_report(loader, overflows, staged))
+    store_rejects(store, rejects.select("filename").distinct(), rejects_of(staged), LOT_SOURCE)
 
 
 def widen_and_reload(

@@ -63,6 +63,8 @@ class ColumnSpec:
         return passing_pattern(self.kind, self.free_length)
 
     def widened(self, length: int) -> ColumnSpec:
+        if not self.declared_type.startswith("varchar") or length <= self.max_length:
+            return self
         return replace(self, declared_type=f"varchar({length})", max_length=length)
 
 
@@ -101,10 +103,13 @@ class Catalog:
         rows = [(t, i, c.name, c.max_length) for t, columns in self.tables.items() for i, c in enumerate(columns)]
         return literal_frame(spark, rows, "target string, position int, column_name string, max_length int")
 
+    def lengths(self) -> dict[tuple[str, str], int]:
+        return {(table, c.name): c.max_length for table, columns in self.tables.items() for c in columns if c.max_length}
+
     def widened(self, lengths: Mapping[tuple[str, str], int]) -> Catalog:
-        """A copy in which each given ``(table, column)`` is a varchar of the given length."""
+        """A copy in which each given varchar ``(table, column)`` has at least the given length."""
         return Catalog({
-            table: [c.widened(lengths[table, c.name]) if (table, c.name) in lengths else c for c in columns]
+            table: [column.widened(lengths.get((table, column.name), 0)) for column in columns]
             for table, columns in self.tables.items()
         })
 

@@ -18,7 +18,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.paths import snapshot_of
+from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.sources.files import FileSystem
@@ -53,6 +53,11 @@ class Landing(ABC):
     def arrived_lines(self, batch: DataFrame) -> DataFrame:
         """The lines that came with one batch of ``arrivals``. Empty files may be reported repeatedly."""
 
+    def targets(self, *snapshots: str) -> DataFrame:
+        """Every ``target`` that has a data file in any of the snapshots."""
+        files = self.files().where(is_data_file("filename") & in_snapshot("filename", *snapshots))
+        return files.select(target_of("filename").alias("target")).distinct()
+
     def snapshots(self) -> list[str]:
         """The landed snapshots, oldest first. There is at most one per calendar day."""
         return sorted(row[0] for row in self.files().select(snapshot_of("filename")).distinct().collect())
@@ -131,10 +136,9 @@ class LandingFolder(Landing):
         return F.substr(path, F.lit(len(re.sub(scheme, "", f"{self._root}/")) + 1))
 
     def _read(self, files: DataFrame) -> DataFrame:
-        empty = files.where("size = 0").selectExpr("filename", "1L AS line_no", "X'' AS line_bytes", "modified_at")
         paths = [_literal_path(f"{self._root}/{row.filename}") for row in files.where("size > 0").collect()]
         if not paths:
-            return empty
+            return _textless_lines(files)
         # Pinned, so that counting the lines and numbering them see the very same byte ranges.
         scanned = pin(
             self.spark.read.text(paths, lineSep="\n").select(
@@ -156,7 +160,12 @@ class LandingFolder(Landing):
             ) AS line_bytes""",
             "modified_at",
         )
-        return lines.unionByName(empty)
+        return lines.unionByName(_textless_lines(files.join(ranges.select("filename"), "filename", "anti")))
+
+
+def _textless_lines(files: DataFrame) -> DataFrame:
+    """The one line of each file in which the text reader finds none: it is empty, or just a byte order mark."""
+    return files.selectExpr("filename", "1L AS line_no", "if(size = 0, X'', X'EFBBBF') AS line_bytes", "modified_at")
 
 
 def _byte_ranges(scanned: DataFrame) -> DataFrame:
