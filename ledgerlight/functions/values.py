@@ -86,7 +86,8 @@ def breaks_type(field: str, kind: str, free_length: str) -> str:
         WHEN octet_length({field}) <= {free_length} THEN false
         WHEN {kind} = {Kind.INTEGER.value} THEN {strip(field)} NOT RLIKE r'{INTEGER}'
         WHEN {kind} = {Kind.MONEY.value} THEN {money_value(field)} IS NULL
-        WHEN {kind} = {Kind.DATE.value} THEN NOT ({field} RLIKE r'{MONTH_DAY_YEAR}' OR {strip(field)} RLIKE r'{ISO_DATE}')
+        WHEN {kind} = {Kind.DATE.value}
+            THEN NOT ({field} RLIKE r'{MONTH_DAY_YEAR}' OR {strip(field)} RLIKE r'{ISO_DATE}')
         ELSE length({strip(field)}) > {free_length}
     END"""
 

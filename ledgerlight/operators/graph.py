@@ -65,8 +65,9 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
                 moves = reached.selectExpr("*", "explode(if(is_new, array(null, node), array(null))) AS src")
                 reached = (
                     lookup_join(moves, steps, ["src"], nulls_match=True)
+                    .withColumn("moved", F.isnotnull("dst"))
                     .groupBy("source", F.coalesce("dst", "node").alias("node"))
-                    .agg(F.expr("min(hops + int(dst IS NOT NULL)) AS hops"), F.expr("bool_and(dst IS NOT NULL) AS is_new"))
+                    .agg(F.expr("min(hops + int(moved)) AS hops"), F.expr("bool_and(moved) AS is_new"))
                 )
             reached, growing = scratch.pin_measured(reached, F.count_if("is_new"))
         return pin(reached.drop("is_new"))
@@ -116,7 +117,9 @@ def trace_roots(nodes: DataFrame, keys: list[str]) -> DataFrame:
     targets = nodes.selectExpr(*keys, "node AS reached", "parent IS NULL AS is_root")
     first = lookup_join(nodes.where("parent IS NOT NULL").withColumnRenamed("parent", "reached"), targets, at, "left")
     outcome = "CASE WHEN is_root IS NULL THEN 'dangling' WHEN is_root THEN 'rooted' END AS outcome"
-    chains, remaining = scratch.pin_measured(first.selectExpr(*keys, "node", "reached", "1L AS depth", outcome), still_open)
+    chains, remaining = scratch.pin_measured(
+        first.selectExpr(*keys, "node", "reached", "1L AS depth", outcome), still_open
+    )
     before = None
     while remaining not in (0, before):
         onward = chains.toDF(*keys, "reached", "next", "next_depth", "next_outcome")

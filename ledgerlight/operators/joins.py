@@ -82,16 +82,16 @@ def nearest_day_join(
 
     As in ``as_of_join``, both inputs must have at most one row per key and day.
     """
-    timeline = union_all([days.withColumn("_asked", F.lit(True)), events.select(*keys, day, F.col(day).alias("_event"))])
+    timeline = union_all(
+        [days.withColumn("_asked", F.lit(True)), events.select(*keys, day, F.col(day).alias("_event"))]
+    )
+    nearest = f"CASE WHEN _since <= least(_until, {max_days}) THEN _before WHEN _until <= {max_days} THEN _after END"
     return (
         timeline.withColumn("_before", _last_known("_event", keys, F.asc(day)))
         .withColumn("_after", _last_known("_event", keys, F.desc(day)))
         .where("_asked")
         .withColumns({"_since": F.datediff(day, "_before"), "_until": F.datediff("_after", day)})
-        .selectExpr(
-            *days.columns,
-            f"CASE WHEN _since <= least(_until, {max_days}) THEN _before WHEN _until <= {max_days} THEN _after END `{name}`",
-        )
+        .select(*days.columns, F.expr(nearest).alias(name))
     )
 
 

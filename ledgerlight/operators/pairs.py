@@ -22,7 +22,9 @@ def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup_join(rows, sizes, keys)
 
 
-def candidate_pairs(members: DataFrame, keys: Sequence[str], member: str, tile_members: int = TILE_MEMBERS) -> DataFrame:
+def candidate_pairs(
+    members: DataFrame, keys: Sequence[str], member: str, tile_members: int = TILE_MEMBERS
+) -> DataFrame:
     """The pairs ``a < b`` of members that share a key, once per shared key. Needs ``with_group_size``.
 
     This is the last step after pruning, when groups are small as a rule. One that is still large is
@@ -51,10 +53,13 @@ def overlap_join(members: DataFrame, at_least: int, tile_members: int = TILE_MEM
     """
     common = pin(with_group_size(members, ["item"]))
     if at_least == 1:
-        return candidate_pairs(common, ["item"], "set_id", tile_members).groupBy("a", "b").agg(F.expr("count(*) shared"))
+        pairs = candidate_pairs(common, ["item"], "set_id", tile_members)
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
     popular = top_per_key(common, ["set_id"], [F.desc("group_size"), F.desc("item")], at_least - 1)
     put_aside = pin(
-        popular.groupBy("set_id").agg(F.collect_list("item").alias("items"), F.expr("min(struct(group_size, item)) cut"))
+        popular.groupBy("set_id").agg(
+            F.collect_list("item").alias("items"), F.expr("min(struct(group_size, item)) cut")
+        )
     )
     rarer = lookup_join(common, put_aside.drop("items"), ["set_id"]).where("struct(group_size, item) < cut")
     met = candidate_pairs(rarer, ["item"], "set_id", tile_members).groupBy("a", "b").agg(F.count("*").alias("met"))
@@ -118,8 +123,12 @@ def typo_links(rows: DataFrame, scope: str, text: str, node: str) -> DataFrame:
         scope, f"`{node}` AS a", f"`{text}` AS text", f"explode(sequence(0, length(`{text}`))) AS cut"
     ).withColumn("variant", F.expr("left(text, cut - 1) || substring(text, cut + 1)"))
     # Files are known by a 128-bit hash, which keeps the many variants narrow in the shuffle.
-    filed = variants.select("a", "cut", F.xxhash64(scope, "variant").alias("high"), F.xxhash64("variant", scope).alias("low"))
+    filed = variants.select(
+        "a", "cut", F.xxhash64(scope, "variant").alias("high"), F.xxhash64("variant", scope).alias("low")
+    )
     file = Window.partitionBy("high", "low").orderBy("cut", "a")
-    shorter = F.first(F.expr("if(cut = 0, a, null)")).over(file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    shorter = F.first(F.expr("if(cut = 0, a, null)")).over(
+        file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     neighbour = F.when(F.lag("cut").over(file) == F.col("cut"), F.lag("a").over(file))
     return filed.select("a", F.coalesce(shorter, neighbour).alias("b")).where("a != b")

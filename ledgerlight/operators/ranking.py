@@ -34,13 +34,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], block: Column, order: Order, value: Column, name: str) -> DataFrame:
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Order, value: Column, name: str
+) -> DataFrame:
     """The sum of ``value`` over a key's rows up to each row. ``block`` must rise with ``order``."""
     joined = _scan_in_blocks(rows, keys, block, order, value, F.sum)
     return joined.select(*rows.columns, F.expr("_local + coalesce(_carried, 0)").alias(name))
 
 
-def running_max(rows: DataFrame, keys: Sequence[str], block: Column, order: Order, value: Column, name: str) -> DataFrame:
+def running_max(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Order, value: Column, name: str
+) -> DataFrame:
     """The greatest ``value`` among a key's rows up to each row. ``block`` must rise with ``order``."""
     joined = _scan_in_blocks(rows, keys, block, order, value, F.max)
     return joined.select(*rows.columns, F.greatest("_local", "_carried").alias(name))

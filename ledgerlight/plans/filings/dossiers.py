@@ -39,7 +39,11 @@ def numbered_rows(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     def as_cells(name: str, rows: DataFrame) -> DataFrame:
         cells = ", ".join(f"string(`{column}`)" for column in rows.columns)
         return rows.selectExpr(
-            key, f"'{name}' AS table_name", amend_id_of(rows), f"array({cells}) AS cells", f"struct(*) AS `typed_{name}`"
+            key,
+            f"'{name}' AS table_name",
+            amend_id_of(rows),
+            f"array({cells}) AS cells",
+            f"struct(*) AS `typed_{name}`",
         )
 
     stacked = union_all(as_cells(name, rows) for name, rows in tables.items())
@@ -57,7 +61,9 @@ def cells_of_filings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per cell of ``tables``, with the amendment that the filing's document link should name."""
     rows = numbered_rows(tables, "filing_id")
     links = rows.groupBy("filing_id").agg(F.expr("coalesce(max(amend_id), 0) AS link_amend_id"))
-    cells = lookup_join(rows, links, ["filing_id"], "left").selectExpr("*", "posexplode(cells) AS (position, cell_value)")
+    cells = lookup_join(rows, links, ["filing_id"], "left").selectExpr(
+        "*", "posexplode(cells) AS (position, cell_value)"
+    )
     return with_column_names(cells, tables).select(
         "filing_id", "table_name", "row_no", "position", "column_name", "cell_value", "link_amend_id"
     )
@@ -92,7 +98,9 @@ def links_to_documents(tables: Mapping[str, DataFrame], base_address: str) -> Da
         F.expr(f"concat_ws(',', {present}) AS table_names"),
         F.count("*").alias("row_count"),
     )
-    return filings.select("filing_id", "amend_id", document_link(base_address).alias("link"), "table_names", "row_count")
+    return filings.select(
+        "filing_id", "amend_id", document_link(base_address).alias("link"), "table_names", "row_count"
+    )
 
 
 def filing_dossier(
@@ -116,6 +124,8 @@ def filer_dossier(
     return columns_of_filers(requested_rows(tables, "filer_id", filer_ids, filed_on), page_rows)
 
 
-def document_links(spark: SparkSession, data_dir: str, *, base_address: str = "https://filings.example/pdf") -> DataFrame:
+def document_links(
+    spark: SparkSession, data_dir: str, *, base_address: str = "https://filings.example/pdf"
+) -> DataFrame:
     """Give every known filing the link to its latest amendment's document, and the tables that mention it."""
     return links_to_documents(Tables(spark, data_dir).with_column("filing_id"), base_address)

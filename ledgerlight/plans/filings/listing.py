@@ -72,7 +72,9 @@ class Listings:
         """Every filing of every filer in its latest version, with its number of ``versions``."""
         pair = ["filer_id", "filing_id"]
         rows = self.filings.dropna(subset=pair)
-        latest = first_per_key(rows, pair, [F.desc("filing_sequence"), F.desc("filing_date"), *nulls_last(*TIE_BREAKERS)])
+        latest = first_per_key(
+            rows, pair, [F.desc("filing_sequence"), F.desc("filing_date"), *nulls_last(*TIE_BREAKERS)]
+        )
         versions = rows.groupBy(*pair).agg(F.count_distinct("filing_sequence").alias("versions"))
         return self._describe(latest.join(versions, pair), [*LISTING_COLUMNS, "filing_date", "versions"])
 
@@ -98,8 +100,9 @@ class Listings:
         return described.fillna({"full_name": "", "amounts": "", "amounts_sum": 0})
 
 
-def in_listing_order(listing: DataFrame) -> DataFrame:
-    return listing.orderBy(*nulls_last("filing_id", "filer_id"))
+def in_listing_order(listing: DataFrame, by_amount: bool = False) -> DataFrame:
+    largest_first = [F.desc("amounts_sum")] if by_amount else []
+    return listing.orderBy(*largest_first, *nulls_last("filing_id", "filer_id"))
 
 
 def store_pages(store: Warehouse, pages: DataFrame) -> None:
@@ -116,7 +119,9 @@ def store_pages(store: Warehouse, pages: DataFrame) -> None:
 
 def read_page(store: Warehouse, day: date, form: str | None = None) -> DataFrame:
     """The stored listings of one day, or of one day and form."""
-    page = store.read(LISTING_PAGES).where((F.col("filing_month") == day.replace(day=1)) & (F.col("filing_date") == day))
+    page = store.read(LISTING_PAGES).where(
+        (F.col("filing_month") == day.replace(day=1)) & (F.col("filing_date") == day)
+    )
     return (page if form is None else page.where(F.col("form_id") == form)).select(*LISTING_COLUMNS)
 
 
@@ -127,13 +132,15 @@ def filing_listing_range(
     first_day: date | None = None,
     last_day: date | None = None,
     form: str | None = None,
+    by_amount: bool = False,
 ) -> DataFrame:
     """List who filed in a range of days, with latest name, period, form name and current money totals.
 
-    Give two dates, or one for a single day. Without any, the year 2022 is listed.
+    Give two dates, or one for a single day. Without any, the year 2022 is listed. Rows are ordered by
+    filing id, or with ``by_amount`` by their money total, largest first.
     """
     days = (first_day or last_day or FIRST_DAY, last_day or first_day or LAST_DAY)
-    return in_listing_order(Listings.read(Tables(spark, data_dir)).between(*days, form))
+    return in_listing_order(Listings.read(Tables(spark, data_dir)).between(*days, form), by_amount)
 
 
 def filing_listing_day(

@@ -4,7 +4,8 @@ SELECT filing_date, filer_id, filing_id, filing_sequence, period_id, form_id, fo
     coalesce(full_name, '') AS full_name, city, st, zip4, effect_dt, period,
     CASE
         WHEN rpt_start = rpt_end THEN rpt_start::TEXT
-        WHEN rpt_start IS NOT NULL OR rpt_end IS NOT NULL THEN coalesce(rpt_start::TEXT, '?') || ' to ' || coalesce(rpt_end::TEXT, '?')
+        WHEN rpt_start IS NOT NULL OR rpt_end IS NOT NULL
+            THEN coalesce(rpt_start::TEXT, '?') || ' to ' || coalesce(rpt_end::TEXT, '?')
     END AS rpt_covers,
     coalesce(amounts, '') AS amounts, coalesce(amounts_sum, 0) AS amounts_sum,
     row_number() OVER (ORDER BY filing_id, filing_sequence, period_id, form_id, rpt_start, rpt_end) AS place

@@ -9,5 +9,6 @@ sorted AS (
     FROM (SELECT * FROM filername SEMI JOIN requested USING (filer_id) ORDER BY ALL NULLS FIRST)
 )
 SELECT filer_id, table_name, position, column_name, count(*) AS row_count, list(cell ORDER BY place) AS cell_values
-FROM (SELECT *, unnest(range(len(names)))::INT AS position, unnest(names) AS column_name, unnest(cells) AS cell FROM sorted)
+FROM (SELECT *, unnest(range(len(names)))::INT AS position, unnest(names) AS column_name, unnest(cells) AS cell
+    FROM sorted)
 GROUP BY ALL

@@ -101,7 +101,7 @@ def contributor_profiles(described: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def identity_links(profiles: DataFrame) -> DataFrame:
-    """Link profiles that share a clue and a name. With a zip code or an employer in common, a typo is forgiven."""
+    """Link profiles that share a clue and a name. With a zip code in common, a typo is forgiven."""
     sighting = ["clue", "name"]
     seen = profiles.where("name IS NOT NULL").select(F.explode("clues").alias("clue"), "name", "node", "filer_id")
     hubs = pin(
@@ -112,7 +112,7 @@ def identity_links(profiles: DataFrame) -> DataFrame:
     same_name = lookup_join(seen, hubs.where("hub != other"), sighting).selectExpr("node AS a", "hub AS b")
     # Committees are told apart by single characters, such as the year in their name.
     forgiving = hubs.where(
-        f"registered = 0 AND length(name) >= {SHORTEST_FUZZY_NAME} AND name NOT RLIKE '[0-9]' AND clue NOT LIKE 'town|%'"
+        f"registered = 0 AND length(name) >= {SHORTEST_FUZZY_NAME} AND name NOT RLIKE '[0-9]' AND clue LIKE 'zip|%'"
     )
     return same_name.union(typo_links(forgiving, "clue", "name", "hub"))
 

@@ -39,9 +39,11 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     grams = f"array_distinct(regexp_extract_all(name, '(?s)(?=(.{{{GRAM_LENGTH}}})).', 1))"
     near = jaccard_join(filers.select("name").distinct().selectExpr("name AS set_id", f"{grams} AS items"), threshold)
     for side in "ab":
-        near = lookup_join(near, filers.toDF(f"filer_{side}", side), [side], "left")
+        near = lookup_join(near, filers.toDF(f"filer_{side}", side), [side])
     equal = candidate_pairs(with_group_size(filers, ["name"]), ["name"], "filer_id")
-    unequal = near.selectExpr("least(filer_a, filer_b) AS filer_a", "greatest(filer_a, filer_b) AS filer_b", "similarity")
+    unequal = near.selectExpr(
+        "least(filer_a, filer_b) AS filer_a", "greatest(filer_a, filer_b) AS filer_b", "similarity"
+    )
     return unequal.union(equal.selectExpr("a", "b", "1d"))
 
 

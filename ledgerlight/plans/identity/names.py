@@ -52,7 +52,9 @@ def names_on_filing_days(filings: DataFrame, names: DataFrame) -> DataFrame:
     day = ["filer_id", "filing_date"]
     filed = filings.select("filer_id", "filing_id", "filing_date").dropna().distinct()
     history = names_by_day(names).select(
-        "filer_id", F.col("effect_dt").alias("filing_date"), F.struct("effect_dt", full_name().alias("name")).alias("then")
+        "filer_id",
+        F.col("effect_dt").alias("filing_date"),
+        F.struct("effect_dt", full_name().alias("name")).alias("then"),
     )
     named_days = as_of_join(filed.select(*day).distinct(), history, ["filer_id"], "filing_date", "then")
     now = latest_names(names).selectExpr("filer_id", "full_name AS name_now")

@@ -3,7 +3,8 @@ WITH grams AS (
     SELECT *, count(*) OVER (PARTITION BY filer_id) AS n
     FROM (
         SELECT DISTINCT filer_id, substr(plain, unnest(range(1, length(plain) - 1)), 3) AS gram
-        FROM (SELECT filer_id, trim(regexp_replace(lower(full_name), ' +', ' ', 'g'), ' ') AS plain FROM latest_filer_names)
+        FROM (SELECT filer_id, trim(regexp_replace(lower(full_name), ' +', ' ', 'g'), ' ') AS plain
+            FROM latest_filer_names)
     )
 )
 SELECT a.filer_id AS filer_a, b.filer_id AS filer_b, count(*) / (a.n + b.n - count(*)) AS similarity

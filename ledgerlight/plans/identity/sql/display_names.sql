@@ -1,4 +1,4 @@
-SELECT *, coalesce(namt || ' ', '') || coalesce(' ' || namf, '') || coalesce(' ' || naml, '') || coalesce(' ' || nams, '')
-    AS full_name
+-- DuckDB's concat skips nulls, while || gives null.
+SELECT *, concat(namt || ' ', ' ' || namf, ' ' || naml, ' ' || nams) AS full_name
 FROM filername
 WHERE filer_id IS NOT NULL

@@ -7,4 +7,5 @@ WITH RECURSIVE ids AS (
     UNION
     SELECT filer_id, b FROM reach JOIN links ON a = other
 )
-SELECT filer_id, min(other) AS group_id, count(*) AS group_size FROM reach WHERE other IN (SELECT a FROM ids) GROUP BY filer_id
+SELECT filer_id, min(other) AS group_id, count(*) AS group_size FROM reach WHERE other IN (SELECT a
+    FROM ids) GROUP BY filer_id

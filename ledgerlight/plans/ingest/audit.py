@@ -77,7 +77,7 @@ class Audit:
         return self._store.write(AUDIT, outcomes, str(run))
 
     def expect(self, outcomes: Draft, tables: Sequence[str]) -> None:
-        """Note that the drafted ``outcomes`` hold for each file as soon as its table, if in ``tables``, is published."""
+        """Note that the drafted ``outcomes`` hold for a file once its table, if in ``tables``, is published."""
         self._store.annotate(AUDIT, SCHEMA, outcomes={"parts": outcomes.parts, "tables": list(tables)})
 
     def close(self) -> None:

@@ -13,7 +13,7 @@ from ledgerlight.functions.paths import is_data_file, is_named
 from ledgerlight.functions.repairs import EXTRA_FIELDS, TRAILING_BLANKS, Fault, drop_extra_field, drop_trailing_blanks
 from ledgerlight.functions.values import Kind, date_value, normalise_date, strip, value_text
 from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_records
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, filled_cells, read_records, with_fields
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, filled_cells, read_delivery, with_fields
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import open_landing
 
@@ -31,7 +31,7 @@ def failing_fields(records: DataFrame) -> DataFrame:
 
 
 def profile_columns(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per column of the loaded ``records``: how often it is empty, how often typing loses it, and its variety."""
+    """Per column of loadable ``records``: how often it is empty, how often typing loses it, and its variety."""
     value = F.expr(value_text("field", "kind")).alias("value")
     values = filled_cells(records).groupBy("target", "position", value).count()
     tables = (
@@ -54,7 +54,9 @@ def _changed_by(spark: SparkSession, data_dir: str, faults: Sequence[Fault], rep
     """The landed lines that ``repair`` shortens, with their ``fields`` before and ``repaired`` after."""
     lines = open_landing(spark, data_dir).lines(is_named("filename", *(fault.file for fault in faults)))
     too_wide = " OR ".join(fault.may_show("filename", "size") for fault in faults)
-    suspects = with_fields(whole_records(lines).selectExpr("*", f"{once(count_fields('text'))} AS size").where(too_wide))
+    suspects = with_fields(
+        whole_records(lines).selectExpr("*", f"{once(count_fields('text'))} AS size").where(too_wide)
+    )
     changed = suspects.selectExpr("*", f"{once(repair)} AS repaired").where("size(repaired) < size")
     return changed.withColumn("record_text", F.expr(join_fields("repaired")))
 
@@ -77,12 +79,14 @@ def repair_trailing_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     width = F.coalesce(*(F.when(is_named("filename", fault.file), fault.width) for fault in TRAILING_BLANKS))
     changed = _changed_by(spark, data_dir, TRAILING_BLANKS, drop_trailing_blanks("filename", "fields"))
     fits = F.size("repaired") == width
-    return changed.select("filename", "line_no", F.expr("size - size(repaired) AS removed"), fits.alias("fits"), "record_text")
+    return changed.select(
+        "filename", "line_no", F.expr("size - size(repaired) AS removed"), fits.alias("fits"), "record_text"
+    )
 
 
 def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records that are realigned by removing empty fields before a surname."""
-    records = Delivery.of(open_landing(spark, data_dir).lines(is_data_file("filename"))).repaired()
+    records = Delivery.of(open_landing(spark, data_dir).lines(is_data_file("filename"))).repaired(only_suspects=True)
     return records.where("gaps_closed > 0").selectExpr(
         "filename", "line_no", "gaps_closed AS removed", "size(fields) = width AS fits", "text AS record_text"
     )
@@ -90,7 +94,7 @@ def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every date field as it is rewritten, and the date it gives, if any."""
-    records = read_records(spark, data_dir, read_catalog(spark, data_dir))
+    records = read_delivery(spark, data_dir, read_catalog(spark, data_dir)).checked()
     return (
         with_fields(records.where("reason IS NULL OR reason = 'type'"))
         .selectExpr("filename", "line_no", "names", "fields", "posexplode(kinds) AS (position, kind)")
@@ -107,10 +111,10 @@ def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_check_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field that breaks its catalogued type or length."""
-    return failing_fields(read_records(spark, data_dir, read_catalog(spark, data_dir))).drop("target")
+    return failing_fields(read_delivery(spark, data_dir, read_catalog(spark, data_dir)).rejected()).drop("target")
 
 
 def import_column_profile(spark: SparkSession, data_dir: str, *, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Profile every column of a snapshot: empty fields, values lost in typing, and distinct values."""
     catalog = read_catalog(spark, data_dir)
-    return profile_columns(read_records(spark, data_dir, catalog, snapshot), catalog)
+    return profile_columns(read_delivery(spark, data_dir, catalog, snapshot).loadable(), catalog)

@@ -38,6 +38,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     ``sound_line`` is a regular expression for lines that need no repair; null if any line may need one.
     """
     right_width = r"r'^[^\t]*+' || repeat(r'\t[^\t]*+', width - 1) || r'\z'"
+    no_shortcut = f"width > {WIDEST_PATTERN} OR {may_be_repaired('filename', 'width')}"
     return (
         lines.where("line_no = 1")
         .select(
@@ -47,10 +48,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
             F.expr(f"transform({split_fields(line_text('line_bytes'))}, name -> lower(name)) AS names"),
         )
         .selectExpr("*", "array_size(names) AS width", f"{surname_positions('names')} AS surnames")
-        .selectExpr(
-            "*",
-            f"if(width > {WIDEST_PATTERN} OR {may_be_repaired('filename', 'width')}, null, {right_width}) AS sound_line",
-        )
+        .selectExpr("*", f"if({no_shortcut}, null, {right_width}) AS sound_line")
     )
 
 

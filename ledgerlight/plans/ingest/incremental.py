@@ -68,7 +68,7 @@ class IncrementalLoader:
     def _keep_records(self, snapshots: Sequence[str]) -> None:
         """Check all snapshots in one pass and store the text of their loadable records, a part each."""
         lines = self.loader.landing.lines(is_data_file("filename") & in_snapshot("filename", *snapshots))
-        loaded = Delivery.of(lines, self.loader.catalog).checked().where("reason IS NULL")
+        loaded = Delivery.of(lines, self.loader.catalog).loadable()
         rows = loaded.select(snapshot_of("filename").alias("snapshot"), "target", F.expr(row_text()).alias("row_text"))
         draft = self.store.write_parts(RECORDS, rows, F.col("snapshot"), sort_by=["target"])
         self.store.publish_parts(draft, dropping=snapshots)
@@ -119,7 +119,9 @@ class IncrementalLoader:
 
     def _log(self, previous: str, snapshot: str) -> None:
         """Record the snapshot as applied, with a row for each target that has a file in it or in the one before."""
-        totals = literal_frame(self.spark, self.store.note(APPLIED, "totals"), "target string, inserted long, deleted long")
+        totals = literal_frame(
+            self.spark, self.store.note(APPLIED, "totals"), "target string, inserted long, deleted long"
+        )
         log = (
             self.loader.landing.targets(previous, snapshot)
             .join(totals, "target", "left")

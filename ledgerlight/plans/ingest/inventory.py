@@ -83,9 +83,10 @@ def record_landed(landing: Landing, store: Warehouse, tables: Tables) -> DataFra
     recorded = read_inventory(store)
     last_pk = recorded.agg(F.max("pk")).first()[0] or 0
     landed = landing.files().where("endswith(filename, 'zip') OR endswith(filename, 'TSV')")
+    unseen = landed.join(recorded.select("filename").distinct(), "filename", "anti")
     part = f"after-{last_pk}"
     with Scratch(store.spark) as scratch:
-        found, count = scratch.pin_counted(describe_landed(landing.lines_of(landed.join(recorded, "filename", "anti"))))
+        found, count = scratch.pin_counted(describe_landed(landing.lines_of(unseen)))
         if not count:
             return recorded.limit(0)
         store.put(INVENTORY, part, serial_numbers(found, "filename", last_pk, "pk"))

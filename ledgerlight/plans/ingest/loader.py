@@ -16,7 +16,7 @@ from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
 from ledgerlight.plans.ingest.lookups import prepare_lookups
-from ledgerlight.plans.ingest.quarantine import PLACE, REJECTION, REJECTS, rejects_of, store_rejects
+from ledgerlight.plans.ingest.quarantine import PLACE, REJECTION, read_rejects, rejects_of, store_rejects
 from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, row_text, typed_rows
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.catalog import Catalog, read_catalog
@@ -110,8 +110,8 @@ class Loader:
         resume: bool = False,
         with_place: bool = False,
         before_publish: Callable[[str], None] = lambda table: None,
-    ) -> DataFrame:
-        """Replace the table of every selected target, and return the description of the selected files.
+    ) -> Delivery:
+        """Replace the table of every selected target, and return the selected files.
 
         With ``resume``, targets that already hold this snapshot are left alone. With ``with_place``, each
         row also tells the file and line it came from. ``before_publish`` is called when a table's files
@@ -133,7 +133,7 @@ class Loader:
 
         pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
         import_files(self.store, replace(delivery, files=pending), run, replace_table)
-        return delivery.files
+        return delivery
 
     def table(self, name: str) -> DataFrame:
         """A catalogued table; empty if it was never loaded."""
@@ -194,7 +194,9 @@ def import_selected_files(
         loader.load(base_snapshot)
     earlier_runs = loader.audit.last_run
     loader.load(snapshot, include, skip)
-    attempts = loader.audit.attempts().groupBy("target").agg(F.max("run").alias("run"), F.count("*").alias("audit_rows"))
+    attempts = loader.audit.attempts().groupBy("target").agg(
+        F.max("run").alias("run"), F.count("*").alias("audit_rows")
+    )
     return (
         loader.landing.targets(base_snapshot, snapshot)
         .join(attempts, "target", "left")
@@ -235,7 +237,7 @@ def import_resume_after_stop(
         F.sum("num_read").alias("num_read"),
         F.sum("error_count").alias("error_count"),
     )
-    rejects = second.store.read_or_empty(REJECTS, "target string").groupBy("target").count()
+    rejects = read_rejects(second.store, snapshot).groupBy("target").count()
     return (
         finished.join(second.row_counts(), "target", "left")
         .join(rejects, "target", "left")

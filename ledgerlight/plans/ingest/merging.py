@@ -26,7 +26,7 @@ ORIGIN = ["snapshot", "filename", "line_no"]
 def keyed_receipts(loader: Loader, snapshots: Sequence[str]) -> DataFrame:
     """The loadable receipts of the snapshots as ``row_text``, with only their line key typed."""
     wanted = is_data_file("filename") & in_snapshot("filename", *snapshots) & (target_of("filename") == "rcpt")
-    loaded = Delivery.of(loader.landing.lines(wanted), loader.catalog).checked().where("reason IS NULL")
+    loaded = Delivery.of(loader.landing.lines(wanted), loader.catalog).loadable()
     texts = loaded.withColumns({"snapshot": snapshot_of("filename"), "row_text": F.expr(row_text())})
     kept = [*ORIGIN, "row_text"]
     return typed_rows(texts, loader.catalog.tables["rcpt"], kept).select(*kept, *LINE_KEY)
@@ -36,10 +36,13 @@ def merge_receipts(stored: DataFrame, receipts: DataFrame, columns: Sequence[Col
     """The merged table after one more snapshot. Of a key's ``receipts``, the last by file and line wins."""
     winners = first_per_key(receipts, LINE_KEY, [F.desc("filename"), F.desc("line_no")])
     dated = winners.join(stored.select(*LINE_KEY, "first_snapshot"), LINE_KEY, "left").selectExpr(
-        "row_text", "coalesce(first_snapshot, snapshot) AS first_snapshot", "snapshot AS last_snapshot", "false AS withdrawn"
+        "row_text",
+        "coalesce(first_snapshot, snapshot) AS first_snapshot",
+        "snapshot AS last_snapshot",
+        "false AS withdrawn",
     )
-    withdrawn = stored.join(receipts, LINE_KEY, "anti").withColumn("withdrawn", F.lit(True))
-    return withdrawn.unionByName(typed_rows(dated, columns, list(HISTORY)))
+    withdrawn = stored.join(receipts.select(*LINE_KEY).distinct(), LINE_KEY, "anti")
+    return withdrawn.withColumn("withdrawn", F.lit(True)).unionByName(typed_rows(dated, columns, list(HISTORY)))
 
 
 def upsert_receipts(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

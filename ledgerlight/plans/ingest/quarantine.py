@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.lines import count_fields
-from ledgerlight.functions.paths import is_data_file
+from ledgerlight.functions.paths import in_snapshot
 from ledgerlight.operators.joins import lookup_join
-from ledgerlight.plans.ingest.records import Delivery, read_records
+from ledgerlight.plans.ingest.records import read_delivery
 from ledgerlight.sources.catalog import read_catalog
-from ledgerlight.sources.landing import open_landing
 from ledgerlight.sources.warehouse import Warehouse
 
 REJECTS = "rejects"
+REJECTS_SCHEMA = """filename string, line_no bigint, knit boolean, target string, reason string,
+    field_count int, failed_fields int, record_text string, line_bytes binary, lot string"""
 PLACE = ("filename", "line_no", "knit")
 # What the quarantine keeps about a checked record besides its place; null if the record loads.
 REJECTION = f"""if(reason IS NULL, null, struct(
@@ -31,6 +32,10 @@ def rejects_of(records: DataFrame) -> DataFrame:
     return records.where("rejection.reason IS NOT NULL").select(*PLACE, "rejection.*")
 
 
+def read_rejects(store: Warehouse, snapshot: str) -> DataFrame:
+    return store.read_or_empty(REJECTS, REJECTS_SCHEMA).where(in_snapshot("filename", snapshot))
+
+
 def store_rejects(store: Warehouse, files: DataFrame, rejects: DataFrame, source: str = "import") -> None:
     """Put ``rejects`` in place of all earlier rejects of ``files``.
 
@@ -51,17 +56,17 @@ def store_rejects(store: Warehouse, files: DataFrame, rejects: DataFrame, source
 def import_rejects(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Quarantine every landed record that cannot be loaded, with its place and the reason."""
     store = Warehouse(spark, warehouse)
-    delivery = Delivery.of(open_landing(spark, data_dir).lines(is_data_file("filename")), read_catalog(spark, data_dir))
-    rejected = delivery.checked().where("reason IS NOT NULL").selectExpr(*PLACE, REJECTION)
-    store_rejects(store, delivery.files, rejects_of(rejected))
+    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir))
+    store_rejects(store, delivery.files, rejects_of(delivery.rejected().selectExpr(*PLACE, REJECTION)))
     return store.read(REJECTS).select("filename", "line_no", "reason", "field_count", "failed_fields", "record_text")
 
 
 def reject_field_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each rejected record beside its header, position by position, to show where it slipped."""
     return (
-        read_records(spark, data_dir, read_catalog(spark, data_dir))
-        .where("reason IN ('width', 'type')")
+        read_delivery(spark, data_dir, read_catalog(spark, data_dir))
+        .rejected()
+        .where("reason != 'encoding'")
         .selectExpr("filename", "line_no", "posexplode(arrays_zip(names, fields)) AS (position, pair)")
         .selectExpr(
             "filename",

@@ -9,7 +9,7 @@ only the others are split into fields.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,33 +58,46 @@ class Delivery:
         )
         return cls(files, whole.unionByName(knit))
 
-    def repaired(self) -> DataFrame:
-        return _repair(self.records, self.files)
+    def repaired(self, only_suspects: bool = False) -> DataFrame:
+        """Each record with its file's columns, and its ``text`` after all repairs.
+
+        ``fields`` is null for sound and undecodable records. ``gaps_closed`` is the number of fields that
+        the last repair, that of surnames, removed. With ``only_suspects``, sound records are left out.
+        """
+        is_sound = "coalesce(regexp_instr(text, sound_line) = 1, false)"
+        records = lookup_join(self.records, self.files, ["filename"])
+        records = records.selectExpr("* EXCEPT (sound_line)", f"{once(is_sound)} AS is_sound")
+        return (
+            (records.where("NOT is_sound") if only_suspects else records)
+            .selectExpr("*", f"{once(f'if(is_sound OR text IS NULL, null, {_all_repairs()})')} AS repair")
+            .selectExpr(
+                "* EXCEPT (repair, text)", "repair.*", f"coalesce({join_fields('repair.fields')}, text) AS text"
+            )
+        )
 
-    def checked(self) -> DataFrame:
+    def checked(self, only_suspects: bool = False) -> DataFrame:
         """The repaired and judged records of the importable files."""
-        return judge_records(_repair(self.records, self.files.where("importable")))
+        return judge_records(replace(self, files=self.files.where("importable")).repaired(only_suspects))
 
+    def rejected(self) -> DataFrame:
+        return self.checked(only_suspects=True).where("reason IS NOT NULL")
 
-def _repair(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Each record with its file's columns, and its ``text`` after all repairs.
+    def loadable(self) -> DataFrame:
+        return self.checked().where("reason IS NULL")
 
-    ``fields`` is null for sound and undecodable records. ``gaps_closed`` is the number of fields that the
-    last repair, that of surnames, removed.
-    """
-    suspect = f"if(regexp_instr(text, sound_line) = 1, null, {split_fields('text')})"
-    return (
-        lookup_join(records, files, ["filename"])
-        .selectExpr("* EXCEPT (sound_line)", f"{once(suspect)} AS raw")
-        .selectExpr("* EXCEPT (raw)", f"{drop_extra_field('filename', 'raw')} AS narrowed")
-        .selectExpr("* EXCEPT (narrowed)", f"{drop_trailing_blanks('filename', 'narrowed')} AS trimmed")
-        .selectExpr("*", f"{once(close_surname_gaps('trimmed', 'width', 'surnames'))} AS fields")
-        .selectExpr(
-            "* EXCEPT (trimmed, text)",
-            f"coalesce({join_fields('fields')}, text) AS text",
-            "array_size(trimmed) - array_size(fields) AS gaps_closed",
-        )
-    )
+
+def _all_repairs() -> str:
+    """SQL that takes a record's ``text`` through the repairs in turn."""
+    steps = {
+        "raw": split_fields("text"),
+        "narrowed": drop_extra_field("filename", "raw"),
+        "trimmed": drop_trailing_blanks("filename", "narrowed"),
+        "closed": close_surname_gaps("trimmed", "width", "surnames"),
+    }
+    result = "struct(closed AS fields, size(trimmed) - size(closed) AS gaps_closed)"
+    for name, value in reversed(steps.items()):
+        result = let(name, value, result)
+    return result
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -101,16 +114,16 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_records(
+def read_delivery(
     spark: SparkSession, data_dir: str, catalog: Catalog, snapshot: str | None = None, targets: Sequence[str] = ()
-) -> DataFrame:
-    """The checked records of the landed data files, of one snapshot and some targets if these are given."""
+) -> Delivery:
+    """The landed data files, of one snapshot and some targets if these are given."""
     wanted = is_data_file("filename")
     if snapshot:
         wanted &= in_snapshot("filename", snapshot)
     if targets:
         wanted &= target_of("filename").isin(*targets)
-    return Delivery.of(open_landing(spark, data_dir).lines(wanted), catalog).checked()
+    return Delivery.of(open_landing(spark, data_dir).lines(wanted), catalog)
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -119,12 +132,12 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 
 def filled_cells(records: DataFrame) -> DataFrame:
-    """``target``, catalogue ``position``, ``field`` and ``kind`` of the filled fields of the records that load.
+    """``target``, catalogue ``position``, ``field`` and ``kind`` of the filled fields of loadable records.
 
     Most fields are empty. Instead of those, each record has one row at position -1, by which they can be counted.
     """
     return (
-        with_fields(records.where("reason IS NULL"))
+        with_fields(records)
         .selectExpr("target", "fields", "kinds", "posexplode(array_prepend(field_order, -1)) AS (place, i)")
         .selectExpr("target", "place - 1 AS position", "get(fields, i) AS field", "get(kinds, i) AS kind")
         .where("position = -1 OR field != ''")

@@ -1,7 +1,8 @@
 WITH lines AS (SELECT line_no, trim(line_text, ' ') AS text FROM catalog_lines WHERE trim(line_text, ' ') != ''),
 declared AS (
     SELECT
-        (SELECT arg_max(t.text, t.line_no) FROM lines t WHERE t.line_no < c.line_no AND t.text NOT LIKE '% %') AS table_name,
+        (SELECT arg_max(t.text, t.line_no) FROM lines t
+            WHERE t.line_no < c.line_no AND t.text NOT LIKE '% %') AS table_name,
         line_no,
         split_part(text, ' ', 1) AS column_name,
         substr(text, strpos(text, ' ') + 1) AS declared_type

@@ -19,7 +19,9 @@ WITH judged AS (
     ) USING (target)
 )
 SELECT filename, target, verdict,
-    if(verdict IN ('empty', 'undecodable', 'unknown_table'), NULL, coalesce(array_to_string(strange, ','), '')) AS unknown_columns,
-    if(verdict IN ('empty', 'undecodable', 'unknown_table'), NULL, coalesce(array_to_string(absent, ','), '')) AS missing_columns,
+    if(verdict IN ('empty', 'undecodable', 'unknown_table'), NULL, coalesce(array_to_string(strange, ','), ''))
+        AS unknown_columns,
+    if(verdict IN ('empty', 'undecodable', 'unknown_table'), NULL, coalesce(array_to_string(absent, ','), ''))
+        AS missing_columns,
     verdict IN ('missing_column', 'reordered', 'ok') AS importable
 FROM judged

@@ -1,7 +1,8 @@
 -- uses: loaded_records
 WITH loaded AS (SELECT filename, line_no, target FROM loaded_records WHERE snapshot = 'data_20221126'),
 filled AS (
-    SELECT target, column_name, count(*) AS n, count(*) - count(value_text) AS lost, count(DISTINCT value_text) AS variety
+    SELECT target, column_name, count(*) AS n, count(*) - count(value_text) AS lost, count(DISTINCT value_text)
+        AS variety
     FROM typed_fields JOIN loaded USING (filename, line_no, target)
     GROUP BY ALL
 )

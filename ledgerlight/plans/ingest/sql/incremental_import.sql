@@ -9,6 +9,7 @@ SELECT snapshot, target,
     sum(greatest(now - earlier, 0))::BIGINT AS inserted,
     sum(greatest(earlier - now, 0))::BIGINT AS deleted,
     coalesce(sum(now), 0)::BIGINT AS rows_after
-FROM (SELECT DISTINCT s.snapshot, h.target FROM snapshot_steps s JOIN file_headers h ON h.snapshot IN (s.snapshot, s.previous))
+FROM (SELECT DISTINCT s.snapshot, h.target FROM snapshot_steps s JOIN file_headers h
+    ON h.snapshot IN (s.snapshot, s.previous))
 LEFT JOIN balance USING (snapshot, target)
 GROUP BY ALL

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.paths import in_snapshot
-from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.operators.joins import sized
 from ledgerlight.plans.ingest.diagnostics import failing_fields
 from ledgerlight.plans.ingest.headers import HEADER_COLUMNS, match_catalog
-from ledgerlight.plans.ingest.loader import Loader, stage_records
-from ledgerlight.plans.ingest.quarantine import PLACE, REJECTS, rejects_of, store_rejects
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, judge_records, typed_rows, with_fields
-from ledgerlight.session import in_parallel, together
+from ledgerlight.plans.ingest.loader import Loader
+from ledgerlight.plans.ingest.quarantine import read_rejects
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT
+from ledgerlight.plans.ingest.rescue import judge_again, load_rescued, release
+from ledgerlight.session import together
 from ledgerlight.sources.catalog import CATALOG_TABLE, Catalog
 from ledgerlight.sources.scratch import Scratch
 
@@ -25,12 +25,6 @@ WIDENED_SCHEMA = (
 )
 
 
-def judge_again(rejects: DataFrame, files: DataFrame) -> DataFrame:
-    """Check quarantined records, which are already repaired, against the described ``files``."""
-    records = with_fields(rejects.selectExpr(*PLACE, "line_bytes", "record_text AS text"))
-    return judge_records(lookup_join(records, files, ["filename"]))
-
-
 def overflows_of(rejects: DataFrame, files: DataFrame) -> DataFrame:
     """One row per text field of the quarantined records that is too long, with its trimmed ``length``."""
     too_long = failing_fields(judge_again(rejects, files)).where("startswith(declared_type, 'varchar')")
@@ -62,14 +56,11 @@ def widening_report(loader: Loader, overflows: DataFrame, staged: DataFrame) ->
 def widen_and_rescue(loader: Loader, files: DataFrame, snapshot: str, scratch: Scratch) -> None:
     """Widen the columns that a loaded snapshot's rejects overflow, and move the records that then pass.
 
-    Rescued records are stored under the name of the quarantine lot they come from, and that lot is
-    replaced last. After a stop everything is therefore done again, and after success nothing.
+    The quarantine is rewritten last, so after a stop everything is done again, and after success nothing.
     """
     spark, store = loader.store.spark, loader.store
-    rejects = store.read(REJECTS).where(in_snapshot("filename", snapshot) & ~F.col("lot").startswith(LOT_SOURCE))
-    overflows, lots = together(
-        spark, lambda: scratch.pin(overflows_of(rejects, files)), rejects.groupBy("target").agg(F.max("lot")).collect
-    )
+    rejects = read_rejects(store, snapshot).where(~F.col("lot").startswith(LOT_SOURCE))
+    overflows = scratch.pin(overflows_of(rejects, files))
     needed = {(target, name): length for target, name, length in overflows.groupBy(*COLUMN).max("length").collect()}
     if not needed:
         return
@@ -79,17 +70,11 @@ def widen_and_rescue(loader: Loader, files: DataFrame, snapshot: str, scratch: S
     wider_files = sized(match_catalog(files.select(*HEADER_COLUMNS), catalog))
     staged, _ = together(
         spark,
-        lambda: stage_records(judge_again(rejects, wider_files), scratch),
+        lambda: load_rescued(store, catalog, wider_files, rejects, scratch),
         lambda: store.replace(CATALOG_TABLE, catalog.to_lines(spark).coalesce(1)),
     )
-
-    def append_rescued(table: str) -> None:
-        rescued = typed_rows(staged.where(F.col("loaded_into") == table), catalog.tables[table])
-        store.put(table, f"rescued-from-{dict(lots)[table]}", rescued)
-
-    in_parallel(spark, append_rescued, sorted({table for table, _ in needed}))
     store.put(WIDENED, snapshot, widening_report(loader, overflows, staged))
-    store_rejects(store, rejects.select("filename").distinct(), rejects_of(staged), LOT_SOURCE)
+    release(store, staged, LOT_SOURCE)
 
 
 def widen_and_reload(
@@ -101,8 +86,7 @@ def widen_and_reload(
     stored in the warehouse; the given one is not changed.
     """
     loader = Loader.open(spark, data_dir, warehouse)
-    files = loader.load(snapshot, resume=True)
-    if REJECTS in loader.store:
-        with Scratch(spark) as scratch:
-            widen_and_rescue(loader, files, snapshot, scratch)
+    delivery = loader.load(snapshot, resume=True)
+    with Scratch(spark) as scratch:
+        widen_and_rescue(loader, delivery.files, snapshot, scratch)
     return loader.store.read_or_empty(WIDENED, WIDENED_SCHEMA, [snapshot])

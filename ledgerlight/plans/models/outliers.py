@@ -45,10 +45,14 @@ def filing_facts(filings: DataFrame, periods: DataFrame, totals: DataFrame, reco
         F.expr("min(upper(trim(form_id))) AS form_id"), F.expr("greatest(max(filing_sequence), 0) AS amendments")
     )
     gaps = reconciled.groupBy("filing_id").agg(
-        F.expr("try_divide(double(sum(abs(difference))), sum(greatest(abs(declared), abs(itemised)))) unreconciled_share")
+        F.expr(
+            "try_divide(double(sum(abs(difference))), sum(greatest(abs(declared), abs(itemised)))) unreconciled_share"
+        )
     )
     timed = versions.join(filing_delays(filings, periods).withColumnRenamed("delay", "days_late"), pair, "left")
-    return lookup_join(timed, totals.select("filing_id", "amounts_sum").join(gaps, "filing_id", "full"), ["filing_id"], "left")
+    return lookup_join(
+        timed, totals.select("filing_id", "amounts_sum").join(gaps, "filing_id", "full"), ["filing_id"], "left"
+    )
 
 
 def _deviation(name: str, measure: Measure) -> str:
@@ -64,12 +68,10 @@ def _deviation(name: str, measure: Measure) -> str:
 def rank_unusual(facts: DataFrame) -> DataFrame:
     """Add each measure's deviation, the ``score``, the ``reason`` and the ``position``, most unusual first."""
     measured = pin(facts.selectExpr("*", *(f"{measure.formula} AS x_{name}" for name, measure in MEASURES.items())))
-    forms = measured.groupBy("form_id").agg(
-        *(F.expr(f"struct(avg(x_{m}) AS mean, avg(x_{m} * x_{m}) AS mean_square) AS form_{m}") for m in MEASURES)
-    )
-    own = measured.groupBy("filer_id", "form_id").agg(
-        *(F.expr(f"struct(count(x_{m}) AS n, sum(x_{m}) AS sum, sum(x_{m} * x_{m}) AS squares) AS own_{m}") for m in MEASURES)
-    )
+    means = "struct(avg(x_{0}) AS mean, avg(x_{0} * x_{0}) AS mean_square) AS form_{0}"
+    sums = "struct(count(x_{0}) AS n, sum(x_{0}) AS sum, sum(x_{0} * x_{0}) AS squares) AS own_{0}"
+    forms = measured.groupBy("form_id").agg(*(F.expr(means.format(name)) for name in MEASURES))
+    own = measured.groupBy("filer_id", "form_id").agg(*(F.expr(sums.format(name)) for name in MEASURES))
     with_own = lookup_join(measured, own, ["filer_id", "form_id"], "left", nulls_match=True)
     deviations = lookup_join(with_own, forms, ["form_id"], "left", nulls_match=True).selectExpr(
         *facts.columns, *(f"round({_deviation(name, measure)}, 4) AS {name}_z" for name, measure in MEASURES.items())

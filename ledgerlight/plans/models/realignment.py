@@ -11,13 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.binding import once
 from ledgerlight.functions.lines import join_fields
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key
-from ledgerlight.plans.ingest.records import filled_cells, judge_records, read_records
+from ledgerlight.plans.ingest.loader import Loader
+from ledgerlight.plans.ingest.quarantine import read_rejects
+from ledgerlight.plans.ingest.records import (
+    DEFAULT_SNAPSHOT,
+    Delivery,
+    filled_cells,
+    judge_records,
+    read_delivery,
+    with_fields,
+)
+from ledgerlight.plans.ingest.rescue import load_rescued, release, with_corrections
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, read_catalog
-from ledgerlight.sources.scratch import pin
+from ledgerlight.sources.scratch import Scratch, pin
 
 RECORD = ["filename", "line_no"]
 COLUMN = ["target", "column_name"]
@@ -27,6 +38,8 @@ NEW_SHAPE_CHANCE = 0.001
 # What it costs, in log likelihood, to suppose a stray tab between two filled fields.
 STRAY_TAB_COST = 2.0
 CONFIDENT = 0.9
+# A repair this far below the best, in log likelihood, adds nothing to a confidence of six decimals.
+NEGLIGIBLE = 25
 
 
 def shape_of(field: Column) -> Column:
@@ -42,7 +55,7 @@ def shape_of(field: Column) -> Column:
 
 
 def learn_shapes(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """How often each ``shape`` is ``seen`` in each column of the checked ``records`` that load."""
+    """How often each ``shape`` is ``seen`` in each column of the loadable ``records``."""
     # Values repeat a lot, so they are counted before their shapes are worked out.
     values = filled_cells(records).groupBy("target", "position", "field").count()
     counts = pin(
@@ -86,6 +99,39 @@ def _readings(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(broken: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The different ``text`` values that repairs at some ``position`` give, with their ``odds`` against the best."""
+
+    def fits(measure: str, place: str) -> str:
+        return f"""slice(after.{measure}, 1, {place})
+            || slice(`at`.{measure}, {place} + 1, span)
+            || slice(reverse(before.{measure}), 1, width - {place} - span)"""
+
+    def merged(place: str) -> str:
+        return f"array_remove(slice(fields, {place} + 1, greatest(surplus + 1, 0)), '')"
+
+    likelihoods = f"""transform(sequence(0, width - span), place ->
+        aggregate({fits("likelihood", "place")}, 0d, (sum, x) -> sum + x)
+        - greatest(size({merged("place")}) - 1, 0) * {STRAY_TAB_COST}d
+    )"""
+    repaired = f"""slice(fields, 1, position)
+        || array_repeat(concat_ws(' ', {merged("position")}), span)
+        || slice(fields, position + span + surplus + 1, width)"""
+    return (
+        broken.join(_readings(broken, shapes), RECORD)
+        .selectExpr("*", f"{once(likelihoods)} AS likelihoods")
+        .selectExpr("*", "array_max(likelihoods) AS best", "posexplode(likelihoods) AS (position, likelihood)")
+        .where(f"likelihood > best - {NEGLIGIBLE}")
+        .groupBy(*RECORD, F.expr(join_fields(repaired)).alias("text"))
+        .agg(
+            F.expr("min(position) AS position"),
+            F.expr(f"min(size({merged('position')})) AS merged"),
+            F.expr("max(exp(likelihood - best)) AS odds"),
+            F.expr(f"min(size(array_remove({fits('unseen', 'position')}, 0))) AS unseen_fields"),
+        )
+    )
+
+
 def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     """The likeliest repair of each ``broken`` record, given the learnt ``shapes``.
 
@@ -94,36 +140,10 @@ def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     ``recommended`` if it is confident, has no such field and passes the type checks.
     """
     broken = broken.selectExpr("*", "size(fields) - width AS surplus", "greatest(width - size(fields), 1) AS span")
-    candidates = (
-        broken.join(_readings(broken, shapes), RECORD)
-        .selectExpr("*", "explode(sequence(0, width - span)) AS position")
-        .selectExpr(
-            *RECORD,
-            "position",
-            "array_remove(slice(fields, position + 1, greatest(surplus + 1, 0)), '') AS merged",
-            """slice(fields, 1, position)
-                || array_repeat(concat_ws(' ', merged), span)
-                || slice(fields, position + span + surplus + 1, width) AS repaired""",
-            """slice(after, 1, position)
-                || slice(`at`, position + 1, span)
-                || slice(reverse(before), 1, width - position - span) AS fits""",
-        )
-        .groupBy(*RECORD, "repaired")
-        .agg(
-            F.min("position").alias("position"),
-            F.min(F.size("merged")).alias("merged"),
-            F.expr(f"""max(
-                aggregate(fits.likelihood, 0d, (sum, x) -> sum + x) - greatest(size(merged) - 1, 0) * {STRAY_TAB_COST}d
-            ) AS likelihood"""),
-            F.expr("min(size(array_remove(fits.unseen, 0))) AS unseen_fields"),
-        )
-    )
-    record = Window.partitionBy(*RECORD)
-    weighed = candidates.withColumn("odds", F.exp(F.col("likelihood") - F.max("likelihood").over(record)))
-    weighed = weighed.withColumn("confidence", F.round(F.col("odds") / F.sum("odds").over(record), 6))
+    confidence = F.round(F.col("odds") / F.sum("odds").over(Window.partitionBy(*RECORD)), 6)
+    weighed = _candidates(broken, shapes).withColumn("confidence", confidence)
     best = first_per_key(weighed, RECORD, [F.desc("confidence"), "position"])
-    repaired = best.selectExpr("*", "repaired AS fields", f"{join_fields('repaired')} AS text")
-    checked = judge_records(broken.drop("fields").join(repaired, RECORD))
+    checked = judge_records(with_fields(broken.join(best, RECORD)))
     return checked.select(
         *RECORD,
         F.expr("""CASE
@@ -143,13 +163,13 @@ def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
-def realign(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Learn from the checked ``records`` that load, and propose a repair for each one of the wrong width."""
-    wrong_width = records.where("reason = 'width'")
+def realign(delivery: Delivery, catalog: Catalog) -> DataFrame:
+    """Learn from the records that load, and propose a repair for each one of the wrong width."""
+    columns = [*RECORD, "target", "fields", "names", "width", "kinds", "free_lengths"]
     broken, shapes = together(
-        records.sparkSession,
-        lambda: pin(wrong_width.select(*RECORD, "target", "fields", "names", "width", "kinds", "free_lengths")),
-        lambda: pin(learn_shapes(records, catalog)),
+        delivery.files.sparkSession,
+        lambda: pin(delivery.rejected().where("reason = 'width'").select(*columns)),
+        lambda: pin(learn_shapes(delivery.loadable(), catalog)),
     )
     return propose_repairs(broken, shapes)
 
@@ -157,4 +177,35 @@ def realign(records: DataFrame, catalog: Catalog) -> DataFrame:
 def realign_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what each column looks like, and propose repairs for the wrong-width records of all snapshots."""
     catalog = read_catalog(spark, data_dir)
-    return realign(read_records(spark, data_dir, catalog), catalog)
+    return realign(read_delivery(spark, data_dir, catalog), catalog)
+
+
+def reload_corrected_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    snapshot: str = DEFAULT_SNAPSHOT,
+    corrections: str | None = None,
+) -> DataFrame:
+    """Load corrected versions of quarantined records, and report per target how many that rescued.
+
+    ``corrections`` is a JSON Lines file or folder with ``filename``, ``line_no`` and ``record_text``, such
+    as proposals that a person has gone through. Without it, the recommended realignments are used.
+    The snapshot is imported first unless the warehouse already holds it.
+    """
+    loader = Loader.open(spark, data_dir, warehouse)
+    delivery = loader.load(snapshot, resume=True)
+    if corrections:
+        texts = spark.read.json(corrections, "filename string, line_no bigint, record_text string", mode="FAILFAST")
+    else:
+        texts = realign(delivery, loader.catalog).where("recommended")
+    with Scratch(spark) as scratch:
+        rejects = scratch.pin(with_corrections(read_rejects(loader.store, snapshot), texts))
+        staged = load_rescued(loader.store, loader.catalog, delivery.files, rejects, scratch)
+        release(loader.store, staged, "correction")
+        outcomes = staged.groupBy(F.expr("coalesce(loaded_into, rejection.target) AS target")).agg(
+            F.count("loaded_into").alias("rescued"), F.count("rejection.reason").alias("still_rejected")
+        )
+        counted = outcomes.join(loader.row_counts(), "target", "left").fillna(0)
+        return pin(counted.withColumnRenamed("row_count", "rows_after"))

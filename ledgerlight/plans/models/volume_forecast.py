@@ -43,7 +43,9 @@ def calendar_signals(periods: DataFrame, first_day: date, last_day: date) -> Dat
     )
 
 
-def forecast_days(filings: DataFrame, periods: DataFrame, train_from: date, first_day: date, last_day: date) -> DataFrame:
+def forecast_days(
+    filings: DataFrame, periods: DataFrame, train_from: date, first_day: date, last_day: date
+) -> DataFrame:
     """``actual`` and ``forecast`` for each day from ``first_day`` on. Only earlier days are learnt from."""
     counts = filings.groupBy("filing_date").agg(F.count("*").alias("actual"))
     years_back = F.ceil(F.datediff(F.lit(first_day), "filing_date") / 365.25)
@@ -62,7 +64,9 @@ def forecast_days(filings: DataFrame, periods: DataFrame, train_from: date, firs
     past = days.where("years_back > 0 AND level > 0").withColumn("label", F.expr("actual / level"))
     regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal", weightCol="level")
     model = Pipeline(stages=[CountVectorizer(inputCol="signals", outputCol="features"), regression]).fit(past)
-    return model.transform(future).selectExpr("filing_date", "actual", f"greatest(prediction, 0) * {level}d AS forecast")
+    return model.transform(future).selectExpr(
+        "filing_date", "actual", f"greatest(prediction, 0) * {level}d AS forecast"
+    )
 
 
 def forecast_filing_volume(
@@ -74,4 +78,6 @@ def forecast_filing_volume(
     last_day: date = date(2022, 10, 31),
 ) -> DataFrame:
     """Forecast daily filing counts, to plan imports and to notice missing data."""
-    return forecast_days(*Tables(spark, data_dir).read("filer_filings", "filing_period"), train_from, first_day, last_day)
+    return forecast_days(
+        *Tables(spark, data_dir).read("filer_filings", "filing_period"), train_from, first_day, last_day
+    )

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.labels import TOTAL_TYPE, is_plausible, money_text, total_or_zero
 from ledgerlight.functions.values import MONEY_TYPE
 from ledgerlight.operators.frames import literal_frame, union_all
-from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import top_per_key
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, value_named, with_fields
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_delivery, value_named, with_fields
 from ledgerlight.plans.money.amendments import VERSION, mark_current
 from ledgerlight.plans.money.columns import MONEY_COLUMNS, SOURCES, money_tables
 from ledgerlight.sources.catalog import read_catalog
@@ -34,14 +33,14 @@ def money_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
 
 
 def record_money_cells(records: DataFrame) -> DataFrame:
-    """The same as ``money_cells``, straight from the checked records of an import."""
+    """The same as ``money_cells``, straight from the loadable records of an import."""
     wanted = literal_frame(
         records.sparkSession,
         [(table, SOURCES.index((table, columns[0])), columns) for table, columns in MONEY_COLUMNS.items()],
         "target string, first_source int, money_columns array<string>",
     )
     return (
-        with_fields(records.where("reason IS NULL").join(wanted, "target"))
+        with_fields(records.join(wanted, "target"))
         .selectExpr(
             f"""bigint({value_named("'filing_id'")}) AS filing_id""",
             f"""int({value_named("'amend_id'")}) AS amend_id""",
@@ -151,7 +150,7 @@ def filing_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_filing_amounts(spark: SparkSession, data_dir: str, *, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Sum all money columns of all money tables per filing, straight from a landed snapshot."""
-    records = read_records(spark, data_dir, read_catalog(spark, data_dir), snapshot, list(MONEY_COLUMNS))
+    records = read_delivery(spark, data_dir, read_catalog(spark, data_dir), snapshot, list(MONEY_COLUMNS)).loadable()
     return labelled_sums(current_sums(record_money_cells(records)))
 
 

@@ -19,7 +19,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 # With this many employers tracked, a count is off by at most 0.03% of all rows.
 TRACKED_EMPLOYERS = 10_000
-SKETCH_MERGERS = 256
+SKETCH_MERGERS = 128
 
 
 def contributor_counts(receipts: DataFrame, filings: DataFrame) -> DataFrame:
@@ -44,17 +44,17 @@ def amount_quantiles(receipts: DataFrame) -> DataFrame:
 def frequent_employers(receipts: DataFrame, share: float) -> DataFrame:
     """The employers on at least ``share`` of the receipts that name one, and perhaps some just below."""
     cut = 0.9 * share
-    listed = math.ceil(1 / cut)
-    tracked = max(TRACKED_EMPLOYERS, 40 * listed)
+    tracked = max(TRACKED_EMPLOYERS, math.ceil(40 / cut))
     employers = current_rows(receipts).where("trim(ctrib_emp) != ''").select(folded("ctrib_emp").alias("employer"))
-    # Sketches are merged in two steps, so that no task has to take one from every input partition.
-    partial = employers.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS).groupBy("merger").agg(
-        F.expr(f"approx_top_k_accumulate(employer, {tracked}) AS sketch"), F.count("*").alias("rows")
+    # Sketches are merged into a fixed number first, so that no task takes one from every input partition.
+    merged = employers.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS).groupBy("merger").agg(
+        F.expr(f"approx_top_k(employer, {tracked}, {tracked}) AS counts"), F.count("*").alias("rows")
     )
     return (
-        partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
-        .where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (employer, receipts)", "total_rows")
+        merged.selectExpr("counts", "sum(rows) OVER () AS total_rows")
+        .selectExpr("inline(counts) AS (employer, receipts)", "total_rows")
+        .groupBy("employer")
+        .agg(F.sum("receipts").alias("receipts"), F.max("total_rows").alias("total_rows"))
         .where(F.col("receipts") >= cut * F.col("total_rows"))
     )
 

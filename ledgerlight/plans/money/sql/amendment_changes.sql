@@ -9,7 +9,8 @@ WITH transactions AS (
     GROUP BY filing_id, amend_id
 ), compared AS (
     SELECT s.*, tran_id,
-        max(worth) FILTER (t.amend_id = s.amend_id) AS now, max(worth) FILTER (t.amend_id = previous_amend_id) AS earlier
+        max(worth) FILTER (t.amend_id = s.amend_id) AS now, max(worth) FILTER (t.amend_id = previous_amend_id)
+            AS earlier
     FROM steps s JOIN transactions t ON t.filing_id = s.filing_id AND t.amend_id IN (s.amend_id, previous_amend_id)
     WHERE previous_amend_id IS NOT NULL
     GROUP BY ALL

@@ -1,8 +1,10 @@
 -- uses: committee_transfers
 WITH RECURSIVE links AS (SELECT * FROM committee_transfers WHERE total > 0),
 nodes AS (
-    SELECT filer_id, sum(incoming)::DECIMAL(22, 2) AS received, sum(outgoing)::DECIMAL(22, 2) AS paid, count(*) OVER () AS n
-    FROM (SELECT payee_id AS filer_id, total AS incoming, 0 AS outgoing FROM links UNION ALL SELECT payer_id, 0, total FROM links)
+    SELECT filer_id, sum(incoming)::DECIMAL(22, 2) AS received, sum(outgoing)::DECIMAL(22, 2) AS paid, count(*) OVER ()
+        AS n
+    FROM (SELECT payee_id AS filer_id, total AS incoming, 0 AS outgoing FROM links UNION ALL SELECT payer_id, 0, total
+        FROM links)
     GROUP BY filer_id
 ), scores AS (
     SELECT 0 AS step, filer_id, paid, 1 / n AS score FROM nodes

@@ -1,6 +1,7 @@
 -- uses: current_rcpt, current_expn, current_smry
 SELECT filing_id, table_name, column_name, sum(cell)::DECIMAL(22, 2) AS amount,
-    if(sum(cell) < 0, '$-', '$') || format('{:,}', trunc(abs(sum(cell)))::BIGINT) || right(sum(cell)::TEXT, 3) AS amount_text
+    if(sum(cell) < 0, '$-', '$') || format('{:,}', trunc(abs(sum(cell)))::BIGINT) || right(sum(cell)::TEXT, 3)
+        AS amount_text
 FROM (
     SELECT filing_id, 'expn' AS table_name, 'amount' AS column_name, amount AS cell FROM current_expn
     UNION ALL SELECT filing_id, 'rcpt', 'amount', amount FROM current_rcpt

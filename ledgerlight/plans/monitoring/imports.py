@@ -21,7 +21,7 @@ def current_inventory(recorded: DataFrame) -> DataFrame:
 
 
 def latest_imports(recorded: DataFrame, imports: DataFrame) -> DataFrame:
-    """Each target's latest import of a recorded file. ``diff`` is the share of lines not read, cut to three decimals."""
+    """Each target's latest import of a recorded file. ``diff`` is the share of lines not read, cut to 3 places."""
     attempts = first_per_key(imports, ["filename"], [F.desc("import_dt"), F.desc("pk")])
     pairs = lookup_join(recorded, attempts.select("filename", "num_read", "error_count", "import_dt"), ["filename"])
     return first_per_key(pairs, ["target"], [F.desc("import_dt"), F.desc("filename"), F.desc("pk")]).select(
@@ -51,7 +51,9 @@ def unfinished_imports(recorded: DataFrame, imports: DataFrame) -> DataFrame:
     return (
         current_inventory(recorded.where(is_data_file("filename")))
         .join(attempts, "filename", "left")
-        .selectExpr("filename", state, "coalesce(attempts, 0) AS attempts", "num_lines", "last.num_read", "last.import_dt")
+        .selectExpr(
+            "filename", state, "coalesce(attempts, 0) AS attempts", "num_lines", "last.num_read", "last.import_dt"
+        )
         .where("state IS NOT NULL")
     )
 
@@ -94,7 +96,7 @@ def error_trend(imports: DataFrame) -> DataFrame:
     )
     numbered = row_numbers(with_data, ["target"], ["import_dt", "pk"], "number")
     # The rates are compared by multiplying out, in decimals, so that no quotient is ever cut off.
-    exceeds = f"cast(error_count AS decimal(19)) * earlier_lines > cast(earlier_errors AS decimal(19)) * lines * {SPIKE_FACTOR}"
+    exceeds = f"1BD * error_count * earlier_lines > {SPIKE_FACTOR}BD * earlier_errors * lines"
     return over_neighbours(numbered, ["target"], "number", BASELINE_IMPORTS, baseline).selectExpr(
         "pk",
         "target",
@@ -113,7 +115,8 @@ def import_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the snapshots that the inventory knows, newest first, with their number of tab-separated files."""
     files = Tables(spark, data_dir)["recorded_files"].where("endswith(filename, 'TSV')")
-    snapshots = files.groupBy(snapshot_of("filename").alias("snapshot")).agg(F.count_distinct("filename").alias("files"))
+    snapshot = snapshot_of("filename").alias("snapshot")
+    snapshots = files.groupBy(snapshot).agg(F.count_distinct("filename").alias("files"))
     # There is at most one snapshot per calendar day, so this window stays small.
     position = F.row_number().over(Window.orderBy(F.desc("snapshot")))
     return snapshots.select("snapshot", position.alias("position"), "files").orderBy("position")

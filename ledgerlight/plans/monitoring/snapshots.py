@@ -61,7 +61,7 @@ def growth_verdicts(lines: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     )
     place = ["snapshot", "path", "line_no"]
     later = digests.where(F.col("snapshot").isin(list(snapshots[1:])))
-    earlier = digests.where(F.col("snapshot").isin(list(snapshots[:-1]))).withColumn("snapshot", next_snapshot(snapshots))
+    earlier = digests.withColumn("snapshot", next_snapshot(snapshots)).where("snapshot IS NOT NULL")
     return (
         later.join(earlier.selectExpr(*place, "new AS old", "true AS existed"), place, "full")
         .groupBy("snapshot", "path")

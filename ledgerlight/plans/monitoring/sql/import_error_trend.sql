@@ -6,7 +6,8 @@ WITH imports AS (
 SELECT pk, target, import_dt, error_count / data_lines AS error_rate,
     sum(error_count) OVER earlier / sum(data_lines) OVER earlier AS baseline_rate,
     coalesce(
-        error_count >= 10 AND sum(data_lines) OVER earlier * error_count > sum(error_count) OVER earlier * data_lines * 3,
+        error_count >= 10
+            AND sum(data_lines) OVER earlier * error_count > sum(error_count) OVER earlier * data_lines * 3,
         false
     ) AS spike
 FROM imports

@@ -11,7 +11,7 @@ from ledgerlight.functions.binding import once
 from ledgerlight.functions.labels import folded
 from ledgerlight.operators.frames import stack_tables
 from ledgerlight.operators.joins import lookup_join
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_records, value_named, with_fields
+from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_delivery, value_named, with_fields
 from ledgerlight.plans.money.amendments import VERSION, current_rows
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.sources.catalog import read_catalog
@@ -78,7 +78,8 @@ def broken_links(mentions: DataFrame) -> DataFrame:
 def attach_memos(receipts: DataFrame, memos: DataFrame) -> DataFrame:
     """The current receipts that cite a memo, with its whole text. Only cited memos are put together."""
     key = [*VERSION, "memo_refno"]
-    citing = current_rows(receipts).where("memo_refno IS NOT NULL").select(*VERSION, "line_item", "memo_refno", "amount")
+    lines = receipts.select(*VERSION, "line_item", "memo_refno", "amount")
+    citing = current_rows(lines).where("memo_refno IS NOT NULL")
     pieces = memos.where("text4000 IS NOT NULL").selectExpr(*VERSION, "ref_no AS memo_refno", "line_item", "text4000")
     ordered = "sort_array(collect_list(struct(line_item IS NULL, line_item, text4000))).text4000"
     texts = (
@@ -103,7 +104,7 @@ def import_then_check_memos(
     """Check the memo numbers in a landed snapshot, for every table that the catalogue says can cite a memo."""
     catalog = read_catalog(spark, data_dir)
     sources = catalog.tables_with("memo_refno")
-    loaded = read_records(spark, data_dir, catalog, snapshot, [*sources, MEMO_TABLE]).where("reason IS NULL")
+    loaded = read_delivery(spark, data_dir, catalog, snapshot, [*sources, MEMO_TABLE]).loadable()
     number = value_named(f"if(target = '{MEMO_TABLE}', 'ref_no', 'memo_refno')")
     mentions = with_fields(loaded).selectExpr("target AS table_name", f"{once(number)} AS ref_no").dropna()
     return check_memo_numbers(Warehouse(spark, warehouse), mentions, sources)

@@ -12,7 +12,8 @@ FROM (
     UNION ALL
     SELECT 'filer_filings', 'filer_id', filer_id, filer_id IN (SELECT filer_id FROM filername) FROM filer_filings
     UNION ALL
-    SELECT 'filer_filings', 'period_id', period_id::TEXT, period_id IN (SELECT period_id FROM filing_period) FROM filer_filings
+    SELECT 'filer_filings', 'period_id', period_id::TEXT, period_id IN (SELECT period_id FROM filing_period)
+        FROM filer_filings
     UNION ALL
     SELECT 'filer_filings', 'form_id', form_id, form_id IN (SELECT form_type FROM form_type_names) FROM filer_filings
 )

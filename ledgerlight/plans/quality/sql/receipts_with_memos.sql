@@ -1,6 +1,7 @@
 -- uses: current_rcpt
 WITH memos AS (
-    SELECT filing_id, amend_id, ref_no, count(*) AS n, string_agg(text4000, ' ' ORDER BY line_item, text4000) AS memo_text
+    SELECT filing_id, amend_id, ref_no, count(*) AS n, string_agg(text4000, ' ' ORDER BY line_item, text4000)
+        AS memo_text
     FROM (SELECT DISTINCT filing_id, amend_id, ref_no, line_item, text4000 FROM text_memo WHERE text4000 IS NOT NULL)
     GROUP BY ALL
 )

@@ -2,7 +2,8 @@
 WITH fresh AS (SELECT target, v FROM loaded_records WHERE snapshot = 'data_20221126'),
 chosen AS (
     SELECT v['filer_id'] AS filer_id, v['filing_id']::BIGINT AS filing_id, v['filing_sequence']::INT AS filing_sequence,
-        v['period_id']::BIGINT AS period_id, v['form_id'] AS form_id, v['rpt_start'] AS rpt_start, v['rpt_end'] AS rpt_end
+        v['period_id']::BIGINT AS period_id, v['form_id'] AS form_id, v['rpt_start'] AS rpt_start, v['rpt_end']
+            AS rpt_end
     FROM fresh
     WHERE target = 'filer_filings' AND v['filing_date'] BETWEEN '2022-01-01' AND '2022-12-31'
     QUALIFY row_number() OVER (
@@ -20,7 +21,8 @@ chosen AS (
 ), totals AS (
     SELECT filing_id, sum(amount)::DECIMAL(22, 2) AS amounts_sum,
         string_agg(
-            label || if(amount < 0, ': $-', ': $') || format('{:,}', trunc(abs(amount))::BIGINT) || right(amount::TEXT, 3),
+            label || if(amount < 0, ': $-', ': $') || format('{:,}',
+                trunc(abs(amount))::BIGINT) || right(amount::TEXT, 3),
             '; ' ORDER BY place
         ) AS amounts
     FROM snapshot_filing_amounts JOIN money_columns ON label = table_name || '-' || column_name

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -104,7 +104,9 @@ class Catalog:
         return literal_frame(spark, rows, "target string, position int, column_name string, max_length int")
 
     def lengths(self) -> dict[tuple[str, str], int]:
-        return {(table, c.name): c.max_length for table, columns in self.tables.items() for c in columns if c.max_length}
+        return {
+            (table, c.name): c.max_length for table, columns in self.tables.items() for c in columns if c.max_length
+        }
 
     def widened(self, lengths: Mapping[tuple[str, str], int]) -> Catalog:
         """A copy in which each given varchar ``(table, column)`` has at least the given length."""
@@ -159,7 +161,7 @@ def read_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of a data folder: its ``catalog_lines`` table, or else its ``catalog.txt``."""
     tables = Tables(spark, data_dir)
     if CATALOG_TABLE in tables:
-        return tables[CATALOG_TABLE]
+        return tables.read_as(CATALOG_TABLE, LINE_SCHEMA)
     return text_lines(spark, FileSystem(spark, data_dir).read_text(f"{data_dir}/{CATALOG_FILE}"))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ class LineTable(Landing):
     def __init__(self, tables: Tables):
         self.spark = tables.spark
         self._tables = tables
-        self._lines = self.spark.read.schema(LINE_SCHEMA).parquet(tables.path(LINE_TABLE))
+        self._lines = tables.read_as(LINE_TABLE, LINE_SCHEMA)
 
     def files(self) -> DataFrame:
         return self._lines.where("line_no = 1").select("filename")
@@ -96,13 +97,13 @@ class LandingFolder(Landing):
         self._root = self._fs.absolute(root).rstrip("/")
 
     def files(self) -> DataFrame:
-        return self._listing().select("filename")
+        return self._listing.select("filename")
 
     def lines(self, where: Column) -> DataFrame:
-        return self._read(self._listing().where(where))
+        return self._read(self._listing.where(where))
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        return self._read(self._listing().join(files, "filename", "semi"))
+        return self._read(self._listing.join(files, "filename", "semi"))
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         reader = (
@@ -117,10 +118,15 @@ class LandingFolder(Landing):
         return reader.load(_literal_path(f"{self._root}/data")).select(self._scanned_filename().alias("filename"))
 
     def arrived_lines(self, batch: DataFrame) -> DataFrame:
-        listing = self._listing()
+        listing = self._list_files()
         return self._read(listing.join(batch, "filename", "semi").unionByName(listing.where("size = 0")))
 
+    @cached_property
     def _listing(self) -> DataFrame:
+        """Listed once, so that all steps of a job agree on what has landed."""
+        return self._list_files()
+
+    def _list_files(self) -> DataFrame:
         found = (
             (file.path.removeprefix(f"{self._root}/"), file.size, EPOCH + timedelta(milliseconds=file.modified_ms))
             for file in self._fs.walk(f"{self._root}/data")

@@ -22,20 +22,24 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._folder = data_dir.rstrip("/")
-        entries = FileSystem(spark, data_dir).names(data_dir)
-        self._plain = [name.removesuffix(SUFFIX) for name in entries if name.endswith(SUFFIX)]
+        self._entries = FileSystem(spark, data_dir).names(data_dir)
+        self._plain = [name.removesuffix(SUFFIX) for name in self._entries if name.endswith(SUFFIX)]
 
     @cached_property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self._folder)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._plain or name in self._warehouse
+        return name in self._plain or (name in self._entries and name in self._warehouse)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)) if name in self._plain else self._warehouse.read(name)
+        return self.spark.read.parquet(self._path(name)) if name in self._plain else self._warehouse.read(name)
 
-    def path(self, name: str) -> str:
+    def read_as(self, name: str, schema: str) -> DataFrame:
+        """A table whose columns are known, which saves looking them up."""
+        return self.spark.read.schema(schema).parquet(self._path(name)) if name in self._plain else self[name]
+
+    def _path(self, name: str) -> str:
         return f"{self._folder}/{name}{SUFFIX}"
 
     def read(self, *names: str) -> list[DataFrame]:

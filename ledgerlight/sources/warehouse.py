@@ -61,20 +61,24 @@ class Warehouse:
         self.spark = spark
         self._fs = FileSystem(spark, root)
         self.root = self._fs.absolute(root)
+        self._last_seen: dict[str, Version] = {}
 
     def __contains__(self, table: str) -> bool:
-        return bool(self._version_files(table))
+        return self._fs.exists(self._version_file(table, 1))
 
     def tables(self) -> list[str]:
         return [name for name in self._fs.names(self.root) if "." not in name and name in self]
 
     def version(self, table: str) -> Version:
         """The table's current version; number 0 if it was never written."""
-        files = self._version_files(table)
-        if not files:
-            return Version()
-        stored = json.loads(self._fs.read_text(f"{self.root}/{table}/_versions/{files[-1]}"))
-        return Version(stored["number"], StructType.fromJson(stored["schema"]), stored["parts"], stored["notes"])
+        seen = self._last_seen.get(table, Version())
+        if self._fs.exists(self._version_file(table, seen.number + 1)):
+            files = self._fs.names(f"{self.root}/{table}/_versions")
+            number = max(int(name.removesuffix(".json")) for name in files if name.endswith(".json"))
+            stored = json.loads(self._fs.read_text(self._version_file(table, number)))
+            seen = Version(number, StructType.fromJson(stored["schema"]), stored["parts"], stored["notes"])
+            self._last_seen[table] = seen
+        return seen
 
     def note(self, table: str, name: str, default: Any = None) -> Any:
         return self.version(table).notes.get(name, default)
@@ -102,9 +106,10 @@ class Warehouse:
         folders = [f"{self.root}/{table}/{name}" for table in tables for name in self.version(table).parts.values()]
         if not folders:
             return literal_frame(self.spark, [], "table_name string, row_count bigint")
-        table_name = F.regexp_extract("_metadata.file_path", r".*/([^/]+)/[0-9a-f]{32}/", 1)
-        files = self.spark.read.schema(StructType()).option("recursiveFileLookup", True).parquet(*folders)
-        return files.groupBy(table_name.alias("table_name")).agg(F.count("*").alias("row_count"))
+        rows = self.spark.read.schema(StructType()).option("recursiveFileLookup", True).parquet(*folders)
+        files = rows.groupBy(F.col("_metadata.file_path").alias("path")).count()
+        table_name = F.regexp_extract("path", r".*/([^/]+)/[0-9a-f]{32}/", 1)
+        return files.groupBy(table_name.alias("table_name")).agg(F.sum("count").alias("row_count"))
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of earlier versions and abandoned drafts, for whoever looks after retention."""
@@ -188,9 +193,10 @@ class Warehouse:
             rows = others.unionByName(changes)
         self.publish_parts(self.write_parts(table, rows, bucket), buckets=buckets)
 
-    def _version_files(self, table: str) -> list[str]:
-        return [name for name in self._fs.names(f"{self.root}/{table}/_versions") if name.endswith(".json")]
+    def _version_file(self, table: str, number: int) -> str:
+        return f"{self.root}/{table}/_versions/{number:08d}.json"
 
     def _commit(self, table: str, version: Version) -> None:
-        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        self._fs.create_text(f"{self.root}/{table}/_versions/{version.number:08d}.json", text)
+        text = json.dumps({"schema": version.schema.jsonValue(), "parts": version.parts, "notes": version.notes})
+        self._fs.create_text(self._version_file(table, version.number), text)
+        self._last_seen[table] = version

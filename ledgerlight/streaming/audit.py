@@ -59,5 +59,9 @@ def stream_import_runs(
     """Group arriving audit rows into import runs, with each run's size and errors. A late row may merge two runs."""
     store = Warehouse(spark, warehouse)
     slots = running_slots(Tables(spark, data_dir).stream("file_imports", files_per_batch))
-    run_stream(slots, store, IMPORT_RUNS, lambda batch, _: store.replace(IMPORT_RUNS, runs_of_slots(batch)), "complete", every)
+
+    def handle(all_slots: DataFrame, number: int) -> None:
+        store.replace(IMPORT_RUNS, runs_of_slots(all_slots))
+
+    run_stream(slots, store, IMPORT_RUNS, handle, every, "complete")
     return store.read(IMPORT_RUNS) if IMPORT_RUNS in store else runs_of_slots(literal_frame(spark, [], slots.schema))

@@ -26,7 +26,9 @@ def running_latest_names(names: DataFrame) -> DataFrame:
     """Each filer's newest name, as the minimum of a struct that sorts newest first and nulls last."""
     ties = ", ".join(f"{column} IS NULL, {column}" for column in NAME_AND_PLACE)
     newest = F.expr(f"min(struct(effect_dt IS NULL, -unix_date(effect_dt), {ties}, effect_dt)) AS newest")
-    return name_cards(names.where("filer_id IS NOT NULL").groupBy("filer_id").agg(newest).select("filer_id", "newest.*"))
+    return name_cards(
+        names.where("filer_id IS NOT NULL").groupBy("filer_id").agg(newest).select("filer_id", "newest.*")
+    )
 
 
 def stream_daily_form_counts(

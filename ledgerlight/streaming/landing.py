@@ -71,8 +71,9 @@ def stream_import_files(
     def handle(batch: DataFrame, number: int) -> None:
         append_files(store, catalog, landing.arrived_lines(batch), number + 1)
 
-    run_stream(landing.arrivals(files_per_batch), store, "import_files", handle, every=every)
-    return Audit(store).attempts().select(snapshot_of("filename").alias("snapshot"), "filename", "target", "status", *COUNTS)
+    run_stream(landing.arrivals(files_per_batch), store, "import_files", handle, every)
+    attempts = Audit(store).attempts().withColumn("snapshot", snapshot_of("filename"))
+    return attempts.select("snapshot", "filename", "target", "status", *COUNTS)
 
 
 def stream_new_lines(
@@ -89,5 +90,5 @@ def stream_new_lines(
     def handle(batch: DataFrame, number: int) -> None:
         append_new_lines(store, landing.arrived_lines(batch), f"batch-{number}")
 
-    run_stream(landing.arrivals(files_per_batch), store, SEEN_LINES, handle, every=every)
+    run_stream(landing.arrivals(files_per_batch), store, SEEN_LINES, handle, every, pinned=False)
     return store.read_or_empty(SEEN_LINES, SEEN_SCHEMA).drop("content")

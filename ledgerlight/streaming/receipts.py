@@ -15,6 +15,7 @@ from ledgerlight.streaming.runner import run_stream
 
 VERSION_TOTALS = "receipt_version_totals"
 FILING_TOTALS = "receipt_totals"
+FILING_TOTALS_SCHEMA = f"filing_id bigint, max_amend_id int, receipts bigint, total {TOTAL_TYPE}"
 MEMO_PAIRS = "receipt_memo_pairs"
 
 
@@ -67,8 +68,8 @@ def stream_filing_amounts(
         affected = store.read(VERSION_TOTALS).join(changed, "filing_id", "semi")
         store.upsert(FILING_TOTALS, current_totals(affected), ["filing_id"])
 
-    run_stream(versions, store, FILING_TOTALS, handle, "update", every)
-    return store.read_or_empty(FILING_TOTALS, f"filing_id bigint, max_amend_id int, receipts bigint, total {TOTAL_TYPE}")
+    run_stream(versions, store, FILING_TOTALS, handle, every, "update")
+    return store.read_or_empty(FILING_TOTALS, FILING_TOTALS_SCHEMA)
 
 
 def stream_receipt_memo_pairs(
@@ -86,5 +87,9 @@ def stream_receipt_memo_pairs(
     pairs = pair_with_memos(tables.stream("rcpt", files_per_batch), tables.stream("text_memo", files_per_batch), salts)
     if MEMO_PAIRS not in store:
         store.annotate(MEMO_PAIRS, pairs.schema, salts=salts)
-    run_stream(pairs, store, MEMO_PAIRS, lambda batch, number: store.put(MEMO_PAIRS, f"batch-{number}", batch), every=every)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        store.put(MEMO_PAIRS, f"batch-{number}", batch)
+
+    run_stream(pairs, store, MEMO_PAIRS, handle, every, pinned=False)
     return store.read(MEMO_PAIRS)

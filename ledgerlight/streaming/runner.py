@@ -15,19 +15,20 @@ def run_stream(
     store: Warehouse,
     name: str,
     handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
     every: str | None = None,
+    mode: str = "append",
+    pinned: bool = True,
 ) -> None:
     """Pass each batch and its number to ``handle``, going on from where the stream ``name`` last stopped.
 
     The stream ends when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     After a crash Spark offers the last batch again under the same number, so ``handle`` must store it
-    in a way that can be repeated. Batches are pinned, so ``handle`` may read them as often as it needs.
+    in a way that can be repeated. Unless a batch is ``pinned``, ``handle`` should read it only once.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with Scratch(store.spark) as scratch:
-            handle(scratch.pin(batch), number)
+            handle(scratch.pin(batch) if pinned else batch, number)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -40,5 +41,5 @@ def run_stream(
 
 def upsert_stream(updates: DataFrame, store: Warehouse, table: str, keys: list[str], every: str | None) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate with one row per ``keys``, and return it."""
-    run_stream(updates, store, table, lambda batch, _: store.upsert(table, batch, keys), "update", every)
+    run_stream(updates, store, table, lambda batch, _: store.upsert(table, batch, keys), every, "update")
     return store.read_or_empty(table, updates.schema)

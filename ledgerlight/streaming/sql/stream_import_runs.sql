@@ -6,6 +6,7 @@ WITH marked AS (
     SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY snapshot ORDER BY import_dt) AS run FROM marked
 )
 SELECT snapshot, min(import_dt) AS started_at, max(import_dt) AS last_file_at, count(*) AS attempts,
-    count(*) FILTER (num_read = 0) AS zero_reads, sum(num_read)::BIGINT AS num_read, sum(error_count)::BIGINT AS error_count
+    count(*) FILTER (num_read = 0) AS zero_reads, sum(num_read)::BIGINT AS num_read, sum(error_count)::BIGINT
+        AS error_count
 FROM numbered
 GROUP BY snapshot, run

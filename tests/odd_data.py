@@ -97,7 +97,10 @@ FIELDS = {
     ),
     "date": (
         ["7/4/2022 12:00:00 AM", "07/04/2022", "12/31/2021"],
-        ["", "13/1/2020", "2/30/2020", "1/1/0000", "1/1/20201", " 1/1/2020", "2022-03-04", " 2022-03-04\xa0", "2022-3-4", " "],
+        [
+            "", " ", "13/1/2020", "2/30/2020", "1/1/0000", "1/1/20201", " 1/1/2020",
+            "2022-03-04", " 2022-03-04\xa0", "2022-3-4",
+        ],
     ),
     "text": (["", "", "", "1", "Y", "N"], [" ", '"', "\\", "é", "𠮷" * 3, "x" * 21, "x" + " " * 300, "a\rb", "x" * 250]),
 }
@@ -141,10 +144,9 @@ def _record(random: Random, table: str, columns: list[tuple[str, str]]) -> bytes
     elif fault == 9:
         pieces = [fields[: random.randrange(len(fields))]]
     garbage = b"\xe2" if random.random() < 0.03 else b""
-    return b"".join(
-        random.choice([b""] * 9 + [b"\r"]) + "\t".join(piece).encode() + garbage + random.choice([b"\n", b"\r\n", b"\r\r\n"])
-        for piece in pieces
-    )
+    starts, ends = [b""] * 9 + [b"\r"], [b"\n", b"\r\n", b"\r\r\n"]
+    texts = ("\t".join(piece).encode() + garbage for piece in pieces)
+    return b"".join(random.choice(starts) + text + random.choice(ends) for text in texts)
 
 
 def landed_files(source: Path, random: Random) -> dict[str, bytes]:
@@ -154,17 +156,20 @@ def landed_files(source: Path, random: Random) -> dict[str, bytes]:
         columns = list(catalog[table])
         if drift == "swapped":
             columns[1], columns[19] = columns[19], columns[1]
-        columns = {"missing": columns[:-1], "repeated": columns + columns[:1], "unknown": [*columns, ("pk", "int")]}.get(
-            drift, columns
+        drifted = {"missing": columns[:-1], "repeated": columns + columns[:1], "unknown": [*columns, ("pk", "int")]}
+        columns = drifted.get(drift, columns)
+        header = "\t".join(name.upper() for name, _ in columns).encode() + (
+            b"\xff\n" if drift == "undecodable" else b"\r\n"
         )
-        header = "\t".join(name.upper() for name, _ in columns).encode() + (b"\xff\n" if drift == "undecodable" else b"\r\n")
         records = [_record(random, table, columns) for _ in range(70)]
         for snapshot in SNAPSHOTS:
             content = header + b"".join(records)
             files[f"data/{snapshot}/{path}"] = content[:-1] if random.random() < 0.3 else content
             if random.random() < 0.5:
                 records = [record for record in records if random.random() < 0.9]
-            records += random.sample(records, 3) + [_record(random, table, columns) for _ in range(random.choice([0, 5]))]
+            records += random.sample(records, 3) + [
+                _record(random, table, columns) for _ in range(random.choice([0, 5]))
+            ]
     first, second, third = (f"data/{snapshot}" for snapshot in SNAPSHOTS)
     del files[f"{second}/DATA/CVR_REGISTRATION_CD.TSV"]
     return files | {
@@ -202,7 +207,9 @@ def _audit_tables(random: Random, landed: list[str]) -> dict[str, list[dict]]:
             "filename": random.choice(names[3:]),
             "num_read": random.choice([0, 1, 4, 997, 1000]),
             "error_count": random.choice([0, 0, 1, 3, 10, 90]),
-            "import_dt": datetime(2020, 1, 1) + timedelta(minutes=15 * random.randrange(30), seconds=random.randrange(2)),
+            "import_dt": datetime(2020, 1, 1) + timedelta(
+                minutes=15 * random.randrange(30), seconds=random.randrange(2)
+            ),
         }
         for pk in random.sample(range(200), 90)
     ]
@@ -220,10 +227,14 @@ def write_odd_tables(source: Path, folder: Path, seed: int) -> None:
         for number, line in enumerate(io.BytesIO(content).readlines() or [b""], 1)
     ]
     for name, (size, pools) in POOLS.items():
-        rows = [{key: random.choice(pool) for key, pool in pools.items() if random.random() > 0.08} for _ in range(size)]
+        rows = [
+            {key: random.choice(pool) for key, pool in pools.items() if random.random() > 0.08} for _ in range(size)
+        ]
         tables[name] = rows + random.sample(rows, size // 10) + [{}]
     for name, rows in tables.items():
         random.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(source / f"{name}.parquet")), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rows, pq.read_schema(source / f"{name}.parquet")), folder / f"{name}.parquet"
+        )
     for name in ("catalog_lines", "filing_period", "form_type_names"):
         shutil.copyfile(source / f"{name}.parquet", folder / f"{name}.parquet")

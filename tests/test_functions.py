@@ -53,7 +53,12 @@ def test_repairs_keep_filled_fields_and_never_undershoot(evaluate):
 @pytest.mark.parametrize(
     ("kind", "free_length", "loaded", "rejected"),
     [
-        (Kind.INTEGER, 0, {" 7\xa0": 7, "-007": -7, "-": None, " ": None, "2147483648": None}, ["12a", "+1", "1.0", "٣"]),
+        (
+            Kind.INTEGER,
+            0,
+            {" 7\xa0": 7, "-007": -7, "-": None, " ": None, "2147483648": None},
+            ["12a", "+1", "1.0", "٣"],
+        ),
         (
             Kind.MONEY,
             0,

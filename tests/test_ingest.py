@@ -1,6 +1,7 @@
 """What the import jobs store, and how they behave when run again or stopped. All file contents are made up."""
 
 import hashlib
+import json
 from datetime import date
 from decimal import Decimal
 from random import Random
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.cli import main
 from ledgerlight.operators.frames import literal_frame
-from ledgerlight.plans import ingest, money, monitoring, refresh
+from ledgerlight.plans import ingest, models, money, monitoring, refresh
 from ledgerlight.plans.ingest.audit import Audit
 from ledgerlight.plans.ingest.inventory import file_digests
 from ledgerlight.plans.ingest.knitting import knit_records
@@ -90,7 +91,9 @@ def test_pieces_are_knit_from_the_top_across_blocks(spark):
         if widths[at] != 10:
             expected.append((at + 2, paired, 10 if paired else widths[at]))
         at += 1 + paired
-    records = knit_records(literal_frame(spark, lines, "filename string, line_no long, line_bytes binary"), block_rows=5)
+    records = knit_records(
+        literal_frame(spark, lines, "filename string, line_no long, line_bytes binary"), block_rows=5
+    )
     assert bag((row.line_no, row.knit, row.text.count("\t") + 1) for row in records.collect()) == bag(expected)
 
 
@@ -144,13 +147,15 @@ def test_tables_published_before_a_crash_are_not_loaded_again(store, run, crash_
 
 def test_a_table_that_cannot_be_written_does_not_stop_the_others(store, run, crash_before):
     crash_before("filers", lambda: run(ingest.import_snapshot, snapshot=FIRST), OSError)
-    assert bag(store.read("file_imports").select("target", "status")) == bag([("filers", "started"), ("rcpt", "loaded")])
+    statuses = store.read("file_imports").select("target", "status")
+    assert bag(statuses) == bag([("filers", "started"), ("rcpt", "loaded")])
 
 
 def test_incremental_tables_equal_a_full_import_even_after_a_stop(spark, landing, store, run, crash_before, tmp_path):
     run(ingest.incremental_import)
     respelt = "01|0|1|T1|Ames |07/04/2021|12.50\n"
-    land(landing, SECOND, {"DATA/RCPT_CD.TSV": HEADER + AMES + respelt + "2|0|1||||\n", "DATA/FILERS_CD.TSV": "FILER_ID\n2\n1"})
+    receipts = HEADER + AMES + respelt + "2|0|1||||\n"
+    land(landing, SECOND, {"DATA/RCPT_CD.TSV": receipts, "DATA/FILERS_CD.TSV": "FILER_ID\n2\n1"})
     crash_before("applied_snapshots", lambda: run(ingest.incremental_import), skip=1)
     log = run(ingest.incremental_import).where(F.col("snapshot") == SECOND)
     assert bag(log.drop("snapshot")) == bag([("rcpt", 1, 2, 3), ("filers", 0, 0, 2)])
@@ -183,6 +188,27 @@ def test_widening_rescues_each_record_once(spark, landing, store, run, crash_bef
     assert lengths == [5, 10]
 
 
+def test_corrected_records_leave_the_quarantine_once(store, run, tmp_path):
+    texts = {7: "1\t0\t4\tT4\tDunn\tlater\t5", 8: "1\t0\t9\t\t\t\t1", 2: "a line that was never rejected"}
+    corrections = tmp_path / "corrections.json"
+    name = f"data/{FIRST}/DATA/RCPT_CD.TSV"
+    corrections.write_text(
+        "\n".join(json.dumps({"filename": name, "line_no": n, "record_text": text}) for n, text in texts.items())
+    )
+    for rescued in (1, 0):
+        report = run(models.reload_corrected_records, snapshot=FIRST, corrections=str(corrections))
+        assert bag(report) == bag([("rcpt", rescued, 2, 5)])
+    assert 9 in column(store.read("rcpt"), "line_item")
+
+
+def test_learnt_corrections_neither_lose_nor_double_a_record(spark, medium_dir, store):
+    report = models.reload_corrected_records(spark, medium_dir, warehouse=store.root)
+    audit = store.read("file_imports").groupBy("target").sum("error_count", "rows_loaded")
+    before = report.selectExpr("target", "rescued + still_rejected", "rows_after - rescued")
+    assert bag(before) == bag(row for row in audit.collect() if row[1])
+    assert sum(column(report, "rescued")) > 0 and store.read("rejects").count() == sum(column(report, "still_rejected"))
+
+
 def test_the_inventory_records_each_file_once(spark, landing, store, run):
     assert sorted(column(run(ingest.inventory_landed_files), "pk")) == [1, 2]
     land(landing, SECOND, {"DATA/RCPT_CD.TSV": "", "notes.txt": "x"})

@@ -112,7 +112,7 @@ def test_damaged_records_are_realigned(spark, medium_dir):
         rows.append((line.filename, line.line_no, b"\t".join(fields)))
 
     damaged = literal_frame(spark, rows, "filename string, line_no long, line_bytes binary")
-    proposals = [row for row in realign(Delivery.of(damaged, catalog).checked(), catalog).collect() if row[1] in originals]
+    proposals = [row for row in realign(Delivery.of(damaged, catalog), catalog).collect() if row[1] in originals]
     right = [row.record_text == originals[row.line_no] for row in proposals]
     recommended = [is_right for row, is_right in zip(proposals, right) if row.recommended]
     assert len(proposals) > 80 and np.mean(right) >= 0.9

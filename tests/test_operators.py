@@ -25,7 +25,9 @@ def groups_of(edges):
 def test_row_numbers_run_through_a_hot_key_and_its_copies(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", "cold", None]), random.choice([5, 5, random.randrange(99)])) for _ in range(900)]
+    rows = [
+        (random.choice(["hot", "hot", "cold", None]), random.choice([5, 5, random.randrange(99)])) for _ in range(900)
+    ]
     numbered = ranking.row_numbers(literal_frame(spark, rows, "key string, x int"), ["key"], [F.desc("x")], "n")
     by_key = {key: sorted((x for k, x in rows if k == key), reverse=True) for key, _ in rows}
     assert bag(numbered) == bag((key, x, n) for key, xs in by_key.items() for n, x in enumerate(xs, 1))
@@ -34,7 +36,9 @@ def test_row_numbers_run_through_a_hot_key_and_its_copies(spark, configure):
 
 def test_running_totals_and_neighbours_cross_blocks(spark):
     xs = Random(2).choices(range(-9, 10), k=50)
-    rows = literal_frame(spark, [(key, n, x) for key in ("a", None) for n, x in enumerate(xs, 1)], "k string, n int, x int")
+    rows = literal_frame(
+        spark, [(key, n, x) for key in ("a", None) for n, x in enumerate(xs, 1)], "k string, n int, x int"
+    )
     block, x = F.expr("n div 7"), F.col("x")
 
     def expected(results):
@@ -60,7 +64,8 @@ def test_rows_are_repeated_in_lots(spark):
 def test_null_keys_match_only_on_request(spark, nulls_match, found):
     rows = literal_frame(spark, [(1,), (None,), (0,)], "k int")
     lookup = literal_frame(spark, [(1, "one"), (None, "null")], "k int, v string")
-    assert bag(joins.lookup_join(rows, lookup, ["k"], "left", nulls_match)) == bag([(1, "one"), (None, found), (0, None)])
+    joined = joins.lookup_join(rows, lookup, ["k"], "left", nulls_match)
+    assert bag(joined) == bag([(1, "one"), (None, found), (0, None)])
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(100_000, "BroadcastHashJoin"), (10_000, "SortMergeJoin")])
@@ -72,7 +77,9 @@ def test_a_lookup_is_broadcast_only_below_its_measured_size(spark, configure, li
 
 def test_joins_by_day(spark):
     random, start = Random(4), date(2020, 1, 1)
-    asked, known = ({(random.choice("ab"), start + timedelta(random.randrange(90))) for _ in range(n)} for n in (80, 12))
+    asked, known = (
+        {(random.choice("ab"), start + timedelta(random.randrange(90))) for _ in range(n)} for n in (80, 12)
+    )
     days, events = (literal_frame(spark, rows, "k string, day date") for rows in (asked, known))
 
     def last(key, day):
@@ -84,7 +91,8 @@ def test_joins_by_day(spark):
 
     as_of = joins.as_of_join(days, events.withColumn("v", F.col("day")), ["k"], "day", "v")
     assert bag(as_of) == bag((*row, last(*row)) for row in asked)
-    assert bag(joins.nearest_day_join(days, events, ["k"], "day", 4, "v")) == bag((*row, nearest(*row)) for row in asked)
+    near = joins.nearest_day_join(days, events, ["k"], "day", 4, "v")
+    assert bag(near) == bag((*row, nearest(*row)) for row in asked)
 
 
 @pytest.mark.parametrize("at_least", [1, 2, 5])
@@ -109,7 +117,9 @@ def test_typo_links_connect_exactly_the_texts_one_edit_apart(spark):
         gaps = [{(t[:i], t[i + cut :]) for i in range(len(t) + 1) for cut in (0, 1)} for t in (a, b)]
         return bool(gaps[0] & gaps[1])
 
-    texts = literal_frame(spark, [(*row, number) for number, row in enumerate(rows)], "scope string, t string, node int")
+    texts = literal_frame(
+        spark, [(*row, number) for number, row in enumerate(rows)], "scope string, t string, node int"
+    )
     expected = [(i, j) for (i, a), (j, b) in combinations(enumerate(rows), 2) if a[0] == b[0] and one_edit(a[1], b[1])]
     assert groups_of(pairs.typo_links(texts, "scope", "t", "node").collect()) == groups_of(expected)
 
@@ -147,7 +157,9 @@ def test_long_chains_are_told_from_loops(spark):
     rooted = [("a", n, n - 1 if n else None) for n in range(70)]
     dangling = [("b", n, n + 1) for n in range(40)]
     looped = [("c", n, n + 1 if n < 50 else 30) for n in range(51)] + [("c", 99, 99)]
-    chains = graph.trace_roots(literal_frame(spark, rooted + dangling + looped, "k string, node int, parent int"), ["k"])
+    chains = graph.trace_roots(
+        literal_frame(spark, rooted + dangling + looped, "k string, node int, parent int"), ["k"]
+    )
     assert bag(chains) == bag([
         *(("a", n, "rooted", 0, n) for n in range(1, 70)),
         *((k, n, "dangling", None, None) for k, n, _ in dangling),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.plans import identity, money
-from ledgerlight.plans.ingest.records import read_records
+from ledgerlight.plans.ingest.records import read_delivery
 from ledgerlight.plans.money.amendments import current_rows, current_rows_by_filer
 from ledgerlight.sources.catalog import read_catalog
 from tests.helpers import executed_plan
@@ -24,7 +24,9 @@ def hot_rows(spark, configure):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     })
     return spark.range(90_000).selectExpr(
-        "if(id % 3 = 0, 1, nullif(id % 5000, 7)) AS filing_id", "nullif(id % 3, 2) AS amend_id", "sha1(string(id)) AS text"
+        "if(id % 3 = 0, 1, nullif(id % 5000, 7)) AS filing_id",
+        "nullif(id % 3, 2) AS amend_id",
+        "sha1(string(id)) AS text",
     )
 
 
@@ -51,7 +53,7 @@ def test_sums_read_only_their_columns_and_join_nothing(spark, small_dir):
 
 def test_records_are_checked_in_the_jvm_with_the_snapshot_pushed_down(spark, configure, small_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    records = read_records(spark, small_dir, read_catalog(spark, small_dir), "data_20221126")
-    plan = executed_plan(records.where("reason IS NOT NULL").select("line_no"))
+    delivery = read_delivery(spark, small_dir, read_catalog(spark, small_dir), "data_20221126")
+    plan = executed_plan(delivery.loadable().select("line_no"))
     assert "StringStartsWith(filename,data/data_20221126/)" in plan
     assert plan.count("regexp_instr") == 1 and not re.search("Python|Arrow|NestedLoop|Cartesian", plan)

@@ -49,7 +49,8 @@ def test_current_rows_are_stored_whole(spark, odd_dir, store):
 
 
 def test_cited_memo_numbers_are_stored(spark, odd_dir, store):
-    assert quality.memo_ref_check(spark, odd_dir, warehouse=store.root).first().target == store.read("memo_refs").count()
+    check = quality.memo_ref_check(spark, odd_dir, warehouse=store.root).first()
+    assert check.target == store.read("memo_refs").count()
 
 
 def test_changed_lines_are_stored_with_their_content(spark, odd_dir, store):

@@ -16,8 +16,9 @@ from tests.helpers import bag, column, land
 
 def test_a_folder_is_read_byte_for_byte_in_line_order(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 64})
+    many_lines = b"".join(b"%d\t%s\r\r\n" % (n, b"x" * (n % 17)) for n in range(1500))
     files = {
-        "DATA/LONG_CD.TSV": b"".join(b"%d\t%s\r\r\n" % (n, b"x" * (n % 17)) for n in range(1500)) + b"y" * 2000 + b"\nend",
+        "DATA/LONG_CD.TSV": many_lines + b"y" * 2000 + b"\nend",
         "DATA/MARKED_CD.TSV": b"\xef\xbb\xbfA\n\n\xff\rb\n",
         "DATA/MARKED_OPEN_CD.TSV": b"\xef\xbb\xbfA\nb",
         "DATA/ONLY_MARK_CD.TSV": b"\xef\xbb\xbf",
