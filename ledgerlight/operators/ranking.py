@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -105,19 +105,18 @@ def over_neighbours(
     keys: Sequence[str],
     number: str,
     reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    steps: Sequence[Callable[[WindowSpec], dict[str, Column]]],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` places up or down a key's positive row ``number``.
 
     The window runs over blocks of rows instead of whole keys. Rows near the edge of a block are
-    lent to the next one and dropped there afterwards.
+    lent to the next one and dropped there afterwards. Each of ``steps`` makes columns from the window,
+    and may use those of the steps before it.
     """
     blocks = f"sequence(greatest(`{number}` - {reach}, 0) div {block_rows}, (`{number}` + {reach}) div {block_rows})"
     window = Window.partitionBy(*keys, "_near").orderBy(number)
-    return (
-        rows.selectExpr("*", f"explode({blocks}) AS _near")
-        .withColumns(dict(columns(window)))
-        .where(f"_near = `{number}` div {block_rows}")
-        .drop("_near")
-    )
+    rows = rows.selectExpr("*", f"explode({blocks}) AS _near")
+    for step in steps:
+        rows = rows.withColumns(step(window))
+    return rows.where(f"_near = `{number}` div {block_rows}").drop("_near")

@@ -52,13 +52,12 @@ def plain(text: str) -> str:
 def describe_contributors(receipts: DataFrame) -> DataFrame:
     """Each receipt with its contributor's plain ``name``, ``given_id`` and ``clues``, hashed together as ``profile``.
 
-    Clues run from the strongest to the weakest: zip code, employer, and town with occupation. A suffix is
-    part of each, which keeps a junior apart from a parent of the same name.
+    Clues run from the strongest to the weakest: zip code, employer, and town with occupation.
     """
     clues = f"""array_compact(array(
-        'zip|' || zip5 || '|' || nams,
-        if(emp IN {NO_EMPLOYER}, null, 'employer|' || emp || '|' || nams),
-        if(city = '', null, 'town|' || city || '|' || occ || '|' || nams)
+        'zip|' || zip5,
+        if(emp IN {NO_EMPLOYER}, null, 'employer|' || emp),
+        if(city = '', null, 'town|' || city || '|' || occ)
     ))"""
     return (
         spread(receipts, *RECEIPT)
@@ -67,9 +66,10 @@ def describe_contributors(receipts: DataFrame) -> DataFrame:
             "trim(cmte_id) AS given_id",
             f"nullif({plain('ctrib_naml')}, '') || ',' || {plain('ctrib_namf')} AS name",
             "regexp_substr(ctrib_zip4, '[0-9]{5}') AS zip5",
-            *(f"{plain(f'ctrib_{column}')} AS {column}" for column in ("nams", "emp", "city", "occ")),
+            "nullif(lower(btrim(ctrib_nams, ' .')), '') AS suffix",
+            *(f"{plain(f'ctrib_{column}')} AS {column}" for column in ("emp", "city", "occ")),
         )
-        .selectExpr(*RECEIPT, "given_id", "name", f"{clues} AS clues")
+        .selectExpr(*RECEIPT, "given_id", "name", "suffix", f"{clues} AS clues")
         .withColumn("profile", F.xxhash64("name", F.lit("|"), "given_id", F.lit("|"), "clues"))
     )
 
@@ -91,10 +91,12 @@ def contributor_profiles(described: DataFrame, names: DataFrame) -> DataFrame:
         *(F.any_value(column).alias(column) for column in ("name", "given_id", "clues")),
         F.expr("max(concat_ws(', ', nullif(trim(ctrib_naml), ''), nullif(trim(ctrib_namf), ''))) AS shown"),
         F.count("*").alias("receipts"),
+        F.expr("struct(min(suffix) AS low, max(suffix) AS high) AS suffixes"),
     )
     return (
         lookup_join(lookup_join(profiles, by_id, ["given_id"], "left"), by_name, ["name"], "left")
-        .selectExpr("profile", "name", "clues", "shown", "receipts", "coalesce(filer_by_id, filer_by_name) AS filer_id")
+        .withColumn("filer_id", F.coalesce("filer_by_id", "filer_by_name"))
+        .drop("given_id", "filer_by_id", "filer_by_name")
         .where("name IS NOT NULL OR filer_id IS NOT NULL")
         .withColumn("node", F.expr("if(filer_id IS NULL, xxhash64(name, get(clues, 0)), xxhash64('filer', filer_id))"))
     )
@@ -121,7 +123,9 @@ def resolve_identities(receipts: DataFrame, names: DataFrame) -> DataFrame:
     """Every receipt with the identity of its contributor; null if it names nobody.
 
     ``identity_name`` is the name in the identity's most used profile, ``identity_filer_id`` its
-    registration, if it is a filer, and ``identity_receipts`` its rows in all amendments.
+    registration, if it is a filer, and ``identity_receipts`` its rows in all amendments. People often
+    leave out a suffix, so it separates nobody; ``mixed_suffixes`` marks the identities that have been given
+    different ones, such as Jr and Sr, and may be two relatives.
     """
     described = pin(describe_contributors(receipts))
     profiles = pin(contributor_profiles(described, names))
@@ -131,6 +135,7 @@ def resolve_identities(receipts: DataFrame, names: DataFrame) -> DataFrame:
         F.expr("min(struct(name IS NULL, -receipts, shown)).shown AS identity_name"),
         F.min("filer_id").alias("identity_filer_id"),
         F.sum("receipts").alias("identity_receipts"),
+        F.expr("coalesce(min(suffixes.low) != max(suffixes.high), false) AS mixed_suffixes"),
     )
     resolved = lookup_join(members.select("profile", "component"), identities, ["component"], "left")
     return lookup_join(described, resolved, ["profile"], "left").select(*RECEIPT, *identities.columns[1:])

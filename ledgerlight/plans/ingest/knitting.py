@@ -11,6 +11,7 @@ from ledgerlight.functions.binding import once
 from ledgerlight.functions.lines import TAB, count_fields, line_text
 from ledgerlight.functions.paths import is_named
 from ledgerlight.operators.ranking import BLOCK_ROWS, over_neighbours, running_max
+from ledgerlight.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,8 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     """The lines after the header with their ``text``, and what ``piece`` of a broken record they may be."""
     cases = (
         f"""WHEN endswith(filename, '/{kind.file}') THEN CASE {count_fields('text')}
-            WHEN {kind.head} THEN struct(true AS is_head, true AS may_lead)
-            WHEN {kind.tail} THEN struct(false AS is_head, {kind.reversible} AS may_lead)
+            WHEN {kind.head} THEN struct(line_no, true AS is_head, true AS may_lead)
+            WHEN {kind.tail} THEN struct(line_no, false AS is_head, {kind.reversible} AS may_lead)
         END"""
         for kind in BREAKS
     )
@@ -53,39 +54,54 @@ def whole_records(lines: DataFrame) -> DataFrame:
     return _data_lines(lines).where("piece IS NULL").selectExpr("* EXCEPT (piece)", "false AS knit")
 
 
-def knit_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The records made of all other lines: pairs of pieces, with ``knit`` true, and lone pieces as they are.
+def _runs_of_pieces(lines: DataFrame, block_rows: int) -> DataFrame:
+    """The pieces, pinned, each with the ``run_start`` of its run of alternating heads and tails.
 
-    A pair is the head and the tail without its first field. It has the earlier line's number and the
-    bytes of both. Pairs are taken from the top of a file, so in a run of alternating heads and tails
-    the pieces at even distances from the run's start lead, and the others follow. Neighbours and run
-    starts are found in blocks of lines, so no task ever holds a whole file.
+    ``next`` is the following line if the two could pair. Windows cover blocks of lines, so no task ever
+    holds a whole file. Starts are carried from block to block only if some run crosses an edge.
     """
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
+    def could_pair(first: str, second: str) -> str:
+        adjacent = f"{second}.line_no = {first}.line_no + 1"
+        return f"{adjacent} AND {first}.may_lead AND {first}.is_head != {second}.is_head"
+
+    def look_around(window: WindowSpec) -> dict[str, Column]:
         return {
-            "before": F.expr("lag(struct(line_no, piece))").over(window),
-            "after": F.expr("lead(struct(line_no, piece, text, line_bytes))").over(window),
+            "before": F.lag("piece").over(window),
+            "after": F.expr("lead(struct(piece, text, line_bytes))").over(window),
         }
 
+    def look_back(window: WindowSpec) -> dict[str, Column]:
+        return {"run_start": F.max(own_start).over(window)}
+
+    own_start = F.expr(f"if({could_pair('before', 'piece')}, null, line_no)")
     pieces = _data_lines(lines.where(may_break())).where("piece IS NOT NULL")
-    linked = over_neighbours(pieces, ["filename"], "line_no", 1, neighbours, block_rows)
-    follows = "before.line_no = line_no - 1 AND before.piece.may_lead AND before.piece.is_head != piece.is_head"
-    leads = "after.line_no = line_no + 1 AND piece.may_lead AND after.piece.is_head != piece.is_head"
-    block = F.expr(f"line_no div {block_rows}")
-    runs = running_max(linked, ["filename"], block, ["line_no"], F.expr(f"if({follows}, null, line_no)"), "run_start")
-    return (
-        runs.where("(line_no - run_start) % 2 = 0")
-        .selectExpr("*", f"coalesce({leads}, false) AS knit")
-        .selectExpr(
-            "filename",
-            "line_no",
-            "if(knit, line_bytes || after.line_bytes, line_bytes) AS line_bytes",
-            f"""CASE
-                WHEN NOT knit THEN text
-                WHEN piece.is_head THEN text || substring(after.text, instr(after.text, {TAB}))
-                ELSE after.text || substring(text, instr(text, {TAB}))
-            END AS text""",
-            "knit",
-        )
+    runs, crossing = Scratch(lines.sparkSession).pin_measured(
+        over_neighbours(pieces, ["filename"], "line_no", 1, [look_around, look_back], block_rows),
+        F.expr(f"count_if(run_start div {block_rows} < line_no div {block_rows})"),
+    )
+    if crossing:
+        block = F.expr(f"line_no div {block_rows}")
+        runs = running_max(runs.drop("run_start"), ["filename"], block, ["line_no"], own_start, "run_start")
+    return runs.selectExpr("*", f"if({could_pair('piece', 'after.piece')}, after, null) AS next")
+
+
+def knit_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The records made of all other lines: pairs of pieces, with ``knit`` true, and lone pieces as they are.
+
+    A pair is the head and the tail without its first field. It has the earlier line's number and the
+    bytes of both. Pairs are taken from the top of a file, so the pieces at even distances from the
+    start of their run lead, and the others follow.
+    """
+    leaders = _runs_of_pieces(lines, block_rows).where("(line_no - run_start) % 2 = 0")
+    return leaders.selectExpr(
+        "filename",
+        "line_no",
+        "coalesce(line_bytes || next.line_bytes, line_bytes) AS line_bytes",
+        f"""CASE
+            WHEN next IS NULL THEN text
+            WHEN piece.is_head THEN text || substring(next.text, instr(next.text, {TAB}))
+            ELSE next.text || substring(text, instr(text, {TAB}))
+        END AS text""",
+        "next IS NOT NULL AS knit",
     )

@@ -26,7 +26,6 @@ from ledgerlight.plans.ingest.knitting import knit_records, whole_records
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, ColumnSpec
 from ledgerlight.sources.landing import open_landing
-from ledgerlight.sources.scratch import pin
 
 DEFAULT_SNAPSHOT = "data_20221126"
 SPREAD_LINES = 512
@@ -52,7 +51,7 @@ class Delivery:
 
         knit, files, whole = together(
             lines.sparkSession,
-            lambda: pin(knit_records(lines)),
+            lambda: knit_records(lines),
             describe_files,
             lambda: whole_records(spread(lines, "filename", F.expr(f"line_no div {SPREAD_LINES}"))),
         )

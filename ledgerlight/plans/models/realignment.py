@@ -107,12 +107,14 @@ def _candidates(broken: DataFrame, shapes: DataFrame) -> DataFrame:
             || slice(`at`.{measure}, {place} + 1, span)
             || slice(reverse(before.{measure}), 1, width - {place} - span)"""
 
+    def total(numbers: str) -> str:
+        return f"aggregate({numbers}, 0d, (sum, x) -> sum + x)"
+
     def merged(place: str) -> str:
         return f"array_remove(slice(fields, {place} + 1, greatest(surplus + 1, 0)), '')"
 
     likelihoods = f"""transform(sequence(0, width - span), place ->
-        aggregate({fits("likelihood", "place")}, 0d, (sum, x) -> sum + x)
-        - greatest(size({merged("place")}) - 1, 0) * {STRAY_TAB_COST}d
+        {total(fits("likelihood", "place"))} - greatest(size({merged("place")}) - 1, 0) * {STRAY_TAB_COST}d
     )"""
     repaired = f"""slice(fields, 1, position)
         || array_repeat(concat_ws(' ', {merged("position")}), span)
@@ -127,6 +129,7 @@ def _candidates(broken: DataFrame, shapes: DataFrame) -> DataFrame:
             F.expr("min(position) AS position"),
             F.expr(f"min(size({merged('position')})) AS merged"),
             F.expr("max(exp(likelihood - best)) AS odds"),
+            F.expr(f"max(if(surplus > 0, 1, exp({total('slice(`at`.likelihood, position + 1, span)')}))) AS intact"),
             F.expr(f"min(size(array_remove({fits('unseen', 'position')}, 0))) AS unseen_fields"),
         )
     )
@@ -135,9 +138,10 @@ def _candidates(broken: DataFrame, shapes: DataFrame) -> DataFrame:
 def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     """The likeliest repair of each ``broken`` record, given the learnt ``shapes``.
 
-    ``confidence`` is its share of the likelihood of all different repairs of the record, and
-    ``unseen_fields`` counts its fields of a shape that their column has never shown. It is
-    ``recommended`` if it is confident, has no such field and passes the type checks.
+    ``confidence`` is its share of the likelihood of all different repairs of the record. ``unseen_fields``
+    counts its fields of a shape that their column has never shown. ``intact`` is the chance that the
+    fields it fills in were really empty, which is low for a record that was cut off. A repair is
+    ``recommended`` if all three are reassuring and it passes the type checks.
     """
     broken = broken.selectExpr("*", "size(fields) - width AS surplus", "greatest(width - size(fields), 1) AS span")
     confidence = F.round(F.col("odds") / F.sum("odds").over(Window.partitionBy(*RECORD)), 6)
@@ -157,8 +161,9 @@ def propose_repairs(broken: DataFrame, shapes: DataFrame) -> DataFrame:
         F.expr("names[position] AS column_name"),
         "confidence",
         "unseen_fields",
+        F.round("intact", 6).alias("intact"),
         F.expr("reason IS NULL AS passes_checks"),
-        F.expr(f"reason IS NULL AND unseen_fields = 0 AND confidence >= {CONFIDENT} AS recommended"),
+        F.expr(f"reason IS NULL AND unseen_fields = 0 AND least(confidence, intact) >= {CONFIDENT} AS recommended"),
         F.col("text").alias("record_text"),
     )
 

@@ -97,7 +97,7 @@ def error_trend(imports: DataFrame) -> DataFrame:
     numbered = row_numbers(with_data, ["target"], ["import_dt", "pk"], "number")
     # The rates are compared by multiplying out, in decimals, so that no quotient is ever cut off.
     exceeds = f"1BD * error_count * earlier_lines > {SPIKE_FACTOR}BD * earlier_errors * lines"
-    return over_neighbours(numbered, ["target"], "number", BASELINE_IMPORTS, baseline).selectExpr(
+    return over_neighbours(numbered, ["target"], "number", BASELINE_IMPORTS, [baseline]).selectExpr(
         "pk",
         "target",
         "import_dt",

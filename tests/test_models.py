@@ -97,7 +97,7 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
 def test_damaged_records_are_realigned(spark, medium_dir):
     random, catalog = Random(2), read_catalog(spark, medium_dir)
     lines = Tables(spark, medium_dir)["dump_lines"].where("filename = 'data/data_20221126/DATA/RCPT_CD.TSV'")
-    rows, originals = [], {}
+    rows, originals, cut_off = [], {}, []
     for line in sorted(lines.drop("modified_at").collect()):
         fields = line.line_bytes.rstrip(b"\r\n").split(b"\t")
         if line.line_no % 8 == 0 and len(fields) == 63 and line.line_bytes.isascii():
@@ -109,10 +109,14 @@ def test_damaged_records_are_realigned(spark, medium_dir):
                 fields.remove(b"")
             else:
                 fields.insert(random.randrange(1, 6), b"")
+        elif line.line_no % 50 == 3:
+            fields, cut_off = fields[:15], [*cut_off, line.line_no]
         rows.append((line.filename, line.line_no, b"\t".join(fields)))
 
     damaged = literal_frame(spark, rows, "filename string, line_no long, line_bytes binary")
-    proposals = [row for row in realign(Delivery.of(damaged, catalog), catalog).collect() if row[1] in originals]
+    by_line = {row.line_no: row for row in realign(Delivery.of(damaged, catalog), catalog).collect()}
+    assert not any(by_line[number].recommended for number in cut_off)
+    proposals = [row for number, row in by_line.items() if number in originals]
     right = [row.record_text == originals[row.line_no] for row in proposals]
     recommended = [is_right for row, is_right in zip(proposals, right) if row.recommended]
     assert len(proposals) > 80 and np.mean(right) >= 0.9
@@ -125,7 +129,9 @@ def test_one_identity_through_typos_moves_and_jobs(spark):
         ("a", "FAIRWETHER ", "morgan", None, "11111-2222", None, None),
         ("a", "Fairweather", "Morgan", None, "22222", "MILL.", None),
         ("a", "Fairweather", "Morgan", None, "22222", "Forge", None),
-        ("junior", "Fairweather", "Morgan", "Jr.", "11111", "Mill", None),
+        ("a", "Fairweather", "Morgan", "Jr.", "11111", "Mill", None),
+        ("family", "Oakhollow", "Sam", "Jr.", "11111", None, None),
+        ("family", "Oakhollow", "Sam", "SR", "11111", None, None),
         ("namesake", "Fairweather", "Morgan", None, "33333", "Retired", None),
         ("other namesake", "Fairweather", "Morgan", None, "44444", "Retired", None),
         ("short", "Ng", "Al", None, "11111", None, None),
@@ -148,6 +154,7 @@ def test_one_identity_through_typos_moves_and_jobs(spark):
     expected = Counter(receipt[0] for receipt in receipts)
     assert sorted(people.values()) == sorted([label] * size for label, size in expected.items())
     assert people[None] == ["nobody"]
+    assert set(column(resolved.where("mixed_suffixes"), "line_item")) == {"family"}
     assert set(column(resolved.where("line_item = 'filer'"), "identity_filer_id")) == {"7"}
 
 

@@ -46,7 +46,7 @@ def test_running_totals_and_neighbours_cross_blocks(spark):
 
     assert bag(ranking.running_sum(rows, ["k"], block, ["n"], x, "r")) == expected(list(accumulate(xs)))
     assert bag(ranking.running_max(rows, ["k"], block, ["n"], x, "r")) == expected(list(accumulate(xs, max)))
-    near = ranking.over_neighbours(rows, ["k"], "n", 5, lambda w: {"r": F.sum(x).over(w.rowsBetween(-5, 2))}, 3)
+    near = ranking.over_neighbours(rows, ["k"], "n", 5, [lambda w: {"r": F.sum(x).over(w.rowsBetween(-5, 2))}], 3)
     assert bag(near) == expected([sum(xs[max(i - 5, 0) : i + 3]) for i in range(50)])
 
 
