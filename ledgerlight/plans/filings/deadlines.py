@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.labels import is_plausible
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key, running_sum
+from ledgerlight.sources.code_lists import read_periods
 from ledgerlight.sources.scratch import pin
 from ledgerlight.sources.tables import Tables
 
@@ -42,4 +43,5 @@ def rank_by_lateness(delays: DataFrame) -> DataFrame:
 
 def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank filers by how often and how far they miss reporting deadlines."""
-    return rank_by_lateness(filing_delays(*Tables(spark, data_dir).read("filer_filings", "filing_period")))
+    tables = Tables(spark, data_dir)
+    return rank_by_lateness(filing_delays(tables["filer_filings"], read_periods(tables)))

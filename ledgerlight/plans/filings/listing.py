@@ -16,6 +16,7 @@ from ledgerlight.plans.identity.names import latest_names
 from ledgerlight.plans.money.amounts import current_sums, filing_totals, money_cells
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.session import together
+from ledgerlight.sources.code_lists import read_forms, read_periods
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 
@@ -45,12 +46,15 @@ class Listings:
 
     @classmethod
     def read(cls, tables: Tables) -> Listings:
-        described, money = together(
+        inputs = together(
             tables.spark,
-            lambda: tables.read("filer_filings", "filername", "filing_period", "form_type_names"),
+            lambda: tables["filer_filings"],
+            lambda: tables["filername"],
+            lambda: read_periods(tables),
+            lambda: read_forms(tables),
             lambda: money_cells(tables.spark, money_tables(tables)),
         )
-        return cls(*described, money)
+        return cls(*inputs)
 
     def between(self, first_day: date, last_day: date | None = None, form: str | None = None) -> DataFrame:
         """Each filer's first filing of one day or a range of days, of any form or of one listed ``form``."""

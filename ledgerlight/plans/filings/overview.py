@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import CATEGORIES, form_category, is_plausible
 from ledgerlight.session import in_parallel
+from ledgerlight.sources.code_lists import read_forms
 from ledgerlight.sources.scratch import pin
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
@@ -145,6 +146,6 @@ def form_year_counts(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, first_year: int = 2015, last_year: int = 2022
 ) -> DataFrame:
     """Build and store the table of filings per listed form, for each year and in total."""
-    filings, forms = Tables(spark, data_dir).read("filer_filings", "form_type_names")
-    counts = counts_by_form_and_year(filings, forms, range(first_year, last_year + 1))
+    tables = Tables(spark, data_dir)
+    counts = counts_by_form_and_year(tables["filer_filings"], read_forms(tables), range(first_year, last_year + 1))
     return Warehouse(spark, warehouse).replace(FORM_TABLE, counts.orderBy("form_type"))

@@ -12,7 +12,7 @@ from ledgerlight.functions.paths import is_data_file, is_selected, target_of
 from ledgerlight.functions.repairs import may_be_repaired, surname_positions
 from ledgerlight.plans.ingest.lookups import LOOKUP_COLUMNS
 from ledgerlight.sources.catalog import Catalog, parse_catalog, read_catalog, read_catalog_lines
-from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.landing import first_lines, open_landing
 
 KEY_COLUMNS = (*LOOKUP_COLUMNS, "memo_refno")
 HEADER_COLUMNS = ("filename", "target", "is_empty", "names", "width", "surnames", "sound_line")
@@ -40,7 +40,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     right_width = r"r'^[^\t]*+' || repeat(r'\t[^\t]*+', width - 1) || r'\z'"
     no_shortcut = f"width > {WIDEST_PATTERN} OR {may_be_repaired('filename', 'width')}"
     return (
-        lines.where("line_no = 1")
+        first_lines(lines)
         .select(
             "filename",
             target_of("filename").alias("target"),

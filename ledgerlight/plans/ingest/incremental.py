@@ -101,7 +101,7 @@ class IncrementalLoader:
         def apply_table(total: tuple[str, int, int]) -> None:
             table, _, deleted = total
             own = edits.where(F.col("target") == table).drop("target")
-            if deleted:
+            if deleted or (table in held and not self.loader.has_catalogued_columns(table)):
                 self.store.publish(self.store.write(table, self._edited(table, own)), snapshot=snapshot)
             else:
                 part = f"added-{self.store.version(table).number + 1}"

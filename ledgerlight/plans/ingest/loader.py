@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
@@ -28,10 +27,6 @@ from ledgerlight.sources.warehouse import Warehouse
 EARLIER_SNAPSHOT = "data_20221125"
 
 
-class ImportStopped(Exception):
-    """Raised by a ``before_publish`` hook to end an import early. Published tables stay."""
-
-
 def stage_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Write checked records once, filed by the table they are ``loaded_into``; that is null for rejects."""
     staged = records.selectExpr(
@@ -43,11 +38,17 @@ def stage_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.pin(staged, partition_by=["loaded_into"])
 
 
-def import_files(store: Warehouse, delivery: Delivery, run: int, publish: Callable[[str, DataFrame], None]) -> None:
+def import_files(
+    store: Warehouse,
+    delivery: Delivery,
+    run: int,
+    publish: Callable[[str, DataFrame], None],
+    abandoned: Sequence[str] = (),
+) -> None:
     """Audit the delivered files, quarantine their rejects, and ``publish`` each table's staged records.
 
     ``publish`` must note ``run`` on the table. A table that cannot be written does not keep the others
-    from being published; its error is raised at the end.
+    from being published; its error is raised at the end. Files of ``abandoned`` targets stay unfinished.
     """
     spark, audit, files = store.spark, Audit(store), delivery.files
     failures: list[Exception] = []
@@ -66,7 +67,7 @@ def import_files(store: Warehouse, delivery: Delivery, run: int, publish: Callab
             lambda: audit.draft_outcomes(run, files, staged),
             lambda: store_rejects(store, files, rejects_of(staged.where("loaded_into IS NULL"))),
         )
-        audit.expect(outcomes, tables)
+        audit.expect(outcomes, [*tables, *abandoned])
 
     def publish_table(table: str) -> None:
         try:
@@ -109,13 +110,13 @@ class Loader:
         only_file: str | None = None,
         resume: bool = False,
         with_place: bool = False,
-        before_publish: Callable[[str], None] = lambda table: None,
+        stop_at: str | None = None,
     ) -> Delivery:
         """Replace the table of every selected target, and return the selected files.
 
         With ``resume``, targets that already hold this snapshot are left alone. With ``with_place``, each
-        row also tells the file and line it came from. ``before_publish`` is called when a table's files
-        are written, and may raise ``ImportStopped``.
+        row also tells the file and line it came from. With ``stop_at``, the run ends at the first target from
+        that name on, after writing its files but before publishing them, as an interrupted run would.
         """
         wanted = in_snapshot("filename", snapshot) & is_data_file("filename")
         if include or skip:
@@ -125,16 +126,23 @@ class Loader:
         delivery = Delivery.of(self.landing.lines(wanted), self.catalog)
         self.audit.close()
         run = self.audit.last_run + 1
+        pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
+        last = stop_at and pending.where(F.col("target") >= stop_at).agg(F.min("target")).first()[0]
+        if last:
+            pending = pending.where(F.col("target") <= last)
 
         def replace_table(table: str, staged: DataFrame) -> None:
             draft = self.store.write(table, typed_rows(staged, self.catalog.tables[table], PLACE if with_place else ()))
-            before_publish(table)
-            self.store.publish(draft, snapshot=snapshot, run=run)
+            if table != last:
+                self.store.publish(draft, snapshot=snapshot, run=run)
 
-        pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
-        import_files(self.store, replace(delivery, files=pending), run, replace_table)
+        import_files(self.store, replace(delivery, files=pending), run, replace_table, [last] if last else [])
         return delivery
 
+    def has_catalogued_columns(self, table: str) -> bool:
+        """Whether a stored table has just the catalogue's columns, so that rows can be appended to it."""
+        return self.store.version(table).schema.names == [column.name for column in self.catalog.tables[table]]
+
     def table(self, name: str) -> DataFrame:
         """A catalogued table; empty if it was never loaded."""
         return self.store.read_or_empty(name, self.catalog.schema(name))
@@ -145,7 +153,11 @@ class Loader:
 
     def _unfinished(self, files: DataFrame, snapshot: str) -> DataFrame:
         """All files of the targets that have an unaudited file, or a table that is not of this snapshot."""
-        stale = [table for table in self.catalog.tables if self.store.note(table, "snapshot") != snapshot]
+        stale = [
+            table
+            for table in self.catalog.tables
+            if self.store.note(table, "snapshot") != snapshot or not self.has_catalogued_columns(table)
+        ]
         done = self.audit.completed().where(~F.col("target").isin(stale))
         open_targets = files.join(done, "filename", "anti").select("target").distinct()
         return sized(lookup_join(files, open_targets, ["target"], "semi"))
@@ -219,14 +231,8 @@ def import_resume_after_stop(
     The first run stops when it has written, but not published, the first table from ``stop_at`` on.
     The second knows nothing but the warehouse, like ``import_snapshot`` with ``resume`` after a real stop.
     """
-
-    def stop(table: str) -> None:
-        if table >= stop_at:
-            raise ImportStopped(table)
-
     first = Loader.open(spark, data_dir, warehouse)
-    with suppress(ImportStopped):
-        first.load(snapshot, resume=True, before_publish=stop)
+    first.load(snapshot, resume=True, stop_at=stop_at)
     second = Loader(first.landing, first.catalog, Warehouse(spark, first.store.root))
     second.load(snapshot, resume=True)
 

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.paths import is_selected
 from ledgerlight.operators.frames import literal_frame, shuffle_tasks, union_all
 from ledgerlight.session import in_parallel
+from ledgerlight.sources.code_lists import FORMS
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse, hash_bucket
 
 LOOKUP_COLUMNS = ("filing_id", "amend_id", "line_item", "filer_id", "rec_type", "form_type", "form_id", "filing_date")
 SORT_ORDER = ("filing_date", "filing_id", "filer_id", "amend_id", "line_item")
 ID_COLUMNS = ("filing_id", "filer_id")
-# Short fixed lists are read whole and need no copy.
-CODE_LISTS = ("form_type_names",)
 
 
 def lookup_name(table: str) -> str:
@@ -62,7 +61,7 @@ def prepare_lookups(
 ) -> dict[str, DataFrame]:
     """The lookup copies of the selected tables that have a lookup column, made where they are missing."""
     keyed = tables.with_column(*LOOKUP_COLUMNS)
-    candidates = literal_frame(store.spark, [(name,) for name in keyed if name not in CODE_LISTS], "target string")
+    candidates = literal_frame(store.spark, [(name,) for name in keyed if name != FORMS], "target string")
     chosen = [row.target for row in candidates.where(is_selected(F.col("target"), include, skip)).collect()]
     return dict(zip(chosen, in_parallel(store.spark, lambda name: store_for_lookups(store, name, keyed[name]), chosen)))
 

@@ -17,6 +17,7 @@ from ledgerlight.operators.ranking import row_numbers
 from ledgerlight.plans.filings.deadlines import filing_delays
 from ledgerlight.plans.money.amounts import current_sums, filing_totals, money_cells, reconcile
 from ledgerlight.plans.money.columns import money_tables
+from ledgerlight.sources.code_lists import read_periods
 from ledgerlight.sources.scratch import pin
 from ledgerlight.sources.tables import Tables
 
@@ -87,4 +88,4 @@ def unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     money = money_tables(tables)
     totals = filing_totals(current_sums(money_cells(spark, money)))
-    return rank_unusual(filing_facts(*tables.read("filer_filings", "filing_period"), totals, reconcile(money)))
+    return rank_unusual(filing_facts(tables["filer_filings"], read_periods(tables), totals, reconcile(money)))

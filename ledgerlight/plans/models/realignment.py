@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.binding import once
 from ledgerlight.functions.lines import join_fields
+from ledgerlight.operators.frames import shuffle_tasks
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.loader import Loader
@@ -32,6 +33,7 @@ from ledgerlight.sources.scratch import Scratch, pin
 
 RECORD = ["filename", "line_no"]
 COLUMN = ["target", "column_name"]
+SLIPS = ("after", "at", "before")
 LONGEST_CODE = 4
 # The chance of one particular shape, given that a column shows a shape it has not shown before.
 NEW_SHAPE_CHANCE = 0.001
@@ -71,7 +73,10 @@ def learn_shapes(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _readings(broken: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Per record and column, the fit of the text it gets if the slip lies ``after``, ``at`` or ``before`` it."""
+    """Per record, how well each column's text fits if the slip lies ``after``, ``at`` or ``before`` that column.
+
+    For each of the three there is an array of log likelihoods, and one that marks the unseen shapes.
+    """
     options = broken.selectExpr("*", "posexplode(names) AS (position, column_name)").selectExpr(
         *RECORD,
         *COLUMN,
@@ -86,26 +91,23 @@ def _readings(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     columns = shapes.groupBy(*COLUMN).agg(F.sum("seen").alias("records"), F.count("*").alias("variety"))
     counted = lookup_join(lookup_join(shaped, shapes, [*COLUMN, "shape"], "left"), columns, COLUMN, "left")
     # Witten-Bell smoothing: the more shapes a column has shown, the likelier it is to show a new one.
-    fit = f"""struct(
-        ln((seen + variety * {NEW_SHAPE_CHANCE}d) / (records + variety)) AS likelihood, int(seen = 0) AS unseen
-    )"""
-    return (
-        counted.fillna({"seen": 0, "records": 0, "variety": 1})
-        .groupBy(*RECORD)
-        .agg(*(
-            F.expr(f"sort_array(collect_list(if(slip = '{slip}', struct(position, {fit} AS fit), null))).fit `{slip}`")
-            for slip in ("after", "at", "before")
-        ))
+    likelihood = f"ln((seen + variety * {NEW_SHAPE_CHANCE}d) / (records + variety))"
+    fits = counted.fillna({"seen": 0, "records": 0, "variety": 1}).selectExpr(
+        *RECORD, "slip", f"struct(position, {likelihood} AS likelihood, int(seen = 0) AS unseen) AS fit"
     )
+    # Scoring costs far more than these few bytes suggest, so the tasks are not left to be merged by size.
+    by_record = fits.repartition(shuffle_tasks(fits), *RECORD).groupBy(*RECORD)
+    lists = by_record.agg(*(F.expr(f"sort_array(collect_list(if(slip = '{s}', fit, null))) AS `{s}`") for s in SLIPS))
+    return lists.selectExpr(*RECORD, *(f"`{s}`.{m} AS {s}_{m}" for s in SLIPS for m in ("likelihood", "unseen")))
 
 
 def _candidates(broken: DataFrame, shapes: DataFrame) -> DataFrame:
     """The different ``text`` values that repairs at some ``position`` give, with their ``odds`` against the best."""
 
     def fits(measure: str, place: str) -> str:
-        return f"""slice(after.{measure}, 1, {place})
-            || slice(`at`.{measure}, {place} + 1, span)
-            || slice(reverse(before.{measure}), 1, width - {place} - span)"""
+        return f"""slice(after_{measure}, 1, {place})
+            || slice(at_{measure}, {place} + 1, span)
+            || slice(reverse(before_{measure}), 1, width - {place} - span)"""
 
     def total(numbers: str) -> str:
         return f"aggregate({numbers}, 0d, (sum, x) -> sum + x)"
@@ -129,7 +131,7 @@ def _candidates(broken: DataFrame, shapes: DataFrame) -> DataFrame:
             F.expr("min(position) AS position"),
             F.expr(f"min(size({merged('position')})) AS merged"),
             F.expr("max(exp(likelihood - best)) AS odds"),
-            F.expr(f"max(if(surplus > 0, 1, exp({total('slice(`at`.likelihood, position + 1, span)')}))) AS intact"),
+            F.expr(f"max(if(surplus > 0, 1, exp({total('slice(at_likelihood, position + 1, span)')}))) AS intact"),
             F.expr(f"min(size(array_remove({fits('unseen', 'position')}, 0))) AS unseen_fields"),
         )
     )

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.sources.code_lists import read_periods
 from ledgerlight.sources.scratch import Scratch
 from ledgerlight.sources.tables import Tables
 
@@ -78,6 +79,5 @@ def forecast_filing_volume(
     last_day: date = date(2022, 10, 31),
 ) -> DataFrame:
     """Forecast daily filing counts, to plan imports and to notice missing data."""
-    return forecast_days(
-        *Tables(spark, data_dir).read("filer_filings", "filing_period"), train_from, first_day, last_day
-    )
+    tables = Tables(spark, data_dir)
+    return forecast_days(tables["filer_filings"], read_periods(tables), train_from, first_day, last_day)

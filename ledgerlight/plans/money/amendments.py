@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import TOTAL_TYPE, total_or_zero
@@ -21,18 +21,22 @@ from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 
 VERSION = ["filing_id", "amend_id"]
-IS_CURRENT = "coalesce(max_amend_id, 0) = 0 OR amend_id <=> max_amend_id"
 
 
-def mark_current(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``max_amend_id`` and ``is_current`` to rows already reduced to one per version and ``within`` group."""
+def current_total(column: str) -> Column:
+    """An aggregate over one row per version of a filing: the sum of ``column`` over the current versions."""
+    return F.expr(f"if(coalesce(max(amend_id), 0) = 0, sum({column}), max_by({column}, amend_id))")
+
+
+def keep_current(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The current ones of rows that are already reduced to a few per version. Each ``within`` group has its own."""
     latest = F.max("amend_id").over(Window.partitionBy("filing_id", *within))
-    with_latest = versions.where("filing_id IS NOT NULL").withColumn("max_amend_id", latest)
-    return with_latest.withColumn("is_current", F.expr(IS_CURRENT))
+    with_latest = summaries.where("filing_id IS NOT NULL").withColumn("_latest", latest)
+    return with_latest.where("coalesce(_latest, 0) = 0 OR amend_id = _latest").drop("_latest")
 
 
 def current_versions(rows: DataFrame) -> DataFrame:
-    return mark_current(rows.select(*VERSION).distinct()).where("is_current").select(*VERSION)
+    return keep_current(rows.select(*VERSION).distinct())
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
@@ -92,14 +96,11 @@ def current_amendments(spark: SparkSession, data_dir: str, *, warehouse: str | N
     """Store the current rows of each money table, and count current and superseded rows per filing."""
     tables, store = money_tables(Tables(spark, data_dir)), Warehouse(spark, warehouse)
     in_parallel(spark, lambda name: store.replace(f"current_{name}", current_rows(tables[name])), tables)
-    versions = stack_tables(tables, *VERSION).groupBy("table_name", *VERSION).count()
-    return (
-        mark_current(versions, ["table_name"])
-        .groupBy("table_name", "filing_id", "max_amend_id")
-        .agg(
-            F.expr("sum(if(is_current, count, 0)) AS current_rows"),
-            F.expr("sum(if(is_current, 0, count)) AS superseded_rows"),
-        )
+    versions = stack_tables(tables, *VERSION).where("filing_id IS NOT NULL").groupBy("table_name", *VERSION).count()
+    return versions.groupBy("table_name", "filing_id").agg(
+        F.max("amend_id").alias("max_amend_id"),
+        current_total("count").alias("current_rows"),
+        (F.sum("count") - current_total("count")).alias("superseded_rows"),
     )
 
 

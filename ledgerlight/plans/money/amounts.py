@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.labels import TOTAL_TYPE, is_plausible, money_text, total_or_zero
+from ledgerlight.functions.labels import TOTAL_TYPE, is_plausible, money_text
 from ledgerlight.functions.values import MONEY_TYPE
 from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.ranking import top_per_key
 from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_delivery, value_named, with_fields
-from ledgerlight.plans.money.amendments import VERSION, mark_current
+from ledgerlight.plans.money.amendments import VERSION, current_total
 from ledgerlight.plans.money.columns import MONEY_COLUMNS, SOURCES, money_tables
 from ledgerlight.sources.catalog import read_catalog
 from ledgerlight.sources.tables import Tables
@@ -52,19 +52,20 @@ def record_money_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def current_sums(cells: DataFrame) -> DataFrame:
-    """The sum of each money column over each filing's current rows, where it is neither null nor zero.
+def sum_current_cells(cells: DataFrame) -> DataFrame:
+    """The sum of each ``source`` over each filing's current rows.
 
-    Versions are summed before anything is shuffled, so the size of a filing does not matter.
+    Versions are summed before anything is shuffled, so the size of a filing does not matter. They are then
+    gathered by filing once, which also serves any later step that totals a filing's sources.
     """
-    versions = cells.groupBy(*VERSION, "source").agg(F.sum("amount").alias("amount")).repartition("filing_id")
-    return (
-        mark_current(versions, ["source"])
-        .where("is_current")
-        .groupBy("filing_id", "source")
-        .agg(F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
-        .where("amount != 0")
-    )
+    versions = cells.where("filing_id IS NOT NULL").groupBy(*VERSION, "source").agg(F.sum("amount").alias("amount"))
+    by_source = versions.repartition("filing_id").groupBy("filing_id", "source")
+    return by_source.agg(current_total("amount").cast(TOTAL_TYPE).alias("amount"))
+
+
+def current_sums(cells: DataFrame) -> DataFrame:
+    """The sums that reports show: those that are neither null nor zero."""
+    return sum_current_cells(cells).where("amount != 0")
 
 
 def source_text(template: str) -> Column:
@@ -109,21 +110,20 @@ def largest_filings(filings: DataFrame, totals: DataFrame, limit: int) -> DataFr
 def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Set the totals declared in ``smry`` against the itemised lines, leaving out those given for information."""
 
-    def side(table: str, counts: str, amount: str) -> DataFrame:
-        # Rows that do not count keep a null schedule, because they still decide which version is current.
-        schedule = f"if({counts}, form_type, null) AS schedule"
-        return tables[table].selectExpr(f"'{table}' AS table_name", *VERSION, schedule, f"{amount} AS amount")
+    def cells(table: str, schedule: str, counts: str, amount: str) -> DataFrame:
+        # Rows that do not count stay, with a null amount, because they still decide which version is current.
+        counted = f"if(form_type = '{schedule}' AND {counts}, coalesce({amount}, 0), null) AS amount"
+        return tables[table].selectExpr(*VERSION, f"'{schedule} {table}' AS source", counted)
 
-    sides = [side(table, f"form_type = '{code}' AND memo_code IS NULL", "amount") for code, table in SCHEDULES.items()]
-    declared = side("smry", f"form_type IN {tuple(SCHEDULES)} AND line_item = '1'", "amount_a")
-    versions = union_all([*sides, declared]).groupBy("table_name", *VERSION, "schedule")
+    declared = (cells("smry", schedule, "line_item = '1'", "amount_a") for schedule in SCHEDULES)
+    itemised = (cells(table, schedule, "memo_code IS NULL", "amount") for schedule, table in SCHEDULES.items())
     return (
-        mark_current(versions.agg(total_or_zero("amount").alias("amount")).repartition("filing_id"), ["table_name"])
-        .where("is_current AND schedule IS NOT NULL")
-        .groupBy("filing_id", "schedule")
+        sum_current_cells(union_all([*declared, *itemised]))
+        .where("amount IS NOT NULL")
+        .groupBy("filing_id", F.substring_index("source", " ", 1).alias("schedule"))
         .agg(
-            F.expr("sum(amount) FILTER (WHERE table_name = 'smry')").cast(TOTAL_TYPE).alias("declared"),
-            F.expr("sum(amount) FILTER (WHERE table_name != 'smry')").cast(TOTAL_TYPE).alias("itemised"),
+            F.expr("max(amount) FILTER (WHERE source LIKE '% smry') AS declared"),
+            F.expr("max(amount) FILTER (WHERE source NOT LIKE '% smry') AS itemised"),
         )
         .withColumn("difference", F.expr("coalesce(declared, 0) - coalesce(itemised, 0)").cast(TOTAL_TYPE))
         .selectExpr(

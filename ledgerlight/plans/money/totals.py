@@ -9,7 +9,7 @@ from ledgerlight.functions.labels import TOTAL_TYPE, total_or_zero
 from ledgerlight.operators.frames import union_all
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.plans.identity.names import latest_names
-from ledgerlight.plans.money.amendments import VERSION, current_rows, filers_of_filings, mark_current
+from ledgerlight.plans.money.amendments import VERSION, current_rows, filers_of_filings, keep_current
 from ledgerlight.sources.tables import Tables
 
 DIMENSIONS = ["receipt_year", "state", "entity"]
@@ -24,7 +24,7 @@ def yearly_totals(receipts: DataFrame, payments: DataFrame, filings: DataFrame,
     versions = lines.groupBy(*VERSION, "incoming", "calendar_year").agg(
         F.count("*").alias("lines"), F.sum("amount").alias("amount")
     )
-    current = mark_current(versions, ["incoming"]).where("is_current")
+    current = keep_current(versions, ["incoming"])
     totals = (
         lookup_join(filers_of_filings(filings), current, ["filing_id"])
         .groupBy("filer_id", "calendar_year")

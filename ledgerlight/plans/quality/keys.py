@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.labels import TOTAL_TYPE
 from ledgerlight.operators.frames import stack_tables, union_all
 from ledgerlight.operators.joins import lookup_join
+from ledgerlight.sources.code_lists import FORMS, PERIODS, read_forms, read_periods
 from ledgerlight.sources.tables import Tables
 
 LINE_KEY = ["filing_id", "amend_id", "line_item"]
@@ -26,8 +27,8 @@ class ForeignKey(NamedTuple):
 FOREIGN_KEYS = (
     ForeignKey(("rcpt", "expn", "smry", "text_memo"), "filing_id", "filer_filings", "filing_id"),
     ForeignKey(("filer_filings",), "filer_id", "filername", "filer_id"),
-    ForeignKey(("filer_filings",), "period_id", "filing_period", "period_id"),
-    ForeignKey(("filer_filings",), "form_id", "form_type_names", "form_type"),
+    ForeignKey(("filer_filings",), "period_id", PERIODS, "period_id"),
+    ForeignKey(("filer_filings",), "form_id", FORMS, "form_type"),
 )
 
 
@@ -70,8 +71,9 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many links between the loaded tables are null or point nowhere."""
-    names = {name for key in FOREIGN_KEYS for name in (*key.children, key.parent)}
-    tables = Tables(spark, data_dir).by_name(*names)
+    given = Tables(spark, data_dir)
+    names = {name for key in FOREIGN_KEYS for name in (*key.children, key.parent)} - {PERIODS, FORMS}
+    tables = {**given.by_name(*names), PERIODS: read_periods(given), FORMS: read_forms(given)}
     return union_all(count_orphans(tables, key) for key in FOREIGN_KEYS)
 
 

@@ -6,8 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.operators.frames import literal_frame
-from ledgerlight.operators.ranking import first_per_key, nulls_last
 from ledgerlight.plans.filings.listing import FIRST_DAY, LAST_DAY, Listings, in_listing_order
 from ledgerlight.plans.ingest.inventory import read_inventory, record_landed
 from ledgerlight.plans.ingest.loader import Loader
@@ -17,6 +15,7 @@ from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.plans.monitoring.imports import latest_imports
 from ledgerlight.plans.quality.memos import MEMO_TABLE, check_memo_numbers, mentions_of
 from ledgerlight.session import in_parallel, together
+from ledgerlight.sources.code_lists import FORMS, PERIODS, read_forms, read_periods
 from ledgerlight.sources.tables import Tables
 
 __all__ = ["daily_refresh"]
@@ -35,16 +34,10 @@ def status_report(loader: Loader) -> DataFrame:
 
 def listing_report(loader: Loader, given: Tables, first_day: date, last_day: date) -> DataFrame:
     """The listing of the loaded tables. Periods and form names are the ``given`` ones where there are any."""
-    spark = given.spark
-    if "filing_period" in given:
-        periods = given["filing_period"]
-    else:
-        periods = first_per_key(loader.table("filing_period"), ["period_id"], nulls_last("start_date", "period_desc"))
-    if "form_type_names" in given:
-        forms = given["form_type_names"]
-    else:
-        forms = literal_frame(spark, [], "form_type string, form_name string")
-    money = money_cells(spark, money_tables(Tables(spark, loader.store.root)))
+    loaded = Tables(given.spark, loader.store.root)
+    periods = read_periods(given if PERIODS in given else loaded)
+    forms = read_forms(given if FORMS in given else loaded)
+    money = money_cells(given.spark, money_tables(loaded))
     listings = Listings(loader.table("filer_filings"), loader.table("filername"), periods, forms, money)
     return in_listing_order(listings.between(first_day, last_day))
 

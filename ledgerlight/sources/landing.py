@@ -7,6 +7,8 @@ in a ``dump_lines`` table, the jobs get the same columns:
 - ``line_no``: 1, 2, 3, ... within the file
 - ``line_bytes``: the undecoded line with its line end; an empty file is one line of no bytes
 - ``modified_at``: the file's modification time
+
+Lines of real files also have ``range_start``, the offset of the byte range they were read from.
 """
 
 from __future__ import annotations
@@ -73,7 +75,7 @@ class LineTable(Landing):
         self._lines = tables.read_as(LINE_TABLE, LINE_SCHEMA)
 
     def files(self) -> DataFrame:
-        return self._lines.where("line_no = 1").select("filename")
+        return first_lines(self._lines).select("filename")
 
     def lines(self, where: Column) -> DataFrame:
         return self._lines.where(where)
@@ -152,6 +154,7 @@ class LandingFolder(Landing):
                 F.col("_metadata.file_block_start").alias("range_start"),
                 F.monotonically_increasing_id().alias("place"),
                 F.col("value").cast("binary").alias("body"),
+                F.octet_length("value").alias("length"),
             )
         )
         ranges = sized(_byte_ranges(scanned).join(files, "filename"))
@@ -165,13 +168,15 @@ class LandingFolder(Landing):
                 if(place + shift = last_line AND size - terminated_size IN (-1, 2), X'', X'0A')
             ) AS line_bytes""",
             "modified_at",
+            "range_start",
         )
         return lines.unionByName(_textless_lines(files.join(ranges.select("filename"), "filename", "anti")))
 
 
 def _textless_lines(files: DataFrame) -> DataFrame:
     """The one line of each file in which the text reader finds none: it is empty, or just a byte order mark."""
-    return files.selectExpr("filename", "1L AS line_no", "if(size = 0, X'', X'EFBBBF') AS line_bytes", "modified_at")
+    content = "if(size = 0, X'', X'EFBBBF') AS line_bytes"
+    return files.selectExpr("filename", "1L AS line_no", content, "modified_at", "0L AS range_start")
 
 
 def _byte_ranges(scanned: DataFrame) -> DataFrame:
@@ -180,7 +185,7 @@ def _byte_ranges(scanned: DataFrame) -> DataFrame:
     ranges = scanned.groupBy("filename", "range_start").agg(
         F.count("*").alias("lines"),
         F.max("place").alias("last_place"),
-        F.sum(F.octet_length("body") + 1).alias("bytes"),
+        F.sum(F.col("length") + 1).alias("bytes"),
     )
     return ranges.select(
         "filename",
@@ -196,6 +201,11 @@ def _literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Line 1 of each file, by a filter that lets the scan skip nearly everything else."""
+    return lines.where("line_no = 1 AND range_start = 0" if "range_start" in lines.columns else "line_no = 1")
+
+
 def open_landing(spark: SparkSession, data_dir: str) -> Landing:
     """The landed files of a data folder: its ``dump_lines`` table, or else the files below its ``data/``."""
     tables = Tables(spark, data_dir)

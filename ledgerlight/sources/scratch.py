@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.sources.files import FileSystem
 
+OBSERVATION_WAIT_SECONDS = 30
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -54,8 +57,13 @@ class Scratch:
 
     def pin_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Pin ``rows`` and evaluate the aggregate ``measure`` over them in the same pass."""
-        seen = Observation()
-        return self.pin(rows.observe(seen, measure.alias("value"))), seen.get["value"]
+        seen, observed = Observation(), {}
+        pinned = self.pin(rows.observe(seen, measure.alias("value")))
+        # Observations arrive as events, which a very busy application may drop. Then the files are read again.
+        waiting = Thread(target=lambda: observed.update(seen.get), daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_WAIT_SECONDS)
+        return pinned, observed["value"] if observed else pinned.agg(measure).first()[0]
 
     def pin_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         return self.pin_measured(rows, F.count("*"))

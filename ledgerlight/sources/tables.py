@@ -23,6 +23,8 @@ class Tables:
         self.spark = spark
         self._folder = data_dir.rstrip("/")
         self._entries = FileSystem(spark, data_dir).names(data_dir)
+        if not self._entries:
+            raise FileNotFoundError(f"The data folder {data_dir} is missing or empty.")
         self._plain = [name.removesuffix(SUFFIX) for name in self._entries if name.endswith(SUFFIX)]
 
     @cached_property
@@ -35,6 +37,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name)) if name in self._plain else self._warehouse.read(name)
 
+    def is_imported(self, name: str) -> bool:
+        """Whether this is a warehouse table that was loaded from a snapshot."""
+        return name not in self._plain and self._warehouse.note(name, "snapshot") is not None
+
     def read_as(self, name: str, schema: str) -> DataFrame:
         """A table whose columns are known, which saves looking them up."""
         return self.spark.read.schema(schema).parquet(self._path(name)) if name in self._plain else self[name]
@@ -51,9 +57,11 @@ class Tables:
 
     def with_column(self, *columns: str) -> dict[str, DataFrame]:
         """The tables that have any of ``columns``. Of a warehouse, only imported tables count, not reports."""
-        imported = [name for name in self._warehouse.tables() if self._warehouse.note(name, "snapshot")]
-        tables = self.by_name(*sorted({*self._plain, *imported}))
-        return {name: rows for name, rows in tables.items() if set(columns) & set(rows.columns)}
+        tables = self.by_name(*sorted([*self._plain, *filter(self.is_imported, self._warehouse.tables())]))
+        found = {name: rows for name, rows in tables.items() if set(columns) & set(rows.columns)}
+        if not found:
+            raise LookupError(f"No table in {self._folder} has a column {' or '.join(columns)}")
+        return found
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of the files in it, present and future."""

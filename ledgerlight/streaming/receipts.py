@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import TOTAL_TYPE
-from ledgerlight.plans.money.amendments import VERSION, mark_current
+from ledgerlight.plans.money.amendments import VERSION, current_total
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 from ledgerlight.streaming.runner import run_stream
@@ -25,8 +25,11 @@ def running_version_totals(receipts: DataFrame) -> DataFrame:
 
 
 def current_totals(versions: DataFrame) -> DataFrame:
-    current = mark_current(versions).where("is_current").groupBy("filing_id", "max_amend_id")
-    return current.agg(F.sum("receipts").alias("receipts"), F.sum("total").cast(TOTAL_TYPE).alias("total"))
+    return versions.groupBy("filing_id").agg(
+        F.max("amend_id").alias("max_amend_id"),
+        current_total("receipts").alias("receipts"),
+        current_total("total").cast(TOTAL_TYPE).alias("total"),
+    )
 
 
 def pair_with_memos(receipts: DataFrame, memos: DataFrame, salts: int) -> DataFrame:

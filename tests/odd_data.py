@@ -176,6 +176,7 @@ def landed_files(source: Path, random: Random) -> dict[str, bytes]:
         f"{second}/DATA/TEXT_MEMO_CD.TSV": b"",
         f"{third}/DATA/FILERS_CD.TSV": b"FILER_ID",
         f"{third}/DATA/STRANGE_CD.TSV": b"A_NAML\tB\n\tx\ty\n",
+        f"{second}/DATA/STRANGE_CD.TSV": b"A_NAML\tB\n",
         f"{third}/DATA/BLANK_CD.TSV": b"\n\n",
         f"{first}/DATA/INDEX.TSV": b"a\nb",
         f"{first}/DATA/notes.txt": b"a\n",

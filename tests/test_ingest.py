@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.cli import main
 from ledgerlight.operators.frames import literal_frame
-from ledgerlight.plans import ingest, models, money, monitoring, refresh
+from ledgerlight.plans import filings, ingest, models, money, monitoring, refresh
 from ledgerlight.plans.ingest.audit import Audit
 from ledgerlight.plans.ingest.inventory import file_digests
 from ledgerlight.plans.ingest.knitting import knit_records
@@ -253,6 +253,11 @@ def test_a_restarted_day_continues_with_the_unfinished_stage(spark, odd_dir, sto
         assert_matches_spec(refresh.daily_refresh(spark, odd_dir, warehouse=store.root), "daily_refresh", odd_dir)
         assert versions(store) == {**before, refresh.LISTING: 1}
 
+    without_code_lists = filings.filing_listing_range(spark, store.root)
+    assert bag(without_code_lists.drop("form_name", "period")) == bag(
+        store.read(refresh.LISTING).drop("form_name", "period")
+    )
+
 
 def test_the_command_line_imports_and_reports(spark, landing, store, tmp_path, capsys):
     main(["import_snapshot", str(landing), "--warehouse", store.root, "--snapshot", "latest", "--include", "RCPT"])

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.sources.catalog import Catalog, read_catalog, text_lines
-from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.landing import first_lines, open_landing
 from ledgerlight.sources.scratch import Scratch, scratch_root
 from tests.helpers import bag, column, land
 
@@ -33,7 +34,9 @@ def test_a_folder_is_read_byte_for_byte_in_line_order(spark, configure, tmp_path
         for name, content in files.items()
         for number, line in enumerate(io.BytesIO(content).readlines() or [b""], 1)
     ]
-    assert bag(open_landing(spark, str(root)).lines(F.lit(True)).drop("modified_at")) == bag(expected)
+    lines = open_landing(spark, str(root)).lines(F.lit(True))
+    assert bag(lines.select("filename", "line_no", "line_bytes")) == bag(expected)
+    assert first_lines(lines).count() == len(files)
 
 
 def test_the_catalogue_survives_being_written_out(spark, small_dir):
@@ -87,3 +90,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
         assert file.is_relative_to(scratch_root(spark).removeprefix("file:"))
     assert not file.exists()
     assert column(kept, "id") == [0]
+
+
+def test_a_lost_observation_is_made_up_for_by_reading_back(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {})
+    assert Scratch(spark).pin_counted(spark.range(7))[1] == 7
+
+
+def test_a_mistyped_data_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        open_landing(spark, str(tmp_path / "nowhere"))
