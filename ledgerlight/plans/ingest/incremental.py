@@ -17,13 +17,13 @@ from ledgerlight.functions.lines import join_fields, split_fields
 from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of
 from ledgerlight.functions.values import value_text
 from ledgerlight.operators.frames import literal_frame, repeat_rows, union_all
-from ledgerlight.operators.joins import lookup_join
+from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.records import Delivery, row_text, stored_row_text, typed_rows
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.catalog import Catalog
 from ledgerlight.sources.scratch import Scratch
-from ledgerlight.sources.warehouse import Version
+from ledgerlight.sources.warehouse import Version, own_file
 
 APPLIED = "applied_snapshots"
 APPLIED_SCHEMA = "snapshot string, target string, inserted bigint, deleted bigint, rows_after bigint"
@@ -34,16 +34,21 @@ def row_edits(old: DataFrame, new: DataFrame, catalog: Catalog) -> DataFrame:
     """What turns the ``old`` rows into the ``new``, both given as ``target`` and ``row_text``.
 
     Each row to insert is listed once per copy with ``change`` 1, and each row to delete once, with minus
-    the number of copies. Texts that differ only in how they spell their values cancel out.
+    the number of copies. Only 128-bit hashes are shuffled to find the texts that differ. Those are then put
+    in standard spelling, so that texts which merely spell the same values differently cancel out.
     """
 
-    def net(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("target", "row_text").agg(F.sum("change").alias("change")).where("change != 0")
+    def net(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return changes.groupBy(*keys).agg(F.sum("change").alias("change")).where("change != 0")
+
+    digest = {"high": F.xxhash64("target", "row_text"), "low": F.xxhash64("row_text", "target")}
+    sides = (rows.selectExpr("target", "row_text", f"{sign}L AS change") for rows, sign in ((old, -1), (new, 1)))
+    signed = union_all(sides).withColumns(digest)
+    differing = lookup_join(signed, sized(net(signed, list(digest)).drop("change")), list(digest), "semi")
 
-    signed = [rows.selectExpr("target", "row_text", f"{sign}L AS change") for rows, sign in ((old, -1), (new, 1))]
     values = f"zip_with({split_fields('row_text')}, kinds, (field, kind) -> {value_text('field', 'kind')})"
-    respelt = lookup_join(net(union_all(signed)), catalog.table_frame(new.sparkSession), ["target"], "left")
-    changes = net(respelt.withColumn("row_text", F.expr(join_fields(values))))
+    with_kinds = lookup_join(differing, catalog.table_frame(new.sparkSession), ["target"], "left")
+    changes = net(with_kinds.withColumn("row_text", F.expr(join_fields(values))), ["target", "row_text"])
     return repeat_rows(changes, F.expr("greatest(change, 1)")).withColumn("change", F.expr("least(change, 1)"))
 
 
@@ -73,18 +78,21 @@ class IncrementalLoader:
         draft = self.store.write_parts(RECORDS, rows, F.col("snapshot"), sort_by=["target"])
         self.store.publish_parts(draft, dropping=snapshots)
 
-    def _stored_rows(self, table: str) -> DataFrame:
-        text = stored_row_text(self.columns[table])
-        return self.store.read(table).selectExpr("*", f"{text} AS row_text")
+    def _with_text(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("row_text", F.expr(stored_row_text(self.columns[table])))
 
     def _old_rows(self, previous: str, held: Mapping[str, Version]) -> DataFrame:
         left_at = self.store.note(APPLIED, "versions", {})
         untouched = [table for table, version in held.items() if left_at.get(table) == version.number]
-        others = (self._stored_rows(t).selectExpr(f"'{t}' AS target", "row_text") for t in held if t not in untouched)
+        others = (
+            self._with_text(table, self.store.read(table)).selectExpr(f"'{table}' AS target", "row_text")
+            for table in held
+            if table not in untouched
+        )
         return union_all([self.store.read(RECORDS, [previous]).where(F.col("target").isin(untouched)), *others])
 
     def _apply(self, previous: str, snapshot: str, scratch: Scratch) -> None:
-        """A table that only gains rows gets a new part, one that loses rows is rewritten, any other is not touched."""
+        """New rows are appended, and only the files that lose rows are rewritten."""
         held = {table: version for table in self.columns if (version := self.store.version(table)).parts}
         content = self.store.read(RECORDS, [snapshot]).drop("snapshot")
         is_held = F.col("target").isin(list(held))
@@ -101,21 +109,37 @@ class IncrementalLoader:
         def apply_table(total: tuple[str, int, int]) -> None:
             table, _, deleted = total
             own = edits.where(F.col("target") == table).drop("target")
-            if deleted or (table in held and not self.loader.has_catalogued_columns(table)):
-                self.store.publish(self.store.write(table, self._edited(table, own)), snapshot=snapshot)
+            if deleted:
+                self._rewrite(table, own, snapshot, scratch)
             else:
                 part = f"added-{self.store.version(table).number + 1}"
-                self.store.put(table, part, typed_rows(own, self.columns[table]), snapshot=snapshot)
+                self.store.put(table, part, self._typed(table, own), snapshot=snapshot)
 
         in_parallel(self.spark, apply_table, totals)
 
-    def _edited(self, table: str, edits: DataFrame) -> DataFrame:
-        """The table after ``edits``. A row that loses copies is dropped, and its remaining copies are added back."""
-        stored, deletes = self._stored_rows(table), edits.where("change < 0")
-        hit = lookup_join(stored.select("row_text"), deletes, ["row_text"]).groupBy("row_text", "change").count()
-        texts = union_all([edits.where("change > 0"), repeat_rows(hit, F.expr("count + change"))])
-        added = typed_rows(texts, self.columns[table])
-        return lookup_join(stored, deletes, ["row_text"], "anti").select(*added.columns).union(added)
+    def _typed(self, table: str, texts: DataFrame) -> DataFrame:
+        """Typed rows that fit the stored table. If that was loaded with the places of its rows, they have none."""
+        rows = typed_rows(texts, self.columns[table])
+        if table in self.store and not self.loader.has_catalogued_columns(table):
+            return union_all([self.store.read(table, parts=[]), rows])
+        return rows
+
+    def _rewrite(self, table: str, edits: DataFrame, snapshot: str, scratch: Scratch) -> None:
+        """Apply ``edits`` that include deletes. A row that loses copies is dropped, and its other copies come back."""
+        deletes = edits.where("change < 0")
+        stored = self._with_text(table, self.store.read(table)).select("row_text", own_file().alias("file"))
+        hits, files = scratch.pin_measured(
+            lookup_join(stored, deletes, ["row_text"]).groupBy("row_text", "change", "file").count(),
+            F.collect_set("file"),
+        )
+        copies = hits.groupBy("row_text", "change").agg(F.sum("count").alias("count"))
+        texts = union_all([edits.where("change > 0"), repeat_rows(copies, F.expr("count + change"))])
+
+        def edit(rows: DataFrame) -> DataFrame:
+            kept = lookup_join(self._with_text(table, rows), deletes, ["row_text"], "anti").drop("row_text")
+            return kept.unionByName(self._typed(table, texts))
+
+        self.store.rewrite_files(table, set(files), edit, snapshot=snapshot)
 
     def _log(self, previous: str, snapshot: str) -> None:
         """Record the snapshot as applied, with a row for each target that has a file in it or in the one before."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -54,6 +54,11 @@ def hash_bucket(keys: Sequence[str | Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def own_file() -> Column:
+    """The file that a row of an unpartitioned table is read from, relative to the table."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at ``root``. Without one, a new warehouse is made in scratch space."""
@@ -177,6 +182,23 @@ class Warehouse:
         """Append ``rows`` as the named part, in place of any earlier part of that name."""
         self.publish_parts(self.write(table, rows, part), **notes)
 
+    def rewrite_files(
+        self, table: str, files: Collection[str], edit: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Replace the rows of some files, named as by ``own_file``, with what ``edit`` makes of them.
+
+        The other files of their folders stay where they are, and each becomes a part of its own.
+        """
+        current, broken_up = self.version(table), {file.partition("/")[0] for file in files}
+        kept = {part: path for part, path in current.parts.items() if path not in broken_up}
+        for folder in broken_up & set(current.parts.values()):
+            paths = (f"{folder}/{name}" for name in self._fs.names(f"{self.root}/{table}/{folder}"))
+            kept |= {path: path for path in paths if path.endswith(".parquet")}
+        edited = edit(self.read_draft(Draft(table, current.schema, {file: file for file in files})))
+        draft = self.write(table, edited, f"edited-{current.number + 1}")
+        untouched = {part: path for part, path in kept.items() if path not in files}
+        self.publish(Draft(table, draft.schema, {**untouched, **draft.parts}), **notes)
+
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the stored rows with the same keys.
 

@@ -168,6 +168,15 @@ def test_incremental_tables_equal_a_full_import_even_after_a_stop(spark, landing
     assert versions(store) == before and (before["filers"], before["rcpt"]) == (1, 2)
 
 
+def test_incremental_import_takes_over_a_table_that_another_job_loaded(landing, store, run):
+    run(ingest.import_receipts, snapshot=FIRST)
+    land(landing, SECOND, {"DATA/RCPT_CD.TSV": HEADER + BOLT + "2|0|1||||\n"})
+    log = run(ingest.incremental_import).where("target = 'rcpt'")
+    assert bag(log.drop("target")) == bag([(FIRST, 0, 0, 4), (SECOND, 1, 3, 2)])
+    assert bag(store.read("rcpt").select("line_no", "filing_id")) == bag([(5, 1), (None, 2)])
+    assert store.read("filers").count() == 0
+
+
 def test_a_stopped_merge_leaves_the_previous_state(landing, store, run, crash_before):
     first = bag(run(ingest.upsert_receipts))
     land(landing, SECOND, {"DATA/RCPT_CD.TSV": HEADER + AMES + "1|0|1||||9\n1||5|T5|||1\n"})

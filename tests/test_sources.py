@@ -12,6 +12,7 @@ from ledgerlight.operators.frames import literal_frame
 from ledgerlight.sources.catalog import Catalog, read_catalog, text_lines
 from ledgerlight.sources.landing import first_lines, open_landing
 from ledgerlight.sources.scratch import Scratch, scratch_root
+from ledgerlight.sources.warehouse import own_file
 from tests.helpers import bag, column, land
 
 
@@ -74,6 +75,16 @@ def test_a_part_written_again_is_swapped(spark, store):
         store.put("t", "c", spark.range(1).toDF("other"))
 
 
+def test_rewriting_files_leaves_all_others_in_place(spark, store):
+    original = set(store.replace("t", spark.range(0, 40, numPartitions=4)).inputFiles())
+    for gone in (3, 25, 4):
+        files = column(store.read("t").where(F.col("id") == gone).select(own_file().alias("file")), "file")
+        store.rewrite_files("t", files, lambda rows, gone=gone: rows.where(F.col("id") != gone))
+    assert sorted(column(store.read("t"), "id")) == sorted(set(range(40)) - {3, 4, 25})
+    assert len(original & set(store.read("t").inputFiles())) == 2
+    assert bag(store.row_counts(["t"])) == bag([("t", 37)])
+
+
 def test_an_upsert_rewrites_only_the_touched_buckets(spark, store):
     rows = [(key, "old") for key in (None, *range(99))]
     store.upsert("t", literal_frame(spark, rows, "k int, v string"), ["k"])
