@@ -60,6 +60,8 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         growing = True
         while growing:
+            # If the links are small enough to broadcast, this is the only shuffle that the next passes need.
+            reached = reached.repartition("source")
             for _ in range(PASSES_PER_PIN):
                 # Every node stays, by the step from null to null; those found in the last pass also move on.
                 moves = reached.selectExpr("*", "explode(if(is_new, array(null, node), array(null))) AS src")
@@ -77,8 +79,8 @@ def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node`` of the ``(src, dst, weight)`` links.
 
     Whatever a node does not pass along its links is shared equally by all nodes, so scores add up to 1.
-    That common share is held by one extra node, null, which passes on what all nodes together would pass
-    on of it. A pass is then a single join and sum, and nothing has to be collected between passes.
+    That common share is held once, by an extra node named null, whose links are the sums of all other
+    nodes' links. A pass is then a single join and sum, and nothing has to be collected between passes.
     """
     with Scratch(links.sparkSession) as scratch:
         ends = links.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, null AS weight)))")
@@ -92,8 +94,8 @@ def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
         common = own.groupBy("dst").agg(F.sum("share").alias("share")).selectExpr("null", "dst", "share")
         shares = sized(own.union(common))
 
-        held = links.sparkSession.range(1).select(F.lit(None).cast(shares.schema["src"].dataType).alias("src"))
-        held = held.withColumn("mass", F.lit(1 / count))
+        # At the start, every node has only the common share.
+        held = shares.where("src IS NULL AND dst IS NULL").select("src", F.lit(1 / count).alias("mass"))
         for done in range(1, passes + 1):
             sent = lookup_join(held, shares, ["src"], nulls_match=True)
             held = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(share * mass) AS mass"))

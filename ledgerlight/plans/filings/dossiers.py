@@ -46,7 +46,8 @@ def numbered_rows(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
             f"struct(*) AS `typed_{name}`",
         )
 
-    stacked = union_all(as_cells(name, rows) for name, rows in tables.items())
+    # The sort samples its input first. Behind a shuffle, that does not scan all the tables a second time.
+    stacked = union_all(as_cells(name, rows) for name, rows in tables.items()).hint("rebalance")
     group = [key, "table_name"]
     return row_numbers(stacked, group, [f"typed_{name}" for name in tables], "row_no", [*group, "amend_id", "cells"])
 

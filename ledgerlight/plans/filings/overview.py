@@ -71,11 +71,9 @@ def category_tables(matrix: DataFrame) -> dict[str, DataFrame]:
 
     def table(category: str) -> DataFrame:
         ids = [form.form_id for form in forms if form.category == category]
-        wide = matrix.groupBy("filing_date", "day_total").agg(
-            F.count("*"), *(F.sum(F.when(F.equal_null("form_id", F.lit(form)), F.col("filings"))) for form in ids)
-        )
-        labels = _column_labels(["filing_date", "day_total", "forms", *ids])
-        return wide.toDF(*labels).drop("forms").orderBy(F.desc("filing_date"))
+        counts = (F.sum(F.when(F.equal_null("form_id", F.lit(form)), F.col("filings"))) for form in ids)
+        wide = matrix.groupBy("filing_date").agg(F.max("day_total"), *counts)
+        return wide.toDF(*_column_labels(["filing_date", "day_total", *ids])).orderBy(F.desc("filing_date"))
 
     return {category: table(category) for category in CATEGORIES}
 

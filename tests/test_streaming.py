@@ -2,11 +2,12 @@
 
 import shutil
 from itertools import count
-from pathlib import Path
 from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlight import streaming
 from tests.helpers import assert_matches_spec, bag, column, land
@@ -22,15 +23,23 @@ INPUTS = {
 }
 
 
-def lose_last_commit(store, keep_in: Path) -> None:
-    """Leave things as a crash would between storing a batch and recording it as done."""
-    last = max(Path(store.root.removeprefix("file:")).glob("_streams/*/commits/[0-9]"))
-    for path in last.parent.glob(f"*{last.name}*"):
-        path.rename(keep_in / path.name)
+def crash_after_batch(patch, last: int) -> None:
+    """Make streams fail between storing a batch and recording it as done, so that it is offered again."""
+    register = DataStreamWriter.foreachBatch
+
+    def register_failing(writer, handle):
+        def handle_then_fail(batch, number):
+            handle(batch, number)
+            if number == last:
+                raise RuntimeError("made-up crash")
+
+        return register(writer, handle_then_fail)
+
+    patch.setattr(DataStreamWriter, "foreachBatch", register_failing)
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_batches_and_restarts_do_not_matter(spark, configure, odd_dir, store, tmp_path, name):
+def test_batches_and_restarts_do_not_matter(spark, configure, odd_dir, store, tmp_path, monkeypatch, name):
     configure({"spark.sql.shuffle.partitions": 3})
     feed = tmp_path / "feed"
     feed.mkdir()
@@ -48,8 +57,9 @@ def test_batches_and_restarts_do_not_matter(spark, configure, odd_dir, store, tm
                 pq.write_table(chosen, feed / f"{table}.parquet" / f"{part}.parquet")
         return getattr(streaming, name)(spark, str(feed), warehouse=store.root, files_per_batch=1)
 
-    deliver(0, 1)
-    lose_last_commit(store, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        crash_after_batch(patch, 1)
+        deliver(0, 1)
     result = deliver(2)
     assert_matches_spec(result, name, odd_dir)
 
