@@ -67,7 +67,9 @@ def describe_contributors(receipts: DataFrame) -> DataFrame:
             f"nullif({plain('ctrib_naml')}, '') || ',' || {plain('ctrib_namf')} AS name",
             "regexp_substr(ctrib_zip4, '[0-9]{5}') AS zip5",
             "nullif(lower(btrim(ctrib_nams, ' .')), '') AS suffix",
-            *(f"{plain(f'ctrib_{column}')} AS {column}" for column in ("emp", "city", "occ")),
+            f"{plain('ctrib_emp')} AS emp",
+            "lower(trim(ctrib_city)) AS city",
+            "coalesce(lower(trim(ctrib_occ)), '') AS occ",
         )
         .selectExpr(*RECEIPT, "given_id", "name", "suffix", f"{clues} AS clues")
         .withColumn("profile", F.xxhash64("name", F.lit("|"), "given_id", F.lit("|"), "clues"))

@@ -144,6 +144,7 @@ class LandingFolder(Landing):
         return F.substr(path, F.lit(len(re.sub(scheme, "", f"{self._root}/")) + 1))
 
     def _read(self, files: DataFrame) -> DataFrame:
+        # These names come from the listing, which is in memory already, as it is for any Spark scan.
         paths = [_literal_path(f"{self._root}/{row.filename}") for row in files.where("size > 0").collect()]
         if not paths:
             return _textless_lines(files)
