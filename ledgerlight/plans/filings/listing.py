@@ -109,23 +109,22 @@ def in_listing_order(listing: DataFrame, by_amount: bool = False) -> DataFrame:
     return listing.orderBy(*largest_first, *nulls_last("filing_id", "filer_id"))
 
 
-def store_pages(store: Warehouse, pages: DataFrame) -> None:
-    """Write the pages in a folder per month, sorted by day and form.
+def store_pages(store: Warehouse, pages: DataFrame, folder_per_day: bool = False) -> None:
+    """Write the pages in a folder per month, or per day, sorted by day and form.
 
-    A read of one day opens only its month, where Parquet statistics skip the other days. A folder per
-    day would do the same with thousands of tiny files.
+    A read of one day opens only its folder, where Parquet statistics skip any other days. Folders per
+    day pay off once a day fills a file; before that they mean thousands of tiny ones.
     """
-    month = F.trunc("filing_date", "month")
-    laid_out = pages.withColumn("filing_month", month).hint("rebalance", "filing_month")
-    ordered = laid_out.sortWithinPartitions("filing_month", "filing_date", "form_id", "filing_id")
-    store.publish(store.write(LISTING_PAGES, ordered, partition_by=["filing_month"]))
+    folder = F.col("filing_date") if folder_per_day else F.trunc("filing_date", "month")
+    laid_out = pages.withColumn("days_from", folder).hint("rebalance", "days_from")
+    ordered = laid_out.sortWithinPartitions("days_from", "filing_date", "form_id", "filing_id")
+    store.publish(store.write(LISTING_PAGES, ordered, partition_by=["days_from"]), folder_per_day=folder_per_day)
 
 
 def read_page(store: Warehouse, day: date, form: str | None = None) -> DataFrame:
     """The stored listings of one day, or of one day and form."""
-    page = store.read(LISTING_PAGES).where(
-        (F.col("filing_month") == day.replace(day=1)) & (F.col("filing_date") == day)
-    )
+    folder = day if store.note(LISTING_PAGES, "folder_per_day") else day.replace(day=1)
+    page = store.read(LISTING_PAGES).where((F.col("days_from") == folder) & (F.col("filing_date") == day))
     return (page if form is None else page.where(F.col("form_id") == form)).select(*LISTING_COLUMNS)
 
 
@@ -162,11 +161,13 @@ def filing_listing_form(
     return filing_listing_range(spark, data_dir, first_day=first_day, last_day=last_day, form=form)
 
 
-def filing_listing_all_pages(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def filing_listing_all_pages(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, folder_per_day: bool = False
+) -> DataFrame:
     """Build and store the listing of every day and form in one run, so that showing a page needs no query."""
     store = Warehouse(spark, warehouse)
-    store_pages(store, Listings.read(Tables(spark, data_dir)).pages())
-    return store.read(LISTING_PAGES).drop("filing_month")
+    store_pages(store, Listings.read(Tables(spark, data_dir)).pages(), folder_per_day)
+    return store.read(LISTING_PAGES).drop("days_from")
 
 
 def filing_register(spark: SparkSession, data_dir: str) -> DataFrame:

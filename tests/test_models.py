@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from math import comb
 from random import Random
 
 import numpy as np
@@ -15,7 +16,7 @@ from ledgerlight.plans.identity.contributors import resolve_identities
 from ledgerlight.plans.ingest.records import Delivery
 from ledgerlight.plans.models.amendment_risk import amendment_chances
 from ledgerlight.plans.models.expense_codes import suggest_codes
-from ledgerlight.plans.models.outliers import rank_unusual
+from ledgerlight.plans.models.outliers import FORM_WEIGHT, MEASURES, rank_unusual
 from ledgerlight.plans.models.realignment import realign
 from ledgerlight.plans.models.volume_forecast import forecast_days
 from ledgerlight.sources.catalog import read_catalog
@@ -93,6 +94,14 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     assert {row.filing_id: row.reason for row in ranked[:3]} == {901: "money", 902: "timing", 903: "amendments"}
     assert [row.position for row in ranked] == list(range(1, 405)) and ranked[-1].reason is None
 
+    money = {row.filing_id: np.arcsinh(float(row.amounts_sum) / 100) for row in ranked[:-1]}
+    for row in ranked[:-1]:
+        own = [money[other.filing_id] for other in ranked if other.filer_id == row.filer_id and other is not row]
+        values, weights = np.array([*own, *money.values()]), [1] * len(own) + [FORM_WEIGHT / len(money)] * len(money)
+        mean = np.average(values, weights=weights)
+        spread = max(np.average((values - mean) ** 2, weights=weights) ** 0.5, MEASURES["money"].least_spread)
+        assert row.money_z == pytest.approx((money[row.filing_id] - mean) / spread, abs=1e-4)
+
 
 def test_damaged_records_are_realigned(spark, medium_dir):
     random, catalog = Random(2), read_catalog(spark, medium_dir)
@@ -158,6 +167,31 @@ def test_one_identity_through_typos_moves_and_jobs(spark):
     assert set(column(resolved.where("line_item = 'filer'"), "identity_filer_id")) == {"7"}
 
 
+def test_identities_of_a_noisy_population_are_recovered(spark):
+    random = Random(3)
+    surnames, first_names = (["".join(random.choices("aeioulmnrstk", k=7)) for _ in range(n)] for n in (60, 12))
+    receipts = []
+    for person in range(400):
+        name, first_name = random.choice(surnames), random.choice(first_names)
+        zips = [str(random.randrange(10_000, 10_200)) for _ in range(2)]
+        jobs = [f"firm {random.randrange(300)}" for _ in range(2)]
+        for gift in range(10):
+            cut = random.randrange(7)
+            spelt = random.choice([name] * 8 + [name.upper(), name[:cut] + name[cut + 1 :]])
+            known = (value if random.random() < 0.9 else None for value in (zips[gift > 2], jobs[gift > 6]))
+            receipts.append((person, spelt, first_name, *known))
+    schema = "line_item int, ctrib_naml string, ctrib_namf string, ctrib_zip4 string, ctrib_emp string"
+    unknown = (f"string(null) AS {name}" for name in ("ctrib_nams", "ctrib_city", "ctrib_occ", "cmte_id"))
+    frame = literal_frame(spark, receipts, schema).selectExpr("*", "1 AS filing_id", "0 AS amend_id", *unknown)
+    rows = resolve_identities(frame, literal_frame(spark, [], "filer_id string, naml string, namf string")).collect()
+
+    def pairs_equal_in(*names):
+        return sum(comb(size, 2) for size in Counter(tuple(row[name] for name in names) for row in rows).values())
+
+    right = pairs_equal_in("line_item", "identity_id")
+    assert right >= 0.97 * pairs_equal_in("identity_id") and right >= 0.9 * pairs_equal_in("line_item")
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -109,6 +109,19 @@ def test_an_item_that_all_sets_hold_makes_no_pairs(spark):
     assert pairs.overlap_join(members, 3).count() == 100_000
 
 
+def test_jaccard_join_finds_nearly_all_pairs_at_the_threshold_and_no_others(spark):
+    random = Random(9)
+    bases = [random.sample(range(500), 20) for _ in range(60)]
+    sets = [
+        {*base[:size], *random.sample(range(500), extra)} for base in bases for size in (16, 18, 20) for extra in (0, 2)
+    ]
+    similarities = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    exact = bag(row for row in similarities if row[2] >= 0.8)
+    frame = literal_frame(spark, enumerate(map(list, sets)), "set_id int, items array<int>")
+    found = bag(pairs.jaccard_join(frame, 0.8))
+    assert found <= exact and found.total() >= 0.98 * exact.total() > 400
+
+
 def test_typo_links_connect_exactly_the_texts_one_edit_apart(spark):
     random = Random(7)
     rows = sorted({(random.choice("xy"), "".join(random.choices("abcé𠮷", k=random.randint(3, 6)))) for _ in range(300)})

@@ -13,13 +13,20 @@ DAY = date(2022, 8, 1)
 
 
 def test_a_stored_page_equals_the_listing_of_its_day_and_form(spark, odd_dir, store):
-    sizes = {filings.filing_listing_all_pages(spark, odd_dir, warehouse=store.root).count() for _ in range(2)}
     listing = filings.filing_listing_range(spark, odd_dir, first_day=DAY, form="F460")
-    assert len(sizes) == 1 and bag(read_page(store, DAY, "F460")) == bag(listing)
+    for folder_per_day in (False, True):
+        pages = filings.filing_listing_all_pages(spark, odd_dir, warehouse=store.root, folder_per_day=folder_per_day)
+        assert_matches_spec(pages, "filing_listing_all_pages", odd_dir)
+        assert bag(read_page(store, DAY, "F460")) == bag(listing)
     ids = column(listing, "filing_id")
     assert len(ids) > 1 and ids == sorted(ids, key=lambda value: (value is None, value))
 
 
+def test_a_listing_can_be_ordered_by_amount(spark, odd_dir):
+    totals = column(filings.filing_listing_range(spark, odd_dir, by_amount=True), "amounts_sum")
+    assert len(set(totals)) > 1 and totals == sorted(totals, reverse=True)
+
+
 def test_the_overview_is_stored_as_one_table_per_category(spark, odd_dir, store):
     page = filings.front_page_range(spark, odd_dir, warehouse=store.root, highest=date(2022, 11, 9))
     assert_matches_spec(page, "front_page_range", odd_dir)
