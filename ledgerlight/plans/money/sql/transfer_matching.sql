@@ -6,6 +6,7 @@ WITH paid AS (
 ), received AS (
     SELECT trim(cmte_id, ' ') AS payer_id, filer_id AS payee_id, rcpt_date, amount
     FROM current_rcpt JOIN filing_filers USING (filing_id)
+    WHERE trim(cmte_id, ' ') != ''
 )
 SELECT p.*, rcpt_date, rcpt_date IS NOT NULL AS matched
 FROM paid p
