@@ -32,6 +32,7 @@ CAPACITY = 1024
 SHINGLES_PER_MEMBER = 1024
 RINGS_PER_RADIUS = 16
 
+TOO_LARGE = ("crowded", "stuck")
 MEMBER = ("region", "digest", "copies", "load", "shingles", "home")
 REPORT = pa.schema({"digest": pa.binary(), "anchor": pa.binary(), "n_links": pa.int64()})
 
@@ -96,7 +97,7 @@ class MetricJoin:
         pivots = sample.groupBy("region").applyInArrow(_pivots, "region long, region_load long, pivot binary")
         slices = F.ceil(F.col("region_load") / self._capacity)
         sliced = members.select(*MEMBER, "region_load", _slice_of(slices).alias("slice"))
-        offered = pivots.select("region", "pivot", _every_slice(slices).alias("slice"))
+        offered = scratch.pin(pivots).select("region", "pivot", _every_slice(slices).alias("slice"))
         radius = self._radius
 
         def place(group: pa.Table, offer: pa.Table) -> pa.Table:
@@ -112,7 +113,7 @@ class MetricJoin:
 
         schema = sliced.withColumns({"cell": F.lit(0).cast("long"), "distance": F.lit(0.0)}).schema.toNullable()
         meeting = sliced.groupBy("region", "slice").cogroup(offered.groupBy("region", "slice"))
-        cells = cells.withColumn("region", F.xxhash64("region", "cell"))
+        cells = meeting.applyInArrow(place, schema).withColumn("region", F.xxhash64("region", "cell"))
         return cells.select(*MEMBER, "distance", F.col("region_load").alias("parent_load"))
 
     def _rings(self, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
