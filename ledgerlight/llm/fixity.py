@@ -74,7 +74,7 @@ def tree_of(content: bytes) -> list[Node]:
     """All nodes of one archive, the root last. A hash starts with its level, so no leaf can pose as a branch."""
     nodes = [
         Node(0, at, length, sha256(b"\0" + content[at : at + length]).digest(), fields.get("warc-target-uri"))
-        for offset, length, fields in split_records(content)
+        for at, length, fields in split_records(content)
     ]
     below = nodes
     for level in range(1, ROOT + 1):
@@ -130,7 +130,7 @@ _RECORD_FINDING = """CASE WHEN NOT decided THEN 'disputed' WHEN found.digest <=>
     WHEN found IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected' ELSE 'altered' END"""
 
 
-def _vote(nodes: DataFrame, voters: Column) -> DataFrame:
+def _vote(nodes: DataFrame, voters: Column, finding: str) -> DataFrame:
     """For each voter, the version ``found`` there and the ``expected`` one. Lacking a node is a vote against it."""
     majority = "filter(sort_array(versions), v -> 2 * size(filter(versions, w -> w.digest = v.digest)) > size(holders))"
     return (
@@ -138,6 +138,7 @@ def _vote(nodes: DataFrame, voters: Column) -> DataFrame:
         .withColumn("decided", F.expr("expected IS NOT NULL OR 2 * size(versions) < size(holders)"))
         .withColumn("replica", F.explode(voters))
         .withColumn("found", F.explode_outer(F.expr("filter(versions, v -> v.replica = replica)")))
+        .withColumn("finding", F.expr(finding))
         .drop("versions", "holders")
     )
 

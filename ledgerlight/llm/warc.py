@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlight.llm.support.batches import ship_library
 from ledgerlight.sources.files import FileSystem
@@ -23,6 +24,7 @@ RECORDS_PER_ARCHIVE = 2_000
 LONGEST_HEADER = 1 << 16
 INFLATE_STEP = 1 << 12
 BLANK_LINE = b"\r\n\r\n"
+HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(VERSION_LINE.pattern + b"|" + GZIP_MAGIC)

@@ -66,7 +66,8 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
         "lost": None,
     }
     rows = [(replica, name, SOUND) for replica in "ab" for name in third] + [("c", *held) for held in third.items()]
-    rows += [("a", "sound", SOUND), ("other", "sound", b"x"), (None, "sound", b"x"), *((name, None, b"") for name in "abc")]
+    rows += [("a", "sound", SOUND), ("other", "sound", b"x"), (None, "sound", b"x")]
+    rows += [(replica, None, b"") for replica in "abc"]
     report = audit(with_clashes(literal_frame(spark, rows, ARCHIVES)), ["a", "b", "c"]).collect()
 
     verdicts = {"sound": "intact", "": "intact", "lost": "absent"}
@@ -75,7 +76,8 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
         for replica in "abc"
         for name in [*third, ""]
     )
-    assert bag((row.replica, row.archive, row.finding, row.offset, row.url) for row in report if row.scope == "record") == bag([
+    records = [row for row in report if row.scope == "record"]
+    assert bag((row.replica, row.archive, row.finding, row.offset, row.url) for row in records) == bag([
         ("c", "flip", "altered", offset_of(70), "page:70"),
         ("c", "cut", "altered", offset_of(98), "page:98"),
         ("c", "cut", "missing", offset_of(99), "page:99"),

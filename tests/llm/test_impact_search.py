@@ -48,7 +48,8 @@ def test_shards_and_blocks_with_ties_repeats_and_ragged_vectors_equal_brute_forc
 
 def test_unusable_vectors_take_no_part_and_few_rows_give_few_ranks(spark):
     unusable = [(None, [1.0]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [1e30])]
-    embeddings = literal_frame(spark, [(0, [0.5, -0.001]), (1, [-1.0, 0.999]), *unusable], "vec_id long, embedding array<float>")
+    rows = [(0, [0.5, -0.001]), (1, [-1.0, 0.999]), *unusable]
+    embeddings = literal_frame(spark, rows, "vec_id long, embedding array<float>")
     vectors = quantise(with_clashes(embeddings), 256)
     assert bag(vectors) == {(0, (128, -1)): 1, (1, (-256, 255)): 1}
     assert bag(search(build_index(vectors), vectors, 5)) == {(0, 1, 1, -33023): 1, (1, 1, 0, -33023): 1}

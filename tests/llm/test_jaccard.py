@@ -78,7 +78,8 @@ def test_pivots_separate_clusters_without_copying_them():
 @pytest.mark.parametrize("count_links", [True, False])
 def test_regions_too_large_for_a_task_give_the_result_of_brute_force(spark, count_links):
     rows = list(enumerate(families(2)))
-    found = jaccard_join(documents(spark, rows), 4, 0.85, count_links=count_links, capacity=40).drop("row_key", "is_first")
+    found = jaccard_join(documents(spark, rows), 4, 0.85, count_links=count_links, capacity=40)
+    found = found.drop("row_key", "is_first")
     assert bag(found) == bag(row[: 3 + count_links] for row in brute_force(rows, 4, Fraction("0.85")))
 
 

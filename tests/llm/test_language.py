@@ -23,7 +23,8 @@ LANGUAGES = {
 @pytest.fixture(scope="module")
 def model():
     names = np.array([*LANGUAGES] * 10)
-    return language.train(Sample(pa.array([prose(seed, 150, LANGUAGES[name]) for seed, name in enumerate(names)]), names))
+    texts = [prose(seed, 150, LANGUAGES[name]) for seed, name in enumerate(names)]
+    return language.train(Sample(pa.array(texts), names))
 
 
 def test_viterbi_finds_the_best_of_all_labellings():
@@ -57,7 +58,7 @@ def test_a_loan_word_does_not_pay_for_a_switch_and_an_unknown_script_gets_a_know
 
 def test_held_out_documents_are_identified(spark, medium_dir):
     found = document_languages(spark, medium_dir)
-    assert found.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    assert found.schema[:4].simpleString() == "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
     rows = found.where("held_out").join(Tables(spark, medium_dir)["documents"].drop("text"), "doc_id").collect()
     assert len(rows) > 200 and np.mean([row.lang_pred == row.lang for row in rows]) >= 0.98
 

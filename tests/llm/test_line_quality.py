@@ -54,7 +54,7 @@ def test_a_mixed_text_scores_the_share_of_its_length_that_is_good(model):
 
 def test_held_out_documents_are_classified_well(spark, medium_dir):
     scored = document_quality(spark, medium_dir)
-    assert scored.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scored.schema[:4].simpleString() == "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
     rows = scored.where("held_out").join(Tables(spark, medium_dir)["labels"], "doc_id").collect()
     assert len(rows) > 50 and np.mean([row.predicted == row.quality for row in rows]) >= 0.97
 

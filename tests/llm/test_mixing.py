@@ -36,7 +36,7 @@ def assert_follows_targets(plan):
 
 def test_sources_meet_their_targets_on_the_sample_tables(spark, medium_dir):
     plan = source_mix(spark, medium_dir)
-    assert plan.dtypes[1:5] == [("size", "bigint"), ("source_size", "bigint"), ("target", "double"), ("taken", "bigint")]
+    assert plan.schema[1:5].simpleString() == "struct<size:bigint,source_size:bigint,target:double,taken:bigint>"
     assert_follows_targets(plan.collect())
 
 

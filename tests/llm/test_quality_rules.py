@@ -38,7 +38,8 @@ def test_counts_equal_a_plain_count(texts):
 
 def test_merged_sketches_equal_the_sketch_of_all_and_keep_their_error_bound(spark):
     values = [0.0] * 300 + np.random.default_rng(1).lognormal(0, 3, 1700).tolist()
-    rows = literal_frame(spark, [(place % 3, value) for place, value in enumerate([*values, None])], "day int, value double")
+    dated = [(place % 3, value) for place, value in enumerate([*values, None])]
+    rows = literal_frame(spark, dated, "day int, value double")
     daily = sketch(rows, ["day"], "value")
     assert bag(merge(daily, [])) == bag(sketch(rows, [], "value"))
     found = quantiles(daily, [], {"low": 0.1, "middle": 0.5, "high": 0.99}).first()
@@ -50,7 +51,7 @@ def test_limits_follow_the_group_and_small_groups_borrow_their_language(spark):
     rows = [(key, prose(key, 200), "en", "news") for key in range(200)]
     rows += [(key, with_symbols(key), "en", None) for key in range(200, 240)]
     rows += [(key, with_symbols(key), "de", f"site{key}") for key in range(240, 280)]
-    rows += [(300, with_symbols(1), "en", "news"), (301, with_symbols(2), "en", "tiny"), (302, prose(3, 49), "en", "news")]
+    rows += [(300, with_symbols(1), "en", "news"), (301, with_symbols(2), "en", "tiny"), (302, prose(3, 49))]
     dropped = judge(documents(spark, rows)).where("NOT kept").select("doc_id", "base_failed", "failed_rules")
     assert bag(dropped) == bag([(300, False, ["symbols"]), (301, False, ["symbols"]), (302, True, [])])
 
@@ -69,7 +70,8 @@ def test_odd_rows_are_all_judged_and_filtered_whole(spark):
     assert bag(row[:-1] for row in judged) == bag((row[0], *plain_counts(row[1])) for row in ODD_ROWS)
     kept = filter_by_rules(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id")) == bag(row[:1] for row in judged if row.kept) == {(None,): 1, (904,): 3, (907,): 1}
+    assert bag(kept.select("doc_id")) == {(None,): 1, (904,): 3, (907,): 1}
+    assert bag(kept.select("doc_id")) == bag(row[:1] for row in judged if row.kept)
 
 
 def test_no_documents_give_no_verdicts(spark):

@@ -32,7 +32,8 @@ def model():
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: chance.normal(0, 0.5, array.shape) for name, array in gru.initial_weights(3, 2, chance).items()}
-    inputs, present, targets = chance.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4], np.array([1, 0, 1, 0])
+    inputs, present = chance.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4]
+    targets = np.array([1, 0, 1, 0])
 
     def loss():
         logits = gru.logits(weights, inputs, present)
@@ -64,7 +65,7 @@ def test_one_passage_of_unseen_forms_is_found_at_the_end_of_a_long_text(model):
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = document_toxicity(spark, large_dir)
-    assert scored.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scored.schema[:4].simpleString() == "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
     rows = scored.where("held_out").join(Tables(spark, large_dir)["labels"], "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
