@@ -5,19 +5,22 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerlight.llm.support.arrays import bounds_of
-from ledgerlight.llm.support.words import Words, flat_bytes
+from ledgerlight.llm.support.words import Words, binaries, flat_bytes
 
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 32
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 256
 
 # Steps of a tokenizer that never look past white space. Patterns are tried out on ``PROBE`` as well.
 WORD_LOCAL_STEPS = {
@@ -63,6 +66,7 @@ class TokenEncoder:
         tokenizer = _load(self._definition)
         self.dtype = np.dtype(np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else np.uint32)
         self.by_word = _encodes_words_alone(tokenizer, json.loads(self._definition))
+        self._ends_word = _word_ends(tokenizer)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -75,25 +79,35 @@ class TokenEncoder:
         if self.by_word:
             words = Words(texts)
             numbers, distinct = words.numbered()
-            ids, bounds = flat_bytes(self._encode_words(distinct.to_numpy(zero_copy_only=False).tolist()).take(numbers))
+            spellings = distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            ids, bounds = flat_bytes(self._encode_words(spellings).take(numbers))
             bounds = bounds[bounds_of(words.per_text)]
         else:
             ids, bounds = flat_bytes(pa.array([self._pack([text])[0] for text in texts.to_pylist()], pa.large_binary()))
         bounds = bounds // self.dtype.itemsize
         return np.insert(ids.view(self.dtype), bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), WORDS_AT_ONCE):
-            places = unknown[start : start + WORDS_AT_ONCE]
-            for place, ids in zip(places, self._pack([words[place].decode() for place in places])):
-                packed[place] = ids
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD and len(self._remembered) < REMEMBERED_WORDS:
-                    self._remembered[words[place]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _pack(self, texts: list[str]) -> list[bytes]:
+        unknown = [word for word, ids in zip(words, packed) if ids is None]
+        found: dict[str, bytes] = {}
+        for select, pack in ((filter, self._pack_together), (filterfalse, self._pack)):
+            for lot in batched(select(str.isalpha, unknown), WORDS_AT_ONCE):
+                found.update(zip(lot, pack(lot)))
+        if len(self._remembered) < REMEMBERED_WORDS:
+            self._remembered.update(item for item in found.items() if len(item[0]) <= LONGEST_REMEMBERED_WORD)
+        return pa.array([found[word] if ids is None else ids for word, ids in zip(words, packed)], pa.large_binary())
+
+    def _pack_together(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words as one text, which takes half the time, if the vocabulary shows where each of them ends."""
+        if self._ends_word is not None:
+            ids = np.frombuffer(self._pack([" ".join(words)])[0], self.dtype)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return binaries(ids, np.diff(ends, prepend=-1)).to_numpy(zero_copy_only=False).tolist()
+        return self._pack(words)
+
+    def _pack(self, texts: Sequence[str]) -> list[bytes]:
         code = self.dtype.char
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(code, encoding.ids).tobytes() for encoding in encodings]
@@ -118,6 +132,15 @@ def _encodes_words_alone(tokenizer: Tokenizer, definition: dict) -> bool:
     )
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """By id, whether a token closes a word; None unless every word is sure to end in such a token."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    closing = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+    return np.isin(np.arange(max(vocabulary.values()) + 1), closing)
+
+
 def _steps(step: dict | None) -> list[dict]:
     if step and step["type"] == "Sequence":
         return [inner for part in step.get("normalizers", step.get("pretokenizers")) for inner in _steps(part)]
