@@ -50,6 +50,12 @@ class Words:
         self.starts, self.sizes = edges[::2].copy(), edges[1::2] - edges[::2]
         self.per_text = self.count_between(self.text_bounds)
 
+    def cut_before(self, positions: np.ndarray) -> None:
+        """Start a new word at each of these bytes, which must lie inside words."""
+        ends = np.sort(np.concatenate([self.starts + self.sizes, positions]), kind="stable")
+        self.starts = np.sort(np.concatenate([self.starts, positions]), kind="stable")
+        self.sizes, self.per_text = ends - self.starts, self.count_between(self.text_bounds)
+
     def count_between(self, bounds: np.ndarray) -> np.ndarray:
         """How many words start between each two of the byte positions."""
         return np.diff(np.searchsorted(self.starts, bounds))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Sequence
 from functools import cached_property
@@ -40,7 +41,11 @@ WORD_LOCAL_STEPS = {
     "WhitespaceSplit",
 }
 SQUEEZE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-PROBE = " It 's 1 2,\t.  New York\r\n\n\v\f\N{COMBINING ACUTE ACCENT}e ΟΣ 漢 字\n"
+PROBE = " It 's 1 2,\t.  New York\r\n\n\v\f\N{COMBINING ACUTE ACCENT}e ΟΣ 漢 字\n a, b.c; D:e! f?'s"
+# A word is also cut between an ASCII letter and one of these marks.
+CLOSING_MARKS = ".,;:!?"
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+IS_CLOSING = np.array([chr(byte) in CLOSING_MARKS for byte in range(256)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,9 +59,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """Encodes texts exactly as the tokenizer does, without added special tokens.
 
-    A tokenizer that drops white space gives a text the ids of its words one after another. Words are
-    then encoded alone and remembered, up to a fixed number, which is several times faster. Any other
-    tokenizer is given whole texts.
+    A tokenizer that drops white space and splits off punctuation gives a text the ids of its words one
+    after another. Words are then encoded alone and remembered, up to a fixed number, which is several
+    times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -78,6 +83,8 @@ class TokenEncoder:
         """The ids of all texts end to end, each text's followed by the end id, and how many each has."""
         if self.by_word:
             words = Words(texts)
+            marks = np.flatnonzero(IS_CLOSING[words.data])
+            words.cut_before(marks[IS_LETTER[words.data[marks - 1]]])
             numbers, distinct = words.numbered()
             spellings = distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
             ids, bounds = flat_bytes(self._encode_words(spellings).take(numbers))
@@ -121,14 +128,18 @@ def _load(definition: str) -> Tokenizer:
 
 
 def _encodes_words_alone(tokenizer: Tokenizer, definition: dict) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def words(text: str) -> list[str]:
+        return re.sub(f"(?<=[A-Za-z])(?=[{CLOSING_MARKS}])", " ", text).split()
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     steps = [*_steps(definition.get("normalizer")), *_steps(definition.get("pre_tokenizer"))]
     return (
-        all(step["type"] in WORD_LOCAL_STEPS or step == SQUEEZE_WHITE_SPACE for step in steps)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
-        and ids(PROBE) == [token for word in PROBE.split() for token in ids(word)]
+        tokenizer.pre_tokenizer is not None
+        and all(step["type"] in WORD_LOCAL_STEPS or step == SQUEEZE_WHITE_SPACE for step in steps)
+        and all(words(token["content"]) == [token["content"]] for token in definition.get("added_tokens", []))
+        and pieces(PROBE) == [piece for word in words(PROBE) for piece in pieces(word)]
     )
 
 
