@@ -63,19 +63,17 @@ def page_matrix(filings: DataFrame, days: dict[date, int]) -> DataFrame:
 
 
 def category_tables(matrix: DataFrame) -> dict[str, DataFrame]:
-    """A page as one table per category of forms: a row per day, newest first, and a column per form, in order."""
-    most = int(matrix.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    forms = matrix.select("category", "form_id").distinct().orderBy(F.asc_nulls_last("form_id")).take(most + 1)
-    if len(forms) > most:
-        raise ValueError(f"A page has more than {most} forms; raise spark.sql.pivotMaxValues to lay it out.")
-
-    def table(category: str) -> DataFrame:
-        ids = [form.form_id for form in forms if form.category == category]
-        counts = (F.sum(F.when(F.equal_null("form_id", F.lit(form)), F.col("filings"))) for form in ids)
-        wide = matrix.groupBy("filing_date").agg(F.max("day_total"), *counts)
-        return wide.toDF(*_column_labels(["filing_date", "day_total", *ids])).orderBy(F.desc("filing_date"))
-
-    return {category: table(category) for category in CATEGORIES}
+    """A page as one table per category: a row for each day and form, newest day first, forms in order."""
+    cells = matrix.orderBy(F.desc("filing_date"), F.asc_nulls_last("form_id"))
+    columns = ("filing_date", "form_id", "filings", "day_total")
+    return {category: cells.where(F.col("category") == category).select(*columns) for category in CATEGORIES}
+
+
+def side_by_side(table: DataFrame, forms: Sequence[str | None]) -> DataFrame:
+    """A stored category table laid out for display: a row per day, and a column for each of the given forms."""
+    counts = (F.sum(F.when(F.equal_null("form_id", F.lit(form)), F.col("filings"))) for form in forms)
+    wide = table.groupBy("filing_date").agg(F.max("day_total"), *counts)
+    return wide.toDF(*_column_labels(["filing_date", "day_total", *forms])).orderBy(F.desc("filing_date"))
 
 
 def _column_labels(names: Sequence[str | None]) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.plans import filings, money, monitoring, quality
 from ledgerlight.plans.filings.listing import read_page
+from ledgerlight.plans.filings.overview import publish_page, side_by_side
 from tests.helpers import assert_matches_spec, bag, column
 
 DAY = date(2022, 8, 1)
@@ -30,10 +31,20 @@ def test_a_listing_can_be_ordered_by_amount(spark, odd_dir):
 def test_the_overview_is_stored_as_one_table_per_category(spark, odd_dir, store):
     page = filings.front_page_range(spark, odd_dir, warehouse=store.root, highest=date(2022, 11, 9))
     assert_matches_spec(page, "front_page_range", odd_dir)
-    assert store.read("overview_campaign").columns == ["filing_date", "day_total", "F460", "F460 "]
-    tables = [store.read(f"overview_{category}").collect() for category in ("campaign", "lobbyist", "others")]
-    assert [row.filing_date for row in tables[0]] == sorted(set(column(page, "filing_date")), reverse=True)
-    assert all(sum(sum(row[2:]) for row in day) == day[0].day_total for day in zip(*tables))
+    for category in ("campaign", "lobbyist", "others"):
+        stored = store.read(f"overview_{category}")
+        assert bag(stored) == bag(page.where(F.col("category") == category).select(stored.columns))
+        order = [(-row.filing_date.toordinal(), row.form_id is None, row.form_id) for row in stored.collect()]
+        assert order == sorted(order)
+    shown = side_by_side(store.read("overview_campaign"), ["F460", "F460 "])
+    assert shown.columns == ["filing_date", "day_total", "F460", "F460 "]
+    assert column(shown, "filing_date") == sorted(set(column(page, "filing_date")), reverse=True)
+    assert sum(sum(row[2:]) for row in shown.collect()) == sum(column(page.where("category = 'campaign'"), "filings"))
+
+
+def test_a_page_may_have_any_number_of_forms(spark, store):
+    filed = spark.range(10_002).selectExpr("date'2022-01-02' - int(sign(id)) AS filing_date", "'X' || id AS form_id")
+    assert publish_page(store, filed, None, None).count() == store.read("overview_others").count() == 10_001
 
 
 @pytest.mark.parametrize("days", [(date(1950, 1, 1), None), (DAY, DAY)])
