@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.frames import union_all
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.sources.scratch import Scratch, pin
 
 PASSES_PER_PIN = 5
+MOST_LAYERS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,27 +54,22 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``source``, ``node`` and ``hops`` for all that a ``source`` reaches over directed ``(src, dst)`` links.
 
-    The search is breadth-first from all sources at once. A source reaches itself in 0 hops.
+    The search is breadth-first from all sources at once. A source reaches itself in 0 hops. Only the
+    nodes found last are joined to the links, and all work is spread by source and node together.
     """
-    stay = links.sparkSession.range(1).selectExpr("null", "null")
-    steps = sized(links.select("src", "dst").union(stay))
-    reached = sources.selectExpr("source", "source AS node", "0 AS hops", "true AS is_new")
+    pair = ["source", "node"]
     with Scratch(links.sparkSession) as scratch:
-        growing = True
-        while growing:
-            # If the links are small enough to broadcast, this is the only shuffle that the next passes need.
-            reached = reached.repartition("source")
-            for _ in range(PASSES_PER_PIN):
-                # Every node stays, by the step from null to null; those found in the last pass also move on.
-                moves = reached.selectExpr("*", "explode(if(is_new, array(null, node), array(null))) AS src")
-                reached = (
-                    lookup_join(moves, steps, ["src"], nulls_match=True)
-                    .withColumn("moved", F.isnotnull("dst"))
-                    .groupBy("source", F.coalesce("dst", "node").alias("node"))
-                    .agg(F.expr("min(hops + int(moved)) AS hops"), F.expr("bool_and(moved) AS is_new"))
-                )
-            reached, growing = scratch.pin_measured(reached, F.count_if("is_new"))
-        return pin(reached.drop("is_new"))
+        steps = sized(links.selectExpr("src AS node", "dst"))
+        frontier, found = scratch.pin_counted(sources.selectExpr("source", "source AS node", "0 AS hops"))
+        layers = [frontier]
+        while found:
+            onward = lookup_join(frontier, steps, ["node"]).selectExpr("source", "dst AS node", "hops + 1 AS hops")
+            unseen = onward.dropDuplicates(pair).join(union_all(layers).select(*pair), pair, "anti")
+            frontier, found = scratch.pin_counted(unseen)
+            layers.append(frontier)
+            if len(layers) > MOST_LAYERS:
+                layers = [scratch.pin(union_all(layers))]
+        return pin(union_all(layers))
 
 
 def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:

@@ -154,6 +154,14 @@ def test_fewest_hops_on_a_ring_with_a_shortcut(spark):
     assert bag(reached) == bag([(30, 30, 0), *((0, n, n if n < 3 else n - 2) for n in range(14))])
 
 
+def test_the_nodes_that_one_source_reaches_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    links = spark.range(1, 200_000).selectExpr("0L AS src", "id AS dst")
+    reached = graph.fewest_hops(links, literal_frame(spark, [(0,)], "source long"))
+    per_task = [row["count"] for row in reached.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) <= 200_000 * 0.6
+
+
 def test_page_rank_equals_the_plain_iteration(spark):
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 5), (2, 0, 1), (2, 3, 1), (4, 3, 2)]
     outflow, scores = Counter(), [0.2] * 5
