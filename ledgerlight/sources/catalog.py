@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 from ledgerlight.functions.values import NEVER_CHECKED, Kind, passing_pattern
 from ledgerlight.operators.frames import literal_frame
+from ledgerlight.operators.ranking import running_max
 from ledgerlight.sources.files import FileSystem
 from ledgerlight.sources.tables import Tables
 
 CATALOG_TABLE = "catalog_lines"
 CATALOG_FILE = "catalog.txt"
 LINE_SCHEMA = "line_no bigint, line_text string"
+BLOCK_LINES = 256
 
 # Declared types other than text, and the Spark types they are stored as.
 DATA_TYPES = {
@@ -77,7 +79,8 @@ class Catalog:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Catalog:
         tables: dict[str, list[ColumnSpec]] = {}
-        for row in sorted(parse_catalog(lines).collect()):
+        # All of it is wanted in one place, so the shuffles can be saved.
+        for row in sorted(parse_catalog(lines.coalesce(1)).collect()):
             column = ColumnSpec(row.column_name, row.declared_type, row.data_type, row.max_length)
             tables.setdefault(row.table_name, []).append(column)
         return cls(tables)
@@ -129,18 +132,19 @@ def text_lines(spark: SparkSession, text: str) -> DataFrame:
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
     """One row per catalogued column, without the surrogate ``pk``. An unknown type raises an error."""
-    # The catalogue is one short text, so one task reads it from top to bottom.
-    table_name = F.expr("last(if(declared_type = '', column_name, null), true)").over(Window.orderBy("line_no"))
-    columns = (
-        lines.coalesce(1)
-        .selectExpr("line_no", "trim(line_text) AS text")
+    entries = (
+        lines.selectExpr("line_no", "trim(line_text) AS text")
         .where("text != ''")
         .selectExpr(
             "line_no",
             "substring_index(text, ' ', 1) AS column_name",
             "regexp_extract(text, '^[^ ]+ +(.*)', 1) AS declared_type",
         )
-        .withColumn("table_name", table_name)
+    )
+    heading = F.expr("if(declared_type = '', struct(line_no, column_name), null)")
+    columns = (
+        running_max(entries, [], F.expr(f"line_no div {BLOCK_LINES}"), ["line_no"], heading, "heading")
+        .withColumn("table_name", F.col("heading.column_name"))
         .where("declared_type != '' AND column_name != 'pk'")
     )
     declared = F.col("declared_type")
