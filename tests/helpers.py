@@ -5,10 +5,22 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlight.sources.scratch import scratch_root
 from ledgerlight.specs import spec_sql
 
+# The DuckDB types that Spark has other names for. DuckDB widens sums of integers to 128 bits.
+SPARK_TYPES = {
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
+
 
 def _comparable(value: object) -> object:
     if isinstance(value, float):
@@ -25,20 +37,40 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[name] for row in rows.collect()]
 
 
-def run_spec(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for one of the library's SQL statements."""
+def _run(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = database.execute(spec_sql(name))
-        return [description[0] for description in result.description], result.fetchall()
+        return [(name, str(kind)) for name, kind, *_ in result.description], result.fetchall()
 
 
-def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
-    names, rows = run_spec(name, data_dir)
-    assert result.columns == names
+def run_spec(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives for one of the library's SQL statements."""
+    columns, rows = _run(name, data_dir)
+    return [name for name, _ in columns], rows
+
+
+def assert_matches_spec(result: DataFrame, name: str, data_dir: str, may_be_empty: bool = False) -> None:
+    """The same columns, types and rows. Two empty results prove nothing, so they pass only on request."""
+    columns, rows = _run(name, data_dir)
+    assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
     assert bag(result) == bag(rows)
+    assert rows or may_be_empty
+
+
+def write_tables(folder: Path, like: str, **tables: tuple[str, list[tuple]]) -> str:
+    """Write tables, each given as (column names, rows), with the schemas they have in the folder ``like``."""
+    for table, (names, rows) in tables.items():
+        schema = pq.read_schema(f"{like}/{table}.parquet")
+        records = [dict(zip(names.split(), row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def scratch_files(spark: SparkSession) -> set[Path]:
+    return set(Path(scratch_root(spark).removeprefix("file:")).rglob("*.parquet"))
 
 
 def land(root: Path, snapshot: str, files: Mapping[str, str | bytes]) -> None:
