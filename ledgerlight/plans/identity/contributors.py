@@ -18,6 +18,8 @@ RECEIPT = ["filing_id", "amend_id", "line_item", "ctrib_naml", "ctrib_namf", "ct
 NO_EMPLOYER = ("", "none", "n a", "na", "retired", "self", "self employed", "not employed", "unemployed", "homemaker")
 # In a shorter name, one different letter is as likely to be another name as a typo.
 SHORTEST_FUZZY_NAME = 10
+# The suffixes that tell relatives of one name apart.
+GENERATIONS = ("jr", "sr", "ii", "iii", "iv")
 
 
 def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def plain(text: str) -> str:
 
 
 def describe_contributors(receipts: DataFrame) -> DataFrame:
-    """Each receipt with its contributor's plain ``name``, ``given_id`` and ``clues``, hashed together as ``profile``.
+    """Each receipt with its contributor's plain ``name``, ``suffix``, ``given_id`` and ``clues``: its ``profile``.
 
     Clues run from the strongest to the weakest: zip code, employer, and town with occupation.
     """
@@ -66,13 +68,14 @@ def describe_contributors(receipts: DataFrame) -> DataFrame:
             "trim(cmte_id) AS given_id",
             f"nullif({plain('ctrib_naml')}, '') || ',' || {plain('ctrib_namf')} AS name",
             "regexp_substr(ctrib_zip4, '[0-9]{5}') AS zip5",
-            "nullif(lower(btrim(ctrib_nams, ' .')), '') AS suffix",
+            "lower(btrim(ctrib_nams, ' .,')) AS suffix",
             f"{plain('ctrib_emp')} AS emp",
             "lower(trim(ctrib_city)) AS city",
             "coalesce(lower(trim(ctrib_occ)), '') AS occ",
         )
         .selectExpr(*RECEIPT, "given_id", "name", "suffix", f"{clues} AS clues")
-        .withColumn("profile", F.xxhash64("name", F.lit("|"), "given_id", F.lit("|"), "clues"))
+        .withColumn("suffix", F.when(F.col("suffix").isin(*GENERATIONS), F.col("suffix")))
+        .withColumn("profile", F.xxhash64("name", F.lit("|"), "suffix", F.lit("|"), "given_id", F.lit("|"), "clues"))
     )
 
 
@@ -90,10 +93,9 @@ def contributor_profiles(described: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.expr("if(min(filer_id) = max(filer_id), min(filer_id), null) AS filer_by_name"))
     )
     profiles = described.groupBy("profile").agg(
-        *(F.any_value(column).alias(column) for column in ("name", "given_id", "clues")),
+        *(F.any_value(column).alias(column) for column in ("name", "suffix", "given_id", "clues")),
         F.expr("max(concat_ws(', ', nullif(trim(ctrib_naml), ''), nullif(trim(ctrib_namf), ''))) AS shown"),
         F.count("*").alias("receipts"),
-        F.expr("struct(min(suffix) AS low, max(suffix) AS high) AS suffixes"),
     )
     return (
         lookup_join(lookup_join(profiles, by_id, ["given_id"], "left"), by_name, ["name"], "left")
@@ -104,7 +106,7 @@ def contributor_profiles(described: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def identity_links(profiles: DataFrame) -> DataFrame:
+def identity_links(profiles: DataFrame, shortest_fuzzy_name: int) -> DataFrame:
     """Link profiles that share a clue and a name. With a zip code in common, a typo is forgiven."""
     sighting = ["clue", "name"]
     seen = profiles.where("name IS NOT NULL").select(F.explode("clues").alias("clue"), "name", "node", "filer_id")
@@ -116,31 +118,49 @@ def identity_links(profiles: DataFrame) -> DataFrame:
     same_name = lookup_join(seen, hubs.where("hub != other"), sighting).selectExpr("node AS a", "hub AS b")
     # Committees are told apart by single characters, such as the year in their name.
     forgiving = hubs.where(
-        f"registered = 0 AND length(name) >= {SHORTEST_FUZZY_NAME} AND name NOT RLIKE '[0-9]' AND clue LIKE 'zip|%'"
+        f"registered = 0 AND length(name) >= {shortest_fuzzy_name} AND name NOT RLIKE '[0-9]' AND clue LIKE 'zip|%'"
     )
     return same_name.union(typo_links(forgiving, "clue", "name", "hub"))
 
 
-def resolve_identities(receipts: DataFrame, names: DataFrame) -> DataFrame:
+def separate_parties(members: DataFrame) -> DataFrame:
+    """Add an ``identity_id`` that splits each ``component`` wherever it holds parties that are known to differ.
+
+    Links may chain two registered ids, or Jr and Sr, together. Each then gets an identity of its own.
+    The profiles that give neither could be either, so they form one more, marked ``ambiguous``.
+    """
+    components = members.groupBy("component").agg(
+        F.min("node").alias("least_node"),
+        F.expr("coalesce(min(filer_id) != max(filer_id), false) AS several_filers"),
+        F.expr("coalesce(min(suffix) != max(suffix), false) AS several_suffixes"),
+    )
+    return lookup_join(members, components, ["component"]).selectExpr(
+        *members.columns,
+        "xxhash64(least_node, if(several_filers, filer_id, null), '|', if(several_suffixes, suffix, null)) identity_id",
+        "several_filers AND filer_id IS NULL OR several_suffixes AND suffix IS NULL AS ambiguous",
+    )
+
+
+def resolve_identities(
+    receipts: DataFrame, names: DataFrame, shortest_fuzzy_name: int = SHORTEST_FUZZY_NAME
+) -> DataFrame:
     """Every receipt with the identity of its contributor; null if it names nobody.
 
     ``identity_name`` is the name in the identity's most used profile, ``identity_filer_id`` its
     registration, if it is a filer, and ``identity_receipts`` its rows in all amendments. People often
-    leave out a suffix, so it separates nobody; ``mixed_suffixes`` marks the identities that have been given
-    different ones, such as Jr and Sr, and may be two relatives.
+    leave out a suffix or an id, so a missing one separates nobody, but different ones always do.
     """
     described = pin(describe_contributors(receipts))
     profiles = pin(contributor_profiles(described, names))
-    members = _components(profiles, identity_links(profiles))
-    identities = members.groupBy("component").agg(
-        F.min("node").alias("identity_id"),
+    members = separate_parties(_components(profiles, identity_links(profiles, shortest_fuzzy_name)))
+    identities = members.groupBy("identity_id").agg(
         F.expr("min(struct(name IS NULL, -receipts, shown)).shown AS identity_name"),
         F.min("filer_id").alias("identity_filer_id"),
         F.sum("receipts").alias("identity_receipts"),
-        F.expr("coalesce(min(suffixes.low) != max(suffixes.high), false) AS mixed_suffixes"),
+        F.bool_or("ambiguous").alias("ambiguous"),
     )
-    resolved = lookup_join(members.select("profile", "component"), identities, ["component"], "left")
-    return lookup_join(described, resolved, ["profile"], "left").select(*RECEIPT, *identities.columns[1:])
+    resolved = lookup_join(members.select("profile", "identity_id"), identities, ["identity_id"], "left")
+    return lookup_join(described, resolved, ["profile"], "left").select(*RECEIPT, *identities.columns)
 
 
 def contributor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +168,11 @@ def contributor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame
     return spelling_groups(Tables(spark, data_dir)["rcpt"])
 
 
-def resolve_contributor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which receipts come from the same person or business despite changes of spelling, address and employer."""
-    return resolve_identities(*Tables(spark, data_dir).read("rcpt", "filername"))
+def resolve_contributor_identities(
+    spark: SparkSession, data_dir: str, *, shortest_fuzzy_name: int = SHORTEST_FUZZY_NAME
+) -> DataFrame:
+    """Decide which receipts come from the same person or business despite changes of spelling, address and employer.
+
+    A typo is forgiven only in names of at least ``shortest_fuzzy_name`` characters.
+    """
+    return resolve_identities(*Tables(spark, data_dir).read("rcpt", "filername"), shortest_fuzzy_name)

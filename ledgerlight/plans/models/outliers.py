@@ -28,10 +28,13 @@ class Measure(NamedTuple):
     only_if_high: bool
 
 
+# Nothing is filed over three years before its deadline or ten years after it: such a date is a typing error.
+POSSIBLE_DATE = "days_late BETWEEN -1096 AND 3653"
 # Money and days span orders of magnitude on both sides of zero; asinh is a logarithm that allows for that.
 MEASURES = {
     "money": Measure("asinh(amounts_sum / 100)", least_spread=0.5, only_if_high=False),
-    "timing": Measure("asinh(days_late / 14)", least_spread=0.5, only_if_high=False),
+    "timing": Measure(f"if({POSSIBLE_DATE}, asinh(days_late / 14), null)", least_spread=0.5, only_if_high=False),
+    "impossible_date": Measure(f"double(NOT {POSSIBLE_DATE})", least_spread=0.3, only_if_high=True),
     "amendments": Measure("ln(1 + amendments)", least_spread=0.3, only_if_high=True),
     "unreconciled": Measure("unreconciled_share", least_spread=0.2, only_if_high=True),
 }
@@ -56,6 +59,13 @@ def filing_facts(filings: DataFrame, periods: DataFrame, totals: DataFrame, reco
     )
 
 
+def with_missing_money(facts: DataFrame) -> DataFrame:
+    """Where most filings of a form report money, one that reports none has a sum of 0, not an unknown one."""
+    forms = facts.groupBy("form_id").agg(F.expr("2 * count(amounts_sum) > count(*) AS carries_money"))
+    known = lookup_join(facts, forms, ["form_id"], nulls_match=True)
+    return known.withColumn("amounts_sum", F.expr("coalesce(amounts_sum, if(carries_money, 0, null))"))
+
+
 def _deviation(name: str, measure: Measure) -> str:
     """SQL for how far a measure is from the blend of the filer's other filings and the form's; 0 if unknown."""
     weight = f"(own_{name}.n - 1 + {FORM_WEIGHT})"
@@ -68,7 +78,8 @@ def _deviation(name: str, measure: Measure) -> str:
 
 def rank_unusual(facts: DataFrame) -> DataFrame:
     """Add each measure's deviation, the ``score``, the ``reason`` and the ``position``, most unusual first."""
-    measured = pin(facts.selectExpr("*", *(f"{measure.formula} AS x_{name}" for name, measure in MEASURES.items())))
+    values = (f"{measure.formula} AS x_{name}" for name, measure in MEASURES.items())
+    measured = with_missing_money(pin(facts)).selectExpr("*", *values)
     means = "struct(avg(x_{0}) AS mean, avg(x_{0} * x_{0}) AS mean_square) AS form_{0}"
     sums = "struct(count(x_{0}) AS n, sum(x_{0}) AS sum, sum(x_{0} * x_{0}) AS squares) AS own_{0}"
     forms = measured.groupBy("form_id").agg(*(F.expr(means.format(name)) for name in MEASURES))

@@ -21,7 +21,7 @@ from ledgerlight.plans.models.realignment import realign
 from ledgerlight.plans.models.volume_forecast import forecast_days
 from ledgerlight.sources.catalog import read_catalog
 from ledgerlight.sources.tables import Tables
-from tests.helpers import bag, column, run_spec
+from tests.helpers import bag, column, run_spec, write_tables
 
 
 def test_expense_codes_beat_the_commonest_code(spark, medium_dir):
@@ -103,6 +103,24 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
         assert row.money_z == pytest.approx((money[row.filing_id] - mean) / spread, abs=1e-4)
 
 
+def test_a_drop_to_no_money_leads_and_a_mistyped_date_is_no_early_filing(spark, small_dir, tmp_path):
+    deadline = date(2020, 7, 31)
+    filed = [(str(filing % 5), filing, 1, "F460", 0, deadline) for filing in range(1, 100)]
+    filed += [("1", 100, 1, "F460", 0, date(1901, 1, 1)), ("1", 101, 1, "F410", 0, deadline)]
+    data_dir = write_tables(
+        tmp_path,
+        small_dir,
+        filer_filings=("filer_id filing_id period_id form_id filing_sequence filing_date", filed),
+        filing_period=("period_id deadline", [(1, deadline)]),
+        rcpt=("filing_id amount", [(filing, 90_000 + filing) for filing in range(1, 101) if filing != 50]),
+        expn=("", []),
+        smry=("", []),
+    )
+    first, second, *others = models.unusual_filings(spark, data_dir).orderBy("position").collect()
+    assert [(row.filing_id, row.reason) for row in (first, second)] == [(50, "money"), (100, "impossible_date")]
+    assert second.timing_z == 0 and all(row.score < 1 for row in others)
+
+
 def test_damaged_records_are_realigned(spark, medium_dir):
     random, catalog = Random(2), read_catalog(spark, medium_dir)
     lines = Tables(spark, medium_dir)["dump_lines"].where("filename = 'data/data_20221126/DATA/RCPT_CD.TSV'")
@@ -139,8 +157,11 @@ def test_one_identity_through_typos_moves_and_jobs(spark):
         ("a", "Fairweather", "Morgan", None, "22222", "MILL.", None),
         ("a", "Fairweather", "Morgan", None, "22222", "Forge", None),
         ("a", "Fairweather", "Morgan", "Jr.", "11111", "Mill", None),
-        ("family", "Oakhollow", "Sam", "Jr.", "11111", None, None),
-        ("family", "Oakhollow", "Sam", "SR", "11111", None, None),
+        ("son", "Oakhollow", "Sam", "Jr.", "11111", None, None),
+        ("either", "Oakhollow", "Sam", None, "11111", "Mill", None),
+        ("father", "Oakhollow", "Sam", "SR", "22222", "Mill", None),
+        ("filer", "Good Government", None, None, "66666", None, "7"),
+        ("next filer", "Good Government", None, None, "66666", None, "8"),
         ("namesake", "Fairweather", "Morgan", None, "33333", "Retired", None),
         ("other namesake", "Fairweather", "Morgan", None, "44444", "Retired", None),
         ("short", "Ng", "Al", None, "11111", None, None),
@@ -163,7 +184,7 @@ def test_one_identity_through_typos_moves_and_jobs(spark):
     expected = Counter(receipt[0] for receipt in receipts)
     assert sorted(people.values()) == sorted([label] * size for label, size in expected.items())
     assert people[None] == ["nobody"]
-    assert set(column(resolved.where("mixed_suffixes"), "line_item")) == {"family"}
+    assert set(column(resolved.where("ambiguous"), "line_item")) == {"either"}
     assert set(column(resolved.where("line_item = 'filer'"), "identity_filer_id")) == {"7"}
 
 
