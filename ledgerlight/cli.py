@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 
 from ledgerlight.jobs import JOBS
 from ledgerlight.session import build_session
-from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.landing import LATEST, PREVIOUS
 
-LATEST = "latest"
 HELP = {
     "warehouse": "folder of the stored tables; without it, a new one is made in scratch space",
-    "snapshot": f"a snapshot folder's name, or '{LATEST}'",
+    "snapshot": f"a snapshot folder's name, '{LATEST}' or '{PREVIOUS}'",
     "include": "take only the files whose name contains one of these texts",
     "skip": "leave out the files whose name starts with one of these regular expressions",
     "resume": "leave alone the tables that already hold this snapshot",
@@ -48,10 +47,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerlight", description="Load, check and analyse disclosure filings.")
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the landed files or input tables; may be a warehouse")
@@ -72,16 +71,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
-    spark, job = build_session(args.master, dict(args.conf)), JOBS[args.job]
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+    program: str = "ledgerlight",
+) -> None:
+    args = build_parser(jobs, program).parse_args(arguments)
+    spark, job = build_session(args.master, dict(args.conf)), jobs[args.job]
     options = {option.name: getattr(args, option.name) for option in job_options(job)}
-    if options.get("snapshot") == LATEST:
-        landed = open_landing(spark, args.data_dir).snapshots()
-        if not landed:
-            raise SystemExit(f"No snapshot has landed in {args.data_dir}")
-        options["snapshot"] = landed[-1]
-
     result = job(spark, args.data_dir, **options)
     if args.output or args.format:
         result.write.format(args.format or "parquet").options(**dict(args.option)).save(args.output)

@@ -12,15 +12,22 @@ from ledgerlight.functions.labels import document_link
 from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import row_numbers
+from ledgerlight.plans.ingest.lookups import rows_with_ids
 from ledgerlight.sources.tables import Tables
+from ledgerlight.sources.warehouse import Warehouse
 
 REQUEST_DAY = date(2022, 10, 31)
 
 
-def requested_rows(tables: Mapping[str, DataFrame], key: str, ids: Sequence, filed_on: date) -> dict[str, DataFrame]:
-    """Each table's rows for the given ``ids``, or, without any, for all that have a filing dated ``filed_on``."""
+def requested_rows(
+    tables: Mapping[str, DataFrame], copies: Warehouse, key: str, ids: Sequence, filed_on: date
+) -> dict[str, DataFrame]:
+    """Each table's rows for the given ``ids``, or, without any, for all that have a filing dated ``filed_on``.
+
+    Ids are looked up in the prepared ``copies`` of the tables that have a current one.
+    """
     if ids:
-        return {name: rows.where(F.col(key).isin(*ids)) for name, rows in tables.items()}
+        return {name: rows_with_ids(copies, name, rows, key, ids) for name, rows in tables.items()}
     filed = sized(tables["filer_filings"].where(F.col("filing_date") == filed_on).select(key).distinct())
     return {name: lookup_join(rows, filed, [key], "semi") for name, rows in tables.items()}
 
@@ -105,24 +112,35 @@ def links_to_documents(tables: Mapping[str, DataFrame], base_address: str) -> Da
 
 
 def filing_dossier(
-    spark: SparkSession, data_dir: str, *, filing_ids: Sequence[int] = (), filed_on: date = REQUEST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    filing_ids: Sequence[int] = (),
+    filed_on: date = REQUEST_DAY,
 ) -> DataFrame:
-    """Gather everything stored about the given filings, or those of one day, from all tables with a filing id."""
+    """Gather everything stored about the given filings, or those of one day, from all tables with a filing id.
+
+    Lookup copies are used where the ``warehouse``, by default the data folder itself, has current ones.
+    """
     tables = Tables(spark, data_dir).with_column("filing_id")
-    return cells_of_filings(requested_rows(tables, "filing_id", filing_ids, filed_on))
+    copies = Warehouse(spark, warehouse or data_dir)
+    return cells_of_filings(requested_rows(tables, copies, "filing_id", filing_ids, filed_on))
 
 
 def filer_dossier(
     spark: SparkSession,
     data_dir: str,
     *,
+    warehouse: str | None = None,
     filer_ids: Sequence[str] = (),
     filed_on: date = REQUEST_DAY,
     page_rows: int | None = None,
 ) -> DataFrame:
     """Gather everything stored about the given filers, or those of one day: one list of values per column."""
     tables = Tables(spark, data_dir).with_column("filer_id")
-    return columns_of_filers(requested_rows(tables, "filer_id", filer_ids, filed_on), page_rows)
+    copies = Warehouse(spark, warehouse or data_dir)
+    return columns_of_filers(requested_rows(tables, copies, "filer_id", filer_ids, filed_on), page_rows)
 
 
 def document_links(

@@ -13,9 +13,9 @@ from ledgerlight.functions.paths import is_data_file, is_named
 from ledgerlight.functions.repairs import EXTRA_FIELDS, TRAILING_BLANKS, Fault, drop_extra_field, drop_trailing_blanks
 from ledgerlight.functions.values import Kind, date_value, normalise_date, strip, value_text
 from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_records
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, filled_cells, read_delivery, with_fields
+from ledgerlight.plans.ingest.records import Delivery, filled_cells, read_delivery, with_fields
 from ledgerlight.sources.catalog import Catalog, read_catalog
-from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.landing import LATEST, open_landing
 
 
 def failing_fields(records: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def profile_columns(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _changed_by(spark: SparkSession, data_dir: str, faults: Sequence[Fault], repair: str) -> DataFrame:
     """The landed lines that ``repair`` shortens, with their ``fields`` before and ``repaired`` after."""
-    lines = open_landing(spark, data_dir).lines(is_named("filename", *(fault.file for fault in faults)))
+    lines = open_landing(spark, data_dir).where(is_named("filename", *(fault.file for fault in faults))).lines()
     too_wide = " OR ".join(fault.may_show("filename", "size") for fault in faults)
     suspects = with_fields(
         whole_records(lines).selectExpr("*", f"{once(count_fields('text'))} AS size").where(too_wide)
@@ -63,7 +63,7 @@ def _changed_by(spark: SparkSession, data_dir: str, faults: Sequence[Fault], rep
 
 def knit_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the name records that are rejoined from two lines."""
-    records = knit_records(open_landing(spark, data_dir).lines(may_break()))
+    records = knit_records(open_landing(spark, data_dir).where(may_break()).lines())
     return records.where("knit").selectExpr("filename", "line_no", "text AS record_text")
 
 
@@ -86,7 +86,8 @@ def repair_trailing_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records that are realigned by removing empty fields before a surname."""
-    records = Delivery.of(open_landing(spark, data_dir).lines(is_data_file("filename"))).repaired(only_suspects=True)
+    landed = open_landing(spark, data_dir).where(is_data_file("filename"))
+    records = Delivery.landed(landed).repaired(only_suspects=True)
     return records.where("gaps_closed > 0").selectExpr(
         "filename", "line_no", "gaps_closed AS removed", "size(fields) = width AS fits", "text AS record_text"
     )
@@ -114,7 +115,7 @@ def type_check_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing_fields(read_delivery(spark, data_dir, read_catalog(spark, data_dir)).rejected()).drop("target")
 
 
-def import_column_profile(spark: SparkSession, data_dir: str, *, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+def import_column_profile(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST) -> DataFrame:
     """Profile every column of a snapshot: empty fields, values lost in typing, and distinct values."""
     catalog = read_catalog(spark, data_dir)
     return profile_columns(read_delivery(spark, data_dir, catalog, snapshot).loadable(), catalog)

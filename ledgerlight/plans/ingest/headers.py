@@ -12,7 +12,7 @@ from ledgerlight.functions.paths import is_data_file, is_selected, target_of
 from ledgerlight.functions.repairs import may_be_repaired, surname_positions
 from ledgerlight.plans.ingest.lookups import LOOKUP_COLUMNS
 from ledgerlight.sources.catalog import Catalog, parse_catalog, read_catalog, read_catalog_lines
-from ledgerlight.sources.landing import first_lines, open_landing
+from ledgerlight.sources.landing import open_landing
 
 KEY_COLUMNS = (*LOOKUP_COLUMNS, "memo_refno")
 HEADER_COLUMNS = ("filename", "target", "is_empty", "names", "width", "surnames", "sound_line")
@@ -40,7 +40,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     right_width = r"r'^[^\t]*+' || repeat(r'\t[^\t]*+', width - 1) || r'\z'"
     no_shortcut = f"width > {WIDEST_PATTERN} OR {may_be_repaired('filename', 'width')}"
     return (
-        first_lines(lines)
+        lines.where("line_no = 1")
         .select(
             "filename",
             target_of("filename").alias("target"),
@@ -117,7 +117,7 @@ def file_selection(
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every data file's header with the catalogue, to catch schema drift before an import."""
-    lines = open_landing(spark, data_dir).lines(is_data_file("filename"))
+    lines = open_landing(spark, data_dir).where(is_data_file("filename")).first_lines()
     return match_catalog(read_headers(lines), read_catalog(spark, data_dir)).selectExpr(
         "filename",
         "target",
@@ -130,12 +130,13 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each data file's lines by their number of fields, before any repair."""
-    lines = open_landing(spark, data_dir).lines(is_data_file("filename"))
+    landed = open_landing(spark, data_dir).where(is_data_file("filename"))
     widths = (
-        lines.where("line_no > 1")
+        landed.lines()
+        .where("line_no > 1")
         .groupBy("filename", F.expr(count_fields(line_text("line_bytes"))).alias("field_count"))
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
-    return widths.join(read_headers(lines), "filename", "left").selectExpr(
+    return widths.join(read_headers(landed.first_lines()), "filename", "left").selectExpr(
         "filename", "field_count", "width AS header_count", "line_count", "first_line_no"
     )

@@ -1,20 +1,21 @@
 """Keeping the typed tables current by applying only what each daily full export changes.
 
-The records of the last applied snapshot are kept as text. A new snapshot is compared with them without
-parsing either, and only the records that differ are typed and applied. A table that has been written
-since, by another job or by a run that was stopped, is compared row by row instead, so the tables
-always end up equal to a full import.
+Files are recognised by a fingerprint, and one that has not changed is neither parsed nor stored again.
+The records of the others are kept as text and compared with those that they replace, and only the
+records that differ are typed and applied. A table that has been written since, by another job or by a
+run that was stopped, is compared row by row instead, so the tables always end up equal to a full import.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.lines import join_fields, split_fields
-from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of
+from ledgerlight.functions.paths import path_in_snapshot, snapshot_of, target_of
 from ledgerlight.functions.values import value_text
 from ledgerlight.operators.frames import literal_frame, repeat_rows, union_all
 from ledgerlight.operators.joins import lookup_join, sized
@@ -22,12 +23,25 @@ from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.records import Delivery, row_text, stored_row_text, typed_rows
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.catalog import Catalog
-from ledgerlight.sources.scratch import Scratch
-from ledgerlight.sources.warehouse import Version, own_file
+from ledgerlight.sources.scratch import Scratch, scratch_scope
+from ledgerlight.sources.warehouse import own_file
 
 APPLIED = "applied_snapshots"
 APPLIED_SCHEMA = "snapshot string, target string, inserted bigint, deleted bigint, rows_after bigint"
 RECORDS = "snapshot_records"
+# Each snapshot's files. A file's records are ``stored_as`` those of the first file that had its content.
+FILES = "snapshot_files"
+FILES_SCHEMA = "filename string, fingerprint string, stored_as string"
+
+
+def fingerprints(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """128 bits per file that cover its path within the snapshot, its lines, and the catalogue it is read by.
+
+    Unlike a SHA-1, they are combined from parts, so a large file is no slower than many small ones.
+    """
+    line = [F.lit(crc32(repr(catalog).encode())), path_in_snapshot("filename"), "line_no", "line_bytes"]
+    halves = (F.hex(F.bit_xor(F.xxhash64(*parts))) for parts in (line, reversed(line)))
+    return lines.groupBy("filename").agg(F.concat_ws("-", *halves).alias("fingerprint"))
 
 
 def row_edits(old: DataFrame, new: DataFrame, catalog: Catalog) -> DataFrame:
@@ -62,44 +76,65 @@ class IncrementalLoader:
     def catch_up(self) -> None:
         """Apply, in order, the landed snapshots that are newer than the last one applied."""
         applied = max(self.store.version(APPLIED).parts, default="")
-        pending = [snapshot for snapshot in self.loader.landing.snapshots() if snapshot > applied]
+        pending = [snapshot for snapshot in self.loader.landing.snapshots if snapshot > applied]
         if pending:
-            self._keep_records(pending)
+            with scratch_scope(self.spark):
+                self._keep_records(applied, pending)
         for previous, snapshot in zip([applied, *pending], pending):
-            with Scratch(self.spark) as scratch:
-                self._apply(previous, snapshot, scratch)
-            self._log(previous, snapshot)
-
-    def _keep_records(self, snapshots: Sequence[str]) -> None:
-        """Check all snapshots in one pass and store the text of their loadable records, a part each."""
-        lines = self.loader.landing.lines(is_data_file("filename") & in_snapshot("filename", *snapshots))
-        loaded = Delivery.of(lines, self.loader.catalog).loadable()
-        rows = loaded.select(snapshot_of("filename").alias("snapshot"), "target", F.expr(row_text()).alias("row_text"))
-        draft = self.store.write_parts(RECORDS, rows, F.col("snapshot"), sort_by=["target"])
+            with scratch_scope(self.spark):
+                self._apply(previous, snapshot, Scratch(self.spark))
+                self._log(previous, snapshot)
+
+    def _files(self, *snapshots: str) -> DataFrame:
+        return self.store.read_or_empty(FILES, FILES_SCHEMA, snapshots)
+
+    def _keep_records(self, applied: str, snapshots: Sequence[str]) -> None:
+        """List the snapshots' files, and store the loadable records of those whose content is new."""
+        landed = self.loader.landing.data_files(*snapshots)
+        known = self._files(applied).select("fingerprint", "stored_as")
+        first_seen = F.min("filename").over(Window.partitionBy("fingerprint"))
+        files = fingerprints(landed.lines(), self.loader.catalog).join(known, "fingerprint", "left")
+        files = files.select("filename", "fingerprint", F.coalesce("stored_as", first_seen).alias("stored_as"))
+        self.store.publish_parts(self.store.write_parts(FILES, files, snapshot_of("filename")), dropping=snapshots)
+
+        changed = landed.among(self._files(*snapshots).where("filename = stored_as"))
+        rows = Delivery.landed(changed, self.loader.catalog).loadable()
+        rows = rows.selectExpr("filename AS stored_as", "target", f"{row_text()} AS row_text")
+        draft = self.store.write_parts(RECORDS, rows, snapshot_of("stored_as"), sort_by=["target"])
         self.store.publish_parts(draft, dropping=snapshots)
 
+    def _records(self, files: DataFrame) -> DataFrame:
+        """``target`` and ``row_text`` of the listed files. Only the parts and targets that hold any are read."""
+        places = files.select(snapshot_of("stored_as"), target_of("stored_as")).distinct().collect()
+        stored = self.store.read(RECORDS, {part for part, _ in places})
+        stored = stored.where(F.col("target").isin([target for _, target in places]))
+        return lookup_join(stored, files.select("stored_as"), ["stored_as"], "semi").drop("stored_as")
+
     def _with_text(self, table: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn("row_text", F.expr(stored_row_text(self.columns[table])))
 
-    def _old_rows(self, previous: str, held: Mapping[str, Version]) -> DataFrame:
+    def _edits(self, previous: str, snapshot: str, scratch: Scratch) -> DataFrame:
+        """What ``row_edits`` gives for all tables. A file that both snapshots have cancels out unread."""
         left_at = self.store.note(APPLIED, "versions", {})
-        untouched = [table for table, version in held.items() if left_at.get(table) == version.number]
-        others = (
+        held = [table for table in self.columns if self.store.version(table).parts]
+        untouched = [table for table in held if left_at.get(table) == self.store.version(table).number]
+        is_held, is_untouched = (target_of("filename").isin(tables) for tables in (held, untouched))
+        before, after = self._files(previous).where(is_untouched), self._files(snapshot)
+        edits = self._records(after.where(~is_held)).withColumn("change", F.lit(1).cast("bigint"))
+        if not held:
+            return edits
+        written_since = (
             self._with_text(table, self.store.read(table)).selectExpr(f"'{table}' AS target", "row_text")
             for table in held
             if table not in untouched
         )
-        return union_all([self.store.read(RECORDS, [previous]).where(F.col("target").isin(untouched)), *others])
+        old = union_all([self._records(before.join(after, "stored_as", "anti")), *written_since])
+        new = self._records(after.where(is_held).join(before, "stored_as", "anti"))
+        return edits.unionByName(scratch.pin(row_edits(old, new, self.loader.catalog).sortWithinPartitions("target")))
 
     def _apply(self, previous: str, snapshot: str, scratch: Scratch) -> None:
         """New rows are appended, and only the files that lose rows are rewritten."""
-        held = {table: version for table in self.columns if (version := self.store.version(table)).parts}
-        content = self.store.read(RECORDS, [snapshot]).drop("snapshot")
-        is_held = F.col("target").isin(list(held))
-        edits = content.where(~is_held).withColumn("change", F.lit(1).cast("bigint"))
-        if held:
-            differences = row_edits(self._old_rows(previous, held), content.where(is_held), self.loader.catalog)
-            edits = edits.unionByName(scratch.pin(differences.sortWithinPartitions("target")))
+        edits = self._edits(previous, snapshot, scratch)
         totals = edits.groupBy("target").agg(F.expr("count_if(change > 0)"), F.expr("-sum(least(change, 0))")).collect()
 
         # Noted first, so that the log of a resumed snapshot also counts what was applied before the stop.
@@ -113,31 +148,27 @@ class IncrementalLoader:
                 self._rewrite(table, own, snapshot, scratch)
             else:
                 part = f"added-{self.store.version(table).number + 1}"
-                self.store.put(table, part, self._typed(table, own), snapshot=snapshot)
+                self.store.put(table, part, typed_rows(own, self.columns[table]), snapshot=snapshot)
 
         in_parallel(self.spark, apply_table, totals)
 
-    def _typed(self, table: str, texts: DataFrame) -> DataFrame:
-        """Typed rows that fit the stored table. If that was loaded with the places of its rows, they have none."""
-        rows = typed_rows(texts, self.columns[table])
-        if table in self.store and not self.loader.has_catalogued_columns(table):
-            return union_all([self.store.read(table, parts=[]), rows])
-        return rows
-
     def _rewrite(self, table: str, edits: DataFrame, snapshot: str, scratch: Scratch) -> None:
         """Apply ``edits`` that include deletes. A row that loses copies is dropped, and its other copies come back."""
-        deletes = edits.where("change < 0")
-        stored = self._with_text(table, self.store.read(table)).select("row_text", own_file().alias("file"))
-        hits, files = scratch.pin_measured(
-            lookup_join(stored, deletes, ["row_text"]).groupBy("row_text", "change", "file").count(),
-            F.collect_set("file"),
-        )
-        copies = hits.groupBy("row_text", "change").agg(F.sum("count").alias("count"))
+        digest = F.unhex(F.md5("row_text"))
+        deletes = edits.where("change < 0").withColumn("_digest", digest)
+        doomed = sized(deletes.select("_digest"))
+
+        def matched(rows: DataFrame, how: str) -> DataFrame:
+            hashed = self._with_text(table, rows).withColumn("_digest", digest).drop("row_text")
+            return lookup_join(hashed, doomed, ["_digest"], how)
+
+        stored = matched(self.store.read(table).withColumn("_file", own_file()), "semi")
+        hits, files = scratch.pin_measured(stored.groupBy("_digest", "_file").count(), F.collect_set("_file"))
+        copies = deletes.join(hits.groupBy("_digest").agg(F.sum("count").alias("count")), "_digest")
         texts = union_all([edits.where("change > 0"), repeat_rows(copies, F.expr("count + change"))])
 
         def edit(rows: DataFrame) -> DataFrame:
-            kept = lookup_join(self._with_text(table, rows), deletes, ["row_text"], "anti").drop("row_text")
-            return kept.unionByName(self._typed(table, texts))
+            return matched(rows, "anti").drop("_digest").unionByName(typed_rows(texts, self.columns[table]))
 
         self.store.rewrite_files(table, set(files), edit, snapshot=snapshot)
 
@@ -154,7 +185,9 @@ class IncrementalLoader:
         )
         versions = {table: self.store.version(table).number for table in self.columns}
         self.store.put(APPLIED, snapshot, log.fillna(0), versions=versions)
-        self.store.drop_parts(RECORDS, [previous])
+        self.store.drop_parts(FILES, [previous])
+        needed = {row[0] for row in self.store.read(FILES).select(snapshot_of("stored_as")).distinct().collect()}
+        self.store.drop_parts(RECORDS, set(self.store.version(RECORDS).parts) - needed)
 
 
 def incremental_import(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

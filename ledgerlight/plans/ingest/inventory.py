@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.paths import inventory_target
 from ledgerlight.operators.ranking import serial_numbers
 from ledgerlight.sources.landing import Landing, open_landing
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 
@@ -21,48 +16,15 @@ INVENTORY = "recorded_files"
 SCHEMA = (
     "pk bigint, filename string, num_bytes bigint, last_mod string, num_lines bigint, sha1_digest string, target string"
 )
-CHUNK_LINES = 256
-
-
-def file_digests(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``filename`` and ``sha1_digest`` of every file in ``lines``.
-
-    SHA-1 cannot be combined from parts, so the bytes of one file have to pass one hasher in order.
-    Everything else is spread out: lines are put in order and glued into chunks by many tasks, and the
-    hasher streams over the chunks in constant memory.
-    """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (pair for batch in batches for pair in zip(batch["filename"].to_pylist(), batch["content"]))
-        for filename, pairs in groupby(chunks, key=lambda pair: pair[0]):
-            hasher = hashlib.sha1(usedforsecurity=False)
-            for _, content in pairs:
-                hasher.update(content.as_buffer())
-            yield pa.record_batch({"filename": [filename], "sha1_digest": [hasher.hexdigest()]})
 
-    # Casts between binary and string keep the bytes as they are, valid UTF-8 or not.
-    glued = "binary(array_join(sort_array(collect_list(struct(line_no, string(line_bytes) AS text))).text, ''))"
-    return (
-        lines.groupBy("filename", F.expr(f"line_no div {chunk_lines} AS chunk"))
-        .agg(F.expr(glued).alias("content"))
-        .repartition("filename")
-        .sortWithinPartitions("filename", "chunk")
-        .mapInArrow(digest, "filename string, sha1_digest string")
-    )
-
-
-def describe_landed(lines: DataFrame) -> DataFrame:
-    """The inventory columns, but for ``pk``, of every file in ``lines``. Archives have no lines and no target."""
+def describe_landed(landing: Landing) -> DataFrame:
+    """The inventory columns, but for ``pk``, of every file. Archives have no lines and no target."""
     is_text = F.endswith("filename", F.lit("TSV"))
-    totals = lines.groupBy("filename").agg(
-        F.sum(F.octet_length("line_bytes")).alias("num_bytes"),
-        F.max("modified_at").cast("date").cast("string").alias("last_mod"),
-        F.expr("count_if(substring(line_bytes, -1) = X'0A') AS line_feeds"),
-    )
-    return totals.join(file_digests(lines), "filename").select(
+    return landing.describe().select(
         "filename",
-        "num_bytes",
-        "last_mod",
+        F.col("size").alias("num_bytes"),
+        F.col("modified_at").cast("date").cast("string").alias("last_mod"),
         F.when(is_text, F.col("line_feeds")).alias("num_lines"),
         "sha1_digest",
         F.when(is_text, inventory_target("filename")).alias("target"),
@@ -85,8 +47,8 @@ def record_landed(landing: Landing, store: Warehouse, tables: Tables) -> DataFra
     landed = landing.files().where("endswith(filename, 'zip') OR endswith(filename, 'TSV')")
     unseen = landed.join(recorded.select("filename").distinct(), "filename", "anti")
     part = f"after-{last_pk}"
-    with Scratch(store.spark) as scratch:
-        found, count = scratch.pin_counted(describe_landed(landing.lines_of(unseen)))
+    with scratch_scope(store.spark):
+        found, count = Scratch(store.spark).pin_counted(describe_landed(landing.among(unseen)))
         if not count:
             return recorded.limit(0)
         store.put(INVENTORY, part, serial_numbers(found, "filename", last_pk, "pk"))

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlight.functions.paths import in_snapshot, is_data_file, is_named, is_selected, target_of
+from ledgerlight.operators.frames import as_struct
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
 from ledgerlight.plans.ingest.lookups import prepare_lookups
-from ledgerlight.plans.ingest.quarantine import PLACE, REJECTION, read_rejects, rejects_of, store_rejects
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, Delivery, row_text, typed_rows
+from ledgerlight.plans.ingest.quarantine import PLACE, PLACE_SCHEMA, REJECTION, read_rejects, rejects_of, store_rejects
+from ledgerlight.plans.ingest.records import Delivery, row_text, typed_rows
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.catalog import Catalog, read_catalog
-from ledgerlight.sources.landing import Landing, open_landing
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.landing import LATEST, PREVIOUS, Landing, open_landing
+from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.tables import Tables
-from ledgerlight.sources.warehouse import Warehouse
-
-EARLIER_SNAPSHOT = "data_20221125"
+from ledgerlight.sources.warehouse import Draft, Warehouse
 
 
 def stage_records(records: DataFrame, scratch: Scratch) -> DataFrame:
@@ -44,11 +44,13 @@ def import_files(
     run: int,
     publish: Callable[[str, DataFrame], None],
     abandoned: Sequence[str] = (),
+    approve: Callable[[DataFrame], Collection[str]] | None = None,
 ) -> None:
     """Audit the delivered files, quarantine their rejects, and ``publish`` each table's staged records.
 
     ``publish`` must note ``run`` on the table. A table that cannot be written does not keep the others
     from being published; its error is raised at the end. Files of ``abandoned`` targets stay unfinished.
+    ``approve`` may choose, from the files' audit rows, the targets to publish; the others are only audited.
     """
     spark, audit, files = store.spark, Audit(store), delivery.files
     failures: list[Exception] = []
@@ -67,6 +69,8 @@ def import_files(
             lambda: audit.draft_outcomes(run, files, staged),
             lambda: store_rejects(store, files, rejects_of(staged.where("loaded_into IS NULL"))),
         )
+        if approve:
+            tables[:] = sorted(set(tables) & set(approve(store.read_draft(outcomes))))
         audit.expect(outcomes, [*tables, *abandoned])
 
     def publish_table(table: str) -> None:
@@ -81,7 +85,11 @@ def import_files(
         if tables is None:
             return
         try:
-            together(spark, keep_accounts, lambda: in_parallel(spark, publish_table, tables))
+            if approve:
+                keep_accounts()
+                in_parallel(spark, publish_table, tables)
+            else:
+                together(spark, keep_accounts, lambda: in_parallel(spark, publish_table, tables))
         finally:
             audit.close()
     if failures:
@@ -111,19 +119,22 @@ class Loader:
         resume: bool = False,
         with_place: bool = False,
         stop_at: str | None = None,
+        approve: Callable[[DataFrame], Collection[str]] | None = None,
     ) -> Delivery:
         """Replace the table of every selected target, and return the selected files.
 
-        With ``resume``, targets that already hold this snapshot are left alone. With ``with_place``, each
-        row also tells the file and line it came from. With ``stop_at``, the run ends at the first target from
-        that name on, after writing its files but before publishing them, as an interrupted run would.
+        With ``resume``, targets that already hold this snapshot are left alone. With ``with_place``, the
+        file and line of each row are kept for ``table``. With ``stop_at``, the run ends at the first target
+        from that name on, after writing its files but before publishing them, as an interrupted run would.
+        For ``approve``, see ``import_files``.
         """
+        snapshot = self.landing.resolve(snapshot)
         wanted = in_snapshot("filename", snapshot) & is_data_file("filename")
         if include or skip:
             wanted &= is_selected(target_of("filename"), include, skip)
         if only_file:
             wanted &= is_named("filename", only_file)
-        delivery = Delivery.of(self.landing.lines(wanted), self.catalog)
+        delivery = Delivery.landed(self.landing.where(wanted), self.catalog)
         self.audit.close()
         run = self.audit.last_run + 1
         pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
@@ -134,18 +145,24 @@ class Loader:
         def replace_table(table: str, staged: DataFrame) -> None:
             draft = self.store.write(table, typed_rows(staged, self.catalog.tables[table], PLACE if with_place else ()))
             if table != last:
-                self.store.publish(draft, snapshot=snapshot, run=run)
+                self.store.publish(replace(draft, schema=self.catalog.schema(table)), snapshot=snapshot, run=run)
 
-        import_files(self.store, replace(delivery, files=pending), run, replace_table, [last] if last else [])
+        import_files(self.store, replace(delivery, files=pending), run, replace_table, [last] if last else [], approve)
         return delivery
 
     def has_catalogued_columns(self, table: str) -> bool:
         """Whether a stored table has just the catalogue's columns, so that rows can be appended to it."""
         return self.store.version(table).schema.names == [column.name for column in self.catalog.tables[table]]
 
-    def table(self, name: str) -> DataFrame:
-        """A catalogued table; empty if it was never loaded."""
-        return self.store.read_or_empty(name, self.catalog.schema(name))
+    def table(self, name: str, snapshot: str, with_place: bool = False) -> DataFrame:
+        """A catalogued table as loaded from ``snapshot``; empty if it holds another one, or none.
+
+        The columns of a row's place are in the files of a load ``with_place``, but are no part of the table.
+        """
+        version = self.store.version(name)
+        columns = [*(as_struct(PLACE_SCHEMA) if with_place else []), *self.catalog.schema(name)]
+        parts = version.parts if version.notes.get("snapshot") == snapshot else {}
+        return self.store.read_draft(Draft(name, StructType(columns), parts))
 
     def row_counts(self) -> DataFrame:
         """``target`` and ``row_count`` of the stored tables that hold rows."""
@@ -168,7 +185,7 @@ def import_snapshot(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    snapshot: str = DEFAULT_SNAPSHOT,
+    snapshot: str = LATEST,
     include: Sequence[str] = (),
     skip: Sequence[str] = (),
     resume: bool = False,
@@ -180,7 +197,9 @@ def import_snapshot(
     included; ``error_count``, ``rows_loaded`` and ``knit_count`` count records.
     """
     loader = Loader.open(spark, data_dir, warehouse)
-    loader.load(snapshot, include, skip, resume=resume)
+    snapshot = loader.landing.resolve(snapshot)
+    with scratch_scope(spark):
+        loader.load(snapshot, include, skip, resume=resume)
     if with_lookups:
         prepare_lookups(Tables(spark, loader.store.root), loader.store, include, skip)
     attempts = loader.audit.attempts().where(in_snapshot("filename", snapshot))
@@ -192,8 +211,8 @@ def import_selected_files(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    base_snapshot: str = EARLIER_SNAPSHOT,
-    snapshot: str = DEFAULT_SNAPSHOT,
+    base_snapshot: str = PREVIOUS,
+    snapshot: str = LATEST,
     include: Sequence[str] = ("RCPT", "FILER"),
     skip: Sequence[str] = ("FILERNAME",),
 ) -> DataFrame:
@@ -202,6 +221,7 @@ def import_selected_files(
     A warehouse that has seen no import yet is first filled from ``base_snapshot``.
     """
     loader = Loader.open(spark, data_dir, warehouse)
+    base_snapshot, snapshot = map(loader.landing.resolve, (base_snapshot, snapshot))
     if not loader.audit.last_run:
         loader.load(base_snapshot)
     earlier_runs = loader.audit.last_run
@@ -223,7 +243,7 @@ def import_resume_after_stop(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    snapshot: str = EARLIER_SNAPSHOT,
+    snapshot: str = PREVIOUS,
     stop_at: str = "rcpt",
 ) -> DataFrame:
     """Rehearse recovery: stop an import part-way, resume it, and report what the warehouse holds.
@@ -232,6 +252,7 @@ def import_resume_after_stop(
     The second knows nothing but the warehouse, like ``import_snapshot`` with ``resume`` after a real stop.
     """
     first = Loader.open(spark, data_dir, warehouse)
+    snapshot = first.landing.resolve(snapshot)
     first.load(snapshot, resume=True, stop_at=stop_at)
     second = Loader(first.landing, first.catalog, Warehouse(spark, first.store.root))
     second.load(snapshot, resume=True)
@@ -252,22 +273,21 @@ def import_resume_after_stop(
 
 
 def _import_with_place(loader: Loader, snapshot: str, table: str) -> DataFrame:
-    loader.load(snapshot, only_file=f"{table.upper()}_CD.TSV", with_place=True)
-    rows = loader.table(table)
-    if table in loader.store:
-        return rows
-    return rows.selectExpr("string(null) AS filename", "bigint(null) AS line_no", "boolean(null) AS knit", "*")
+    snapshot = loader.landing.resolve(snapshot)
+    with scratch_scope(loader.store.spark):
+        loader.load(snapshot, only_file=f"{table.upper()}_CD.TSV", with_place=True)
+    return loader.table(table, snapshot, with_place=True)
 
 
 def import_filer_names(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = DEFAULT_SNAPSHOT
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = LATEST
 ) -> DataFrame:
     """Load the filer name files, saving the records broken over two lines. Rows keep their file and line."""
     return _import_with_place(Loader.open(spark, data_dir, warehouse), snapshot, "filername")
 
 
 def import_receipts(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = DEFAULT_SNAPSHOT
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = LATEST
 ) -> DataFrame:
     """Load the receipt files of all volumes into one typed table. Rows keep their file and line."""
     return _import_with_place(Loader.open(spark, data_dir, warehouse), snapshot, "rcpt").drop("knit")

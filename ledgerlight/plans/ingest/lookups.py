@@ -29,10 +29,13 @@ def lookup_name(table: str) -> str:
     return f"{table}_by_key"
 
 
+def _source_of(rows: DataFrame) -> str:
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+
+
 def store_for_lookups(store: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Write a table's lookup copy, unless one was already made from the same files, and return it."""
-    name = lookup_name(table)
-    source = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+    name, source = lookup_name(table), _source_of(rows)
     if store.note(name, "source") != source:
         order = [column for column in dict.fromkeys((*SORT_ORDER, *LOOKUP_COLUMNS)) if column in rows.columns]
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in order[1:] if column in ID_COLUMNS}
@@ -43,19 +46,33 @@ def store_for_lookups(store: Warehouse, table: str, rows: DataFrame) -> DataFram
     return store.read(name)
 
 
+def _copy_for(store: Warehouse, table: str, column: str, values: Sequence) -> DataFrame:
+    """A table's lookup copy; if it is filed by ``column``, only the buckets of ``values``."""
+    version, parts = store.version(lookup_name(table)), None
+    if version.notes.get("key") == column:
+        typed = F.col("value").try_cast(version.schema[column].dataType)
+        listed = literal_frame(store.spark, zip(map(str, values)), "value string")
+        parts = {str(row[0]) for row in listed.select(hash_bucket([typed], version.notes["buckets"])).collect()}
+    return store.read(lookup_name(table), parts)
+
+
 def look_up(store: Warehouse, table: str, **values: object) -> DataFrame:
     """The rows of a prepared table whose columns have the given values."""
-    name = lookup_name(table)
-    version, parts = store.version(name), None
-    if (key := version.notes.get("key")) in values:
-        typed = F.lit(values[key]).cast(version.schema[key].dataType)
-        parts = [str(store.spark.range(1).select(hash_bucket([typed], version.notes["buckets"])).first()[0])]
-    rows = store.read(name, parts)
+    key = store.note(lookup_name(table), "key")
+    rows = _copy_for(store, table, key, [values[key]]) if key in values else store.read(lookup_name(table))
     for column, value in values.items():
         rows = rows.where(F.col(column) == value)
     return rows
 
 
+def rows_with_ids(store: Warehouse, table: str, rows: DataFrame, column: str, ids: Sequence) -> DataFrame:
+    """Those of a table's ``rows`` that have one of the ids: from its lookup copy, if that was made from these rows."""
+    source = store.note(lookup_name(table), "source")
+    if source and source == _source_of(rows):
+        rows = _copy_for(store, table, column, ids)
+    return rows.where(F.col(column).isin(*(F.lit(value).try_cast(rows.schema[column].dataType) for value in ids)))
+
+
 def prepare_lookups(
     tables: Tables, store: Warehouse, include: Sequence[str] = (), skip: Sequence[str] = ()
 ) -> dict[str, DataFrame]:

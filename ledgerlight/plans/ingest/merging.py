@@ -26,7 +26,7 @@ ORIGIN = ["snapshot", "filename", "line_no"]
 def keyed_receipts(loader: Loader, snapshots: Sequence[str]) -> DataFrame:
     """The loadable receipts of the snapshots as ``row_text``, with only their line key typed."""
     wanted = is_data_file("filename") & in_snapshot("filename", *snapshots) & (target_of("filename") == "rcpt")
-    loaded = Delivery.of(loader.landing.lines(wanted), loader.catalog).loadable()
+    loaded = Delivery.landed(loader.landing.where(wanted), loader.catalog).loadable()
     texts = loaded.withColumns({"snapshot": snapshot_of("filename"), "row_text": F.expr(row_text())})
     kept = [*ORIGIN, "row_text"]
     return typed_rows(texts, loader.catalog.tables["rcpt"], kept).select(*kept, *LINE_KEY)
@@ -66,7 +66,7 @@ def upsert_receipts(spark: SparkSession, data_dir: str, *, warehouse: str | None
         store.publish(draft, merged_up_to=snapshot)
 
     merged_up_to = store.note(MERGED_RECEIPTS, "merged_up_to", "")
-    pending = [snapshot for snapshot in loader.landing.snapshots() if snapshot > merged_up_to]
+    pending = [snapshot for snapshot in loader.landing.snapshots if snapshot > merged_up_to]
     if pending:
         with Scratch(spark) as scratch:
             staged = scratch.pin(keyed_receipts(loader, pending), partition_by=["snapshot"])

@@ -13,7 +13,8 @@ from ledgerlight.sources.catalog import read_catalog
 from ledgerlight.sources.warehouse import Warehouse
 
 REJECTS = "rejects"
-REJECTS_SCHEMA = """filename string, line_no bigint, knit boolean, target string, reason string,
+PLACE_SCHEMA = "filename string, line_no bigint, knit boolean"
+REJECTS_SCHEMA = f"""{PLACE_SCHEMA}, target string, reason string,
     field_count int, failed_fields int, record_text string, line_bytes binary, lot string"""
 PLACE = ("filename", "line_no", "knit")
 # What the quarantine keeps about a checked record besides its place; null if the record loads.

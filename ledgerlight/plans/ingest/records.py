@@ -22,12 +22,11 @@ from ledgerlight.functions.values import Kind, breaks_type, typed_value, value_t
 from ledgerlight.operators.frames import spread
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.plans.ingest.headers import match_catalog, read_headers
-from ledgerlight.plans.ingest.knitting import knit_records, whole_records
+from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_records
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, ColumnSpec
-from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.landing import Landing, LineTable, open_landing
 
-DEFAULT_SNAPSHOT = "data_20221126"
 SPREAD_LINES = 512
 
 
@@ -43,17 +42,22 @@ class Delivery:
 
     @classmethod
     def of(cls, lines: DataFrame, catalog: Catalog | None = None) -> Delivery:
+        """From any table of lines."""
+        return cls.landed(LineTable(lines), catalog)
+
+    @classmethod
+    def landed(cls, landing: Landing, catalog: Catalog | None = None) -> Delivery:
         """Without a catalogue, records can be repaired but not checked."""
 
         def describe_files() -> DataFrame:
-            headers = read_headers(lines)
+            headers = read_headers(landing.first_lines())
             return sized(match_catalog(headers, catalog) if catalog else headers)
 
         knit, files, whole = together(
-            lines.sparkSession,
-            lambda: knit_records(lines),
+            landing.spark,
+            lambda: knit_records(landing.where(may_break()).lines()),
             describe_files,
-            lambda: whole_records(spread(lines, "filename", F.expr(f"line_no div {SPREAD_LINES}"))),
+            lambda: whole_records(spread(landing.lines(), "filename", F.expr(f"line_no div {SPREAD_LINES}"))),
         )
         return cls(files, whole.unionByName(knit))
 
@@ -117,12 +121,12 @@ def read_delivery(
     spark: SparkSession, data_dir: str, catalog: Catalog, snapshot: str | None = None, targets: Sequence[str] = ()
 ) -> Delivery:
     """The landed data files, of one snapshot and some targets if these are given."""
-    wanted = is_data_file("filename")
+    landing, wanted = open_landing(spark, data_dir), is_data_file("filename")
     if snapshot:
-        wanted &= in_snapshot("filename", snapshot)
+        wanted &= in_snapshot("filename", landing.resolve(snapshot))
     if targets:
         wanted &= target_of("filename").isin(*targets)
-    return Delivery.of(open_landing(spark, data_dir).lines(wanted), catalog)
+    return Delivery.landed(landing.where(wanted), catalog)
 
 
 def with_fields(records: DataFrame) -> DataFrame:

@@ -51,8 +51,17 @@ def release(store: Warehouse, staged: DataFrame, source: str) -> None:
     store_rejects(store, staged.select("filename").distinct(), rejects_of(staged), source)
 
 
-def with_corrections(rejects: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Give ``rejects`` the ``record_text`` that ``corrections`` has for their ``filename`` and ``line_no``."""
-    texts = corrections.groupBy("filename", "line_no").agg(F.max("record_text").alias("corrected"))
-    corrected = rejects.join(texts, ["filename", "line_no"], "left")
+def with_corrections(rejects: DataFrame, corrections: DataFrame, files: DataFrame) -> DataFrame:
+    """Give ``rejects`` the ``record_text`` that ``corrections`` has for their ``filename`` and ``line_no``.
+
+    A record keeps its own text if its correction would not load either, or if it has several that
+    differ; it is then marked ``conflicting``.
+    """
+    record = ["filename", "line_no"]
+    offered = corrections.groupBy(*record).agg(
+        F.max("record_text").alias("record_text"), F.expr("min(record_text) != max(record_text) AS conflicting")
+    )
+    tried = judge_again(rejects.drop("record_text").join(offered.where("NOT conflicting"), record), files)
+    passing = tried.where("reason IS NULL").select(*record, F.col("text").alias("corrected"))
+    corrected = rejects.join(offered.drop("record_text"), record, "left").join(passing, record, "left")
     return corrected.withColumn("record_text", F.coalesce("corrected", "record_text")).drop("corrected")

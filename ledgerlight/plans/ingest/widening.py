@@ -10,11 +10,11 @@ from ledgerlight.plans.ingest.diagnostics import failing_fields
 from ledgerlight.plans.ingest.headers import HEADER_COLUMNS, match_catalog
 from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.quarantine import read_rejects
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT
 from ledgerlight.plans.ingest.rescue import judge_again, load_rescued, release
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import CATALOG_TABLE, Catalog
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.landing import LATEST
+from ledgerlight.sources.scratch import Scratch, scratch_scope
 
 COLUMN = ["target", "column_name"]
 LOT_SOURCE = "widening"
@@ -78,7 +78,7 @@ def widen_and_rescue(loader: Loader, files: DataFrame, snapshot: str, scratch: S
 
 
 def widen_and_reload(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = DEFAULT_SNAPSHOT
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = LATEST
 ) -> DataFrame:
     """Find the text columns that are declared too short, widen them, and load the records this rescues.
 
@@ -86,7 +86,7 @@ def widen_and_reload(
     stored in the warehouse; the given one is not changed.
     """
     loader = Loader.open(spark, data_dir, warehouse)
-    delivery = loader.load(snapshot, resume=True)
-    with Scratch(spark) as scratch:
-        widen_and_rescue(loader, delivery.files, snapshot, scratch)
+    snapshot = loader.landing.resolve(snapshot)
+    with scratch_scope(spark):
+        widen_and_rescue(loader, loader.load(snapshot, resume=True).files, snapshot, Scratch(spark))
     return loader.store.read_or_empty(WIDENED, WIDENED_SCHEMA, [snapshot])

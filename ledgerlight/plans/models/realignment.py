@@ -18,17 +18,11 @@ from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.quarantine import read_rejects
-from ledgerlight.plans.ingest.records import (
-    DEFAULT_SNAPSHOT,
-    Delivery,
-    filled_cells,
-    judge_records,
-    read_delivery,
-    with_fields,
-)
+from ledgerlight.plans.ingest.records import Delivery, filled_cells, judge_records, read_delivery, with_fields
 from ledgerlight.plans.ingest.rescue import load_rescued, release, with_corrections
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, read_catalog
+from ledgerlight.sources.landing import LATEST
 from ledgerlight.sources.scratch import Scratch, pin
 
 RECORD = ["filename", "line_no"]
@@ -192,27 +186,30 @@ def reload_corrected_records(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    snapshot: str = DEFAULT_SNAPSHOT,
+    snapshot: str = LATEST,
     corrections: str | None = None,
 ) -> DataFrame:
     """Load corrected versions of quarantined records, and report per target how many that rescued.
 
     ``corrections`` is a JSON Lines file or folder with ``filename``, ``line_no`` and ``record_text``, such
     as proposals that a person has gone through. Without it, the recommended realignments are used.
+    Records with several different corrections are left alone and counted as ``conflicting``.
     The snapshot is imported first unless the warehouse already holds it.
     """
     loader = Loader.open(spark, data_dir, warehouse)
+    snapshot = loader.landing.resolve(snapshot)
     delivery = loader.load(snapshot, resume=True)
     if corrections:
         texts = spark.read.json(corrections, "filename string, line_no bigint, record_text string", mode="FAILFAST")
     else:
         texts = realign(delivery, loader.catalog).where("recommended")
     with Scratch(spark) as scratch:
-        rejects = scratch.pin(with_corrections(read_rejects(loader.store, snapshot), texts))
+        rejects = scratch.pin(with_corrections(read_rejects(loader.store, snapshot), texts, delivery.files))
         staged = load_rescued(loader.store, loader.catalog, delivery.files, rejects, scratch)
         release(loader.store, staged, "correction")
         outcomes = staged.groupBy(F.expr("coalesce(loaded_into, rejection.target) AS target")).agg(
             F.count("loaded_into").alias("rescued"), F.count("rejection.reason").alias("still_rejected")
         )
-        counted = outcomes.join(loader.row_counts(), "target", "left").fillna(0)
+        conflicts = rejects.groupBy("target").agg(F.count_if("conflicting").alias("conflicting"))
+        counted = outcomes.join(loader.row_counts(), "target", "left").join(conflicts, "target").fillna(0)
         return pin(counted.withColumnRenamed("row_count", "rows_after"))

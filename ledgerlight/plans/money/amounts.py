@@ -11,10 +11,11 @@ from ledgerlight.functions.labels import TOTAL_TYPE, is_plausible, money_text
 from ledgerlight.functions.values import MONEY_TYPE
 from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.ranking import top_per_key
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_delivery, value_named, with_fields
+from ledgerlight.plans.ingest.records import read_delivery, value_named, with_fields
 from ledgerlight.plans.money.amendments import VERSION, current_total
 from ledgerlight.plans.money.columns import MONEY_COLUMNS, SOURCES, money_tables
 from ledgerlight.sources.catalog import read_catalog
+from ledgerlight.sources.landing import LATEST
 from ledgerlight.sources.tables import Tables
 
 CELL_SCHEMA = f"filing_id bigint, amend_id int, source int, amount {MONEY_TYPE}"
@@ -32,8 +33,8 @@ def money_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
     return union_all([literal_frame(spark, [], CELL_SCHEMA), *map(cells, tables)])
 
 
-def record_money_cells(records: DataFrame) -> DataFrame:
-    """The same as ``money_cells``, straight from the loadable records of an import."""
+def record_money_cells(records: DataFrame, **extra: str) -> DataFrame:
+    """The same as ``money_cells``, straight from the loadable records of an import, with ``extra`` columns in SQL."""
     wanted = literal_frame(
         records.sparkSession,
         [(table, SOURCES.index((table, columns[0])), columns) for table, columns in MONEY_COLUMNS.items()],
@@ -44,11 +45,12 @@ def record_money_cells(records: DataFrame) -> DataFrame:
         .selectExpr(
             f"""bigint({value_named("'filing_id'")}) AS filing_id""",
             f"""int({value_named("'amend_id'")}) AS amend_id""",
+            *(f"{value} AS {name}" for name, value in extra.items()),
             "first_source",
             f"transform(money_columns, name -> {value_named('name')}) AS amounts",
         )
         .selectExpr("*", "posexplode_outer(amounts) AS (place, amount)")
-        .selectExpr(*VERSION, "first_source + place AS source", f"cast(amount AS {MONEY_TYPE}) AS amount")
+        .selectExpr(*VERSION, "first_source + place AS source", f"cast(amount AS {MONEY_TYPE}) AS amount", *extra)
     )
 
 
@@ -148,7 +150,7 @@ def filing_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_totals(read_sums(Tables(spark, data_dir)))
 
 
-def snapshot_filing_amounts(spark: SparkSession, data_dir: str, *, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+def snapshot_filing_amounts(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST) -> DataFrame:
     """Sum all money columns of all money tables per filing, straight from a landed snapshot."""
     records = read_delivery(spark, data_dir, read_catalog(spark, data_dir), snapshot, list(MONEY_COLUMNS)).loadable()
     return labelled_sums(current_sums(record_money_cells(records)))

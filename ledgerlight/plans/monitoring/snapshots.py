@@ -91,9 +91,9 @@ def growth_verdicts(lines: DataFrame, snapshots: Sequence[str]) -> DataFrame:
 def snapshot_line_diff(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Find the raw lines that each snapshot adds or removes, per target, and store them by snapshot."""
     landing, store = open_landing(spark, data_dir), Warehouse(spark, warehouse)
-    contents = line_contents(landing.lines(is_data_file("filename")))
+    contents = line_contents(landing.where(is_data_file("filename")).lines())
     with Scratch(spark) as scratch:
-        changes = scratch.pin(changed_lines(contents, landing.snapshots()))
+        changes = scratch.pin(changed_lines(contents, landing.snapshots))
         copies = lookup_join(contents, changes.select(*CONTENT_KEY), CONTENT_KEY, "semi")
         texts = first_per_key(copies, CONTENT_KEY, ["snapshot"]).drop("snapshot")
         store.publish(store.write(LINE_CHANGES, changes.join(texts, CONTENT_KEY), partition_by=["snapshot"]))
@@ -103,4 +103,4 @@ def snapshot_line_diff(spark: SparkSession, data_dir: str, *, warehouse: str | N
 def append_only_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the assumption that daily files only grow at the end, and show where it fails."""
     landing = open_landing(spark, data_dir)
-    return growth_verdicts(landing.lines(is_data_file("filename")), landing.snapshots())
+    return growth_verdicts(landing.where(is_data_file("filename")).lines(), landing.snapshots)

@@ -11,10 +11,11 @@ from ledgerlight.functions.binding import once
 from ledgerlight.functions.labels import folded
 from ledgerlight.operators.frames import stack_tables
 from ledgerlight.operators.joins import lookup_join
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT, read_delivery, value_named, with_fields
+from ledgerlight.plans.ingest.records import read_delivery, value_named, with_fields
 from ledgerlight.plans.money.amendments import VERSION, current_rows
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.sources.catalog import read_catalog
+from ledgerlight.sources.landing import LATEST
 from ledgerlight.sources.scratch import pin
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
@@ -99,7 +100,7 @@ def memo_ref_check(spark: SparkSession, data_dir: str, *, warehouse: str | None
 
 
 def import_then_check_memos(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = DEFAULT_SNAPSHOT
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, snapshot: str = LATEST
 ) -> DataFrame:
     """Check the memo numbers in a landed snapshot, for every table that the catalogue says can cite a memo."""
     catalog = read_catalog(spark, data_dir)

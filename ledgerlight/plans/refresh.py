@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.plans.filings.listing import FIRST_DAY, LAST_DAY, Listings, in_listing_order
 from ledgerlight.plans.ingest.inventory import read_inventory, record_landed
 from ledgerlight.plans.ingest.loader import Loader
-from ledgerlight.plans.ingest.records import DEFAULT_SNAPSHOT
 from ledgerlight.plans.money.amounts import money_cells
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.plans.monitoring.imports import latest_imports
 from ledgerlight.plans.quality.memos import MEMO_TABLE, check_memo_numbers, mentions_of
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.code_lists import FORMS, PERIODS, read_forms, read_periods
+from ledgerlight.sources.landing import LATEST
+from ledgerlight.sources.scratch import scratch_scope
 from ledgerlight.sources.tables import Tables
 
 __all__ = ["daily_refresh"]
@@ -23,22 +24,23 @@ __all__ = ["daily_refresh"]
 LISTING = "filing_listing"
 
 
-def memo_report(loader: Loader) -> DataFrame:
-    citing = {name: loader.table(name) for name in loader.catalog.tables_with("memo_refno")}
-    return check_memo_numbers(loader.store, mentions_of(citing, loader.table(MEMO_TABLE)), list(citing))
+def memo_report(loader: Loader, snapshot: str) -> DataFrame:
+    citing = {name: loader.table(name, snapshot) for name in loader.catalog.tables_with("memo_refno")}
+    return check_memo_numbers(loader.store, mentions_of(citing, loader.table(MEMO_TABLE, snapshot)), list(citing))
 
 
 def status_report(loader: Loader) -> DataFrame:
     return latest_imports(read_inventory(loader.store), loader.audit.attempts()).orderBy("target")
 
 
-def listing_report(loader: Loader, given: Tables, first_day: date, last_day: date) -> DataFrame:
+def listing_report(loader: Loader, snapshot: str, given: Tables, first_day: date, last_day: date) -> DataFrame:
     """The listing of the loaded tables. Periods and form names are the ``given`` ones where there are any."""
-    loaded = Tables(given.spark, loader.store.root)
+    loaded = Tables(given.spark, loader.store.root, snapshot)
     periods = read_periods(given if PERIODS in given else loaded)
     forms = read_forms(given if FORMS in given else loaded)
     money = money_cells(given.spark, money_tables(loaded))
-    listings = Listings(loader.table("filer_filings"), loader.table("filername"), periods, forms, money)
+    filings, names = (loader.table(name, snapshot) for name in ("filer_filings", "filername"))
+    listings = Listings(filings, names, periods, forms, money)
     return in_listing_order(listings.between(first_day, last_day))
 
 
@@ -47,7 +49,7 @@ def daily_refresh(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    snapshot: str = DEFAULT_SNAPSHOT,
+    snapshot: str = LATEST,
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
 ) -> DataFrame:
@@ -55,17 +57,18 @@ def daily_refresh(
 
     Started again on the same warehouse, it does only what is unfinished: the inventory skips recorded
     files, the import skips loaded tables, and a report is kept if it was made from the latest import.
+    A table that the snapshot has no file for counts as empty, whatever an earlier day left in it.
     """
     given, loader = Tables(spark, data_dir), Loader.open(spark, data_dir, warehouse)
-    store = loader.store
-    together(spark, lambda: record_landed(loader.landing, store, given), lambda: loader.load(snapshot, resume=True))
-
-    made_for = f"import {loader.audit.last_run}, {first_day} to {last_day}"
+    store, snapshot = loader.store, loader.landing.resolve(snapshot)
     reports = {
-        LISTING: lambda: listing_report(loader, given, first_day, last_day),
-        "memo_check": lambda: memo_report(loader),
+        LISTING: lambda: listing_report(loader, snapshot, given, first_day, last_day),
+        "memo_check": lambda: memo_report(loader, snapshot),
         "import_status": lambda: status_report(loader),
     }
-    unfinished = [name for name in reports if store.note(name, "made_for") != made_for]
-    in_parallel(spark, lambda name: store.replace(name, reports[name](), made_for=made_for), unfinished)
+    with scratch_scope(spark):
+        together(spark, lambda: record_landed(loader.landing, store, given), lambda: loader.load(snapshot, resume=True))
+        made_for = f"{snapshot}, import {loader.audit.last_run}, {first_day} to {last_day}"
+        unfinished = [name for name in reports if store.note(name, "made_for") != made_for]
+        in_parallel(spark, lambda name: store.replace(name, reports[name](), made_for=made_for), unfinished)
     return in_listing_order(store.read(LISTING))

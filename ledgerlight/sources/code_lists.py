@@ -27,5 +27,7 @@ def read_forms(tables: Tables) -> DataFrame:
     """``form_type`` and ``form_name``. The export has no such list; without one, all filed forms count, unnamed."""
     if FORMS in tables:
         return tables[FORMS]
+    if "filer_filings" not in tables:
+        return literal_frame(tables.spark, [], "form_type string, form_name string")
     filed = tables["filer_filings"].where("form_id IS NOT NULL")
     return filed.selectExpr("form_id AS form_type", "string(null) AS form_name").distinct()

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+READ_STEP = 4096
+
 
 class FileInfo(NamedTuple):
     path: str
@@ -59,6 +61,16 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """A file's bytes up to and including its first line feed."""
+        stream, line = self._fs.open(self._path(path)), bytearray()
+        try:
+            while not line.endswith(b"\n") and (block := stream.readNBytes(READ_STEP)):
+                line += b"".join(block.partition(b"\n")[:2])
+            return bytes(line)
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         self.create(path, text.encode())
 

@@ -6,17 +6,16 @@ in a ``dump_lines`` table, the jobs get the same columns:
 - ``filename``: the path, starting at ``data/``
 - ``line_no``: 1, 2, 3, ... within the file
 - ``line_bytes``: the undecoded line with its line end; an empty file is one line of no bytes
-- ``modified_at``: the file's modification time
-
-Lines of real files also have ``range_start``, the offset of the byte range they were read from.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,118 +23,214 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.session import in_parallel
+from ledgerlight.sources.digests import BYTE_ORDER_MARK, describe_lines, describe_scanned
 from ledgerlight.sources.files import FileSystem
-from ledgerlight.sources.scratch import pin
-from ledgerlight.sources.tables import Tables
+from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.tables import Tables, arrival_options
 
 LINE_TABLE = "dump_lines"
-LINE_SCHEMA = "filename string, line_no bigint, line_bytes binary, modified_at timestamp_ntz"
+LINE_SCHEMA = "filename string, line_no bigint, line_bytes binary"
+LISTING_SCHEMA = "filename string, size bigint, modified_at timestamp_ntz"
 EPOCH = datetime(1970, 1, 1)
 
+# Names for the last landed snapshot, and for the one before it unless there is no other.
+LATEST, PREVIOUS = "latest", "previous"
+# Spark's readers pass over such names: folders when they search, and files even when they are named.
+HIDDEN_PATH, HIDDEN_FILE = re.compile(r"/[._]"), re.compile(r"/[._][^/]*$")
+EXPORT_ENDINGS = ("TSV", "zip")
+# A session with these settings reads every file whole, in a task of its own.
+UNSPLIT_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 class Landing(ABC):
+    """Some or all of the landed files."""
+
     spark: SparkSession
 
+    @abstractmethod
+    def where(self, condition: Column) -> Landing:
+        """Those of the files whose ``filename`` satisfies ``condition``."""
+
+    @abstractmethod
+    def among(self, files: DataFrame) -> Landing:
+        """Those of the files that are listed in ``files.filename``."""
+
     @abstractmethod
     def files(self) -> DataFrame:
-        """The ``filename`` of every landed file."""
+        """The ``filename`` of every file."""
+
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """All lines of all files."""
 
     @abstractmethod
-    def lines(self, where: Column) -> DataFrame:
-        """The lines of the files whose ``filename`` satisfies ``where``."""
+    def first_lines(self) -> DataFrame:
+        """Line 1 of every file, without reading the rest."""
 
     @abstractmethod
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """The lines of the files listed in ``files.filename``."""
+    def describe(self) -> DataFrame:
+        """Each file's ``filename``, ``size``, ``line_feeds``, ``sha1_digest`` and ``modified_at``."""
 
     @abstractmethod
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of what lands. Pass its batches to ``arrived_lines``."""
+        """A stream of what lands. Pass its batches to ``arrived``."""
 
     @abstractmethod
-    def arrived_lines(self, batch: DataFrame) -> DataFrame:
-        """The lines that came with one batch of ``arrivals``. Empty files may be reported repeatedly."""
+    def arrived(self, batch: DataFrame) -> Landing:
+        """What came with one batch of ``arrivals``. Empty files may be reported repeatedly."""
+
+    def data_files(self, *snapshots: str) -> Landing:
+        return self.where(is_data_file("filename") & in_snapshot("filename", *snapshots))
 
     def targets(self, *snapshots: str) -> DataFrame:
         """Every ``target`` that has a data file in any of the snapshots."""
-        files = self.files().where(is_data_file("filename") & in_snapshot("filename", *snapshots))
-        return files.select(target_of("filename").alias("target")).distinct()
+        return self.data_files(*snapshots).files().select(target_of("filename").alias("target")).distinct()
 
+    @cached_property
     def snapshots(self) -> list[str]:
         """The landed snapshots, oldest first. There is at most one per calendar day."""
         return sorted(row[0] for row in self.files().select(snapshot_of("filename")).distinct().collect())
 
+    def resolve(self, snapshot: str) -> str:
+        """The landed snapshot that a name stands for. One that has not landed is an error, not an empty export."""
+        landed = self.snapshots
+        name = {LATEST: landed[-1], PREVIOUS: landed[-2:][0]}.get(snapshot, snapshot) if landed else snapshot
+        if name not in landed:
+            raise LookupError(f"No snapshot '{snapshot}' has landed. The newest is {max(landed, default='none')}.")
+        return name
+
 
 class LineTable(Landing):
-    """Files captured line by line in a Parquet table."""
+    """Files captured line by line, with their ``modified_at``. More arrive in the line table of ``tables``."""
+
+    def __init__(self, lines: DataFrame, tables: Tables | None = None):
+        self.spark = lines.sparkSession
+        self._lines, self._tables = lines, tables
+
+    def where(self, condition: Column) -> Landing:
+        return LineTable(self._lines.where(condition))
 
-    def __init__(self, tables: Tables):
-        self.spark = tables.spark
-        self._tables = tables
-        self._lines = tables.read_as(LINE_TABLE, LINE_SCHEMA)
+    def among(self, files: DataFrame) -> Landing:
+        return LineTable(lookup_join(self._lines, sized(files.select("filename")), ["filename"], "semi"))
 
     def files(self) -> DataFrame:
-        return first_lines(self._lines).select("filename")
+        return self.first_lines().select("filename")
 
-    def lines(self, where: Column) -> DataFrame:
-        return self._lines.where(where)
+    def lines(self) -> DataFrame:
+        return self._lines.drop("modified_at")
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        return lookup_join(self._lines, sized(files.select("filename")), ["filename"], "semi")
+    def first_lines(self) -> DataFrame:
+        return self.lines().where("line_no = 1")
+
+    def describe(self) -> DataFrame:
+        return describe_lines(self._lines)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         return self._tables.stream(LINE_TABLE, files_per_batch)
 
-    def arrived_lines(self, batch: DataFrame) -> DataFrame:
-        return batch
+    def arrived(self, batch: DataFrame) -> Landing:
+        return LineTable(batch)
+
+
+class LandedFile(NamedTuple):
+    filename: str
+    size: int
+    modified_at: datetime
+
+    @property
+    def is_exported(self) -> bool:
+        return self.filename.endswith(EXPORT_ENDINGS)
 
 
 class LandingFolder(Landing):
-    """Real files below ``<root>/data``. A large file is read by many tasks, a byte range each."""
+    """Real files below ``<root>/data``, listed once so that all steps of a job agree on what has landed."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files: Sequence[LandedFile] | None = None):
         self.spark = spark
         self._fs = FileSystem(spark, root)
         self._root = self._fs.absolute(root).rstrip("/")
+        self._files = self._list_files() if files is None else files
+        self._listing = literal_frame(spark, self._files, LISTING_SCHEMA)
+
+    def where(self, condition: Column) -> Landing:
+        return self._narrowed(self._listing.where(condition))
+
+    def among(self, files: DataFrame) -> Landing:
+        return self._narrowed(self._listing.join(files, "filename", "semi"))
 
     def files(self) -> DataFrame:
         return self._listing.select("filename")
 
-    def lines(self, where: Column) -> DataFrame:
-        return self._read(self._listing.where(where))
-
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        return self._read(self._listing.join(files, "filename", "semi"))
+    def lines(self) -> DataFrame:
+        """A large file is read by many tasks, a byte range each. A first pass counts the ranges' lines."""
+        if not any(file.size for file in self._files):
+            return _textless_lines(self._listing)
+        # By default the ranges follow the number of live cores, and a lost executor would shift them between passes.
+        if self.spark.conf.get(LEAST_SCAN_TASKS, None) is None:
+            self.spark.conf.set(LEAST_SCAN_TASKS, self.spark.sparkContext.defaultParallelism)
+        scanned = self._scan(self.spark).withColumn("place", F.monotonically_increasing_id())
+        ranges = sized(_byte_ranges(scanned).join(self._listing, "filename"))
+        # The text reader drops line ends and a byte order mark; the bytes unaccounted for reveal both.
+        lines = lookup_join(scanned, ranges, ["filename", "range_start"], "left").selectExpr(
+            "filename",
+            """if(place BETWEEN first_place AND last_place, place + shift,
+                raise_error(filename || ' was not read alike twice; did it change?')) AS line_no""",
+            """concat(
+                if(place + shift = 1 AND size - terminated_size >= 2, X'EFBBBF', X''),
+                body,
+                if(place + shift = last_line AND size - terminated_size IN (-1, 2), X'', X'0A')
+            ) AS line_bytes""",
+        )
+        return lines.unionByName(_textless_lines(self._listing.join(ranges.select("filename"), "filename", "anti")))
+
+    def first_lines(self) -> DataFrame:
+        def read(file: LandedFile) -> tuple[str, int, bytes]:
+            return file.filename, 1, self._fs.first_line(f"{self._root}/{file.filename}")
+
+        return literal_frame(self.spark, in_parallel(self.spark, read, self._files), LINE_SCHEMA)
+
+    def describe(self) -> DataFrame:
+        """Each file streams once through one task, and none of its bytes are shuffled."""
+        # In these, the text reader may find no line at all.
+        tiny = F.col("size") <= len(BYTE_ORDER_MARK)
+        described = describe_lines(self.where(tiny).lines().join(self._listing, "filename"))
+        if (others := self._narrowed(self._listing.where(~tiny)))._files:
+            whole = self.spark.newSession()
+            storage_settings = {key: value for key, value in self.spark.conf.getAll.items() if key.startswith("fs.")}
+            for key, value in (storage_settings | UNSPLIT_FILES).items():
+                whole.conf.set(key, value)
+            scanned = Scratch(self.spark).pin(describe_scanned(others._scan(whole)))
+            described = described.unionByName(scanned.join(self._listing.drop("size"), "filename"))
+        return described
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = (
+        _refuse_hidden(self._files, HIDDEN_PATH)
+        return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("recursiveFileLookup", True)
-            # Unpacked files keep their old modification times and must not be passed over as stale.
-            .option("maxFileAge", "36500d")
+            .options(recursiveFileLookup=True, **arrival_options(files_per_batch))
+            .load(_literal_path(f"{self._root}/data"))
+            .select(self._scanned_filename().alias("filename"))
         )
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(_literal_path(f"{self._root}/data")).select(self._scanned_filename().alias("filename"))
-
-    def arrived_lines(self, batch: DataFrame) -> DataFrame:
-        listing = self._list_files()
-        return self._read(listing.join(batch, "filename", "semi").unionByName(listing.where("size = 0")))
 
-    @cached_property
-    def _listing(self) -> DataFrame:
-        """Listed once, so that all steps of a job agree on what has landed."""
-        return self._list_files()
+    def arrived(self, batch: DataFrame) -> Landing:
+        now = LandingFolder(self.spark, self._root)
+        _refuse_hidden(now._files, HIDDEN_PATH)
+        return now.among(batch.union(now._listing.where("size = 0").select("filename")))
 
-    def _list_files(self) -> DataFrame:
+    def _list_files(self) -> list[LandedFile]:
+        """Everything but markers and checksums, such as ``_SUCCESS``."""
         found = (
-            (file.path.removeprefix(f"{self._root}/"), file.size, EPOCH + timedelta(milliseconds=file.modified_ms))
-            for file in self._fs.walk(f"{self._root}/data")
+            LandedFile(path.removeprefix(f"{self._root}/"), size, EPOCH + timedelta(milliseconds=modified_ms))
+            for path, size, modified_ms in self._fs.walk(f"{self._root}/data")
         )
-        # Names starting with '.' or '_' mark unfinished uploads, and Spark does not read them.
-        visible = [file for file in found if not re.search(r"/[._]", file[0])]
-        return literal_frame(self.spark, visible, "filename string, size bigint, modified_at timestamp_ntz")
+        return [file for file in found if file.is_exported or not HIDDEN_FILE.search(file.filename)]
+
+    def _narrowed(self, listing: DataFrame) -> LandingFolder:
+        # These rows come from the listing, which is in memory already, as it is for any Spark scan.
+        return LandingFolder(self.spark, self._root, [LandedFile(*row) for row in listing.collect()])
 
     def _scanned_filename(self) -> Column:
         """The path of the file being scanned, relative to the root. Spark reports it as an encoded URI."""
@@ -143,54 +238,42 @@ class LandingFolder(Landing):
         path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", scheme, ""), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(re.sub(scheme, "", f"{self._root}/")) + 1))
 
-    def _read(self, files: DataFrame) -> DataFrame:
-        # These names come from the listing, which is in memory already, as it is for any Spark scan.
-        paths = [_literal_path(f"{self._root}/{row.filename}") for row in files.where("size > 0").collect()]
-        if not paths:
-            return _textless_lines(files)
-        # Pinned, so that counting the lines and numbering them see the very same byte ranges.
-        scanned = pin(
-            self.spark.read.text(paths, lineSep="\n").select(
-                self._scanned_filename().alias("filename"),
-                F.col("_metadata.file_block_start").alias("range_start"),
-                F.monotonically_increasing_id().alias("place"),
-                F.col("value").cast("binary").alias("body"),
-                F.octet_length("value").alias("length"),
-            )
-        )
-        ranges = sized(_byte_ranges(scanned).join(files, "filename"))
-        # The text reader drops line ends and a byte order mark; the bytes unaccounted for reveal both.
-        lines = lookup_join(scanned, ranges, ["filename", "range_start"]).selectExpr(
-            "filename",
-            "place + shift AS line_no",
-            """concat(
-                if(place + shift = 1 AND size - terminated_size >= 2, X'EFBBBF', X''),
-                body,
-                if(place + shift = last_line AND size - terminated_size IN (-1, 2), X'', X'0A')
-            ) AS line_bytes""",
-            "modified_at",
-            "range_start",
+    def _scan(self, session: SparkSession) -> DataFrame:
+        filled = [file for file in self._files if file.size]
+        _refuse_hidden(filled, HIDDEN_FILE)
+        paths = [_literal_path(f"{self._root}/{file.filename}") for file in filled]
+        return session.read.text(paths, lineSep="\n").select(
+            self._scanned_filename().alias("filename"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("range_start"),
+            F.col("value").cast("binary").alias("body"),
         )
-        return lines.unionByName(_textless_lines(files.join(ranges.select("filename"), "filename", "anti")))
+
+
+def _refuse_hidden(files: Iterable[LandedFile], hidden: re.Pattern[str]) -> None:
+    if names := [file.filename for file in files if file.is_exported and hidden.search(file.filename)]:
+        raise ValueError(f"Spark would pass over names that start with '_' or '.'. Rename these: {', '.join(names)}")
 
 
 def _textless_lines(files: DataFrame) -> DataFrame:
     """The one line of each file in which the text reader finds none: it is empty, or just a byte order mark."""
-    content = "if(size = 0, X'', X'EFBBBF') AS line_bytes"
-    return files.selectExpr("filename", "1L AS line_no", content, "modified_at", "0L AS range_start")
+    return files.selectExpr("filename", "1L AS line_no", "if(size = 0, X'', X'EFBBBF') AS line_bytes")
 
 
 def _byte_ranges(scanned: DataFrame) -> DataFrame:
-    """Per byte range, the ``shift`` from ``place`` to line number, with the totals of its file."""
+    """Per byte range, its places and the ``shift`` from place to line number, with the totals of its file."""
     file = Window.partitionBy("filename")
     ranges = scanned.groupBy("filename", "range_start").agg(
         F.count("*").alias("lines"),
+        F.min("place").alias("first_place"),
         F.max("place").alias("last_place"),
-        F.sum(F.col("length") + 1).alias("bytes"),
+        F.sum(F.octet_length("body") + 1).alias("bytes"),
     )
     return ranges.select(
         "filename",
         "range_start",
+        "first_place",
+        "last_place",
         (F.sum("lines").over(file.orderBy("range_start")) - F.col("last_place")).alias("shift"),
         F.sum("lines").over(file).alias("last_line"),
         F.sum("bytes").over(file).alias("terminated_size"),
@@ -202,12 +285,9 @@ def _literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Line 1 of each file, by a filter that lets the scan skip nearly everything else."""
-    return lines.where("line_no = 1 AND range_start = 0" if "range_start" in lines.columns else "line_no = 1")
-
-
 def open_landing(spark: SparkSession, data_dir: str) -> Landing:
     """The landed files of a data folder: its ``dump_lines`` table, or else the files below its ``data/``."""
     tables = Tables(spark, data_dir)
-    return LineTable(tables) if LINE_TABLE in tables else LandingFolder(spark, data_dir)
+    if LINE_TABLE not in tables:
+        return LandingFolder(spark, data_dir)
+    return LineTable(tables.read_as(LINE_TABLE, f"{LINE_SCHEMA}, modified_at timestamp_ntz"), tables)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Thread
 from typing import Any
 
@@ -19,6 +21,8 @@ from ledgerlight.sources.files import FileSystem
 
 OBSERVATION_WAIT_SECONDS = 30
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -36,7 +40,7 @@ class Scratch:
     """A private folder for pinned results. Used in a ``with`` block, it is removed at the block's end."""
 
     def __init__(self, spark: SparkSession):
-        root = scratch_root(spark)
+        root = _enclosing_folder.get() or scratch_root(spark)
         self._spark = spark
         self._folder = FileSystem(spark, root).new_folder(root)
 
@@ -69,6 +73,20 @@ class Scratch:
         return self.pin_measured(rows, F.count("*"))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all that is pinned within it, however deep in the calls.
+
+    It suits a step whose results are all stored by then, such as an import or a batch of a stream.
+    """
+    with Scratch(spark) as scratch:
+        outer = _enclosing_folder.set(scratch.new_path())
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(outer)
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Pin a result that callers may still read later, so it stays in the application's scratch folder."""
+    """Pin a result that callers may still read later. It stays until its ``scratch_scope`` ends, if it has one."""
     return Scratch(rows.sparkSession).pin(rows)

@@ -13,14 +13,21 @@ from ledgerlight.sources.warehouse import Warehouse
 SUFFIX = ".parquet"
 
 
+def arrival_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options of a file stream. Copied or unpacked files keep old modification times, so none is too old to take."""
+    return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+
+
 class Tables:
     """The tables of a data folder: ``<name>.parquet`` files or folders, or the tables of a warehouse.
 
     Reports therefore run alike on tables exported from elsewhere and on those an import has loaded.
+    With ``snapshot``, a warehouse contains only the tables that were loaded from that snapshot.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, snapshot: str | None = None):
         self.spark = spark
+        self._snapshot = snapshot
         self._folder = data_dir.rstrip("/")
         self._entries = FileSystem(spark, data_dir).names(data_dir)
         if not self._entries:
@@ -32,7 +39,10 @@ class Tables:
         return Warehouse(self.spark, self._folder)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._plain or (name in self._entries and name in self._warehouse)
+        if name in self._plain:
+            return True
+        is_stored = name in self._entries and name in self._warehouse
+        return is_stored and self._snapshot in (None, self._warehouse.note(name, "snapshot"))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name)) if name in self._plain else self._warehouse.read(name)
@@ -65,8 +75,9 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of the files in it, present and future."""
-        reader = self.spark.readStream.schema(self[name].schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if name not in self._plain:
+            # An import replaces a table whole, so following its files would count every row again each day.
+            raise LookupError(f"A stream needs {self._path(name)}; the tables of a warehouse cannot be followed.")
+        reader = self.spark.readStream.schema(self[name].schema).options(**arrival_options(files_per_batch))
         # As a glob, the path may be a single file as well as a folder.
         return reader.parquet(f"{self._folder}/{{{name}{SUFFIX}}}")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -25,11 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.operators.frames import as_struct, literal_frame, shuffle_tasks
+from ledgerlight.operators.frames import as_struct, literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join
+from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.sources.files import FileSystem
 from ledgerlight.sources.scratch import Scratch
 
+MOST_UNFOLDED = 12
+
 
 @dataclass(frozen=True)
 class Version:
@@ -94,7 +97,8 @@ class Warehouse:
         if not version.number:
             raise LookupError(f"No table '{table}' in {self.root}")
         chosen = {part: folder for part, folder in version.parts.items() if parts is None or part in parts}
-        return self.read_draft(Draft(table, version.schema, chosen))
+        draft, keys = Draft(table, version.schema, chosen), version.notes.get("keys")
+        return self._newest_rows(draft, keys) if keys and len(chosen) > 1 else self.read_draft(draft)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         if not draft.parts:
@@ -202,18 +206,27 @@ class Warehouse:
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the stored rows with the same keys.
 
-        The table is kept in hash buckets, as many as the session had shuffle partitions when it
-        was made, and only buckets with a change are rewritten. ``changes`` is read several times.
+        They are appended as a part, and readers take each key from its newest part. Parts of similar size
+        are folded together, so a table has few of them and a row is rewritten only a few times in its life.
         """
         current = self.version(table)
-        buckets = current.notes.get("buckets") or shuffle_tasks(changes)
-        bucket = hash_bucket(keys, buckets)
-        rows = changes
-        if current.parts:
-            touched = {str(row[0]) for row in changes.select(bucket).distinct().collect()}
-            others = lookup_join(self.read(table, touched), changes.select(*keys), keys, "anti", nulls_match=True)
-            rows = others.unionByName(changes)
-        self.publish_parts(self.write_parts(table, rows, bucket), buckets=buckets)
+        draft = self.write(table, changes, str(current.number + 1))
+        parts = [*current.parts.items(), *draft.parts.items()]
+        if len(parts) > MOST_UNFOLDED:
+            sizes = [self._fs.size(f"{self.root}/{table}/{folder}") for _, folder in parts]
+            first = len(parts) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            folded = self._newest_rows(Draft(table, draft.schema, dict(parts[first:])), keys)
+            parts[first:] = self.write(table, folded, str(current.number + 1)).parts.items()
+        self.publish(Draft(table, draft.schema, dict(parts)), keys=list(keys))
+
+    def _newest_rows(self, draft: Draft, keys: Sequence[str]) -> DataFrame:
+        """Each key's row from the last part that has it. The first part, the largest, is only filtered."""
+        first, *later = (self.read_draft(replace(draft, parts=dict([part]))) for part in draft.parts.items())
+        changes = union_all(rows.withColumn("_age", F.lit(-place)) for place, rows in enumerate(later))
+        newest = first_per_key(changes, keys, ["_age"]).drop("_age")
+        return lookup_join(first, changes.select(*keys), keys, "anti", nulls_match=True).unionByName(newest)
 
     def _version_file(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/_versions/{number:08d}.json"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import form_category, is_plausible
 from ledgerlight.plans.identity.names import NAME_AND_PLACE, name_cards
+from ledgerlight.sources.code_lists import read_forms
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 from ledgerlight.streaming.runner import upsert_stream
@@ -41,7 +42,7 @@ def stream_daily_form_counts(
 ) -> DataFrame:
     """Keep the counts by day and form up to date as filings arrive."""
     tables = Tables(spark, data_dir)
-    counts = running_form_counts(tables.stream("filer_filings", files_per_batch), tables["form_type_names"])
+    counts = running_form_counts(tables.stream("filer_filings", files_per_batch), read_forms(tables))
     return upsert_stream(counts, Warehouse(spark, warehouse), "daily_form_counts", ["filing_date", "form_id"], every)
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.paths import is_data_file, snapshot_of
-from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.operators.joins import sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
 from ledgerlight.plans.ingest.loader import import_files
 from ledgerlight.plans.ingest.records import Delivery, typed_rows
 from ledgerlight.plans.monitoring.snapshots import CONTENT_KEY, line_contents
 from ledgerlight.sources.catalog import Catalog, read_catalog
-from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.landing import Landing, open_landing
+from ledgerlight.sources.scratch import Scratch
 from ledgerlight.sources.warehouse import Warehouse
 from ledgerlight.streaming.runner import run_stream
 
@@ -23,12 +24,12 @@ SEEN_LINES = "seen_lines"
 SEEN_SCHEMA = "target string, line_sha1 string, byte_count int, content binary"
 
 
-def append_files(store: Warehouse, catalog: Catalog, lines: DataFrame, run: int) -> None:
-    """Append the whole files in ``lines`` to their tables, except those that another run has imported.
+def append_files(store: Warehouse, catalog: Catalog, arrived: Landing, run: int) -> None:
+    """Append the data files that have ``arrived`` to their tables, except those that another run has imported.
 
     Everything is stored under the run's number, so repeating a run swaps its rows instead of doubling them.
     """
-    delivery = Delivery.of(lines.where(is_data_file("filename")), catalog)
+    delivery = Delivery.landed(arrived.where(is_data_file("filename")), catalog)
     if run > 1:
         imported = Audit(store).completed().where(F.col("run") != run)
         delivery = replace(delivery, files=sized(delivery.files.join(imported, "filename", "anti")))
@@ -47,10 +48,13 @@ def append_new_lines(store: Warehouse, lines: DataFrame, part: str) -> None:
     which suits Parquet better than a state store, and copies are dropped before they are shuffled.
     """
     earlier = [other for other in store.version(SEEN_LINES).parts if other != part]
-    contents = line_contents(lines)
+    new = first_per_key(line_contents(lines), CONTENT_KEY, ["snapshot"])
     if earlier:
-        contents = lookup_join(contents, store.read(SEEN_LINES, earlier).select(*CONTENT_KEY), CONTENT_KEY, "anti")
-    new = first_per_key(contents, CONTENT_KEY, ["snapshot"])
+        # Of the history, only the keys that this batch has are kept, straight from the scan if they are few.
+        new = Scratch(store.spark).pin(new)
+        history = store.read(SEEN_LINES, earlier).select(*CONTENT_KEY)
+        seen = history.join(sized(new.select(*CONTENT_KEY)), CONTENT_KEY, "semi")
+        new = new.join(sized(seen), CONTENT_KEY, "anti")
     store.put(SEEN_LINES, part, new.select(*CONTENT_KEY, F.octet_length("content").alias("byte_count"), "content"))
 
 
@@ -69,7 +73,7 @@ def stream_import_files(
     landing, catalog, store = open_landing(spark, data_dir), read_catalog(spark, data_dir), Warehouse(spark, warehouse)
 
     def handle(batch: DataFrame, number: int) -> None:
-        append_files(store, catalog, landing.arrived_lines(batch), number + 1)
+        append_files(store, catalog, landing.arrived(batch), number + 1)
 
     run_stream(landing.arrivals(files_per_batch), store, "import_files", handle, every)
     attempts = Audit(store).attempts().withColumn("snapshot", snapshot_of("filename"))
@@ -88,7 +92,7 @@ def stream_new_lines(
     landing, store = open_landing(spark, data_dir), Warehouse(spark, warehouse)
 
     def handle(batch: DataFrame, number: int) -> None:
-        append_new_lines(store, landing.arrived_lines(batch), f"batch-{number}")
+        append_new_lines(store, landing.arrived(batch).where(is_data_file("filename")).lines(), f"batch-{number}")
 
     run_stream(landing.arrivals(files_per_batch), store, SEEN_LINES, handle, every, pinned=False)
     return store.read_or_empty(SEEN_LINES, SEEN_SCHEMA).drop("content")

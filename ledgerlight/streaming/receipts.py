@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.labels import TOTAL_TYPE
+from ledgerlight.operators.frames import union_all
+from ledgerlight.operators.joins import sized
 from ledgerlight.plans.money.amendments import VERSION, current_total
+from ledgerlight.session import together
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 from ledgerlight.streaming.runner import run_stream
@@ -16,7 +17,8 @@ from ledgerlight.streaming.runner import run_stream
 VERSION_TOTALS = "receipt_version_totals"
 FILING_TOTALS = "receipt_totals"
 FILING_TOTALS_SCHEMA = f"filing_id bigint, max_amend_id int, receipts bigint, total {TOTAL_TYPE}"
-MEMO_PAIRS = "receipt_memo_pairs"
+MEMO_PAIRS, CITING, CITED = "receipt_memo_pairs", "citing_receipts", "citable_memos"
+MEMO_KEY = [*VERSION, "ref_no"]
 
 
 def running_version_totals(receipts: DataFrame) -> DataFrame:
@@ -32,22 +34,19 @@ def current_totals(versions: DataFrame) -> DataFrame:
     )
 
 
-def pair_with_memos(receipts: DataFrame, memos: DataFrame, salts: int) -> DataFrame:
-    """Join the two streams. Either side may come first by any delay, so rows that can pair are kept for ever.
+def append_memo_pairs(store: Warehouse, citing: DataFrame, memos: DataFrame, part: str) -> None:
+    """Store, as ``part``, a batch's receipts and memos and the pairs that they complete.
 
-    The receipts that cite one memo are spread over ``salts`` keys, and the memo is copied to each.
+    Either side may come first by any delay, so both are kept for ever: once each, in tables. New rows
+    are joined to those tables, which are only scanned as long as the batch is small enough to broadcast.
     """
-    key = [*VERSION, "ref_no"]
-    citing = receipts.select(
-        *VERSION,
-        F.col("memo_refno").alias("ref_no"),
-        F.col("line_item").alias("receipt_line"),
-        "amount",
-        # The row's place in its file separates even exact copies, and is the same when a batch is repeated.
-        F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(salts)).alias("salt"),
-    )
-    cited = memos.selectExpr(*key, "line_item AS memo_line", "text4000", f"explode(sequence(0L, {salts - 1}L)) AS salt")
-    return citing.dropna(subset=key).join(cited.dropna(subset=key), [*key, "salt"]).drop("salt")
+    earlier = [other for other in store.version(CITING).parts if other != part]
+    together(store.spark, lambda: store.put(CITING, part, citing), lambda: store.put(CITED, part, memos))
+    pairs = store.read(CITING, [part]).join(store.read(CITED, [part]), MEMO_KEY)
+    if earlier:
+        for old, new in ((CITING, CITED), (CITED, CITING)):
+            pairs = pairs.unionByName(store.read(old, earlier).join(sized(store.read(new, [part])), MEMO_KEY))
+    store.put(MEMO_PAIRS, part, pairs)
 
 
 def stream_filing_amounts(
@@ -68,8 +67,9 @@ def stream_filing_amounts(
 
     def handle(changed: DataFrame, number: int) -> None:
         store.upsert(VERSION_TOTALS, changed, VERSION)
-        affected = store.read(VERSION_TOTALS).join(changed, "filing_id", "semi")
-        store.upsert(FILING_TOTALS, current_totals(affected), ["filing_id"])
+        if number:
+            changed = store.read(VERSION_TOTALS).join(sized(changed.select("filing_id")), "filing_id", "semi")
+        store.upsert(FILING_TOTALS, current_totals(changed), ["filing_id"])
 
     run_stream(versions, store, FILING_TOTALS, handle, every, "update")
     return store.read_or_empty(FILING_TOTALS, FILING_TOTALS_SCHEMA)
@@ -85,14 +85,15 @@ def stream_receipt_memo_pairs(
 ) -> DataFrame:
     """Pair receipts with their memos while both arrive as separate streams."""
     tables, store = Tables(spark, data_dir), Warehouse(spark, warehouse)
-    # The salts are part of the stream's state, so they are chosen once, from the size of the cluster.
-    salts = store.note(MEMO_PAIRS, "salts") or math.isqrt(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pairs = pair_with_memos(tables.stream("rcpt", files_per_batch), tables.stream("text_memo", files_per_batch), salts)
-    if MEMO_PAIRS not in store:
-        store.annotate(MEMO_PAIRS, pairs.schema, salts=salts)
+    citing = tables.stream("rcpt", files_per_batch).selectExpr(
+        *VERSION, "memo_refno AS ref_no", "line_item AS receipt_line", "amount"
+    )
+    memos = tables.stream("text_memo", files_per_batch).selectExpr(*MEMO_KEY, "line_item AS memo_line", "text4000")
+    arriving = union_all([citing, memos.withColumn("is_memo", F.lit(True))]).dropna(subset=MEMO_KEY)
 
     def handle(batch: DataFrame, number: int) -> None:
-        store.put(MEMO_PAIRS, f"batch-{number}", batch)
+        sides = batch.where("is_memo IS NULL").select(citing.columns), batch.where("is_memo").select(memos.columns)
+        append_memo_pairs(store, *sides, f"batch-{number}")
 
-    run_stream(pairs, store, MEMO_PAIRS, handle, every, pinned=False)
-    return store.read(MEMO_PAIRS)
+    run_stream(arriving, store, MEMO_PAIRS, handle, every)
+    return store.read_or_empty(MEMO_PAIRS, arriving.drop("is_memo").schema)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.warehouse import Warehouse
 
 
@@ -27,8 +27,8 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(store.spark) as scratch:
-            handle(scratch.pin(batch) if pinned else batch, number)
+        with scratch_scope(store.spark):
+            handle(Scratch(store.spark).pin(batch) if pinned else batch, number)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -13,10 +13,10 @@ from ledgerlight.cli import main
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.plans import filings, ingest, models, money, monitoring, refresh
 from ledgerlight.plans.ingest.audit import Audit
-from ledgerlight.plans.ingest.inventory import file_digests
 from ledgerlight.plans.ingest.knitting import knit_records
 from ledgerlight.plans.ingest.lookups import look_up
 from ledgerlight.sources.catalog import read_catalog
+from ledgerlight.sources.digests import describe_lines
 from ledgerlight.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_spec, bag, column, land
 
@@ -173,10 +173,34 @@ def test_incremental_import_takes_over_a_table_that_another_job_loaded(landing,
     land(landing, SECOND, {"DATA/RCPT_CD.TSV": HEADER + BOLT + "2|0|1||||\n"})
     log = run(ingest.incremental_import).where("target = 'rcpt'")
     assert bag(log.drop("target")) == bag([(FIRST, 0, 0, 4), (SECOND, 1, 3, 2)])
-    assert bag(store.read("rcpt").select("line_no", "filing_id")) == bag([(5, 1), (None, 2)])
+    assert bag(store.read("rcpt").select("tran_id", "filing_id")) == bag([("T2", 1), (None, 2)])
     assert store.read("filers").count() == 0
 
 
+def test_an_unchanged_file_is_not_stored_again_and_a_restored_one_comes_back(landing, store, run):
+    run(ingest.incremental_import)
+    receipts = HEADER + AMES * 3 + BOLT + BAD
+    for day, filers, edits in ((SECOND, "FILER_ID\n1", (0, 1, 1)), ("data_20221127", "FILER_ID\n1\n2", (1, 0, 2))):
+        land(landing, day, {"DATA/RCPT_CD.TSV": receipts, "DATA/FILERS_CD.TSV": filers})
+        log = run(ingest.incremental_import).where(F.col("snapshot") == day)
+        assert bag(log.drop("snapshot")) == bag([("rcpt", 0, 0, 4), ("filers", *edits)])
+        assert set(column(store.read("snapshot_records", [day]), "target")) == {"filers"}
+
+
+def test_the_latest_snapshot_is_the_default_and_an_unknown_one_is_an_error(landing, store, run):
+    land(landing, "data_20240101", {"DATA/FILERS_CD.TSV": "FILER_ID\n7"})
+    assert column(run(ingest.import_snapshot), "filename") == ["data/data_20240101/DATA/FILERS_CD.TSV"]
+    for job in (ingest.import_snapshot, refresh.daily_refresh):
+        with pytest.raises(LookupError, match="data_20240102"):
+            run(job, snapshot="data_20240102")
+
+
+def test_the_places_of_rows_are_reported_but_stay_out_of_the_table(spark, landing, store, run):
+    assert sorted(column(run(ingest.import_receipts), "line_no")) == [2, 3, 4, 5]
+    assert store.read("rcpt").schema == read_catalog(spark, str(landing)).schema("rcpt")
+    assert store.read("rcpt").distinct().count() == 2
+
+
 def test_a_stopped_merge_leaves_the_previous_state(landing, store, run, crash_before):
     first = bag(run(ingest.upsert_receipts))
     land(landing, SECOND, {"DATA/RCPT_CD.TSV": HEADER + AMES + "1|0|1||||9\n1||5|T5|||1\n"})
@@ -198,16 +222,18 @@ def test_widening_rescues_each_record_once(spark, landing, store, run, crash_bef
 
 
 def test_corrected_records_leave_the_quarantine_once(store, run, tmp_path):
-    texts = {7: "1\t0\t4\tT4\tDunn\tlater\t5", 8: "1\t0\t9\t\t\t\t1", 2: "a line that was never rejected"}
+    texts = [(7, "1\t0\t4\tT4\tDunn\tlater\t5"), (8, "1\t0\t9\t\t\t\t1"), (2, "a line that was never rejected")]
+    texts += [(6, f"1\t0\t3\tT3\t{name}\t\t4") for name in ("Cran", "Berry")]
     corrections = tmp_path / "corrections.json"
     name = f"data/{FIRST}/DATA/RCPT_CD.TSV"
     corrections.write_text(
-        "\n".join(json.dumps({"filename": name, "line_no": n, "record_text": text}) for n, text in texts.items())
+        "\n".join(json.dumps({"filename": name, "line_no": n, "record_text": text}) for n, text in texts)
     )
     for rescued in (1, 0):
         report = run(models.reload_corrected_records, snapshot=FIRST, corrections=str(corrections))
-        assert bag(report) == bag([("rcpt", rescued, 2, 5)])
+        assert bag(report) == bag([("rcpt", rescued, 2, 5, 1)])
     assert 9 in column(store.read("rcpt"), "line_item")
+    assert sorted(column(store.read("rejects"), "record_text")) == BAD.replace("|", "\t").splitlines()[:2]
 
 
 def test_learnt_corrections_neither_lose_nor_double_a_record(spark, medium_dir, store):
@@ -240,8 +266,9 @@ def test_a_digest_spans_chunks_and_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
     lines = [(name, n, bytes([n, 255, 10])) for n in range(200, 0, -1) for name in "ab"]
     digest = hashlib.sha1(b"".join(bytes([n, 255, 10]) for n in range(1, 201))).hexdigest()
-    digests = file_digests(literal_frame(spark, lines, "filename string, line_no long, line_bytes binary"), 7)
-    assert bag(digests) == bag([("a", digest), ("b", digest)])
+    rows = literal_frame(spark, lines, "filename string, line_no long, line_bytes binary")
+    described = describe_lines(rows.withColumn("modified_at", F.localtimestamp()), 7).drop("modified_at")
+    assert bag(described) == bag([("a", 600, 201, digest), ("b", 600, 201, digest)])
 
 
 def test_lookup_copies_hold_every_row_and_are_made_once(spark, odd_dir, store):

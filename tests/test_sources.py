@@ -1,43 +1,86 @@
 """Landed files, the catalogue and the warehouse. The corrupted file contents are made up."""
 
+import hashlib
 import io
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.frames import literal_frame
+from ledgerlight.plans import ingest
+from ledgerlight.session import together
+from ledgerlight.sources import warehouse
 from ledgerlight.sources.catalog import Catalog, read_catalog, text_lines
-from ledgerlight.sources.landing import first_lines, open_landing
-from ledgerlight.sources.scratch import Scratch, scratch_root
+from ledgerlight.sources.digests import describe_scanned
+from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.scratch import Scratch, pin, scratch_root, scratch_scope
 from ledgerlight.sources.warehouse import own_file
-from tests.helpers import bag, column, land
-
-
-def test_a_folder_is_read_byte_for_byte_in_line_order(spark, configure, tmp_path):
+from tests.helpers import bag, column, executed_plan, land, scratch_files
+
+MANY_LINES = b"".join(b"%d\t%s\r\r\n" % (n, b"x" * (n % 17)) for n in range(1500))
+FILES = {
+    "DATA/LONG_CD.TSV": MANY_LINES + b"y" * 2000 + b"\nend",
+    "DATA/MARKED_CD.TSV": b"\xef\xbb\xbfA\n\n\xff\rb\n",
+    "DATA/MARKED_OPEN_CD.TSV": b"\xef\xbb\xbfA\nb",
+    "DATA/ONLY_MARK_CD.TSV": b"\xef\xbb\xbf",
+    "DATA 2/A+B [1] 5% É_CD.TSV": b"\n",
+    "_DATA_3/WIDE_CD.TSV": b"W" * 9000 + b"\n1\n",
+    "DATA/EMPTY_CD.TSV": b"",
+    "export.zip": bytes(range(256)) * 5,
+}
+FOLDER = "data/data_20220101"
+
+
+@pytest.fixture
+def landed(configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 64})
-    many_lines = b"".join(b"%d\t%s\r\r\n" % (n, b"x" * (n % 17)) for n in range(1500))
-    files = {
-        "DATA/LONG_CD.TSV": many_lines + b"y" * 2000 + b"\nend",
-        "DATA/MARKED_CD.TSV": b"\xef\xbb\xbfA\n\n\xff\rb\n",
-        "DATA/MARKED_OPEN_CD.TSV": b"\xef\xbb\xbfA\nb",
-        "DATA/ONLY_MARK_CD.TSV": b"\xef\xbb\xbf",
-        "DATA 2/A+B [1] 5% É_CD.TSV": b"\n",
-        "DATA/EMPTY_CD.TSV": b"",
-        "export.zip": bytes(range(256)) * 5,
-    }
     root = tmp_path / "landing zone"
-    land(root, "data_20220101", {**files, "DATA/.UPLOAD_CD.TSV": b"x"})
+    land(root, "data_20220101", {**FILES, "DATA/_SUCCESS": b"x"})
+    (root / "catalog.txt").write_text("long\nid int\n")
+    return root
+
+
+def test_a_folder_is_read_byte_for_byte_in_line_order_without_a_copy(spark, landed):
     expected = [
-        (f"data/data_20220101/{name}", number, line)
-        for name, content in files.items()
+        (f"{FOLDER}/{name}", number, line)
+        for name, content in FILES.items()
         for number, line in enumerate(io.BytesIO(content).readlines() or [b""], 1)
     ]
-    lines = open_landing(spark, str(root)).lines(F.lit(True))
-    assert bag(lines.select("filename", "line_no", "line_bytes")) == bag(expected)
-    assert first_lines(lines).count() == len(files)
+    before, landing = scratch_files(spark), open_landing(spark, str(landed))
+    assert bag(landing.first_lines()) == bag(line for line in expected if line[1] == 1)
+    assert ingest.header_check(spark, str(landed)).count() == len(FILES) - 1
+    assert scratch_files(spark) == before
+    assert bag(landing.lines()) == bag(expected)
+    assert sum(pq.read_metadata(file).num_rows for file in scratch_files(spark) - before) < len(expected) / 10
+
+
+def test_real_files_are_hashed_whole(spark, landed):
+    described = open_landing(spark, str(landed)).describe().drop("modified_at")
+    assert bag(described) == bag(
+        (f"{FOLDER}/{name}", len(content), content.count(b"\n"), hashlib.sha1(content).hexdigest())
+        for name, content in FILES.items()
+    )
+
+
+def test_a_scanned_file_is_hashed_across_batches_without_a_shuffle(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    lines = spark.range(0, 10, numPartitions=1).selectExpr("'f' filename", "20L file_size", "binary(string(id)) body")
+    content = b"".join(b"%d\n" % number for number in range(10))
+    assert bag(describe_scanned(lines)) == bag([("f", 20, 10, hashlib.sha1(content).hexdigest())])
+    assert "Exchange" not in executed_plan(describe_scanned(lines))
+
+
+def test_a_data_file_that_spark_would_pass_over_is_listed_and_then_refused_by_name(spark, landed):
+    with pytest.raises(ValueError, match="_DATA_3/WIDE_CD.TSV"):
+        open_landing(spark, str(landed)).arrivals()
+    land(landed, "data_20220101", {"DATA/.UPLOAD_CD.TSV": b"x"})
+    assert f"{FOLDER}/DATA/.UPLOAD_CD.TSV" in column(ingest.file_selection(spark, str(landed)), "filename")
+    with pytest.raises(ValueError, match="UPLOAD_CD.TSV"):
+        open_landing(spark, str(landed)).lines()
 
 
 def test_the_catalogue_survives_being_written_out(spark, small_dir):
@@ -85,13 +128,23 @@ def test_rewriting_files_leaves_all_others_in_place(spark, store):
     assert bag(store.row_counts(["t"])) == bag([("t", 37)])
 
 
-def test_an_upsert_rewrites_only_the_touched_buckets(spark, store):
-    rows = [(key, "old") for key in (None, *range(99))]
-    store.upsert("t", literal_frame(spark, rows, "k int, v string"), ["k"])
-    before = set(store.version("t").parts.values())
-    store.upsert("t", literal_frame(spark, [(None, "new")], "k int, v string"), ["k"])
-    assert bag(store.read("t")) == bag([(None, "new"), *rows[1:]])
-    assert len(before - set(store.version("t").parts.values())) == 1
+def test_upserts_write_only_their_changes_and_fold_them_now_and_then(spark, store, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_UNFOLDED", 3)
+    store.upsert("t", spark.range(20_000).selectExpr("nullif(id, 0) AS k", "-1 AS v"), ["k"])
+    original = set(store.read("t").inputFiles())
+    for batch in range(1, 7):
+        store.upsert("t", literal_frame(spark, [(None, batch), (batch, batch)], "k long, v int").coalesce(1), ["k"])
+    assert bag(store.read("t").where("v >= 0")) == bag([(None, 6), *zip(range(1, 7), range(1, 7))])
+    assert store.read("t").count() == 20_000
+    assert original < set(store.read("t").inputFiles()) and len(store.version("t").parts) <= 3
+
+
+def test_a_scope_removes_what_was_pinned_within_it_by_any_thread(spark):
+    before = scratch_files(spark)
+    with scratch_scope(spark):
+        together(spark, lambda: pin(spark.range(1)))
+        assert scratch_files(spark) > before
+    assert scratch_files(spark) == before
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):

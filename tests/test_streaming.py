@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is cut up, and whenever they are stopped."""
 
+import os
 import shutil
+import time
 from itertools import count
 from zlib import crc32
 
@@ -10,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlight import streaming
-from tests.helpers import assert_matches_spec, bag, column, land
+from tests.helpers import assert_matches_spec, bag, column, land, scratch_files
 
+A_YEAR_AGO = time.time() - 365 * 24 * 3600
 INPUTS = {
     "stream_daily_form_counts": ["filer_filings"],
     "stream_filing_amounts": ["rcpt"],
@@ -39,7 +42,7 @@ def crash_after_batch(patch, last: int) -> None:
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_batches_and_restarts_do_not_matter(spark, configure, odd_dir, store, tmp_path, monkeypatch, name):
+def test_batches_restarts_and_file_times_do_not_matter(spark, configure, odd_dir, store, tmp_path, monkeypatch, name):
     configure({"spark.sql.shuffle.partitions": 3})
     feed = tmp_path / "feed"
     feed.mkdir()
@@ -54,13 +57,17 @@ def test_batches_and_restarts_do_not_matter(spark, configure, odd_dir, store, tm
             (feed / f"{table}.parquet").mkdir(exist_ok=True)
             for part in parts:
                 chosen = rows.filter([lot % 3 == part for lot in lots])
-                pq.write_table(chosen, feed / f"{table}.parquet" / f"{part}.parquet")
+                pq.write_table(chosen, file := feed / f"{table}.parquet" / f"{part}.parquet")
+                if part == 2:
+                    os.utime(file, (A_YEAR_AGO, A_YEAR_AGO))
         return getattr(streaming, name)(spark, str(feed), warehouse=store.root, files_per_batch=1)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         crash_after_batch(patch, 1)
         deliver(0, 1)
+    before = scratch_files(spark)
     result = deliver(2)
+    assert scratch_files(spark) == before
     assert_matches_spec(result, name, odd_dir)
 
     if name == "stream_import_files":
@@ -81,3 +88,9 @@ def test_real_files_are_imported_once_each(spark, store, tmp_path):
     audit = streaming.stream_import_files(spark, str(root), warehouse=store.root)
     assert column(audit.orderBy("filename"), "status") == ["loaded", "failed", "empty", "loaded"]
     assert bag(store.read("filers")) == bag([("data_20220101", 1), ("data_20220103", 1)])
+
+
+def test_a_warehouse_table_is_refused_as_the_input_of_a_stream(spark, small_dir, store):
+    store.replace("rcpt", spark.read.parquet(f"{small_dir}/rcpt.parquet"))
+    with pytest.raises(LookupError, match="rcpt.parquet"):
+        streaming.stream_filing_amounts(spark, store.root)
