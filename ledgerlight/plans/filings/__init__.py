@@ -15,6 +15,7 @@ from ledgerlight.plans.filings.overview import (
     front_page_latest,
     front_page_range,
 )
+from ledgerlight.plans.filings.serving import import_then_serve_dossiers
 
 __all__ = [
     "daily_filing_counts",
@@ -29,5 +30,6 @@ __all__ = [
     "form_year_counts",
     "front_page_latest",
     "front_page_range",
+    "import_then_serve_dossiers",
     "late_filings",
 ]

@@ -27,6 +27,7 @@ from ledgerlight.plans.ingest.loader import (
 )
 from ledgerlight.plans.ingest.lookups import prepare_lookup_tables
 from ledgerlight.plans.ingest.merging import upsert_receipts
+from ledgerlight.plans.ingest.publishing import publish_checked_snapshots
 from ledgerlight.plans.ingest.quarantine import import_rejects, reject_field_alignment
 from ledgerlight.plans.ingest.widening import widen_and_reload
 
@@ -47,6 +48,7 @@ __all__ = [
     "line_width_profile",
     "normalise_dates",
     "prepare_lookup_tables",
+    "publish_checked_snapshots",
     "reject_field_alignment",
     "repair_blank_surname",
     "repair_extra_field",

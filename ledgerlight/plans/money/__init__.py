@@ -8,7 +8,10 @@ from ledgerlight.plans.money.amounts import (
     summary_reconciliation,
     top_filings_by_amount,
 )
+from ledgerlight.plans.money.changes import daily_money_changes
 from ledgerlight.plans.money.contributors import contributor_running_totals, shared_contributors, top_contributors
+from ledgerlight.plans.money.ledger import money_ledger
+from ledgerlight.plans.money.races import outside_spending_by_race
 from ledgerlight.plans.money.sketches import (
     approx_amount_quantiles,
     approx_distinct_contributors,
@@ -31,10 +34,13 @@ __all__ = [
     "committee_transfers",
     "contributor_running_totals",
     "current_amendments",
+    "daily_money_changes",
     "filer_year_totals",
     "filing_amount_totals",
     "filing_amounts",
     "money_flow_reach",
+    "money_ledger",
+    "outside_spending_by_race",
     "receipts_rollup",
     "shared_contributors",
     "snapshot_filing_amounts",
