@@ -72,6 +72,12 @@ POOLS = {
     }),
     "expn": (300, {
         **MONEY_LINE,
+        "form_type": ["A", "D", "E", "E", "D", "a"],
+        "cand_naml": [*SURNAMES[:3], " ", None, None],
+        "cand_namf": FIRST_NAMES[:2],
+        "bal_name": ["Parks", " parks", "", None],
+        "bal_num": ["7", None, None],
+        "sup_opp_cd": ["S", "s ", "O", "?"],
         "expn_date": DAYS,
         "bakref_tid": [*TRANSACTIONS, "gone", *[None] * 8],
         "expn_code": ["LIT", "lit", ""],
@@ -96,7 +102,7 @@ FIELDS = {
         ["", ".", ".5", "5.", "+1", "-0.004", "1.005", "-1.005", "1e3", "9999999999.995", "9999999999.994", " ", "1,5"],
     ),
     "date": (
-        ["7/4/2022 12:00:00 AM", "07/04/2022", "12/31/2021"],
+        ["7/4/2022 12:00:00 AM", "07/04/2022", "12/31/2021", "10/31/2022"],
         [
             "", " ", "13/1/2020", "2/30/2020", "1/1/0000", "1/1/20201", " 1/1/2020",
             "2022-03-04", " 2022-03-04\xa0", "2022-3-4",
