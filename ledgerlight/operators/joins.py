@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ledgerlight.operators.frames import union_all
 from ledgerlight.sources.scratch import Scratch
@@ -62,6 +62,8 @@ def _field_bytes(field: StructField) -> str:
         return f"{WORD} + coalesce({WORD} * array_size({name}) + octet_length(array_join({name}, '')), 0)"
     if isinstance(field.dataType, ArrayType):
         return f"{WORD} + coalesce({WORD // 2} * array_size({name}), 0)"
+    if isinstance(field.dataType, (MapType, StructType)):
+        return f"{WORD} + coalesce(2 * octet_length(string({name})), 0)"
     return str(WORD)
 
 
