@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ledgerlight.llm.support.arrays import bounds_of
 from ledgerlight.operators.frames import as_struct
 from ledgerlight.sources.files import FileSystem
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.scratch import scratch_root
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -34,7 +35,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for name, source in _sources(files("ledgerlight"), "ledgerlight"):
             zipped.writestr(name, source)
-    path = f"{Scratch(spark).new_path()}.zip"
+    # Executors that join later fetch it too, so it must last as long as the application.
+    path = f"{scratch_root(spark)}/library-{uuid.uuid4().hex}.zip"
     FileSystem(spark, path).create(path, archive.getvalue())
     spark.sparkContext.addPyFile(path)
 

@@ -43,7 +43,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     counted = lookup_join(known, sized(known.groupBy("label").count()), ["label"])
     # A row's expected rank in a shuffle of its class.
     turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
-    label_of = dict(counted.orderBy(turn, "doc_id", "label").limit(max_rows).select("doc_id", "label").collect())
+    # Later rows have no chance. Without them, what the tasks send back does not grow with their number.
+    early = counted.where(turn <= 2 * max_rows + 100)
+    label_of = dict(early.orderBy(turn, "doc_id", "label").limit(max_rows).select("doc_id", "label").collect())
 
     def among(rows: DataFrame, ids: list[int]) -> DataFrame:
         return rows.join(F.broadcast(literal_frame(spark, zip(ids), "doc_id long")), "doc_id", "left_semi")
