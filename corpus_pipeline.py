@@ -13,7 +13,7 @@ from ledgerlight.llm import line_quality, mixing, toxicity
 from ledgerlight.llm.jaccard.groups import drop_near_duplicates
 from ledgerlight.llm.jobs import SOURCE_WEIGHTS, pack_documents, training_labels
 from ledgerlight.operators.frames import spread
-from ledgerlight.sources.scratch import pin
+from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.tables import Tables
 
 
@@ -62,7 +62,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder. An empty table gives no pieces."""
-    docs = Tables(spark, sf_dir)["documents"]
+    docs, results = Tables(spark, sf_dir)["documents"], Scratch(spark)
     for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = results.pin(stage(spark, docs, sf_dir))
     return docs
