@@ -62,9 +62,12 @@ class Listings:
         if form is not None:
             rows = self._of_listed_forms(rows.where(F.col("form_id") == form))
         chosen, is_short = pin_and_weigh(self._first_filing(rows, ["filer_id"]))
-        # A short listing drops the money of all other filings right at the scan; a long one sums first.
-        money = self.money.join(F.broadcast(chosen), "filing_id", "semi") if is_short else self.money
-        return replace(self, money=money)._describe(chosen)
+        if not is_short:
+            return self._describe(chosen)
+        # A short listing drops the money and names of all other filings and filers right at the scan.
+        money = self.money.join(F.broadcast(chosen), "filing_id", "semi")
+        names = self.names.join(F.broadcast(chosen), "filer_id", "semi")
+        return replace(self, money=money, names=names)._describe(chosen)
 
     def pages(self) -> DataFrame:
         """The listings of every single day and listed form."""
