@@ -39,10 +39,10 @@ DOCUMENT = pa.struct({"doc_id": pa.int64(), "row_key": pa.int64(), "digest": pa.
 SUMMARY = pa.schema([*DOCUMENT, ("first_shingles", pa.list_(pa.int64()))])
 # A batch sends one question to each bucket: the low 32 bits of its shingles there, and how often it has each.
 # The answer replaces the counts by ranks of rarity, 0 for a shingle found once, and drops the keys of those.
-# One more message, with a negative bucket, carries the batch's documents and the holders of each key.
+# The batch's documents and the holders of its keys ride along unread, an equal share with each question.
 MESSAGE = pa.schema({
     "batch": pa.int64(),
-    "bucket": pa.int64(),
+    "bucket": pa.int32(),
     "keys": pa.binary(),
     "counts": pa.binary(),
     "holders": pa.binary(),
@@ -56,20 +56,21 @@ def summarise(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     Of the equal sets in a batch, only one lists its first shingles.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_tasks(texts), text_bytes // TEXT_BYTES_PER_BUCKET)
+    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, text_bytes // TEXT_BYTES_PER_BUCKET)
+    tasks = min(buckets, shuffle_tasks(texts))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"], BATCH_BYTES))
         for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
-            yield from _questions(number, part, width, buckets)
+            yield _questions(number, part, width, buckets)
 
-    def conclude(messages: pa.Table) -> pa.Table:
-        return _summaries(messages, threshold)
+    def conclude(answers: pa.Table) -> pa.Table:
+        return _summaries(answers, threshold)
 
     message = from_arrow_schema(MESSAGE)
     # Sorted, so that a task that is run again cuts the same batches.
     questions = texts.sortWithinPartitions("row_key", "doc_id").mapInArrow(ask, message)
-    answers = questions.groupBy("bucket").applyInArrow(_answers, message)
+    answers = questions.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answers, message)
     return answers.groupBy("batch").applyInArrow(conclude, from_arrow_schema(SUMMARY))
 
 
@@ -81,7 +82,7 @@ def find_islands(summaries: DataFrame) -> DataFrame:
     return connected_components(neighbours.selectExpr("node AS a", "least AS b")).toDF("node", "island")
 
 
-def _questions(number: int, batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _questions(number: int, batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     texts = batch["text"]
     sets = ShingleSets.joined([ShingleSets.of_texts(texts[chunk], width) for chunk in chunks(texts, MEGABYTE // 2)])
     digests = sets.digests()
@@ -97,21 +98,23 @@ def _questions(number: int, batch: pa.RecordBatch, width: int, buckets: int) ->
     starts = np.flatnonzero(arrays.run_starts(keys))
     holders[starts] |= NEW_KEY
     counts = np.minimum(np.diff(starts, append=len(keys)), 255).astype(np.uint8)
-    bucket, sizes = np.unique(keys[starts] >> 32, return_counts=True)
+    bucket, sizes = np.unique(keys[starts] >> 32, return_counts=True) if len(keys) else np.zeros((2, 1), int)
 
-    def messages(**columns: object) -> pa.RecordBatch:
-        rows = len(columns["bucket"])
-        blank = dict.fromkeys(MESSAGE.names, [None] * rows)
-        return pa.record_batch({**blank, "batch": [number] * rows, **columns}, MESSAGE)
+    def equal_shares(count: int) -> np.ndarray:
+        return np.arange(len(bucket) + 1) * count // len(bucket)
 
-    yield messages(bucket=bucket, keys=binaries(keys[starts].astype(np.uint32), sizes), counts=binaries(counts, sizes))
-    listed = pa.ListArray.from_arrays([0, len(documents)], documents)
-    yield messages(bucket=[-1 - number], holders=[holders.tobytes()], documents=listed)
+    columns = {
+        "batch": np.full(len(bucket), number),
+        "bucket": bucket,
+        "keys": binaries(keys[starts].astype(np.uint32), sizes),
+        "counts": binaries(counts, sizes),
+        "holders": binaries(holders, np.diff(equal_shares(len(holders)))),
+        "documents": pa.ListArray.from_arrays(equal_shares(len(documents)), documents),
+    }
+    return pa.record_batch(columns, MESSAGE)
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    if questions["bucket"][0].as_py() < 0:
-        return questions
     keys, (counts, bounds) = _unpacked(questions, "keys", np.uint32), flat_bytes(questions["counts"].combine_chunks())
     key = np.unique(keys, return_inverse=True)[1]
     rarity = np.minimum(np.ceil(6 * np.log2(np.bincount(key, counts))), 255).astype(np.uint8)[key]
@@ -120,14 +123,14 @@ def _answers(questions: pa.Table) -> pa.Table:
     return pa.table({name: answer.get(name, questions[name]) for name in MESSAGE.names}, MESSAGE)
 
 
-def _summaries(messages: pa.Table, threshold: Fraction) -> pa.Table:
-    messages = messages.sort_by("bucket")
-    roster, answers = messages[:1], messages[1:]
-    documents, holders = roster["documents"][0].values, _unpacked(roster, "holders", np.uint16)
+def _summaries(answers: pa.Table, threshold: Fraction) -> pa.Table:
+    answers = answers.sort_by("bucket")
+    documents, holders = answers["documents"].combine_chunks().flatten(), _unpacked(answers, "holders", np.uint16)
     sizes = documents.field("n_shingles").to_numpy()
     rarity = _unpacked(answers, "counts", np.uint8)
     low_halves, bounds = flat_bytes(answers["keys"].combine_chunks())
-    keys = np.repeat(answers["bucket"].to_numpy(), np.diff(bounds) // 4) << 32 | low_halves.view(np.uint32)
+    bucket = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(bounds) // 4)
+    keys = bucket << 32 | low_halves.view(np.uint32)
 
     # From here on, only the postings of shared keys, which are in order of key.
     key = np.cumsum(holders >= NEW_KEY) - 1

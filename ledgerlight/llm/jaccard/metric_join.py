@@ -143,7 +143,7 @@ class MetricJoin:
 
         certain = pairs.where(all_link).groupBy("region", "a.ring", "a.anchor")
         certain = certain.agg(F.sum("b.copies").alias("linked"), F.expr("bool_or(a.ring = b.ring) AS counts_itself"))
-        proven = lookup_join(members.drop("shingles"), certain, ["region", "ring"]).selectExpr(
+        proven = lookup_join(members.drop("shingles"), sized(certain), ["region", "ring"]).selectExpr(
             "digest", "anchor", "if(home, linked - if(counts_itself, copies, 0), 0) AS n_links"
         )
         open_pairs = sized(pairs.where(~known & ~none_link).selectExpr(
