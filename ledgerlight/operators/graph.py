@@ -23,22 +23,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each pass every node moves to the one with the
     least hash among itself and its neighbours, and the edges are contracted accordingly. The graph
     shrinks by a constant factor per pass on average, and finished components drop out (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). For as long as that halves the
+    edges, nodes move to the least name instead, which collapses a star of any size in two passes.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges, remaining = scratch.pin_counted(_simple_edges(edges))
-        moves = []
+        moves, by_name = [], True
         while remaining or not moves:
-            lower = f"if(xxhash64({len(moves)}, a) < xxhash64({len(moves)}, b), a, b)"
+            rank = "{}" if by_name else f"xxhash64({len(moves)}, {{}})"
+            lower = f"if({rank.format('a')} < {rank.format('b')}, a, b)"
             move = (
                 edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
                 .groupBy("node")
-                .agg(F.expr(f"min_by(lower, xxhash64({len(moves)}, lower)) AS component"))
+                .agg(F.expr(f"min_by(lower, {rank.format('lower')}) AS component"))
             )
             moves.append(move)
             for end in "ab":
                 edges = lookup_join(edges, move.toDF(end, f"new_{end}"), [end], "left")
-            edges, remaining = scratch.pin_counted(_simple_edges(edges.selectExpr("new_a AS a", "new_b AS b")))
+            edges, left = scratch.pin_counted(_simple_edges(edges.selectExpr("new_a AS a", "new_b AS b")))
+            remaining, by_name = left, by_name and 2 * left <= remaining
 
         labels = moves.pop()
         for move in reversed(moves):
