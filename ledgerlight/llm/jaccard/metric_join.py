@@ -156,6 +156,7 @@ class MetricJoin:
         threshold = self._threshold
 
         def join(group: pa.Table) -> pa.Table:
+            group = group.sort_by("digest")
             sets = ShingleSets.of_binaries(group["shingles"].combine_chunks())
             found = list(regions.links(sets, group["home"].to_numpy(), threshold))
             source, target = map(np.concatenate, zip(*found)) if found else np.zeros((2, 0), np.int64)
