@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -31,9 +31,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """Per key, the number of ``values`` seen and a column for each of the ``wanted`` quantiles."""
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = F.when(F.col("bucket") > 0, F.pow(GROWTH, "bucket") * (2 * SMALLEST / (1 + GROWTH))).otherwise(0.0)
-    found = [F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in wanted.items()]
-    ranked = merge(sketches, keys).withColumn("reached", reached)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("values"), *found)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count")))
+    gathered = merge(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("values"), buckets.alias("buckets"))
+
+    def quantile(share: float) -> Column:
+        def advance(reached: Column, next_one: Column) -> Column:
+            further = next_one.withField("count", reached["count"] + next_one["count"])
+            return F.when(reached["count"] >= share * F.col("values"), reached).otherwise(further)
+
+        rest = F.slice("buckets", 2, F.size("buckets"))
+        bucket = F.aggregate(rest, F.col("buckets")[0].cast("struct<bucket int, count bigint>"), advance)["bucket"]
+        return F.when(bucket > 0, F.pow(GROWTH, bucket) * (2 * SMALLEST / (1 + GROWTH))).otherwise(0.0)
+
+    return gathered.select(*keys, "values", *(quantile(share).alias(name) for name, share in wanted.items()))
