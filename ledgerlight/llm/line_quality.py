@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerlight.llm.support import arrays
@@ -21,6 +22,7 @@ from ledgerlight.llm.support.training import SAMPLE_BYTES, SAMPLE_ROWS, Sample,
 from ledgerlight.llm.support.words import Words
 
 GOOD_FROM = 0.7
+SAMPLE_LINES = 200_000
 COMMON_WORDS, COMMON_WORD_BITS = 256, 16
 SPLICED_SHARE = 0.05
 PENALTY = 0.3
@@ -58,14 +60,15 @@ def fit_line_quality(
     *,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    sample_lines: int = SAMPLE_LINES,
     seed: int = 0,
 ) -> LineQualityModel:
     """Train on the documents that ``labels`` marks as good (1) or not, by ``doc_id``.
 
-    At most ``sample_rows`` texts of ``sample_bytes`` in all are used. Without any example nothing is
-    known to be bad, and the model finds every line good.
+    At most ``sample_rows`` texts of ``sample_bytes`` and ``sample_lines`` in all are used. Without any
+    example nothing is known to be bad, and the model finds every line good.
     """
-    return train(labelled_sample(docs, labels, label, sample_rows, sample_bytes), seed)
+    return train(labelled_sample(docs, labels, label, sample_rows, sample_bytes), seed, sample_lines)
 
 
 def score_quality(docs: DataFrame, model: LineQualityModel) -> DataFrame:
@@ -220,19 +223,24 @@ def negative_log_likelihood(
     return loss + PENALTY / 2 * (parameters @ parameters), gradient + PENALTY * parameters
 
 
-def train(sample: Sample, seed: int = 0) -> LineQualityModel:
+def train(sample: Sample, seed: int = 0, sample_lines: int = SAMPLE_LINES) -> LineQualityModel:
     """Fit a model to texts that are already in memory.
 
     Every line takes the label of its text. That alone would teach that labels never change, so some
     of the texts are spliced onto the one before them, which shows what a change looks like.
     """
+    line_counts = pc.count_substring(sample.texts, "\n").to_numpy() + 1
+    fewest_first = np.argsort(line_counts, kind="stable")
+    kept = np.sort(fewest_first[np.cumsum(line_counts[fewest_first]) <= sample_lines])
+    sample = Sample(sample.texts.take(kept), sample.labels[kept])
     is_good = sample.labels == 1
-    used = arrays.slots(Words(sample.texts.filter(is_good)).hashes(), COMMON_WORD_BITS)
-    uses = np.bincount(used, minlength=1 << COMMON_WORD_BITS)
+    uses = np.zeros(1 << COMMON_WORD_BITS, np.int64)
+    pieces = list(chunks(sample.texts, MEGABYTE)) or [slice(0, 0)]
+    for piece in pieces:
+        np.add.at(uses, arrays.slots(Words(sample.texts[piece].filter(is_good[piece])).hashes(), COMMON_WORD_BITS), 1)
     is_common = uses > np.sort(uses)[-COMMON_WORDS]
 
-    parts = {chunk.start: read_lines(sample.texts[chunk], is_common) for chunk in chunks(sample.texts, MEGABYTE)}
-    parts = parts or {0: read_lines(sample.texts, is_common)}
+    parts = {piece.start: read_lines(sample.texts[piece], is_common) for piece in pieces}
     text = np.concatenate([start + lines.text for start, lines in parts.items()])
     features = np.vstack([lines.features for lines in parts.values()], dtype=np.float64)
     model = LineQualityModel(is_common, np.zeros((features.shape[1], 3)), np.zeros((2, 2)))

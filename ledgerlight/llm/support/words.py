@@ -75,9 +75,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.sizes)
 
+    def spellings(self) -> pa.Array:
+        return binaries(self.data[self.inside], self.sizes)
+
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """A number for each word, equal for equal words, and the distinct words that the numbers stand for."""
-        return number_values(binaries(self.data[self.inside], self.sizes))
+        return number_values(self.spellings())
 
     def numbered_lines(self) -> np.ndarray:
         """A number for each line, equal for equal lines of the same text."""

@@ -8,9 +8,10 @@ for whole texts, so training alternates between finding the worst windows and fi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame
 
 from ledgerlight.llm import gru
 from ledgerlight.llm.support import arrays
-from ledgerlight.llm.support.batches import MEGABYTE, annotate
+from ledgerlight.llm.support.batches import MEGABYTE, annotate, chunks
 from ledgerlight.llm.support.training import SAMPLE_BYTES, SAMPLE_ROWS, Adam, Sample, labelled_sample
 from ledgerlight.llm.support.words import Words, flat_bytes
 
 TOXIC_FROM = 0.3
 WINDOW, STRIDE = 64, 48
 WORST_WINDOWS = 4
-WINDOWS_AT_ONCE = 256
+WINDOWS_AT_ONCE, WORDS_AT_ONCE, CHUNK_BYTES = 256, 1 << 15, 2 * MEGABYTE
 WORD_BYTES = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
 GRAM_BYTES = range(3, 9)
@@ -34,6 +35,7 @@ GRAMS_PER_WORD = 4
 KNOWN_WORDS, KNOWN_GRAMS = 1024, 2048
 PRIOR_TEXTS, STANDARD_ERRORS = 16, 1
 FILTER_BITS = 18
+COPY_BANDS = 4
 
 EMBEDDING, HIDDEN = 6, 12
 ROUNDS, STEPS_PER_ROUND, BATCH_TEXTS = 3, 120, 32
@@ -63,7 +65,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text, or one without words, scores 0 and has no worst window. Every row is scored on its
     own, repeated or not, and the added columns replace any of the same names.
     """
-    return annotate(docs, "text", model.describe, "score double, worst_word long", 2 * MEGABYTE)
+    return annotate(docs, "text", model.describe, "score double, worst_word long", CHUNK_BYTES)
 
 
 class Vocabulary:
@@ -90,26 +92,31 @@ class Windows:
     """The lower-cased words of some texts, cut into overlapping windows that cover every word."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.utf8_lower(texts), WORD_BYTES)
-        self.words_per_text = words.per_text
-        self.words, distinct = words.numbered()
-        marked = pc.binary_join_element_wise(b"<", distinct.cast(pa.binary()), b">", b"")
-        self._spellings, bounds = flat_bytes(marked)
+        self.words_per_text, self.words, distinct = _numbered_words(texts)
+        self._spellings, bounds = flat_bytes(pc.binary_join_element_wise(b"<", distinct.cast(pa.binary()), b">", b""))
         self._starts, self._sizes = bounds[:-1], np.diff(bounds)
         self.word_keys = arrays.hash_spans(self._spellings, self._starts, self._sizes)
 
-        overhang = np.maximum(words.per_text - WINDOW, 0)
-        counts = (words.per_text > 0) + -(-overhang // STRIDE)
+        overhang = np.maximum(self.words_per_text - WINDOW, 0)
+        counts = (self.words_per_text > 0) + -(-overhang // STRIDE)
         self.text = arrays.owners(counts)
         self.first_word = np.minimum(arrays.ranges(0, counts) * STRIDE, overhang[self.text])
-        self._first = arrays.bounds_of(words.per_text)[self.text] + self.first_word
-
-    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each size, the n-grams of all distinct words, and the word that each is from."""
-        for size in GRAM_BYTES:
-            counts = np.maximum(self._sizes - size + 1, 0)
-            starts = arrays.ranges(self._starts, counts)
-            yield arrays.read_integers(self._spellings, starts, size), arrays.owners(counts)
+        self._first = arrays.bounds_of(self.words_per_text)[self.text] + self.first_word
+
+    def grams(self, sizes: Sequence[int] = GRAM_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the n-grams of all distinct words, and the word that each is from."""
+        for size, first in product(sizes, range(0, len(self._sizes) + 1, WORDS_AT_ONCE)):
+            counts = np.maximum(self._sizes[first : first + WORDS_AT_ONCE] - size + 1, 0)
+            starts = arrays.ranges(self._starts[first : first + WORDS_AT_ONCE], counts)
+            yield arrays.read_integers(self._spellings, starts, size), first + arrays.owners(counts)
+
+    def each(self, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """A number for every window, which ``score`` computes from the ``contents`` of a block of them."""
+        scores = np.empty(len(self.text), np.float32)
+        for start in range(0, len(scores), WINDOWS_AT_ONCE):
+            block = slice(start, start + WINDOWS_AT_ONCE)
+            scores[block] = score(*self.contents(block))
+        return scores
 
     def contents(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The words of some windows by (step, window), and where there is one. Padding is word -1."""
@@ -162,12 +169,18 @@ class ToxicityModel:
 
     def window_logits(self, windows: Windows, word_numbers: np.ndarray, gram_numbers: np.ndarray) -> np.ndarray:
         vectors = self.embed(word_numbers, gram_numbers)
-        logits = np.empty(len(windows.text), np.float32)
-        for start in range(0, len(logits), WINDOWS_AT_ONCE):
-            block = slice(start, start + WINDOWS_AT_ONCE)
-            words, present = windows.contents(block)
-            logits[block] = gru.logits(self.network, vectors.take(words, axis=0).mT, present)
-        return logits
+        return windows.each(lambda words, present: gru.logits(self.network, vectors.take(words, axis=0).mT, present))
+
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """How many words each text has, a number for each of them, and the distinct words."""
+    counts, numbered = [], []
+    for chunk in list(chunks(texts, CHUNK_BYTES)) or [slice(0)]:
+        words = Words(pc.utf8_lower(texts[chunk]), WORD_BYTES)
+        counts.append(words.per_text)
+        numbered.append(words.spellings().dictionary_encode())
+    unified = pa.concat_arrays(numbered)
+    return np.concatenate(counts), unified.indices.to_numpy(), unified.dictionary
 
 
 def train(sample: Sample, seed: int = 0) -> ToxicityModel:
@@ -184,7 +197,7 @@ def train(sample: Sample, seed: int = 0) -> ToxicityModel:
 
     word_numbers, gram_numbers = model.look_up(windows)
     evidence = model.embed(word_numbers, gram_numbers)[:, [0, EMBEDDING]].max(1)
-    worst = windows.worst(evidence[windows.contents(slice(None))[0]].max(0))
+    worst = windows.worst(windows.each(lambda words, _: evidence[words].max(0)))
     optimiser = Adam(model.network)
     for step, remaining in enumerate(np.linspace(1, 0.1, ROUNDS * STEPS_PER_ROUND).tolist()):
         if step and step % STEPS_PER_ROUND == 0:
@@ -224,16 +237,16 @@ def _near_copies(sample: Sample) -> np.ndarray:
 
     Left in, thirty copies of one toxic text would make all of its harmless words look toxic.
     """
-    words = Words(sample.texts)
-    hashes, filled = words.hashes(), words.per_text > 0
-    pairs = hashes + np.roll(hashes, 1) * arrays.GOLDEN * ~arrays.run_starts(words.text_of_word)
-    starts = arrays.bounds_of(words.per_text)[:-1][filled]
-    copies = np.zeros(len(filled), bool)
-    for _ in range(4):
-        pairs = arrays.scramble(pairs)
-        band = np.minimum.reduceat(pairs, starts) + np.maximum.reduceat(pairs, starts) * arrays.GOLDEN
-        copies[filled] |= arrays.seen_before(band + (sample.labels[filled] == 1))
-    return copies
+    bands = np.zeros((COPY_BANDS, len(sample.texts)), np.uint64)
+    for chunk in chunks(sample.texts, CHUNK_BYTES):
+        words = Words(sample.texts[chunk])
+        hashes, filled = words.hashes(), np.flatnonzero(words.per_text)
+        pairs = hashes + np.roll(hashes, 1) * arrays.GOLDEN * ~arrays.run_starts(words.text_of_word)
+        starts = arrays.bounds_of(words.per_text)[filled]
+        for band in bands[:, chunk]:
+            pairs = arrays.scramble(pairs)
+            band[filled] = np.minimum.reduceat(pairs, starts) + np.maximum.reduceat(pairs, starts) * arrays.GOLDEN
+    return np.any([arrays.seen_before(band + (sample.labels == 1)) for band in bands], axis=0)
 
 
 def _untrained_model(windows: Windows, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
@@ -242,11 +255,11 @@ def _untrained_model(windows: Windows, toxic: np.ndarray, random: np.random.Gene
     Evidence is the log of how much likelier a toxic text is to hold the word or n-gram, shrunk for
     rare ones. It tells the first round of training where in a long toxic text to look.
     """
-    distinct = len(windows.word_keys)
-    pairs = np.sort(arrays.owners(windows.words_per_text) * distinct + windows.words)
-    text, word = np.divmod(pairs[arrays.run_starts(pairs)], max(distinct, 1))
-    in_toxic, in_clean = (np.bincount(word[kind[text]], minlength=distinct) for kind in (toxic, ~toxic))
-    share = (in_toxic.sum() + 1) / (len(word) + 2)
+    in_clean, in_toxic = texts_with = np.zeros((2, len(windows.word_keys)), np.int32)
+    for is_toxic, words in zip(toxic, np.split(windows.words, np.cumsum(windows.words_per_text))):
+        # A word that is indexed several times still gains just one.
+        texts_with[int(is_toxic), words] += 1
+    share = (in_toxic.sum() + 1) / (texts_with.sum() + 2)
 
     def evidence(toxic_count: np.ndarray, clean_count: np.ndarray) -> np.ndarray:
         toxic_count, clean_count = toxic_count + PRIOR_TEXTS * share, clean_count + PRIOR_TEXTS * (1 - share)
@@ -258,9 +271,8 @@ def _untrained_model(windows: Windows, toxic: np.ndarray, random: np.random.Gene
         return np.pad(np.column_stack([np.maximum(first_component, 0), rest]), ((1, 0), (0, 0))).astype(np.float32)
 
     candidates = []
-    for keys, source in windows.grams():
-        keys, gram = np.unique(keys, return_inverse=True)
-        strength = evidence(np.bincount(gram, in_toxic[source]), np.bincount(gram, in_clean[source]))
+    for keys, *counts in _gram_totals(windows, in_toxic, in_clean):
+        strength = evidence(*counts)
         best = _largest(strength, KNOWN_GRAMS)
         candidates.append((keys[best], strength[best]))
     gram_keys, gram_evidence = map(np.concatenate, zip(*candidates))
@@ -276,5 +288,17 @@ def _untrained_model(windows: Windows, toxic: np.ndarray, random: np.random.Gene
     )
 
 
+def _gram_totals(windows: Windows, *by_word: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Distinct n-grams, and each of ``by_word`` summed over their words. They come in shares, to save memory."""
+    for size in GRAM_BYTES:
+        batches = windows.grams([size])
+        found = [(keys, word.astype(np.int32), arrays.slots(keys, 3).astype(np.int8)) for keys, word in batches]
+        for wanted in range(8):
+            keys, word = (np.concatenate([batch[column][batch[2] == wanted] for batch in found]) for column in (0, 1))
+            keys, gram = np.unique(keys, return_inverse=True)
+            yield keys, *(np.bincount(gram, counts[word]) for counts in by_word)
+        found.clear()
+
+
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-values, kind="stable")[:count]
