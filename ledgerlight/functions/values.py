@@ -29,6 +29,8 @@ WHITE_SPACE = (
 MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER = r"^-?[0-9]*\z"
+# A plus sign fails the check, but has a value in the columns that are not checked.
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)\z"
 # The everyday spellings of each kind, empty included. Whatever matches one of these passes its check.
 USUAL_SPELLINGS = {
@@ -58,7 +60,7 @@ def date_value(field: str) -> str:
 
 
 def integer_value(field: str) -> str:
-    return f"try_cast(regexp_extract({strip(field)}, r'{INTEGER}', 0) AS int)"
+    return f"try_cast(regexp_extract({strip(field)}, r'{SIGNED_DIGITS}', 0) AS int)"
 
 
 def money_value(field: str) -> str:

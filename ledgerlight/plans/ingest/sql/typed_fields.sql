@@ -20,7 +20,7 @@ WITH cells AS (
 SELECT *,
     CASE
         WHEN data_type = 'string' THEN field
-        WHEN data_type = 'int' AND regexp_full_match(tested, '-?[0-9]+') THEN try_cast(tested AS INT)::TEXT
+        WHEN data_type = 'int' AND regexp_full_match(tested, '[+-]?[0-9]+') THEN try_cast(tested AS INT)::TEXT
         WHEN data_type = 'decimal(12,2)' AND regexp_full_match(tested, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
             THEN try_cast(try_cast(tested AS DECIMAL(38, 2))::TEXT AS DECIMAL(12, 2))::TEXT
         WHEN declared_type LIKE 'date%' AND regexp_full_match(tested, '\d{4}-\d\d-\d\d') AND tested >= '0001'
