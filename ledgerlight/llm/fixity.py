@@ -22,7 +22,7 @@ from ledgerlight.llm.support.batches import ship_library
 from ledgerlight.llm.warc import read_archives, split_records
 from ledgerlight.operators.frames import as_struct, union_all
 from ledgerlight.operators.joins import lookup_join, sized
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.scratch import Scratch, pin
 
 # A node of level n covers the offsets that agree in all but their last RANGE_BITS[n] bits. Level 0 is a record.
 RANGE_BITS = (0, 16, 21, 26, 62)
@@ -99,8 +99,8 @@ def compare_trees(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     The version that most holders of an archive agree on is the ``expected`` one. With ``scope`` archive,
     the ``finding`` is ``intact``, ``damaged`` or ``absent``. With ``scope`` record, at an ``offset``, it is
     ``altered``, ``missing``, ``unexpected``, or ``moved`` for a sound record that an insertion or deletion
-    has shifted. Where no version has a majority, every holder is ``disputed``. A tree that is given twice
-    counts once, and trees of other replicas are ignored.
+    has shifted. Where no version of a record has a majority, every holder is ``disputed``. A tree that is
+    given twice counts once, and trees of other replicas are ignored.
     """
     nodes = trees.where(F.col("replica").isin(list(replicas)))
     version = F.struct("replica", "digest", "length", "url")
@@ -119,18 +119,21 @@ def compare_trees(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
             .where(differs)
         )
 
-    by_archive = _vote(roots, F.lit(list(replicas)).cast("array<string>"), _ARCHIVE_FINDING)
-    by_record = _vote(suspects, F.col("holders"), _RECORD_FINDING).dropna(subset="finding")
-    return _report(by_archive, "archive").union(_report(_recognise_moves(by_record), "record"))
+    by_record = _vote(suspects, F.col("holders")).withColumn("finding", F.expr(_RECORD_FINDING))
+    by_record = pin(_report(_recognise_moves(by_record.dropna(subset="finding")), "record"))
+    # Replicas that are damaged in different places leave no majority root, yet their records tell who is right.
+    blame = by_record.groupBy("replica", "archive").agg(F.expr("bool_or(finding != 'disputed') AS outvoted"))
+    by_archive = _vote(roots, F.lit(list(replicas)).cast("array<string>")).join(blame, ["replica", "archive"], "left")
+    return _report(by_archive.withColumn("finding", F.expr(_ARCHIVE_FINDING)), "archive").union(by_record)
 
 
-_ARCHIVE_FINDING = """CASE WHEN found IS NULL THEN 'absent' WHEN NOT decided THEN 'disputed'
-    WHEN found.digest = expected.digest THEN 'intact' ELSE 'damaged' END"""
+_ARCHIVE_FINDING = """CASE WHEN found IS NULL THEN 'absent' WHEN outvoted THEN 'damaged'
+    WHEN NOT outvoted THEN 'disputed' ELSE 'intact' END"""
 _RECORD_FINDING = """CASE WHEN NOT decided THEN 'disputed' WHEN found.digest <=> expected.digest THEN NULL
     WHEN found IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected' ELSE 'altered' END"""
 
 
-def _vote(nodes: DataFrame, voters: Column, finding: str) -> DataFrame:
+def _vote(nodes: DataFrame, voters: Column) -> DataFrame:
     """For each voter, the version ``found`` there and the ``expected`` one. Lacking a node is a vote against it."""
     majority = "filter(sort_array(versions), v -> 2 * size(filter(versions, w -> w.digest = v.digest)) > size(holders))"
     return (
@@ -138,7 +141,6 @@ def _vote(nodes: DataFrame, voters: Column, finding: str) -> DataFrame:
         .withColumn("decided", F.expr("expected IS NOT NULL OR 2 * size(versions) < size(holders)"))
         .withColumn("replica", F.explode(voters))
         .withColumn("found", F.explode_outer(F.expr("filter(versions, v -> v.replica = replica)")))
-        .withColumn("finding", F.expr(finding))
         .drop("versions", "holders")
     )
 

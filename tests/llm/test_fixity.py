@@ -97,6 +97,15 @@ def test_branches_whose_digests_agree_are_not_entered(spark):
     assert bag(report.where("scope = 'record'").select("replica", "offset")) == {("c", 0): 1}
 
 
+def test_two_replicas_damaged_in_different_places_leave_the_third_intact(spark):
+    rows = [("a", "one", SOUND), ("b", "one", flipped(SOUND, 300)), ("c", "one", flipped(SOUND, offset_of(60)))]
+    report = audit(literal_frame(spark, rows, ARCHIVES), ["a", "b", "c"]).select("replica", "finding", "offset")
+    assert bag(report) == bag(
+        [("a", "intact", 0), ("b", "damaged", 0), ("b", "altered", 0), ("c", "damaged", 0)]
+        + [("c", "altered", offset_of(60))]
+    )
+
+
 def test_two_folders_that_differ_are_both_disputed(spark, tmp_path):
     for replica, content in (("east", SOUND), ("west", flipped(SOUND, offset_of(5)))):
         (tmp_path / replica / "2024").mkdir(parents=True)
