@@ -119,8 +119,7 @@ def compare_trees(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
             .where(differs)
         )
 
-    by_record = _vote(suspects, F.col("holders")).withColumn("finding", F.expr(_RECORD_FINDING))
-    by_record = pin(_report(_recognise_moves(by_record.dropna(subset="finding")), "record"))
+    by_record = pin(_report(_diagnose(_vote(suspects, F.col("holders"))), "record"))
     # Replicas that are damaged in different places leave no majority root, yet their records tell who is right.
     blame = by_record.groupBy("replica", "archive").agg(F.expr("bool_or(finding != 'disputed') AS outvoted"))
     by_archive = _vote(roots, F.lit(list(replicas)).cast("array<string>")).join(blame, ["replica", "archive"], "left")
@@ -129,7 +128,7 @@ def compare_trees(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
 _ARCHIVE_FINDING = """CASE WHEN found IS NULL THEN 'absent' WHEN outvoted THEN 'damaged'
     WHEN NOT outvoted THEN 'disputed' ELSE 'intact' END"""
-_RECORD_FINDING = """CASE WHEN NOT decided THEN 'disputed' WHEN found.digest <=> expected.digest THEN NULL
+_RECORD_FINDING = """CASE WHEN NOT decided THEN 'disputed' WHEN moved THEN 'moved'
     WHEN found IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected' ELSE 'altered' END"""
 
 
@@ -145,13 +144,30 @@ def _vote(nodes: DataFrame, voters: Column) -> DataFrame:
     )
 
 
-def _recognise_moves(findings: DataFrame) -> DataFrame:
-    """A record that is missing at one offset and unexpected at another is reported once, where it now is."""
-    same_bytes = Window.partitionBy("replica", "archive", F.coalesce("found.digest", "expected.digest"))
-    halves = F.when(F.col("finding").isin("missing", "unexpected"), F.col("finding"))
-    marked = findings.withColumn("moved", halves.isNotNull() & (F.size(F.collect_set(halves).over(same_bytes)) == 2))
-    once = marked.where("NOT (moved AND finding = 'missing')")
-    return once.withColumn("finding", F.expr("if(moved, 'moved', finding)"))
+def _diagnose(votes: DataFrame) -> DataFrame:
+    """The ``finding`` for each record on which a replica is outvoted, or on which there is no majority.
+
+    Bytes that a replica lacks at one offset and holds at another have moved, and are reported once, where
+    they now are. Equal records pair up one to one. Only what is left is compared offset by offset.
+    """
+    holder = ["replica", "archive", "decided"]
+    sides = "inline(array(struct(true AS held, found AS version), struct(false AS held, expected AS version)))"
+    halves = votes.where("NOT (decided AND found.digest <=> expected.digest)").selectExpr(*holder, "node", sides)
+    halves = halves.where("version IS NOT NULL OR NOT decided").withColumn("digest", F.col("version.digest"))
+
+    same_bytes = Window.partitionBy(*holder, "digest")
+    pairs = F.least(F.count_if("held").over(same_bytes), F.count_if(~F.col("held")).over(same_bytes))
+    turn = F.row_number().over(Window.partitionBy(*holder, "digest", "held").orderBy("node"))
+    return (
+        halves.withColumn("moved", F.col("decided") & (turn <= pairs))
+        .where("held OR NOT moved")
+        .groupBy(*holder, "node", "moved")
+        .agg(
+            F.expr("max(if(held, version, null)) AS found"),
+            F.expr("max(if(moved OR NOT held, version, null)) AS expected"),
+        )
+        .withColumn("finding", F.expr(_RECORD_FINDING))
+    )
 
 
 def _report(findings: DataFrame, scope: str) -> DataFrame:

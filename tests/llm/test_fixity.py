@@ -81,13 +81,31 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
         ("c", "flip", "altered", offset_of(70), "page:70"),
         ("c", "cut", "altered", offset_of(98), "page:98"),
         ("c", "cut", "missing", offset_of(99), "page:99"),
-        ("c", "gap", "altered", offset_of(97), "page:97"),
-        ("c", "gap", "missing", offset_of(98), "page:98"),
+        ("c", "gap", "missing", offset_of(97), "page:97"),
+        ("c", "gap", "moved", offset_of(97), "page:98"),
         ("c", "gap", "moved", offset_of(99) - len(RECORDS[97]), "page:99"),
         ("c", "tail", "unexpected", len(SOUND), None),
     ])
 
 
+@pytest.mark.parametrize(
+    ("order", "findings"),
+    [
+        ([0, 9, 1, 2], [("unexpected", 9), ("moved", 1), ("moved", 2)]),
+        ([1, 0, 2], [("moved", 0), ("moved", 1)]),
+        ([0, 0, 1, 2], [("unexpected", 0), ("moved", 1), ("moved", 2)]),
+        ([1, 2, 1], [("missing", 0), ("moved", 1), ("moved", 2), ("unexpected", 1)]),
+    ],
+    ids=["inserted", "swapped", "doubled", "lost and doubled"],
+)
+def test_a_shifted_record_is_never_called_altered_or_missing(spark, order, findings):
+    held = {"a": [0, 1, 2], "b": [0, 1, 2], "c": order}
+    rows = [(replica, "one", b"".join(RECORDS[number] for number in numbers)) for replica, numbers in held.items()]
+    records = audit(literal_frame(spark, rows, ARCHIVES), list(held)).where("scope = 'record'")
+    expected = [("c", finding, f"page:{number}") for finding, number in findings]
+    assert bag(records.select("replica", "finding", "url")) == bag(expected)
+
+
 def test_branches_whose_digests_agree_are_not_entered(spark):
     rows = [("a", "one", SOUND), ("b", "one", SOUND), ("c", "one", flipped(SOUND, 300))]
     trees = merkle_trees(literal_frame(spark, rows, ARCHIVES))
