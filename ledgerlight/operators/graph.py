@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Their state is pinned in the shared checkpoint folder after every pass or every few, so plans stay
+Their state is pinned in the shared checkpoint folder after every pass, so plans stay
 short and a lost executor costs little. None of them limits the length of a chain.
 """
 
@@ -13,7 +13,6 @@ from ledgerlight.operators.frames import union_all
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.sources.scratch import Scratch, pin
 
-PASSES_PER_PIN = 5
 MOST_LAYERS = 16
 
 
@@ -79,31 +78,24 @@ def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node`` of the ``(src, dst, weight)`` links.
 
     Whatever a node does not pass along its links is shared equally by all nodes, so scores add up to 1.
-    That common share is held once, by an extra node named null, whose links are the sums of all other
-    nodes' links. A pass is then a single join and sum, and nothing has to be collected between passes.
+    That common share is a single number, measured while a pass is pinned, so no key has to meet all nodes.
     """
     with Scratch(links.sparkSession) as scratch:
         ends = links.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, null AS weight)))")
         nodes, count = scratch.pin_counted(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
         if not count:
             return pin(nodes.selectExpr("node", "0d AS score"))
-        along_links = lookup_join(links, nodes.toDF("src", "outflow"), ["src"], "left").selectExpr(
-            "src", "dst", f"{damping}d * double(weight) / double(outflow) AS share"
-        )
-        own = along_links.union(nodes.selectExpr("node", "null", f"if(outflow IS NULL, 1, 1 - {damping}d) / {count}"))
-        common = own.groupBy("dst").agg(F.sum("share").alias("share")).selectExpr("null", "dst", "share")
-        shares = sized(own.union(common))
-
-        # At the start, every node has only the common share.
-        held = shares.where("src IS NULL AND dst IS NULL").select("src", F.lit(1 / count).alias("mass"))
-        for done in range(1, passes + 1):
-            sent = lookup_join(held, shares, ["src"], nulls_match=True)
-            held = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(share * mass) AS mass"))
-            if done % PASSES_PER_PIN == 0 or done == passes:
-                held = scratch.pin(held)
-        common_share = held.where("src IS NULL").first().mass
-        scored = nodes.join(held.toDF("node", "mass"), "node", "left")
-        return pin(scored.select("node", (F.coalesce("mass", F.lit(0.0)) + common_share).alias("score")))
+        weighed = lookup_join(links.withColumnRenamed("src", "node"), nodes, ["node"], "left")
+        shares = scratch.pin(weighed.selectExpr("node", "dst", f"{damping}d * weight / double(outflow) AS share"))
+
+        received, common_share = nodes.selectExpr("node", "0d AS inflow"), 1 / count
+        inflow = F.coalesce("inflow", F.lit(0.0))
+        for _ in range(passes):
+            sent = F.sum(F.col("share") * (inflow + common_share)).alias("inflow")
+            arriving = lookup_join(shares, received, ["node"], "left").groupBy(F.col("dst").alias("node")).agg(sent)
+            received, passed_on = scratch.pin_measured(arriving, F.sum("inflow"))
+            common_share = (1 - passed_on) / count
+        return pin(nodes.join(received, "node", "left").select("node", (inflow + common_share).alias("score")))
 
 
 def trace_roots(nodes: DataFrame, keys: list[str]) -> DataFrame:
