@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlight.session import build_session
 from ledgerlight.sources.warehouse import Warehouse
+from tests.helpers import write_tables
 from tests.odd_data import write_odd_tables
 
 
@@ -54,6 +55,12 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def given(small_dir: str, tmp_path: Path) -> Callable[..., str]:
+    """Make a data folder of tables, each given as (column names, rows). Their other columns are null."""
+    return lambda **tables: write_tables(tmp_path, small_dir, **tables)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

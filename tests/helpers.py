@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -37,6 +38,10 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[name] for row in rows.collect()]
 
 
+def day(number: int, month: int = 1) -> date:
+    return date(2020, month, number)
+
+
 def _run(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -2,19 +2,8 @@
 
 from datetime import date
 
-import pytest
-
 from ledgerlight.plans import filings, identity, ingest, money
-from tests.helpers import bag, land, write_tables
-
-
-def day(number, month=1):
-    return date(2020, month, number)
-
-
-@pytest.fixture
-def given(small_dir, tmp_path):
-    return lambda **tables: write_tables(tmp_path, small_dir, **tables)
+from tests.helpers import bag, day, land
 
 
 def test_late_filings_count_only_the_first_original_of_each_filing(spark, given):
@@ -142,3 +131,64 @@ def test_a_search_finds_the_names_with_all_its_words(spark, given, store):
     found = identity.name_search_index(spark, data_dir, warehouse=store.root, search="DALE, Zoë")
     assert bag(found) == bag([("zoë o dale smith", "rcpt", "ctrib_naml", "1", 2)])
     assert store.version("name_index").number == 1
+
+
+def test_daily_counts_class_forms_by_their_exact_start(spark, given):
+    filed = [(day(1), form) for form in ("F460", "F460", "F601", "f460", None)]
+    filed += [(day(9), " F460"), (date(2030, 1, 1), "F460"), (None, "F460")]
+    counts = filings.daily_filing_counts(spark, given(filer_filings=("filing_date form_id", filed)))
+    assert bag(counts) == bag([(day(9), 1, 0, 0, 1, 1), (day(1), 5, 2, 1, 2, 2)])
+
+
+def test_the_form_table_totals_undated_filings_and_lists_unused_forms(spark, given):
+    filed = [(filed_on, "F460") for filed_on in (date(2015, 1, 1), day(1), day(1), date(1901, 1, 1), None)]
+    data_dir = given(
+        filer_filings=("filing_date form_id", [*filed, (day(1), "F460 ")]),
+        form_type_names=("form_type form_name", [("F460", "Statement"), ("F9", None)]),
+    )
+    expected = [("F460", "Statement", 1, 0, 0, 0, 0, 2, 0, 0, 5), ("F9", None, *[0] * 9)]
+    assert bag(filings.form_year_counts(spark, data_dir)) == bag(expected)
+
+
+def test_a_link_names_the_latest_amendment_in_any_table(spark, given):
+    data_dir = given(
+        filer_filings=("filing_id filing_sequence", [(1, 0), (2, 7)]),
+        rcpt=("filing_id amend_id", [(1, 0), (1, 1), (None, 9)]),
+        expn=("filing_id amend_id", []),
+        smry=("filing_id amend_id", [(1, 3)]),
+        text_memo=("filing_id amend_id", [(3, None)]),
+    )
+    assert bag(filings.document_links(spark, data_dir)) == bag([
+        (1, 3, "https://filings.example/pdf?filingid=1&amendid=3", "filer_filings,rcpt,smry", 4),
+        (2, 0, "https://filings.example/pdf?filingid=2&amendid=0", "filer_filings", 1),
+        (3, 0, "https://filings.example/pdf?filingid=3&amendid=0", "text_memo", 1),
+    ])
+
+
+def test_a_listing_shows_each_filers_first_filing_among_those_asked_for(spark, given):
+    asked, later = date(2022, 8, 1), date(2022, 12, 31)
+    filed = [("a", 3, asked, "F9"), ("a", 4, asked, "F460"), (None, 3, asked, "f460"), ("b", 1, later, "F460")]
+    data_dir = given(
+        filer_filings=("filer_id filing_id filing_date form_id", filed),
+        filername=("filer_id namf naml", [("a", "Oak", "Club")]),
+        filing_period=("period_id", []),
+        form_type_names=("form_type", [("F460",)]),
+        rcpt=("filing_id amend_id amount", [(4, 0, 9), (4, 1, 2)]),
+    )
+    shown = ("filer_id", "filing_id", "full_name", "amounts_sum")
+    by_day = filings.filing_listing_day(spark, data_dir).select(*shown, "position")
+    assert bag(by_day) == bag([("a", 3, " Oak Club", 0, 1), (None, 3, "", 0, 2)])
+    by_form = filings.filing_listing_form(spark, data_dir).select(*shown)
+    assert by_form.collect() == [("b", 1, "", 0), ("a", 4, " Oak Club", 2)]
+
+
+def test_the_overview_fills_its_matrix_and_ends_before_the_latest_day(spark, given):
+    filed = [(day(21), "F460"), (day(21), "F460"), (day(22), None), (day(25), "F601"), (date(2031, 1, 1), "F460")]
+    page = filings.front_page_latest(spark, given(filer_filings=("filing_date form_id", filed)))
+    cells = [
+        (day(21), "F460", "campaign", 2, 2),
+        (day(21), None, "others", 0, 2),
+        (day(22), "F460", "campaign", 0, 1),
+        (day(22), None, "others", 1, 1),
+    ]
+    assert bag(page) == bag((*cell, day(1), day(21), day(25), day(14, 2)) for cell in cells)
