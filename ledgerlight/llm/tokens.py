@@ -8,20 +8,23 @@ import re
 from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, filterfalse
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerlight.llm.support.arrays import bounds_of
+from ledgerlight.llm.support.batches import MEGABYTE
 from ledgerlight.llm.support.words import Words, binaries, flat_bytes
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 24 * MEGABYTE
 LONGEST_REMEMBERED_WORD = 32
 WORDS_AT_ONCE = 256
+ENCODED_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # Steps of a tokenizer that never look past white space. Patterns are tried out on ``PROBE`` as well.
 WORD_LOCAL_STEPS = {
@@ -60,13 +63,13 @@ class TokenEncoder:
     """Encodes texts exactly as the tokenizer does, without added special tokens.
 
     A tokenizer that drops white space and splits off punctuation gives a text the ids of its words one
-    after another. Words are then encoded alone and remembered, up to a fixed number, which is several
-    times faster. Any other tokenizer is given whole texts.
+    after another. Words are then encoded alone and remembered, in a fixed amount of memory, which is
+    several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = ENCODED_WORDS.empty_table()
         self._end_id = end_id
         tokenizer = _load(self._definition)
         self.dtype = np.dtype(np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else np.uint32)
@@ -86,24 +89,36 @@ class TokenEncoder:
             marks = np.flatnonzero(IS_CLOSING[words.data])
             words.cut_before(marks[IS_LETTER[words.data[marks - 1]]])
             numbers, distinct = words.numbered()
-            spellings = distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            ids, bounds = flat_bytes(self._encode_words(spellings).take(numbers))
+            ids, bounds = flat_bytes(self._encode_words(distinct.cast(pa.binary())).take(numbers))
             bounds = bounds[bounds_of(words.per_text)]
+            # Arrow would keep the room of its hash tables, which is more than the remembered words take.
+            pa.default_memory_pool().release_unused()
         else:
             ids, bounds = flat_bytes(pa.array([self._pack([text])[0] for text in texts.to_pylist()], pa.large_binary()))
         bounds = bounds // self.dtype.itemsize
         return np.insert(ids.view(self.dtype), bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        unknown = [word for word, ids in zip(words, packed) if ids is None]
-        found: dict[str, bytes] = {}
-        for select, pack in ((filter, self._pack_together), (filterfalse, self._pack)):
-            for lot in batched(select(str.isalpha, unknown), WORDS_AT_ONCE):
-                found.update(zip(lot, pack(lot)))
-        if len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered.update(item for item in found.items() if len(item[0]) <= LONGEST_REMEMBERED_WORD)
-        return pa.array([found[word] if ids is None else ids for word, ids in zip(words, packed)], pa.large_binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The memory is looked up in them, so it needs no hash table of its own."""
+        recalled = pc.index_in(self._remembered["word"], words)
+        known = recalled.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        ids = [*self._remembered["ids"].filter(recalled.is_valid()).chunks, self._learn(words.take(unknown))]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, unknown]))).cast(pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode new words, and remember the short ones while there is room."""
+        spellings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        is_alphabetic = np.fromiter(map(str.isalpha, spellings), bool, len(words))
+        packed = np.empty(len(words), object)
+        for chosen, pack in ((is_alphabetic, self._pack_together), (~is_alphabetic, self._pack)):
+            lots = batched(spellings[chosen], WORDS_AT_ONCE)
+            packed[chosen] = np.fromiter((ids for lot in lots for ids in pack(lot)), object)
+        learnt = pa.record_batch([words, packed], schema=ENCODED_WORDS)
+        short = learnt.filter(pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED_WORD))
+        if len(short) and self._remembered.nbytes < REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, pa.table(short)]).combine_chunks()
+        return learnt["ids"]
 
     def _pack_together(self, words: Sequence[str]) -> list[bytes]:
         """Encode words as one text, which takes half the time, if the vocabulary shows where each of them ends."""

@@ -59,6 +59,16 @@ def test_ids_equal_those_of_the_tokenizer(encoders, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+@pytest.mark.parametrize("room", [0, 100, 10**6])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(monkeypatch, room):
+    monkeypatch.setattr("ledgerlight.llm.tokens.REMEMBERED_BYTES", room)
+    path = tokenizer_path(TOKENIZER)
+    encoder, tokenizer = TokenEncoder(path, 1), Tokenizer.from_file(path)
+    for text in [prose(0, 200), "", prose(1, 200), "long" * 20 + " word"] * 2:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_the_sample_documents_are_packed_exactly(spark, small_dir):
     pieces = packed_sequences(spark, small_dir, with_ids=True)
     names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
