@@ -86,6 +86,17 @@ def test_halves_are_knit_from_the_top_and_used_once(spark, landed):
     ])
 
 
+def test_a_knit_name_is_loaded_and_a_lone_half_is_not(spark, landed):
+    names = "xref_filer_id filer_id filer_type status effect_dt naml namf namt nams"
+    names += " adr1 adr2 city st zip4 phon fax email"
+    columns = [f"{name} {'date' if name == 'effect_dt' else 'varchar(9)'}" for name in names.split()]
+    halves = [fields(6, {4: "03/09/2018", 5: "Lee "}), fields(12, {1: "Dale"}), fields(6, {5: "Alone"})]
+    lines = ["|".join(names.upper().split()), *halves, fields(17, {4: "2/30/2018", 5: "Oak"})]
+    loaded = ingest.import_filer_names(spark, landed({"filername": "\n".join(lines)}, {"filername": columns}))
+    expected = [(2, True, date(2018, 3, 9), "Lee ", "Dale"), (5, False, None, "Oak", None)]
+    assert bag(loaded.select("line_no", "knit", "effect_dt", "naml", "namf")) == bag(expected)
+
+
 def test_a_surplus_field_goes_only_where_its_rule_applies(spark, landed):
     by_pattern = [fields(13, {8: "C12"}), fields(13, {8: "c12"}), fields(13, {7: " ", 8: "12"})]
     listed = [fields(72, {0: "1719434", 1: amendment, 38: "x", 39: "y"}) for amendment in "10"]
