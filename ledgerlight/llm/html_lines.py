@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from ledgerlight.llm.html_tags import StartTag, tags_and_text
+
 # Elements by their effect on the lines. Containers end a line and leave a blank one; blocks only end it.
 LANDMARKS = {"article", "main"}
 CONTAINERS = LANDMARKS | {"aside", "body", "center", "div", "footer", "form", "header", "nav", "section", "table"}
@@ -76,7 +77,7 @@ def _names_furniture(names: str) -> bool:
     return any(FURNITURE_NAME.search(name) and not DESCRIBES_LAYOUT.search(name) for name in words)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE or tag == "form":
         return True
     if not attributes or tag in ("html", "body", "main"):
@@ -85,34 +86,40 @@ def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in FURNITURE_ROLES
-        or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-        or _names_furniture(attributes.get("class") or "")
+        or bool(HIDING_STYLE.search(attributes.get("style", "")))
+        or _names_furniture(attributes.get("class", ""))
         # The id of a heading is made from its words.
-        or (tag not in HEADINGS and _names_furniture(attributes.get("id") or ""))
+        or (tag not in HEADINGS and _names_furniture(attributes.get("id", "")))
     )
 
 
-class _Stripper(HTMLParser):
+class _Stripper:
     """``wrappers`` collects the places of blanked elements that hold a landmark or title; ``trusted`` ones stay."""
 
-    def __init__(self, trusted: set[tuple[int, int]]):
-        super().__init__()
-        self.wrappers: set[tuple[int, int]] = set()
+    def __init__(self, trusted: set[int]):
+        self.wrappers: set[int] = set()
         self._trusted = trusted
-        self._outermost_blanked: tuple[int, int] | None = None
+        self._outermost_blanked: int | None = None
         self._open = [_Element()]
-        self._open_tags: Counter[str] = Counter()
+        # Where in ``_open`` each tag stands, so that deep nesting is never searched.
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._lines: list[Line] = []
         self._parts: list[str] = []
         self._linked_chars = self._gap = self._articles = 0
 
     def read(self, html: str) -> list[Line]:
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        for part in tags_and_text(html.removeprefix("\N{BYTE ORDER MARK}")):
+            if isinstance(part, str):
+                self._add_text(part)
+            elif isinstance(part, StartTag):
+                self._start(part)
+            else:
+                self._end(part.name)
         self._end_line()
         return self._lines
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, start: StartTag) -> None:
+        tag = start.name
         if tag in BLOCKS:
             self._end_line()
             self._gap += tag in CONTAINERS
@@ -123,45 +130,48 @@ class _Stripper(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close_sibling(*IMPLIED_ENDS[tag])
         _, blanked, in_header, article = self._open[-1]
-        attributes = dict(attrs)
+        attributes = start.attributes()
         is_landmark = tag in LANDMARKS or attributes.get("role") == "main"
         if blanked:
-            if (is_landmark or tag == "h1") and self._outermost_blanked:
+            if (is_landmark or tag == "h1") and self._outermost_blanked is not None:
                 self.wrappers.add(self._outermost_blanked)
         elif tag in NEVER_TEXT or (tag == "header" and not article):
             blanked, self._outermost_blanked = True, None
-        elif _is_furniture(tag, attributes) and self.getpos() not in self._trusted:
-            blanked, self._outermost_blanked = True, self.getpos()
+        elif _is_furniture(tag, attributes) and start.place not in self._trusted:
+            blanked, self._outermost_blanked = True, start.place
         if is_landmark:
             article = self._articles = self._articles + 1
+        self._depths[tag].append(len(self._open))
         # Of an article's own header, only the headings are text.
         self._open.append(_Element(tag, blanked, tag == "header" or (in_header and tag not in HEADINGS), article))
-        self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
             self._gap += tag in CONTAINERS
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not (self._open[-1].blanked or self._open[-1].in_header):
             self._parts.append(data)
-            if self._open_tags["a"]:
+            if self._depths["a"]:
                 self._linked_chars += len(" ".join(data.split()))
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, and whatever was left open inside it."""
-        if self._open_tags[tag]:
-            while (closed := self._open.pop().tag) != tag:
-                self._open_tags[closed] -= 1
-            self._open_tags[tag] -= 1
+        if self._depths[tag]:
+            self._close_from(self._depths[tag][-1])
 
     def _close_sibling(self, siblings: set[str], parents: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in siblings):
-            nearest = next(tag for tag, *_ in reversed(self._open) if tag in siblings or tag in parents)
-            if nearest in siblings:
-                self._close(nearest)
+        if (depth := self._innermost(siblings)) > self._innermost(parents):
+            self._close_from(depth)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
     def _end_line(self) -> None:
         if self._parts:

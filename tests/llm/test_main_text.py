@@ -1,7 +1,9 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
+import time
 
 import pytest
 
@@ -50,6 +52,41 @@ def test_references_are_decoded_once_and_inline_tags_join_their_text():
     assert main_text(page) == "a &lt; bé\N{GRINNING FACE} unbroken link 1 < 2\nnext\nx y"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("a<![ broken ]>b<![unknown]>c<?php 1 ?>d</>e<!-->f<!-- <p> --!>g", "abcdefg"),
+        (f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;&#xD800;", "a\N{REPLACEMENT CHARACTER}bA\N{REPLACEMENT CHARACTER}"),
+        ("kept<a href='never closed>lost", "kept"),
+        ("kept<!-- never closed <p>lost", "kept"),
+        ("<svg/>a<SCRIPT>'<!--</scripts>'</Script >b<textarea><!--</textarea>c", "abc"),
+        ("<p class=ad data-url=/x/>lost</p><p CLASS = 'story' class=ad title=it's>kept", "kept"),
+    ],
+    ids=["declarations", "huge references", "open quote", "open comment", "raw text", "attributes"],
+)
+def test_broken_markup_has_a_defined_text(page, text):
+    assert main_text(page) == text
+
+
+def test_any_jumble_of_markup_gives_trimmed_lines():
+    scraps = "< > </ <![ ]]> <!-- --> <! <? &# &#x ; 9 a = / ' \" <p> <a <li> <td> <table> <script> <article>".split()
+    chance = random.Random(0)
+    for _ in range(5_000):
+        text = main_text("".join(chance.choices([*scraps, " ", "\0"], k=12)))
+        assert all(line and line == line.strip() for line in text.splitlines())
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<a " * 100_000, "<!--x" * 100_000, "<a b='" * 100_000, "<td><table>" + "<b>" * 50_000 + "<td></td>" * 50_000],
+    ids=["open tags", "open comments", "open quotes", "deep cells"],
+)
+def test_hostile_pages_do_not_take_quadratic_time(page):
+    start = time.process_time()
+    assert main_text(f"<p>kept</p>{page}") == "kept"
+    assert time.process_time() - start < 5
+
+
 def test_sample_pages_give_their_articles(spark, medium_dir):
     expected = []
     for page in Tables(spark, medium_dir)["pages"].collect():
