@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,12 @@ from ledgerlight.functions.labels import folded
 from ledgerlight.plans.money.amendments import current_rows
 from ledgerlight.sources.scratch import Scratch
 from ledgerlight.sources.tables import Tables
+from ledgerlight.sources.warehouse import hash_bucket
 
 HASHED_FEATURES = 2**15
 SMOOTHING = 0.05
+# A model has a weight per code and feature: 32 MB for this many codes.
+CODES_PER_MODEL = 128
 # One filing in this many is kept out of training, so that the suggestions can be checked against its codes.
 HOLD_OUT_EVERY = 5
 
@@ -26,23 +32,41 @@ def payment_tokens() -> Column:
     return F.concat(words, F.array_compact(others))
 
 
-def suggest_codes(payments: DataFrame, is_training: Column) -> DataFrame:
-    """Learn from the coded payments for which ``is_training`` holds, and give all others a ``predicted_code``."""
+def suggest_codes(payments: DataFrame, is_training: Column, codes_per_model: int = CODES_PER_MODEL) -> DataFrame:
+    """Learn from the coded payments for which ``is_training`` holds, and give all others a ``predicted_code``.
+
+    Codes are unchecked text, so there may be any number of them. Naive Bayes scores each code on its own,
+    so they are learnt in blocks of about ``codes_per_model``, one at a time, and the best of all blocks wins.
+    """
     shown = ["filing_id", "amend_id", "line_item", "expn_code"]
     learn = (is_training & F.isnotnull("expn_code")).alias("learn")
-    rows, training_rows = Scratch(payments.sparkSession).pin_measured(
-        payments.select(*shown, payment_tokens().alias("tokens"), learn), F.count_if("learn")
+    scratch = Scratch(payments.sparkSession)
+    rows, codes = scratch.pin_measured(
+        payments.select(*shown, payment_tokens().alias("tokens"), learn),
+        F.expr("approx_count_distinct(if(learn, expn_code, null))"),
     )
-    asked = rows.where("NOT learn")
-    if not training_rows:
-        return asked.selectExpr(*shown, "string(null) AS predicted_code")
+    asked = rows.where("NOT learn").withColumn("best", F.lit(None).cast("struct<score double, code string>"))
+    blocks = math.ceil(codes / codes_per_model)
+    for block in range(blocks):
+        training = rows.where(F.col("learn") & (hash_bucket(["expn_code"], blocks) == block))
+        asked = _try_codes(scratch.pin(asked) if block else asked, training)
+    return asked.select(*shown, F.col("best.code").alias("predicted_code"))
 
+
+def _try_codes(asked: DataFrame, training: DataFrame) -> DataFrame:
+    """Replace each row's ``best`` score and code where one of the codes in ``training`` does better."""
+    training_rows = training.count()
+    if not training_rows:
+        return asked
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
     stages = [StringIndexer(inputCol="expn_code", outputCol="label"), hashing, NaiveBayes(smoothing=SMOOTHING)]
-    codes, _, classifier = Pipeline(stages=stages).fit(rows.where("learn")).stages
-    predicted = classifier.setRawPredictionCol("").setProbabilityCol("").transform(hashing.transform(asked))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labelsArray[0])
-    return naming.transform(predicted).select(*shown, "predicted_code")
+    indexer, _, classifier = Pipeline(stages=stages).fit(training).stages
+    (codes,) = indexer.labelsArray
+    predicted = classifier.setProbabilityCol("").transform(hashing.transform(asked))
+    named = IndexToString(inputCol="prediction", outputCol="code", labels=codes).transform(predicted)
+    # A model's priors are shares of its own block. As counts, they can be compared between blocks.
+    score = F.array_max(vector_to_array(F.col("rawPrediction"))) + math.log(training_rows + SMOOTHING * len(codes))
+    return named.withColumn("best", F.greatest("best", F.struct(score.alias("score"), "code"))).select(asked.columns)
 
 
 def predict_expense_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_held_out_codes_do_not_leak(spark, odd_dir):
     assert set(column(suggest_codes(payments, F.lit(False)), "predicted_code")) == {None}
 
 
+def test_codes_learnt_in_blocks_give_the_suggestions_of_one_model(spark, small_dir):
+    payments, is_training = Tables(spark, small_dir)["expn"], F.col("filing_id") % 5 != 0
+    at_once = suggest_codes(payments, is_training)
+    assert len(set(column(at_once, "predicted_code"))) > 8
+    assert bag(suggest_codes(payments, is_training, codes_per_model=8)) == bag(at_once)
+
+
 def test_amendment_chances_rank_amended_filings_higher(spark, medium_dir):
     rows = models.predict_amendment(spark, medium_dir).collect()
     amended, others = (np.array([row.probability for row in rows if row.amended is flag]) for flag in (True, False))
