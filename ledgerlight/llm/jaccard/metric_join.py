@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlight.llm.jaccard import regions
 from ledgerlight.llm.jaccard.shingles import ShingleSets
+from ledgerlight.llm.support.arrays import least_connected
 from ledgerlight.llm.support.words import number_values
 from ledgerlight.operators.frames import union_all
 from ledgerlight.operators.graph import connected_components
@@ -165,7 +166,7 @@ class MetricJoin:
             which = number_values(group["digest"].combine_chunks())[0]
             n_links = np.bincount(source, weights[target] * (which[source] != which[target]), len(sets)).astype(int)
             linked = np.flatnonzero(np.bincount(np.concatenate([source, target])))
-            anchors = regions.least_connected(len(sets), source, target)[linked]
+            anchors = least_connected(len(sets), source, target)[linked]
             digests = group["digest"]
             return pa.table([digests.take(linked), digests.take(anchors), n_links[linked]], schema=REPORT)
 

@@ -99,15 +99,3 @@ def _intersections(sets: ShingleSets, chosen: np.ndarray) -> np.ndarray:
         holds[row[within], column[within] - start] = 1
         common += (holds[chosen] @ holds.T).astype(np.int64)
     return common
-
-
-def least_connected(count: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """For each of ``count`` members, the least member that links connect it to."""
-    least = np.arange(count)
-    while (apart := least[source] != least[target]).any():
-        source, target = source[apart], target[apart]
-        ends = least[source], least[target]
-        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
-        while (least[least] != least).any():
-            least = least[least]
-    return least

@@ -1,8 +1,8 @@
 """The corpus operators as jobs on a data folder.
 
-They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding). A model never learns from the held-out
-quarter of the documents, so the rows marked ``held_out`` show how well it does on unseen text.
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). A model never learns
+from the held-out quarter of the documents, so the rows marked ``held_out`` show how well it does on unseen text.
 """
 
 from __future__ import annotations
@@ -12,10 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import impact_search, language, line_quality, mixing, packing, quality_rules, toxicity
+from ledgerlight.llm import (
+    impact_search,
+    language,
+    lexical_search,
+    line_quality,
+    manifest,
+    mixing,
+    packing,
+    quality_rules,
+    toxicity,
+)
 from ledgerlight.llm.fixity import audit_folders
 from ledgerlight.llm.jaccard.groups import jaccard_join
 from ledgerlight.llm.main_text import extract_main_text
+from ledgerlight.llm.simhash import groups as simhash
 from ledgerlight.llm.support.training import is_held_out
 from ledgerlight.llm.tokens import tokenizer_path
 from ledgerlight.operators.frames import spread
@@ -24,9 +35,13 @@ from ledgerlight.sources.tables import Tables
 
 __all__ = [
     "archive_audit",
+    "benchmark_matches",
+    "dataset_changes",
+    "dataset_manifest",
     "document_languages",
     "document_quality",
     "document_toxicity",
+    "fingerprint_groups",
     "near_duplicate_groups",
     "nearest_vectors",
     "packed_sequences",
@@ -128,3 +143,31 @@ def document_toxicity(spark: SparkSession, data_dir: str, *, cutoff: float = tox
     """The toxicity score of every document, and where its worst passage starts."""
     model = toxicity.fit_toxicity(Tables(spark, data_dir)["documents"], training_labels(spark, data_dir))
     return _verdicts(toxicity.score_toxicity(_read(spark, data_dir, "documents"), model), cutoff, "worst_word")
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, *, group: str = "lang", fanout: int = manifest.FANOUT
+) -> DataFrame:
+    """A Merkle manifest of the documents: their root, and each one's leaf, subroot and proof."""
+    return manifest.build_manifest(Tables(spark, data_dir)["documents"], group=group, fanout=fanout)
+
+
+def dataset_changes(spark: SparkSession, data_dir: str, *, recorded: str | None = None) -> DataFrame:
+    """The documents that were altered, added or lost since a manifest was recorded, by default as a table here."""
+    tables = Tables(spark, data_dir)
+    return manifest.differences(tables["documents"], spark.read.parquet(recorded) if recorded else tables["manifest"])
+
+
+def fingerprint_groups(
+    spark: SparkSession, data_dir: str, *, width: int = simhash.WIDTH, most_bits: int = simhash.MOST_BITS
+) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of nearly equal fingerprints that it belongs to."""
+    groups = simhash.simhash_groups(_read(spark, data_dir, "documents"), width, most_bits)
+    return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """For each benchmark item, the k documents that match it best by BM25: where to look for leaked test data."""
+    items = Tables(spark, data_dir)["benchmark"].selectExpr("item_id AS query_id", "text")
+    hits = lexical_search.search(lexical_search.build_index(_read(spark, data_dir, "documents")), items, k)
+    return hits.withColumnRenamed("query_id", "item_id")
