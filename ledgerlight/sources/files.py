@@ -34,6 +34,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def resolved(self, path: str) -> str:
+        """Where an existing path really lies, once mount points are followed."""
+        return self._fs.resolvePath(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -54,6 +58,9 @@ class FileSystem:
             status = found.next()
             yield FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
