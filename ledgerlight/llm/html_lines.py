@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
+from enum import Enum
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 from ledgerlight.llm.html_tags import StartTag, tags_and_text
 
 # Elements by their effect on the lines. Containers end a line and leave a blank one; blocks only end it.
 LANDMARKS = {"article", "main"}
-CONTAINERS = LANDMARKS | {"aside", "body", "center", "div", "footer", "form", "header", "nav", "section", "table"}
+CONTAINERS = LANDMARKS | {"aside", "center", "div", "footer", "form", "nav", "table"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = (
     CONTAINERS
     | HEADINGS
-    | {"address", "blockquote", "br", "caption", "dd", "details", "dialog", "dl", "dt", "fieldset", "figcaption"}
-    | {"figure", "hgroup", "hr", "li", "menu", "ol", "p", "pre", "summary", "td", "th", "tr", "ul"}
+    | {"address", "blockquote", "body", "br", "caption", "dd", "details", "dialog", "dl", "dt", "fieldset", "figcaption"}
+    | {"figure", "header", "hgroup", "hr", "li", "menu", "ol", "p", "pre", "section", "summary", "td", "th", "tr", "ul"}
 )
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # A start tag closes an open element of the first set, unless one of the second set lies between them.
@@ -31,81 +35,170 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Elements, ARIA roles and words in class names or ids that mark something as no part of an article.
+# Elements that show no text of the page, and those in which names mark the parts of a program.
 NEVER_TEXT = {"audio", "button", "canvas", "dialog", "iframe", "label", "noscript", "object", "script", "select"}
 NEVER_TEXT |= {"style", "svg", "template", "textarea", "title", "video"}
+CODE = {"code", "pre"}
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements, ARIA roles and words in class names or ids that speak of something beside an article.
 FURNITURE = {"aside", "footer", "menu", "nav"}
 FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
-FURNITURE_NAME = re.compile(
-    r"(?:^|[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|footer|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social"
-    r"|sponsor\w*|subscribe|widget)(?:$|[-_\d])"
+FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|footer|masthead|menu|modal|nav|navbar"
+    r"|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor\w*"
+    r"|subscribe|widgets?"
 )
-DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Words that say where furniture stands or what it is made of, and so leave no doubt about it.
+PLAIN_WORD = re.compile(
+    r"(?:area|article|bar|block|body|bottom|box|button|col|container|form|global|header|icon|inline|inner|item|left"
+    r"|link|list|main|page|panel|post|primary|reader|right|secondary|section|signup|site|slot|stories|text|thread|top"
+    r"|unit|user|wrap|wrapper)s?"
+)
+DESCRIBES_LAYOUT = {"category", "has", "no", "tag", "with", "without"}
+
+
+class Suspicion(Enum):
+    """How strongly an element's markup says that it is furniture."""
+
+    NONE, DOUBTFUL, FORM, CERTAIN = range(4)
+
+
+@dataclass(eq=False)
+class Box:
+    """An element around the lines numbered from ``first`` up to ``stop``."""
+
+    tag: str
+    suspicion: Suspicion
+    first: int
+    stop: int = 0
+
+    def __contains__(self, line: Line) -> bool:
+        return self.first <= line.number < self.stop
 
 
 class Line(NamedTuple):
-    """``gap`` counts the blank lines before it. ``article`` numbers the article or main element around it, if any."""
+    """``gap`` counts the layout breaks before it. ``box`` and ``landmark`` are the innermost around it, if any.
 
+    ``heading`` is the tag of the heading that it is, and ``doubt`` an element around it that may be furniture.
+    """
+
+    number: int
     text: str
     linked_chars: int
     gap: int
-    article: int
+    heading: str | None
+    box: Box | None
+    landmark: Box | None
+    doubt: Box | None = None
 
 
 class _Element(NamedTuple):
     tag: str = ""
-    blanked: bool = False
-    in_header: bool = False
-    article: int = 0
+    own: Box | None = None
+    hidden: bool = False
+    heading: str | None = None
+    box: Box | None = None
+    landmark: Box | None = None
 
 
 def page_lines(html: str) -> list[Line]:
-    """The page's blocks of text, with references decoded and white space squeezed, less what is marked as furniture.
+    """The page's blocks of text, with references decoded and white space squeezed, less what is plainly furniture.
 
-    Some sites wrap the whole page in a form, or in an element named after a sidebar. If nothing is left,
-    the page is read again and such marks only count inside those wrappers.
+    Some sites wrap the whole page in a form, or in an element named after a sidebar. No element counts as
+    furniture, whatever its name, if what it holds shows that it is such a wrapper.
     """
-    stripper = _Stripper(set())
-    return stripper.read(html) or (stripper.wrappers and _Stripper(stripper.wrappers).read(html)) or []
+    stripper = _Stripper()
+    lines = stripper.read(html)
+    furniture = _without_wrappers(stripper.suspects, lines)
+    blanked = _outermost((box for box in furniture if box.suspicion is not Suspicion.DOUBTFUL), len(lines))
+    doubts = _outermost((box for box in furniture if box.suspicion is Suspicion.DOUBTFUL), len(lines))
+    kept, gap = [], 0
+    for line, is_blanked, doubt in zip(lines, blanked, doubts):
+        if is_blanked:
+            gap += line.gap
+        else:
+            is_article_heading = line.heading and doubt and doubt.tag == "header"
+            kept.append(line._replace(gap=gap + line.gap, doubt=None if is_article_heading else doubt))
+            gap = 0
+    return kept
+
+
+def _without_wrappers(suspects: list[Box], lines: list[Line]) -> list[Box]:
+    measures = (
+        (len(line.text) - line.linked_chars for line in lines),
+        (line.heading == "h1" for line in lines),
+        (line.landmark is not None for line in lines),
+        (line.landmark is not None and line.landmark.first == line.number for line in lines),
+    )
+    totals = [list(accumulate(measure, initial=0)) for measure in measures]
+    all_text, all_titles, all_marked, _ = (sums[-1] for sums in totals)
+
+    def is_wrapper(box: Box) -> bool:
+        text, titles, marked, landmarks = (sums[box.stop] - sums[box.first] for sums in totals)
+        # An element at the very start of a landmark does not hold that landmark.
+        holds_landmark = landmarks and marked and (lines[box.stop - 1].landmark or box).stop <= box.stop
+        holds_the_bulk = 2 * text > all_text and marked == all_marked
+        if box.suspicion is Suspicion.CERTAIN or box.tag == "header":
+            return bool(titles) and (holds_the_bulk or holds_landmark and marked == all_marked)
+        return bool(titles or holds_landmark or holds_the_bulk and not all_titles)
+
+    return [box for box in suspects if not is_wrapper(box)]
+
+
+def _outermost(boxes: Iterable[Box], count: int) -> list[Box | None]:
+    """For each of ``count`` lines, the first of the boxes around it. They are in order of their start tags."""
+    around: list[Box | None] = []
+    for box in boxes:
+        if box.first >= len(around):
+            around += [None] * (box.first - len(around)) + [box] * (box.stop - box.first)
+    return around + [None] * (count - len(around))
 
 
 @lru_cache(4096)
-def _names_furniture(names: str) -> bool:
-    words = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split()
-    return any(FURNITURE_NAME.search(name) and not DESCRIBES_LAYOUT.search(name) for name in words)
+def _suspicion_of_names(names: str) -> Suspicion:
+    """A name made only of words for furniture and its parts is certain, as ``ad-slot`` is and ``related-work`` not."""
+    found = Suspicion.NONE
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
+        words = re.findall(r"[^\W\d_]+", name)
+        others = [word for word in words if not FURNITURE_WORD.fullmatch(word)]
+        if len(others) < len(words) and DESCRIBES_LAYOUT.isdisjoint(others):
+            if all(map(PLAIN_WORD.fullmatch, others)):
+                return Suspicion.CERTAIN
+            found = Suspicion.DOUBTFUL
+    return found
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in FURNITURE or tag == "form":
-        return True
+def _suspicion_of(tag: str, attributes: dict[str, str], in_landmark: bool) -> Suspicion:
+    if tag in FURNITURE or attributes.get("role") in FURNITURE_ROLES:
+        return Suspicion.CERTAIN
+    if tag == "header":
+        # An article's own header may hold its lead as well as a byline.
+        return Suspicion.DOUBTFUL if in_landmark else Suspicion.CERTAIN
+    if tag == "form":
+        return Suspicion.FORM
     if not attributes or tag in ("html", "body", "main"):
-        return False
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in FURNITURE_ROLES
-        or bool(HIDING_STYLE.search(attributes.get("style", "")))
-        or _names_furniture(attributes.get("class", ""))
-        # The id of a heading is made from its words.
-        or (tag not in HEADINGS and _names_furniture(attributes.get("id", "")))
-    )
+        return Suspicion.NONE
+    # The id of a heading is made from its words.
+    return _suspicion_of_names(f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}")
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    return "style" in attributes and bool(HIDING_STYLE.search(attributes["style"]))
 
 
 class _Stripper:
-    """``wrappers`` collects the places of blanked elements that hold a landmark or title; ``trusted`` ones stay."""
+    """``suspects`` collects the block elements whose markup speaks of furniture."""
 
-    def __init__(self, trusted: set[int]):
-        self.wrappers: set[int] = set()
-        self._trusted = trusted
-        self._outermost_blanked: int | None = None
+    def __init__(self) -> None:
+        self.suspects: list[Box] = []
         self._open = [_Element()]
         # Where in ``_open`` each tag stands, so that deep nesting is never searched.
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._lines: list[Line] = []
         self._parts: list[str] = []
-        self._linked_chars = self._gap = self._articles = 0
+        self._linked_chars = self._gap = 0
 
     def read(self, html: str) -> list[Line]:
         for part in tags_and_text(html.removeprefix("\N{BYTE ORDER MARK}")):
@@ -116,6 +209,7 @@ class _Stripper:
             else:
                 self._end(part.name)
         self._end_line()
+        self._close_from(1)
         return self._lines
 
     def _start(self, start: StartTag) -> None:
@@ -129,21 +223,24 @@ class _Stripper:
             return
         if tag in IMPLIED_ENDS:
             self._close_sibling(*IMPLIED_ENDS[tag])
-        _, blanked, in_header, article = self._open[-1]
-        attributes = start.attributes()
-        is_landmark = tag in LANDMARKS or attributes.get("role") == "main"
-        if blanked:
-            if (is_landmark or tag == "h1") and self._outermost_blanked is not None:
-                self.wrappers.add(self._outermost_blanked)
-        elif tag in NEVER_TEXT or (tag == "header" and not article):
-            blanked, self._outermost_blanked = True, None
-        elif _is_furniture(tag, attributes) and start.place not in self._trusted:
-            blanked, self._outermost_blanked = True, start.place
-        if is_landmark:
-            article = self._articles = self._articles + 1
+        element = self._element(tag, start.attributes())
         self._depths[tag].append(len(self._open))
-        # Of an article's own header, only the headings are text.
-        self._open.append(_Element(tag, blanked, tag == "header" or (in_header and tag not in HEADINGS), article))
+        self._open.append(element)
+
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        """A new element, with what it inherits from the innermost open one."""
+        _, _, hidden, heading, box, landmark = self._open[-1]
+        suspicion = _suspicion_of(tag, attributes, landmark is not None)
+        hidden = hidden or tag in NEVER_TEXT or _is_hidden(attributes)
+        if tag not in BLOCKS:
+            hidden = hidden or (suspicion is Suspicion.CERTAIN and not self._innermost(CODE))
+            return _Element(tag, None, hidden, heading, box, landmark)
+        own = Box(tag, suspicion, len(self._lines))
+        if suspicion is not Suspicion.NONE:
+            self.suspects.append(own)
+        is_landmark = tag in LANDMARKS or attributes.get("role") == "main"
+        box = own if is_landmark or tag in CONTAINERS or tag == "td" else box
+        return _Element(tag, own, hidden, tag if tag in HEADINGS else None, box, own if is_landmark else landmark)
 
     def _end(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -152,7 +249,7 @@ class _Stripper:
         self._close(tag)
 
     def _add_text(self, data: str) -> None:
-        if not (self._open[-1].blanked or self._open[-1].in_header):
+        if not self._open[-1].hidden:
             self._parts.append(data)
             if self._depths["a"]:
                 self._linked_chars += len(" ".join(data.split()))
@@ -171,11 +268,15 @@ class _Stripper:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
+            if own := self._open[-1].own:
+                self._end_line()
+                own.stop = len(self._lines)
             self._depths[self._open.pop().tag].pop()
 
     def _end_line(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self._lines.append(Line(text, self._linked_chars, self._gap, self._open[-1].article))
+                *_, heading, box, landmark = self._open[-1]
+                self._lines.append(Line(len(self._lines), text, self._linked_chars, self._gap, heading, box, landmark))
                 self._gap = 0
             self._parts, self._linked_chars = [], 0

@@ -1,32 +1,52 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-With the markup stripped, a page is lines of text between blank lines. The text lengths are summed over
-a sliding window of lines. Where that sum surges, content begins; where it dives to nothing, content ends.
+With the markup stripped, a page is lines of text with blank lines where its layout was. The text lengths are summed
+over a sliding window of lines. Where that sum surges, content begins; where it dives at a blank line, content ends.
+All text from the first surge to the last dive is kept, however short the pieces between them are.
+
+Markup is evidence for this, not a substitute. The heaviest stretch is the core of the article. If an element
+plainly frames that core, as an ``article`` does, or the container of the page's title, then the layout inside
+the frame leaves no blank lines, and so cannot cause a dive.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlight.llm.html_lines import Line, page_lines
+from ledgerlight.llm.html_lines import Box, Line, page_lines
 from ledgerlight.llm.support.batches import annotate
 
 WINDOW = 3
-SURGE = 80
-RIVAL_SHARE = 0.3
+SURGE = 200
+# On a page without a frame that never gets that high, a surge is this share of its highest block.
+SURGE_SHARE = 0.75
+# A dive is a fall to this share of the surge level.
+DIVE_SHARE = 0.5
+# What a character weighs in an element with a doubtful name, and, for the choice of the core, in a marked one.
+DOUBTFUL_WEIGHT, LANDMARK_WEIGHT, TITLED_WEIGHT = 0.25, 4, 3
 MENU_LINKS = 2
 MOSTLY = 0.7
 
 
+class Stretch(NamedTuple):
+    """The ``lines`` between two dives, and the ``height`` of their highest block."""
+
+    lines: list[Line]
+    height: float
+
+
 def extract_main_text(pages: DataFrame, *, window: int = WINDOW, surge: int = SURGE) -> DataFrame:
-    """Add ``text``: the article in the whole ``html``, one block per line.
+    """Add ``text``: the article in the whole ``html``, however long, one block per line.
 
     A null or empty page, or one with only furniture, gives the empty text. Unclosed and stray tags are
-    tolerated. Every row is handled on its own, repeated or not, and an existing ``text`` is replaced.
+    tolerated, and of equally heavy stretches the first is the core. Every row is handled on its own, repeated
+    or not. An existing ``text`` is replaced, and other columns stay. An empty table gives no rows.
     """
 
     def extract(htmls: pa.Array) -> dict[str, list[str]]:
@@ -36,33 +56,112 @@ def extract_main_text(pages: DataFrame, *, window: int = WINDOW, surge: int = SU
 
 
 def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The lines between each surge and its dive, leaving out stretches that are slight beside the largest."""
-    lines = _spaced_out(_without_menus(page_lines(html)), window)
-    # Link text does not count. If the page marks where its article is, text elsewhere does not either.
-    marked = any(line and line.article and not _is_link(line) for line in lines)
-    lengths = [len(line.text) - line.linked_chars if line and (line.article or not marked) else 0 for line in lines]
-    stretches = [(sum(lengths[stretch]), stretch) for stretch in surges_and_dives(lengths, window, surge)]
-    least = RIVAL_SHARE * max((weight for weight, _ in stretches), default=0)
-    return "\n".join(line.text for weight, stretch in stretches if weight >= least for line in lines[stretch] if line)
+    lines = list(_without_menus(page_lines(html)))
+    if not lines:
+        return ""
+    level = min(surge, SURGE_SHARE * max(block_sums([_length(line) for line in _spaced_out(lines, window)], window)))
+    titled = {line.box for line in lines if line.heading == "h1" and line.box}
+    core = max(_stretches(lines, window, DIVE_SHARE * level), key=lambda stretch: _likelihood(stretch, titled))
+    peak = max(core.lines, key=_length)
+
+    if frame := _frame(peak, lines):
+        rivals = [line for line in lines if line in frame or not peak.landmark or _is_in_article(line)]
+        stretches = _stretches(rivals, window, DIVE_SHARE * level, frame)
+        kept = [line for part in stretches if part.lines[0] in frame or part.height >= surge for line in part.lines]
+    else:
+        surging = [part for part in _stretches(lines, window, DIVE_SHARE * level) if part.height >= level]
+        kept = _from_first_to_last([line for part in (core, *surging) for line in part.lines], peak, lines)
+    return "\n".join(line.text for line in _without_slight_doubts(kept, peak, DIVE_SHARE * level))
+
+
+def block_sums(lengths: Sequence[float], window: int) -> list[float]:
+    """The sum over every window that holds a line. Block ``i`` is the one that ends at line ``i``."""
+    totals = [0] * window + list(accumulate([*lengths, *[0] * (window - 1)]))
+    return [through - before for before, through in zip(totals, totals[window:])]
 
 
-def surges_and_dives(lengths: Sequence[int], window: int, surge: int) -> Iterator[slice]:
-    """The lines under each rise of the window sums that reaches ``surge``, from its foot to its dive.
+def between_dives(lengths: Sequence[float], window: int, dive: float) -> Iterator[slice]:
+    """The runs of lines that dives separate. A dive is a blank line in a block that sums to at most ``dive``."""
+    blocks, start = block_sums(lengths, window), 0
+    dives = (not length and min(blocks[place : place + window]) <= dive for place, length in enumerate(lengths))
+    for is_dive, run in groupby(dives):
+        stop = start + len(list(run))
+        if not is_dive and any(lengths[start:stop]):
+            yield slice(start, stop)
+        start = stop
+
+
+def _stretches(lines: list[Line], window: int, dive: float, frame: Box | None = None) -> list[Stretch]:
+    spaced = _spaced_out(lines, window, frame)
+    lengths = list(map(_length, spaced))
+    return [
+        Stretch(list(filter(None, spaced[run])), max(block_sums(lengths[run], window)))
+        for run in between_dives(lengths, window, dive)
+    ]
+
+
+def _spaced_out(lines: list[Line], window: int, frame: Box | None = None) -> list[Line | None]:
+    """The lines with ``None`` for blank ones: a full window of them at the frame's edges, and none inside it."""
+    spaced: list[Line | None] = []
+    was_inside = False
+    for line in lines:
+        inside = frame is not None and line in frame
+        gap = window if inside != was_inside else 0 if inside else min(line.gap * (window - 1), window)
+        spaced += [*[None] * gap, line]
+        was_inside = inside
+    return spaced
+
+
+def _length(line: Line | None) -> float:
+    """Link text does not count, but only a blank line has no length at all."""
+    if line is None:
+        return 0
+    return max(len(line.text) - line.linked_chars, 1) * (DOUBTFUL_WEIGHT if line.doubt else 1)
 
-    On a page that never gets so high, the highest rise counts.
-    """
-    totals = [0] * window + list(accumulate([*lengths, *[0] * (window - 1)]))
-    # Block i is the window that ends at line i.
-    blocks = [through - before for before, through in zip(totals, totals[window:])]
-    height = min(surge, max(blocks, default=0))
-    start = taken = 0
-    for is_rise, run in groupby(blocks, key=bool):
-        sums = list(run)
-        dive = start + len(sums)
-        if is_rise and max(sums) >= height:
-            yield slice(max(start - window + 1, taken), dive)
-            taken = dive
-        start = dive
+
+def _likelihood(stretch: Stretch, titled: set[Box]) -> tuple[bool, float]:
+    """Orders stretches by how likely each is the core. A title within a landmark settles it."""
+    in_landmark = any(line.landmark for line in stretch.lines)
+    has_title = any(line.box in titled for line in stretch.lines)
+    weight = sum(map(_length, stretch.lines)) * LANDMARK_WEIGHT**in_landmark * TITLED_WEIGHT**has_title
+    return in_landmark and has_title, weight
+
+
+def _frame(peak: Line, lines: list[Line]) -> Box | None:
+    """The landmark around the longest line of the core, or the container that it shares with its title if wider."""
+    title = _title(peak, lines)
+    if title and title.box and (title.landmark or not peak.landmark) and title not in (peak.landmark or ()):
+        return title.box
+    return peak.landmark
+
+
+def _title(peak: Line, lines: list[Line]) -> Line | None:
+    """The last top-level heading up to ``peak`` whose container also holds that line."""
+    titles = (line for line in reversed(lines) if line.heading == "h1" and line.number <= peak.number)
+    return next((title for title in titles if not title.box or peak in title.box), None)
+
+
+def _from_first_to_last(surging: list[Line], peak: Line, lines: list[Line]) -> list[Line]:
+    """All lines from the first surge, or from the title or heading that leads up to it, to the last dive."""
+    ends = [line.number for line in (*surging, _title(peak, lines)) if line and (line.heading or not _is_link(line))]
+    if not ends:
+        return []
+    first, last = (bisect_left(lines, end, key=lambda line: line.number) for end in (min(ends), max(ends)))
+    if first and lines[first - 1].heading and not lines[first].heading:
+        first -= 1
+    return lines[first : last + 1]
+
+
+def _without_slight_doubts(lines: list[Line], peak: Line, least: float) -> Iterator[Line]:
+    """An element with a doubtful name stays if it reads like a section: it has a heading, or enough text."""
+    for doubt, run in groupby(lines, key=lambda line: line.doubt):
+        own = list(run)
+        if doubt in (None, peak.doubt) or own[0].heading or sum(map(_length, own)) >= DOUBTFUL_WEIGHT * least:
+            yield from own
+
+
+def _is_in_article(line: Line) -> bool:
+    return line.landmark is not None and line.landmark.tag == "article"
 
 
 def _is_link(line: Line) -> bool:
@@ -79,14 +178,3 @@ def _without_menus(lines: list[Line]) -> Iterator[Line]:
         else:
             yield from (first._replace(gap=first.gap + blanked), *rest)
             blanked = 0
-
-
-def _spaced_out(lines: Iterator[Line], window: int) -> list[Line | None]:
-    """The lines with ``None`` for blank ones: a full window of them at an article's edge, and fewer inside it."""
-    spaced: list[Line | None] = []
-    article = 0
-    for line in lines:
-        gap = window if line.article != article else min(line.gap, window - 1 if article else window)
-        spaced += [*[None] * gap, line]
-        article = line.article
-    return spaced

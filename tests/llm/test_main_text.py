@@ -5,10 +5,14 @@ import random
 import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from ledgerlight.llm import main_text as main_text_module
 from ledgerlight.llm.jobs import page_texts
-from ledgerlight.llm.main_text import extract_main_text, main_text, surges_and_dives
+from ledgerlight.llm.main_text import between_dives, block_sums, extract_main_text, main_text
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.sources.tables import Tables
 from tests.helpers import bag, column
@@ -18,6 +22,7 @@ FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE = f"Title\n{FIRST}\nYes.\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Another page of this site</a>" * 8 + "</ul>"
+SKIP = "<a href=#content>Skip to content</a>"
 
 LAYOUTS = {
     "landmarks": f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>",
@@ -32,14 +37,71 @@ LAYOUTS = {
     "page in a form": f"<form><nav>{OTHER}</nav><div>{BODY}</div><button>Send</button></form>",
     "own header": f"<article>{BODY.replace('<h1>Title</h1>', '<header><h1>Title</h1>By A. Writer</header>')}",
     "hidden": f"<title>{OTHER}</title><script>x='</p>{OTHER}'</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}",
+    "sidebar wrapper": f"{SKIP}<div class=content-sidebar-wrap><main>{BODY}</main><aside>{OTHER}</aside></div>",
+    "unmarked wrapper": f"{SKIP}<div class=content-sidebar-wrap>{BODY}<div class=sidebar>{OTHER}</div></div>",
+    "form beside a link": f"{SKIP}<form><div>{BODY}</div></form><div>All rights reserved</div>",
+    "topic in a name": f"<article class='post topic-social-policy'>{BODY}</article><div>All rights reserved</div>",
+    "article as a widget": f"<div>Welcome</div><div class=widget>{BODY}</div><div class=widget>{OTHER}</div>",
+    "advert first": f"<article><div class=ad-leaderboard>Buy this</div>{BODY}</article>",
+    "bare page": f"{SKIP}{BODY}<div>All rights reserved by the owner of this site</div>",
 }
+LONG = f"<p>{OTHER}</p>" * 20
+# Articles of which nothing may be lost. Each is tried with furniture around it.
+UNEVEN = {
+    "lead before an advert": f"<div class=post><h1>Title</h1><p>{FIRST}</p><div><div class=ad></div></div>{LONG}</div>",
+    "short conclusion": f"<div><section><h1>Title</h1>{LONG}</section><section><h2>End</h2><p>So.</p></section></div>",
+    "wrapped paragraphs": f"<div><h1>Title</h1><div><p>Well.</p></div><div>{LONG}</div><div><p>So.</p></div></div>",
+    "no title": f"<div><div><p>{FIRST}</p></div><div><p>Yes.</p></div><div>{LONG}</div><div>{SECOND}</div></div>",
+    "lead outside": f"<main><h1>Title</h1><p>{FIRST}</p><article>{LONG}</article></main>",
+    "lead in the header": f"<article><header><h1>Title</h1><p>{FIRST}</p></header>{LONG}</article>",
+    "related work": f"<article>{BODY}<section id=related-work><h2>Earlier</h2><p>Little.</p></section></article>",
+    "code": f"<article>{BODY}<pre><span class=hljs-comment># a</span></pre><pre><i class=comment>b</i></pre></article>",
+}
+
+
+def blocks_of(markup):
+    return "\n".join(" ".join(html.unescape(block).split()) for block in re.split("<[^>]+>", markup) if block.strip())
+
+
+def share_right_without_marks(data_dir, title_tag):
+    """Of the sample pages with all their landmarks turned into nameless ``div`` elements."""
+    right = [
+        main_text(re.sub(r"<(/?)(?:article|div|footer|nav)\b[^>]*>", r"<\1div>", page.replace("h1>", f"{title_tag}>")))
+        == blocks_of(re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        for page in pq.read_table(f"{data_dir}/pages.parquet")["html"].to_pylist()
+    ]
+    return sum(right) / len(right)
+
+
+def test_a_dive_is_a_low_block_at_a_blank_line():
+    lengths = [9, 0, 0, 0, 5, 60, 0, 0, 70, 30, 2, 1, 1, 0, 0, 0, 20, 0, 0, 90]
+    assert [sum(lengths[run]) for run in between_dives(lengths, 3, 0)] == [9, 169, 110]
+    assert [sum(lengths[run]) for run in between_dives(lengths, 3, 40)] == [9, 169, 20, 90]
+    assert not list(between_dives([0, 0], 3, 40))
+
+
+@given(st.lists(st.sampled_from([0, 0, 1, 5, 30])), st.integers(1, 4), st.integers(0, 30))
+def test_blocks_and_dives_equal_a_plain_look_at_every_window(lengths, window, dive):
+    windows = [range(max(end - window, 0), min(end, len(lengths))) for end in range(1, len(lengths) + window)]
+    sums = [sum(lengths[place] for place in places) for places in windows]
+    assert block_sums(lengths, window) == sums
+    dives = {place for places, total in zip(windows, sums) if total <= dive for place in places if not lengths[place]}
+    marks = "".join("|" if place in dives else "x" if length else " " for place, length in enumerate(lengths))
+    expected = [run.span() for run in re.finditer("[^|]+", marks) if "x" in run[0]]
+    assert [(run.start, run.stop) for run in between_dives(lengths, window, dive)] == expected
+
+
+def test_the_line_blocks_alone_find_the_articles_of_unmarked_pages(large_dir, monkeypatch):
+    assert share_right_without_marks(large_dir, "h1") >= 0.99
+    assert share_right_without_marks(large_dir, "p") >= 0.97
+    monkeypatch.setattr(main_text_module, "between_dives", lambda lengths, window, dive: [slice(None)])
+    assert share_right_without_marks(large_dir, "p") == 0
 
 
-def test_a_stretch_runs_from_the_foot_of_a_surge_to_its_dive():
-    lengths = [9, 0, 0, 0, 5, 60, 0, 0, 70, 30, 2, 0, 0, 0, 20, 0, 0, 0, 90]
-    assert [sum(lengths[stretch]) for stretch in surges_and_dives(lengths, 3, 80)] == [167, 90]
-    assert [sum(lengths[stretch]) for stretch in surges_and_dives(lengths, 3, 500)] == [167]
-    assert not list(surges_and_dives([0, 0], 3, 80))
+@pytest.mark.parametrize("layout", UNEVEN)
+def test_no_part_of_an_uneven_article_is_lost(layout):
+    page = f"<div>{LINKS}</div><div>Read us daily</div>{UNEVEN[layout]}<div>All rights reserved</div>"
+    assert main_text(page) == blocks_of(UNEVEN[layout])
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -90,8 +152,7 @@ def test_hostile_pages_do_not_take_quadratic_time(page):
 def test_sample_pages_give_their_articles(spark, medium_dir):
     expected = []
     for page in Tables(spark, medium_dir)["pages"].collect():
-        blocks = re.split("<[^>]+>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = blocks_of(re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         expected.append((page.page_id, page.url, text, len(text)))
     assert bag(page_texts(spark, medium_dir)) == bag(expected)
 
