@@ -2,8 +2,10 @@
 
 Long words are normal in German, and symbols in a source about programming. So instead of fixed cutoffs,
 each rule's limits are fences around the quartiles of the document's own group, read from mergeable
-sketches of all documents. Unlike a percentile cut, a fence takes nothing from a clean group. A group too
-small for reliable quartiles uses the merged sketches of its language, or of the whole corpus.
+sketches of all documents. Unlike a percentile cut, a fence takes nothing from a clean group. Where most
+documents have the same value, such as no duplicate line, the quartiles coincide, and the fences take their
+distance from the tails instead. Each group's sketch is blended with that of its language, and that with the
+corpus's, so a small group leans on them and a large one hardly at all.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.quantiles import quantiles, sketch
+from ledgerlight.llm.quantiles import blend, quantiles, sketch
 from ledgerlight.llm.support import arrays
 from ledgerlight.llm.support.batches import annotate
 from ledgerlight.llm.support.rows import row_identity, take_rows
@@ -26,24 +28,32 @@ from ledgerlight.sources.scratch import pin
 
 
 class Rule(NamedTuple):
-    """``value`` is SQL over the measures. ``least_spread`` keeps the fences apart where nearly all values are equal."""
+    """A limit on how much of ``count`` there is ``per`` unit, both SQL over the measures.
+
+    The spread of a group is its interquartile range, or ``tail_share`` of the range between its tails if that is more.
+    The share is small where the tail is the junk to be caught, and large where sound documents form a long one.
+    """
 
     name: str
-    value: str
-    least_spread: float
+    count: str
+    per: str
+    tail_share: float
     two_sided: bool = False
 
 
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", 0.5, two_sided=True),
-    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", 0.06),
-    Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.15),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.15),
+    Rule("word_length", "word_chars", "n_words", 0.1, two_sided=True),
+    Rule("symbols", "n_symbols", "n_words", 0.01),
+    Rule("capitals", "n_capitals", "word_chars", 0.3),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.5),
+    Rule("repeated_words", "n_repeat_words", "n_words", 1.0),
 )
 GROUP = ("lang", "source")
 FENCE = 3.0
-LEAST_GROUP = 30
+QUANTILES = {"low_tail": 0.01, "lower": 0.25, "upper": 0.75, "high_tail": 0.99}
+PRIOR_DOCUMENTS = 30
+# A count is uncertain by about its square root, and breaks a limit only by more than this many of those.
+NOISE = 2.0
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
@@ -56,16 +66,17 @@ def filter_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, fence: float
 
 
 def judge(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE, least_group: int = LEAST_GROUP
+    docs: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE, prior: int = PRIOR_DOCUMENTS
 ) -> DataFrame:
     """For each row of ``docs``: what ``measure`` gives, the ``failed_rules``, and whether it is ``kept``.
 
-    A document is kept if it passes the base test and lies within ``fence`` interquartile ranges of its
-    group's quartiles for every rule; a value on a fence passes. A null language or source is a group like
-    any other. Repeated rows all count towards the quartiles and get the same verdict.
+    A document is kept if it passes the base test and, for every rule, lies within ``fence`` spreads of its
+    group's quartiles, give or take the noise of its own count; a value on a fence passes. A null language or
+    source is a group like any other. Repeated rows all count towards the quartiles and get the same verdict.
+    An empty table gives no rows.
     """
     measured = pin(measure(docs))
-    return apply_limits(measured, limits(pin(sketch_rules(measured, rules)), rules, fence, least_group), rules)
+    return apply_limits(measured, limits(pin(sketch_rules(measured, rules)), rules, fence, prior), rules)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -83,31 +94,27 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def sketch_rules(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A sketch per group and ``rule``, of the documents that pass the base test. Unions of these are valid too."""
-    values = [F.expr(rule.value).cast("double").alias(rule.name) for rule in rules]
+    values = [F.try_divide(F.expr(rule.count), F.expr(rule.per)).cast("double").alias(rule.name) for rule in rules]
     by_rule = measured.where("NOT base_failed").select(*GROUP, *values).unpivot(list(GROUP), None, "rule", "value")
     return sketch(by_rule, [*GROUP, "rule"], "value")
 
 
 def limits(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE, least_group: int = LEAST_GROUP
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE, prior: int = PRIOR_DOCUMENTS
 ) -> DataFrame:
-    """Per group, ``limits``: a map from each rule's name to its ``low`` and ``high`` fence."""
-
-    def quartiles(depth: int) -> DataFrame:
-        keys = [*GROUP[:depth], "rule"]
-        found = quantiles(sketches, keys, {"lower": 0.25, "upper": 0.75})
-        reliable = F.col("values") >= (least_group if depth else 0)
-        return found.select(*keys, F.when(reliable, F.struct("lower", "upper")).alias(f"depth_{depth}"))
-
-    depths = range(len(GROUP), -1, -1)
-    groups = quartiles(depths[0])
-    for depth in depths[1:]:
-        groups = lookup_join(groups, quartiles(depth), [*GROUP[:depth], "rule"], nulls_match=True)
-    own = F.coalesce(*(f"depth_{depth}" for depth in depths))
-    least_spread = F.create_map(*(F.lit(item) for rule in rules for item in (rule.name, rule.least_spread)))
-    reach = fence * F.greatest(own["upper"] - own["lower"], least_spread[F.col("rule")])
-    low = F.when(F.col("rule").isin([rule.name for rule in rules if rule.two_sided]), own["lower"] - reach)
-    fences = F.struct("rule", F.struct(low.alias("low"), (own["upper"] + reach).alias("high")))
+    """Per group, ``limits``: a map from each rule's name to its ``low`` and ``high`` fence.
+
+    The level above a group counts as ``prior`` more documents of it.
+    """
+    blended = sketches
+    for depth in range(len(GROUP)):
+        blended = blend(sketches, [*GROUP[: depth + 1], "rule"], blended, [*GROUP[:depth], "rule"], prior)
+    groups = quantiles(blended, [*GROUP, "rule"], QUANTILES)
+    low_tail, lower, upper, high_tail = map(F.col, QUANTILES)
+    tail_share = F.create_map(*(F.lit(item) for rule in rules for item in (rule.name, rule.tail_share)))
+    reach = fence * F.greatest(upper - lower, tail_share[F.col("rule")] * (high_tail - low_tail))
+    low = F.when(F.col("rule").isin([rule.name for rule in rules if rule.two_sided]), lower - reach)
+    fences = F.struct("rule", F.struct(low.alias("low"), (upper + reach).alias("high")))
     return groups.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(fences)).alias("limits"))
 
 
@@ -115,8 +122,9 @@ def apply_limits(measured: DataFrame, group_limits: DataFrame, rules: Sequence[R
     """Add ``failed_rules`` and ``kept``. In a group without limits, only the base test applies."""
     failures = []
     for rule in rules:
-        value, fences = F.expr(rule.value), F.try_element_at("limits", F.lit(rule.name))
-        failures.append(F.when((value < fences["low"]) | (value > fences["high"]), rule.name))
+        count, per, fences = F.expr(rule.count), F.expr(rule.per), F.try_element_at("limits", F.lit(rule.name))
+        excess = F.greatest(fences["low"] * per - count, count - fences["high"] * per)
+        failures.append(F.when(excess > NOISE * F.sqrt(count), rule.name))
     joined = lookup_join(measured, sized(group_limits), GROUP, "left", nulls_match=True)
     judged = joined.select(*measured.columns, F.array_compact(F.array(*failures)).alias("failed_rules"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))

@@ -10,12 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.joins import lookup_join
+
 RELATIVE_ERROR = 0.005
 GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 SMALLEST = 1e-6
+# A blend counts in these parts of a value, so that its sums stay exact.
+PARTS = 10**6
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -29,6 +33,18 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def blend(sketches: DataFrame, keys: Sequence[str], priors: DataFrame, shared: Sequence[str], weight: int) -> DataFrame:
+    """Each key's sketch, as if it had seen ``weight`` more values, distributed like the prior with its ``shared`` keys.
+
+    The more values a key has of its own, the less the prior matters, and there is no size at which that jumps.
+    """
+    own = merge(sketches, keys)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*shared))
+    borrowed = merge(priors, shared).withColumn("count", F.round(weight * PARTS * share).cast("long"))
+    lent = lookup_join(own.select(*keys).distinct(), borrowed, shared, nulls_match=True)
+    return own.withColumn("count", F.col("count") * PARTS).unionByName(lent)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """Per key, the number of ``values`` seen and a column for each of the ``wanted`` quantiles."""
     buckets = F.sort_array(F.collect_list(F.struct("bucket", "count")))

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerlight.llm import quality_rules
 from ledgerlight.llm.jobs import rule_verdicts
 from ledgerlight.llm.quality_rules import MEASURES, count_features, filter_by_rules, judge
 from ledgerlight.llm.quantiles import RELATIVE_ERROR, merge, quantiles, sketch
@@ -53,7 +54,46 @@ def test_limits_follow_the_group_and_small_groups_borrow_their_language(spark):
     rows += [(key, with_symbols(key), "de", f"site{key}") for key in range(240, 280)]
     rows += [(300, with_symbols(1), "en", "news"), (301, with_symbols(2), "en", "tiny"), (302, prose(3, 49))]
     dropped = judge(documents(spark, rows)).where("NOT kept").select("doc_id", "base_failed", "failed_rules")
-    assert bag(dropped) == bag([(300, False, ["symbols"]), (301, False, ["symbols"]), (302, True, [])])
+    expected = [(300, False, ["word_length", "symbols"]), (301, False, ["symbols"]), (302, True, [])]
+    assert bag(dropped) == bag(expected)
+
+
+def plain_limits(measured, group, rule):
+    """A group's fences from exact quantiles, in which each document weighs what the blends give it."""
+    same_language = measured.lang == group[0]
+    weights = np.ones(len(measured))
+    for own in (same_language, same_language & (measured.source == group[1])):
+        weights = own + quality_rules.PRIOR_DOCUMENTS * weights / weights.sum()
+    values, shares = measured[rule.count] / measured[rule.per], list(quality_rules.QUANTILES.values())
+    low_tail, lower, upper, high_tail = np.quantile(values, shares, method="inverted_cdf", weights=weights)
+    reach = 3 * max(upper - lower, rule.tail_share * (high_tail - low_tail))
+    error = RELATIVE_ERROR * (upper + 6 * max(upper, rule.tail_share * high_tail))
+    return lower - reach if rule.two_sided else -np.inf, upper + reach, error
+
+
+def test_verdicts_equal_those_from_exact_quantiles_within_the_sketches_error(spark, large_dir):
+    judged = judge(Tables(spark, large_dir)["documents"]).where("NOT base_failed").toPandas()
+    highs, undecided = {rule.name: set() for rule in quality_rules.RULES}, 0
+    for group, rows in judged.groupby(["lang", "source"]):
+        surely_out = maybe_out = np.zeros(len(rows), bool)
+        for rule in quality_rules.RULES:
+            (low, high, error), count, per = plain_limits(judged, group, rule), rows[rule.count], rows[rule.per]
+            excess = np.maximum(low * per - count, count - high * per) - 2 * np.sqrt(count)
+            surely_out, maybe_out = surely_out | (excess > error * per), maybe_out | (excess > -error * per)
+            highs[rule.name].add(high)
+        assert not (rows.kept & surely_out).any() and (rows.kept | maybe_out).all()
+        undecided += (maybe_out & ~surely_out).sum()
+    assert undecided < len(judged) / 200 and min(map(len, highs.values())) >= 10
+
+
+def test_limits_move_smoothly_as_a_group_grows(spark):
+    chance = np.random.default_rng(2)
+    usual, own = chance.normal(5, 0.2, 20_000).tolist(), chance.normal(5.3, 0.2, 45).tolist()
+    rows = [("web", value) for value in usual] + [(str(size), value) for size in range(15, 45) for value in own[:size]]
+    values = literal_frame(spark, rows, "source string, value double").selectExpr("*", "'en' lang", "'capitals' rule")
+    found = quality_rules.limits(sketch(values, ["lang", "source", "rule"], "value")).orderBy("source").collect()
+    *growing, large = (row.limits["capitals"].high for row in found)
+    assert np.abs(np.diff(growing)).max() < 0.25 and min(growing) > large + 0.1
 
 
 def test_sample_junk_goes_and_clean_documents_stay(spark, large_dir):
