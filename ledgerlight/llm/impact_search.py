@@ -1,13 +1,13 @@
 """Exact top-k inner-product search over an impact-ordered index, a score at a time.
 
 A posting is one non-zero component of one row. Its size is quantised to an impact, and the postings of a
-dimension with the same impact form a segment. Queries add up the segments from the highest impact down.
-By the Cauchy-Schwarz inequality, what a row can still gain or lose is at most the length of the query
-times the length of the row's unread remainder. A query stops once that proves all but a few rows to be
-outside its top k, and those few are scored exactly.
+dimension with the same impact form a segment. Queries add up the segments from the highest impact down, and pass
+over those of dimensions in which they are zero. By the Cauchy-Schwarz inequality, what a row can still gain or lose
+is at most the length of the query times the length of the row's unread remainder. Rows that this rules out for all
+running queries are dropped. A query stops once all but a few rows are ruled out, and those few are scored exactly.
 
-The index is cut into shards and the queries into blocks, so a task's memory does not depend on the
-number of either.
+The index is cut into shards, which are searched in waves. A query that has a floor from the first wave does not
+even start on a shard whose longest row could not reach it.
 """
 
 from __future__ import annotations
@@ -19,53 +19,68 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.support import arrays
-from ledgerlight.llm.support.batches import ship_library
-from ledgerlight.operators.ranking import top_per_key
+from ledgerlight.llm.support.waves import HITS, mark_shards, search_in_waves
 from ledgerlight.sources.scratch import Scratch, pin
+from ledgerlight.sources.shipping import ship_library
 
 SHARD_ROWS, BLOCK_ROWS = 8192, 4096
 GROUP_COMPONENTS = 1 << 20
 ACCUMULATORS = 1 << 20
 LEVELS, LEVEL_RATIO = 16, 0.78
 RESCORED_PER_RESULT = 16
-# Below this squared length, no inner product of two vectors overflows 64 bits.
-LARGEST_SQUARE = 9.2e18
+LONG_LIMIT = 2**63
 
 
 class ImpactIndex(NamedTuple):
-    """``rows`` holds one ``shard`` number, below ``shards``, and its ``postings`` per row."""
+    """``rows`` has the ``postings`` of each of the ``shards``."""
 
     rows: DataFrame
     shards: int
 
 
+class Members(NamedTuple):
+    """The (``query``, ``row``) pairs that may be in the top k, and how many ``postings`` were added to find them."""
+
+    query: np.ndarray
+    row: np.ndarray
+    postings: int
+
+
 def quantise(vectors: DataFrame, scale: float, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """``vec_id`` and an integer ``vector`` of ``floor(scale * x)`` for each component.
 
-    Left out are rows whose id or vector is null, whose vector holds a null or non-finite component,
-    or whose scores would not fit 64 bits.
+    Left out are rows whose id or vector is null, or whose vector holds a null or non-finite component.
+    A component that does not fit 64 bits is an error that names its row.
     """
+    is_finite = F.forall(column, lambda x: F.abs(x.cast("double")) < float("inf"))
+    too_large = F.raise_error(F.concat(F.lit("A component does not fit 64 bits in vector "), F.col(key).cast("string")))
     scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    # The sum is null, infinite or not a number for every kind of unusable vector.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col(key).isNotNull() & (square < LARGEST_SQUARE))
-    floored = F.transform(scaled, lambda x: F.floor(x))
+    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < float(LONG_LIMIT), F.floor(x)).otherwise(too_large))
+    usable = vectors.where(F.col(key).isNotNull() & is_finite)
     return usable.select(F.col(key).cast("long").alias("vec_id"), floored.alias("vector"))
 
 
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> ImpactIndex:
-    """Index every row of integer vectors, as ``quantise`` gives them. The index can be searched many times."""
+    """Index every row of integer vectors, as ``quantise`` gives them. The index can be searched many times.
+
+    A shard has about ``shard_rows`` rows, or fewer if vectors are wide. Equal rows are spread out too.
+    """
     ship_library(vectors.sparkSession)
-    dealt, shards = _deal(vectors, shard_rows, "shard")
+    numbered = vectors.select("vec_id", "vector", F.xxhash64(F.monotonically_increasing_id()).alias("lot"))
+    measure = F.array(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)))
+    pinned, (rows, width) = Scratch(vectors.sparkSession).pin_measured(numbered, measure)
+    shards = max(1, -(-rows // shard_rows), -(-rows * width // GROUP_COMPONENTS))
 
     def index(group: pa.Table) -> pa.Table:
-        return pa.table({"shard": group["shard"][:1], "postings": [_to_bytes(Shard.of(*_matrix(group)))]})
+        group = group.sort_by("vec_id")
+        return pa.table({"postings": [Shard.of(group["vec_id"].to_numpy(), _matrix(group["vector"])).to_bytes()]})
 
-    return ImpactIndex(pin(dealt.groupBy("shard").applyInArrow(index, "shard long, postings binary")), shards)
+    dealt = pinned.withColumn("lot", F.pmod("lot", F.lit(shards))).groupBy("lot")
+    return ImpactIndex(pin(mark_shards(dealt.applyInArrow(index, "postings binary"))), shards)
 
 
 def search(
@@ -75,143 +90,177 @@ def search(
 
     Ties go to the smaller ``vec_id``. With ``skip_own``, rows with the query's id are no candidates. A
     shorter vector counts as padded with zeros. Repeated rows of the index each take a rank; of queries
-    that share an id, only the least vector is asked. An empty index gives no rows.
+    that share an id, only the least vector is asked. An empty index gives no rows. Vectors may be of any
+    length, but it is an error if a score that belongs in the result does not fit 64 bits.
     """
-    dealt, blocks = _deal(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), block_rows, "block")
-
-    def gather(group: pa.Table) -> pa.Table:
-        return pa.table({"block": group["block"][:1], "queries": [_to_bytes(_matrix(group))]})
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for postings, block in zip(batch["postings"], batch["queries"]):
-                shard, (ids, vectors) = Shard(*_from_bytes(postings.as_py())), _from_bytes(block.as_py())
-                at_once = max(1, ACCUMULATORS // len(shard.ids))
-                for start in range(0, len(ids), at_once):
-                    hits = shard.top(ids[start : start + at_once], vectors[start : start + at_once], k, skip_own)
-                    yield pa.record_batch(list(hits), names=["query_id", "vec_id", "score"])
+    def answer(stored: pa.RecordBatch, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        shard = Shard.from_bytes(stored["postings"][0].as_py())
+        at_once = max(1, ACCUMULATORS // max(shard.vectors.shape))
+        for start in range(0, len(block), at_once):
+            part = block[start : start + at_once]
+            floors = part["floor"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+            hits = shard.top(part["query_id"].to_numpy(), _matrix(part["vector"]), k, skip_own, floors)
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in hits], names=HITS)
 
-    asked = dealt.groupBy("block").applyInArrow(gather, "block long, queries binary")
-    meetings = index.rows.withColumn("block", _each_below(blocks)).join(
-        asked.withColumn("shard", _each_below(index.shards)).hint("merge"), ["shard", "block"]
-    )
-    hits = meetings.mapInArrow(answer, "query_id long, vec_id long, score long")
-    ranked = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    asked = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    load = F.greatest(F.lit(1 / block_rows), F.size("vector") / GROUP_COMPONENTS)
+    hits = search_in_waves(index.rows, index.shards, asked, load, answer, k)
+    score = "coalesce(score, raise_error('A score does not fit 64 bits for query ' || query_id)) AS score"
+    return hits.selectExpr("query_id", "rank", "key AS vec_id", score)
 
 
 class Shard(NamedTuple):
-    """Postings in order of level, highest impact first, and then of dimension. Rows are in order of id.
+    """Rows in order of id, and their postings in segments, ordered by level with the highest impacts first.
 
-    ``cells`` holds each posting's dimension and row as one number. ``unread[level]`` is, for each row,
-    the length of what its postings up to that level leave unexplained, rounding included.
+    Segment ``s`` adds ``impacts[s]``, with its sign, in ``dimensions[s]`` to the ``rows`` between its
+    ``segment_bounds``. ``unread[level]`` is, for each row, the length of what its postings up to that level
+    leave unexplained, rounding included. Impacts and lengths are in multiples of the largest component, ``unit``.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
-    impacts: np.ndarray
+    unit: np.ndarray
+    lengths: np.ndarray
     level_bounds: np.ndarray
-    cells: np.ndarray
-    signs: np.ndarray
+    dimensions: np.ndarray
+    impacts: np.ndarray
+    segment_bounds: np.ndarray
+    rows: np.ndarray
     unread: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Shard:
-        values = vectors.T.astype(np.float64).ravel()
-        cells = np.flatnonzero(values)
-        sizes = np.abs(values[cells])
-        largest = sizes.max(initial=1)
-        impacts = largest * LEVEL_RATIO ** (np.arange(LEVELS) + 0.5)
-        levels = np.minimum(np.log(sizes / largest) / np.log(LEVEL_RATIO), LEVELS - 1).astype(np.int64)
+        row, dimension = np.nonzero(vectors)
+        values = vectors[row, dimension].astype(np.float64)
+        unit = np.abs(values).max(initial=1)
+        values /= unit
+        level = np.minimum(np.log(np.abs(values)) / np.log(LEVEL_RATIO), LEVELS - 1).astype(np.int64)
+        impact = np.copysign(LEVEL_RATIO ** (level + 0.5), values)
 
         def by_level_and_row(squares: np.ndarray) -> np.ndarray:
-            sums = np.bincount(levels * len(ids) + cells % len(ids), squares, (LEVELS + 1) * len(ids))
-            return sums.reshape(-1, len(ids))
-
-        rounded_off = by_level_and_row((sizes - impacts[levels]) ** 2).cumsum(0)[:-1]
-        still_to_come = by_level_and_row(sizes**2)[::-1].cumsum(0)[::-1][1:]
-        cells = cells[np.argsort(levels.astype(np.int8), kind="stable")]
-        level_bounds = arrays.bounds_of(np.bincount(levels, minlength=LEVELS))
-        signs = np.sign(values[cells]).astype(np.int8)
-        return cls(ids, vectors, impacts, level_bounds, _narrow(cells), signs, np.sqrt(rounded_off + still_to_come))
-
-    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> tuple[np.ndarray, ...]:
-        """The query id, row id and exact score of each query's best ``k`` rows of this shard."""
+            return np.bincount(level * len(ids) + row, squares, (LEVELS + 1) * len(ids)).reshape(-1, len(ids))
+
+        rounded_off = by_level_and_row((values - impact) ** 2).cumsum(0)[:-1]
+        to_come = by_level_and_row(values**2)[::-1].cumsum(0)[::-1]
+        lengths, unread = np.sqrt(to_come[0]), np.sqrt(rounded_off + to_come[1:])
+        # Several times what a row's sum in single precision can be off by.
+        slack = 4 * np.finfo(np.float32).eps * (np.bincount(row, minlength=len(ids)) + 8) * (lengths + unread[-1])
+
+        segment = (level * vectors.shape[1] + dimension) * 2 + (values < 0)
+        order = np.argsort(segment, kind="stable")
+        starts = np.flatnonzero(arrays.run_starts(segment[order]))
+        first = order[starts]
+        segments = dimension[first], impact[first], np.append(starts, len(order)), _narrow(row[order])
+        level_bounds = np.searchsorted(level[first], np.arange(LEVELS + 1))
+        return cls(ids, vectors, unit, lengths + slack, level_bounds, *segments, (unread + slack).astype(np.float32))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Shard:
+        return cls(*np.load(io.BytesIO(stored)).values())
+
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, *self)
+        return buffer.getvalue()
+
+    def top(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, ...]:
+        """The query id, row id and exact score of each query's best ``k`` rows here, as far as they reach its floor.
+
+        A score below the range of 64 bits is ``None``, as other shards may yet outrank it. One above it is an error.
+        """
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width].astype(np.int64), ((0, 0), (0, max(0, width - queries.shape[1]))))
-        allowed = (query_ids[:, None] != self.ids) | (not skip_own)
-        query, row = self.possible_members(queries.astype(np.float64), allowed, k)
-        scores = np.empty(len(row), np.int64)
-        at_once = max(1, ACCUMULATORS // max(width, 1))
-        for start in range(0, len(row), at_once):
-            part = slice(start, start + at_once)
-            scores[part] = (queries[query[part]] * self.vectors[row[part]]).sum(1)
+        allowed = (self.ids[:, None] != query_ids) | (not skip_own)
+        query, row, _ = self.possible_members(queries.astype(np.float64), allowed, k, floors)
+        scores = self._exact_scores(queries, query, row)
         best = np.lexsort((row, -scores, query))[arrays.ranges(0, np.bincount(query)) < k]
-        return query_ids[query[best]], self.ids[row[best]], scores[best]
-
-    def possible_members(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, row) pairs that are not proven to lie outside the top ``k``."""
-        running = np.arange(len(queries))
-        accumulators = np.where(allowed, 0.0, -np.inf)
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        # Far more than floating-point sums can be off by.
-        slack = 1e-9 * self.impacts[0] * queries.shape[1]
-        kth = max(len(self.ids) - k, 0)
-        found = []
-        for level, impact in enumerate(self.impacts):
-            postings = slice(*self.level_bounds[level : level + 2])
-            segments = np.zeros(self.vectors.shape[::-1])
-            segments.put(self.cells[postings], impact * self.signs[postings])
-            accumulators += queries[running] @ segments
-
-            # Any k rows' true scores bound the k-th best from below, and the leaders' do so best.
-            leaders = np.argpartition(accumulators, kth, axis=1)[:, kth:]
-            led = np.einsum("qd,qkd->qk", queries[running], self.vectors[leaders])
-            assured = np.where(np.take_along_axis(allowed, leaders, axis=1), led, -np.inf).min(1, keepdims=True)
-            possible = (accumulators + lengths[running] * (self.unread[level] + slack) >= assured) & allowed
-            proven = (possible.sum(1) <= RESCORED_PER_RESULT * k) | (postings.stop == len(self.cells))
-            if proven.any():
-                query, row = np.nonzero(possible[proven])
-                found.append((running[proven][query], row))
-                running, accumulators, allowed = running[~proven], accumulators[~proven], allowed[~proven]
+        query_id, scores = query_ids[query[best]], scores[best]
+        if scores.dtype == object:
+            if len(overflowing := query_id[scores >= LONG_LIMIT]):
+                raise OverflowError(f"A score does not fit 64 bits for query {overflowing[0]}")
+            scores[scores < -LONG_LIMIT] = None
+        return query_id, self.ids[row[best]], scores
+
+    def possible_members(
+        self, queries: np.ndarray, allowed: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> Members:
+        """Read postings until each query has few rows left that are not ruled out. ``allowed`` is rows by queries."""
+        lengths = np.maximum(np.linalg.norm(queries, axis=1), 1)
+        directions, floors = queries / lengths[:, None], floors / (lengths * self.unit)
+        running = np.flatnonzero(floors <= self.lengths.max())
+        live, floors = np.arange(len(self.ids)), np.maximum(floors[running], np.finfo(np.float32).min)
+        accumulators = np.where(allowed.take(running, axis=1), np.float32(0), np.float32(-np.inf))
+        found, postings = [np.zeros((2, 0), np.int64)], 0
+        for level in range(LEVELS):
             if not len(running):
                 break
-        query, row = map(np.concatenate, zip(*found))
-        return query, row
-
-
-def _deal(vectors: DataFrame, group_rows: int, name: str) -> tuple[DataFrame, int]:
-    """Number groups of about ``group_rows`` rows, or fewer if vectors are wide. Equal rows are spread out too."""
-    numbered = vectors.select("vec_id", "vector", F.xxhash64(F.monotonically_increasing_id()).alias(name))
-    measure = F.array(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)))
-    pinned, (rows, width) = Scratch(vectors.sparkSession).pin_measured(numbered, measure)
-    groups = max(1, -(-rows // group_rows), -(-rows * width // GROUP_COMPONENTS))
-    return pinned.withColumn(name, F.pmod(name, F.lit(groups))), groups
-
-
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+            postings += self._add_level(accumulators, level, directions[running], live)
+            floors = np.maximum(floors, self._assured(accumulators, directions[running], live, k))
+            possible = accumulators + self.unread[level, live, None] >= floors.astype(np.float32)
+            is_last = self.level_bounds[level + 1] == len(self.impacts)
+            proven = (np.count_nonzero(possible, axis=0) <= RESCORED_PER_RESULT * k) | is_last
+            needed = possible.any(axis=1, where=~proven)
+            # Copying the accumulators costs about as much as a level, so rows are dropped only in bulk.
+            if proven.any() or 2 * np.count_nonzero(needed) < len(live):
+                row, query = np.nonzero(possible[:, proven])
+                found.append(np.stack([running[proven][query], live[row]]))
+                running, floors, live = running[~proven], floors[~proven], live[needed]
+                accumulators = accumulators[needed].compress(~proven, axis=1)
+        return Members(*np.concatenate(found, axis=1), postings)
+
+    def _add_level(self, accumulators: np.ndarray, level: int, directions: np.ndarray, live: np.ndarray) -> int:
+        """Add one level's postings of the ``live`` rows, and count them once for each query that they are added for."""
+        place = np.full(len(self.ids), -1)
+        place[live] = np.arange(len(live))
+        weights, postings = np.ascontiguousarray(directions.T, np.float32), 0
+        askers = np.count_nonzero(weights, axis=1)
+        segments = np.arange(*self.level_bounds[level : level + 2])
+        for segment in segments[askers[self.dimensions[segments]] > 0].tolist():
+            places = place[self.rows[self.segment_bounds[segment] : self.segment_bounds[segment + 1]]]
+            places, gains = places[places >= 0], float(self.impacts[segment]) * weights[self.dimensions[segment]]
+            # Picking out the queries that gain anything only pays if they are few.
+            if 8 * askers[self.dimensions[segment]] < len(gains):
+                asking = np.flatnonzero(gains)
+                accumulators[places[:, None], asking] += (gains := gains[asking])
+            else:
+                accumulators[places] += gains
+            postings += len(places) * len(gains)
+        return postings
+
+    def _assured(self, accumulators: np.ndarray, directions: np.ndarray, live: np.ndarray, k: int) -> np.ndarray:
+        """What each query's k-th best is sure to score: the k-th best true score among the leaders of some groups."""
+        groups = min(4 * k, len(live))
+        if groups < k:
+            return np.full(len(directions), -np.inf)
+        size = len(live) // groups
+        leaders = accumulators[: groups * size].reshape(groups, size, -1).argmax(1) + size * np.arange(groups)[:, None]
+        rows = live[leaders]
+        scores = np.einsum("qd,gqd->gq", directions, self.vectors[rows]) / self.unit - 1e-9 * self.lengths[rows]
+        scores[np.isneginf(np.take_along_axis(accumulators, leaders, axis=0))] = -np.inf
+        return np.sort(scores, axis=0)[-k]
+
+    def _exact_scores(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """In 64 bits where no sum can come near their limit, and otherwise as Python's integers."""
+        bound = np.linalg.norm(queries.astype(np.float64), axis=1)[query] * self.lengths[row] * self.unit
+        kind = np.int64 if bound.max(initial=0) < LONG_LIMIT / 2 else object
+        scores = np.empty(len(row), kind)
+        at_once = max(1, ACCUMULATORS // max(queries.shape[1], 1))
+        for start in range(0, len(row), at_once):
+            part = slice(start, start + at_once)
+            scores[part] = (queries[query[part]].astype(kind) * self.vectors[row[part]].astype(kind)).sum(1)
+        return scores
 
 
-def _matrix(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in order, and their vectors padded with zeros to one width."""
-    group = group.sort_by("vec_id")
-    sizes = pc.list_value_length(group["vector"]).to_numpy()
-    values = _narrow(pc.list_flatten(group["vector"]).to_numpy())
-    vectors = np.zeros((len(sizes), sizes.max()), values.dtype)
-    vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = values
-    return group["vec_id"].to_numpy(), vectors
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors padded with zeros to one width."""
+    sizes, values = pc.list_value_length(vectors).to_numpy(), _narrow(pc.list_flatten(vectors).to_numpy())
+    matrix = np.zeros((len(sizes), sizes.max()), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix
 
 
 def _narrow(integers: np.ndarray) -> np.ndarray:
-    return integers.astype(np.min_scalar_type(-int(np.abs(integers).max(initial=0)) - 1))
-
-
-def _to_bytes(parts: tuple[np.ndarray, ...]) -> bytes:
-    buffer = io.BytesIO()
-    np.savez(buffer, *parts)
-    return buffer.getvalue()
-
-
-def _from_bytes(stored: bytes) -> list[np.ndarray]:
-    return list(np.load(io.BytesIO(stored)).values())
+    return integers.astype(np.min_scalar_type(min(int(integers.min(initial=0)), ~int(integers.max(initial=0)))))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerlight.llm.impact_search import RESCORED_PER_RESULT, Shard, build_index, quantise, search
 from ledgerlight.llm.jobs import nearest_vectors
@@ -31,10 +32,31 @@ def test_a_shard_gives_the_exact_top_rows(spread, density):
 def test_queries_stop_early_and_rescore_few_rows():
     vectors = np.random.default_rng(0).normal(0, 32, (5000, 64)).astype(np.int64)
     shard = Shard.of(np.arange(5000), vectors)
-    # The last level's postings are made unreadable, so the search fails if it gets that far.
-    shard.cells[shard.level_bounds[-2] :] = vectors.size
-    query, _ = shard.possible_members(vectors[:50].astype(float), np.ones((50, 5000), bool), 5)
-    assert np.bincount(query).max() <= 5 * RESCORED_PER_RESULT
+    query, _, postings = shard.possible_members(vectors[:50].astype(float), np.ones((5000, 50), bool), 5)
+    assert np.bincount(query).max() <= 5 * RESCORED_PER_RESULT and postings < 0.8 * 50 * len(shard.rows)
+
+
+def test_sparse_queries_read_only_their_dimensions_and_a_high_floor_skips_the_shard():
+    chance = np.random.default_rng(1)
+    vectors = chance.integers(1, 99, (2000, 500)) * (chance.random((2000, 500)) < 0.02)
+    shard, allowed = Shard.of(np.arange(2000), vectors), np.ones((2000, 100), bool)
+    in_common = np.count_nonzero(vectors, axis=0) @ np.count_nonzero(vectors[:100], axis=0)
+    assert 0 < shard.possible_members(vectors[:100].astype(float), allowed, 5).postings <= in_common
+    query, _, postings = shard.possible_members(vectors[:100].astype(float), allowed, 5, floors=1e6)
+    assert len(query) == postings == 0
+
+
+def test_long_vectors_rank_and_only_a_true_overflow_is_an_error(spark):
+    def best(k, query, *others):
+        rows = literal_frame(spark, enumerate([query, *others]), "vec_id long, embedding array<double>")
+        vectors = quantise(rows, 256)
+        return search(build_index(vectors), vectors.where("vec_id = 0"), k).select("vec_id", "score").collect()
+
+    assert best(1, [1.0, 0.0], [3.0, 0.0], [2e7, 0.0]) == [(2, 256 * 256 * 20_000_000)]
+    assert best(1, [2e9, 2e9], [2e9, -2e9], [-2e9, -2e9]) == [(1, 0)]
+    for overflowing in ([2e9, 2e9], [-2e9, -2e9], [1e30]):
+        with pytest.raises(PySparkException, match="does not fit 64 bits"):
+            best(1, [2e9, 2e9], overflowing)
 
 
 def test_shards_and_blocks_with_ties_repeats_and_ragged_vectors_equal_brute_force(spark):
@@ -47,7 +69,7 @@ def test_shards_and_blocks_with_ties_repeats_and_ragged_vectors_equal_brute_forc
 
 
 def test_unusable_vectors_take_no_part_and_few_rows_give_few_ranks(spark):
-    unusable = [(None, [1.0]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [1e30])]
+    unusable = [(None, [1.0]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf])]
     rows = [(0, [0.5, -0.001]), (1, [-1.0, 0.999]), *unusable]
     embeddings = literal_frame(spark, rows, "vec_id long, embedding array<float>")
     vectors = quantise(with_clashes(embeddings), 256)
