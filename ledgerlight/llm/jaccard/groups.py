@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.jaccard.islands import find_islands, summarise
+from ledgerlight.llm.jaccard.islands import find_islands, first_holders, summarise
 from ledgerlight.llm.jaccard.metric_join import CAPACITY, MetricJoin
 from ledgerlight.llm.jaccard.shingles import ShingleSets
-from ledgerlight.llm.support.batches import annotate, clean_text, ship_library
+from ledgerlight.llm.support.batches import annotate, clean_text
 from ledgerlight.llm.support.rows import ROW_IDENTITY, row_identity, take_rows
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.sources.scratch import pin
+from ledgerlight.sources.shipping import ship_library
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -43,7 +44,8 @@ def jaccard_join(
 
     A null text, or one without words, is the empty set and links with nothing. Repeated rows link with each
     other. A row with a null id takes part, but names its group only if no row has an id. Only ``doc_id``
-    and ``text`` decide, and the other columns break ties for ``is_first``.
+    and ``text`` decide, and the other columns break ties for ``is_first``. Texts of any length count whole,
+    and an empty table gives no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word or more, and the threshold must be above 0 and at most 1.")
@@ -56,8 +58,9 @@ def jaccard_join(
     place = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_IDENTITY, "serial")
     equal = rows.dropna(subset="digest").groupBy("digest")
     sets = pin(equal.agg(F.count("*").alias("copies"), F.min(place).alias("first")))
-    on_islands = sets.withColumn("node", F.xxhash64("digest")).join(find_islands(rows), "node")
-    links = MetricJoin(exact, count_links, capacity).run(_with_shingles(on_islands, texts, width))
+    holders = first_holders(rows)
+    on_islands = sets.withColumn("node", F.xxhash64("digest")).join(find_islands(holders), "node")
+    links = MetricJoin(exact, count_links, capacity).run(_with_shingles(on_islands, texts, width), holders)
 
     grouped = sets.join(links, "digest", "left").where("copies > 1 OR component IS NOT NULL")
     grouped = grouped.withColumn("component", F.coalesce("component", "digest"))

@@ -30,6 +30,7 @@ from ledgerlight.llm.support.words import binaries, flat_bytes, number_values
 from ledgerlight.operators.frames import shuffle_tasks
 from ledgerlight.operators.graph import connected_components
 from ledgerlight.operators.joins import lookup_join
+from ledgerlight.sources.scratch import Scratch
 
 BATCH_BYTES = 6 * MEGABYTE
 TEXT_BYTES_PER_BUCKET = 8 * MEGABYTE
@@ -74,14 +75,40 @@ def summarise(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return answers.groupBy("batch").applyInArrow(conclude, from_arrow_schema(SUMMARY))
 
 
-def find_islands(summaries: DataFrame) -> DataFrame:
-    """The ``island`` of each set that shares a first shingle with another set. ``node`` is a hash of its digest."""
-    holders = summaries.select(F.xxhash64("digest").alias("node"), F.explode("first_shingles").alias("shingle"))
+def first_holders(summaries: DataFrame) -> DataFrame:
+    """Each set, as a hash of its digest called ``node``, beside each ``shingle`` among its shared first ones."""
+    return summaries.select(F.xxhash64("digest").alias("node"), F.explode("first_shingles").alias("shingle"))
+
+
+def find_islands(holders: DataFrame) -> DataFrame:
+    """The ``island`` of each ``node`` that shares a first shingle with another."""
     shared = holders.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
     neighbours = lookup_join(holders, shared.where("least < greatest"), ["shingle"])
     return connected_components(neighbours.selectExpr("node AS a", "least AS b")).toDF("node", "island")
 
 
+def regroup(members: DataFrame, holders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace regions that are only loosely connected, as by reused paragraphs, with many small ones.
+
+    The members of a region that hold one first shingle form a *circle*. Each home member moves to the new region of
+    its largest circle, and all members of its other circles follow as guests, so it still meets all its links.
+    """
+    member, circle = ["region", "digest"], ["region", "circle"]
+    held = members.select(*member, "home", F.xxhash64("digest").alias("node")).join(holders.distinct(), "node")
+    # Shingles with the same holders, such as those of one paragraph, make a single circle.
+    named = F.struct(F.count("*").alias("size"), F.bit_xor("node").alias("name")).alias("circle")
+    circles = held.groupBy("region", "shingle").agg(named).where("circle.size > 1")
+    held = scratch.pin(lookup_join(held, circles, ["region", "shingle"]).select(*member, "home", "circle").distinct())
+
+    homes = held.where("home").groupBy(*member).agg(F.max("circle").alias("host"))
+    invitations = held.join(homes, member).select(*circle, "host").distinct()
+    guests = lookup_join(held, invitations, circle).select(*member, "host", F.lit(False).alias("home"))
+    invited = guests.union(homes.withColumn("home", F.lit(True)))
+    placed = invited.groupBy(*member, "host").agg(F.max("home").alias("home"))
+    moved = lookup_join(placed, members.drop("home").hint("merge"), member)
+    return moved.withColumn("region", F.xxhash64("region", "host")).select(*members.columns)
+
+
 def _questions(number: int, batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     texts = batch["text"]
     sets = ShingleSets.joined([ShingleSets.of_texts(texts[chunk], width) for chunk in chunks(texts, MEGABYTE // 2)])

@@ -4,6 +4,8 @@ A region that fits a task is joined there. A larger one is split by pivots, roun
 pivots no longer shrink, such as a great crowd of near copies, is cut into rings by distance from its pivot.
 Two rings need no comparison if their radii add up to at most the link distance, for then all their members
 link, or if they differ by more than it, for then none do. The other rings meet in tiles that fit a task.
+Distances say nothing about a remainder of sets that are far from all pivots. It is regrouped by the rare shingles
+that its sets share, so that its cost follows the number of those neighbours, not the square of its size.
 
 Pairs never leave a task. It reports how many links each member has, and one member that it is connected to.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlight.llm.jaccard import regions
+from ledgerlight.llm.jaccard.islands import regroup
 from ledgerlight.llm.jaccard.shingles import ShingleSets
 from ledgerlight.llm.support.arrays import least_connected
 from ledgerlight.llm.support.words import number_values
@@ -42,37 +45,48 @@ class MetricJoin:
     """Finds all links among distinct sets whose Jaccard similarity is at least ``threshold``.
 
     Without ``count_links``, members that are already known to be connected are not compared. The components
-    are the same, and a crowd of near copies takes linear time.
+    are the same. That spares the inner rings of a crowd their tiles; the outer rings still take quadratic time.
     """
 
     def __init__(self, threshold: Fraction, count_links: bool, capacity: int = CAPACITY):
         self._threshold, self._count_links, self._capacity = threshold, count_links, capacity
         self._radius = float(1 - threshold)
 
-    def run(self, sets: DataFrame) -> DataFrame:
+    def run(self, sets: DataFrame, holders: DataFrame | None = None) -> DataFrame:
         """The ``component`` of each linked ``digest``, and ``n_links``: the ``copies`` of the sets that it links to.
 
         ``sets`` also has ``shingles``, and a ``region`` to start in. Links between regions are not looked for.
+        Without the ``holders`` of first shingles, a remainder that pivots do not shrink is compared in tiles.
         """
         with Scratch(sets.sparkSession) as scratch:
             load = F.expr(f"1 + octet_length(shingles) div {8 * SHINGLES_PER_MEMBER}")
-            start = {"load": load, "home": F.lit(True), "distance": F.lit(0.0), "parent_load": F.lit(None).cast("long")}
-            uncut, crowded, _ = self._sort_out(sets.withColumns(start), scratch)
+            uncut, crowded, _ = self._sort_out(_fresh(sets.withColumns({"load": load, "home": F.lit(True)})), scratch)
             # A region that was never cut knows its components. The parts of the others have to be put together.
             found = self._join(uncut).withColumnRenamed("anchor", "component")
             if crowded is not None:
-                reports = scratch.pin(self._join_crowded(crowded, scratch))
+                reports = scratch.pin(self._join_crowded(crowded, holders, scratch))
                 components = connected_components(reports.selectExpr("digest AS a", "anchor AS b"))
                 totals = reports.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
                 found = found.unionByName(totals.join(components.toDF("digest", "component"), "digest"))
             return pin(found)
 
-    def _join_crowded(self, crowded: DataFrame | None, scratch: Scratch) -> DataFrame:
+    def _join_crowded(self, crowded: DataFrame, holders: DataFrame | None, scratch: Scratch) -> DataFrame:
         parts, unsplittable = [], []
-        while crowded is not None:
-            fitting, crowded, stuck = self._sort_out(self._split(crowded, scratch), scratch)
+
+        def split_fully(crowded: DataFrame | None) -> None:
+            while crowded is not None:
+                fitting, crowded, stuck = self._sort_out(self._split(crowded, scratch), scratch)
+                parts.append(fitting)
+                unsplittable.extend([] if stuck is None else [stuck])
+
+        split_fully(crowded)
+        remainders = union_all(unsplittable).where("is_remainder") if unsplittable and holders is not None else None
+        if remainders is not None and not remainders.isEmpty():
+            unsplittable[:] = [stuck.where("NOT is_remainder") for stuck in unsplittable]
+            regrouped = regroup(remainders.select(*MEMBER), holders, scratch)
+            fitting, crowded, _ = self._sort_out(_fresh(regrouped), scratch)
             parts.append(fitting)
-            unsplittable += [] if stuck is None else [stuck]
+            split_fully(crowded)
         if not unsplittable:
             return self._join(union_all(parts))
         proven, tiles = self._rings(union_all(unsplittable), scratch)
@@ -85,7 +99,8 @@ class MetricJoin:
             f"""CASE WHEN NOT bool_or(home) THEN 'deserted' WHEN sum(load) <= {self._capacity} THEN NULL
             WHEN sum(load) > {1 - regions.LEAST_PROGRESS}d * max(parent_load) THEN 'stuck' ELSE 'crowded' END"""
         )
-        states = members.groupBy("region").agg(state.alias("state"), F.sum("load").alias("region_load"))
+        is_remainder = (F.min("distance") >= regions.REACH).alias("is_remainder")
+        states = members.groupBy("region").agg(state.alias("state"), F.sum("load").alias("region_load"), is_remainder)
         states = sized(states.dropna(subset="state"))
         present = {row.state for row in states.select("state").distinct().collect()}
         marked = lookup_join(members, states, ["region"], "left")
@@ -173,6 +188,11 @@ class MetricJoin:
         return members.groupBy("region").applyInArrow(join, from_arrow_schema(REPORT))
 
 
+def _fresh(members: DataFrame) -> DataFrame:
+    """Members of regions that no pivot has made."""
+    return members.withColumns({"distance": F.lit(0.0), "parent_load": F.lit(None).cast("long")})
+
+
 def _pivots(sample: pa.Table) -> pa.Table:
     pivots = regions.choose_pivots(ShingleSets.of_binaries(sample.sort_by("digest")["shingles"].combine_chunks()))
     chosen = pa.array([pivot.tobytes() for pivot in pivots])

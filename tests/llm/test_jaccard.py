@@ -96,6 +96,30 @@ def test_the_metric_join_is_exact_without_islands(spark):
     assert len({row.component for row in found.values()}) == len({row[2] for row in expected})
 
 
+def patchwork(count):
+    """Made-up documents of four paragraphs, each of which is also in one other document. Every tenth has a near copy."""
+    paragraphs = [" ".join(f"p{number}w{word}" for word in range(30)) for number in range(2 * count)] * 2
+    random.Random(count).shuffle(paragraphs)
+    texts = ["\n".join(paragraphs[start : start + 4]) for start in range(0, 4 * count, 4)]
+    return list(enumerate([*texts, *(f"{text} more" for text in texts[::10])]))
+
+
+def test_reused_paragraphs_cost_rows_in_proportion_to_the_documents(spark, monkeypatch):
+    join, joined = MetricJoin._join, []
+
+    def counted(self, members):
+        joined[-1] += members.count()
+        return join(self, members)
+
+    monkeypatch.setattr(MetricJoin, "_join", counted)
+    for count in (600, 2400):
+        joined.append(0)
+        found = jaccard_join(documents(spark, patchwork(count)), 4, 0.85, capacity=100).drop("row_key", "is_first")
+        if count == 600:
+            assert bag(found) == bag(brute_force(patchwork(count), 4, Fraction("0.85")))
+    assert 600 < joined[0] < 6 * 600 and joined[1] < 4.6 * joined[0]
+
+
 def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     numbers = [str(number) for number in range(24)]
     rows = [*ODD_ROWS, (1, " ".join(numbers)), (2, "\n".join(numbers[:20])), (3, "Two WORDS"), (4, "two\twords")]
