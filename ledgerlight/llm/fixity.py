@@ -3,7 +3,11 @@
 The leaves of an archive's tree are the SHA-256 digests of its records. A node above them hashes, in order,
 what starts within one range of offsets, and the ranges widen up to a single root. Equal roots prove that
 replicas are equal. Where roots differ, the audit descends only into the branches that differ, until it
-names the damaged records. Archives are hashed where they are read; only digests are ever shuffled.
+names the damaged records.
+
+Each task streams one range of one archive through the hasher, and only digests are ever shuffled. A task has to guess
+where its first record begins, and a page that quotes a record can mislead it. The guesses are therefore held against
+where the ranges before them end, and a wrong one is read again, so the trees equal those of a read from the start.
 """
 
 from __future__ import annotations
@@ -18,16 +22,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlight.llm.support.batches import ship_library
-from ledgerlight.llm.warc import read_archives, split_records
+from ledgerlight.llm.warc import Archive, Record, list_archives
 from ledgerlight.operators.frames import as_struct, union_all
 from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.sources import raw
 from ledgerlight.sources.scratch import Scratch, pin
 
 # A node of level n covers the offsets that agree in all but their last RANGE_BITS[n] bits. Level 0 is a record.
 RANGE_BITS = (0, 16, 21, 26, 62)
 ROOT = len(RANGE_BITS) - 1
-TREE_SCHEMA = "replica string, archive string, level int, node long, length long, digest binary, url string"
+FILE = ["replica", "archive", "uri"]
+RANGE = [*FILE, "start"]
+# ``begin`` is the offset of the first record of the range that opens at ``start``.
+BRANCH_SCHEMA = """replica string, archive string, uri string, start long, begin long,
+    level int, node long, length long, digest binary, url string"""
 
 
 class Node(NamedTuple):
@@ -40,48 +48,103 @@ class Node(NamedTuple):
 
 def audit_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Audit the archives in several folders, given by the name of their replica."""
-    found = [read_archives(spark, folder).withColumn("replica", F.lit(name)) for name, folder in folders.items()]
+    found = [list_archives(spark, folder).withColumn("replica", F.lit(name)) for name, folder in folders.items()]
     return audit(union_all(found), list(folders))
 
 
 def audit(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Hash the ``content`` of each ``replica`` and ``archive``, and report as ``compare_trees`` does."""
-    return compare_trees(Scratch(archives.sparkSession).pin(merkle_trees(archives), ["level"]), replicas)
+    """Hash the ``n_bytes`` at the ``uri`` of each ``replica`` and ``archive``; report as ``compare_trees`` does."""
+    return compare_trees(merkle_trees(archives), replicas)
 
 
-def merkle_trees(archives: DataFrame) -> DataFrame:
+def merkle_trees(archives: DataFrame, task_level: int = ROOT - 1) -> DataFrame:
     """The nodes of all trees. Stored, they stand in for their replica in later audits.
 
-    A null ``content`` means that the replica lacks the archive, and a null archive name is the empty one.
-    Bytes that are no readable record still form a leaf. Other columns are ignored.
+    A task reads the range of one node of ``task_level``. A null ``uri`` or ``n_bytes`` means that the replica lacks
+    the archive, and a null archive name is the empty one. An empty file is a root without children, bytes that are no
+    readable record still form a leaf, and a repeated row counts once. Other columns are ignored. No archives give
+    no nodes.
     """
-    ship_library(archives.sparkSession)
-    schema = to_arrow_schema(as_struct(TREE_SCHEMA))
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for replica, archive, content in zip(*batch.columns):
-                nodes = tree_of(content.as_py())
-                names = [pa.repeat(name, len(nodes)) for name in (replica, archive)]
+    scratch = Scratch(archives.sparkSession)
+    named = archives.selectExpr("string(replica)", "coalesce(string(archive), '')", "uri", "bigint(n_bytes)")
+    files = named.toDF(*FILE, "size").dropna().distinct()
+    levels = [_branches(files, task_level, scratch)]
+    for level in range(task_level + 1, ROOT + 1):
+        children = levels[-1].where(F.col("level") == level - 1)
+        if level == ROOT:
+            children = union_all([children, files.where("size = 0").selectExpr(*FILE, "0L AS node", "0L AS length")])
+        levels.append(scratch.pin(_parents(children, level)))
+    return union_all(levels).select("replica", "archive", *Node._fields)
+
+
+def tree_of(archive: Archive, begin: int = 0, stop: int | None = None, top: int = ROOT) -> list[Node]:
+    """The nodes up to level ``top`` over some records. A hash starts with its level, so no leaf poses as a branch."""
+    nodes = below = [_leaf(archive, record) for record in archive.records(begin, stop)]
+    for level in range(1, top + 1):
+        families = groupby(below, lambda child: child.node >> _widening(child.level))
+        below = [_parent(level, node, list(children)) for node, children in families]
+        nodes = nodes + below
+    return nodes
+
+
+def _branches(files: DataFrame, top: int, scratch: Scratch) -> DataFrame:
+    """All nodes up to level ``top``, each with the ``start`` of its range."""
+    stride, schema = 1 << RANGE_BITS[top], to_arrow_schema(as_struct(BRANCH_SCHEMA))
+
+    def grow(
+        replica: str, archive: str, uri: str, size: int, start: int, begin: int | None
+    ) -> Iterator[pa.RecordBatch]:
+        with raw.open_listed(uri, size) as file:
+            opened, stop = Archive(file), min(start + stride, size)
+            if begin is None:
+                begin = guess.offset if (guess := opened.first_readable(start, stop)) else stop
+            if nodes := tree_of(opened, begin, stop, top):
+                names = [pa.repeat(name, len(nodes)) for name in (replica, archive, uri, start, begin)]
                 yield pa.record_batch([*names, *map(list, zip(*nodes))], schema=schema)
 
-    stored = archives.where("content IS NOT NULL")
-    stored = stored.selectExpr("string(replica)", "coalesce(string(archive), '') AS archive", "content")
-    return stored.mapInArrow(grow, TREE_SCHEMA)
+    def read(ranges: DataFrame) -> DataFrame:
+        return scratch.pin(raw.read_each(ranges, tasks, grow, BRANCH_SCHEMA), ["level"])
 
+    ranges = files.where("size > 0").selectExpr("*", f"explode(sequence(0L, size - 1, {stride}L)) AS start")
+    totals = F.expr(f"array(count(*), coalesce(sum(least(size - start, {stride}L)), 0), count_if(start > 0))")
+    ranges, (*load, guesses) = scratch.pin_measured(ranges.selectExpr("*", "if(start = 0, 0L, null) AS begin"), totals)
+    tasks = raw.tasks_for(files.sparkSession, *load)
+    nodes = read(ranges)
+    while guesses:
+        misled, guesses = scratch.pin_counted(_misled(ranges, nodes.where(F.col("level") == top), stride))
+        if guesses:
+            tasks = raw.tasks_for(files.sparkSession, guesses, guesses * stride)
+            nodes = lookup_join(nodes, misled.select(*RANGE), RANGE, "anti").unionByName(read(misled))
+    return nodes
 
-def tree_of(content: bytes) -> list[Node]:
-    """All nodes of one archive, the root last. A hash starts with its level, so no leaf can pose as a branch."""
-    nodes = [
-        Node(0, at, length, sha256(b"\0" + content[at : at + length]).digest(), fields.get("warc-target-uri"))
-        for at, length, fields in split_records(content)
-    ]
-    below = nodes
-    for level in range(1, ROOT + 1):
-        families = groupby(below, lambda child: child.node >> _widening(child.level))
-        below = [_parent(level, node, list(children)) for node, children in families]
-        nodes = nodes + below
-    return nodes or [_parent(ROOT, 0, [])]
+
+def _misled(ranges: DataFrame, tops: DataFrame, stride: int) -> DataFrame:
+    """The ranges that did not begin where the earlier ones end, with that end as their ``begin``.
+
+    Each pass puts right at least the first such range of every archive.
+    """
+    earlier = Window.partitionBy(*FILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    spans = ranges.drop("begin").join(tops.select(*RANGE, "begin", "length"), RANGE, "left")
+    spans = spans.withColumn("reached", F.max(F.col("begin") + F.col("length")).over(earlier))
+    expected = f"if(reached < least(start + {stride}L, size), reached, null)"
+    misled = spans.where(f"reached >= start AND NOT begin <=> {expected}")
+    return misled.selectExpr(*FILE, "size", "start", "reached AS begin")
+
+
+def _parents(children: DataFrame, level: int) -> DataFrame:
+    """What ``_parent`` gives, for children from different tasks. A root has one for every 64 MB of its archive."""
+    listed = "array_join(sort_array(collect_list(lpad(hex(node), 16, '0') || hex(digest))), '')"
+    families = children.groupBy(*FILE, F.shiftright("node", _widening(level - 1)).alias("parent"))
+    digest = F.expr(f"unhex(sha2(unhex('{level:02x}' || {listed}), 256)) AS digest")
+    parents = families.agg(F.lit(level).alias("level"), F.sum("length").alias("length"), digest)
+    return parents.withColumnRenamed("parent", "node")
+
+
+def _leaf(archive: Archive, record: Record) -> Node:
+    hasher = sha256(b"\0")
+    for block in archive.blocks(record):
+        hasher.update(block)
+    return Node(0, record.offset, record.length, hasher.digest(), record.fields.get("warc-target-uri"))
 
 
 def _widening(level: int) -> int:

@@ -30,7 +30,8 @@ from ledgerlight.llm.simhash import groups as simhash
 from ledgerlight.llm.support.training import is_held_out
 from ledgerlight.llm.tokens import tokenizer_path
 from ledgerlight.operators.frames import spread
-from ledgerlight.sources.files import FileSystem
+from ledgerlight.sources.listing import entries_of
+from ledgerlight.sources.raw import direct_uri
 from ledgerlight.sources.tables import Tables
 
 __all__ = [
@@ -133,7 +134,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, *, width: int = 4,
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the WARC archives in the subfolders of the data folder, each a replica, and locate any damage."""
-    names = [name for name in FileSystem(spark, data_dir).names(data_dir) if not name.startswith(("_", "."))]
+    names = sorted(entry.base_name for entry in entries_of(direct_uri(spark, data_dir)) if not entry.is_file)
     if not names:
         raise FileNotFoundError(f"There is no replica in {data_dir}.")
     return audit_folders(spark, {name: f"{data_dir.rstrip('/')}/{name}" for name in names})

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlight.llm.support import arrays
-from ledgerlight.llm.support.batches import MEGABYTE, chunks, clean_text, ship_library
+from ledgerlight.llm.support.batches import MEGABYTE, chunks, clean_text
 from ledgerlight.llm.support.waves import HITS, mark_shards, search_in_waves
 from ledgerlight.llm.support.words import Words
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.shipping import ship_library
 
 # A term is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

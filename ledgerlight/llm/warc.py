@@ -1,15 +1,16 @@
 """Writing and reading WARC archives (ISO 28500), plain or with one gzip member per record.
 
-Files go through Spark's own sources, so any file system that it reaches will do. An archive is the unit
-of work: a task holds one at a time in memory, and Spark accepts files of up to 2 GB.
+Archives are listed and opened on the executors and stream through a small buffer, so they may be of any size.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,17 +18,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerlight.llm.support.batches import ship_library
+from ledgerlight.operators.frames import literal_frame
+from ledgerlight.sources import raw
 from ledgerlight.sources.files import FileSystem
-
-RECORDS_PER_ARCHIVE = 2_000
-LONGEST_HEADER = 1 << 16
-INFLATE_STEP = 1 << 12
+from ledgerlight.sources.listing import list_files
+from ledgerlight.sources.scratch import Scratch, pin
+from ledgerlight.sources.shipping import ship_library
+
+PAGES_PER_ARCHIVE = 20_000
+# What has not ended after this many bytes is damage, not a header. It is reported as unreadable.
+LONGEST_HEADER = 1 << 24
+STEP = 1 << 12
 BLANK_LINE = b"\r\n\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_MAGIC, GZIP_FORMAT = b"\x1f\x8b\x08", 31
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(VERSION_LINE.pattern + b"|" + GZIP_MAGIC)
+HEADER_END = re.compile(rb"\r\n(?:\r\n|" + VERSION_LINE.pattern + b")")
 FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 
 
@@ -40,7 +47,7 @@ class Record(NamedTuple):
 
 
 def response_record(page_id: Column, url: Column, html: Column, fetched: datetime) -> Column:
-    """A page as a response record, without the closing blank line. ``fetched`` is in UTC.
+    """A page as the bytes of a response record. ``fetched`` is in UTC.
 
     A null page is stored as an empty one, and a null address as ``about:blank``. Line breaks in an address
     are percent-encoded. The record id derives from the page's id and address, so reruns write the same bytes.
@@ -48,106 +55,172 @@ def response_record(page_id: Column, url: Column, html: Column, fetched: datetim
     block = F.concat(F.lit(HTTP_HEADER), F.coalesce(html, F.lit("")))
     uri = F.regexp_replace(F.regexp_replace(F.coalesce(url, F.lit("about:blank")), "\r", "%0D"), "\n", "%0A")
     digest = F.md5(F.concat_ws(" ", page_id, uri))
-    uuid = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
     return F.concat(
         F.lit(f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: {fetched:%Y-%m-%dT%H:%M:%SZ}"),
         F.lit("\r\nWARC-Record-ID: <urn:uuid:"),
-        uuid,
+        F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5"),
         F.lit(">\r\nWARC-Target-URI: "),
         uri,
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"),
         F.lit(BLANK_LINE.decode()),
         block,
-    )
+        F.lit(BLANK_LINE.decode()),
+    ).cast("binary")
 
 
 def write_archives(
-    pages: DataFrame, folder: str, fetched: datetime, records_per_archive: int = RECORDS_PER_ARCHIVE
-) -> None:
-    """Store each row's ``page_id``, ``url`` and ``html`` in plain WARC files in a new ``folder``, without a shuffle."""
-    record = response_record(*(F.col(name).cast("string") for name in ("page_id", "url", "html")), fetched)
-    writer = pages.select(record).write.option("maxRecordsPerFile", records_per_archive)
-    writer.text(folder, lineSep=BLANK_LINE.decode())
-
+    pages: DataFrame, folder: str, fetched: datetime, pages_per_archive: int = PAGES_PER_ARCHIVE, compress: bool = True
+) -> DataFrame:
+    """Store each row's ``page_id``, ``url`` and ``html`` in a new ``folder``, and list it as ``list_archives`` does.
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty file below ``folder``: its path from there, ``archive``, and its ``content``.
-
-    As everywhere in Spark, names that start with ``_`` or ``.`` are markers and checksums, not data.
+    Pages are filed and ordered by id, null ids with the first, so the files do not depend on how the input was split.
+    Each is written in a folder beside the new one and then moved, so a lost task leaves no half archive in it.
     """
-    root = FileSystem(spark, folder).absolute(folder).rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(F.expr(f"substring(path, {len(root) + 2})").alias("archive"), "content")
-
-
-def read_responses(archives: DataFrame) -> DataFrame:
-    """The ``archive``, ``offset``, ``url`` and ``html`` (read as UTF-8) of every readable response record."""
-    ship_library(archives.sparkSession)
-    schema = pa.schema({"archive": pa.string(), "offset": pa.int64(), "url": pa.string(), "html": pa.string()})
+    spark = pages.sparkSession
+    files = FileSystem(spark, folder)
+    if files.names(folder):
+        raise FileExistsError(folder)
+    files.make_folder(folder)
+    drafts = files.new_folder(files.absolute(folder).rpartition("/")[0])
+    files.make_folder(drafts.path)
+    ship_library(spark)
+    root, draft_root = raw.direct_uri(spark, folder), raw.direct_uri(spark, drafts.path)
+
+    def deflate(records: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(record, 1, GZIP_FORMAT) for record in records.to_pylist()], pa.binary())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["archive"].to_pylist(), batch["record"]))
+        for name, own in groupby(rows, key=lambda row: row[0]):
+            store, draft = raw.locate(f"{draft_root}/{uuid.uuid4().hex}")
+            with store.open_output_stream(draft, compression=None, buffer_size=raw.BLOCK_BYTES) as stream:
+                size = sum(stream.write(record.as_buffer()) for _, record in own)
+            store.move(draft, raw.locate(f"{root}/{name}")[1])
+            yield pa.record_batch({"archive": [name], "uri": [f"{root}/{name}"], "n_bytes": [size]})
 
-    def responses(name: str, content: bytes) -> Iterator[dict]:
-        for record in split_records(content):
-            if record.fields.get("warc-type") == "response":
-                stored = content[record.offset : record.offset + record.length]
-                plain = zlib.decompress(stored, 31) if stored.startswith(GZIP_MAGIC) else stored
-                body = plain.removesuffix(BLANK_LINE).split(BLANK_LINE, 2)[-1]
-                url = record.fields.get("warc-target-uri")
-                yield {"archive": name, "offset": record.offset, "url": url, "html": body.decode(errors="replace")}
+    record = response_record(*(F.col(name).cast("string") for name in ("page_id", "url", "html")), fetched)
+    number = F.expr(f"coalesce(page_id, 0) div {pages_per_archive}")
+    records = pages.select(
+        F.format_string(f"pages-%06d.warc{'.gz' * compress}", number).alias("archive"),
+        "page_id",
+        (F.arrow_udf(deflate, "binary")(record) if compress else record).alias("record"),
+    )
+    try:
+        filed = records.repartition("archive").sortWithinPartitions(*records.columns)
+        return pin(filed.mapInArrow(write, "archive string, uri string, n_bytes long"))
+    finally:
+        drafts.remove()
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                yield pa.RecordBatch.from_pylist(list(responses(name.as_py(), content.as_py() or b"")), schema)
 
-    return archives.select("archive", "content").mapInArrow(parse, from_arrow_schema(schema))
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``, even hidden and empty ones: ``archive`` (its path there), ``uri``, ``n_bytes``."""
+    root = raw.direct_uri(spark, folder)
+    files = list_files(root, literal_frame(spark, [("",)], "path string"), Scratch(spark)).files
+    return files.select("path", F.concat(F.lit(f"{root}/"), "path"), "size").toDF("archive", "uri", "n_bytes")
 
 
-def split_records(content: bytes) -> Iterator[Record]:
-    """Cut an archive into records, so that every byte lies in exactly one.
+def read_responses(archives: DataFrame) -> DataFrame:
+    """The ``archive``, ``offset``, ``url`` and ``html`` (read as UTF-8) of every response record.
 
-    What cannot be read becomes a record without fields that runs up to the next readable one.
+    A span that cannot be read gets a row too, with null ``url`` and ``html``, so that no loss goes uncounted.
     """
-    covered = position = 0
-    while start := RECORD_START.search(content, position):
-        record = (_gzip_record if start[0] == GZIP_MAGIC else _plain_record)(content, start.start())
-        if record is None:
-            position = start.end()
-            continue
-        if covered < record.offset:
-            yield Record(covered, record.offset - covered, {})
-        yield record
-        covered = position = record.offset + record.length
-    if covered < len(content):
-        yield Record(covered, len(content) - covered, {})
-
-
-def _header(content: bytes, start: int) -> tuple[dict[str, str], int]:
-    """The fields of the header at ``start``, if it is one, and where its block begins."""
-    end = content.find(BLANK_LINE, start, start + LONGEST_HEADER)
-    found = FIELD.findall(content, start, end) if end >= 0 and VERSION_LINE.match(content, start) else []
-    fields = {name.decode().lower(): value.decode(errors="replace").strip() for name, value in found}
-    return fields, end + len(BLANK_LINE)
-
-
-def _plain_record(content: bytes, start: int) -> Record | None:
-    fields, block_start = _header(content, start)
-    if not re.fullmatch("[0-9]{1,12}", fields.get("content-length", "")):
-        return None
-    block_end = block_start + int(fields["content-length"])
-    if not content.startswith(BLANK_LINE, block_end):
-        return None
-    return Record(start, block_end + len(BLANK_LINE) - start, fields)
-
+    schema = pa.schema({"archive": pa.string(), "offset": pa.int64(), "url": pa.string(), "html": pa.string()})
 
-def _gzip_record(content: bytes, start: int) -> Record | None:
-    """Inflate a member in small steps to find its end, keeping no more than its header."""
-    inflater, head, end = zlib.decompressobj(31), b"", start
-    try:
-        while not inflater.eof and end < len(content):
-            step = content[end : end + INFLATE_STEP]
-            head += inflater.decompress(step)[: LONGEST_HEADER - len(head)]
-            end += len(step)
-    except zlib.error:
+    def response(name: str, archive: Archive, record: Record) -> dict:
+        found = {"archive": name, "offset": record.offset, "url": record.fields.get("warc-target-uri")}
+        if not record.fields:
+            return found
+        stored = archive.read(record.offset, record.length)
+        plain = zlib.decompress(stored, GZIP_FORMAT) if stored.startswith(GZIP_MAGIC) else stored
+        return {**found, "html": plain.removesuffix(BLANK_LINE).split(BLANK_LINE, 2)[-1].decode(errors="replace")}
+
+    def parse(archive: str, uri: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+        with raw.open_listed(uri, n_bytes) as file:
+            opened = Archive(file)
+            wanted = (one for one in opened.records() if not one.fields or one.fields.get("warc-type") == "response")
+            for _, records in groupby(wanted, key=lambda record: record.offset // raw.BLOCK_BYTES):
+                yield pa.RecordBatch.from_pylist([response(archive, opened, record) for record in records], schema)
+
+    files = archives.select("archive", "uri", "n_bytes").dropna(subset=["uri", "n_bytes"])
+    tasks = raw.tasks_for(files.sparkSession, *files.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first())
+    return raw.read_each(files, tasks, parse, from_arrow_schema(schema))
+
+
+class Archive:
+    """An open archive, read through a buffer of about one block."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.size = file, file.size()
+        self._buffer, self._buffered_from = b"", 0
+
+    def read(self, offset: int, count: int) -> bytes:
+        """``count`` bytes from ``offset`` on, or as many as there are."""
+        if (count := min(count, self.size - offset)) <= 0:
+            return b""
+        if not 0 <= offset - self._buffered_from <= len(self._buffer) - count:
+            wanted = min(max(count, raw.BLOCK_BYTES), self.size - offset)
+            self._buffer, self._buffered_from = self._file.read_at(wanted, offset), offset
+        return self._buffer[offset - self._buffered_from : offset - self._buffered_from + count]
+
+    def blocks(self, record: Record) -> Iterator[bytes]:
+        """A record's bytes as they are stored, a bounded block at a time."""
+        stop = record.offset + record.length
+        return (self.read(at, min(raw.BLOCK_BYTES, stop - at)) for at in range(record.offset, stop, raw.BLOCK_BYTES))
+
+    def records(self, begin: int = 0, stop: int | None = None) -> Iterator[Record]:
+        """The records from the one at ``begin`` to the last that starts before ``stop``. No byte is left out.
+
+        What cannot be read becomes a record without fields that runs up to the next readable one.
+        """
+        while begin < (self.size if stop is None else stop):
+            record = self.first_readable(begin, self.size) or Record(self.size, 0, {})
+            if record.offset > begin:
+                record = Record(begin, record.offset - begin, {})
+            yield record
+            begin += record.length
+
+    def first_readable(self, position: int, stop: int) -> Record | None:
+        """The first readable record that starts at or after ``position`` and before ``stop``."""
+        while position < stop:
+            start = RECORD_START.search(self.read(position, STEP + len("WARC/1.1\r\n")))
+            position += start.start() if start else STEP
+            if start and position < stop:
+                if record := (self._gzip_record if start[0] == GZIP_MAGIC else self._plain_record)(position):
+                    return record
+                position += 1
         return None
-    return Record(start, end - len(inflater.unused_data) - start, _header(head, 0)[0]) if inflater.eof else None
+
+    def _plain_record(self, start: int) -> Record | None:
+        wanted = STEP
+        while not HEADER_END.search(head := self.read(start, wanted)) and len(head) == wanted < LONGEST_HEADER:
+            wanted *= 4
+        fields, header_length = _header(head)
+        if not re.fullmatch("[0-9]{1,15}", fields.get("content-length", "")):
+            return None
+        length = header_length + int(fields["content-length"])
+        is_closed = self.read(start + length, len(BLANK_LINE)) == BLANK_LINE
+        return Record(start, length + len(BLANK_LINE), fields) if is_closed else None
+
+    def _gzip_record(self, start: int) -> Record | None:
+        """Inflate a member in small steps to find its end, keeping little more than its header."""
+        inflater, head, end = zlib.decompressobj(GZIP_FORMAT), b"", start
+        has_header = False
+        try:
+            while not inflater.eof and (step := self.read(end, STEP)):
+                inflated, end = inflater.decompress(step), end + len(step)
+                if not has_header:
+                    head += inflated
+                    has_header = BLANK_LINE in head[-len(inflated) - len(BLANK_LINE) :] or len(head) >= LONGEST_HEADER
+        except zlib.error:
+            return None
+        return Record(start, end - len(inflater.unused_data) - start, _header(head)[0]) if inflater.eof else None
+
+
+def _header(head: bytes) -> tuple[dict[str, str], int]:
+    """The fields and the length of the header that ``head`` starts with; no fields if it does not."""
+    end = HEADER_END.search(head)
+    if not (end and end[0] == BLANK_LINE and VERSION_LINE.match(head)):
+        return {}, 0
+    found = FIELD.findall(head, 0, end.start())
+    return {name.decode().lower(): value.decode(errors="replace").strip() for name, value in found}, end.end()

@@ -1,19 +1,22 @@
 """The pages here, and all damage to their archives, are made up."""
 
 import gzip
+import random
+import tracemalloc
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.fixity import ROOT, audit, compare_trees, merkle_trees, tree_of
 from ledgerlight.llm.jobs import archive_audit
-from ledgerlight.llm.warc import read_archives, read_responses, split_records, write_archives
+from ledgerlight.llm.warc import Archive, list_archives, read_responses, write_archives
 from ledgerlight.operators.frames import literal_frame
 from tests.helpers import bag
 from tests.llm.corpus import prose, with_clashes
 
-ARCHIVES = "replica string, archive string, content binary"
+ARCHIVES = "replica string, archive string, uri string, n_bytes long"
 
 
 def record(number):
@@ -33,30 +36,103 @@ def flipped(content, offset):
     return content[:offset] + bytes([content[offset] ^ 1]) + content[offset + 1 :]
 
 
+def opened(content):
+    return Archive(pa.BufferReader(content))
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    """Write rows of (replica, archive, content) as files, and list them."""
+
+    def store(rows):
+        listed = []
+        for number, (replica, archive, content) in enumerate(rows):
+            (file := tmp_path / str(number)).write_bytes(content or b"")
+            listed.append((replica, archive, None if content is None else f"file:{file}", file.stat().st_size))
+        return literal_frame(spark, listed, ARCHIVES)
+
+    return store
+
+
 @pytest.mark.parametrize("store", [bytes, gzip.compress], ids=["plain", "gzip"])
 def test_any_flipped_byte_changes_the_root_and_only_its_own_leaf(store):
     parts = [store(part) for part in RECORDS[:3]]
-    sound = tree_of(b"".join(parts))
+    sound = tree_of(opened(b"".join(parts)))
     assert [(node.length, node.url) for node in sound[:3]] == [(len(part), f"page:{n}") for n, part in enumerate(parts)]
     for offset in range(len(parts[1])):
-        damaged = tree_of(parts[0] + flipped(parts[1], offset) + parts[2])
+        damaged = tree_of(opened(parts[0] + flipped(parts[1], offset) + parts[2]))
         assert [one == other for one, other in zip(sound, damaged, strict=True)] == [True, False, True] + [False] * ROOT
 
 
-def test_pages_survive_a_round_trip_through_files(spark, tmp_path):
+@pytest.mark.parametrize("compress", [False, True])
+def test_pages_survive_a_round_trip_through_files(spark, tmp_path, compress):
     pages = [(1, "page:1", "<p>é\r\n\r\n" + RECORDS[0].decode()), (2, "page:\n2", "x" * 3_000_000), (None, None, None)]
-    pages += [(3, "page:3", "")] * 2
+    pages += [(3, "page:3", "")] * 2 + [(4, "page:" + "4" * 200_000, "a very long header")]
     rows = with_clashes(literal_frame(spark, pages, "page_id long, url string, html string")).coalesce(1)
-    write_archives(rows, str(tmp_path / "a crawl"), datetime(2024, 1, 2), records_per_archive=2)
-    archives = read_archives(spark, str(tmp_path / "a crawl"))
-    stored = archives.collect()
-    assert sorted(row.archive for row in stored) == sorted(path.name for path in tmp_path.glob("*/part-*"))
-    assert len(stored) == 3 and all(part.fields for row in stored for part in split_records(row.content))
+    written = write_archives(rows, str(tmp_path / "a crawl"), datetime(2024, 1, 2), 2, compress)
+    archives = list_archives(spark, str(tmp_path / "a crawl"))
+    files = list(tmp_path.glob("*/*"))
+    assert bag(written) == bag(archives) == bag((file.name, f"file:{file}", file.stat().st_size) for file in files)
+    assert len(files) == 3 and all(part.fields for file in files for part in opened(file.read_bytes()).records())
     expected = [((url or "about:blank").replace("\n", "%0A"), html or "") for _, url, html in pages]
     assert bag(read_responses(archives).select("url", "html")) == bag(expected)
 
 
-def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
+def test_an_unreadable_span_is_reported_among_the_responses(stored):
+    rows = read_responses(stored([("a", "one", RECORDS[0] + b"junk" + RECORDS[1])])).collect()
+    assert rows == [("one", len(RECORDS[0]), None, None)]
+
+
+def test_a_huge_record_and_a_huge_hole_are_hashed_in_little_memory(tmp_path):
+    size = 40_000_000
+    with open(tmp_path / "sparse.warc", "wb") as file:
+        file.write(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n" % size)
+        for after_the_hole in (b"\r\n\r\n", RECORDS[0]):
+            file.seek(size, 1)
+            file.write(after_the_hole)
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "sparse.warc")) as file:
+        leaves = tree_of(Archive(file), top=0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [leaf.length for leaf in leaves[1:]] == [size, len(RECORDS[0])] and peak < size / 8
+
+
+def test_ranges_give_the_tree_of_one_read_even_if_pages_quote_records(stored):
+    quoting = b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(SOUND), SOUND)
+    contents = {
+        "plain": SOUND,
+        "nested": SOUND + quoting + b"junk" + quoting + bytes(150_000) + SOUND + b"cut",
+        "stored in gzip": b"".join(gzip.compress(part, 0) for part in [quoting, *RECORDS]),
+    }
+    trees = merkle_trees(stored([("a", *held) for held in contents.items()]), task_level=1)
+    assert bag(trees) == bag(("a", name, *node) for name in contents for node in tree_of(opened(contents[name])))
+
+
+def test_findings_equal_a_plain_comparison_of_all_records(stored):
+    chance, rows, expected = random.Random(3), [], []
+    for name in map(str, range(8)):
+        owners = chance.choices("abc-", [1, 1, 1, 40], k=len(RECORDS))
+        for replica in "abc":
+            spot = chance.randrange(80, 900)
+            held = [flipped(one, spot) if owner == replica else one for owner, one in zip(owners, RECORDS)]
+            rows.append((replica, name, b"".join(held)))
+            expected += [(replica, name, offset_of(n), "altered") for n, one in enumerate(held) if one != RECORDS[n]]
+    found = audit(stored(rows), list("abc")).where("scope = 'record'")
+    assert bag(found.select("replica", "archive", "offset", "finding")) == bag(expected)
+
+
+def test_hidden_and_emptied_files_are_audited(spark, tmp_path):
+    for replica, hidden, emptied in (("a", SOUND, SOUND), (".b", SOUND, SOUND), ("c", flipped(SOUND, 99), b"")):
+        (tmp_path / replica / "_2024").mkdir(parents=True)
+        (tmp_path / replica / "_2024" / ".x.warc").write_bytes(hidden)
+        (tmp_path / replica / "y.warc").write_bytes(emptied)
+    found = archive_audit(spark, str(tmp_path)).where("scope = 'archive'").select("replica", "archive", "finding")
+    verdicts = {"a": "intact", ".b": "intact", "c": "damaged"}
+    assert bag(found) == bag((key, name, verdicts[key]) for key in verdicts for name in ("_2024/.x.warc", "y.warc"))
+
+
+def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(stored):
     third = {
         "sound": SOUND,
         "flip": flipped(SOUND, offset_of(70) + 500),
@@ -68,7 +144,7 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
     rows = [(replica, name, SOUND) for replica in "ab" for name in third] + [("c", *held) for held in third.items()]
     rows += [("a", "sound", SOUND), ("other", "sound", b"x"), (None, "sound", b"x")]
     rows += [(replica, None, b"") for replica in "abc"]
-    report = audit(with_clashes(literal_frame(spark, rows, ARCHIVES)), ["a", "b", "c"]).collect()
+    report = audit(with_clashes(stored(rows)), ["a", "b", "c"]).collect()
 
     verdicts = {"sound": "intact", "": "intact", "lost": "absent"}
     assert bag((row.replica, row.archive, row.finding) for row in report if row.scope == "archive") == bag(
@@ -98,26 +174,26 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark):
     ],
     ids=["inserted", "swapped", "doubled", "lost and doubled"],
 )
-def test_a_shifted_record_is_never_called_altered_or_missing(spark, order, findings):
+def test_a_shifted_record_is_never_called_altered_or_missing(stored, order, findings):
     held = {"a": [0, 1, 2], "b": [0, 1, 2], "c": order}
     rows = [(replica, "one", b"".join(RECORDS[number] for number in numbers)) for replica, numbers in held.items()]
-    records = audit(literal_frame(spark, rows, ARCHIVES), list(held)).where("scope = 'record'")
+    records = audit(stored(rows), list(held)).where("scope = 'record'")
     expected = [("c", finding, f"page:{number}") for finding, number in findings]
     assert bag(records.select("replica", "finding", "url")) == bag(expected)
 
 
-def test_branches_whose_digests_agree_are_not_entered(spark):
+def test_branches_whose_digests_agree_are_not_entered(stored):
     rows = [("a", "one", SOUND), ("b", "one", SOUND), ("c", "one", flipped(SOUND, 300))]
-    trees = merkle_trees(literal_frame(spark, rows, ARCHIVES))
+    trees = merkle_trees(stored(rows))
     # A forged leaf in a distant branch would be reported if the audit ever looked at it.
     forged = F.expr(f"if(replica = 'b' AND level = 0 AND node = {offset_of(99)}, X'00', digest)")
     report = compare_trees(trees.withColumn("digest", forged), ["a", "b", "c"])
     assert bag(report.where("scope = 'record'").select("replica", "offset")) == {("c", 0): 1}
 
 
-def test_two_replicas_damaged_in_different_places_leave_the_third_intact(spark):
+def test_two_replicas_damaged_in_different_places_leave_the_third_intact(stored):
     rows = [("a", "one", SOUND), ("b", "one", flipped(SOUND, 300)), ("c", "one", flipped(SOUND, offset_of(60)))]
-    report = audit(literal_frame(spark, rows, ARCHIVES), ["a", "b", "c"]).select("replica", "finding", "offset")
+    report = audit(stored(rows), ["a", "b", "c"]).select("replica", "finding", "offset")
     assert bag(report) == bag(
         [("a", "intact", 0), ("b", "damaged", 0), ("b", "altered", 0), ("c", "damaged", 0)]
         + [("c", "altered", offset_of(60))]
