@@ -30,7 +30,7 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
 
 def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
     """One log-odds per window. ``inputs`` is (step, feature, window); ``present`` is false for padding."""
-    states = _side_by_side(_recur(weights, _both_ways(inputs))[1:])
+    states = _side_by_side(_recur(weights, _both_ways(inputs), present)[1:])
     return weights["output"] @ _attend(weights, states, present)[1] + weights["output_bias"]
 
 
@@ -39,7 +39,7 @@ def gradients(
 ) -> tuple[Weights, np.ndarray]:
     """The gradients of a loss by the weights and by the inputs. ``slope`` gives its gradient by the logits."""
     paired, gates = _both_ways(inputs), []
-    history = _recur(weights, paired, gates)
+    history = _recur(weights, paired, present, gates)
     states = _side_by_side(history[1:])
     focus, pooled = _attend(weights, states, present)
 
@@ -71,14 +71,18 @@ def _side_by_side(states: np.ndarray) -> np.ndarray:
     return np.concatenate([states[:, 0], states[::-1, 1]], axis=1)
 
 
-def _recur(weights: Weights, paired: np.ndarray, gates: list | None = None) -> np.ndarray:
-    """The zero state and the state after each step. ``gates`` receives what the backward pass needs."""
-    hidden = weights["state"].shape[-1]
+def _recur(weights: Weights, paired: np.ndarray, present: np.ndarray, gates: list | None = None) -> np.ndarray:
+    """The zero state and the state after each step. ``gates`` receives what the backward pass needs.
+
+    At padding the update gate is held at 1, so the state passes unchanged and no gradient reaches the step.
+    """
+    hidden, padding = weights["state"].shape[-1], _both_ways(~present)[:, :, None]
     history = np.zeros((len(paired) + 1, 2, hidden, paired.shape[-1]), paired.dtype)
     for step, inputs in enumerate(paired):
         fed, recalled = weights["input"] @ inputs + weights["bias"], weights["state"] @ history[step]
         opened = sigmoid(fed[:, : 2 * hidden] + recalled[:, : 2 * hidden])
         update, reset, memory = opened[:, :hidden], opened[:, hidden:], recalled[:, 2 * hidden :]
+        np.maximum(update, padding[step], out=update)
         candidate = np.tanh(fed[:, 2 * hidden :] + reset * memory)
         history[step + 1] = candidate + update * (history[step] - candidate)
         if gates is not None:

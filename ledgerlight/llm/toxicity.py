@@ -1,9 +1,12 @@
 """Toxicity scores from a bidirectional GRU with attention, run over all overlapping windows of a text.
 
 Each word enters the network as two learned vectors: one for the word itself, and one pooled from its
-character n-grams, which also covers unseen inflections. A text's score is the chance that any of its few
-worst windows is toxic, so one passage is found however much harmless text surrounds it. Labels exist only
-for whole texts, so training alternates between finding the worst windows and fitting the network to those.
+character n-grams, which also covers unseen inflections. The most telling n-grams have vectors of their own,
+and every word's first and last ones are hashed to shared vectors, so no word is without character input.
+
+A text's score is the chance that any of its few worst windows is toxic, so one passage is found however much
+harmless text surrounds it. Labels exist only for whole texts, so training alternates between finding the worst
+windows and fitting the network to those.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ WORD_BYTES = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(2
 GRAM_BYTES = range(3, 9)
 GRAMS_PER_WORD = 4
 KNOWN_WORDS, KNOWN_GRAMS = 1024, 2048
+EDGE_BYTES, EDGE_BITS = 3, 9
 PRIOR_TEXTS, STANDARD_ERRORS = 16, 1
 FILTER_BITS = 18
 COPY_BANDS = 4
@@ -63,7 +67,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1) for the whole ``text``, and ``worst_word``, the word at which its worst window starts.
 
     A null text, or one without words, scores 0 and has no worst window. Every row is scored on its
-    own, repeated or not, and the added columns replace any of the same names.
+    own, repeated or not, and the added columns replace any of the same names. Of equally bad windows, the
+    first is named. An empty table gives no rows.
     """
     return annotate(docs, "text", model.describe, "score double, worst_word long", CHUNK_BYTES)
 
@@ -110,6 +115,11 @@ class Windows:
             starts = arrays.ranges(self._starts[first : first + WORDS_AT_ONCE], counts)
             yield arrays.read_integers(self._spellings, starts, size), first + arrays.owners(counts)
 
+    def edge_slots(self) -> np.ndarray:
+        """For each distinct word, the hash slots of its first and of its last n-gram."""
+        starts = np.column_stack([self._starts, self._starts + self._sizes - EDGE_BYTES])
+        return arrays.slots(arrays.read_integers(self._spellings, starts, EDGE_BYTES), EDGE_BITS)
+
     def each(self, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """A number for every window, which ``score`` computes from the ``contents`` of a block of them."""
         scores = np.empty(len(self.text), np.float32)
@@ -150,7 +160,7 @@ class ToxicityModel:
         return {"score": _any_toxic(logits[worst[filled]], filled), "worst_word": worst_word}
 
     def look_up(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct word, and last for padding: its number, and those of its most telling known n-grams."""
+        """For each distinct word, and last for padding: its number, and those of its telling and its hashed n-grams."""
         base, hits = len(self.grams) + 1, []
         for keys, word in windows.grams():
             numbers = self.grams.numbers(keys)
@@ -159,7 +169,8 @@ class ToxicityModel:
         word, numbers = np.divmod(np.sort(np.concatenate(hits)), base)
         place = arrays.ranges(0, np.bincount(word))
         kept = place < GRAMS_PER_WORD
-        gram_numbers = np.zeros((len(windows.word_keys) + 1, GRAMS_PER_WORD), np.int32)
+        gram_numbers = np.zeros((len(windows.word_keys) + 1, GRAMS_PER_WORD + 2), np.int32)
+        gram_numbers[:-1, GRAMS_PER_WORD:] = base + windows.edge_slots()
         gram_numbers[word[kept], place[kept]] = numbers[kept]
         return np.append(self.words.numbers(windows.word_keys), 0), gram_numbers
 
@@ -283,7 +294,7 @@ def _untrained_model(windows: Windows, toxic: np.ndarray, random: np.random.Gene
         Vocabulary(windows.word_keys[words]),
         Vocabulary(gram_keys[grams]),
         vectors(word_evidence[words]),
-        vectors(gram_evidence[grams]),
+        vectors(np.pad(gram_evidence[grams], (0, 1 << EDGE_BITS))),
         gru.initial_weights(2 * EMBEDDING, HIDDEN, random),
     )
 

@@ -29,6 +29,35 @@ def model():
     return toxicity.train(Sample(pa.array(texts), np.array([0, 1] * 150 + [1] * 60)))
 
 
+def plain_logit(weights, words):
+    """The network as a textbook states it: one window, a word at a time, and no padding."""
+
+    def states(direction, inputs):
+        state = np.zeros(2)
+        for word in inputs:
+            update, reset, new = np.split(weights["input"][direction] @ word + weights["bias"][direction, :, 0], 3)
+            recalled = np.split(weights["state"][direction] @ state, 3)
+            update, reset = 1 / (1 + np.exp(-update - recalled[0])), 1 / (1 + np.exp(-reset - recalled[1]))
+            yield (state := update * state + (1 - update) * np.tanh(new + reset * recalled[2]))
+
+    both = np.hstack([list(states(0, words)), list(states(1, words[::-1]))[::-1]])
+    pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+    return weights["output"] @ pooled + weights["output_bias"][0]
+
+
+def test_padded_windows_get_the_logits_of_a_plain_network_on_their_words_alone():
+    chance, sizes = np.random.default_rng(1), [5, 3, 1, 4]
+    weights = {name: chance.normal(0, 1, array.shape) for name, array in gru.initial_weights(3, 2, chance).items()}
+    inputs = chance.normal(size=(5, 3, 4))
+    expected = [plain_logit(weights, inputs[:size, :, window]) for window, size in enumerate(sizes)]
+    assert gru.logits(weights, inputs, np.arange(5)[:, None] < sizes) == pytest.approx(expected)
+
+
+def test_words_never_seen_still_have_a_character_input(model):
+    inputs = model.embed(*model.look_up(toxicity.Windows(pa.array(["q jjj wwyy 漢字"]))))
+    assert len(np.unique(inputs[:, toxicity.EMBEDDING :], axis=0)) == len(inputs) == 5
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: chance.normal(0, 0.5, array.shape) for name, array in gru.initial_weights(3, 2, chance).items()}
