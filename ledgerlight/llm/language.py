@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ GRAM_BITS, MODEL_BITS = 18, 24
 SMOOTHING = 0.01
 LEAST_SCRIPT_SHARE = 0.05
 SCORING_BYTES = MEGABYTE // 4
+BLOCK_WORDS = 1024
 SCHEMA = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 # The Unicode blocks of each script, as first and last code points. Letters outside them share one more script.
@@ -79,7 +81,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     ``lang_pred`` is the language with the most letters, the first by name if tied. ``score`` is the share
     of the letters that lie in its spans, times the model's confidence in them. A null text or one without
     letters is ``und`` with score 0, as is every text if the model knows no language. Every row is labelled
-    on its own, repeated or not, and the added columns replace any of the same names.
+    on its own, repeated or not, and the added columns replace any of the same names. An empty table gives no rows.
     """
     # The model holds at most 2 ** MODEL_BITS numbers, however many languages it knows.
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -179,26 +181,52 @@ class LanguageModel:
         }
 
 
-def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """The best label of each word, for texts of the given ``lengths`` and ``scores`` by (label, word).
+def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float, block: int = BLOCK_WORDS) -> np.ndarray:
+    """The best label of each word, for texts of the given ``lengths`` and ``scores`` by (label, word)."""
+    best = _best_totals(scores, lengths, penalty, block)
+    leaders, words = best.argmax(0), np.arange(best.shape[1], dtype=np.int32)
+    # For each label and word, the last word so far at which a path is better off switching to that label.
+    switches = np.maximum.accumulate(np.where(best >= best.max(0) - penalty, -1, words), axis=1)
+    bounds, ends_span = np.unique(arrays.bounds_of(lengths)), np.zeros(len(words), bool)
+    first, last = bounds[:-1], bounds[1:] - 1
+    while len(last):
+        ends_span[last] = True
+        last = np.minimum(switches[leaders[last], last], last - 1)
+        first, last = first[last >= first], last[last >= first]
+    return np.repeat(leaders[ends_span], np.diff(words[ends_span], prepend=-1))
 
-    All texts advance together, longest first, so that a step works on one contiguous block.
+
+def _best_totals(scores: np.ndarray, lengths: np.ndarray, penalty: float, block: int) -> np.ndarray:
+    """For each label and word, the best total of a path that ends there, less that of the leader a word earlier.
+
+    Texts are cut into blocks that advance together. A block is run again whenever what the one before hands
+    on to it has changed. No label falls further behind than the penalty, so that usually settles in two passes.
     """
-    place = np.argsort(np.argsort(-lengths, kind="stable"))
-    step = arrays.ranges(0, lengths)
-    bounds = arrays.bounds_of(np.bincount(step))
-    cell = bounds[step] + np.repeat(place, lengths)
-    edges = bounds.tolist()
-    moves = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
-
-    best = np.empty_like(scores)
-    best[:, cell] = scores
-    for before, after in moves:
-        best[:, after] += np.maximum(best[:, before] - best[:, before].max(0), -penalty)
-    labels, stays, cells = best.argmax(0), best >= best.max(0) - penalty, np.arange(len(cell))
-    for before, after in reversed(moves):
-        np.copyto(labels[before], labels[after], where=stays[labels[after], cells[before]])
-    return labels[cell]
+    pieces = -(-lengths // block)
+    skipped = arrays.ranges(0, pieces) * block
+    starts = np.repeat(arrays.bounds_of(lengths)[:-1], pieces) + skipped
+    sizes = np.minimum(np.repeat(lengths, pieces) - skipped, block)
+    best, received = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    pending, continued = np.arange(len(starts)), np.flatnonzero(skipped)
+    while len(pending):
+        # Longest first and step by step, so that each step works on one contiguous run.
+        pending = pending[np.argsort(-sizes[pending], kind="stable")]
+        running = np.bincount(arrays.ranges(0, sizes[pending]))
+        words = starts[pending][arrays.ranges(0, running)] + arrays.owners(running)
+        totals, handed = scores.take(words, axis=1), received[:, pending]
+        for start, stop in pairwise(arrays.bounds_of(running).tolist()):
+            totals[:, start:stop] += handed[:, : stop - start]
+            handed = _handed_on(totals[:, start:stop], penalty)
+        best[:, words] = totals
+        handed = _handed_on(best[:, starts[continued] - 1], penalty)
+        pending = continued[(handed != received[:, continued]).any(0)]
+        received[:, continued] = handed
+    return best
+
+
+def _handed_on(totals: np.ndarray, penalty: float) -> np.ndarray:
+    """What each label starts the next word with: its own lag behind the leader, or the cost of switching from it."""
+    return np.maximum(totals - totals.max(0), -penalty)
 
 
 def train(sample: Sample) -> LanguageModel:

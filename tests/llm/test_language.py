@@ -39,6 +39,13 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert totals[0] == pytest.approx(totals.max())
 
 
+@pytest.mark.parametrize("penalty", [0.5, 4.0, 1000.0])
+def test_cutting_texts_into_blocks_changes_no_label(penalty):
+    lengths = np.array([300, 0, 8, 1, 77])
+    scores = np.random.default_rng(4).integers(-3, 1, (3, lengths.sum())).astype(np.float32)
+    assert (language.viterbi(scores, lengths, penalty, block=4) == language.viterbi(scores, lengths, penalty)).all()
+
+
 def test_spans_follow_the_languages_of_a_mixed_text(model):
     sizes = {"plain": 20, "rough": 60, "north": 1, "south": 9, "east": 5}
     parts = [prose(70, size, LANGUAGES[name]).removesuffix(".") for name, size in sizes.items()]
