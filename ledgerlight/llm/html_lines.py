@@ -20,8 +20,9 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = (
     CONTAINERS
     | HEADINGS
-    | {"address", "blockquote", "body", "br", "caption", "dd", "details", "dialog", "dl", "dt", "fieldset", "figcaption"}
-    | {"figure", "header", "hgroup", "hr", "li", "menu", "ol", "p", "pre", "section", "summary", "td", "th", "tr", "ul"}
+    | {"address", "blockquote", "body", "br", "caption", "dd", "details", "dialog", "dl", "dt", "fieldset"}
+    | {"figcaption", "figure", "header", "hgroup", "hr", "li", "menu", "ol", "p", "pre", "section", "summary"}
+    | {"td", "th", "tr", "ul"}
 )
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # A start tag closes an open element of the first set, unless one of the second set lies between them.

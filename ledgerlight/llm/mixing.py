@@ -64,7 +64,7 @@ def plan_mix(
     The mix aims at ``share`` of all words and holds no row more than ``max_repeats`` times. The same rows
     and ``seed`` give the same mix. A null text has size 0, the null source is a source like any other,
     and repeated rows are sampled one by one. Only ``doc_id``, ``source`` and ``text`` decide, and the
-    other columns break ties.
+    other columns break ties. Texts of any length count whole, and an empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sizes = pin(docs.select(*row_identity(docs), F.col("source").cast("string").alias("source"), size.alias("size")))

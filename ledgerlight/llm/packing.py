@@ -36,7 +36,8 @@ def pack(
     from ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset`` in sequence ``sequence_id``.
     A null or empty text is just the end id. Repeated rows and rows with a null id are all packed;
     ``position``, the number of tokens packed before the document, tells them apart. Ties on the curve go
-    to the smaller ``doc_id``. Columns other than ``doc_id`` and ``text`` are ignored.
+    to the smaller ``doc_id``. Columns other than ``doc_id`` and ``text`` are ignored. A text longer than a
+    sequence is cut into as many pieces as it needs, and an empty table gives none.
     """
     encoder = TokenEncoder(tokenizer_file, end_id)
     # One vocabulary file in size. As a broadcast, the encoder keeps the words it has seen from task to task.

@@ -97,7 +97,7 @@ def test_the_metric_join_is_exact_without_islands(spark):
 
 
 def patchwork(count):
-    """Made-up documents of four paragraphs, each of which is also in one other document. Every tenth has a near copy."""
+    """Made-up documents of four paragraphs, each shared with one other document. Every tenth has a near copy."""
     paragraphs = [" ".join(f"p{number}w{word}" for word in range(30)) for number in range(2 * count)] * 2
     random.Random(count).shuffle(paragraphs)
     texts = ["\n".join(paragraphs[start : start + 4]) for start in range(0, 4 * count, 4)]

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlight.llm.jobs import source_mix
 from ledgerlight.llm.mixing import cycling_weights, mix, named_weights, plan_mix
@@ -40,6 +41,16 @@ def test_sources_meet_their_targets_on_the_sample_tables(spark, medium_dir):
     assert_follows_targets(plan.collect())
 
 
+def test_a_document_is_emitted_once_for_each_integer_that_the_running_sum_crosses(spark, medium_dir):
+    offset = F.pmod(F.xxhash64("source", F.lit(7)), F.lit(10**9))
+    plan = source_mix(spark, medium_dir, seed=7).withColumn("offset", offset).orderBy("size", "doc_id").collect()
+    reached = {row.source: Fraction(row.offset, 10**9) for row in plan}
+    for row in plan:
+        before = reached[row.source]
+        reached[row.source] += Fraction(row.target) / row.source_size
+        assert row.copies == sum(before < integer <= reached[row.source] for integer in range(int(before) + 5))
+
+
 def test_excess_is_reshared_and_partitioning_does_not_matter(spark, configure):
     counts = {"a": 2, "b": 30, "c": 400, "d": 70, "￮": 9, "\N{GRINNING FACE}": 50, None: 3}
     rows = [(key, prose(key, 5 + key % 23), "en", name) for name, count in counts.items() for key in range(count)]

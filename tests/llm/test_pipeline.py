@@ -2,12 +2,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.sources.scratch import pin
 from ledgerlight.sources.tables import Tables
-from tests.llm.corpus import ODD_ROWS, documents, with_clashes
+from tests.helpers import bag
+from tests.llm.corpus import ODD_ROWS, documents, with_clashes, words_of
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_packing import assert_packs_exactly
 
@@ -50,6 +52,24 @@ def test_the_mix_repeats_documents_and_every_repeat_is_packed(results):
     assert_packs_exactly(results["packing"].collect(), results["mixing"].collect(), 2048)
 
 
+def test_the_later_stages_also_take_the_odd_rows_that_the_first_would_drop(spark, small_dir):
+    odd = documents(spark, ODD_ROWS).withColumn("is_odd", F.lit(True))
+    docs = with_clashes(Tables(spark, small_dir)["documents"].unionByName(odd, allowMissingColumns=True))
+    wordless = bag(row for row in ODD_ROWS if not words_of(row[1]))
+
+    def odd_rows_after(stage):
+        kept = stage(spark, docs, small_dir)
+        assert kept.dtypes == docs.dtypes
+        return bag(kept.where("is_odd").select(*odd.columns[:4]))
+
+    assert wordless <= odd_rows_after(corpus_pipeline.drop_toxic) <= bag(ODD_ROWS)
+    assert odd_rows_after(corpus_pipeline.deduplicate) == bag(set(ODD_ROWS))
+    assert bag([ODD_ROWS[2], ODD_ROWS[4]]) & (mixed := odd_rows_after(corpus_pipeline.mix_sources)) == {}
+    assert mixed and mixed <= bag(ODD_ROWS * 3)
+    pieces = corpus_pipeline.pack_sequences(spark, docs.where("is_odd"), small_dir)
+    assert_packs_exactly(pieces.collect(), odd.collect(), 2048)
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     literal_frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
