@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result
 is written as Parquet to the shared checkpoint folder and read again, so no stage is ever computed twice.
+
+Every stage reads texts of any length whole, and gives no rows for none. All but the last return whole rows: extra
+columns pass through unchanged, even if their names clash with those that the stage works with.
 """
 
 from __future__ import annotations
@@ -23,31 +26,51 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the line classifier rejects, among them null and blank texts."""
+    """Drop the documents that the line classifier rejects, among them null and blank texts.
+
+    A score exactly at the cutoff stays. Repeated rows stay or go together, and a null id is no reason to go.
+    Long texts are scored whole, extra columns of any name pass through, and an empty table stays empty.
+    """
     model = line_quality.fit_line_quality(docs, training_labels(spark, data_dir))
     scored = line_quality.score_quality(_wrapped(docs), model)
     return scored.where(F.col("score") >= line_quality.GOOD_FROM).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents with a toxic passage. Null and empty texts have none."""
+    """Drop the documents with a toxic passage anywhere, however long they are. Null and empty texts have none.
+
+    A score exactly at the cutoff goes. Repeated rows stay or go together, and a null id is no reason to go.
+    Extra columns of any name pass through, and an empty table stays empty.
+    """
     model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
     scored = toxicity.score_toxicity(_wrapped(docs), model)
     return scored.where(F.col("score") < toxicity.TOXIC_FROM).select("document.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of near duplicates or repeats. Texts without words all stay."""
+    """Keep one row, with the least id, of each group of near duplicates or repeats. Texts without words all stay.
+
+    A similarity exactly at the threshold links. A null id loses to any other, and the other columns settle equal ids.
+    Long texts are compared whole, extra columns of any name pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents until the sources, null among them, have their target weights."""
+    """Repeat or drop documents until the sources, null among them, have their target weights.
+
+    Repeated rows are sampled one by one, a null text has no words, and a long one is taken whole or not at all.
+    Extra columns of any name pass through, and an empty table stays empty.
+    """
     return mixing.mix(spread(docs), mixing.cycling_weights(SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and cut it into the pieces of sequences. A null text is an empty one."""
+    """Tokenise every row, repeats included, and cut it into the pieces of sequences. A null text is an empty one.
+
+    A long text spans several sequences, and ties on the curve go to the smaller id. Other columns are left behind,
+    and an empty table gives no pieces.
+    """
     return pack_documents(spread(docs))
 
 
