@@ -76,7 +76,7 @@ class IncrementalLoader:
     def catch_up(self) -> None:
         """Apply, in order, the landed snapshots that are newer than the last one applied."""
         applied = max(self.store.version(APPLIED).parts, default="")
-        pending = [snapshot for snapshot in self.loader.landing.snapshots if snapshot > applied]
+        pending = self.loader.landing.snapshots_after(applied)
         if pending:
             with scratch_scope(self.spark):
                 self._keep_records(applied, pending)

@@ -35,26 +35,30 @@ def read_inventory(store: Warehouse) -> DataFrame:
     return store.read_or_empty(INVENTORY, SCHEMA)
 
 
-def record_landed(landing: Landing, store: Warehouse, tables: Tables) -> DataFrame:
+def record_landed(landing: Landing, store: Warehouse, tables: Tables, open_snapshots: int | None = None) -> DataFrame:
     """Append the unrecorded archives and tab-separated files to the stored inventory, and return the new rows.
 
-    A warehouse without an inventory starts from the one in ``tables``, if there is one.
+    A warehouse without an inventory starts from the one in ``tables``, if there is one. Folders that have
+    not changed since the last call are not listed again; for ``open_snapshots``, see ``Landing.unseen``.
     """
     if INVENTORY not in store and INVENTORY in tables:
         store.put(INVENTORY, "initial", tables[INVENTORY])
     recorded = read_inventory(store)
     last_pk = recorded.agg(F.max("pk")).first()[0] or 0
-    landed = landing.files().where("endswith(filename, 'zip') OR endswith(filename, 'TSV')")
-    unseen = landed.join(recorded.select("filename").distinct(), "filename", "anti")
     part = f"after-{last_pk}"
-    with scratch_scope(store.spark):
-        found, count = Scratch(store.spark).pin_counted(describe_landed(landing.among(unseen)))
+    with scratch_scope(store.spark), landing.unseen(store, INVENTORY, open_snapshots) as landed:
+        exported = landed.files().where("endswith(filename, 'zip') OR endswith(filename, 'TSV')")
+        unrecorded = exported.join(recorded.select("filename").distinct(), "filename", "anti")
+        found, count = Scratch(store.spark).pin_counted(describe_landed(landed.among(unrecorded)))
         if not count:
             return recorded.limit(0)
         store.put(INVENTORY, part, serial_numbers(found, "filename", last_pk, "pk"))
     return store.read(INVENTORY, [part])
 
 
-def inventory_landed_files(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def inventory_landed_files(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, open_snapshots: int | None = None
+) -> DataFrame:
     """Record size, date, line count, digest and target of every landed file that the inventory lacks."""
-    return record_landed(open_landing(spark, data_dir), Warehouse(spark, warehouse), Tables(spark, data_dir))
+    store, tables = Warehouse(spark, warehouse), Tables(spark, data_dir)
+    return record_landed(open_landing(spark, data_dir), store, tables, open_snapshots)

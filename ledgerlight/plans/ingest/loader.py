@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.functions.paths import in_snapshot, is_data_file, is_named, is_selected, target_of
+from ledgerlight.functions.paths import in_snapshot, is_named, is_selected, target_of
 from ledgerlight.operators.frames import as_struct
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
@@ -26,6 +26,9 @@ from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Draft, Warehouse
 
+# What a partial reload takes unless it is told otherwise: the receipts and the tables about filers.
+RELOADED = ("RCPT", "FILER")
+
 
 def stage_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Write checked records once, filed by the table they are ``loaded_into``; that is null for rejects."""
@@ -63,11 +66,12 @@ def import_files(
         return sorted(filter(None, found))
 
     def keep_accounts() -> None:
+        rejected = staged.where("loaded_into IS NULL")
         # The outcomes may only count once the rejects are safe, or a resumed run would skip those.
         outcomes, _ = together(
             spark,
             lambda: audit.draft_outcomes(run, files, staged),
-            lambda: store_rejects(store, files, rejects_of(staged.where("loaded_into IS NULL"))),
+            lambda: store_rejects(store, files, rejects_of(delivery.renumbered(rejected, staged))),
         )
         if approve:
             tables[:] = sorted(set(tables) & set(approve(store.read_draft(outcomes))))
@@ -120,8 +124,8 @@ class Loader:
         with_place: bool = False,
         stop_at: str | None = None,
         approve: Callable[[DataFrame], Collection[str]] | None = None,
-    ) -> Delivery:
-        """Replace the table of every selected target, and return the selected files.
+    ) -> DataFrame:
+        """Replace the table of every selected target, and return the headers of the selected files.
 
         With ``resume``, targets that already hold this snapshot are left alone. With ``with_place``, the
         file and line of each row are kept for ``table``. With ``stop_at``, the run ends at the first target
@@ -129,12 +133,12 @@ class Loader:
         For ``approve``, see ``import_files``.
         """
         snapshot = self.landing.resolve(snapshot)
-        wanted = in_snapshot("filename", snapshot) & is_data_file("filename")
+        landed = self.landing.data_files(snapshot)
         if include or skip:
-            wanted &= is_selected(target_of("filename"), include, skip)
+            landed = landed.where(is_selected(target_of("filename"), include, skip))
         if only_file:
-            wanted &= is_named("filename", only_file)
-        delivery = Delivery.landed(self.landing.where(wanted), self.catalog)
+            landed = landed.where(is_named("filename", only_file))
+        delivery = Delivery.landed(landed, self.catalog, with_gaps=not with_place)
         self.audit.close()
         run = self.audit.last_run + 1
         pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
@@ -148,7 +152,7 @@ class Loader:
                 self.store.publish(replace(draft, schema=self.catalog.schema(table)), snapshot=snapshot, run=run)
 
         import_files(self.store, replace(delivery, files=pending), run, replace_table, [last] if last else [], approve)
-        return delivery
+        return delivery.files
 
     def has_catalogued_columns(self, table: str) -> bool:
         """Whether a stored table has just the catalogue's columns, so that rows can be appended to it."""
@@ -213,7 +217,7 @@ def import_selected_files(
     warehouse: str | None = None,
     base_snapshot: str = PREVIOUS,
     snapshot: str = LATEST,
-    include: Sequence[str] = ("RCPT", "FILER"),
+    include: Sequence[str] = RELOADED,
     skip: Sequence[str] = ("FILERNAME",),
 ) -> DataFrame:
     """Reload only the selected tables from a snapshot, and report what every table then holds.

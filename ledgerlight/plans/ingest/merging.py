@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
+from ledgerlight.functions.paths import snapshot_of, target_of
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.records import Delivery, row_text, typed_rows
@@ -25,8 +25,8 @@ ORIGIN = ["snapshot", "filename", "line_no"]
 
 def keyed_receipts(loader: Loader, snapshots: Sequence[str]) -> DataFrame:
     """The loadable receipts of the snapshots as ``row_text``, with only their line key typed."""
-    wanted = is_data_file("filename") & in_snapshot("filename", *snapshots) & (target_of("filename") == "rcpt")
-    loaded = Delivery.landed(loader.landing.where(wanted), loader.catalog).loadable()
+    landed = loader.landing.data_files(*snapshots).where(target_of("filename") == "rcpt")
+    loaded = Delivery.landed(landed, loader.catalog).loadable()
     texts = loaded.withColumns({"snapshot": snapshot_of("filename"), "row_text": F.expr(row_text())})
     kept = [*ORIGIN, "row_text"]
     return typed_rows(texts, loader.catalog.tables["rcpt"], kept).select(*kept, *LINE_KEY)
@@ -65,8 +65,7 @@ def upsert_receipts(spark: SparkSession, data_dir: str, *, warehouse: str | None
         )
         store.publish(draft, merged_up_to=snapshot)
 
-    merged_up_to = store.note(MERGED_RECEIPTS, "merged_up_to", "")
-    pending = [snapshot for snapshot in loader.landing.snapshots if snapshot > merged_up_to]
+    pending = loader.landing.snapshots_after(store.note(MERGED_RECEIPTS, "merged_up_to", ""))
     if pending:
         with Scratch(spark) as scratch:
             staged = scratch.pin(keyed_receipts(loader, pending), partition_by=["snapshot"])

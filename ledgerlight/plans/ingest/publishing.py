@@ -88,8 +88,9 @@ def publish_checked_snapshots(
     Returns all verdicts so far.
     """
     loader = Loader.open(spark, data_dir, warehouse)
-    for name in [loader.landing.resolve(snapshot)] if snapshot else loader.landing.snapshots:
-        if name > max(loader.store.version(VERDICTS).parts, default=""):
+    judged = max(loader.store.version(VERDICTS).parts, default="")
+    for name in [loader.landing.resolve(snapshot)] if snapshot else loader.landing.snapshots_after(judged):
+        if name > judged:
             with scratch_scope(spark):
                 publish_checked(loader, name, Limits(most_errors_percent, least_rows_percent))
     return loader.store.read_or_empty(VERDICTS, VERDICTS_SCHEMA)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.binding import let, once
 from ledgerlight.functions.lines import join_fields, split_fields
-from ledgerlight.functions.paths import in_snapshot, is_data_file, target_of
+from ledgerlight.functions.paths import is_data_file, target_of
 from ledgerlight.functions.repairs import close_surname_gaps, drop_extra_field, drop_trailing_blanks
 from ledgerlight.functions.values import Kind, breaks_type, typed_value, value_text
 from ledgerlight.operators.frames import spread
@@ -35,10 +35,12 @@ class Delivery:
     """Whole data files, ready to be checked: one row of ``files`` per header, and their knit ``records``.
 
     Only the records of the files in ``files`` count, so narrowing that frame narrows the delivery.
+    With a ``stride``, the line numbers have gaps, which ``renumbered`` closes.
     """
 
     files: DataFrame
     records: DataFrame
+    stride: int | None = None
 
     @classmethod
     def of(cls, lines: DataFrame, catalog: Catalog | None = None) -> Delivery:
@@ -46,20 +48,38 @@ class Delivery:
         return cls.landed(LineTable(lines), catalog)
 
     @classmethod
-    def landed(cls, landing: Landing, catalog: Catalog | None = None) -> Delivery:
-        """Without a catalogue, records can be repaired but not checked."""
+    def landed(cls, landing: Landing, catalog: Catalog | None = None, with_gaps: bool = False) -> Delivery:
+        """Without a catalogue, records can be repaired but not checked.
+
+        ``with_gaps`` spares large real files a pass that counts their lines, except where knitting needs the numbers.
+        """
 
         def describe_files() -> DataFrame:
             headers = read_headers(landing.first_lines())
             return sized(match_catalog(headers, catalog) if catalog else headers)
 
-        knit, files, whole = together(
-            landing.spark,
-            lambda: knit_records(landing.where(may_break()).lines()),
-            describe_files,
-            lambda: whole_records(spread(landing.lines(), "filename", F.expr(f"line_no div {SPREAD_LINES}"))),
+        def read_whole() -> tuple[DataFrame, int | None]:
+            lines, stride = landing.lines_with_gaps(may_break()) if with_gaps else (landing.lines(), None)
+            return whole_records(spread(lines, "filename", F.expr(f"line_no div {SPREAD_LINES}"))), stride
+
+        knit, files, (whole, stride) = together(
+            landing.spark, lambda: knit_records(landing.where(may_break()).lines()), describe_files, read_whole
+        )
+        return cls(files, whole.unionByName(knit), stride)
+
+    def renumbered(self, some: DataFrame, stored: DataFrame) -> DataFrame:
+        """``some`` records with their true line numbers, worked out from the ``stored`` records of their files."""
+        if not self.stride:
+            return some
+        own_range = F.expr(f"(line_no - 1) div {self.stride} AS _range")
+        ranges = stored.groupBy("filename", own_range).agg(
+            F.min("line_no").alias("first"), F.expr("sum(if(knit, 2, 1)) AS lines")
         )
-        return cls(files, whole.unionByName(knit))
+        # The header is line 1, and no record.
+        true_first = 2 + F.sum("lines").over(Window.partitionBy("filename").orderBy("_range")) - F.col("lines")
+        shifts = sized(ranges.select("filename", "_range", (true_first - F.col("first")).alias("_shift")))
+        shifted = lookup_join(some.select("*", own_range), shifts, ["filename", "_range"], "left")
+        return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).select(*some.columns)
 
     def repaired(self, only_suspects: bool = False) -> DataFrame:
         """Each record with its file's columns, and its ``text`` after all repairs.
@@ -121,12 +141,9 @@ def read_delivery(
     spark: SparkSession, data_dir: str, catalog: Catalog, snapshot: str | None = None, targets: Sequence[str] = ()
 ) -> Delivery:
     """The landed data files, of one snapshot and some targets if these are given."""
-    landing, wanted = open_landing(spark, data_dir), is_data_file("filename")
-    if snapshot:
-        wanted &= in_snapshot("filename", landing.resolve(snapshot))
-    if targets:
-        wanted &= target_of("filename").isin(*targets)
-    return Delivery.landed(landing.where(wanted), catalog)
+    landing = open_landing(spark, data_dir)
+    landed = landing.data_files(landing.resolve(snapshot)) if snapshot else landing.where(is_data_file("filename"))
+    return Delivery.landed(landed.where(target_of("filename").isin(*targets)) if targets else landed, catalog)
 
 
 def with_fields(records: DataFrame) -> DataFrame:

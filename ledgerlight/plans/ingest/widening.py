@@ -88,5 +88,5 @@ def widen_and_reload(
     loader = Loader.open(spark, data_dir, warehouse)
     snapshot = loader.landing.resolve(snapshot)
     with scratch_scope(spark):
-        widen_and_rescue(loader, loader.load(snapshot, resume=True).files, snapshot, Scratch(spark))
+        widen_and_rescue(loader, loader.load(snapshot, resume=True), snapshot, Scratch(spark))
     return loader.store.read_or_empty(WIDENED, WIDENED_SCHEMA, [snapshot])

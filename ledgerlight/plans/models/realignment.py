@@ -198,14 +198,15 @@ def reload_corrected_records(
     """
     loader = Loader.open(spark, data_dir, warehouse)
     snapshot = loader.landing.resolve(snapshot)
-    delivery = loader.load(snapshot, resume=True)
+    files = loader.load(snapshot, resume=True)
     if corrections:
         texts = spark.read.json(corrections, "filename string, line_no bigint, record_text string", mode="FAILFAST")
     else:
+        delivery = Delivery.landed(loader.landing.data_files(snapshot), loader.catalog)
         texts = realign(delivery, loader.catalog).where("recommended")
     with Scratch(spark) as scratch:
-        rejects = scratch.pin(with_corrections(read_rejects(loader.store, snapshot), texts, delivery.files))
-        staged = load_rescued(loader.store, loader.catalog, delivery.files, rejects, scratch)
+        rejects = scratch.pin(with_corrections(read_rejects(loader.store, snapshot), texts, files))
+        staged = load_rescued(loader.store, loader.catalog, files, rejects, scratch)
         release(loader.store, staged, "correction")
         outcomes = staged.groupBy(F.expr("coalesce(loaded_into, rejection.target) AS target")).agg(
             F.count("loaded_into").alias("rescued"), F.count("rejection.reason").alias("still_rejected")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +73,14 @@ def daily_money_changes(
 ) -> DataFrame:
     """Report which filings' money each snapshot adds, amends, reverts, edits or withdraws, and by how much.
 
-    It compares the given snapshot, or every new one, with the one before. Only a snapshot's sums are kept,
+    It compares the given snapshot, or every newer one, with the one before. Only a snapshot's sums are kept,
     so it is read once and its files may be gone by the next day. Returns the changes of all days so far.
     """
     loader = Loader.open(spark, data_dir, warehouse)
-    store, landed = loader.store, loader.landing.snapshots
+    store, landed = loader.store, loader.landing.snapshots_after(loader.store.note(CHANGES, "complete_up_to", ""))
     wanted = set([loader.landing.resolve(snapshot)] if snapshot else landed) - set(store.note(CHANGES, "days", []))
-    steps = [step for step in pairwise(sorted({*landed, *store.note(STATES, "snapshots", [])})) if step[1] in wanted]
+    calendar = sorted({*landed, *wanted, *store.note(STATES, "snapshots", [])})
+    steps = [step for step in pairwise(calendar) if step[1] in wanted]
     with scratch_scope(spark):
         _store_states(loader, [*wanted, *(earlier for earlier, _ in steps)])
     if steps:
@@ -88,5 +89,7 @@ def daily_money_changes(
             for step in steps
         )
         days = [*store.note(CHANGES, "days", []), *(later for _, later in steps)]
-        store.publish_parts(store.write_parts(CHANGES, changes, F.col("snapshot"), sort_by=FILING), days=days)
+        complete = list(takewhile(days.__contains__, calendar[1:]))
+        draft = store.write_parts(CHANGES, changes, F.col("snapshot"), sort_by=FILING)
+        store.publish_parts(draft, days=days, complete_up_to=max(complete, default=""))
     return store.read_or_empty(CHANGES, CHANGES_SCHEMA)

@@ -52,6 +52,7 @@ def daily_refresh(
     snapshot: str = LATEST,
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
+    open_snapshots: int | None = None,
 ) -> DataFrame:
     """Run the whole day: inventory and import, then the memo check, the import status and the listing.
 
@@ -67,7 +68,11 @@ def daily_refresh(
         "import_status": lambda: status_report(loader),
     }
     with scratch_scope(spark):
-        together(spark, lambda: record_landed(loader.landing, store, given), lambda: loader.load(snapshot, resume=True))
+        together(
+            spark,
+            lambda: record_landed(loader.landing, store, given, open_snapshots),
+            lambda: loader.load(snapshot, resume=True),
+        )
         made_for = f"{snapshot}, import {loader.audit.last_run}, {first_day} to {last_day}"
         unfinished = [name for name in reports if store.note(name, "made_for") != made_for]
         in_parallel(spark, lambda name: store.replace(name, reports[name](), made_for=made_for), unfinished)

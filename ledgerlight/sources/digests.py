@@ -12,28 +12,64 @@ from datetime import datetime
 from itertools import groupby
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCHEMA = "filename string, size bigint, line_feeds bigint, sha1_digest string"
-BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+from ledgerlight.sources.raw import open_listed, read_blocks, read_each, tasks_for
+from ledgerlight.sources.shipping import ship_library
+
+SCHEMA = "filename string, size bigint, line_feeds bigint, sha1_digest string, modified_at timestamp_ntz"
 CHUNK_LINES = 256
 
 
+class Description:
+    """What is known of a file from the bytes that have passed so far."""
+
+    def __init__(self, filename: str, modified_at: datetime = datetime.min):
+        self.filename, self.modified_at = filename, modified_at
+        self._hasher, self._size, self._line_feeds = hashlib.sha1(usedforsecurity=False), 0, 0
+
+    def add(self, content: bytes) -> None:
+        self._hasher.update(content)
+        self._size += len(content)
+        self._line_feeds += content.count(b"\n")
+
+    def as_row(self) -> pa.RecordBatch:
+        return pa.record_batch({
+            "filename": [self.filename],
+            "size": [self._size],
+            "line_feeds": [self._line_feeds],
+            "sha1_digest": [self._hasher.hexdigest()],
+            "modified_at": [self.modified_at],
+        })
+
+
+def describe_files(root: str, files: DataFrame) -> DataFrame:
+    """From the ``filename``, ``size`` and ``modified_at`` of real files. Each is read once, and no byte is shuffled."""
+
+    def describe(filename: str, size: int, modified_at: datetime) -> Iterator[pa.RecordBatch]:
+        description = Description(filename, modified_at)
+        with open_listed(f"{root}/{filename}", size) as file:
+            for block in read_blocks(file, 0, size):
+                description.add(block)
+        yield description.as_row()
+
+    tasks = tasks_for(files.sparkSession, *files.selectExpr("count(*)", "coalesce(sum(size), 0)").first())
+    return read_each(files, tasks, describe, SCHEMA)
+
+
 def describe_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """From numbered lines in any order, which many tasks first put in order and glue into chunks."""
+    ship_library(lines.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (chunk for batch in batches for chunk in batch.to_pylist())
         for filename, own in groupby(chunks, key=lambda chunk: chunk["filename"]):
-            hasher, size, line_feeds, modified_at = hashlib.sha1(usedforsecurity=False), 0, 0, datetime.min
+            description = Description(filename)
             for chunk in own:
-                hasher.update(chunk["content"])
-                size, line_feeds = size + len(chunk["content"]), line_feeds + chunk["content"].count(b"\n")
-                modified_at = max(modified_at, chunk["modified_at"])
-            file = {"filename": filename, "size": size, "line_feeds": line_feeds, "sha1_digest": hasher.hexdigest()}
-            yield pa.RecordBatch.from_pylist([{**file, "modified_at": modified_at}])
+                description.add(chunk["content"])
+                description.modified_at = max(description.modified_at, chunk["modified_at"])
+            yield description.as_row()
 
     # Casts between binary and string keep the bytes as they are, valid UTF-8 or not.
     glued = "binary(array_join(sort_array(collect_list(struct(line_no, string(line_bytes) AS text))).text, ''))"
@@ -42,38 +78,5 @@ def describe_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFram
         .agg(F.expr(glued).alias("content"), F.max("modified_at").alias("modified_at"))
         .repartition("filename")
         .sortWithinPartitions("filename", "chunk")
-        .mapInArrow(describe, f"{SCHEMA}, modified_at timestamp_ntz")
+        .mapInArrow(describe, SCHEMA)
     )
-
-
-def describe_scanned(scanned: DataFrame) -> DataFrame:
-    """From a text scan that keeps each file whole and in order: ``filename``, ``file_size`` and each line's ``body``.
-
-    The scan drops line ends and a byte order mark. Only the file's size tells, at its end, whether there
-    was a mark and a last line end, so it is hashed both with and without the mark.
-    """
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
-        for batch in batches:
-            starts = [0, *pc.run_end_encode(batch["filename"]).run_ends.to_pylist()]
-            texts = pc.binary_join(pa.ListArray.from_arrays(starts, batch["body"].cast(pa.binary())), b"\n")
-            for start, text in zip(starts, texts):
-                yield batch["filename"][start].as_py(), batch["file_size"][start].as_py(), text.as_py()
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (filename, size), own in groupby(blocks(batches), key=lambda block: block[:2]):
-            hashers = [hashlib.sha1(opening, usedforsecurity=False) for opening in (b"", BYTE_ORDER_MARK)]
-            unseen, line_feeds = size, 0
-            for number, (_, _, text) in enumerate(own):
-                text = b"\n" + text if number else text
-                unseen, line_feeds = unseen - len(text), line_feeds + text.count(b"\n")
-                for hasher in hashers:
-                    hasher.update(text)
-            if unseen not in (0, 1, 3, 4):
-                raise OSError(f"{filename} was not read whole; did it change?")
-            marks, last_ends = divmod(unseen, len(BYTE_ORDER_MARK))
-            hashers[marks].update(b"\n" * last_ends)
-            file = {"filename": filename, "size": size, "line_feeds": line_feeds + last_ends}
-            yield pa.RecordBatch.from_pylist([{**file, "sha1_digest": hashers[marks].hexdigest()}])
-
-    return scanned.select("filename", "file_size", "body").mapInArrow(describe, SCHEMA)

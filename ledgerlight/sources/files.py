@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-READ_STEP = 4096
-
-
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified_ms: int
-
 
 class OwnFolder(NamedTuple):
     """A folder made by this process: the only kind of path that the library ever removes."""
@@ -51,16 +43,15 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def walk(self, folder: str) -> Iterator[FileInfo]:
-        """Every file below a folder, including the empty ones that Spark's readers pass over."""
-        found = self._fs.listFiles(self._path(folder), True)
-        while found.hasNext():
-            status = found.next()
-            yield FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is still free."""
+        self.make_folder(new_path.rpartition("/")[0])
+        if self.exists(new_path) or not self._fs.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -68,16 +59,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def first_line(self, path: str) -> bytes:
-        """A file's bytes up to and including its first line feed."""
-        stream, line = self._fs.open(self._path(path)), bytearray()
-        try:
-            while not line.endswith(b"\n") and (block := stream.readNBytes(READ_STEP)):
-                line += b"".join(block.partition(b"\n")[:2])
-            return bytes(line)
-        finally:
-            stream.close()
-
     def create_text(self, path: str, text: str) -> None:
         self.create(path, text.encode())
 

@@ -10,38 +10,45 @@ in a ``dump_lines`` table, the jobs get the same columns:
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
-from ledgerlight.operators.frames import literal_frame
+from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join, sized
-from ledgerlight.session import in_parallel
-from ledgerlight.sources.digests import BYTE_ORDER_MARK, describe_lines, describe_scanned
+from ledgerlight.sources.byte_ranges import ByteRanges
+from ledgerlight.sources.digests import describe_files, describe_lines
 from ledgerlight.sources.files import FileSystem
-from ledgerlight.sources.scratch import Scratch
+from ledgerlight.sources.listing import FOLDER_SCHEMA, Listing, entries_of, list_files
+from ledgerlight.sources.raw import direct_uri, open_listed, read_each, read_line, tasks_for
+from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.tables import Tables, arrival_options
+from ledgerlight.sources.warehouse import Warehouse
 
 LINE_TABLE = "dump_lines"
 LINE_SCHEMA = "filename string, line_no bigint, line_bytes binary"
 LISTING_SCHEMA = "filename string, size bigint, modified_at timestamp_ntz"
-EPOCH = datetime(1970, 1, 1)
 
 # Names for the last landed snapshot, and for the one before it unless there is no other.
 LATEST, PREVIOUS = "latest", "previous"
-# Spark's readers pass over such names: folders when they search, and files even when they are named.
-HIDDEN_PATH, HIDDEN_FILE = re.compile(r"/[._]"), re.compile(r"/[._][^/]*$")
-EXPORT_ENDINGS = ("TSV", "zip")
-# A session with these settings reads every file whole, in a task of its own.
-UNSPLIT_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
-LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+# Markers and checksums, such as _SUCCESS: hidden names that do not end as exported files do.
+MARKER = r"/[._][^/]*(?<!TSV|zip)\z"
+
+
+class Arrivals(NamedTuple):
+    """A ``stream`` of what lands. ``unpack`` gives a batch's files; ``look``, if any, feeds the stream when called."""
+
+    stream: DataFrame
+    unpack: Callable[[DataFrame], Landing]
+    look: Callable[[], None] | None = None
 
 
 class Landing(ABC):
@@ -73,33 +80,54 @@ class Landing(ABC):
     def describe(self) -> DataFrame:
         """Each file's ``filename``, ``size``, ``line_feeds``, ``sha1_digest`` and ``modified_at``."""
 
-    @abstractmethod
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of what lands. Pass its batches to ``arrived``."""
+    def lines_with_gaps(self, except_in: Column) -> tuple[DataFrame, int | None]:
+        """All lines from a single read, and the stride of the gaps that this leaves in their numbers, if any.
 
-    @abstractmethod
-    def arrived(self, batch: DataFrame) -> Landing:
-        """What came with one batch of ``arrivals``. Empty files may be reported repeatedly."""
+        The numbers may jump to one past a multiple of the stride, except in the files whose name satisfies the test.
+        """
+        return self.lines(), None
+
+    def within(self, *snapshots: str) -> Landing:
+        """The files of some snapshots, found without looking into the others."""
+        return self.where(in_snapshot("filename", *snapshots))
 
     def data_files(self, *snapshots: str) -> Landing:
-        return self.where(is_data_file("filename") & in_snapshot("filename", *snapshots))
+        return self.within(*snapshots).where(is_data_file("filename"))
 
     def targets(self, *snapshots: str) -> DataFrame:
         """Every ``target`` that has a data file in any of the snapshots."""
         return self.data_files(*snapshots).files().select(target_of("filename").alias("target")).distinct()
 
+    @contextmanager
+    def unseen(self, store: Warehouse, reader: str, open_snapshots: int | None = None) -> Iterator[Landing]:
+        """At least the files that have landed since ``reader`` last came to the end of such a block.
+
+        With ``open_snapshots``, the caller promises that only so many of the newest snapshots that the reader has
+        seen still get files.
+        """
+        yield self
+
     @cached_property
     def snapshots(self) -> list[str]:
         """The landed snapshots, oldest first. There is at most one per calendar day."""
         return sorted(row[0] for row in self.files().select(snapshot_of("filename")).distinct().collect())
 
+    def snapshots_after(self, known: str) -> list[str]:
+        return [snapshot for snapshot in self.snapshots if snapshot > known]
+
     def resolve(self, snapshot: str) -> str:
         """The landed snapshot that a name stands for. One that has not landed is an error, not an empty export."""
-        landed = self.snapshots
-        name = {LATEST: landed[-1], PREVIOUS: landed[-2:][0]}.get(snapshot, snapshot) if landed else snapshot
-        if name not in landed:
-            raise LookupError(f"No snapshot '{snapshot}' has landed. The newest is {max(landed, default='none')}.")
-        return name
+        if newest := self._newest({LATEST: 1, PREVIOUS: 2}.get(snapshot, 0)):
+            return newest[-1]
+        if not self._has_landed(snapshot):
+            raise LookupError(f"No snapshot '{snapshot}' has landed. The newest is {[*self._newest(1), 'none'][0]}.")
+        return snapshot
+
+    def _newest(self, count: int) -> list[str]:
+        return self.snapshots[::-1][:count]
+
+    def _has_landed(self, snapshot: str) -> bool:
+        return snapshot in self.snapshots
 
 
 class LineTable(Landing):
@@ -127,165 +155,130 @@ class LineTable(Landing):
     def describe(self) -> DataFrame:
         return describe_lines(self._lines)
 
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._tables.stream(LINE_TABLE, files_per_batch)
+    def arrivals(
+        self, store: Warehouse, reader: str, files_per_batch: int | None, open_snapshots: int | None
+    ) -> Arrivals:
+        return Arrivals(self._tables.stream(LINE_TABLE, files_per_batch), LineTable)
 
-    def arrived(self, batch: DataFrame) -> Landing:
-        return LineTable(batch)
 
+class ListedFiles(Landing):
+    """Real files below the folder ``root``. Their ``listing`` is a DataFrame, and only tasks open them."""
 
-class LandedFile(NamedTuple):
-    filename: str
-    size: int
-    modified_at: datetime
+    def __init__(self, root: str, listing: DataFrame):
+        self.spark, self.root, self.listing = listing.sparkSession, root, listing
 
-    @property
-    def is_exported(self) -> bool:
-        return self.filename.endswith(EXPORT_ENDINGS)
-
-
-class LandingFolder(Landing):
-    """Real files below ``<root>/data``, listed once so that all steps of a job agree on what has landed."""
-
-    def __init__(self, spark: SparkSession, root: str, files: Sequence[LandedFile] | None = None):
-        self.spark = spark
-        self._fs = FileSystem(spark, root)
-        self._root = self._fs.absolute(root).rstrip("/")
-        self._files = self._list_files() if files is None else files
-        self._listing = literal_frame(spark, self._files, LISTING_SCHEMA)
+    @staticmethod
+    def of(root: str, found: Listing) -> ListedFiles:
+        return ListedFiles(root, found.files.where(~F.col("path").rlike(MARKER)).withColumnRenamed("path", "filename"))
 
     def where(self, condition: Column) -> Landing:
-        return self._narrowed(self._listing.where(condition))
+        return ListedFiles(self.root, self.listing.where(condition))
 
     def among(self, files: DataFrame) -> Landing:
-        return self._narrowed(self._listing.join(files, "filename", "semi"))
+        return ListedFiles(self.root, self.listing.join(files, "filename", "semi"))
 
     def files(self) -> DataFrame:
-        return self._listing.select("filename")
+        return self.listing.select("filename")
 
     def lines(self) -> DataFrame:
-        """A large file is read by many tasks, a byte range each. A first pass counts the ranges' lines."""
-        if not any(file.size for file in self._files):
-            return _textless_lines(self._listing)
-        # By default the ranges follow the number of live cores, and a lost executor would shift them between passes.
-        if self.spark.conf.get(LEAST_SCAN_TASKS, None) is None:
-            self.spark.conf.set(LEAST_SCAN_TASKS, self.spark.sparkContext.defaultParallelism)
-        scanned = self._scan(self.spark).withColumn("place", F.monotonically_increasing_id())
-        ranges = sized(_byte_ranges(scanned).join(self._listing, "filename"))
-        # The text reader drops line ends and a byte order mark; the bytes unaccounted for reveal both.
-        lines = lookup_join(scanned, ranges, ["filename", "range_start"], "left").selectExpr(
-            "filename",
-            """if(place BETWEEN first_place AND last_place, place + shift,
-                raise_error(filename || ' was not read alike twice; did it change?')) AS line_no""",
-            """concat(
-                if(place + shift = 1 AND size - terminated_size >= 2, X'EFBBBF', X''),
-                body,
-                if(place + shift = last_line AND size - terminated_size IN (-1, 2), X'', X'0A')
-            ) AS line_bytes""",
-        )
-        return lines.unionByName(_textless_lines(self._listing.join(ranges.select("filename"), "filename", "anti")))
+        return ByteRanges(self.root, self.listing).lines(counted=F.lit(True)).drop("offset")
+
+    def lines_with_gaps(self, except_in: Column) -> tuple[DataFrame, int | None]:
+        ranges = ByteRanges(self.root, self.listing)
+        return ranges.lines(counted=except_in).drop("offset"), ranges.stride if ranges.splits_a_file else None
 
     def first_lines(self) -> DataFrame:
-        def read(file: LandedFile) -> tuple[str, int, bytes]:
-            return file.filename, 1, self._fs.first_line(f"{self._root}/{file.filename}")
+        root = self.root
+
+        def read(filename: str, size: int) -> Iterator[pa.RecordBatch]:
+            with open_listed(f"{root}/{filename}", size) as file:
+                yield pa.record_batch({"filename": [filename], "line_no": [1], "line_bytes": [read_line(file, 0)]})
 
-        return literal_frame(self.spark, in_parallel(self.spark, read, self._files), LINE_SCHEMA)
+        files = self.listing.select("filename", "size")
+        return read_each(files, tasks_for(self.spark, files.count()), read, LINE_SCHEMA)
 
     def describe(self) -> DataFrame:
-        """Each file streams once through one task, and none of its bytes are shuffled."""
-        # In these, the text reader may find no line at all.
-        tiny = F.col("size") <= len(BYTE_ORDER_MARK)
-        described = describe_lines(self.where(tiny).lines().join(self._listing, "filename"))
-        if (others := self._narrowed(self._listing.where(~tiny)))._files:
-            whole = self.spark.newSession()
-            storage_settings = {key: value for key, value in self.spark.conf.getAll.items() if key.startswith("fs.")}
-            for key, value in (storage_settings | UNSPLIT_FILES).items():
-                whole.conf.set(key, value)
-            scanned = Scratch(self.spark).pin(describe_scanned(others._scan(whole)))
-            described = described.unionByName(scanned.join(self._listing.drop("size"), "filename"))
-        return described
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        _refuse_hidden(self._files, HIDDEN_PATH)
-        return (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, **arrival_options(files_per_batch))
-            .load(_literal_path(f"{self._root}/data"))
-            .select(self._scanned_filename().alias("filename"))
-        )
-
-    def arrived(self, batch: DataFrame) -> Landing:
-        now = LandingFolder(self.spark, self._root)
-        _refuse_hidden(now._files, HIDDEN_PATH)
-        return now.among(batch.union(now._listing.where("size = 0").select("filename")))
-
-    def _list_files(self) -> list[LandedFile]:
-        """Everything but markers and checksums, such as ``_SUCCESS``."""
-        found = (
-            LandedFile(path.removeprefix(f"{self._root}/"), size, EPOCH + timedelta(milliseconds=modified_ms))
-            for path, size, modified_ms in self._fs.walk(f"{self._root}/data")
-        )
-        return [file for file in found if file.is_exported or not HIDDEN_FILE.search(file.filename)]
-
-    def _narrowed(self, listing: DataFrame) -> LandingFolder:
-        # These rows come from the listing, which is in memory already, as it is for any Spark scan.
-        return LandingFolder(self.spark, self._root, [LandedFile(*row) for row in listing.collect()])
-
-    def _scanned_filename(self) -> Column:
-        """The path of the file being scanned, relative to the root. Spark reports it as an encoded URI."""
-        scheme = "^[^/]*/+"
-        path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", scheme, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(re.sub(scheme, "", f"{self._root}/")) + 1))
-
-    def _scan(self, session: SparkSession) -> DataFrame:
-        filled = [file for file in self._files if file.size]
-        _refuse_hidden(filled, HIDDEN_FILE)
-        paths = [_literal_path(f"{self._root}/{file.filename}") for file in filled]
-        return session.read.text(paths, lineSep="\n").select(
-            self._scanned_filename().alias("filename"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("range_start"),
-            F.col("value").cast("binary").alias("body"),
-        )
-
-
-def _refuse_hidden(files: Iterable[LandedFile], hidden: re.Pattern[str]) -> None:
-    if names := [file.filename for file in files if file.is_exported and hidden.search(file.filename)]:
-        raise ValueError(f"Spark would pass over names that start with '_' or '.'. Rename these: {', '.join(names)}")
-
-
-def _textless_lines(files: DataFrame) -> DataFrame:
-    """The one line of each file in which the text reader finds none: it is empty, or just a byte order mark."""
-    return files.selectExpr("filename", "1L AS line_no", "if(size = 0, X'', X'EFBBBF') AS line_bytes")
-
-
-def _byte_ranges(scanned: DataFrame) -> DataFrame:
-    """Per byte range, its places and the ``shift`` from place to line number, with the totals of its file."""
-    file = Window.partitionBy("filename")
-    ranges = scanned.groupBy("filename", "range_start").agg(
-        F.count("*").alias("lines"),
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.sum(F.octet_length("body") + 1).alias("bytes"),
-    )
-    return ranges.select(
-        "filename",
-        "range_start",
-        "first_place",
-        "last_place",
-        (F.sum("lines").over(file.orderBy("range_start")) - F.col("last_place")).alias("shift"),
-        F.sum("lines").over(file).alias("last_line"),
-        F.sum("bytes").over(file).alias("terminated_size"),
-    )
-
-
-def _literal_path(path: str) -> str:
-    """Escape the characters that Spark would take for a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def open_landing(spark: SparkSession, data_dir: str) -> Landing:
+        return describe_files(self.root, self.listing)
+
+
+class LandingFolder(ListedFiles):
+    """All real files below ``<root>/data``.
+
+    A snapshot is listed when it is first asked for, and only once, so that the steps of a job agree on its files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, direct_uri(spark, root)
+        if not FileSystem(spark, self.root).exists(f"{self.root}/data"):
+            raise FileNotFoundError(f"{root} has neither a table {LINE_TABLE} nor a folder data.")
+        self._names = self._snapshot_folders()
+        self._scratch, self._listing_lock = Scratch(spark), Lock()
+        self._listed: list[tuple[set[str], DataFrame]] = []
+
+    @property
+    def listing(self) -> DataFrame:
+        return self.within(*self._names).listing
+
+    def within(self, *snapshots: str) -> ListedFiles:
+        wanted = set(snapshots) & set(self._names)
+        with self._listing_lock:
+            if missing := wanted.difference(*(names for names, _ in self._listed)):
+                found = list_files(self.root, self._paths(sorted(missing)), self._scratch)
+                self._listed.append((missing, ListedFiles.of(self.root, found).listing))
+            parts = [files for names, files in self._listed if names & wanted]
+        listing = union_all(parts or [literal_frame(self.spark, [], LISTING_SCHEMA)])
+        return ListedFiles(self.root, listing.where(snapshot_of("filename").isin(sorted(wanted))))
+
+    def snapshots_after(self, known: str) -> list[str]:
+        return self.within(*(name for name in self._names if name > known)).snapshots
+
+    @contextmanager
+    def unseen(self, store: Warehouse, reader: str, open_snapshots: int | None = None) -> Iterator[Landing]:
+        """The reader's table remembers the time of each folder, and only those that have changed are opened."""
+        table, names, snapshot = f"{reader}_folders", self._snapshot_folders(), snapshot_of("path")
+        known = store.read_or_empty(table, FOLDER_SCHEMA)
+        last_seen = store.note(table, "newest", "")
+        if open_snapshots is not None:
+            names = names[max(sum(name <= last_seen for name in names) - open_snapshots, 0) :]
+        found = list_files(self.root, self._paths(names), Scratch(self.spark), known.where(snapshot.isin(names)))
+        yield ListedFiles.of(self.root, found)
+        if (newest := max([last_seen, *names])) > last_seen or found.has_news:
+            store.replace(table, found.folders.union(known.where(~snapshot.isin(names))).coalesce(1), newest=newest)
+
+    def arrivals(
+        self, store: Warehouse, reader: str, files_per_batch: int | None, open_snapshots: int | None
+    ) -> Arrivals:
+        """Spark's file source would list the whole folder for every batch. It follows a log of new names instead."""
+        log, schema = f"{store.root}/_streams/{reader}_arrivals", "filename string"
+
+        def look() -> None:
+            with scratch_scope(self.spark), self.unseen(store, reader, open_snapshots) as landed:
+                unlogged = landed.files().join(self.spark.read.schema(schema).parquet(log), "filename", "anti")
+                new, count = Scratch(self.spark).pin_counted(unlogged)
+                if count:
+                    new.orderBy("filename").write.save(log, "parquet", "append", maxRecordsPerFile=files_per_batch or 0)
+
+        def unpack(batch: DataFrame) -> Landing:
+            return ListedFiles.of(self.root, list_files(self.root, batch.toDF("path"), Scratch(self.spark)))
+
+        FileSystem(self.spark, log).make_folder(log)
+        options = arrival_options(1 if files_per_batch else None)
+        return Arrivals(self.spark.readStream.schema(schema).options(**options).parquet(log), unpack, look)
+
+    def _snapshot_folders(self) -> list[str]:
+        return sorted(entry.base_name for entry in entries_of(f"{self.root}/data"))
+
+    def _paths(self, snapshots: Sequence[str]) -> DataFrame:
+        return literal_frame(self.spark, [(f"data/{name}",) for name in snapshots], "path string")
+
+    def _newest(self, count: int) -> list[str]:
+        return [name for _, name in zip(range(count), filter(self._has_landed, reversed(self._names)))]
+
+    def _has_landed(self, snapshot: str) -> bool:
+        return not self.within(snapshot).files().isEmpty()
+
+
+def open_landing(spark: SparkSession, data_dir: str) -> LineTable | LandingFolder:
     """The landed files of a data folder: its ``dump_lines`` table, or else the files below its ``data/``."""
     tables = Tables(spark, data_dir)
     if LINE_TABLE not in tables:

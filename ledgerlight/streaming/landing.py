@@ -29,7 +29,7 @@ def append_files(store: Warehouse, catalog: Catalog, arrived: Landing, run: int)
 
     Everything is stored under the run's number, so repeating a run swaps its rows instead of doubling them.
     """
-    delivery = Delivery.landed(arrived.where(is_data_file("filename")), catalog)
+    delivery = Delivery.landed(arrived.where(is_data_file("filename")), catalog, with_gaps=True)
     if run > 1:
         imported = Audit(store).completed().where(F.col("run") != run)
         delivery = replace(delivery, files=sized(delivery.files.join(imported, "filename", "anti")))
@@ -65,17 +65,19 @@ def stream_import_files(
     warehouse: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    open_snapshots: int | None = None,
 ) -> DataFrame:
     """Import data files as they land, each exactly once, with rejects and audit.
 
     Tables collect the rows of all snapshots, marked with theirs, so the stream needs a warehouse of its own.
     """
-    landing, catalog, store = open_landing(spark, data_dir), read_catalog(spark, data_dir), Warehouse(spark, warehouse)
+    catalog, store = read_catalog(spark, data_dir), Warehouse(spark, warehouse)
+    arrivals = open_landing(spark, data_dir).arrivals(store, "import_files", files_per_batch, open_snapshots)
 
     def handle(batch: DataFrame, number: int) -> None:
-        append_files(store, catalog, landing.arrived(batch), number + 1)
+        append_files(store, catalog, arrivals.unpack(batch), number + 1)
 
-    run_stream(landing.arrivals(files_per_batch), store, "import_files", handle, every)
+    run_stream(arrivals.stream, store, "import_files", handle, every, feed=arrivals.look)
     attempts = Audit(store).attempts().withColumn("snapshot", snapshot_of("filename"))
     return attempts.select("snapshot", "filename", "target", "status", *COUNTS)
 
@@ -87,12 +89,14 @@ def stream_new_lines(
     warehouse: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    open_snapshots: int | None = None,
 ) -> DataFrame:
     """Pass on only the lines never seen before, while full snapshots keep arriving."""
-    landing, store = open_landing(spark, data_dir), Warehouse(spark, warehouse)
+    store = Warehouse(spark, warehouse)
+    arrivals = open_landing(spark, data_dir).arrivals(store, SEEN_LINES, files_per_batch, open_snapshots)
 
     def handle(batch: DataFrame, number: int) -> None:
-        append_new_lines(store, landing.arrived(batch).where(is_data_file("filename")).lines(), f"batch-{number}")
+        append_new_lines(store, arrivals.unpack(batch).where(is_data_file("filename")).lines(), f"batch-{number}")
 
-    run_stream(landing.arrivals(files_per_batch), store, SEEN_LINES, handle, every, pinned=False)
+    run_stream(arrivals.stream, store, SEEN_LINES, handle, every, pinned=False, feed=arrivals.look)
     return store.read_or_empty(SEEN_LINES, SEEN_SCHEMA).drop("content")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.warehouse import Warehouse
@@ -18,12 +19,14 @@ def run_stream(
     every: str | None = None,
     mode: str = "append",
     pinned: bool = True,
+    feed: Callable[[], None] | None = None,
 ) -> None:
     """Pass each batch and its number to ``handle``, going on from where the stream ``name`` last stopped.
 
     The stream ends when it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     After a crash Spark offers the last batch again under the same number, so ``handle`` must store it
     in a way that can be repeated. Unless a batch is ``pinned``, ``handle`` should read it only once.
+    ``feed`` is called before the stream starts, and then once per interval.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -32,13 +35,23 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    if feed:
+        feed()
     query = writer.trigger(**trigger).foreachBatch(on_batch).start()
     try:
+        pause = _seconds(store.spark, every) if feed and every else None
+        while pause and not query.awaitTermination(pause):
+            feed()
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _seconds(spark: SparkSession, interval: str) -> int:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(1, spark.range(1).select(F.unix_seconds(later)).first()[0])
+
+
 def upsert_stream(updates: DataFrame, store: Warehouse, table: str, keys: list[str], every: str | None) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate with one row per ``keys``, and return it."""
     run_stream(updates, store, table, lambda batch, _: store.upsert(table, batch, keys), every, "update")

@@ -15,11 +15,11 @@ from ledgerlight.plans import ingest
 from ledgerlight.session import together
 from ledgerlight.sources import warehouse
 from ledgerlight.sources.catalog import Catalog, read_catalog, text_lines
-from ledgerlight.sources.digests import describe_scanned
 from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.listing import ENTRY
 from ledgerlight.sources.scratch import Scratch, pin, scratch_root, scratch_scope
 from ledgerlight.sources.warehouse import own_file
-from tests.helpers import bag, column, executed_plan, land, scratch_files
+from tests.helpers import bag, column, land, scratch_files
 
 MANY_LINES = b"".join(b"%d\t%s\r\r\n" % (n, b"x" * (n % 17)) for n in range(1500))
 FILES = {
@@ -30,6 +30,7 @@ FILES = {
     "DATA 2/A+B [1] 5% É_CD.TSV": b"\n",
     "_DATA_3/WIDE_CD.TSV": b"W" * 9000 + b"\n1\n",
     "DATA/EMPTY_CD.TSV": b"",
+    "DATA/.UPLOAD_CD.TSV": b"x",
     "export.zip": bytes(range(256)) * 5,
 }
 FOLDER = "data/data_20220101"
@@ -53,7 +54,7 @@ def test_a_folder_is_read_byte_for_byte_in_line_order_without_a_copy(spark, land
     before, landing = scratch_files(spark), open_landing(spark, str(landed))
     assert bag(landing.first_lines()) == bag(line for line in expected if line[1] == 1)
     assert ingest.header_check(spark, str(landed)).count() == len(FILES) - 1
-    assert scratch_files(spark) == before
+    assert {tuple(pq.read_schema(file).names) for file in scratch_files(spark) - before} == {tuple(ENTRY.names)}
     assert bag(landing.lines()) == bag(expected)
     assert sum(pq.read_metadata(file).num_rows for file in scratch_files(spark) - before) < len(expected) / 10
 
@@ -66,23 +67,6 @@ def test_real_files_are_hashed_whole(spark, landed):
     )
 
 
-def test_a_scanned_file_is_hashed_across_batches_without_a_shuffle(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
-    lines = spark.range(0, 10, numPartitions=1).selectExpr("'f' filename", "20L file_size", "binary(string(id)) body")
-    content = b"".join(b"%d\n" % number for number in range(10))
-    assert bag(describe_scanned(lines)) == bag([("f", 20, 10, hashlib.sha1(content).hexdigest())])
-    assert "Exchange" not in executed_plan(describe_scanned(lines))
-
-
-def test_a_data_file_that_spark_would_pass_over_is_listed_and_then_refused_by_name(spark, landed):
-    with pytest.raises(ValueError, match="_DATA_3/WIDE_CD.TSV"):
-        open_landing(spark, str(landed)).arrivals()
-    land(landed, "data_20220101", {"DATA/.UPLOAD_CD.TSV": b"x"})
-    assert f"{FOLDER}/DATA/.UPLOAD_CD.TSV" in column(ingest.file_selection(spark, str(landed)), "filename")
-    with pytest.raises(ValueError, match="UPLOAD_CD.TSV"):
-        open_landing(spark, str(landed)).lines()
-
-
 def test_the_catalogue_survives_being_written_out(spark, small_dir):
     catalog = read_catalog(spark, small_dir)
     assert catalog.schema("ballot_measures").names[0] == "election_date"
