@@ -13,10 +13,14 @@ from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import row_numbers
 from ledgerlight.plans.ingest.lookups import rows_with_ids
+from ledgerlight.session import together
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 
 REQUEST_DAY = date(2022, 10, 31)
+# A list is measured as its text and this much per value. Building it takes several times that on the heap.
+BYTES_PER_VALUE = 64
+LARGEST_LIST_MB = 64
 
 
 def requested_rows(
@@ -27,7 +31,7 @@ def requested_rows(
     Ids are looked up in the prepared ``copies`` of the tables that have a current one.
     """
     if ids:
-        return {name: rows_with_ids(copies, name, rows, key, ids) for name, rows in tables.items()}
+        return rows_with_ids(copies, tables, key, ids)
     filed = sized(tables["filer_filings"].where(F.col("filing_date") == filed_on).select(key).distinct())
     return {name: lookup_join(rows, filed, [key], "semi") for name, rows in tables.items()}
 
@@ -42,11 +46,13 @@ def numbered_rows(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     Rows are ordered by their typed values from left to right. All tables share one distributed sort, in
     which each has a column of its own for those values.
     """
+    # Where some tables hold the key as a number, the union would turn the others' texts into numbers too.
+    is_text = any(dict(rows.dtypes)[key] == "string" for rows in tables.values())
 
     def as_cells(name: str, rows: DataFrame) -> DataFrame:
         cells = ", ".join(f"string(`{column}`)" for column in rows.columns)
         return rows.selectExpr(
-            key,
+            f"string({key}) AS {key}" if is_text else key,
             f"'{name}' AS table_name",
             amend_id_of(rows),
             f"array({cells}) AS cells",
@@ -77,15 +83,36 @@ def cells_of_filings(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def columns_of_filers(tables: Mapping[str, DataFrame], page_rows: int | None = None) -> DataFrame:
+def check_list_sizes(tables: Mapping[str, DataFrame], largest_mb: float) -> None:
+    """Refuse a filer whose values in one column are too many for a single list. Only sums are shuffled."""
+
+    def sizes(name: str, rows: DataFrame) -> DataFrame:
+        sums = ", ".join(f"sum(octet_length(string(`{column}`)))" for column in rows.columns)
+        size = F.expr(f"(greatest(0, {sums}) + {BYTES_PER_VALUE} * count(*)) / 1e6 AS megabytes")
+        return rows.groupBy("filer_id").agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), size)
+
+    lists = union_all(sizes(name, rows) for name, rows in tables.items()).where(F.col("megabytes") > largest_mb)
+    if largest := lists.orderBy(F.desc("megabytes")).first():
+        fitting = max(1, int(largest.row_count * largest_mb / largest.megabytes))
+        raise ValueError(
+            f"Filer '{largest.filer_id}' has {largest.row_count:,} rows in {largest.table_name}, which make a list of "
+            f"{largest.megabytes:.3g} MB; the limit is {largest_mb:g} MB. Pass page_rows={fitting} or fewer."
+        )
+
+
+def columns_of_filers(
+    tables: Mapping[str, DataFrame], page_rows: int | None = None, largest_list_mb: float = LARGEST_LIST_MB
+) -> DataFrame:
     """The rows of ``tables`` turned sideways: one list of values per filer, table and column.
 
     Rows are sorted and numbered across the cluster, and every column is gathered on its own, so a task
     holds one list of the result at a time. With ``page_rows``, the lists are cut into numbered pages of
-    that length, for filers with more rows than a single value should hold.
+    that length. Without, a list beyond ``largest_list_mb`` is an error, raised before any list is built.
     """
-    cells = numbered_rows(tables, "filer_id").selectExpr("*", "posexplode(cells) AS (position, cell)")
-    page = []
+    checks = [] if page_rows else [lambda: check_list_sizes(tables, largest_list_mb)]
+    spark = next(iter(tables.values())).sparkSession
+    *_, numbered = together(spark, *checks, lambda: numbered_rows(tables, "filer_id"))
+    cells, page = numbered.selectExpr("*", "posexplode(cells) AS (position, cell)"), []
     if page_rows:
         cells, page = cells.withColumn("page", F.expr(f"(row_no - 1) div {page_rows} + 1")), ["page"]
     lists = cells.groupBy("filer_id", "table_name", "position", *page).agg(
@@ -136,11 +163,13 @@ def filer_dossier(
     filer_ids: Sequence[str] = (),
     filed_on: date = REQUEST_DAY,
     page_rows: int | None = None,
+    largest_list_mb: float = LARGEST_LIST_MB,
 ) -> DataFrame:
     """Gather everything stored about the given filers, or those of one day: one list of values per column."""
     tables = Tables(spark, data_dir).with_column("filer_id")
     copies = Warehouse(spark, warehouse or data_dir)
-    return columns_of_filers(requested_rows(tables, copies, "filer_id", filer_ids, filed_on), page_rows)
+    requested = requested_rows(tables, copies, "filer_id", filer_ids, filed_on)
+    return columns_of_filers(requested, page_rows, largest_list_mb)
 
 
 def document_links(

@@ -1,4 +1,4 @@
-"""Answering requests for filings and filers from a freshly imported and prepared snapshot."""
+"""Answering requests for filings and filers from imported and prepared tables."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.plans.filings.dossiers import REQUEST_DAY, numbered_rows, requested_rows, with_column_names
 from ledgerlight.plans.ingest.loader import Loader
-from ledgerlight.plans.ingest.lookups import ID_COLUMNS, store_for_lookups
+from ledgerlight.plans.ingest.lookups import ID_COLUMNS, prepare_tables, stored_rows_with_ids
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.landing import LATEST
 from ledgerlight.sources.scratch import scratch_scope
+from ledgerlight.sources.warehouse import Warehouse
 
 ANSWER_SCHEMA = """key_column string, key_value string, table_name string, row_no bigint, position int,
     column_name string, cell_value string"""
@@ -26,8 +27,7 @@ def import_and_prepare(loader: Loader, snapshot: str) -> dict[str, DataFrame]:
         loader.load(snapshot, resume=True)
     keyed = {table for column in ID_COLUMNS for table in loader.catalog.tables_with(column)}
     loaded = sorted(table for table in keyed if store.note(table, "snapshot") == snapshot)
-    copies = in_parallel(store.spark, lambda table: store_for_lookups(store, table, store.read(table)), loaded)
-    return dict(zip(loaded, copies))
+    return prepare_tables(store, {table: store.read(table) for table in loaded})
 
 
 def answer_cells(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -38,6 +38,29 @@ def answer_cells(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return named.selectExpr(*request, "table_name", "row_no", "position", "column_name", "cell_value")
 
 
+def serve_dossiers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    filing_ids: Sequence[int] = (),
+    filer_ids: Sequence[str] = (),
+    only_snapshot: str | None = None,
+) -> DataFrame:
+    """Gather all that a warehouse holds on the given filings and filers. No landed file is needed.
+
+    Of prepared tables, only the files that may hold an id are opened. Given a snapshot, only its tables answer.
+    """
+    store = Warehouse(spark, data_dir)
+    given = {key: ids for key, ids in zip(ID_COLUMNS, (filing_ids, filer_ids)) if ids}
+    nothing = literal_frame(spark, [], ANSWER_SCHEMA)
+
+    def answer(key: str) -> DataFrame:
+        tables = stored_rows_with_ids(store, key, given[key], only_snapshot)
+        return answer_cells(tables, key) if tables else nothing
+
+    return union_all([nothing, *in_parallel(spark, answer, given)])
+
+
 def import_then_serve_dossiers(
     spark: SparkSession,
     data_dir: str,
@@ -50,18 +73,18 @@ def import_then_serve_dossiers(
 ) -> DataFrame:
     """Import a snapshot, prepare it for lookups, and gather all it holds on the given ids, or on those of one day.
 
-    Run again on the same warehouse, it only answers. Tables left over from other snapshots never do.
+    Tables left over from other snapshots never answer. For later requests, ``serve_dossiers`` is quicker.
     """
     loader = Loader.open(spark, data_dir, warehouse)
-    store, copies = loader.store, import_and_prepare(loader, loader.landing.resolve(snapshot))
-    given = {key: ids for key, ids in zip(ID_COLUMNS, (filing_ids, filer_ids)) if ids}
-    nothing = literal_frame(spark, [], ANSWER_SCHEMA)
+    store, snapshot = loader.store, loader.landing.resolve(snapshot)
+    copies = import_and_prepare(loader, snapshot)
+    if filing_ids or filer_ids:
+        return serve_dossiers(spark, store.root, filing_ids=filing_ids, filer_ids=filer_ids, only_snapshot=snapshot)
 
     def answer(key: str) -> DataFrame:
-        names = [name for name in loader.catalog.tables_with(key) if name in copies]
-        if not (names if given else "filer_filings" in names):
-            return nothing
-        tables = {name: store.read(name) if given else copies[name] for name in names}
-        return answer_cells(requested_rows(tables, store, key, given.get(key, ()), filed_on), key)
+        tables = {name: copies[name] for name in loader.catalog.tables_with(key) if name in copies}
+        if "filer_filings" not in tables:
+            return literal_frame(spark, [], ANSWER_SCHEMA)
+        return answer_cells(requested_rows(tables, store, key, (), filed_on), key)
 
-    return union_all(in_parallel(spark, answer, given or ID_COLUMNS))
+    return union_all(in_parallel(spark, answer, ID_COLUMNS))

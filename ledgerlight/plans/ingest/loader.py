@@ -16,7 +16,7 @@ from ledgerlight.operators.frames import as_struct
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
-from ledgerlight.plans.ingest.lookups import prepare_lookups
+from ledgerlight.plans.ingest.lookups import index_filers, prepare_lookups
 from ledgerlight.plans.ingest.quarantine import PLACE, PLACE_SCHEMA, REJECTION, read_rejects, rejects_of, store_rejects
 from ledgerlight.plans.ingest.records import Delivery, row_text, typed_rows
 from ledgerlight.session import in_parallel, together
@@ -242,6 +242,29 @@ def import_selected_files(
     )
 
 
+def filer_key_index(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    base_snapshot: str = PREVIOUS,
+    snapshot: str = LATEST,
+    include: Sequence[str] = RELOADED,
+    skip: Sequence[str] = (),
+) -> DataFrame:
+    """Reload the selected tables, and keep the index from each filer to its tables and filings up to date.
+
+    A warehouse that has seen no import yet is first filled from ``base_snapshot``, and indexed. Returns the index.
+    """
+    loader = Loader.open(spark, data_dir, warehouse)
+    with scratch_scope(spark):
+        if not loader.audit.last_run:
+            loader.load(base_snapshot)
+            index_filers(spark, loader.store.root)
+        loader.load(snapshot, include, skip)
+    return index_filers(spark, loader.store.root)
+
+
 def import_resume_after_stop(
     spark: SparkSession,
     data_dir: str,

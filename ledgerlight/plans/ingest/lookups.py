@@ -2,23 +2,25 @@
 
 Parquet has no indexes. Instead, each copy is filed in hash buckets of its first id, so a lookup by that
 id opens one bucket. Within a bucket, rows are sorted so that page statistics locate dates and line keys,
-other ids get Bloom filters, and columns with few values are served by their dictionaries.
+other ids get Bloom filters, and columns with few values are served by their dictionaries. Filers are
+found through the filer index.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.paths import is_selected
 from ledgerlight.operators.frames import literal_frame, shuffle_tasks, union_all
+from ledgerlight.plans.ingest.filer_index import files_of_filers, read_index, update_index
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.code_lists import FORMS
 from ledgerlight.sources.tables import Tables
-from ledgerlight.sources.warehouse import Warehouse, hash_bucket
+from ledgerlight.sources.warehouse import Draft, Warehouse, hash_bucket
 
 LOOKUP_COLUMNS = ("filing_id", "amend_id", "line_item", "filer_id", "rec_type", "form_type", "form_id", "filing_date")
 SORT_ORDER = ("filing_date", "filing_id", "filer_id", "amend_id", "line_item")
@@ -42,35 +44,81 @@ def store_for_lookups(store: Warehouse, table: str, rows: DataFrame) -> DataFram
         key, buckets = next(column for column in (*ID_COLUMNS, *order) if column in rows.columns), shuffle_tasks(rows)
         gathered = rows.withColumn("_bucket", hash_bucket([key], buckets)).hint("rebalance", "_bucket").drop("_bucket")
         draft = store.write_parts(name, gathered, hash_bucket([key], buckets), order, options)
-        store.publish(draft, source=source, key=key, buckets=buckets)
+        own = store.version(table) if table in store and source == _source_of(store.read(table)) else None
+        origin = {"made_from": own.content, "loaded_from": own.notes.get("snapshot")} if own else {}
+        store.publish(draft, source=source, key=key, buckets=buckets, **origin)
     return store.read(name)
 
 
-def _copy_for(store: Warehouse, table: str, column: str, values: Sequence) -> DataFrame:
-    """A table's lookup copy; if it is filed by ``column``, only the buckets of ``values``."""
-    version, parts = store.version(lookup_name(table)), None
-    if version.notes.get("key") == column:
-        typed = F.col("value").try_cast(version.schema[column].dataType)
-        listed = literal_frame(store.spark, zip(map(str, values)), "value string")
-        parts = {str(row[0]) for row in listed.select(hash_bucket([typed], version.notes["buckets"])).collect()}
-    return store.read(lookup_name(table), parts)
+def prepare_tables(store: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Bring the tables' lookup copies and their entries in the filer index up to date, and return the copies."""
+    copies = in_parallel(store.spark, lambda name: store_for_lookups(store, name, tables[name]), tables)
+    update_index(store, {name: lookup_name(name) for name in tables})
+    return dict(zip(tables, copies))
+
+
+def _copies_for(store: Warehouse, tables: Sequence[str], column: str, values: Sequence) -> dict[str, DataFrame]:
+    """The tables' lookup copies, narrowed by the filer index or by bucket to the files that may hold ``values``."""
+    copies = {table: lookup_name(table) for table in tables}
+    indexed = files_of_filers(store, copies, values) if column == "filer_id" else {}
+
+    def narrowed(table: str) -> DataFrame:
+        version, parts = store.version(copies[table]), None
+        if table in indexed:
+            return store.read_draft(Draft(copies[table], version.schema, {file: file for file in indexed[table]}))
+        if version.notes.get("key") == column:
+            typed = F.col("value").try_cast(version.schema[column].dataType)
+            listed = literal_frame(store.spark, zip(map(str, values)), "value string")
+            parts = {str(row[0]) for row in listed.select(hash_bucket([typed], version.notes["buckets"])).collect()}
+        return store.read(copies[table], parts)
+
+    return dict(zip(tables, in_parallel(store.spark, narrowed, tables)))
 
 
 def look_up(store: Warehouse, table: str, **values: object) -> DataFrame:
     """The rows of a prepared table whose columns have the given values."""
-    key = store.note(lookup_name(table), "key")
-    rows = _copy_for(store, table, key, [values[key]]) if key in values else store.read(lookup_name(table))
+    if not (key := store.note(lookup_name(table), "key")):
+        raise LookupError(f"Table '{table}' is not prepared for lookups.")
+    key = next((column for column in (key, "filer_id") if column in values), None)
+    rows = _copies_for(store, [table], key, [values[key]])[table] if key else store.read(lookup_name(table))
     for column, value in values.items():
         rows = rows.where(F.col(column) == value)
     return rows
 
 
-def rows_with_ids(store: Warehouse, table: str, rows: DataFrame, column: str, ids: Sequence) -> DataFrame:
-    """Those of a table's ``rows`` that have one of the ids: from its lookup copy, if that was made from these rows."""
-    source = store.note(lookup_name(table), "source")
-    if source and source == _source_of(rows):
-        rows = _copy_for(store, table, column, ids)
-    return rows.where(F.col(column).isin(*(F.lit(value).try_cast(rows.schema[column].dataType) for value in ids)))
+def rows_with_ids(
+    store: Warehouse, tables: Mapping[str, DataFrame], column: str, ids: Sequence
+) -> dict[str, DataFrame]:
+    """The rows of each of ``tables`` that have one of the ids: from its lookup copy, if that was made from them."""
+    sources = {table: store.note(lookup_name(table), "source") for table in tables}
+    copied = [table for table, source in sources.items() if source and source == _source_of(tables[table])]
+    return _with_ids({**tables, **_copies_for(store, copied, column, ids)}, column, ids)
+
+
+def stored_rows_with_ids(
+    store: Warehouse, column: str, ids: Sequence, snapshot: str | None = None
+) -> dict[str, DataFrame]:
+    """The rows with one of the ids in every imported table that has the column, or in those of one ``snapshot``.
+
+    Only the warehouse is needed. A table that was imported again since it was prepared is scanned instead.
+    """
+    keyed = (table for table in store.imported_tables() if column in store.version(table).schema.names)
+    tables = [table for table in keyed if snapshot in (None, store.note(table, "snapshot"))]
+    copied = [table for table in tables if store.note(lookup_name(table), "made_from") == store.version(table).content]
+    copies = _copies_for(store, copied, column, ids)
+    return _with_ids({table: copies[table] if table in copies else store.read(table) for table in tables}, column, ids)
+
+
+def _with_ids(tables: Mapping[str, DataFrame], column: str, ids: Sequence) -> dict[str, DataFrame]:
+    return {
+        name: rows.where(F.col(column).isin(*(F.lit(value).try_cast(rows.schema[column].dataType) for value in ids)))
+        for name, rows in tables.items()
+    }
+
+
+def selected(spark: SparkSession, tables: Iterable[str], include: Sequence[str], skip: Sequence[str]) -> list[str]:
+    candidates = literal_frame(spark, zip(tables), "target string")
+    return [row.target for row in candidates.where(is_selected(F.col("target"), include, skip)).collect()]
 
 
 def prepare_lookups(
@@ -78,9 +126,8 @@ def prepare_lookups(
 ) -> dict[str, DataFrame]:
     """The lookup copies of the selected tables that have a lookup column, made where they are missing."""
     keyed = tables.with_column(*LOOKUP_COLUMNS)
-    candidates = literal_frame(store.spark, [(name,) for name in keyed if name != FORMS], "target string")
-    chosen = [row.target for row in candidates.where(is_selected(F.col("target"), include, skip)).collect()]
-    return dict(zip(chosen, in_parallel(store.spark, lambda name: store_for_lookups(store, name, keyed[name]), chosen)))
+    chosen = selected(store.spark, (name for name in keyed if name != FORMS), include, skip)
+    return prepare_tables(store, {name: keyed[name] for name in chosen})
 
 
 def profile_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,3 +159,16 @@ def prepare_lookup_tables(
 ) -> DataFrame:
     """Store the loaded tables ready for lookups by key, and count the keys of the stored copies."""
     return profile_keys(spark, prepare_lookups(Tables(spark, data_dir), Warehouse(spark, warehouse), include, skip))
+
+
+def index_filers(
+    spark: SparkSession, data_dir: str, *, include: Sequence[str] = (), skip: Sequence[str] = ()
+) -> DataFrame:
+    """Bring the filer index of a warehouse up to date for the selected tables, and return all its entries.
+
+    It covers every imported table that the catalogue gave a column ``filer_id``.
+    """
+    store = Warehouse(spark, data_dir)
+    keyed = (table for table in store.imported_tables() if "filer_id" in store.version(table).schema.names)
+    prepare_tables(store, {table: store.read(table) for table in selected(spark, keyed, include, skip)})
+    return read_index(store)

@@ -9,14 +9,14 @@ folders that make up the table::
 
 Readers see one version or the next, never a half-written one. A table consists of named *parts*;
 writing a part again swaps it, which makes a repeated append harmless. Each table has one writer at
-a time. Nothing is ever deleted.
+a time. Nothing is deleted but by ``discard``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -28,11 +28,13 @@ from pyspark.sql.types import StructType
 from ledgerlight.operators.frames import as_struct, literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key
-from ledgerlight.sources.files import FileSystem
+from ledgerlight.sources.files import FileSystem, OwnFolder
 from ledgerlight.sources.scratch import Scratch
 
 MOST_UNFOLDED = 12
 
+_written_in_this_run: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -43,6 +45,15 @@ class Version:
     parts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> set[str]:
+        return {path.split("/")[0] for path in self.parts.values()}
+
+    @property
+    def content(self) -> str:
+        """Equal for versions that consist of the same files."""
+        return hashlib.sha256("\n".join(sorted(self.parts.values())).encode()).hexdigest()
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -77,17 +88,23 @@ class Warehouse:
     def tables(self) -> list[str]:
         return [name for name in self._fs.names(self.root) if "." not in name and name in self]
 
+    def imported_tables(self) -> list[str]:
+        """The tables that were loaded from a snapshot, unlike reports, copies and logs."""
+        return [table for table in self.tables() if self.note(table, "snapshot")]
+
     def version(self, table: str) -> Version:
         """The table's current version; number 0 if it was never written."""
         seen = self._last_seen.get(table, Version())
         if self._fs.exists(self._version_file(table, seen.number + 1)):
             files = self._fs.names(f"{self.root}/{table}/_versions")
             number = max(int(name.removesuffix(".json")) for name in files if name.endswith(".json"))
-            stored = json.loads(self._fs.read_text(self._version_file(table, number)))
-            seen = Version(number, StructType.fromJson(stored["schema"]), stored["parts"], stored["notes"])
-            self._last_seen[table] = seen
+            seen = self._last_seen[table] = self._read_version(table, number)
         return seen
 
+    def history(self, table: str) -> Iterator[Version]:
+        """The table's versions from the current one back."""
+        return (self._read_version(table, number) for number in range(self.version(table).number, 0, -1))
+
     def note(self, table: str, name: str, default: Any = None) -> Any:
         return self.version(table).notes.get(name, default)
 
@@ -120,11 +137,19 @@ class Warehouse:
         table_name = F.regexp_extract("path", r".*/([^/]+)/[0-9a-f]{32}/", 1)
         return files.groupBy(table_name.alias("table_name")).agg(F.sum("count").alias("row_count"))
 
-    def unused_folders(self, table: str) -> list[str]:
-        """Folders of earlier versions and abandoned drafts, for whoever looks after retention."""
-        used = {"_versions", *(folder.split("/")[0] for folder in self.version(table).parts.values())}
+    def unused_folders(self, table: str, kept: Iterable[Version] | None = None) -> list[str]:
+        """The folders, abandoned drafts among them, that no ``kept`` version needs; by default the current one."""
+        used = {"_versions"}.union(*(version.folders for version in ([self.version(table)] if kept is None else kept)))
         return [f"{self.root}/{table}/{name}" for name in self._fs.names(f"{self.root}/{table}") if name not in used]
 
+    @staticmethod
+    def discard(folder: str) -> bool:
+        """Remove an unused folder if this run has written it, and tell whether it is gone."""
+        own = _written_in_this_run.get(folder)
+        if removed := bool(own and own.remove()):
+            del _written_in_this_run[folder]
+        return removed
+
     def write(
         self,
         table: str,
@@ -134,9 +159,10 @@ class Warehouse:
         options: Mapping[str, str] | None = None,
     ) -> Draft:
         """Write ``rows`` as one part. They stay invisible until the draft is published."""
-        folder = uuid.uuid4().hex
-        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{self.root}/{table}/{folder}")
-        return Draft(table, rows.schema, {part: folder})
+        folder = self._fs.new_folder(f"{self.root}/{table}")
+        _written_in_this_run[folder.path] = folder
+        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder.path)
+        return Draft(table, rows.schema, {part: folder.path.rpartition("/")[2]})
 
     def write_parts(
         self,
@@ -231,6 +257,10 @@ class Warehouse:
     def _version_file(self, table: str, number: int) -> str:
         return f"{self.root}/{table}/_versions/{number:08d}.json"
 
+    def _read_version(self, table: str, number: int) -> Version:
+        stored = json.loads(self._fs.read_text(self._version_file(table, number)))
+        return Version(number, StructType.fromJson(stored["schema"]), stored["parts"], stored["notes"])
+
     def _commit(self, table: str, version: Version) -> None:
         text = json.dumps({"schema": version.schema.jsonValue(), "parts": version.parts, "notes": version.notes})
         self._fs.create_text(self._version_file(table, version.number), text)

@@ -274,7 +274,7 @@ def test_a_digest_spans_chunks_and_batches(spark, configure):
 def test_lookup_copies_hold_every_row_and_are_made_once(spark, odd_dir, store):
     for _ in range(2):
         ingest.prepare_lookup_tables(spark, odd_dir, warehouse=store.root, include=["FILER_F"])
-        assert versions(store) == {"filer_filings_by_key": 1}
+        assert versions(store) == {"filer_filings_by_key": 1, "filer_index": 1}
     source = spark.read.parquet(f"{odd_dir}/filer_filings.parquet")
     assert bag(store.read("filer_filings_by_key")) == bag(source)
     found = look_up(store, "filer_filings", filing_id=3)

@@ -74,3 +74,12 @@ def test_cited_memo_numbers_are_stored(spark, odd_dir, store):
 def test_changed_lines_are_stored_with_their_content(spark, odd_dir, store):
     changes = monitoring.snapshot_line_diff(spark, odd_dir, warehouse=store.root)
     assert store.read("line_changes").where(F.sha1("content") == F.col("line_sha1")).count() == changes.count() > 0
+
+
+def test_a_filer_too_large_for_one_list_is_refused_with_the_way_out(spark, given):
+    data_dir = given(filer_filings=("filer_id form_id", [("7", "x" * 936)] * 50 + [("8", "F460")]))
+    with pytest.raises(ValueError, match="Filer '7' has 50 rows in filer_filings.*page_rows=20 "):
+        filings.filer_dossier(spark, data_dir, filer_ids=["7", "8"], largest_list_mb=0.0205)
+    assert filings.filer_dossier(spark, data_dir, filer_ids=["8"], largest_list_mb=0.0205).count() > 0
+    paged = filings.filer_dossier(spark, data_dir, filer_ids=["7"], largest_list_mb=0.0205, page_rows=20)
+    assert sorted(column(paged.where("column_name = 'form_id'"), "row_count")) == [10, 20, 20]
