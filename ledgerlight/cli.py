@@ -13,7 +13,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from ledgerlight.jobs import JOBS
+from ledgerlight.jobs import JOBS, WAREHOUSE_JOBS
 from ledgerlight.session import build_session
 from ledgerlight.sources.landing import LATEST, PREVIOUS
 
@@ -24,6 +24,9 @@ HELP = {
     "skip": "leave out the files whose name starts with one of these regular expressions",
     "resume": "leave alone the tables that already hold this snapshot",
     "with_lookups": "afterwards, prepare the loaded tables for lookups by key",
+    "keep": "how many versions of each table to keep",
+    "page_rows": "cut each list into pages of this many values",
+    "open_snapshots": "of the snapshots seen before, look for late files only in this many of the newest",
     "files_per_batch": "the most input files to take in one batch",
     "every": "keep running, with a batch at this interval, such as '5 minutes'",
 }
@@ -73,7 +76,7 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]], program: str) ->
 
 def main(
     arguments: Sequence[str] | None = None,
-    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS | WAREHOUSE_JOBS,
     program: str = "ledgerlight",
 ) -> None:
     args = build_parser(jobs, program).parse_args(arguments)

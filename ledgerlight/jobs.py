@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 
 from ledgerlight import streaming
 from ledgerlight.plans import filings, identity, ingest, models, money, monitoring, quality, refresh
+from ledgerlight.plans.filings.serving import serve_dossiers
+from ledgerlight.plans.ingest.lookups import index_filers
+from ledgerlight.plans.ingest.retention import expire_versions
 
 SUBJECTS = (ingest, refresh, monitoring, filings, money, quality, identity, models, streaming)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
+# These take a warehouse as their data folder, and need nothing else.
+WAREHOUSE_JOBS = {job.__name__: job for job in (expire_versions, index_filers, serve_dossiers)}

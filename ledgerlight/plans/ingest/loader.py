@@ -18,7 +18,7 @@ from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
 from ledgerlight.plans.ingest.lookups import index_filers, prepare_lookups
 from ledgerlight.plans.ingest.quarantine import PLACE, PLACE_SCHEMA, REJECTION, read_rejects, rejects_of, store_rejects
-from ledgerlight.plans.ingest.records import Delivery, row_text, typed_rows
+from ledgerlight.plans.ingest.records import Delivery, read_delivery, row_text, typed_rows
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import LATEST, PREVIOUS, Landing, open_landing
@@ -41,6 +41,23 @@ def stage_records(records: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.pin(staged, partition_by=["loaded_into"])
 
 
+def typed_tables(
+    spark: SparkSession, data_dir: str, snapshot: str, targets: Sequence[str] = (), extra: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """A snapshot's rows as an import would load them, held in scratch space, after any ``extra`` columns of place.
+
+    There is a table for each catalogued one of ``targets``, or else for every target that has a loadable record.
+    """
+    catalog = read_catalog(spark, data_dir)
+    staged = stage_records(read_delivery(spark, data_dir, catalog, snapshot, targets).loadable(), Scratch(spark))
+    names = targets or sorted(row[0] for row in staged.select("loaded_into").distinct().collect())
+    return {
+        name: typed_rows(staged.where(F.col("loaded_into") == name), catalog.tables[name], extra)
+        for name in names
+        if name in catalog.tables
+    }
+
+
 def import_files(
     store: Warehouse,
     delivery: Delivery,
