@@ -13,6 +13,7 @@ from ledgerlight.functions.labels import period_label, time_covered
 from ledgerlight.operators.joins import lookup_join, pin_and_weigh
 from ledgerlight.operators.ranking import first_per_key, nulls_last, row_numbers
 from ledgerlight.plans.identity.names import latest_names
+from ledgerlight.plans.money.amendments import TIE_BREAKERS, latest_versions
 from ledgerlight.plans.money.amounts import current_sums, filing_totals, money_cells
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.session import together
@@ -24,7 +25,6 @@ LISTING_COLUMNS = (
     "filer_id", "filing_id", "filing_sequence", "period_id", "form_id", "form_name", "filer_type", "full_name",
     "city", "st", "zip4", "effect_dt", "period", "rpt_covers", "amounts", "amounts_sum",
 )
-TIE_BREAKERS = ("period_id", "form_id", "rpt_start", "rpt_end")
 FIRST_DAY = date(2022, 1, 1)
 LAST_DAY = date(2022, 12, 31)
 LISTING_PAGES = "listing_pages"
@@ -79,11 +79,8 @@ class Listings:
         """Every filing of every filer in its latest version, with its number of ``versions``."""
         pair = ["filer_id", "filing_id"]
         rows = self.filings.dropna(subset=pair)
-        latest = first_per_key(
-            rows, pair, [F.desc("filing_sequence"), F.desc("filing_date"), *nulls_last(*TIE_BREAKERS)]
-        )
         versions = rows.groupBy(*pair).agg(F.count_distinct("filing_sequence").alias("versions"))
-        return self._describe(latest.join(versions, pair), [*LISTING_COLUMNS, "filing_date", "versions"])
+        return self._describe(latest_versions(rows).join(versions, pair), [*LISTING_COLUMNS, "filing_date", "versions"])
 
     @staticmethod
     def _first_filing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

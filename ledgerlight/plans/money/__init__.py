@@ -10,7 +10,9 @@ from ledgerlight.plans.money.amounts import (
 )
 from ledgerlight.plans.money.changes import daily_money_changes
 from ledgerlight.plans.money.contributors import contributor_running_totals, shared_contributors, top_contributors
+from ledgerlight.plans.money.gifts import deduplicate_reported_gifts
 from ledgerlight.plans.money.ledger import money_ledger
+from ledgerlight.plans.money.lobbying import lobbying_session_totals
 from ledgerlight.plans.money.races import outside_spending_by_race
 from ledgerlight.plans.money.sketches import (
     approx_amount_quantiles,
@@ -35,9 +37,11 @@ __all__ = [
     "contributor_running_totals",
     "current_amendments",
     "daily_money_changes",
+    "deduplicate_reported_gifts",
     "filer_year_totals",
     "filing_amount_totals",
     "filing_amounts",
+    "lobbying_session_totals",
     "money_flow_reach",
     "money_ledger",
     "outside_spending_by_race",

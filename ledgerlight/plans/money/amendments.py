@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.labels import TOTAL_TYPE, total_or_zero
 from ledgerlight.operators.frames import stack_tables
 from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.operators.ranking import first_per_key, nulls_last
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 
 VERSION = ["filing_id", "amend_id"]
+TIE_BREAKERS = ("period_id", "form_id", "rpt_start", "rpt_end")
 
 
 def current_total(column: str) -> Column:
@@ -49,6 +51,13 @@ def filers_of_filings(filings: DataFrame) -> DataFrame:
     return filings.select("filing_id", "filer_id").dropna().distinct()
 
 
+def latest_versions(filings: DataFrame) -> DataFrame:
+    """For each filer and filing, the row of ``filer_filings`` with the greatest sequence number, and then date."""
+    pair = ["filer_id", "filing_id"]
+    order = [F.desc("filing_sequence"), F.desc("filing_date"), *nulls_last(*TIE_BREAKERS)]
+    return first_per_key(filings.dropna(subset=pair), pair, order)
+
+
 def current_rows_by_filer(rows: DataFrame, filings: DataFrame) -> DataFrame:
     """The current rows of a detail table, once for each ``filer_id`` of their filing, from a single join."""
     owners = sized(lookup_join(filers_of_filings(filings), current_versions(rows), ["filing_id"]))

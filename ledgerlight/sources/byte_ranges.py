@@ -65,7 +65,8 @@ class ByteRanges:
 
         def count(filename: str, size: int, start: int) -> Iterator[pa.RecordBatch]:
             with open_listed(f"{root}/{filename}", size) as file:
-                feeds = sum(block.count(LINE_FEED) for block in read_blocks(file, max(start - 1, 0), start + stride - 1))
+                blocks = read_blocks(file, max(start - 1, 0), start + stride - 1)
+                feeds = sum(block.count(LINE_FEED) for block in blocks)
             yield pa.record_batch({"filename": [filename], "start": [start + stride], "count": [feeds + (start == 0)]})
 
         followed = ranges.where(F.col("start") + stride < F.col("size"))

@@ -178,7 +178,10 @@ def landed_files(source: Path, random: Random) -> dict[str, bytes]:
             ]
     first, second, third = (f"data/{snapshot}" for snapshot in SNAPSHOTS)
     del files[f"{second}/DATA/CVR_REGISTRATION_CD.TSV"]
+    payments = [_record(Random(number), "lpay", catalog["lpay"]) for number in range(70)]
+    header = "\t".join(name.upper() for name, _ in catalog["lpay"]).encode()
     return files | {
+        f"{third}/DATA/LPAY_CD.TSV": b"".join([header, b"\n", *payments]),
         f"{second}/DATA/TEXT_MEMO_CD.TSV": b"",
         f"{third}/DATA/FILERS_CD.TSV": b"FILER_ID",
         f"{third}/DATA/STRANGE_CD.TSV": b"A_NAML\tB\n\tx\ty\n",

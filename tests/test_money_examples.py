@@ -4,7 +4,10 @@ from datetime import date
 
 import pytest
 
+from ledgerlight.operators.frames import literal_frame
 from ledgerlight.plans import money
+from ledgerlight.plans.money.lobbying import session_totals
+from ledgerlight.sources.tables import Tables
 from tests.helpers import bag, day
 
 FILERS = ("filer_id filing_id", [("a", 1), ("b", 2), ("c", 3), ("d", 4)])
@@ -86,3 +89,34 @@ def test_filers_pair_up_from_five_common_contributors(spark, given):
     received = [(filing, name) for filing, names in givers.items() for name in names]
     data_dir = given(filer_filings=FILERS, rcpt=("filing_id ctrib_naml", received))
     assert bag(money.shared_contributors(spark, data_dir)) == bag([("a", "b", 5, 5 / 8)])
+
+
+def test_a_restated_gift_counts_once_unless_it_cannot_be_recognised(spark, given):
+    reported = [(1, "x"), (1, "x"), (1, None), (1, None), (2, "y"), (9, "z")]
+    receipts = [(filing, 0, tran_id, name, day(1), 5) for filing, tran_id in reported for name in (" Ames", None)]
+    receipts += [(2, 0, "w", "AMES ", day(1), 5), (1, 0, "v", "Ames", day(1), None), (2, 0, "v", "Ames", day(1), None)]
+    data_dir = given(
+        rcpt=("filing_id amend_id tran_id ctrib_naml rcpt_date amount", receipts),
+        filer_filings=("filer_id filing_id", [("a", 1), ("a", 1), ("a", 2)]),
+    )
+    gifts = money.deduplicate_reported_gifts(spark, data_dir).drop("filer_id", "namf", "zip5", "rcpt_date")
+    assert bag(gifts) == bag(
+        [("ames", 5, 6, 2, 1, 3, 15, 15), ("", 5, 5, 2, 1, 4, 20, 5), ("ames", None, 2, 2, 1, 2, 0, 0)]
+    )
+
+
+def test_lobbying_money_goes_to_each_filers_own_session_and_quarter(spark, given):
+    reports = [("a", 1, 0, date(2019, 1, 1)), ("a", 1, 1, date(2020, 12, 31)), ("b", 1, 0, date(2021, 4, 1))]
+    reports += [("a", 2, 0, date(2019, 3, 31))] * 2 + [("b", 3, 0, None)]
+    data_dir = given(
+        filer_filings=("filer_id filing_id filing_sequence rpt_start", reports),
+        filername=("filer_id naml", [("a", "Ames")] * 2),
+    )
+    amounts = [(1, "lpay", 3), (1, "lpay", 4), (2, "lpay", -7), (3, "lexp", 2), (4, "lexp", 1)]
+    sums = literal_frame(spark, amounts, "filing_id long, table_name string, amount decimal(22,2)")
+    assert bag(session_totals(sums, *Tables(spark, data_dir).read("filer_filings", "filername"))) == bag([
+        ("a", 2019, "lpay", " Ames", 2, -7, 0, 0, 0, 0, 0, 0, 7, 0),
+        ("b", 2021, "lpay", "", 1, 0, 7, 0, 0, 0, 0, 0, 0, 7),
+        ("b", None, "lexp", "", 1, *[0] * 8, 2),
+        (None, None, "lexp", "", 1, *[0] * 8, 1),
+    ])
