@@ -20,7 +20,6 @@ from ledgerlight.plans.ingest.headers import (
 from ledgerlight.plans.ingest.incremental import incremental_import
 from ledgerlight.plans.ingest.inventory import inventory_landed_files
 from ledgerlight.plans.ingest.loader import (
-    filer_key_index,
     import_filer_names,
     import_receipts,
     import_resume_after_stop,
@@ -31,7 +30,7 @@ from ledgerlight.plans.ingest.lookups import prepare_lookup_tables
 from ledgerlight.plans.ingest.merging import upsert_receipts
 from ledgerlight.plans.ingest.publishing import publish_checked_snapshots
 from ledgerlight.plans.ingest.quarantine import import_rejects, reject_field_alignment
-from ledgerlight.plans.ingest.retention import drop_replaced_tables
+from ledgerlight.plans.ingest.reloads import drop_replaced_tables, filer_key_index
 from ledgerlight.plans.ingest.widening import widen_and_reload
 
 __all__ = [

@@ -98,7 +98,7 @@ class IncrementalLoader:
         self.store.publish_parts(self.store.write_parts(FILES, files, snapshot_of("filename")), dropping=snapshots)
 
         changed = landed.among(self._files(*snapshots).where("filename = stored_as"))
-        rows = Delivery.landed(changed, self.loader.catalog).loadable()
+        rows = Delivery.landed(changed, self.loader.catalog, with_gaps=True).loadable()
         rows = rows.selectExpr("filename AS stored_as", "target", f"{row_text()} AS row_text")
         draft = self.store.write_parts(RECORDS, rows, snapshot_of("stored_as"), sort_by=["target"])
         self.store.publish_parts(draft, dropping=snapshots)

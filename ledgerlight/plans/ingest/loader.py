@@ -16,9 +16,10 @@ from ledgerlight.operators.frames import as_struct
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.audit import COUNTS, Audit
-from ledgerlight.plans.ingest.lookups import index_filers, prepare_lookups
+from ledgerlight.plans.ingest.lookups import prepare_lookups
 from ledgerlight.plans.ingest.quarantine import PLACE, PLACE_SCHEMA, REJECTION, read_rejects, rejects_of, store_rejects
 from ledgerlight.plans.ingest.records import Delivery, read_delivery, row_text, typed_rows
+from ledgerlight.plans.ingest.retention import drop_replaced
 from ledgerlight.session import in_parallel, together
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import LATEST, PREVIOUS, Landing, open_landing
@@ -49,8 +50,10 @@ def typed_tables(
     There is a table for each catalogued one of ``targets``, or else for every target that has a loadable record.
     """
     catalog = read_catalog(spark, data_dir)
-    staged = stage_records(read_delivery(spark, data_dir, catalog, snapshot, targets).loadable(), Scratch(spark))
-    names = targets or sorted(row[0] for row in staged.select("loaded_into").distinct().collect())
+    delivery = read_delivery(spark, data_dir, catalog, snapshot, targets, with_gaps=True)
+    staged = stage_records(delivery.checked(), Scratch(spark))
+    names = targets or sorted(row[0] for row in staged.select("loaded_into").dropna().distinct().collect())
+    staged = delivery.renumbered(staged, staged) if extra else staged
     return {
         name: typed_rows(staged.where(F.col("loaded_into") == name), catalog.tables[name], extra)
         for name in names
@@ -211,11 +214,13 @@ def import_snapshot(
     skip: Sequence[str] = (),
     resume: bool = False,
     with_lookups: bool = False,
+    keep: int | None = None,
 ) -> DataFrame:
     """Load a snapshot into typed tables, repairing broken records, rejecting bad ones and auditing each file.
 
     Returns the latest audit row of each of the snapshot's files. ``num_read`` counts lines, the header
-    included; ``error_count``, ``rows_loaded`` and ``knit_count`` count records.
+    included; ``error_count``, ``rows_loaded`` and ``knit_count`` count records. With ``keep``, all but so many
+    versions of each table are dropped afterwards.
     """
     loader = Loader.open(spark, data_dir, warehouse)
     snapshot = loader.landing.resolve(snapshot)
@@ -223,6 +228,8 @@ def import_snapshot(
         loader.load(snapshot, include, skip, resume=resume)
     if with_lookups:
         prepare_lookups(Tables(spark, loader.store.root), loader.store, include, skip)
+    if keep is not None:
+        drop_replaced(loader.store, keep)
     attempts = loader.audit.attempts().where(in_snapshot("filename", snapshot))
     return first_per_key(attempts, ["filename"], [F.desc("pk")]).select("filename", "target", "status", *COUNTS)
 
@@ -259,29 +266,6 @@ def import_selected_files(
     )
 
 
-def filer_key_index(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: str | None = None,
-    base_snapshot: str = PREVIOUS,
-    snapshot: str = LATEST,
-    include: Sequence[str] = RELOADED,
-    skip: Sequence[str] = (),
-) -> DataFrame:
-    """Reload the selected tables, and keep the index from each filer to its tables and filings up to date.
-
-    A warehouse that has seen no import yet is first filled from ``base_snapshot``, and indexed. Returns the index.
-    """
-    loader = Loader.open(spark, data_dir, warehouse)
-    with scratch_scope(spark):
-        if not loader.audit.last_run:
-            loader.load(base_snapshot)
-            index_filers(spark, loader.store.root)
-        loader.load(snapshot, include, skip)
-    return index_filers(spark, loader.store.root)
-
-
 def import_resume_after_stop(
     spark: SparkSession,
     data_dir: str,

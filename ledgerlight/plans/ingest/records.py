@@ -138,12 +138,18 @@ def judge_records(records: DataFrame) -> DataFrame:
 
 
 def read_delivery(
-    spark: SparkSession, data_dir: str, catalog: Catalog, snapshot: str | None = None, targets: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    catalog: Catalog,
+    snapshot: str | None = None,
+    targets: Sequence[str] = (),
+    with_gaps: bool = False,
 ) -> Delivery:
     """The landed data files, of one snapshot and some targets if these are given."""
     landing = open_landing(spark, data_dir)
     landed = landing.data_files(landing.resolve(snapshot)) if snapshot else landing.where(is_data_file("filename"))
-    return Delivery.landed(landed.where(target_of("filename").isin(*targets)) if targets else landed, catalog)
+    chosen = landed.where(target_of("filename").isin(*targets)) if targets else landed
+    return Delivery.landed(chosen, catalog, with_gaps)
 
 
 def with_fields(records: DataFrame) -> DataFrame:

@@ -9,21 +9,17 @@ the storage's own tools to delete.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlight.functions.paths import snapshot_of
 from ledgerlight.operators.frames import literal_frame
-from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.filer_index import INDEX, drop_entries
-from ledgerlight.plans.ingest.loader import Loader
-from ledgerlight.plans.ingest.lookups import lookup_name, prepare_lookups
-from ledgerlight.sources.scratch import scratch_scope
-from ledgerlight.sources.tables import Tables
+from ledgerlight.plans.ingest.lookups import lookup_name
 from ledgerlight.sources.warehouse import Draft, Version, Warehouse
 
 DROPPED = "dropped_versions"
@@ -54,7 +50,10 @@ def drop_replaced(store: Warehouse, keep: int = 1) -> DataFrame:
 
     kept |= _drop_copies(store, kept) | {INDEX: [store.version(INDEX)]}
     unused = ((table, folder) for table, versions in kept.items() for folder in store.unused_folders(table, versions))
-    return literal_frame(store.spark, [(*found, store.discard(found[1])) for found in unused], FOLDERS_SCHEMA)
+    folders = [(table, folder, store.discard(folder)) for table, folder in unused]
+    if left := sum(not removed for *_, removed in folders):
+        logging.getLogger(__name__).warning("%d folders of earlier runs can go; expire_versions lists them.", left)
+    return literal_frame(store.spark, folders, FOLDERS_SCHEMA)
 
 
 def _drop_copies(store: Warehouse, kept: dict[str, list[Version]]) -> dict[str, list[Version]]:
@@ -94,38 +93,3 @@ def rows_in_storage(store: Warehouse, tables: Sequence[str]) -> DataFrame:
 def expire_versions(spark: SparkSession, data_dir: str, *, keep: int = 1) -> DataFrame:
     """Drop the replaced table versions of a warehouse, and list the folders that can now be deleted."""
     return drop_replaced(Warehouse(spark, data_dir), keep).where("NOT removed").select("folder")
-
-
-def drop_replaced_tables(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, keep: int = 1, with_lookups: bool = False
-) -> DataFrame:
-    """Import each new snapshot in turn, and after each drop the table versions that it replaces.
-
-    Returns a row for each target and snapshot: the rows loaded, the snapshot after which they were dropped, if they
-    were, and how many of them, and of their audit rows, are really still in storage.
-    """
-    loader = Loader.open(spark, data_dir, warehouse)
-    store, version = loader.store, ["target", "snapshot"]
-    for snapshot in loader.landing.snapshots_after(store.note(DROPPED, "imported_up_to", "")):
-        with scratch_scope(spark):
-            loader.load(snapshot, resume=True)
-        if with_lookups:
-            prepare_lookups(Tables(spark, store.root), store)
-        drop_replaced(store, keep)
-        store.annotate(DROPPED, DROPPED_SCHEMA, imported_up_to=snapshot)
-
-    attempts = loader.audit.attempts().withColumn("snapshot", snapshot_of("filename"))
-    last = first_per_key(attempts, ["filename"], [F.desc("pk")])
-    dropped = store.read_or_empty(DROPPED, DROPPED_SCHEMA).where("snapshot != dropped_after").groupBy(*version)
-    # A target that the catalogue lacks has no table. Its versions exist only in the audit, and lapse by themselves.
-    lapsed = F.lead("snapshot", keep).over(Window.partitionBy("target").orderBy("snapshot"))
-    is_stored = F.col("target").isin(list(loader.catalog.tables))
-    return (
-        last.groupBy(*version)
-        .agg(F.sum("rows_loaded").alias("rows_loaded"))
-        .join(dropped.agg(F.max("dropped_after").alias("dropped_after")), version, "left")
-        .withColumn("dropped_after", F.when(is_stored, F.col("dropped_after")).otherwise(lapsed))
-        .join(rows_in_storage(store, store.imported_tables()), version, "left")
-        .join(attempts.groupBy(*version).agg(F.count("*").alias("audit_rows")), version)
-        .fillna(0, ["stored_rows"])
-    )

@@ -63,7 +63,7 @@ def _store_states(loader: Loader, snapshots: Sequence[str]) -> None:
     known = loader.store.note(STATES, "snapshots", [])
     if unread := sorted(set(snapshots) - set(known)):
         landed = loader.landing.data_files(*unread).where(target_of("filename").isin(*MONEY_COLUMNS))
-        states = money_states(Delivery.landed(landed, loader.catalog).loadable())
+        states = money_states(Delivery.landed(landed, loader.catalog, with_gaps=True).loadable())
         draft = loader.store.write_parts(STATES, states, F.col("snapshot"), sort_by=FILING)
         loader.store.publish_parts(draft, snapshots=[*known, *unread])
 

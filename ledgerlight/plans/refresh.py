@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.plans.filings.listing import FIRST_DAY, LAST_DAY, Listings, in_listing_order
 from ledgerlight.plans.ingest.inventory import read_inventory, record_landed
 from ledgerlight.plans.ingest.loader import Loader
+from ledgerlight.plans.ingest.retention import drop_replaced
 from ledgerlight.plans.money.amounts import money_cells
 from ledgerlight.plans.money.columns import money_tables
 from ledgerlight.plans.monitoring.imports import latest_imports
@@ -53,12 +54,14 @@ def daily_refresh(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
     open_snapshots: int | None = None,
+    keep: int | None = None,
 ) -> DataFrame:
     """Run the whole day: inventory and import, then the memo check, the import status and the listing.
 
     Started again on the same warehouse, it does only what is unfinished: the inventory skips recorded
     files, the import skips loaded tables, and a report is kept if it was made from the latest import.
     A table that the snapshot has no file for counts as empty, whatever an earlier day left in it.
+    With ``keep``, all but so many versions of each imported table are dropped at the end.
     """
     given, loader = Tables(spark, data_dir), Loader.open(spark, data_dir, warehouse)
     store, snapshot = loader.store, loader.landing.resolve(snapshot)
@@ -76,4 +79,6 @@ def daily_refresh(
         made_for = f"{snapshot}, import {loader.audit.last_run}, {first_day} to {last_day}"
         unfinished = [name for name in reports if store.note(name, "made_for") != made_for]
         in_parallel(spark, lambda name: store.replace(name, reports[name](), made_for=made_for), unfinished)
+    if keep is not None:
+        drop_replaced(store, keep)
     return in_listing_order(store.read(LISTING))

@@ -27,7 +27,7 @@ from ledgerlight.sources.scratch import Scratch
 
 FOLDER_SCHEMA = "path string, modified_at timestamp_ntz"
 # A more recent time is not relied on: clocks differ, and the folder could change again within the same tick.
-SETTLING_TIME = timedelta(minutes=5)
+SETTLING_TIME = timedelta(seconds=5)
 # A task lists this many folders below its own before it hands the others back, so a small tree takes a single pass.
 FOLDERS_PER_VISIT = 4
 

@@ -164,8 +164,11 @@ def test_only_changed_folders_are_listed_again_and_a_failed_reader_sees_them_aga
     land(root, DAYS[0], {"DATA_2/late": ""})
     land(root, DAYS[2], {"DATA/new": ""})
     land(root, DAYS[3], {"DATA/newer": ""})
+    age(root / "data" / DAYS[2])
+    # A folder whose time is too recent to rely on is listed every time.
+    os.utime(root / "data" / DAYS[3] / "DATA", (time.time() + 600,) * 2)
     assert unseen(open_snapshots=1) == ["new", "newer"]
-    assert unseen() == ["b", "late", "new", "newer"]
+    assert unseen() == ["b", "late", "newer"]
 
 
 def test_a_stream_takes_hidden_folders_a_file_at_a_time_and_leaves_no_scratch(spark, root, store):

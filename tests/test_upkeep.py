@@ -115,6 +115,15 @@ def test_after_ten_reloads_only_the_last_versions_remain(spark, store):
     assert bag(log) == bag(zip(DAYS, DAYS[3:]))
 
 
+def test_an_import_keeps_the_asked_number_of_versions_with_their_copies(store, root, run):
+    for number, day in enumerate(DAYS[:3]):
+        land(root, day, filed(f"1|{number}"))
+        run(ingest.import_snapshot, with_lookups=True, keep=2)
+    for table in ("filer_filings", "filer_filings_by_key"):
+        assert stored_values(store, table, "filing_id") == [1, 2]
+    assert stored_values(store, INDEX, "filing_id") == [2] and store.read("file_imports").count() == 3
+
+
 def test_a_folder_that_a_kept_version_shares_with_a_dropped_one_stays(spark, store):
     for number, day in enumerate(DAYS[:3]):
         store.put("t", "first" if number < 2 else "added", spark.range(number, number + 1), snapshot=day)
