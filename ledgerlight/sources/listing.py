@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlight.operators.frames import union_all
-from ledgerlight.sources.raw import locate, read_each, tasks_for
+from ledgerlight.sources.raw import BLOCK_BYTES, locate, read_each, tasks_for
 from ledgerlight.sources.scratch import Scratch
 
 FOLDER_SCHEMA = "path string, modified_at timestamp_ntz"
@@ -59,15 +59,15 @@ def list_files(root: str, paths: DataFrame, scratch: Scratch, known: DataFrame |
         fresh = rows if known is None else rows.join(known, "path", "anti")
         return fresh.selectExpr("path", "cast(null AS timestamp_ntz) AS modified_at")
 
-    waiting, tasks = not_known(paths), spark.sparkContext.defaultParallelism
-    waiting = waiting if known is None else waiting.unionByName(known)
-    passes, left, has_news = [], True, False
+    waiting = not_known(paths) if known is None else not_known(paths).unionByName(known)
+    passes, left, has_news = [], waiting.count(), False
     counts = F.expr("array(count_if(kind = 'waiting'), count_if(kind = 'opened' AND modified_at IS NOT NULL))")
-    while left:
+    while left or not passes:
+        tasks = tasks_for(spark, left, left * BLOCK_BYTES)
         visited = read_each(waiting, tasks, visit, from_arrow_schema(ENTRY, prefer_timestamp_ntz=True))
         found, (left, settled) = scratch.pin_measured(visited, counts)
         passes.append(found)
-        waiting, tasks = not_known(found.where("kind = 'waiting'")), tasks_for(spark, left)
+        waiting = not_known(found.where("kind = 'waiting'"))
         has_news |= settled > 0
     entries = union_all(passes)
     folders = entries.where("kind IN ('opened', 'unchanged')").select("path", "modified_at")

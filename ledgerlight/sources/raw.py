@@ -21,6 +21,8 @@ from ledgerlight.sources.shipping import ship_library
 
 BLOCK_BYTES = 1 << 20
 LINE_STEP = 1 << 12
+# Opening a file counts as reading this much of it.
+OPEN_BYTES = 1 << 17
 URI = re.compile(r"(?P<scheme>[^:]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Hadoop's names for the stores that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -85,9 +87,10 @@ def task_bytes(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, items: int, total_bytes: int = 0) -> int:
-    """Enough tasks to keep the cluster busy and each of them short. Opening an item counts as reading a block."""
-    by_size = -(-(total_bytes + items * BLOCK_BYTES) // max(task_bytes(spark), BLOCK_BYTES))
-    return max(1, min(items, max(by_size, spark.sparkContext.defaultParallelism)))
+    """Enough tasks to keep each of them short, and to keep the cluster busy if each then still has a block to read."""
+    cost = total_bytes + items * OPEN_BYTES
+    share = min(task_bytes(spark), cost // spark.sparkContext.defaultParallelism + 1)
+    return max(1, min(items, -(-cost // max(share, BLOCK_BYTES))))
 
 
 def read_each(
@@ -102,6 +105,13 @@ def read_each(
             for item in batch.to_pylist():
                 yield from read(**item)
 
-    # Spark would take the result for as small as the list of items, and might broadcast it. An RDD has no estimate.
-    dealt = spark.createDataFrame(items.repartition(tasks).rdd, items.schema, verifySchema=False)
-    return dealt.mapInArrow(read_all, schema)
+    return _of_unknown_size(items.repartition(tasks)).mapInArrow(read_all, schema)
+
+
+def _of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Spark would take what is read for as small as the list of what to read, and might broadcast it.
+
+    Rebuilt from its rows, within the JVM, the list has no estimate and counts as large.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
