@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from enum import Enum
+from enum import IntEnum
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -55,13 +55,15 @@ PLAIN_WORD = re.compile(
     r"|link|list|main|page|panel|post|primary|reader|right|secondary|section|signup|site|slot|stories|text|thread|top"
     r"|unit|user|wrap|wrapper)s?"
 )
+# Words for furniture that also occur in the names of an article's own parts.
+AMBIGUOUS_WORDS = {"comment", "notice", "related", "social", "widget"}
 DESCRIBES_LAYOUT = {"category", "has", "no", "tag", "with", "without"}
 
 
-class Suspicion(Enum):
-    """How strongly an element's markup says that it is furniture."""
+class Suspicion(IntEnum):
+    """How strongly markup says that an element is furniture. A doubtful one is only weighed down, not blanked."""
 
-    NONE, DOUBTFUL, FORM, CERTAIN = range(4)
+    NONE, DOUBTFUL, LIKELY, CERTAIN = range(4)
 
 
 @dataclass(eq=False)
@@ -126,13 +128,14 @@ def page_lines(html: str) -> list[Line]:
 
 def _without_wrappers(suspects: list[Box], lines: list[Line]) -> list[Box]:
     measures = (
-        (len(line.text) - line.linked_chars for line in lines),
+        (0 if line.heading else len(line.text) - line.linked_chars for line in lines),
         (line.heading == "h1" for line in lines),
         (line.landmark is not None for line in lines),
         (line.landmark is not None and line.landmark.first == line.number for line in lines),
     )
     totals = [list(accumulate(measure, initial=0)) for measure in measures]
     all_text, all_titles, all_marked, _ = (sums[-1] for sums in totals)
+    after_titles = {line.number + 1 for line in lines if line.heading == "h1"}
 
     def is_wrapper(box: Box) -> bool:
         text, titles, marked, landmarks = (sums[box.stop] - sums[box.first] for sums in totals)
@@ -141,7 +144,7 @@ def _without_wrappers(suspects: list[Box], lines: list[Line]) -> list[Box]:
         holds_the_bulk = 2 * text > all_text and marked == all_marked
         if box.suspicion is Suspicion.CERTAIN or box.tag == "header":
             return bool(titles) and (holds_the_bulk or holds_landmark and marked == all_marked)
-        return bool(titles or holds_landmark or holds_the_bulk and not all_titles)
+        return bool(titles or holds_landmark or holds_the_bulk and (not all_titles or box.first in after_titles))
 
     return [box for box in suspects if not is_wrapper(box)]
 
@@ -156,17 +159,18 @@ def _outermost(boxes: Iterable[Box], count: int) -> list[Box | None]:
 
 
 @lru_cache(4096)
-def _suspicion_of_names(names: str) -> Suspicion:
-    """A name made only of words for furniture and its parts is certain, as ``ad-slot`` is and ``related-work`` not."""
-    found = Suspicion.NONE
-    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
-        words = re.findall(r"[^\W\d_]+", name)
-        others = [word for word in words if not FURNITURE_WORD.fullmatch(word)]
-        if len(others) < len(words) and DESCRIBES_LAYOUT.isdisjoint(others):
-            if all(map(PLAIN_WORD.fullmatch, others)):
-                return Suspicion.CERTAIN
-            found = Suspicion.DOUBTFUL
-    return found
+def _suspicion_of_name(name: str, is_id: bool) -> Suspicion:
+    """A name made only of words for furniture and its parts is certain, as ``ad-slot`` is and ``related-work`` not.
+
+    Any other id may just repeat the words of a heading.
+    """
+    words = re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+    telling = set(filter(FURNITURE_WORD.fullmatch, words))
+    if not telling or not DESCRIBES_LAYOUT.isdisjoint(words):
+        return Suspicion.NONE
+    if all(word in telling or PLAIN_WORD.fullmatch(word) for word in words):
+        return Suspicion.CERTAIN
+    return Suspicion.DOUBTFUL if is_id or telling <= AMBIGUOUS_WORDS else Suspicion.LIKELY
 
 
 def _suspicion_of(tag: str, attributes: dict[str, str], in_landmark: bool) -> Suspicion:
@@ -175,12 +179,12 @@ def _suspicion_of(tag: str, attributes: dict[str, str], in_landmark: bool) -> Su
     if tag == "header":
         # An article's own header may hold its lead as well as a byline.
         return Suspicion.DOUBTFUL if in_landmark else Suspicion.CERTAIN
-    if tag == "form":
-        return Suspicion.FORM
-    if not attributes or tag in ("html", "body", "main"):
-        return Suspicion.NONE
-    # The id of a heading is made from its words.
-    return _suspicion_of_names(f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}")
+    found = [Suspicion.LIKELY if tag == "form" else Suspicion.NONE]
+    if attributes and tag not in ("html", "body", "main"):
+        found += (_suspicion_of_name(name, False) for name in attributes.get("class", "").split())
+        # The id of a heading is made from its words.
+        found += [] if tag in HEADINGS else [_suspicion_of_name(attributes.get("id", ""), True)]
+    return max(found)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -42,7 +42,9 @@ LAYOUTS = {
     "form beside a link": f"{SKIP}<form><div>{BODY}</div></form><div>All rights reserved</div>",
     "topic in a name": f"<article class='post topic-social-policy'>{BODY}</article><div>All rights reserved</div>",
     "article as a widget": f"<div>Welcome</div><div class=widget>{BODY}</div><div class=widget>{OTHER}</div>",
-    "advert first": f"<article><div class=ad-leaderboard>Buy this</div>{BODY}</article>",
+    "advert first": f"<article><div class=ad-leaderboard><h3>Buy</h3>{OTHER}</div>{BODY}</article>",
+    "title above a wrapper": BODY.replace("</h1>", "</h1><div class=content-sidebar-wrap>"),
+    "comments inside": f"<article>{BODY}<section class=comments-feed><h2>Replies</h2><p>{OTHER}</section></article>",
     "bare page": f"{SKIP}{BODY}<div>All rights reserved by the owner of this site</div>",
 }
 LONG = f"<p>{OTHER}</p>" * 20
