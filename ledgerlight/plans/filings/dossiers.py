@@ -18,9 +18,9 @@ from ledgerlight.sources.tables import Tables
 from ledgerlight.sources.warehouse import Warehouse
 
 REQUEST_DAY = date(2022, 10, 31)
-# A list is measured as its text and this much per value. Building it takes several times that on the heap.
+# A list is measured as its text and this much per value. The default limit suits 1 GB of heap per core.
 BYTES_PER_VALUE = 64
-LARGEST_LIST_MB = 64
+LARGEST_LIST_MB = 150
 
 
 def requested_rows(
