@@ -16,18 +16,19 @@ from ledgerlight.sources.scratch import Scratch, pin
 MOST_LAYERS = 16
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stars_first: bool = True) -> DataFrame:
     """The ``component`` of every ``node`` that the undirected ``(a, b)`` edges link to another.
 
     A component is named after one of its nodes. In each pass every node moves to the one with the
     least hash among itself and its neighbours, and the edges are contracted accordingly. The graph
     shrinks by a constant factor per pass on average, and finished components drop out (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020). For as long as that halves the
-    edges, nodes move to the least name instead, which collapses a star of any size in two passes.
+    edges, nodes move to the least name instead, which collapses a star of any size in two passes. On chains of
+    consecutive names that wastes a pass, which ``stars_first=False`` saves.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges, remaining = scratch.pin_counted(_simple_edges(edges))
-        moves, by_name = [], True
+        moves, by_name = [], stars_first
         while remaining or not moves:
             rank = "{}" if by_name else f"xxhash64({len(moves)}, {{}})"
             lower = f"if({rank.format('a')} < {rank.format('b')}, a, b)"

@@ -22,7 +22,7 @@ def alias_groups(names: DataFrame) -> DataFrame:
         links.selectExpr("a AS node")
         .dropna()
         .distinct()
-        .join(connected_components(links), "node", "left")
+        .join(connected_components(links, stars_first=False), "node", "left")
         .selectExpr("node AS filer_id", "coalesce(component, node) AS component")
     )
     groups = members.groupBy("component").agg(F.min("filer_id").alias("group_id"), F.count("*").alias("group_size"))
