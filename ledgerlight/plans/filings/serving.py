@@ -14,7 +14,7 @@ from ledgerlight.plans.ingest.lookups import ID_COLUMNS, prepare_tables, stored_
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.landing import LATEST
 from ledgerlight.sources.scratch import scratch_scope
-from ledgerlight.sources.warehouse import Warehouse
+from ledgerlight.sources.warehouse import Warehouse, open_imported
 
 ANSWER_SCHEMA = """key_column string, key_value string, table_name string, row_no bigint, position int,
     column_name string, cell_value string"""
@@ -38,6 +38,19 @@ def answer_cells(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return named.selectExpr(*request, "table_name", "row_no", "position", "column_name", "cell_value")
 
 
+def answer_requests(
+    store: Warehouse, filing_ids: Sequence[int], filer_ids: Sequence[str], snapshot: str | None
+) -> DataFrame:
+    given = {key: ids for key, ids in zip(ID_COLUMNS, (filing_ids, filer_ids)) if ids}
+    nothing = literal_frame(store.spark, [], ANSWER_SCHEMA)
+
+    def answer(key: str) -> DataFrame:
+        tables = stored_rows_with_ids(store, key, given[key], snapshot)
+        return answer_cells(tables, key) if tables else nothing
+
+    return union_all([nothing, *in_parallel(store.spark, answer, given)])
+
+
 def serve_dossiers(
     spark: SparkSession,
     data_dir: str,
@@ -50,15 +63,7 @@ def serve_dossiers(
 
     Of prepared tables, only the files that may hold an id are opened. Given a snapshot, only its tables answer.
     """
-    store = Warehouse(spark, data_dir)
-    given = {key: ids for key, ids in zip(ID_COLUMNS, (filing_ids, filer_ids)) if ids}
-    nothing = literal_frame(spark, [], ANSWER_SCHEMA)
-
-    def answer(key: str) -> DataFrame:
-        tables = stored_rows_with_ids(store, key, given[key], only_snapshot)
-        return answer_cells(tables, key) if tables else nothing
-
-    return union_all([nothing, *in_parallel(spark, answer, given)])
+    return answer_requests(open_imported(spark, data_dir), filing_ids, filer_ids, only_snapshot)
 
 
 def import_then_serve_dossiers(
@@ -79,7 +84,7 @@ def import_then_serve_dossiers(
     store, snapshot = loader.store, loader.landing.resolve(snapshot)
     copies = import_and_prepare(loader, snapshot)
     if filing_ids or filer_ids:
-        return serve_dossiers(spark, store.root, filing_ids=filing_ids, filer_ids=filer_ids, only_snapshot=snapshot)
+        return answer_requests(store, filing_ids, filer_ids, snapshot)
 
     def answer(key: str) -> DataFrame:
         tables = {name: copies[name] for name in loader.catalog.tables_with(key) if name in copies}

@@ -20,7 +20,7 @@ from ledgerlight.plans.ingest.filer_index import files_of_filers, read_index, up
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.code_lists import FORMS
 from ledgerlight.sources.tables import Tables
-from ledgerlight.sources.warehouse import Draft, Warehouse, hash_bucket
+from ledgerlight.sources.warehouse import Draft, Warehouse, hash_bucket, open_imported
 
 LOOKUP_COLUMNS = ("filing_id", "amend_id", "line_item", "filer_id", "rec_type", "form_type", "form_id", "filing_date")
 SORT_ORDER = ("filing_date", "filing_id", "filer_id", "amend_id", "line_item")
@@ -161,14 +161,15 @@ def prepare_lookup_tables(
     return profile_keys(spark, prepare_lookups(Tables(spark, data_dir), Warehouse(spark, warehouse), include, skip))
 
 
+def refresh_index(store: Warehouse, include: Sequence[str] = (), skip: Sequence[str] = ()) -> DataFrame:
+    """Prepare the selected ones of the imported tables that the catalogue gave a ``filer_id``, and return the index."""
+    keyed = (table for table in store.imported_tables() if "filer_id" in store.version(table).schema.names)
+    prepare_tables(store, {table: store.read(table) for table in selected(store.spark, keyed, include, skip)})
+    return read_index(store)
+
+
 def index_filers(
     spark: SparkSession, data_dir: str, *, include: Sequence[str] = (), skip: Sequence[str] = ()
 ) -> DataFrame:
-    """Bring the filer index of a warehouse up to date for the selected tables, and return all its entries.
-
-    It covers every imported table that the catalogue gave a column ``filer_id``.
-    """
-    store = Warehouse(spark, data_dir)
-    keyed = (table for table in store.imported_tables() if "filer_id" in store.version(table).schema.names)
-    prepare_tables(store, {table: store.read(table) for table in selected(spark, keyed, include, skip)})
-    return read_index(store)
+    """Bring the filer index of a warehouse up to date for the selected tables, and return all its entries."""
+    return refresh_index(open_imported(spark, data_dir), include, skip)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.paths import snapshot_of
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.loader import RELOADED, Loader
-from ledgerlight.plans.ingest.lookups import index_filers, prepare_lookups
+from ledgerlight.plans.ingest.lookups import prepare_lookups, refresh_index
 from ledgerlight.plans.ingest.retention import DROPPED, DROPPED_SCHEMA, drop_replaced, rows_in_storage
 from ledgerlight.sources.landing import LATEST, PREVIOUS
 from ledgerlight.sources.scratch import scratch_scope
@@ -35,9 +35,9 @@ def filer_key_index(
     with scratch_scope(spark):
         if not loader.audit.last_run:
             loader.load(base_snapshot)
-            index_filers(spark, loader.store.root)
+            refresh_index(loader.store)
         loader.load(snapshot, include, skip)
-    return index_filers(spark, loader.store.root)
+    return refresh_index(loader.store)
 
 
 def drop_replaced_tables(

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.plans.ingest.filer_index import INDEX, drop_entries
 from ledgerlight.plans.ingest.lookups import lookup_name
-from ledgerlight.sources.warehouse import Draft, Version, Warehouse
+from ledgerlight.sources.warehouse import DATA_FOLDER, Draft, Version, Warehouse, open_imported
 
 DROPPED = "dropped_versions"
 DROPPED_SCHEMA = "target string, version int, snapshot string, dropped_after string"
@@ -86,10 +86,11 @@ def rows_in_storage(store: Warehouse, tables: Sequence[str]) -> DataFrame:
         return known.limit(0).selectExpr("target", "snapshot", "0L AS stored_rows")
     rows = store.spark.read.schema(StructType()).option("recursiveFileLookup", True).parquet(*present)
     files = rows.groupBy(F.col("_metadata.file_path").alias("path")).count()
-    located = files.withColumn("folder", F.regexp_extract("path", r".*/([0-9a-f]{32})/", 1)).join(known, "folder")
+    folder = F.regexp_extract("path", f".*/({DATA_FOLDER.pattern})/", 1)
+    located = files.withColumn("folder", folder).join(known, "folder")
     return located.groupBy("target", "snapshot").agg(F.sum("count").alias("stored_rows"))
 
 
 def expire_versions(spark: SparkSession, data_dir: str, *, keep: int = 1) -> DataFrame:
     """Drop the replaced table versions of a warehouse, and list the folders that can now be deleted."""
-    return drop_replaced(Warehouse(spark, data_dir), keep).where("NOT removed").select("folder")
+    return drop_replaced(open_imported(spark, data_dir), keep).where("NOT removed").select("folder")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -32,6 +33,7 @@ from ledgerlight.sources.files import FileSystem, OwnFolder
 from ledgerlight.sources.scratch import Scratch
 
 MOST_UNFOLDED = 12
+DATA_FOLDER = re.compile("[0-9a-f]{32}")
 
 _written_in_this_run: dict[str, OwnFolder] = {}
 
@@ -134,13 +136,14 @@ class Warehouse:
             return literal_frame(self.spark, [], "table_name string, row_count bigint")
         rows = self.spark.read.schema(StructType()).option("recursiveFileLookup", True).parquet(*folders)
         files = rows.groupBy(F.col("_metadata.file_path").alias("path")).count()
-        table_name = F.regexp_extract("path", r".*/([^/]+)/[0-9a-f]{32}/", 1)
+        table_name = F.regexp_extract("path", f".*/([^/]+)/{DATA_FOLDER.pattern}/", 1)
         return files.groupBy(table_name.alias("table_name")).agg(F.sum("count").alias("row_count"))
 
     def unused_folders(self, table: str, kept: Iterable[Version] | None = None) -> list[str]:
         """The folders, abandoned drafts among them, that no ``kept`` version needs; by default the current one."""
-        used = {"_versions"}.union(*(version.folders for version in ([self.version(table)] if kept is None else kept)))
-        return [f"{self.root}/{table}/{name}" for name in self._fs.names(f"{self.root}/{table}") if name not in used]
+        used = set().union(*(version.folders for version in ([self.version(table)] if kept is None else kept)))
+        written = filter(DATA_FOLDER.fullmatch, self._fs.names(f"{self.root}/{table}"))
+        return [f"{self.root}/{table}/{name}" for name in written if name not in used]
 
     @staticmethod
     def discard(folder: str) -> bool:
@@ -265,3 +268,11 @@ class Warehouse:
         text = json.dumps({"schema": version.schema.jsonValue(), "parts": version.parts, "notes": version.notes})
         self._fs.create_text(self._version_file(table, version.number), text)
         self._last_seen[table] = version
+
+
+def open_imported(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse that an import has filled. A mistyped folder is an error, not an empty warehouse."""
+    store = Warehouse(spark, root)
+    if not store.imported_tables():
+        raise LookupError(f"No table has been imported into {store.root}.")
+    return store

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlight.cli import main
+from ledgerlight.jobs import WAREHOUSE_JOBS
 from ledgerlight.plans import filings, ingest
 from ledgerlight.plans.filings.serving import serve_dossiers
 from ledgerlight.plans.ingest.filer_index import INDEX
@@ -157,12 +158,19 @@ def test_folders_of_an_earlier_run_are_listed_and_not_removed(spark, store, monk
     store.replace("t", spark.range(1), snapshot=DAYS[0])
     monkeypatch.setattr(warehouse, "_written_in_this_run", {})
     store.replace("t", spark.range(1, 2), snapshot=DAYS[1])
+    Path(store.root.removeprefix("file:"), "t", "somebody's notes").mkdir()
     main(["expire_versions", store.root, "--output", str(tmp_path / "expired"), "--format", "text"])
     (listed,) = column(spark.read.text(str(tmp_path / "expired")), "value")
     assert column(spark.read.parquet(listed), "id") == [0] and stored_values(store, "t", "id") == [0, 1]
     assert column(expire_versions(spark, store.root), "folder") == [listed]
 
 
+@pytest.mark.parametrize("name", WAREHOUSE_JOBS)
+def test_a_mistyped_warehouse_is_an_error(spark, tmp_path, name):
+    with pytest.raises(LookupError, match="nowhere"):
+        WAREHOUSE_JOBS[name](spark, str(tmp_path / "nowhere"))
+
+
 def test_an_export_is_standard_csv_with_every_value_intact_and_a_rerun_replaces_it(spark, root, tmp_path):
     bodies = ["a,b", '"', '""x"', "back\\slash\\", '\\"', "a\rb\r", " both ", " ", "NULL", "#é\N{GRINNING FACE}\x85\0"]
     land(root, DAYS[0], filed("1|10"))
