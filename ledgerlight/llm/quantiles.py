@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.joins import lookup_join
@@ -39,16 +39,15 @@ def blend(sketches: DataFrame, keys: Sequence[str], priors: DataFrame, shared: S
     The more values a key has of its own, the less the prior matters, and there is no size at which that jumps.
     """
     own = merge(sketches, keys)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*shared))
-    borrowed = merge(priors, shared).withColumn("count", F.round(weight * PARTS * share).cast("long"))
+    scaled = F.round(weight * PARTS * (F.col("count") / F.col("values"))).cast("long")
+    prior_buckets = _gathered(priors, shared).select(*shared, "values", F.inline("buckets"))
+    borrowed = prior_buckets.select(*shared, "bucket", scaled.alias("count"))
     lent = lookup_join(own.select(*keys).distinct(), borrowed, shared, nulls_match=True)
     return own.withColumn("count", F.col("count") * PARTS).unionByName(lent)
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """Per key, the number of ``values`` seen and a column for each of the ``wanted`` quantiles."""
-    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count")))
-    gathered = merge(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("values"), buckets.alias("buckets"))
 
     def quantile(share: float) -> Column:
         def advance(reached: Column, next_one: Column) -> Column:
@@ -59,4 +58,11 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, flo
         bucket = F.aggregate(rest, F.col("buckets")[0].cast("struct<bucket int, count bigint>"), advance)["bucket"]
         return F.when(bucket > 0, F.pow(GROWTH, bucket) * (2 * SMALLEST / (1 + GROWTH))).otherwise(0.0)
 
-    return gathered.select(*keys, "values", *(quantile(share).alias(name) for name, share in wanted.items()))
+    columns = (quantile(share).alias(name) for name, share in wanted.items())
+    return _gathered(sketches, keys).select(*keys, "values", *columns)
+
+
+def _gathered(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's sketch as one row: the number of ``values`` and the ``buckets`` in order."""
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count")))
+    return merge(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("values"), buckets.alias("buckets"))
