@@ -30,9 +30,12 @@ FIELD = r',("(?:[^"]++|"")*+"|[^,\r]*+)'
 
 
 def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> None:
-    """Write all tables, and only then make them the current export. The one before moves to ``_replaced``."""
+    """Write all tables, and only then make them the current export.
+
+    The one before moves to ``_replaced``, and back again if the new one cannot take its place.
+    """
     files, current = FileSystem(spark, export_dir), f"{export_dir}/{CURRENT}"
-    draft = files.new_folder(f"{export_dir}/_drafts")
+    draft, replaced = files.new_folder(f"{export_dir}/_drafts"), files.new_folder(f"{export_dir}/_replaced").path
 
     def write(table: str) -> None:
         texts = tables[table].selectExpr(*(f"string(`{name}`) AS `{name}`" for name in tables[table].columns))
@@ -42,9 +45,11 @@ def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], export_di
         files.make_folder(draft.path)
         in_parallel(spark, write, tables)
         if files.exists(current):
-            files.rename(current, files.new_folder(f"{export_dir}/_replaced").path)
+            files.rename(current, replaced)
         files.rename(draft.path, current)
     finally:
+        if files.exists(replaced) and not files.exists(current):
+            files.rename(replaced, current)
         draft.remove()
 
 
