@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+LINE_STEP = 1 << 12
+
 
 class OwnFolder(NamedTuple):
     """A folder made by this process: the only kind of path that the library ever removes."""
@@ -43,6 +45,28 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def walk(self, root: str, path: str) -> Iterator[tuple[str, int, int]]:
+        """The path below ``root``, size and modification time in milliseconds of each file at or below ``path``."""
+        start = f"{root}/{path}"
+        waiting = [(path, self._fs.getFileStatus(self._path(start)))] if self.exists(start) else []
+        while waiting:
+            path, status = waiting.pop()
+            if status.isFile():
+                yield path, status.getLen(), status.getModificationTime()
+            else:
+                children = self._fs.listStatus(self._path(f"{root}/{path}"))
+                waiting += ((f"{path}/{child.getPath().getName()}", child) for child in children)
+
+    def first_line(self, path: str) -> bytes:
+        """The bytes of a file up to and including its first line feed, or all of them."""
+        stream, line = self._fs.open(self._path(path)), bytearray()
+        try:
+            while not line.endswith(b"\n") and (block := stream.readNBytes(LINE_STEP)):
+                line += b"".join(block.partition(b"\n")[:2])
+            return bytes(line)
+        finally:
+            stream.close()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

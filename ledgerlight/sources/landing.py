@@ -17,24 +17,21 @@ from functools import cached_property
 from threading import Lock
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.paths import in_snapshot, is_data_file, snapshot_of, target_of
 from ledgerlight.operators.frames import literal_frame, union_all
 from ledgerlight.operators.joins import lookup_join, sized
-from ledgerlight.sources.byte_ranges import ByteRanges
-from ledgerlight.sources.digests import describe_files, describe_lines
+from ledgerlight.sources.access import LINE_SCHEMA, Access, open_access
+from ledgerlight.sources.digests import describe_lines
 from ledgerlight.sources.files import FileSystem
-from ledgerlight.sources.listing import FOLDER_SCHEMA, Listing, entries_of, list_files
-from ledgerlight.sources.raw import direct_uri, open_listed, read_each, read_line, tasks_for
+from ledgerlight.sources.listing import FOLDER_SCHEMA, Listing
 from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.tables import Tables, arrival_options
 from ledgerlight.sources.warehouse import Warehouse
 
 LINE_TABLE = "dump_lines"
-LINE_SCHEMA = "filename string, line_no bigint, line_bytes binary"
 LISTING_SCHEMA = "filename string, size bigint, modified_at timestamp_ntz"
 
 # Names for the last landed snapshot, and for the one before it unless there is no other.
@@ -162,43 +159,31 @@ class LineTable(Landing):
 
 
 class ListedFiles(Landing):
-    """Real files below the folder ``root``. Their ``listing`` is a DataFrame, and only tasks open them."""
+    """Real files, whose ``listing`` is a DataFrame, and the ``access`` by which they are read."""
 
-    def __init__(self, root: str, listing: DataFrame):
-        self.spark, self.root, self.listing = listing.sparkSession, root, listing
-
-    @staticmethod
-    def of(root: str, found: Listing) -> ListedFiles:
-        return ListedFiles(root, found.files.where(~F.col("path").rlike(MARKER)).withColumnRenamed("path", "filename"))
+    def __init__(self, access: Access, listing: DataFrame):
+        self.spark, self.access, self.listing = listing.sparkSession, access, listing
 
     def where(self, condition: Column) -> Landing:
-        return ListedFiles(self.root, self.listing.where(condition))
+        return ListedFiles(self.access, self.listing.where(condition))
 
     def among(self, files: DataFrame) -> Landing:
-        return ListedFiles(self.root, self.listing.join(files, "filename", "semi"))
+        return ListedFiles(self.access, self.listing.join(files, "filename", "semi"))
 
     def files(self) -> DataFrame:
         return self.listing.select("filename")
 
     def lines(self) -> DataFrame:
-        return ByteRanges(self.root, self.listing).lines(counted=F.lit(True)).drop("offset")
+        return self.lines_with_gaps(except_in=F.lit(True))[0]
 
     def lines_with_gaps(self, except_in: Column) -> tuple[DataFrame, int | None]:
-        ranges = ByteRanges(self.root, self.listing)
-        return ranges.lines(counted=except_in).drop("offset"), ranges.stride if ranges.splits_a_file else None
+        return self.access.lines(self.listing, counted=except_in)
 
     def first_lines(self) -> DataFrame:
-        root = self.root
-
-        def read(filename: str, size: int) -> Iterator[pa.RecordBatch]:
-            with open_listed(f"{root}/{filename}", size) as file:
-                yield pa.record_batch({"filename": [filename], "line_no": [1], "line_bytes": [read_line(file, 0)]})
-
-        files = self.listing.select("filename", "size")
-        return read_each(files, tasks_for(self.spark, files.count()), read, LINE_SCHEMA)
+        return self.access.first_lines(self.listing)
 
     def describe(self) -> DataFrame:
-        return describe_files(self.root, self.listing)
+        return self.access.describe(self.listing)
 
 
 class LandingFolder(ListedFiles):
@@ -208,10 +193,10 @@ class LandingFolder(ListedFiles):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, direct_uri(spark, root)
-        if not FileSystem(spark, self.root).exists(f"{self.root}/data"):
+        self.spark, self.access = spark, open_access(spark, root)
+        if not FileSystem(spark, root).exists(f"{root}/data"):
             raise FileNotFoundError(f"{root} has neither a table {LINE_TABLE} nor a folder data.")
-        self._names = self._snapshot_folders()
+        self._names = self.access.names("data")
         self._scratch, self._listing_lock = Scratch(spark), Lock()
         self._listed: list[tuple[set[str], DataFrame]] = []
 
@@ -223,11 +208,11 @@ class LandingFolder(ListedFiles):
         wanted = set(snapshots) & set(self._names)
         with self._listing_lock:
             if missing := wanted.difference(*(names for names, _ in self._listed)):
-                found = list_files(self.root, self._paths(sorted(missing)), self._scratch)
-                self._listed.append((missing, ListedFiles.of(self.root, found).listing))
+                found = self.access.list_files(self._paths(sorted(missing)), self._scratch)
+                self._listed.append((missing, self._landed(found).listing))
             parts = [files for names, files in self._listed if names & wanted]
         listing = union_all(parts or [literal_frame(self.spark, [], LISTING_SCHEMA)])
-        return ListedFiles(self.root, listing.where(snapshot_of("filename").isin(sorted(wanted))))
+        return ListedFiles(self.access, listing.where(snapshot_of("filename").isin(sorted(wanted))))
 
     def snapshots_after(self, known: str) -> list[str]:
         return self.within(*(name for name in self._names if name > known)).snapshots
@@ -235,13 +220,13 @@ class LandingFolder(ListedFiles):
     @contextmanager
     def unseen(self, store: Warehouse, reader: str, open_snapshots: int | None = None) -> Iterator[Landing]:
         """The reader's table remembers the time of each folder, and only those that have changed are opened."""
-        table, names, snapshot = f"{reader}_folders", self._snapshot_folders(), snapshot_of("path")
+        table, names, snapshot = f"{reader}_folders", self.access.names("data"), snapshot_of("path")
         known = store.read_or_empty(table, FOLDER_SCHEMA)
         last_seen = store.note(table, "newest", "")
         if open_snapshots is not None:
             names = names[max(sum(name <= last_seen for name in names) - open_snapshots, 0) :]
-        found = list_files(self.root, self._paths(names), Scratch(self.spark), known.where(snapshot.isin(names)))
-        yield ListedFiles.of(self.root, found)
+        found = self.access.list_files(self._paths(names), Scratch(self.spark), known.where(snapshot.isin(names)))
+        yield self._landed(found)
         if (newest := max([last_seen, *names])) > last_seen or found.has_news:
             store.replace(table, found.folders.union(known.where(~snapshot.isin(names))).coalesce(1), newest=newest)
 
@@ -259,14 +244,15 @@ class LandingFolder(ListedFiles):
                     new.orderBy("filename").write.save(log, "parquet", "append", maxRecordsPerFile=files_per_batch or 0)
 
         def unpack(batch: DataFrame) -> Landing:
-            return ListedFiles.of(self.root, list_files(self.root, batch.toDF("path"), Scratch(self.spark)))
+            return self._landed(self.access.list_files(batch.toDF("path"), Scratch(self.spark)))
 
         FileSystem(self.spark, log).make_folder(log)
         options = arrival_options(1 if files_per_batch else None)
         return Arrivals(self.spark.readStream.schema(schema).options(**options).parquet(log), unpack, look)
 
-    def _snapshot_folders(self) -> list[str]:
-        return sorted(entry.base_name for entry in entries_of(f"{self.root}/data"))
+    def _landed(self, found: Listing) -> ListedFiles:
+        exported = found.files.where(~F.col("path").rlike(MARKER))
+        return ListedFiles(self.access, exported.withColumnRenamed("path", "filename"))
 
     def _paths(self, snapshots: Sequence[str]) -> DataFrame:
         return literal_frame(self.spark, [(f"data/{name}",) for name in snapshots], "path string")

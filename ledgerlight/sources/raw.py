@@ -16,11 +16,10 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlight.sources.files import FileSystem
+from ledgerlight.sources.files import LINE_STEP, FileSystem
 from ledgerlight.sources.shipping import ship_library
 
 BLOCK_BYTES = 1 << 20
-LINE_STEP = 1 << 12
 # Opening a file counts as reading this much of it.
 OPEN_BYTES = 1 << 17
 URI = re.compile(r"(?P<scheme>[^:]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)

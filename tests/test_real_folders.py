@@ -16,8 +16,7 @@ from pyspark.errors import PythonException, StreamingQueryException
 
 from ledgerlight import streaming
 from ledgerlight.plans import ingest
-from ledgerlight.sources import byte_ranges, raw
-from ledgerlight.sources import landing as landing_module
+from ledgerlight.sources import access, byte_ranges, raw
 from ledgerlight.sources.byte_ranges import ByteRanges
 from ledgerlight.sources.landing import open_landing
 from ledgerlight.streaming.runner import run_stream
@@ -138,13 +137,13 @@ def test_a_days_import_lists_only_its_snapshot_and_passes_over_an_empty_folder(s
     for day in DAYS[:3]:
         land(root, day, {"DATA/FILERS_CD.TSV": f"FILER_ID\n{day[-1]}"})
     land(root, DAYS[3], {"DATA/_SUCCESS": ""})
-    list_files, listed = landing_module.list_files, []
+    list_files, listed = access.list_files, []
 
     def noted(folder, paths, *more):
         listed.extend(column(paths, "path"))
         return list_files(folder, paths, *more)
 
-    monkeypatch.setattr(landing_module, "list_files", noted)
+    monkeypatch.setattr(access, "list_files", noted)
     ingest.import_snapshot(spark, str(root), warehouse=store.root)
     assert column(store.read("filers"), "filer_id") == [3] and listed == [f"data/{DAYS[3]}", f"data/{DAYS[2]}"]
 
