@@ -49,6 +49,7 @@ __all__ = [
     "page_texts",
     "rule_verdicts",
     "source_mix",
+    "term_index",
 ]
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -153,10 +154,23 @@ def dataset_manifest(
     return manifest.build_manifest(Tables(spark, data_dir)["documents"], group=group, fanout=fanout)
 
 
-def dataset_changes(spark: SparkSession, data_dir: str, *, recorded: str | None = None) -> DataFrame:
-    """The documents that were altered, added or lost since a manifest was recorded, by default as a table here."""
+def dataset_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    recorded: str | None = None,
+    trusted_root: str | None = None,
+    fanout: int = manifest.FANOUT,
+) -> DataFrame:
+    """The documents that were altered, added, repeated or lost since a manifest was recorded, by default a table here.
+
+    Given the root that was published, and the fanout used, a manifest that was itself changed is refused.
+    """
     tables = Tables(spark, data_dir)
-    return manifest.differences(tables["documents"], spark.read.parquet(recorded) if recorded else tables["manifest"])
+    entries = spark.read.parquet(recorded) if recorded else tables["manifest"]
+    if trusted_root is not None and (root := manifest.rebuilt_root(entries, fanout)) != trusted_root.lower():
+        raise ValueError(f"With a fanout of {fanout}, the manifest leads to {root} and not to the trusted root.")
+    return manifest.differences(tables["documents"], entries)
 
 
 def fingerprint_groups(
@@ -167,8 +181,19 @@ def fingerprint_groups(
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
-def benchmark_matches(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """For each benchmark item, the k documents that match it best by BM25: where to look for leaked test data."""
+def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shards of an inverted index of the documents, to be stored as Parquet and searched later."""
+    return lexical_search.build_index(_read(spark, data_dir, "documents")).shards
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, k: int = 10, indexes: Sequence[str] = ()) -> DataFrame:
+    """For each benchmark item, the k documents that match it best by BM25: where to look for leaked test data.
+
+    Stored indexes are searched as one corpus, in place of the documents.
+    """
     items = Tables(spark, data_dir)["benchmark"].selectExpr("item_id AS query_id", "text")
-    hits = lexical_search.search(lexical_search.build_index(_read(spark, data_dir, "documents")), items, k)
-    return hits.withColumnRenamed("query_id", "item_id")
+    if indexes:
+        index = lexical_search.open_index(spark, indexes)
+    else:
+        index = lexical_search.build_index(_read(spark, data_dir, "documents"))
+    return lexical_search.search(index, items, k).withColumnRenamed("query_id", "item_id")

@@ -13,14 +13,14 @@ was cut.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -49,6 +49,7 @@ SHARD = pa.schema({
     "n_documents": pa.int64(),
     "n_terms": pa.int64(),
 })
+TOTALS = "array(count(*), coalesce(sum(n_documents), 0), coalesce(sum(n_terms), 0))"
 
 
 class Scoring(NamedTuple):
@@ -82,11 +83,20 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> TermIndex:
 
     texts = docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
     shards = mark_shards(texts.mapInArrow(invert_all, from_arrow_schema(SHARD)).where("n_terms > 0"))
-    totals = F.expr("array(count(*), coalesce(sum(n_documents), 0), coalesce(sum(n_terms), 0))")
-    shards, measured = Scratch(docs.sparkSession).pin_measured(shards, totals)
+    shards, measured = Scratch(docs.sparkSession).pin_measured(shards, F.expr(TOTALS))
     return TermIndex(shards, *measured)
 
 
+def open_index(spark: SparkSession, folders: Sequence[str]) -> TermIndex:
+    """One index from the ``shards`` of one or more that were written as Parquet.
+
+    A shard holds counts, and no weight or average. So a corpus can grow by indexing only its new documents, and the
+    parts together rank just as an index of the whole would.
+    """
+    shards = spark.read.parquet(*dict.fromkeys(folders))
+    return TermIndex(shards, *shards.selectExpr(TOTALS).first()[0])
+
+
 def search(
     index: TermIndex, queries: DataFrame, k: int, scoring: Scoring = Scoring(), *, block_terms: int = BLOCK_TERMS
 ) -> DataFrame:

@@ -60,18 +60,12 @@ def build_manifest(
     ordered by their leaves, and a repeated row gets a leaf each time. Columns other than ``fields`` and ``group``
     are ignored. An empty table has no entries.
     """
-    if fanout < 2:
-        raise ValueError("A parent needs room for two children or more.")
     results = Scratch(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         named = F.col(group).cast("string").alias("group")
         leaves = pin(docs.select(F.col("doc_id").cast("long"), named, leaf_digest(fields).alias("digest")))
-        levels = _grow(_in_order(leaves, ["doc_id", "digest"]), fanout)
-
-        subroots = union_all(level.where("is_top").selectExpr("`group` AS name", "digest") for level in levels)
-        upper_levels = _grow(_in_order(subroots.withColumn("group", F.lit("")), ["name"]), fanout)
+        levels, upper_levels = _grow_trees(leaves, fanout)
         crowns = _paths(upper_levels, fanout).selectExpr("name AS `group`", "top AS root", "proof AS upper_proof")
-
         entries = lookup_join(_paths(levels, fanout), sized(crowns), ["group"], "left", nulls_match=True)
         proof = "concat(proof, upper_proof) AS proof"
         return results.pin(entries.selectExpr("doc_id", *NODE, "digest AS leaf", "top AS subroot", "root", proof))
@@ -97,14 +91,47 @@ def verify(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS)
     )
 
 
+def rebuilt_root(manifest: DataFrame, fanout: int = FANOUT) -> str | None:
+    """The root that the leaves of a manifest lead to, whatever its entries claim; ``None`` if it has no entries.
+
+    A proof shows that its own row was recorded, but not that no other was. This root equals the published one only
+    if no entry was added, removed or given another leaf since.
+    """
+    with scratch_scope(manifest.sparkSession):
+        _, upper_levels = _grow_trees(pin(manifest.selectExpr("doc_id", "`group`", "leaf AS digest")), fanout)
+        top = upper_levels[-1].first()
+        return top and top.digest
+
+
 def differences(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """``doc_id`` and ``finding`` for each row that is ``altered`` or ``unrecorded``, and each entry ``missing``."""
-    failed = verify(docs, manifest, fields).where("NOT verified")
-    present = docs.select(F.col("doc_id").cast("long")).distinct()
-    lost = lookup_join(manifest, present, ["doc_id"], "anti", nulls_match=True)
-    return failed.selectExpr("doc_id", "if(leaf IS NULL, 'unrecorded', 'altered') AS finding").union(
-        lost.selectExpr("doc_id", "'missing' AS finding")
+    """How ``docs`` differ from the rows that were recorded: ``n_rows`` for each ``doc_id`` and ``finding``.
+
+    Each row cancels one entry with its leaf, and further copies of such a row are ``repeated``. Of what is left
+    under an id, null included, a row and an entry together are ``altered``, other rows are ``unrecorded`` and other
+    entries ``missing``. So there is no finding just if both hold the same rows equally often. Either may be empty.
+    """
+    found = docs.select(F.col("doc_id").cast("long"), leaf_digest(fields).alias("leaf"), F.lit(True).alias("is_row"))
+    both = found.union(manifest.select("doc_id", "leaf", F.lit(False)))
+    tallies = both.groupBy("doc_id", "leaf").agg(
+        F.expr("count_if(is_row) AS found"), F.expr("count_if(NOT is_row) AS recorded")
     )
+    unsettled = tallies.where("found != recorded").groupBy("doc_id").agg(
+        F.expr("sum(if(recorded = 0, found, 0)) AS gained"),
+        F.expr("sum(greatest(recorded - found, 0)) AS lost"),
+        F.expr("sum(if(recorded > 0, greatest(found - recorded, 0), 0)) AS repeated"),
+    )
+    findings = """stack(4, 'altered', least(gained, lost), 'unrecorded', gained - lost, 'missing', lost - gained,
+        'repeated', repeated) AS (finding, n_rows)"""
+    return unsettled.selectExpr("doc_id", findings).where("n_rows > 0")
+
+
+def _grow_trees(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The levels of the groups' trees, and those of the tree over their subroots."""
+    if fanout < 2:
+        raise ValueError("A parent needs room for two children or more.")
+    levels = _grow(_in_order(leaves, ["doc_id", "digest"]), fanout)
+    subroots = union_all(level.where("is_top").selectExpr("`group` AS name", "digest") for level in levels)
+    return levels, _grow(_in_order(subroots.withColumn("group", F.lit("")), ["name"]), fanout)
 
 
 def _in_order(nodes: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from ledgerlight.llm.jobs import benchmark_matches
+from ledgerlight.llm.jobs import benchmark_matches, term_index
 from ledgerlight.llm.lexical_search import Scoring, ShardSearch, build_index, invert, search
 from ledgerlight.operators.frames import literal_frame
 from tests.helpers import assert_matches_spec, bag
@@ -101,3 +101,15 @@ def test_empty_tables_give_no_hits(spark):
 
 def test_the_sample_benchmark_matches_its_statement(spark, medium_dir):
     assert_matches_spec(benchmark_matches(spark, medium_dir), "benchmark_matches", medium_dir)
+
+
+def test_indexes_stored_apart_rank_as_one_corpus_without_its_texts(spark, tmp_path):
+    old, new = [(key, prose(key, 60)) for key in range(40)], [(key, prose(key % 50, 9)) for key in range(40, 99)]
+    for name, rows in {"old": old, "new": new, "empty": []}.items():
+        documents(spark, rows).write.parquet(str(tmp_path / name / "documents.parquet"))
+        term_index(spark, str(tmp_path / name)).write.parquet(str(tmp_path / name / "index"))
+    queries = [(key, prose(key, 12)) for key in range(0, 50, 7)]
+    literal_frame(spark, queries, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    indexes = [str(tmp_path / name / "index") for name in ("old", "empty", "new", "old")]
+    found = benchmark_matches(spark, str(tmp_path), k=4, indexes=indexes)
+    assert bag(found) == bag(PlainIndex(old + new).ranked(queries, 4))

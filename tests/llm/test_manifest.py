@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.jobs import dataset_changes, dataset_manifest
-from ledgerlight.llm.manifest import FIELDS, build_manifest, proof_digest, verify
+from ledgerlight.llm.manifest import FIELDS, build_manifest, differences, proof_digest, rebuilt_root, verify
 from ledgerlight.sources.tables import Tables
 from tests.helpers import bag
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
@@ -77,5 +77,29 @@ def test_a_stored_manifest_names_what_was_altered_added_or_lost(spark, small_dir
     edits = {"text": "if(doc_id = 3, text || ' ', text)", "lang": "if(doc_id = 4, null, lang)"}
     edited = docs.withColumns({name: F.expr(edit) for name, edit in edits.items()}).replace(5, -5, "doc_id")
     edited.write.parquet(str(tmp_path / "documents.parquet"))
-    expected = [(3, "altered"), (4, "altered"), (5, "missing"), (-5, "unrecorded")]
+    expected = [(3, "altered", 1), (4, "altered", 1), (5, "missing", 1), (-5, "unrecorded", 1)]
     assert bag(dataset_changes(spark, str(tmp_path))) == bag(expected)
+
+
+def test_differences_count_copies_and_rows_that_share_an_id(spark):
+    recorded = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, None), (4, "f"), (4, "f")]
+    now = [(1, "a"), (1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "x"), (None, ""), (None, None), (4, "f"), (4, "f")]
+    docs, entries = counted(spark, now), build_manifest(counted(spark, recorded))
+    expected = [(1, "repeated", 2), (2, "missing", 1), (3, "missing", 1), (None, "altered", 1), (None, "unrecorded", 1)]
+    assert bag(differences(with_clashes(docs), entries)) == bag(expected)
+    assert bag(differences(docs.limit(0), entries).groupBy("finding").sum("n_rows")) == bag([("missing", 9)])
+    assert bag(differences(docs, entries.limit(0)).groupBy("finding").sum("n_rows")) == bag([("unrecorded", 10)])
+
+
+def test_a_trusted_root_exposes_a_row_that_was_removed_along_with_its_entry(spark, tmp_path):
+    docs = counted(spark, [(number, "text", "en" if number % 2 else None) for number in range(5)])
+    entries, folder = build_manifest(docs), str(tmp_path)
+    root = entries.first().root
+    entries.write.parquet(f"{folder}/published")
+    entries.where("doc_id != 4").write.parquet(f"{folder}/manifest.parquet")
+    docs.where("doc_id != 4").write.parquet(f"{folder}/documents.parquet")
+    assert dataset_changes(spark, folder).isEmpty()
+    with pytest.raises(ValueError, match="not to the trusted root"):
+        dataset_changes(spark, folder, trusted_root=root)
+    found = dataset_changes(spark, folder, recorded=f"{folder}/published", trusted_root=root.upper())
+    assert bag(found) == bag([(4, "missing", 1)]) and rebuilt_root(entries.limit(0)) is None
