@@ -87,8 +87,8 @@ def repair_trailing_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records that are realigned by removing empty fields before a surname."""
     landed = open_landing(spark, data_dir).where(is_data_file("filename"))
-    records = Delivery.landed(landed).repaired(only_suspects=True)
-    return records.where("gaps_closed > 0").selectExpr(
+    delivery = Delivery.landed(landed, with_gaps=True)
+    return delivery.suspects(delivery.repaired, "gaps_closed > 0").selectExpr(
         "filename", "line_no", "gaps_closed AS removed", "size(fields) = width AS fits", "text AS record_text"
     )
 
@@ -112,10 +112,11 @@ def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_check_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field that breaks its catalogued type or length."""
-    return failing_fields(read_delivery(spark, data_dir, read_catalog(spark, data_dir)).rejected()).drop("target")
+    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir), with_gaps=True)
+    return failing_fields(delivery.rejected()).drop("target")
 
 
 def import_column_profile(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST) -> DataFrame:
     """Profile every column of a snapshot: empty fields, values lost in typing, and distinct values."""
     catalog = read_catalog(spark, data_dir)
-    return profile_columns(read_delivery(spark, data_dir, catalog, snapshot).loadable(), catalog)
+    return profile_columns(read_delivery(spark, data_dir, catalog, snapshot, with_gaps=True).loadable(), catalog)

@@ -128,15 +128,32 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_widths(lines: DataFrame, stride: int | None) -> DataFrame:
+    """Per file and ``field_count``, the ``line_count`` after the header and the true ``first_line_no``.
+
+    With a ``stride``, each byte range is counted apart, and the counts then close the gaps in the line numbers.
+    """
+    records = lines.where("line_no > 1").withColumn("field_count", F.expr(count_fields(line_text("line_bytes"))))
+    totals = F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
+    if not stride:
+        return records.groupBy("filename", "field_count").agg(*totals)
+    start = F.expr(f"(line_no - 1) div {stride} * {stride} AS start")
+    earlier = Window.partitionBy("filename").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    header_before = F.expr("int(start > 0)")
+    lines_before = header_before + F.coalesce(F.sum("line_count").over(earlier), F.lit(0))
+    return (
+        records.groupBy("filename", "field_count", start)
+        .agg(*totals)
+        .withColumn("line_no", F.col("first_line_no") - F.col("start") + lines_before)
+        .groupBy("filename", "field_count")
+        .agg(F.sum("line_count").alias("line_count"), F.min("line_no").alias("first_line_no"))
+    )
+
+
 def line_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each data file's lines by their number of fields, before any repair."""
     landed = open_landing(spark, data_dir).where(is_data_file("filename"))
-    widths = (
-        landed.lines()
-        .where("line_no > 1")
-        .groupBy("filename", F.expr(count_fields(line_text("line_bytes"))).alias("field_count"))
-        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
-    )
+    widths = count_widths(*landed.lines_with_gaps(except_in=F.lit(False)))
     return widths.join(read_headers(landed.first_lines()), "filename", "left").selectExpr(
         "filename", "field_count", "width AS header_count", "line_count", "first_line_no"
     )

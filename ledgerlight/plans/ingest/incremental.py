@@ -37,7 +37,8 @@ FILES_SCHEMA = "filename string, fingerprint string, stored_as string"
 def fingerprints(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """128 bits per file that cover its path within the snapshot, its lines, and the catalogue it is read by.
 
-    Unlike a SHA-1, they are combined from parts, so a large file is no slower than many small ones.
+    Unlike a SHA-1, they are combined from parts, so a large file is no slower than many small ones. The line
+    numbers need only rise. If their gaps move, as with another size of byte range, a file is just compared once more.
     """
     line = [F.lit(crc32(repr(catalog).encode())), path_in_snapshot("filename"), "line_no", "line_bytes"]
     halves = (F.hex(F.bit_xor(F.xxhash64(*parts))) for parts in (line, reversed(line)))
@@ -93,7 +94,7 @@ class IncrementalLoader:
         landed = self.loader.landing.data_files(*snapshots)
         known = self._files(applied).select("fingerprint", "stored_as")
         first_seen = F.min("filename").over(Window.partitionBy("fingerprint"))
-        files = fingerprints(landed.lines(), self.loader.catalog).join(known, "fingerprint", "left")
+        files = fingerprints(landed.ordered_lines(), self.loader.catalog).join(known, "fingerprint", "left")
         files = files.select("filename", "fingerprint", F.coalesce("stored_as", first_seen).alias("stored_as"))
         self.store.publish_parts(self.store.write_parts(FILES, files, snapshot_of("filename")), dropping=snapshots)
 

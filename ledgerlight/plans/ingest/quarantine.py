@@ -57,7 +57,7 @@ def store_rejects(store: Warehouse, files: DataFrame, rejects: DataFrame, source
 def import_rejects(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Quarantine every landed record that cannot be loaded, with its place and the reason."""
     store = Warehouse(spark, warehouse)
-    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir))
+    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir), with_gaps=True)
     store_rejects(store, delivery.files, rejects_of(delivery.rejected().selectExpr(*PLACE, REJECTION)))
     return store.read(REJECTS).select("filename", "line_no", "reason", "field_count", "failed_fields", "record_text")
 
@@ -65,7 +65,7 @@ def import_rejects(spark: SparkSession, data_dir: str, *, warehouse: str | None
 def reject_field_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each rejected record beside its header, position by position, to show where it slipped."""
     return (
-        read_delivery(spark, data_dir, read_catalog(spark, data_dir))
+        read_delivery(spark, data_dir, read_catalog(spark, data_dir), with_gaps=True)
         .rejected()
         .where("reason != 'encoding'")
         .selectExpr("filename", "line_no", "posexplode(arrays_zip(names, fields)) AS (position, pair)")

@@ -8,7 +8,7 @@ only the others are split into fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +26,7 @@ from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_rec
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, ColumnSpec
 from ledgerlight.sources.landing import Landing, LineTable, open_landing
+from ledgerlight.sources.scratch import pin
 
 SPREAD_LINES = 512
 
@@ -102,8 +103,18 @@ class Delivery:
         """The repaired and judged records of the importable files."""
         return judge_records(replace(self, files=self.files.where("importable")).repaired(only_suspects))
 
+    def suspects(self, step: Callable[[bool], DataFrame], condition: str) -> DataFrame:
+        """The records of ``repaired`` or ``checked`` that meet a ``condition`` which no sound one does, truly numbered.
+
+        To close gaps without reading the files again, the places of the other records are stored beside them.
+        """
+        if not self.stride:
+            return step(True).where(condition)
+        places = pin(step(False).selectExpr("filename", "line_no", "knit", f"if({condition}, struct(*), null) AS hit"))
+        return self.renumbered(places.where("hit IS NOT NULL").select("hit.*"), places)
+
     def rejected(self) -> DataFrame:
-        return self.checked(only_suspects=True).where("reason IS NOT NULL")
+        return self.suspects(self.checked, "reason IS NOT NULL")
 
     def loadable(self) -> DataFrame:
         return self.checked().where("reason IS NULL")

@@ -91,7 +91,7 @@ def growth_verdicts(lines: DataFrame, snapshots: Sequence[str]) -> DataFrame:
 def snapshot_line_diff(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Find the raw lines that each snapshot adds or removes, per target, and store them by snapshot."""
     landing, store = open_landing(spark, data_dir), Warehouse(spark, warehouse)
-    contents = line_contents(landing.where(is_data_file("filename")).lines())
+    contents = line_contents(landing.where(is_data_file("filename")).ordered_lines())
     with Scratch(spark) as scratch:
         changes = scratch.pin(changed_lines(contents, landing.snapshots))
         copies = lookup_join(contents, changes.select(*CONTENT_KEY), CONTENT_KEY, "semi")

@@ -54,7 +54,7 @@ class ByteRanges:
                     yield batch
 
         ranges = self._ranges.withColumn("lines_before", F.col("start"))
-        if counted is not None and self.splits_a_file:
+        if counted is not None and self.splits_a_file and self._ranges.where(counted & (F.col("start") > 0)).head():
             known = ranges.join(self._count(self._ranges.where(counted)), ["filename", "start"], "left")
             ranges = known.withColumn("lines_before", F.coalesce("count", "start")).drop("count")
         return read_each(ranges, self._tasks, read, SCHEMA)

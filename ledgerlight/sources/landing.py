@@ -84,6 +84,10 @@ class Landing(ABC):
         """
         return self.lines(), None
 
+    def ordered_lines(self) -> DataFrame:
+        """All lines from a single read, for jobs that report no number: ``line_no`` starts at 1 and merely rises."""
+        return self.lines_with_gaps(except_in=F.lit(False))[0]
+
     def within(self, *snapshots: str) -> Landing:
         """The files of some snapshots, found without looking into the others."""
         return self.where(in_snapshot("filename", *snapshots))

@@ -96,7 +96,8 @@ def stream_new_lines(
     arrivals = open_landing(spark, data_dir).arrivals(store, SEEN_LINES, files_per_batch, open_snapshots)
 
     def handle(batch: DataFrame, number: int) -> None:
-        append_new_lines(store, arrivals.unpack(batch).where(is_data_file("filename")).lines(), f"batch-{number}")
+        arrived = arrivals.unpack(batch).where(is_data_file("filename"))
+        append_new_lines(store, arrived.ordered_lines(), f"batch-{number}")
 
     run_stream(arrivals.stream, store, SEEN_LINES, handle, every, pinned=False, feed=arrivals.look)
     return store.read_or_empty(SEEN_LINES, SEEN_SCHEMA).drop("content")

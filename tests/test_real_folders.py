@@ -15,7 +15,8 @@ from py4j.java_gateway import GatewayClient
 from pyspark.errors import PythonException, StreamingQueryException
 
 from ledgerlight import streaming
-from ledgerlight.plans import ingest
+from ledgerlight.plans import ingest, monitoring
+from ledgerlight.session import in_parallel
 from ledgerlight.sources import access, byte_ranges, raw
 from ledgerlight.sources.byte_ranges import ByteRanges
 from ledgerlight.sources.landing import open_landing
@@ -92,6 +93,33 @@ def test_an_import_numbers_its_rejects_without_counting_lines_first(spark, confi
     assert counted == {f"data/{DAYS[0]}/DATA/NAMES_CD.TSV"} and spark.conf.getAll == before
 
 
+def test_reports_on_a_file_of_many_ranges_need_no_pass_that_counts_lines(spark, root, monkeypatch):
+    (root / "catalog.txt").write_text("payees\nfiling_id int\npayee_naml varchar(9)\npayee_city varchar(9)\n")
+    shapes = ["{}|Doe|Town"] * 9 + ["x{}|Doe|Town", "{}||Doe|Town", "{}", "{}|" + "long" * 200 + "|Town"]
+    lines = [shape.format(number) for number, shape in enumerate(Random(2).choices(shapes, k=150))]
+    for day, landed in zip(DAYS, (lines[:120], [*lines[5:], "a|b|c|d|e"])):
+        land(root, day, {"DATA/PAYEES_CD.TSV": "\n".join(["FILING_ID|PAYEE_NAML|PAYEE_CITY", *landed])})
+    jobs = (
+        ingest.incremental_import,
+        ingest.import_column_profile,
+        ingest.import_rejects,
+        ingest.line_width_profile,
+        ingest.reject_field_alignment,
+        ingest.repair_blank_surname,
+        ingest.type_check_errors,
+        monitoring.snapshot_line_diff,
+        streaming.stream_new_lines,
+    )
+
+    def results():
+        return dict(in_parallel(spark, lambda job: (job.__name__, bag(job(spark, str(root)))), jobs))
+
+    in_one_range = results()
+    monkeypatch.setattr(byte_ranges, "task_bytes", lambda spark: 300)
+    monkeypatch.delattr(ByteRanges, "_count")
+    assert all(in_one_range.values()) and results() == in_one_range
+
+
 def test_many_files_and_their_headers_cost_the_driver_nothing_each(spark, root, monkeypatch):
     land(root, DAYS[0], {f"DATA_{number % 9}/T{number}_CD.TSV": f"H{number}\nrest" for number in range(6_000)})
     send, commands = GatewayClient.send_command, []
