@@ -12,7 +12,8 @@ from ledgerlight.functions.lines import count_fields, join_fields
 from ledgerlight.functions.paths import is_data_file, is_named
 from ledgerlight.functions.repairs import EXTRA_FIELDS, TRAILING_BLANKS, Fault, drop_extra_field, drop_trailing_blanks
 from ledgerlight.functions.values import Kind, date_value, normalise_date, strip, value_text
-from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_records
+from ledgerlight.plans.ingest.knitting import knit_records, may_break, record_numbering, whole_records
+from ledgerlight.plans.ingest.quarantine import PLACE
 from ledgerlight.plans.ingest.records import Delivery, filled_cells, read_delivery, with_fields
 from ledgerlight.sources.catalog import Catalog, read_catalog
 from ledgerlight.sources.landing import LATEST, open_landing
@@ -52,19 +53,19 @@ def profile_columns(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _changed_by(spark: SparkSession, data_dir: str, faults: Sequence[Fault], repair: str) -> DataFrame:
     """The landed lines that ``repair`` shortens, with their ``fields`` before and ``repaired`` after."""
-    lines = open_landing(spark, data_dir).where(is_named("filename", *(fault.file for fault in faults))).lines()
+    landed = open_landing(spark, data_dir).where(is_named("filename", *(fault.file for fault in faults)))
+    lines, stride = landed.lines_with_gaps()
     too_wide = " OR ".join(fault.may_show("filename", "size") for fault in faults)
-    suspects = with_fields(
-        whole_records(lines).selectExpr("*", f"{once(count_fields('text'))} AS size").where(too_wide)
-    )
+    records = whole_records(lines).selectExpr("* EXCEPT (line_bytes)", f"{once(count_fields('text'))} AS size")
+    suspects = with_fields(record_numbering(stride).pick(records, too_wide))
     changed = suspects.selectExpr("*", f"{once(repair)} AS repaired").where("size(repaired) < size")
     return changed.withColumn("record_text", F.expr(join_fields("repaired")))
 
 
 def knit_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the name records that are rejoined from two lines."""
-    records = knit_records(open_landing(spark, data_dir).where(may_break()).lines())
-    return records.where("knit").selectExpr("filename", "line_no", "text AS record_text")
+    lines, stride = open_landing(spark, data_dir).where(may_break()).lines_with_gaps()
+    return knit_records(lines, stride=stride).where("knit").selectExpr("filename", "line_no", "text AS record_text")
 
 
 def repair_extra_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def repair_trailing_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records that are realigned by removing empty fields before a surname."""
     landed = open_landing(spark, data_dir).where(is_data_file("filename"))
-    delivery = Delivery.landed(landed, with_gaps=True)
+    delivery = Delivery.landed(landed)
     return delivery.suspects(delivery.repaired, "gaps_closed > 0").selectExpr(
         "filename", "line_no", "gaps_closed AS removed", "size(fields) = width AS fits", "text AS record_text"
     )
@@ -95,28 +96,31 @@ def repair_blank_surname(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every date field as it is rewritten, and the date it gives, if any."""
-    records = read_delivery(spark, data_dir, read_catalog(spark, data_dir)).checked()
+    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir))
+    filled = f"filter(sequence(0, width - 1), i -> kinds[i] = {Kind.DATE.value} AND get(fields, i) != '')"
+    dates = f"transform({filled}, i -> struct(names[i] AS column_name, fields[i] AS field)) AS dates"
+    records = with_fields(delivery.checked()).selectExpr(*PLACE, "reason", dates)
     return (
-        with_fields(records.where("reason IS NULL OR reason = 'type'"))
-        .selectExpr("filename", "line_no", "names", "fields", "posexplode(kinds) AS (position, kind)")
-        .where(f"kind = {Kind.DATE.value} AND fields[position] != ''")
+        delivery.numbering.pick(records, "reason IS NULL OR reason = 'type'")
+        .select("filename", "line_no", F.inline_outer("dates"))
+        .where("field IS NOT NULL")
         .selectExpr(
             "filename",
             "line_no",
-            "names[position] AS column_name",
-            f"{normalise_date('fields[position]')} AS normalised",
-            f"{date_value('fields[position]')} AS date_value",
+            "column_name",
+            f"{normalise_date('field')} AS normalised",
+            f"{date_value('field')} AS date_value",
         )
     )
 
 
 def type_check_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field that breaks its catalogued type or length."""
-    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir), with_gaps=True)
+    delivery = read_delivery(spark, data_dir, read_catalog(spark, data_dir))
     return failing_fields(delivery.rejected()).drop("target")
 
 
 def import_column_profile(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST) -> DataFrame:
     """Profile every column of a snapshot: empty fields, values lost in typing, and distinct values."""
     catalog = read_catalog(spark, data_dir)
-    return profile_columns(read_delivery(spark, data_dir, catalog, snapshot, with_gaps=True).loadable(), catalog)
+    return profile_columns(read_delivery(spark, data_dir, catalog, snapshot).loadable(), catalog)

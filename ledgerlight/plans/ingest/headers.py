@@ -153,7 +153,7 @@ def count_widths(lines: DataFrame, stride: int | None) -> DataFrame:
 def line_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each data file's lines by their number of fields, before any repair."""
     landed = open_landing(spark, data_dir).where(is_data_file("filename"))
-    widths = count_widths(*landed.lines_with_gaps(except_in=F.lit(False)))
+    widths = count_widths(*landed.lines_with_gaps())
     return widths.join(read_headers(landed.first_lines()), "filename", "left").selectExpr(
         "filename", "field_count", "width AS header_count", "line_count", "first_line_no"
     )

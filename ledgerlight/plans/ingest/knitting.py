@@ -11,6 +11,7 @@ from ledgerlight.functions.binding import once
 from ledgerlight.functions.lines import TAB, count_fields, line_text
 from ledgerlight.functions.paths import is_named
 from ledgerlight.operators.ranking import BLOCK_ROWS, over_neighbours, running_max
+from ledgerlight.sources.numbering import Numbering
 from ledgerlight.sources.scratch import Scratch
 
 
@@ -38,8 +39,8 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     """The lines after the header with their ``text``, and what ``piece`` of a broken record they may be."""
     cases = (
         f"""WHEN endswith(filename, '/{kind.file}') THEN CASE {count_fields('text')}
-            WHEN {kind.head} THEN struct(line_no, true AS is_head, true AS may_lead)
-            WHEN {kind.tail} THEN struct(line_no, false AS is_head, {kind.reversible} AS may_lead)
+            WHEN {kind.head} THEN struct(true AS is_head, true AS may_lead)
+            WHEN {kind.tail} THEN struct(false AS is_head, {kind.reversible} AS may_lead)
         END"""
         for kind in BREAKS
     )
@@ -54,7 +55,19 @@ def whole_records(lines: DataFrame) -> DataFrame:
     return _data_lines(lines).where("piece IS NULL").selectExpr("* EXCEPT (piece)", "false AS knit")
 
 
-def _runs_of_pieces(lines: DataFrame, block_rows: int) -> DataFrame:
+def record_numbering(stride: int | None) -> Numbering:
+    """Records follow the header, and a knit one stands for two lines."""
+    return Numbering(stride, first=2, span="if(knit, 2, 1)")
+
+
+def _pieces(lines: DataFrame, stride: int | None) -> DataFrame:
+    """The possible pieces, with true numbers so that neighbours meet across a gap, and each one's ``given_no``."""
+    marked = _data_lines(lines.where(may_break())).withColumn("given_no", F.col("line_no"))
+    pieces = Numbering(stride, first=2).pick(marked, "piece IS NOT NULL")
+    return pieces.withColumn("piece", F.col("piece").withField("line_no", F.col("line_no")))
+
+
+def _runs_of_pieces(pieces: DataFrame, block_rows: int) -> DataFrame:
     """The pieces, pinned, each with the ``run_start`` of its run of alternating heads and tails.
 
     ``next`` is the following line if the two could pair. Windows cover blocks of lines, so no task ever
@@ -75,8 +88,7 @@ def _runs_of_pieces(lines: DataFrame, block_rows: int) -> DataFrame:
         return {"run_start": F.max(own_start).over(window)}
 
     own_start = F.expr(f"if({could_pair('before', 'piece')}, null, line_no)")
-    pieces = _data_lines(lines.where(may_break())).where("piece IS NOT NULL")
-    runs, crossing = Scratch(lines.sparkSession).pin_measured(
+    runs, crossing = Scratch(pieces.sparkSession).pin_measured(
         over_neighbours(pieces, ["filename"], "line_no", 1, [look_around, look_back], block_rows),
         F.expr(f"count_if(run_start div {block_rows} < line_no div {block_rows})"),
     )
@@ -86,17 +98,21 @@ def _runs_of_pieces(lines: DataFrame, block_rows: int) -> DataFrame:
     return runs.selectExpr("*", f"if({could_pair('piece', 'after.piece')}, after, null) AS next")
 
 
-def knit_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def knit_records(
+    lines: DataFrame, block_rows: int = BLOCK_ROWS, *, stride: int | None = None, keep_gaps: bool = False
+) -> DataFrame:
     """The records made of all other lines: pairs of pieces, with ``knit`` true, and lone pieces as they are.
 
     A pair is the head and the tail without its first field. It has the earlier line's number and the
     bytes of both. Pairs are taken from the top of a file, so the pieces at even distances from the
     start of their run lead, and the others follow.
+
+    Gaps of the given ``stride`` in the lines' numbers are closed, unless the caller asks to ``keep_gaps``.
     """
-    leaders = _runs_of_pieces(lines, block_rows).where("(line_no - run_start) % 2 = 0")
+    leaders = _runs_of_pieces(_pieces(lines, stride), block_rows).where("(line_no - run_start) % 2 = 0")
     return leaders.selectExpr(
         "filename",
-        "line_no",
+        "given_no AS line_no" if keep_gaps else "line_no",
         "coalesce(line_bytes || next.line_bytes, line_bytes) AS line_bytes",
         f"""CASE
             WHEN next IS NULL THEN text

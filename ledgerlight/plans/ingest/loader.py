@@ -50,10 +50,10 @@ def typed_tables(
     There is a table for each catalogued one of ``targets``, or else for every target that has a loadable record.
     """
     catalog = read_catalog(spark, data_dir)
-    delivery = read_delivery(spark, data_dir, catalog, snapshot, targets, with_gaps=True)
+    delivery = read_delivery(spark, data_dir, catalog, snapshot, targets)
     staged = stage_records(delivery.checked(), Scratch(spark))
     names = targets or sorted(row[0] for row in staged.select("loaded_into").dropna().distinct().collect())
-    staged = delivery.renumbered(staged, staged) if extra else staged
+    staged = delivery.numbering.close_gaps(staged, staged) if extra else staged
     return {
         name: typed_rows(staged.where(F.col("loaded_into") == name), catalog.tables[name], extra)
         for name in names
@@ -68,12 +68,14 @@ def import_files(
     publish: Callable[[str, DataFrame], None],
     abandoned: Sequence[str] = (),
     approve: Callable[[DataFrame], Collection[str]] | None = None,
+    with_place: bool = False,
 ) -> None:
     """Audit the delivered files, quarantine their rejects, and ``publish`` each table's staged records.
 
     ``publish`` must note ``run`` on the table. A table that cannot be written does not keep the others
     from being published; its error is raised at the end. Files of ``abandoned`` targets stay unfinished.
     ``approve`` may choose, from the files' audit rows, the targets to publish; the others are only audited.
+    Only ``with_place`` can ``publish`` rely on the records' line numbers.
     """
     spark, audit, files = store.spark, Audit(store), delivery.files
     failures: list[Exception] = []
@@ -91,7 +93,7 @@ def import_files(
         outcomes, _ = together(
             spark,
             lambda: audit.draft_outcomes(run, files, staged),
-            lambda: store_rejects(store, files, rejects_of(delivery.renumbered(rejected, staged))),
+            lambda: store_rejects(store, files, rejects_of(delivery.numbering.close_gaps(rejected, staged))),
         )
         if approve:
             tables[:] = sorted(set(tables) & set(approve(store.read_draft(outcomes))))
@@ -99,7 +101,7 @@ def import_files(
 
     def publish_table(table: str) -> None:
         try:
-            publish(table, staged.where(f"loaded_into = '{table}'"))
+            publish(table, placed.where(f"loaded_into = '{table}'"))
         except (PySparkException, Py4JJavaError, OSError) as error:
             error.add_note(f"While writing table '{table}'")
             failures.append(error)
@@ -109,6 +111,7 @@ def import_files(
         if tables is None:
             return
         try:
+            placed = delivery.numbering.close_gaps(staged, staged) if with_place else staged
             if approve:
                 keep_accounts()
                 in_parallel(spark, publish_table, tables)
@@ -158,7 +161,7 @@ class Loader:
             landed = landed.where(is_selected(target_of("filename"), include, skip))
         if only_file:
             landed = landed.where(is_named("filename", only_file))
-        delivery = Delivery.landed(landed, self.catalog, with_gaps=not with_place)
+        delivery = Delivery.landed(landed, self.catalog)
         self.audit.close()
         run = self.audit.last_run + 1
         pending = self._unfinished(delivery.files, snapshot) if resume and run > 1 else delivery.files
@@ -171,7 +174,8 @@ class Loader:
             if table != last:
                 self.store.publish(replace(draft, schema=self.catalog.schema(table)), snapshot=snapshot, run=run)
 
-        import_files(self.store, replace(delivery, files=pending), run, replace_table, [last] if last else [], approve)
+        abandoned = [last] if last else []
+        import_files(self.store, replace(delivery, files=pending), run, replace_table, abandoned, approve, with_place)
         return delivery.files
 
     def has_catalogued_columns(self, table: str) -> bool:

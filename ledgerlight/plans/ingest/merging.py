@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.paths import snapshot_of, target_of
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.plans.ingest.loader import Loader
+from ledgerlight.plans.ingest.quarantine import PLACE
 from ledgerlight.plans.ingest.records import Delivery, row_text, typed_rows
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import ColumnSpec
+from ledgerlight.sources.numbering import Numbering
 from ledgerlight.sources.scratch import Scratch
 
 MERGED_RECEIPTS = "merged_receipts"
@@ -20,16 +22,14 @@ KEYLESS_RECEIPTS = "keyless_receipts"
 LINE_KEY = ["filing_id", "amend_id", "line_item"]
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in LINE_KEY)
 HISTORY = {"first_snapshot": "string", "last_snapshot": "string", "withdrawn": "boolean"}
-ORIGIN = ["snapshot", "filename", "line_no"]
 
 
-def keyed_receipts(loader: Loader, snapshots: Sequence[str]) -> DataFrame:
-    """The loadable receipts of the snapshots as ``row_text``, with only their line key typed."""
-    landed = loader.landing.data_files(*snapshots).where(target_of("filename") == "rcpt")
-    loaded = Delivery.landed(landed, loader.catalog).loadable()
-    texts = loaded.withColumns({"snapshot": snapshot_of("filename"), "row_text": F.expr(row_text())})
-    kept = [*ORIGIN, "row_text"]
-    return typed_rows(texts, loader.catalog.tables["rcpt"], kept).select(*kept, *LINE_KEY)
+def keyed_receipts(delivery: Delivery, columns: Sequence[ColumnSpec]) -> DataFrame:
+    """The delivered receipts as ``row_text``, with only their line key typed. A rejected one has just its place."""
+    loaded_text = F.expr(f"if(reason IS NULL, {row_text()}, null)")
+    texts = delivery.checked().withColumns({"snapshot": snapshot_of("filename"), "row_text": loaded_text})
+    kept = ["snapshot", *PLACE, "row_text"]
+    return typed_rows(texts, columns, kept).select(*kept, *LINE_KEY)
 
 
 def merge_receipts(stored: DataFrame, receipts: DataFrame, columns: Sequence[ColumnSpec]) -> DataFrame:
@@ -55,21 +55,24 @@ def upsert_receipts(spark: SparkSession, data_dir: str, *, warehouse: str | None
     for name, data_type in HISTORY.items():
         schema.add(name, data_type)
 
-    def merge(staged: DataFrame, snapshot: str) -> None:
+    def merge(staged: DataFrame, numbering: Numbering, snapshot: str) -> None:
         receipts = staged.where(F.col("snapshot") == snapshot)
+        keyless = receipts.where(f"row_text IS NOT NULL AND NOT ({HAS_KEY})").drop("knit")
         stored = store.read_or_empty(MERGED_RECEIPTS, schema)
         draft, _ = together(
             spark,
             lambda: store.write(MERGED_RECEIPTS, merge_receipts(stored, receipts.where(HAS_KEY), columns)),
-            lambda: store.put(KEYLESS_RECEIPTS, snapshot, receipts.where(f"NOT ({HAS_KEY})")),
+            lambda: store.put(KEYLESS_RECEIPTS, snapshot, numbering.close_gaps(keyless, receipts)),
         )
         store.publish(draft, merged_up_to=snapshot)
 
     pending = loader.landing.snapshots_after(store.note(MERGED_RECEIPTS, "merged_up_to", ""))
     if pending:
+        landed = loader.landing.data_files(*pending).where(target_of("filename") == "rcpt")
+        delivery = Delivery.landed(landed, loader.catalog)
         with Scratch(spark) as scratch:
-            staged = scratch.pin(keyed_receipts(loader, pending), partition_by=["snapshot"])
+            staged = scratch.pin(keyed_receipts(delivery, columns), partition_by=["snapshot"])
             for snapshot in pending:
-                merge(staged, snapshot)
+                merge(staged, delivery.numbering, snapshot)
     shown = ["tran_id", "ctrib_naml", "rcpt_date", "amount"]
     return store.read_or_empty(MERGED_RECEIPTS, schema).select(*LINE_KEY, *shown, *HISTORY)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.binding import let, once
@@ -22,11 +22,11 @@ from ledgerlight.functions.values import Kind, breaks_type, typed_value, value_t
 from ledgerlight.operators.frames import spread
 from ledgerlight.operators.joins import lookup_join, sized
 from ledgerlight.plans.ingest.headers import match_catalog, read_headers
-from ledgerlight.plans.ingest.knitting import knit_records, may_break, whole_records
+from ledgerlight.plans.ingest.knitting import knit_records, may_break, record_numbering, whole_records
 from ledgerlight.session import together
 from ledgerlight.sources.catalog import Catalog, ColumnSpec
 from ledgerlight.sources.landing import Landing, LineTable, open_landing
-from ledgerlight.sources.scratch import pin
+from ledgerlight.sources.numbering import Numbering
 
 SPREAD_LINES = 512
 
@@ -36,12 +36,12 @@ class Delivery:
     """Whole data files, ready to be checked: one row of ``files`` per header, and their knit ``records``.
 
     Only the records of the files in ``files`` count, so narrowing that frame narrows the delivery.
-    With a ``stride``, the line numbers have gaps, which ``renumbered`` closes.
+    The records of large real files come with gaps in their line numbers, which the ``numbering`` closes.
     """
 
     files: DataFrame
     records: DataFrame
-    stride: int | None = None
+    numbering: Numbering
 
     @classmethod
     def of(cls, lines: DataFrame, catalog: Catalog | None = None) -> Delivery:
@@ -49,38 +49,23 @@ class Delivery:
         return cls.landed(LineTable(lines), catalog)
 
     @classmethod
-    def landed(cls, landing: Landing, catalog: Catalog | None = None, with_gaps: bool = False) -> Delivery:
-        """Without a catalogue, records can be repaired but not checked.
-
-        ``with_gaps`` spares large real files a pass that counts their lines, except where knitting needs the numbers.
-        """
+    def landed(cls, landing: Landing, catalog: Catalog | None = None) -> Delivery:
+        """Without a catalogue, records can be repaired but not checked."""
 
         def describe_files() -> DataFrame:
             headers = read_headers(landing.first_lines())
             return sized(match_catalog(headers, catalog) if catalog else headers)
 
+        def read_broken() -> DataFrame:
+            lines, stride = landing.where(may_break()).lines_with_gaps()
+            return knit_records(lines, stride=stride, keep_gaps=True)
+
         def read_whole() -> tuple[DataFrame, int | None]:
-            lines, stride = landing.lines_with_gaps(may_break()) if with_gaps else (landing.lines(), None)
+            lines, stride = landing.lines_with_gaps()
             return whole_records(spread(lines, "filename", F.expr(f"line_no div {SPREAD_LINES}"))), stride
 
-        knit, files, (whole, stride) = together(
-            landing.spark, lambda: knit_records(landing.where(may_break()).lines()), describe_files, read_whole
-        )
-        return cls(files, whole.unionByName(knit), stride)
-
-    def renumbered(self, some: DataFrame, stored: DataFrame) -> DataFrame:
-        """``some`` records with their true line numbers, worked out from the ``stored`` records of their files."""
-        if not self.stride:
-            return some
-        own_range = F.expr(f"(line_no - 1) div {self.stride} AS _range")
-        ranges = stored.groupBy("filename", own_range).agg(
-            F.min("line_no").alias("first"), F.expr("sum(if(knit, 2, 1)) AS lines")
-        )
-        # The header is line 1, and no record.
-        true_first = 2 + F.sum("lines").over(Window.partitionBy("filename").orderBy("_range")) - F.col("lines")
-        shifts = sized(ranges.select("filename", "_range", (true_first - F.col("first")).alias("_shift")))
-        shifted = lookup_join(some.select("*", own_range), shifts, ["filename", "_range"], "left")
-        return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).select(*some.columns)
+        knit, files, (whole, stride) = together(landing.spark, read_broken, describe_files, read_whole)
+        return cls(files, whole.unionByName(knit), record_numbering(stride))
 
     def repaired(self, only_suspects: bool = False) -> DataFrame:
         """Each record with its file's columns, and its ``text`` after all repairs.
@@ -106,12 +91,9 @@ class Delivery:
     def suspects(self, step: Callable[[bool], DataFrame], condition: str) -> DataFrame:
         """The records of ``repaired`` or ``checked`` that meet a ``condition`` which no sound one does, truly numbered.
 
-        To close gaps without reading the files again, the places of the other records are stored beside them.
+        Sound records are left out early, unless their places are needed to close gaps.
         """
-        if not self.stride:
-            return step(True).where(condition)
-        places = pin(step(False).selectExpr("filename", "line_no", "knit", f"if({condition}, struct(*), null) AS hit"))
-        return self.renumbered(places.where("hit IS NOT NULL").select("hit.*"), places)
+        return self.numbering.pick(step(not self.numbering.stride), condition)
 
     def rejected(self) -> DataFrame:
         return self.suspects(self.checked, "reason IS NOT NULL")
@@ -149,18 +131,13 @@ def judge_records(records: DataFrame) -> DataFrame:
 
 
 def read_delivery(
-    spark: SparkSession,
-    data_dir: str,
-    catalog: Catalog,
-    snapshot: str | None = None,
-    targets: Sequence[str] = (),
-    with_gaps: bool = False,
+    spark: SparkSession, data_dir: str, catalog: Catalog, snapshot: str | None = None, targets: Sequence[str] = ()
 ) -> Delivery:
     """The landed data files, of one snapshot and some targets if these are given."""
     landing = open_landing(spark, data_dir)
     landed = landing.data_files(landing.resolve(snapshot)) if snapshot else landing.where(is_data_file("filename"))
     chosen = landed.where(target_of("filename").isin(*targets)) if targets else landed
-    return Delivery.landed(chosen, catalog, with_gaps)
+    return Delivery.landed(chosen, catalog)
 
 
 def with_fields(records: DataFrame) -> DataFrame:

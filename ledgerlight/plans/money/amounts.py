@@ -153,7 +153,7 @@ def filing_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_filing_amounts(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST) -> DataFrame:
     """Sum all money columns of all money tables per filing, straight from a landed snapshot."""
     catalog = read_catalog(spark, data_dir)
-    records = read_delivery(spark, data_dir, catalog, snapshot, list(MONEY_COLUMNS), with_gaps=True).loadable()
+    records = read_delivery(spark, data_dir, catalog, snapshot, list(MONEY_COLUMNS)).loadable()
     return labelled_sums(current_sums(record_money_cells(records)))
 
 

@@ -13,6 +13,7 @@ from ledgerlight.functions.paths import is_data_file, path_in_snapshot, snapshot
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.operators.ranking import first_per_key
 from ledgerlight.sources.landing import open_landing
+from ledgerlight.sources.numbering import Numbering
 from ledgerlight.sources.scratch import Scratch
 from ledgerlight.sources.warehouse import Warehouse
 
@@ -50,14 +51,11 @@ def changed_lines(contents: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     )
 
 
-def growth_verdicts(lines: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+def growth_verdicts(lines: DataFrame, snapshots: Sequence[str], numbering: Numbering = Numbering()) -> DataFrame:
     """Compare each file, line by line, with the file at the same path in the snapshot before."""
-    digests = lines.select(
-        snapshot_of("filename").alias("snapshot"),
-        path_in_snapshot("filename").alias("path"),
-        "line_no",
-        "filename",
-        F.expr(f"if(line_bytes = X'', null, unhex(sha1({line_content('line_bytes')}))) AS new"),
+    digest = f"if(line_bytes = X'', null, unhex(sha1({line_content('line_bytes')}))) AS new"
+    digests = numbering.pick(lines.selectExpr("filename", "line_no", digest)).withColumns(
+        {"snapshot": snapshot_of("filename"), "path": path_in_snapshot("filename")}
     )
     place = ["snapshot", "path", "line_no"]
     later = digests.where(F.col("snapshot").isin(list(snapshots[1:])))
@@ -103,4 +101,5 @@ def snapshot_line_diff(spark: SparkSession, data_dir: str, *, warehouse: str | N
 def append_only_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the assumption that daily files only grow at the end, and show where it fails."""
     landing = open_landing(spark, data_dir)
-    return growth_verdicts(landing.where(is_data_file("filename")).lines(), landing.snapshots)
+    lines, stride = landing.where(is_data_file("filename")).lines_with_gaps()
+    return growth_verdicts(lines, landing.snapshots, Numbering(stride))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.operators.joins import lookup_join, sized
@@ -41,8 +41,8 @@ class ArrowAccess:
     def list_files(self, paths: DataFrame, scratch: Scratch, known: DataFrame | None = None) -> Listing:
         return list_files(self.root, paths, scratch, known)
 
-    def lines(self, listing: DataFrame, counted: Column) -> tuple[DataFrame, int | None]:
-        """All lines, and the stride of the gaps in their numbers. Files whose name satisfies ``counted`` have none."""
+    def lines(self, listing: DataFrame, counted: bool) -> tuple[DataFrame, int | None]:
+        """All lines, and the stride of the gaps in their numbers. Lines that are ``counted`` first have none."""
         ranges = ByteRanges(self.root, listing)
         return ranges.lines(counted).drop("offset"), ranges.stride if ranges.splits_a_file else None
 
@@ -75,7 +75,7 @@ class HadoopAccess:
         files = literal_frame(self.spark, dated, "path string, size bigint, modified_at timestamp_ntz")
         return Listing(scratch.pin(files), literal_frame(self.spark, [], FOLDER_SCHEMA), has_news=False)
 
-    def lines(self, listing: DataFrame, counted: Column) -> tuple[DataFrame, None]:
+    def lines(self, listing: DataFrame, counted: bool) -> tuple[DataFrame, None]:
         """All lines. Their numbers never have gaps."""
         return scan_lines(self.root, listing), None
 

@@ -5,7 +5,7 @@ size and the file's, so a task that is run again returns the same rows.
 
 A task knows the offset of each of its lines, but not how many lines come before them. As there can be no more lines
 than bytes, it numbers its own from the start of its range on: the numbers rise through the file, with a gap after
-each range. The gaps can be closed afterwards from the rows that were kept, or avoided by counting line feeds first.
+each range. ``numbering`` closes the gaps afterwards. They can also be avoided, by counting line feeds first.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.sources.raw import open_listed, read_blocks, read_each, read_line, task_bytes, tasks_for
@@ -38,11 +38,11 @@ class ByteRanges:
         self.splits_a_file = later > 0
         self._tasks = tasks_for(files.sparkSession, count, total_bytes)
 
-    def lines(self, counted: Column | None = None) -> DataFrame:
+    def lines(self, counted: bool = False) -> DataFrame:
         """``filename``, ``line_no``, ``offset`` and ``line_bytes``; an empty file is one line of no bytes.
 
-        Every byte is read once. Only files whose name satisfies ``counted`` are numbered without gaps, for which
-        all their ranges but the last are read beforehand.
+        Every byte is read once. Only if ``counted`` are the lines numbered without gaps, for which all ranges but
+        a file's last are read beforehand.
         """
         root, stride = self._root, self.stride
 
@@ -54,12 +54,12 @@ class ByteRanges:
                     yield batch
 
         ranges = self._ranges.withColumn("lines_before", F.col("start"))
-        if counted is not None and self.splits_a_file and self._ranges.where(counted & (F.col("start") > 0)).head():
-            known = ranges.join(self._count(self._ranges.where(counted)), ["filename", "start"], "left")
+        if counted and self.splits_a_file:
+            known = ranges.join(self._count(), ["filename", "start"], "left")
             ranges = known.withColumn("lines_before", F.coalesce("count", "start")).drop("count")
         return read_each(ranges, self._tasks, read, SCHEMA)
 
-    def _count(self, ranges: DataFrame) -> DataFrame:
+    def _count(self) -> DataFrame:
         """The ``count`` of the lines that start before each range, but for a file's first."""
         root, stride = self._root, self.stride
 
@@ -69,7 +69,7 @@ class ByteRanges:
                 feeds = sum(block.count(LINE_FEED) for block in blocks)
             yield pa.record_batch({"filename": [filename], "start": [start + stride], "count": [feeds + (start == 0)]})
 
-        followed = ranges.where(F.col("start") + stride < F.col("size"))
+        followed = self._ranges.where(F.col("start") + stride < F.col("size"))
         counts = read_each(followed, self._tasks, count, "filename string, start bigint, count bigint")
         return pin(counts.withColumn("count", F.sum("count").over(Window.partitionBy("filename").orderBy("start"))))
 

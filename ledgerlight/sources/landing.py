@@ -67,7 +67,7 @@ class Landing(ABC):
 
     @abstractmethod
     def lines(self) -> DataFrame:
-        """All lines of all files."""
+        """All lines of all files, truly numbered. That costs large real files a pass to count their lines."""
 
     @abstractmethod
     def first_lines(self) -> DataFrame:
@@ -77,16 +77,16 @@ class Landing(ABC):
     def describe(self) -> DataFrame:
         """Each file's ``filename``, ``size``, ``line_feeds``, ``sha1_digest`` and ``modified_at``."""
 
-    def lines_with_gaps(self, except_in: Column) -> tuple[DataFrame, int | None]:
+    def lines_with_gaps(self) -> tuple[DataFrame, int | None]:
         """All lines from a single read, and the stride of the gaps that this leaves in their numbers, if any.
 
-        The numbers may jump to one past a multiple of the stride, except in the files whose name satisfies the test.
+        A ``Numbering`` with that stride gives the true numbers of the rows that a job goes on to keep.
         """
         return self.lines(), None
 
     def ordered_lines(self) -> DataFrame:
         """All lines from a single read, for jobs that report no number: ``line_no`` starts at 1 and merely rises."""
-        return self.lines_with_gaps(except_in=F.lit(False))[0]
+        return self.lines_with_gaps()[0]
 
     def within(self, *snapshots: str) -> Landing:
         """The files of some snapshots, found without looking into the others."""
@@ -178,10 +178,10 @@ class ListedFiles(Landing):
         return self.listing.select("filename")
 
     def lines(self) -> DataFrame:
-        return self.lines_with_gaps(except_in=F.lit(True))[0]
+        return self.access.lines(self.listing, counted=True)[0]
 
-    def lines_with_gaps(self, except_in: Column) -> tuple[DataFrame, int | None]:
-        return self.access.lines(self.listing, counted=except_in)
+    def lines_with_gaps(self) -> tuple[DataFrame, int | None]:
+        return self.access.lines(self.listing, counted=False)
 
     def first_lines(self) -> DataFrame:
         return self.access.first_lines(self.listing)

@@ -78,19 +78,14 @@ def test_an_import_numbers_its_rejects_without_counting_lines_first(spark, confi
     names = ["|".join(f"C{number}" for number in range(10)), *["a|b", "|" * 8, "|" * 9, "bad"] * 50]
     land(root, DAYS[0], {"DATA/FILERS_CD.TSV": "\n".join(["FILER_ID", *numbers])})
     land(root, DAYS[0], {"DATA/NAMES_CD.TSV": "\n".join(names)})
-    count, counted, before = ByteRanges._count, set(), spark.conf.getAll
-
-    def noted(self, ranges):
-        counted.update(column(ranges, "filename"))
-        return count(self, ranges)
-
-    monkeypatch.setattr(ByteRanges, "_count", noted)
+    before = spark.conf.getAll
+    monkeypatch.delattr(ByteRanges, "_count")
     audit = ingest.import_snapshot(spark, str(root), warehouse=store.root)
     assert bag(audit.select("target", "num_read", "knit_count")) == bag([("filers", 399, 0), ("names", 201, 50)])
     rejected = [("filers", line_no) for line_no, text in enumerate(numbers, 2) if "x" in text]
     rejected += [("names", line_no) for line_no in range(5, 202, 4)]
     assert bag(store.read("rejects").select("target", "line_no")) == bag(rejected)
-    assert counted == {f"data/{DAYS[0]}/DATA/NAMES_CD.TSV"} and spark.conf.getAll == before
+    assert spark.conf.getAll == before
 
 
 def test_reports_on_a_file_of_many_ranges_need_no_pass_that_counts_lines(spark, root, monkeypatch):
