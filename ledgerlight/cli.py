@@ -25,6 +25,7 @@ HELP = {
     "resume": "leave alone the tables that already hold this snapshot",
     "with_lookups": "afterwards, prepare the loaded tables for lookups by key",
     "keep": "how many versions of each table to keep",
+    "requests": "a Parquet table whose filing_id and filer_id values are all to be answered",
     "page_rows": "cut each list into pages of this many values",
     "open_snapshots": "of the snapshots seen before, look for late files only in this many of the newest",
     "files_per_batch": "the most input files to take in one batch",

@@ -38,10 +38,17 @@ def answer_cells(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return named.selectExpr(*request, "table_name", "row_no", "position", "column_name", "cell_value")
 
 
-def answer_requests(
-    store: Warehouse, filing_ids: Sequence[int], filer_ids: Sequence[str], snapshot: str | None
-) -> DataFrame:
-    given = {key: ids for key, ids in zip(ID_COLUMNS, (filing_ids, filer_ids)) if ids}
+def listed_requests(filing_ids: Sequence[int], filer_ids: Sequence[str]) -> dict[str, Sequence]:
+    return {key: ids for key, ids in zip(ID_COLUMNS, (filing_ids, filer_ids)) if ids}
+
+
+def tabled_requests(requests: DataFrame) -> dict[str, DataFrame]:
+    if not (keys := [key for key in ID_COLUMNS if key in requests.columns]):
+        raise ValueError(f"A table of requests needs a column {' or '.join(ID_COLUMNS)}.")
+    return {key: requests.select(key) for key in keys}
+
+
+def answer_requests(store: Warehouse, given: Mapping[str, Sequence | DataFrame], snapshot: str | None) -> DataFrame:
     nothing = literal_frame(store.spark, [], ANSWER_SCHEMA)
 
     def answer(key: str) -> DataFrame:
@@ -57,13 +64,19 @@ def serve_dossiers(
     *,
     filing_ids: Sequence[int] = (),
     filer_ids: Sequence[str] = (),
+    requests: str | None = None,
     only_snapshot: str | None = None,
 ) -> DataFrame:
     """Gather all that a warehouse holds on the given filings and filers. No landed file is needed.
 
     Of prepared tables, only the files that may hold an id are opened. Given a snapshot, only its tables answer.
+    For many ids, name a Parquet table of ``requests`` instead, such as a stored report: all the values in its columns
+    ``filing_id`` and ``filer_id`` are answered, each once.
     """
-    return answer_requests(open_imported(spark, data_dir), filing_ids, filer_ids, only_snapshot)
+    store, given = open_imported(spark, data_dir), listed_requests(filing_ids, filer_ids)
+    if given and requests:
+        raise ValueError("Give either ids or a table of requests, not both.")
+    return answer_requests(store, tabled_requests(spark.read.parquet(requests)) if requests else given, only_snapshot)
 
 
 def import_then_serve_dossiers(
@@ -83,8 +96,8 @@ def import_then_serve_dossiers(
     loader = Loader.open(spark, data_dir, warehouse)
     store, snapshot = loader.store, loader.landing.resolve(snapshot)
     copies = import_and_prepare(loader, snapshot)
-    if filing_ids or filer_ids:
-        return answer_requests(store, filing_ids, filer_ids, snapshot)
+    if given := listed_requests(filing_ids, filer_ids):
+        return answer_requests(store, given, snapshot)
 
     def answer(key: str) -> DataFrame:
         tables = {name: copies[name] for name in loader.catalog.tables_with(key) if name in copies}

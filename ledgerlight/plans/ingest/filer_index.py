@@ -1,19 +1,21 @@
 """A secondary index from each filer to the filings and files that hold it.
 
 A lookup copy is filed by one id, the filing's where it has both, so a filer's rows may lie in any of its files. The
-index lists them, and is itself filed in hash buckets of the filer. A request reads one bucket per table and then
-only the files named there. Entries belong to one state of a copy and are not used for any other.
+index lists them, and is itself filed in hash buckets of the filer, as many per table as its copy has. A request for
+one filer reads one bucket per table and then only the files named there. Entries belong to one state of a copy and
+are not used for any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerlight.operators.frames import as_struct, literal_frame, shuffle_tasks, union_all
+from ledgerlight.operators.frames import as_struct, literal_frame, union_all
+from ledgerlight.plans.ingest.requests import Request
 from ledgerlight.sources.warehouse import Draft, Warehouse, hash_bucket
 
 INDEX = "filer_index"
@@ -29,38 +31,35 @@ def update_index(store: Warehouse, copies: Mapping[str, str]) -> None:
     filled = (_mentions(store, table, copy) for table, copy in changed.items() if store.version(copy).parts)
     mentions = union_all([literal_frame(store.spark, [], SCHEMA).drop("row_count"), *filled])
     entries = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("row_count"))
-    buckets = store.note(INDEX, "buckets") or shuffle_tasks(entries)
+    counts = {table: store.note(copy, "buckets") for table, copy in changed.items()}
+    buckets = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col("table_name")]
     part = F.concat_ws("-", "table_name", hash_bucket(["filer_id"], buckets))
-    gathered = entries.withColumn("_bucket", part).hint("rebalance", "_bucket").drop("_bucket")
-    indexed = store.note(INDEX, "copies", {}) | {table: store.version(copy).content for table, copy in changed.items()}
+    gathered = entries.withColumn("_bucket", part).hint("rebalance", max(counts.values()), "_bucket").drop("_bucket")
+    indexed = store.note(INDEX, "indexed", {}) | {table: store.version(copy).content for table, copy in changed.items()}
     draft = store.write_parts(INDEX, gathered, part, sort_by=["filer_id"])
-    store.publish_parts(draft, dropping=_parts_of(store, changed), copies=indexed, buckets=buckets)
+    store.publish_parts(draft, dropping=_parts_of(store, changed), indexed=indexed)
 
 
 def drop_entries(store: Warehouse, tables: Collection[str]) -> None:
-    indexed = store.note(INDEX, "copies", {})
+    indexed = store.note(INDEX, "indexed", {})
     if indexed.keys() & tables:
         others = {table: content for table, content in indexed.items() if table not in tables}
-        store.publish_parts(Draft(INDEX, as_struct(SCHEMA)), dropping=_parts_of(store, tables), copies=others)
-
-
-def files_of_filers(store: Warehouse, copies: Mapping[str, str], ids: Sequence) -> dict[str, list[str]]:
-    """For each table whose entries are current, the files of its lookup copy that hold any of the filers."""
-    files: dict[str, list[str]] = {table: [] for table, copy in copies.items() if _is_indexed(store, table, copy)}
-    if not files:
-        return files
-    # A table that types the id as a number spells it as that number does.
-    is_text = {table: store.version(copies[table]).schema["filer_id"].dataType == StringType() for table in files}
-    requests = [(table, str(value), is_text[table]) for table in files for value in ids]
-    spelt = literal_frame(store.spark, requests, "table_name string, id string, is_text boolean").selectExpr(
-        "table_name", "if(is_text, id, string(try_cast(id AS bigint))) AS id"
-    )
-    wanted = spelt.select("*", hash_bucket(["id"], store.note(INDEX, "buckets"))).collect()
-    entries = store.read(INDEX, {f"{table}-{bucket}" for table, _, bucket in wanted})
-    held = entries.where(F.col("filer_id").isin(list({row.id for row in wanted})))
-    for table, file in held.select("table_name", "file").distinct().collect():
-        files[table].append(file)
-    return files
+        store.publish_parts(Draft(INDEX, as_struct(SCHEMA)), dropping=_parts_of(store, tables), indexed=others)
+
+
+def files_of_filers(store: Warehouse, table: str, copy: str, request: Request) -> list[str] | None:
+    """The files of a table's lookup ``copy`` that hold any requested filer; ``None`` if its entries are not current."""
+    if not _is_indexed(store, table, copy):
+        return None
+    version = store.version(copy)
+
+    def spell(value: Column) -> Column:
+        # A table that types the id as a number spells it as that number does.
+        is_text = version.schema["filer_id"].dataType == StringType()
+        return (value if is_text else value.try_cast("bigint")).cast("string")
+
+    entries = store.read(INDEX, {f"{table}-{bucket}" for bucket in request.buckets(spell, version.notes["buckets"])})
+    return [row.file for row in request.matching(entries, "filer_id", spell).select("file").distinct().collect()]
 
 
 def read_index(store: Warehouse) -> DataFrame:
@@ -81,7 +80,7 @@ def _mentions(store: Warehouse, table: str, copy: str) -> DataFrame:
 
 
 def _is_indexed(store: Warehouse, table: str, copy: str) -> bool:
-    return store.note(INDEX, "copies", {}).get(table) == store.version(copy).content
+    return store.note(INDEX, "indexed", {}).get(table) == store.version(copy).content
 
 
 def _parts_of(store: Warehouse, tables: Collection[str]) -> set[str]:

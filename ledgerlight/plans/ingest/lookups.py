@@ -1,9 +1,9 @@
 """Copies of the loaded tables that are laid out for lookups by key.
 
 Parquet has no indexes. Instead, each copy is filed in hash buckets of its first id, so a lookup by that
-id opens one bucket. Within a bucket, rows are sorted so that page statistics locate dates and line keys,
-other ids get Bloom filters, and columns with few values are served by their dictionaries. Filers are
-found through the filer index.
+id opens one bucket. A larger table gets more buckets, not larger ones. Within a bucket, rows are sorted so
+that page statistics locate dates and line keys, other ids get Bloom filters, and columns with few values
+are served by their dictionaries. Filers are found through the filer index.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.paths import is_selected
 from ledgerlight.operators.frames import literal_frame, shuffle_tasks, union_all
 from ledgerlight.plans.ingest.filer_index import files_of_filers, read_index, update_index
+from ledgerlight.plans.ingest.requests import IdList, Request, request_for, typed_as
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.code_lists import FORMS
 from ledgerlight.sources.tables import Tables
@@ -25,6 +26,10 @@ from ledgerlight.sources.warehouse import Draft, Warehouse, hash_bucket, open_im
 LOOKUP_COLUMNS = ("filing_id", "amend_id", "line_item", "filer_id", "rec_type", "form_type", "form_id", "filing_date")
 SORT_ORDER = ("filing_date", "filing_id", "filer_id", "amend_id", "line_item")
 ID_COLUMNS = ("filing_id", "filer_id")
+BUCKET_BYTES_SETTING = "spark.ledgerlight.bucketBytes"
+BUCKET_BYTES = 1 << 30
+# A version of a copy names each of its buckets. From this many on, they grow in size instead.
+MOST_BUCKETS = 1 << 17
 
 
 def lookup_name(table: str) -> str:
@@ -35,15 +40,23 @@ def _source_of(rows: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    """Enough buckets to keep each within its size, by the bytes in the table's files, and to keep the cluster busy."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) if rows.inputFiles() else 0
+    bucket_bytes = int(rows.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+    return max(shuffle_tasks(rows), min(-(-size // bucket_bytes), MOST_BUCKETS))
+
+
 def store_for_lookups(store: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Write a table's lookup copy, unless one was already made from the same files, and return it."""
     name, source = lookup_name(table), _source_of(rows)
     if store.note(name, "source") != source:
         order = [column for column in dict.fromkeys((*SORT_ORDER, *LOOKUP_COLUMNS)) if column in rows.columns]
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in order[1:] if column in ID_COLUMNS}
-        key, buckets = next(column for column in (*ID_COLUMNS, *order) if column in rows.columns), shuffle_tasks(rows)
-        gathered = rows.withColumn("_bucket", hash_bucket([key], buckets)).hint("rebalance", "_bucket").drop("_bucket")
-        draft = store.write_parts(name, gathered, hash_bucket([key], buckets), order, options)
+        key, buckets = next(column for column in (*ID_COLUMNS, *order) if column in rows.columns), _buckets_for(rows)
+        bucket = hash_bucket([key], buckets)
+        gathered = rows.withColumn("_bucket", bucket).hint("rebalance", buckets, "_bucket").drop("_bucket")
+        draft = store.write_parts(name, gathered, bucket, order, options)
         own = store.version(table) if table in store and source == _source_of(store.read(table)) else None
         origin = {"made_from": own.content, "loaded_from": own.notes.get("snapshot")} if own else {}
         store.publish(draft, source=source, key=key, buckets=buckets, **origin)
@@ -57,22 +70,15 @@ def prepare_tables(store: Warehouse, tables: Mapping[str, DataFrame]) -> dict[st
     return dict(zip(tables, copies))
 
 
-def _copies_for(store: Warehouse, tables: Sequence[str], column: str, values: Sequence) -> dict[str, DataFrame]:
-    """The tables' lookup copies, narrowed by the filer index or by bucket to the files that may hold ``values``."""
-    copies = {table: lookup_name(table) for table in tables}
-    indexed = files_of_filers(store, copies, values) if column == "filer_id" else {}
-
-    def narrowed(table: str) -> DataFrame:
-        version, parts = store.version(copies[table]), None
-        if table in indexed:
-            return store.read_draft(Draft(copies[table], version.schema, {file: file for file in indexed[table]}))
-        if version.notes.get("key") == column:
-            typed = F.col("value").try_cast(version.schema[column].dataType)
-            listed = literal_frame(store.spark, zip(map(str, values)), "value string")
-            parts = {str(row[0]) for row in listed.select(hash_bucket([typed], version.notes["buckets"])).collect()}
-        return store.read(copies[table], parts)
-
-    return dict(zip(tables, in_parallel(store.spark, narrowed, tables)))
+def _narrowed(store: Warehouse, table: str, column: str, request: Request) -> DataFrame:
+    """A table's lookup copy, narrowed by the filer index or by bucket to the files that may hold a requested id."""
+    copy = lookup_name(table)
+    version = store.version(copy)
+    if column == "filer_id" and (files := files_of_filers(store, table, copy, request)) is not None:
+        return store.read_draft(Draft(copy, version.schema, {file: file for file in files}))
+    if version.notes.get("key") != column:
+        return store.read(copy)
+    return store.read(copy, set(map(str, request.buckets(typed_as(version.schema[column]), version.notes["buckets"]))))
 
 
 def look_up(store: Warehouse, table: str, **values: object) -> DataFrame:
@@ -80,40 +86,46 @@ def look_up(store: Warehouse, table: str, **values: object) -> DataFrame:
     if not (key := store.note(lookup_name(table), "key")):
         raise LookupError(f"Table '{table}' is not prepared for lookups.")
     key = next((column for column in (key, "filer_id") if column in values), None)
-    rows = _copies_for(store, [table], key, [values[key]])[table] if key else store.read(lookup_name(table))
+    rows = _narrowed(store, table, key, IdList(store.spark, [values[key]])) if key else store.read(lookup_name(table))
     for column, value in values.items():
         rows = rows.where(F.col(column) == value)
     return rows
 
 
 def rows_with_ids(
-    store: Warehouse, tables: Mapping[str, DataFrame], column: str, ids: Sequence
+    store: Warehouse, tables: Mapping[str, DataFrame], column: str, ids: Sequence | DataFrame
 ) -> dict[str, DataFrame]:
     """The rows of each of ``tables`` that have one of the ids: from its lookup copy, if that was made from them."""
     sources = {table: store.note(lookup_name(table), "source") for table in tables}
     copied = [table for table, source in sources.items() if source and source == _source_of(tables[table])]
-    return _with_ids({**tables, **_copies_for(store, copied, column, ids)}, column, ids)
+    return _with_ids(store, {name: None if name in copied else rows for name, rows in tables.items()}, column, ids)
 
 
 def stored_rows_with_ids(
-    store: Warehouse, column: str, ids: Sequence, snapshot: str | None = None
+    store: Warehouse, column: str, ids: Sequence | DataFrame, snapshot: str | None = None
 ) -> dict[str, DataFrame]:
     """The rows with one of the ids in every imported table that has the column, or in those of one ``snapshot``.
 
-    Only the warehouse is needed. A table that was imported again since it was prepared is scanned instead.
+    ``ids`` is a list or, for any number of them, a table of one column. Only the warehouse is needed. A table that
+    was imported again since it was prepared is scanned instead.
     """
     keyed = (table for table in store.imported_tables() if column in store.version(table).schema.names)
     tables = [table for table in keyed if snapshot in (None, store.note(table, "snapshot"))]
     copied = [table for table in tables if store.note(lookup_name(table), "made_from") == store.version(table).content]
-    copies = _copies_for(store, copied, column, ids)
-    return _with_ids({table: copies[table] if table in copies else store.read(table) for table in tables}, column, ids)
+    return _with_ids(store, {table: None if table in copied else store.read(table) for table in tables}, column, ids)
+
+
+def _with_ids(
+    store: Warehouse, tables: Mapping[str, DataFrame | None], column: str, ids: Sequence | DataFrame
+) -> dict[str, DataFrame]:
+    """The requested rows of each table. One that is given as ``None`` is read from its lookup copy."""
+    request = request_for(store.spark, ids)
 
+    def answer(table: str) -> DataFrame:
+        rows = _narrowed(store, table, column, request) if tables[table] is None else tables[table]
+        return request.matching(rows, column, typed_as(rows.schema[column]))
 
-def _with_ids(tables: Mapping[str, DataFrame], column: str, ids: Sequence) -> dict[str, DataFrame]:
-    return {
-        name: rows.where(F.col(column).isin(*(F.lit(value).try_cast(rows.schema[column].dataType) for value in ids)))
-        for name, rows in tables.items()
-    }
+    return dict(zip(tables, in_parallel(store.spark, answer, tables)))
 
 
 def selected(spark: SparkSession, tables: Iterable[str], include: Sequence[str], skip: Sequence[str]) -> list[str]:

@@ -66,7 +66,7 @@ class Draft:
     parts: Mapping[str, str] = field(default_factory=dict)
 
 
-def hash_bucket(keys: Sequence[str | Column], buckets: int) -> Column:
+def hash_bucket(keys: Sequence[str | Column], buckets: int | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +12,13 @@ from ledgerlight.jobs import WAREHOUSE_JOBS
 from ledgerlight.plans import filings, ingest
 from ledgerlight.plans.filings.serving import serve_dossiers
 from ledgerlight.plans.ingest.filer_index import INDEX
-from ledgerlight.plans.ingest.lookups import index_filers, look_up, stored_rows_with_ids
+from ledgerlight.plans.ingest.lookups import (
+    BUCKET_BYTES_SETTING,
+    index_filers,
+    look_up,
+    prepare_tables,
+    stored_rows_with_ids,
+)
 from ledgerlight.plans.ingest.retention import drop_replaced, expire_versions
 from ledgerlight.sources import warehouse
 from ledgerlight.sources.warehouse import Warehouse
@@ -106,6 +113,49 @@ def test_a_reload_replaces_only_its_own_entries_and_stale_ones_never_answer(spar
     assert store.version(INDEX).number == 3 and untouched.items() < store.version(INDEX).parts.items()
 
 
+def test_a_larger_table_gets_more_buckets_so_that_a_request_reads_no_more_rows(spark, store, configure):
+    configure({BUCKET_BYTES_SETTING: 16_000, "spark.sql.shuffle.partitions": 2})
+    rows_read = []
+    for count in (6_000, 48_000):
+        rows = spark.range(count, numPartitions=1).selectExpr("string(id div 2) AS filer_id", "id AS filing_id")
+        prepare_tables(store, {"filer_filings": store.replace("filer_filings", rows, snapshot=DAYS[0])})
+        filing, filer = look_up(store, "filer_filings", filing_id=77), look_up(store, "filer_filings", filer_id="38")
+        assert bag(filing) == bag([("38", 77)]) and bag(filer) == bag([("38", 76), ("38", 77)])
+        assert len(opened_files(filer)) <= 2
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in opened_files(filing)))
+    assert rows_read[1] < 2 * rows_read[0]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_a_table_of_requests_is_answered_like_a_list_and_from_the_same_files(
+    spark, store, configure, tmp_path, broadcast_bytes
+):
+    filed_by = spark.range(180).selectExpr("string(id % 90) AS filer_id", "int(id) AS filing_id")
+    prepare_tables(store, {"filer_filings": store.replace("filer_filings", filed_by, snapshot=DAYS[0])})
+    store.replace("filers", spark.range(9).selectExpr("int(id) AS filer_id"), snapshot=DAYS[0])
+    configure({"spark.ledgerlight.broadcastBytes": broadcast_bytes})
+    ids = {"filer_id": ["7", "7", "07", "nobody"], "filing_id": [8, 8, 2**40, -1]}
+    requests = tmp_path / "requests.parquet"
+    pq.write_table(pa.table({key: [*values, None] for key, values in ids.items()}), requests)
+
+    for key, values in ids.items():
+        tabled = stored_rows_with_ids(store, key, spark.read.parquet(str(requests)).select(key))["filer_filings"]
+        listed = stored_rows_with_ids(store, key, values)["filer_filings"]
+        assert opened_files(tabled) & stored_files(store, "filer_filings_by_key") == opened_files(listed)
+    served = bag(serve_dossiers(spark, store.root, requests=str(requests)))
+    assert served == bag(serve_dossiers(spark, store.root, filer_ids=ids["filer_id"], filing_ids=ids["filing_id"]))
+    assert served.total() == 7
+
+
+def test_requests_that_could_be_misread_are_refused(spark, store, tmp_path):
+    store.replace("t", spark.range(1), snapshot=DAYS[0])
+    pq.write_table(pa.table({"filer": ["7"]}), requests := str(tmp_path / "requests.parquet"))
+    with pytest.raises(ValueError, match="needs a column filing_id or filer_id"):
+        serve_dossiers(spark, store.root, requests=requests)
+    with pytest.raises(ValueError, match="not both"):
+        serve_dossiers(spark, store.root, requests=requests, filing_ids=[1])
+
+
 def test_after_ten_reloads_only_the_last_versions_remain(spark, store):
     for number, day in enumerate(DAYS):
         store.replace("t", spark.range(number, number + 1), snapshot=day)
