@@ -174,11 +174,23 @@ def dataset_changes(
 
 
 def fingerprint_groups(
-    spark: SparkSession, data_dir: str, *, width: int = simhash.WIDTH, most_bits: int = simhash.MOST_BITS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    width: int = simhash.WIDTH,
+    most_bits: int = simhash.MOST_BITS,
+    earlier: Sequence[str] = (),
 ) -> DataFrame:
-    """The SimHash fingerprint of every document, and the group of nearly equal fingerprints that it belongs to."""
-    groups = simhash.simhash_groups(_read(spark, data_dir, "documents"), width, most_bits)
-    return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
+    """The SimHash fingerprint of every document, and the group of nearly equal fingerprints that it belongs to.
+
+    The stored results of earlier runs take part without their texts. To deduplicate, keep the rows marked is_first:
+    one of each group that no earlier run has met.
+    """
+    seen, fingerprint = None, F.col("fingerprint")
+    if earlier:
+        seen = spark.read.parquet(*earlier).withColumn("fingerprint", simhash.from_hex(fingerprint))
+    groups = simhash.simhash_groups(_read(spark, data_dir, "documents"), width, most_bits, seen=seen)
+    return groups.select("doc_id", simhash.to_hex(fingerprint).alias("fingerprint"), "component_id", "is_first")
 
 
 def term_index(spark: SparkSession, data_dir: str) -> DataFrame:

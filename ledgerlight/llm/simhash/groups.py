@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.simhash.fingerprints import fingerprints_of
 from ledgerlight.llm.simhash.variants import CAPACITY, spanning_links
 from ledgerlight.llm.support.batches import annotate
 from ledgerlight.llm.support.rows import ROW_IDENTITY, row_identity, take_rows
+from ledgerlight.operators.frames import union_all
 from ledgerlight.operators.graph import connected_components
 from ledgerlight.operators.joins import lookup_join
 from ledgerlight.sources.scratch import pin
@@ -30,14 +31,33 @@ def add_fingerprints(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return annotate(docs, "text", describe, "fingerprint long")
 
 
+def to_hex(fingerprint: Column) -> Column:
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
+
+
+def from_hex(digits: Column) -> Column:
+    """The reverse of ``to_hex``. Null stays null, and any other text is an error, as it would link wrongly."""
+    refusal = F.raise_error(F.concat(F.lit("Not a fingerprint of 16 hex digits: "), digits))
+    return F.when(~digits.rlike(r"^\p{XDigit}{16}\z"), refusal).otherwise(F.conv(digits, 16, -10).cast("long"))
+
+
 def simhash_groups(
-    docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS, *, capacity: int = CAPACITY
+    docs: DataFrame,
+    width: int = WIDTH,
+    most_bits: int = MOST_BITS,
+    *,
+    seen: DataFrame | None = None,
+    capacity: int = CAPACITY,
 ) -> DataFrame:
     """For each row of ``docs``: its identity, ``fingerprint``, ``component_id`` and ``is_first``.
 
     Two rows link if their fingerprints differ in at most ``most_bits``, and no link is missed. ``component_id``
     is the least ``doc_id`` that links lead to, and ``is_first`` marks one row with that id.
 
+    ``seen`` has the ``doc_id`` and ``fingerprint`` of documents from earlier runs with the same ``width``, whose texts
+    are not needed. They link and name groups as if they were in ``docs``, but get no row, and in a group that has one
+    of them no row ``is_first``. One without a fingerprint is ignored.
+
     A null text, or one without words, has the fingerprint 0 and links like any other. Texts of any length count
     whole, and a bit on which the shingles tie is 0. Repeated rows link with each other. A row with a null id takes
     part, but names its group only if no row has an id. Columns other than ``doc_id`` and ``text`` only break ties
@@ -45,26 +65,36 @@ def simhash_groups(
     """
     printed = add_fingerprints(docs.select(*row_identity(docs), "text"), width).drop("text")
     rows = pin(printed.withColumn("serial", F.monotonically_increasing_id()))
+    members = rows
+    if seen is not None:
+        earlier = seen.where("fingerprint IS NOT NULL").select(F.col("doc_id").cast("long"), "fingerprint")
+        members = union_all([rows, earlier])
 
     # Equal fingerprints are searched only once.
     place = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_IDENTITY, "serial")
-    distinct = pin(rows.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min(place).alias("first")))
+    facts = F.count("*").alias("copies"), F.min(place).alias("first"), F.expr("bool_and(serial IS NOT NULL) AS is_new")
+    distinct = pin(members.groupBy("fingerprint").agg(*facts))
     components = connected_components(spanning_links(distinct, most_bits, capacity)).toDF("fingerprint", "component")
 
     grouped = distinct.join(components, "fingerprint", "left").where("copies > 1 OR component IS NOT NULL")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
+    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"), F.bool_and("is_new").alias("all_new"))
     groups = lookup_join(grouped, leaders, ["component"]).selectExpr(
-        "fingerprint", "leader.doc_id AS first_id", "leader.serial AS first"
+        "fingerprint", "leader.doc_id AS first_id", "leader.serial AS first", "all_new"
     )
     return lookup_join(rows, groups, ["fingerprint"], "left").selectExpr(
         *ROW_IDENTITY,
         "fingerprint",
         "coalesce(first_id, doc_id) AS component_id",
-        "coalesce(first = serial, true) AS is_first",
+        "coalesce(all_new AND first = serial, true) AS is_first",
     )
 
 
-def drop_simhash_duplicates(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS) -> DataFrame:
-    """The first row of each of the ``simhash_groups``, with all its columns. Of the texts without words, one stays."""
-    return take_rows(docs, simhash_groups(docs, width, most_bits), F.col("is_first"))
+def drop_simhash_duplicates(
+    docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS, *, seen: DataFrame | None = None
+) -> DataFrame:
+    """The first row of each of the ``simhash_groups`` that was not ``seen`` before, with all its columns.
+
+    The texts without words are one such group.
+    """
+    return take_rows(docs, simhash_groups(docs, width, most_bits, seen=seen), F.col("is_first"))

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from ledgerlight.llm.jobs import fingerprint_groups
 from ledgerlight.llm.simhash import variants
 from ledgerlight.llm.simhash.fingerprints import fingerprints_of
-from ledgerlight.llm.simhash.groups import add_fingerprints, drop_simhash_duplicates, simhash_groups
+from ledgerlight.llm.simhash.groups import add_fingerprints, drop_simhash_duplicates, from_hex, simhash_groups, to_hex
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.sources.tables import Tables
 from tests.helpers import bag
@@ -118,4 +118,33 @@ def test_no_documents_give_no_groups(spark):
 def test_the_sample_documents_equal_brute_force(spark, large_dir):
     expected = list(plain_groups(Tables(spark, large_dir)["documents"].collect()))
     assert len({least for _, _, least in expected}) < len({fingerprint for _, fingerprint, _ in expected})
-    assert bag(fingerprint_groups(spark, large_dir)) == bag((key, f"{own:016x}", least) for key, own, least in expected)
+    found = fingerprint_groups(spark, large_dir)
+    assert bag(found) == bag((key, f"{own:016x}", least, key == least) for key, own, least in expected)
+
+
+def test_a_new_crawl_is_grouped_with_stored_results_as_it_would_be_with_their_texts(spark, medium_dir, tmp_path):
+    docs = Tables(spark, medium_dir)["documents"]
+    for name, condition in {"old": "doc_id % 3 = 0", "new": "doc_id % 3 != 0"}.items():
+        docs.where(condition).write.parquet(str(tmp_path / name / "documents.parquet"))
+    fingerprint_groups(spark, str(tmp_path / "old")).write.parquet(stored := str(tmp_path / "stored"))
+    whole = list(plain_groups(docs.collect()))
+    met = {least for key, _, least in whole if key % 3 == 0}
+    expected = [(key, f"{own:016x}", least, key == least and key not in met) for key, own, least in whole if key % 3]
+    assert any(key in met for key, *_ in expected) and any(least % 3 == 0 for _, _, least, _ in expected)
+    assert bag(fingerprint_groups(spark, str(tmp_path / "new"), earlier=[stored])) == bag(expected)
+
+
+def test_odd_seen_rows_link_in_chains_and_only_within_the_limit(spark):
+    near, far, unnamed = (plain_fingerprint(text) for text in "abc")
+    earlier = [(9, near ^ 0b111), (9, near ^ 0b111), (1, near ^ 0b111111), (2, far ^ 0b1111), (None, unnamed), (3, 0)]
+    seen = literal_frame(spark, [(0, None), *((k, signed(own)) for k, own in earlier)], "doc_id int, fingerprint long")
+    docs = documents(spark, [(5, "a"), (6, "b"), (7, "c"), (8, None)])
+    found = simhash_groups(docs, seen=seen.withColumn("serial", F.lit(0))).select("doc_id", "component_id", "is_first")
+    assert bag(found) == bag([(5, 1, False), (6, 6, True), (7, 7, False), (8, 3, False)])
+
+
+def test_fingerprints_survive_being_written_in_hex_and_other_texts_are_refused(spark):
+    rows = literal_frame(spark, zip([0, 1, -1, 2**63 - 1, -(2**63), None]), "fingerprint long")
+    assert bag(rows.select(from_hex(to_hex(F.col("fingerprint"))))) == bag(rows)
+    with pytest.raises(Exception, match="16 hex digits: 12345"):
+        rows.select(from_hex(F.lit("12345"))).collect()
