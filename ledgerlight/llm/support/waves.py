@@ -67,11 +67,15 @@ def search_in_waves(
 
 
 def _meetings(shards: DataFrame, n_shards: int, queries: DataFrame, n_blocks: int) -> DataFrame:
-    """Each shard beside each block of ``queries``. A single block of small measured size goes to the shards."""
+    """Each shard beside each block of ``queries``.
+
+    Blocks of a small measured size in all go to the shards, so the index is not shuffled. They do not if several
+    blocks would then wait for a few shards while cores are idle.
+    """
     dealt = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
     blocks, is_small = pin_and_weigh(dealt.groupBy("block").applyInArrow(_packed, "block long, queries binary"))
     offered = shards.withColumn("block", _each_below(n_blocks))
-    if is_small and n_blocks == 1:
+    if is_small and (n_blocks == 1 or n_shards >= shards.sparkSession.sparkContext.defaultParallelism):
         return offered.join(blocks.hint("broadcast"), "block")
     lanes = max(1, n_shards)
     in_lanes = offered.withColumn("lane", F.pmod("shard", F.lit(lanes)))

@@ -9,7 +9,7 @@ import pytest
 from ledgerlight.llm.jobs import benchmark_matches, term_index
 from ledgerlight.llm.lexical_search import Scoring, ShardSearch, build_index, invert, search
 from ledgerlight.operators.frames import literal_frame
-from tests.helpers import assert_matches_spec, bag
+from tests.helpers import assert_matches_spec, bag, executed_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
 QUERIES = "query_id long, text string"
@@ -76,8 +76,12 @@ def test_frequent_terms_create_no_accumulators_and_a_high_floor_skips_the_shard(
     assert (hits, searching.updates) == ([], 0)
 
 
-@pytest.mark.parametrize(("block_terms", "scoring"), [(1 << 16, Scoring()), (900, Scoring(12, 75))])
-def test_odd_rows_in_many_shards_equal_brute_force(spark, block_terms, scoring):
+@pytest.mark.parametrize(
+    ("block_terms", "scoring", "broadcast_bytes"),
+    [(1 << 16, Scoring(), 1 << 26), (900, Scoring(12, 75), 1 << 26), (900, Scoring(12, 75), -1)],
+)
+def test_odd_rows_in_many_shards_equal_brute_force(spark, configure, block_terms, scoring, broadcast_bytes):
+    configure({"spark.ledgerlight.broadcastBytes": broadcast_bytes})
     rows = [*ODD_ROWS, *((key, prose(key % 90, 40)) for key in range(300)), (300, "É snake_case R2D2"), (301, "?!")]
     queries = [(key, prose(key, 12)) for key in range(20)] + list(enumerate([row[1] for row in ODD_ROWS], 20))
     queries += [(40, "é"), (41, "É CASE,r2d2"), (42, "unheard"), (None, "ba de")]
@@ -87,6 +91,13 @@ def test_odd_rows_in_many_shards_equal_brute_force(spark, block_terms, scoring):
     assert index.n_shards > 15 and bag(found) == bag(PlainIndex(rows).ranked(queries, 5, *scoring))
 
 
+def test_many_blocks_of_queries_go_to_the_shards_instead_of_shuffling_them(spark):
+    rows = [(key, prose(key, 40)) for key in range(2 * spark.sparkContext.defaultParallelism)]
+    index, queries = build_index(documents(spark, rows), shard_bytes=1), [(key, prose(key, 12)) for key in range(9)]
+    found = search(index, literal_frame(spark, queries, QUERIES), 3, block_terms=10)
+    assert "lane" not in executed_plan(found) and bag(found) == bag(PlainIndex(rows).ranked(queries, 3))
+
+
 def test_a_term_that_all_documents_hold_scores_nothing(spark):
     index = build_index(documents(spark, [(key, "all" if key else "all one") for key in range(600)]))
     found = search(index, literal_frame(spark, [(1, "all"), (2, "one all")], QUERIES), 3)
