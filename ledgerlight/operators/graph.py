@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.frames import union_all
-from ledgerlight.operators.joins import lookup_join, sized
+from ledgerlight.operators.joins import lookup_join
 from ledgerlight.sources.scratch import Scratch, pin
 
 MOST_LAYERS = 16
@@ -59,15 +59,19 @@ def fewest_hops(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     The search is breadth-first from all sources at once. A source reaches itself in 0 hops. Only the
     nodes found last are joined to the links, and all work is spread by source and node together.
+
+    Both joins are shuffled, however small their inputs are. A broadcast is collected on the driver anew in
+    every pass, so the driver would receive all links and all that is reached once per hop.
     """
     pair = ["source", "node"]
     with Scratch(links.sparkSession) as scratch:
-        steps = sized(links.selectExpr("src AS node", "dst"))
+        steps = scratch.pin(links.selectExpr("src AS node", "dst"))
         frontier, found = scratch.pin_counted(sources.selectExpr("source", "source AS node", "0 AS hops"))
         layers = [frontier]
         while found:
-            onward = lookup_join(frontier, steps, ["node"]).selectExpr("source", "dst AS node", "hops + 1 AS hops")
-            unseen = onward.dropDuplicates(pair).join(union_all(layers).select(*pair), pair, "anti")
+            followed = lookup_join(steps, frontier.hint("merge"), ["node"])
+            onward = followed.selectExpr("source", "dst AS node", "hops + 1 AS hops")
+            unseen = onward.dropDuplicates(pair).join(union_all(layers).select(*pair).hint("merge"), pair, "anti")
             frontier, found = scratch.pin_counted(unseen)
             layers.append(frontier)
             if len(layers) > MOST_LAYERS:

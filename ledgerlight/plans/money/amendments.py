@@ -60,7 +60,8 @@ def latest_versions(filings: DataFrame) -> DataFrame:
 
 def current_rows_by_filer(rows: DataFrame, filings: DataFrame) -> DataFrame:
     """The current rows of a detail table, once for each ``filer_id`` of their filing, from a single join."""
-    owners = sized(lookup_join(filers_of_filings(filings), current_versions(rows), ["filing_id"]))
+    # Both sides grow with the filings, and compress so well that Spark would broadcast millions of their rows.
+    owners = sized(lookup_join(filers_of_filings(filings), current_versions(rows).hint("merge"), ["filing_id"]))
     return lookup_join(rows, owners, VERSION, nulls_match=True)
 
 

@@ -30,7 +30,9 @@ def transfers_between_filers(receipts: DataFrame, filings: DataFrame) -> DataFra
             F.max("rcpt_date").alias("last_date"),
         )
     )
-    return lookup_join(totals, filings.selectExpr("filer_id AS payer_id").distinct(), ["payer_id"], "semi")
+    # The totals are cheap to shuffle, and a broadcast would take every filer through the driver.
+    filers = filings.selectExpr("filer_id AS payer_id").distinct().hint("merge")
+    return lookup_join(totals, filers, ["payer_id"], "semi")
 
 
 def money_links(transfers: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlight.operators.frames import literal_frame
+from ledgerlight.operators.graph import fewest_hops
 from ledgerlight.plans import identity, money
 from ledgerlight.plans.ingest.records import read_delivery
 from ledgerlight.plans.money.amendments import current_rows, current_rows_by_filer
 from ledgerlight.sources.catalog import read_catalog
-from tests.helpers import executed_plan
+from ledgerlight.sources.scratch import Scratch
+from tests.helpers import bag, executed_plan
 
 
 @pytest.fixture
@@ -30,6 +33,19 @@ def hot_rows(spark, configure):
     )
 
 
+@pytest.fixture
+def pinned_joins(monkeypatch):
+    """The strategies of the joins that ran for the results pinned during a test."""
+    strategies, pin = set(), Scratch.pin
+
+    def record_and_pin(scratch, rows):
+        strategies.update(re.findall(r"\w+Join", executed_plan(rows)))
+        return pin(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "pin", record_and_pin)
+    return strategies
+
+
 def test_a_hot_filing_is_split_when_current_rows_are_picked(hot_rows):
     assert "skew=true" in executed_plan(current_rows(hot_rows).groupBy("filing_id", "amend_id").agg(F.max("text")))
 
@@ -40,6 +56,24 @@ def test_a_hot_filing_is_split_when_filers_are_attached(spark, hot_rows):
     assert "skew=true" in executed_plan(by_filer.groupBy("filing_id", "amend_id").agg(F.max("text")))
 
 
+def test_a_search_sends_neither_links_nor_reached_nodes_through_the_driver(spark, pinned_joins):
+    tree = [(n // 2, n) for n in range(2, 16)]
+    links = literal_frame(spark, [*tree, (1, 2), (15, 1), (None, 99)], "src int, dst int")
+    reached = fewest_hops(links, literal_frame(spark, [(1,)], "source int"))
+    assert bag(reached) == bag((1, n, n.bit_length() - 1) for n in range(1, 16))
+    assert pinned_joins == {"SortMergeJoin"}
+
+
+def test_transfers_are_traced_without_an_unmeasured_broadcast(spark, configure, given, pinned_joins):
+    configure({"spark.ledgerlight.broadcastBytes": -1})
+    data_dir = given(
+        filer_filings=("filer_id filing_id", [("a", 1), ("b", 2), ("c", 3)]),
+        rcpt=("filing_id cmte_id amount", [(2, "a", 1), (3, "b", 1)]),
+    )
+    assert bag(money.money_flow_reach(spark, data_dir)) == bag([("a", "b", 1), ("a", "c", 2), ("b", "c", 1)])
+    assert pinned_joins == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("job", [identity.latest_filer_names, money.top_contributors, money.top_filings_by_amount])
 def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(job(spark, small_dir)))
