Halve the shuffle of shared_contributors

Symptom: shared_contributors wrote 354 MB and read 376 MB of shuffle for 0.04 GB of input.
Evidence: Contributor names went through every shuffle of the pair search, and each candidate pair sent four of them to be looked up: 3,185,376 rows and 84 MB in that stage alone.
Fix: overlap_join works on each item's exact rank by popularity instead of its value. The ranks show which items can still decide a pair, so only those are looked up. No broadcast is added.
Effect: at 1 GB of input CPU 822 -> 697 s, shuffle 4.13 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.86 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 520 -> 268 MB; at 6 GB of input CPU 3471 -> 2608 s, shuffle 34.47 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 5.70 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 702 -> 578 s, shuffle 2.95 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 453 -> 268 MB.

@@ -16,9 +16,16 @@ from ledgerlight.sources.scratch import pin
 TILE_MEMBERS = 256
 
 
-def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once, with that number as ``group_size``."""
+def with_group_size(rows: DataFrame, keys: Sequence[str], ranked: bool = False) -> DataFrame:
+    """The rows whose key occurs more than once, with that number as ``group_size``.
+
+    If ``ranked``, they also get a ``group_rank``: a number that only their key has, and that rises with the size.
+    """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size")).where("group_size > 1")
+    if ranked:
+        # Pinned before the sort, which reads its input twice, and after it, so that a retry cannot renumber the keys.
+        ranks = pin(sizes).orderBy("group_size", *keys).withColumn("group_rank", F.monotonically_increasing_id())
+        sizes = pin(ranks).hint("merge")
     return lookup_join(rows, sizes, keys)
 
 
@@ -49,31 +56,39 @@ def overlap_join(members: DataFrame, at_least: int, tile_members: int = TILE_MEM
 
     Prefix filtering makes this exact without pairing up the holders of popular items. Each set puts
     aside its ``at_least - 1`` most popular items. Two sets that overlap enough must still meet on a
-    rarer item, and only then are the items put aside looked up.
+    rarer item, and only then are the items put aside looked up, if they can still make up the difference.
     """
-    common = pin(with_group_size(members, ["item"]))
+    # Items travel as their rank by popularity, which is as exact as their value and much shorter.
+    ranked = with_group_size(members, ["item"], ranked=True)
+    common = pin(ranked.selectExpr("set_id", "group_rank AS item", "group_size"))
     if at_least == 1:
         pairs = candidate_pairs(common, ["item"], "set_id", tile_members)
         return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
-    popular = top_per_key(common, ["set_id"], [F.desc("group_size"), F.desc("item")], at_least - 1)
+    popular = top_per_key(common, ["set_id"], [F.desc("item")], at_least - 1)
+    # Ranks compress so well that Spark would broadcast millions of them, so the joins on them ask for a merge.
     put_aside = pin(
-        popular.groupBy("set_id").agg(
-            F.collect_list("item").alias("items"), F.expr("min(struct(group_size, item)) cut")
-        )
-    )
-    rarer = lookup_join(common, put_aside.drop("items"), ["set_id"]).where("struct(group_size, item) < cut")
+        popular.groupBy("set_id").agg(F.collect_list("item").alias("items"), F.min("item").alias("cut"))
+    ).hint("merge")
+    rarer = lookup_join(common, put_aside.drop("items"), ["set_id"]).where("item < cut")
     met = candidate_pairs(rarer, ["item"], "set_id", tile_members).groupBy("a", "b").agg(F.count("*").alias("met"))
 
-    # Below the lower of the two cuts all common items were counted; from there on, that set has put all aside.
+    # Below the lower of the two cuts all common items were counted, and from the higher one on both sets have put
+    # all aside. That leaves the items in between, which one set has put aside and the other may hold as rarer ones.
     for side in "ab":
         met = lookup_join(met, put_aside.toDF(side, f"items_{side}", f"cut_{side}"), [side], "left")
-    probes = met.selectExpr(
-        "a", "b", "met", "if(cut_a <= cut_b, b, a) AS set_id", "explode(if(cut_a <= cut_b, items_a, items_b)) AS item"
-    )
+    hopeful = met.selectExpr(
+        "if(cut_a <= cut_b, b, a) AS set_id",
+        "if(cut_a <= cut_b, a, b) AS other",
+        "met + size(array_intersect(items_a, items_b)) AS known",
+        "filter(items_a || items_b, item -> item < greatest(cut_a, cut_b)) AS in_doubt",
+    ).where(f"known + size(in_doubt) >= {at_least}")
+    probes = hopeful.selectExpr("set_id", "other", "known", "explode_outer(in_doubt) AS item")
+    held = common.selectExpr("set_id", "item", "true AS found").hint("merge")
     return (
-        lookup_join(probes, common, ["set_id", "item"], "left")
-        .groupBy("a", "b")
-        .agg(F.expr("max(met) + count(group_size) AS shared"))
+        lookup_join(probes, held, ["set_id", "item"], "left")
+        .where(f"found OR known >= {at_least}")
+        .groupBy(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
+        .agg(F.expr("max(known) + count(found) AS shared"))
         .where(F.col("shared") >= at_least)
     )
 

@@ -91,6 +91,15 @@ def test_filers_pair_up_from_five_common_contributors(spark, given):
     assert bag(money.shared_contributors(spark, data_dir)) == bag([("a", "b", 5, 5 / 8)])
 
 
+def test_repeated_rows_and_missing_names_or_ids_add_no_common_contributor(spark, given):
+    received = [(filing, name) for filing in (1, 2, 3, None) for name in (*"pqrst", "", " ", None)]
+    data_dir = given(
+        filer_filings=("filer_id filing_id", [("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", None)]),
+        rcpt=("filing_id ctrib_naml", [*received, *received, (1, "u")]),
+    )
+    assert bag(money.shared_contributors(spark, data_dir)) == bag([("a", "b", 5, 5 / 6)])
+
+
 def test_a_restated_gift_counts_once_unless_it_cannot_be_recognised(spark, given):
     reported = [(1, "x"), (1, "x"), (1, None), (1, None), (2, "y"), (9, "z")]
     receipts = [(filing, 0, tran_id, name, day(1), 5) for filing, tran_id in reported for name in (" Ames", None)]

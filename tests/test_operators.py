@@ -109,6 +109,16 @@ def test_an_item_that_all_sets_hold_makes_no_pairs(spark):
     assert pairs.overlap_join(members, 3).count() == 100_000
 
 
+@pytest.mark.parametrize("at_least", [1, 2, 3])
+def test_null_sets_and_null_items_overlap_with_nothing(spark, at_least):
+    sets = {"a": ["", "x", "y", None], "b": ["", "x", "y", None], "": ["", "x", "X"], None: ["", "x", "y"], "c": [None]}
+    rows = [(name, item) for name, items in sets.items() for item in items]
+    members = literal_frame(spark, rows, "set_id string, item string")
+    overlaps = [("a", "b", 3), ("", "a", 2), ("", "b", 2)]
+    assert bag(pairs.overlap_join(members, at_least)) == bag(row for row in overlaps if row[2] >= at_least)
+    assert pairs.overlap_join(members.limit(0), at_least).isEmpty()
+
+
 def test_jaccard_join_finds_nearly_all_pairs_at_the_threshold_and_no_others(spark):
     random = Random(9)
     bases = [random.sample(range(500), 20) for _ in range(60)]

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlight.operators import pairs
 from ledgerlight.operators.frames import literal_frame
 from ledgerlight.operators.graph import fewest_hops
 from ledgerlight.plans import identity, money
@@ -74,6 +75,26 @@ def test_transfers_are_traced_without_an_unmeasured_broadcast(spark, configure,
     assert pinned_joins == {"SortMergeJoin"}
 
 
+def test_filers_are_paired_without_the_names_of_their_contributors(spark, small_dir):
+    plan = executed_plan(money.shared_contributors(spark, small_dir))
+    assert "item:bigint" in plan and "item:string" not in plan
+
+
+def test_only_items_that_could_decide_an_overlap_are_looked_up(spark, monkeypatch):
+    joined, join = {}, pairs.lookup_join
+
+    def record_and_join(rows, lookup, keys, how="inner"):
+        joined[tuple(keys)] = rows
+        return join(rows, lookup, keys, how)
+
+    monkeypatch.setattr(pairs, "lookup_join", record_and_join)
+    # Sets 1 and 2 put the same items aside, 3 and 4 cannot reach three, and 6 holds the q that 5 puts aside.
+    sets = {1: "ayz", 2: "ayz", 3: "bvz", 4: "bwy", 5: "cqz", 6: "cqyz", 7: "vw"}
+    members = literal_frame(spark, [(n, item) for n in sets for item in sets[n]], "set_id int, item string")
+    assert bag(pairs.overlap_join(members, 3)) == bag([(1, 2, 3), (5, 6, 3)])
+    assert bag(joined["set_id", "item"].where("item IS NOT NULL").select("set_id")) == bag([(6,)])
+
+
 @pytest.mark.parametrize("job", [identity.latest_filer_names, money.top_contributors, money.top_filings_by_amount])
 def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(job(spark, small_dir)))
