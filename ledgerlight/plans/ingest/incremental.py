@@ -23,6 +23,7 @@ from ledgerlight.plans.ingest.loader import Loader
 from ledgerlight.plans.ingest.records import Delivery, row_text, stored_row_text, typed_rows
 from ledgerlight.session import in_parallel
 from ledgerlight.sources.catalog import Catalog
+from ledgerlight.sources.landing import Landing, LineTable
 from ledgerlight.sources.scratch import Scratch, scratch_scope
 from ledgerlight.sources.warehouse import own_file
 
@@ -77,14 +78,23 @@ class IncrementalLoader:
     def catch_up(self) -> None:
         """Apply, in order, the landed snapshots that are newer than the last one applied."""
         applied = max(self.store.version(APPLIED).parts, default="")
-        pending = self.loader.landing.snapshots_after(applied)
-        if pending:
-            with scratch_scope(self.spark):
-                self._keep_records(applied, pending)
-        for previous, snapshot in zip([applied, *pending], pending):
-            with scratch_scope(self.spark):
-                self._apply(previous, snapshot, Scratch(self.spark))
-                self._log(previous, snapshot)
+        with Scratch(self.spark) as scratch:
+            listing = self._listing(scratch)
+            pending = listing.snapshots_after(applied)
+            if pending:
+                with scratch_scope(self.spark):
+                    self._keep_records(applied, pending)
+            for previous, snapshot in zip([applied, *pending], pending):
+                with scratch_scope(self.spark):
+                    self._apply(previous, snapshot, Scratch(self.spark))
+                    self._log(previous, snapshot, listing)
+
+    def _listing(self, scratch: Scratch) -> Landing:
+        """The landing, only to ask which files it has. A folder keeps its listing; a table would be scanned anew."""
+        landing = self.loader.landing
+        if not isinstance(landing, LineTable):
+            return landing
+        return LineTable(scratch.pin(landing.first_lines().drop("line_bytes")))
 
     def _files(self, *snapshots: str) -> DataFrame:
         return self.store.read_or_empty(FILES, FILES_SCHEMA, snapshots)
@@ -104,26 +114,32 @@ class IncrementalLoader:
         draft = self.store.write_parts(RECORDS, rows, snapshot_of("stored_as"), sort_by=["target"])
         self.store.publish_parts(draft, dropping=snapshots)
 
-    def _records(self, files: DataFrame) -> DataFrame:
-        """``target`` and ``row_text`` of the listed files. Only the parts and targets that hold any are read."""
+    def _records(self, files: DataFrame, all_of: str | None = None) -> DataFrame:
+        """``target`` and ``row_text`` of the listed files. Only the parts and targets that hold any are read.
+
+        If they are ``all_of`` a snapshot's files for their targets, and lie in its own part, none need be picked out.
+        """
         places = files.select(snapshot_of("stored_as"), target_of("stored_as")).distinct().collect()
-        stored = self.store.read(RECORDS, {part for part, _ in places})
-        stored = stored.where(F.col("target").isin([target for _, target in places]))
-        return lookup_join(stored, files.select("stored_as"), ["stored_as"], "semi").drop("stored_as")
+        parts = {part for part, _ in places}
+        stored = self.store.read(RECORDS, parts).where(F.col("target").isin([target for _, target in places]))
+        if parts != {all_of}:
+            stored = lookup_join(stored, files.select("stored_as"), ["stored_as"], "semi")
+        return stored.drop("stored_as")
 
     def _with_text(self, table: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn("row_text", F.expr(stored_row_text(self.columns[table])))
 
-    def _edits(self, previous: str, snapshot: str, scratch: Scratch) -> DataFrame:
-        """What ``row_edits`` gives for all tables. A file that both snapshots have cancels out unread."""
+    def _first_rows(self, snapshot: str, held: list[str]) -> DataFrame:
+        """The edits of the tables that are not ``held`` yet: an insert for each of their records."""
+        files = self._files(snapshot).where(~target_of("filename").isin(held))
+        return self._records(files, all_of=snapshot).withColumn("change", F.lit(1).cast("bigint"))
+
+    def _edits(self, previous: str, snapshot: str, held: list[str], scratch: Scratch) -> DataFrame:
+        """The ``row_edits`` of the ``held`` tables, filed by table. A file in both snapshots cancels out unread."""
         left_at = self.store.note(APPLIED, "versions", {})
-        held = [table for table in self.columns if self.store.version(table).parts]
         untouched = [table for table in held if left_at.get(table) == self.store.version(table).number]
         is_held, is_untouched = (target_of("filename").isin(tables) for tables in (held, untouched))
         before, after = self._files(previous).where(is_untouched), self._files(snapshot)
-        edits = self._records(after.where(~is_held)).withColumn("change", F.lit(1).cast("bigint"))
-        if not held:
-            return edits
         written_since = (
             self._with_text(table, self.store.read(table)).selectExpr(f"'{table}' AS target", "row_text")
             for table in held
@@ -131,11 +147,14 @@ class IncrementalLoader:
         )
         old = union_all([self._records(before.join(after, "stored_as", "anti")), *written_since])
         new = self._records(after.where(is_held).join(before, "stored_as", "anti"))
-        return edits.unionByName(scratch.pin(row_edits(old, new, self.loader.catalog).sortWithinPartitions("target")))
+        return scratch.pin(row_edits(old, new, self.loader.catalog), partition_by=["target"])
 
     def _apply(self, previous: str, snapshot: str, scratch: Scratch) -> None:
         """New rows are appended, and only the files that lose rows are rewritten."""
-        edits = self._edits(previous, snapshot, scratch)
+        held = [table for table in self.columns if self.store.version(table).parts]
+        first_rows = self._first_rows(snapshot, held)
+        changes = self._edits(previous, snapshot, held, scratch) if held else first_rows.limit(0)
+        edits = first_rows.unionByName(changes)
         totals = edits.groupBy("target").agg(F.expr("count_if(change > 0)"), F.expr("-sum(least(change, 0))")).collect()
 
         # Noted first, so that the log of a resumed snapshot also counts what was applied before the stop.
@@ -144,7 +163,7 @@ class IncrementalLoader:
 
         def apply_table(total: tuple[str, int, int]) -> None:
             table, _, deleted = total
-            own = edits.where(F.col("target") == table).drop("target")
+            own = (changes if table in held else first_rows).where(F.col("target") == table).drop("target")
             if deleted:
                 self._rewrite(table, own, snapshot, scratch)
             else:
@@ -173,13 +192,13 @@ class IncrementalLoader:
 
         self.store.rewrite_files(table, set(files), edit, snapshot=snapshot)
 
-    def _log(self, previous: str, snapshot: str) -> None:
+    def _log(self, previous: str, snapshot: str, listing: Landing) -> None:
         """Record the snapshot as applied, with a row for each target that has a file in it or in the one before."""
         totals = literal_frame(
             self.spark, self.store.note(APPLIED, "totals"), "target string, inserted long, deleted long"
         )
         log = (
-            self.loader.landing.targets(previous, snapshot)
+            listing.targets(previous, snapshot)
             .join(totals, "target", "left")
             .join(self.loader.row_counts(), "target", "left")
             .select(F.lit(snapshot).alias("snapshot"), *totals.columns, F.col("row_count").alias("rows_after"))

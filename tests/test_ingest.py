@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from random import Random
@@ -18,7 +19,7 @@ from ledgerlight.plans.ingest.lookups import look_up
 from ledgerlight.sources.catalog import read_catalog
 from ledgerlight.sources.digests import describe_lines
 from ledgerlight.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_spec, bag, column, land
+from tests.helpers import assert_matches_spec, bag, column, executed_plan, land
 
 CATALOG = """\
 rcpt
@@ -37,7 +38,7 @@ HEADER = "FILING_ID|AMEND_ID|LINE_ITEM|TRAN_ID|CTRIB_NAML|RCPT_DATE|AMOUNT\r\n"
 AMES = "1|0|1|T1|Ames |7/4/2021 12:00:00 AM|12.5\r\n"
 BOLT = "1|0|2|T2||Bolt|2/30/2021|3\r\r\n"
 BAD = "1|0|3|T3|Cranberry||4\n1|0|4|T4|Dunnington|soon|5\n1|0\n"
-FIRST, SECOND = "data_20221125", "data_20221126"
+FIRST, SECOND, THIRD = "data_20221125", "data_20221126", "data_20221127"
 
 
 class Crash(BaseException):
@@ -52,6 +53,25 @@ def landing(tmp_path):
     return root
 
 
+@pytest.fixture
+def captured(given, tmp_path):
+    """Three days in a line table, with repeated and null rows, and with files that are empty, late or missing."""
+    files = {
+        (FIRST, "FILERS"): ["FILER_ID\n", "1\n", "1\n", "\n"],
+        (FIRST, "RCPT"): [HEADER],
+        (SECOND, "FILERS"): ["FILER_ID\n", "1\n", "\n", "\n"],
+        (SECOND, "RCPT"): [HEADER, AMES, AMES],
+        (THIRD, "FILERS"): [""],
+    }
+    lines = [
+        (f"data/{day}/DATA/{name}_CD.TSV", line_no, line.replace("|", "\t").encode())
+        for (day, name), content in files.items()
+        for line_no, line in enumerate(content, 1)
+    ]
+    (tmp_path / "catalog.txt").write_text(CATALOG)
+    return given(dump_lines=("filename line_no line_bytes", lines))
+
+
 @pytest.fixture
 def run(spark, landing, store):
     return lambda job, **options: job(spark, str(landing), warehouse=store.root, **options)
@@ -187,6 +207,32 @@ def test_an_unchanged_file_is_not_stored_again_and_a_restored_one_comes_back(lan
         assert set(column(store.read("snapshot_records", [day]), "target")) == {"filers"}
 
 
+def test_repeated_and_null_rows_count_by_number_and_empty_or_missing_files_give_none(spark, captured):
+    assert bag(ingest.incremental_import(spark, captured)) == bag([
+        (FIRST, "filers", 3, 0, 3),
+        (FIRST, "rcpt", 0, 0, 0),
+        (SECOND, "filers", 1, 1, 3),
+        (SECOND, "rcpt", 2, 0, 2),
+        (THIRD, "filers", 0, 3, 0),
+        (THIRD, "rcpt", 0, 2, 0),
+    ])
+
+
+def test_a_table_reads_only_its_own_edits_and_the_log_no_landed_lines(spark, captured, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plans, write = {}, Warehouse.write
+
+    def record_and_write(store, table, rows, *more, **options):
+        plans.setdefault(table, []).append(executed_plan(rows))
+        return write(store, table, rows, *more, **options)
+
+    monkeypatch.setattr(Warehouse, "write", record_and_write)
+    ingest.incremental_import(spark, captured)
+    assert "Join" not in plans["filers"][0] + plans["rcpt"][0]
+    assert re.search(r"PartitionFilters: \[[^]]*target#\d+ = filers", plans["filers"][1])
+    assert not any("dump_lines" in plan for plan in plans["applied_snapshots"])
+
+
 def test_the_latest_snapshot_is_the_default_and_an_unknown_one_is_an_error(landing, store, run):
     land(landing, "data_20240101", {"DATA/FILERS_CD.TSV": "FILER_ID\n7"})
     assert column(run(ingest.import_snapshot), "filename") == ["data/data_20240101/DATA/FILERS_CD.TSV"]
